@@ -140,9 +140,8 @@ def weekly_ranking(totals: DataFrame) -> DataFrame:
 
     score = ["week_start", "attainment"]
     band = -F.floor(F.asinh("attainment") * _BANDS_PER_UNIT)
-    counted = running_sums(
-        weeks.groupBy(*score).count(), ["week_start"], band, [F.desc("attainment")], {"from_top": "count"}
-    )
+    ties = weeks.groupBy(*score).count().withColumn("block", band)
+    counted = running_sums(ties, ["week_start"], [F.desc("attainment")], {"from_top": "count"})
     position = F.min(F.col("from_top") - F.col("count") + 1).alias("position")
 
     history = Window.partitionBy("line").orderBy("week_start")

@@ -1,22 +1,24 @@
 """Changeovers: how many happen at once, between which packs, and how long output stops."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import (
     DAY,
     MINUTE,
     add_seconds,
-    clock_seconds,
-    from_clock_seconds,
+    date_of_day,
+    day_number,
     hour_number,
+    midnight,
     seconds_between,
 )
-from shiftledger.functions.numeric import at_least_zero, whole_div
+from shiftledger.functions.numeric import at_least_zero
 from shiftledger.operators.intervals import explode_range, span_edges
-from shiftledger.operators.ordered import as_of_join, running_sums, with_previous
+from shiftledger.operators.ordered import as_of_join, running_sums, with_hour_blocks, with_previous
 from shiftledger.operators.runs import distinct_runs, is_off
-from shiftledger.operators.warehouse import placed_prints
+from shiftledger.operators.skew import crowded_keys
+from shiftledger.operators.warehouse import label_stamps
 
 
 def plant_setup_peaks(job_runs: DataFrame, plant_lines: DataFrame) -> DataFrame:
@@ -25,52 +27,49 @@ def plant_setup_peaks(job_runs: DataFrame, plant_lines: DataFrame) -> DataFrame:
     Setups are cut at midnight, so that days are independent. One running count finds when a line
     enters and leaves setup, and a second counts the plant's lines.
     """
-    setups = job_runs.where(~is_off() & (F.col("setup_time") > 0)).withColumn(
-        "end_time", add_seconds("start_time", F.col("setup_time").cast("long") * MINUTE)
-    )
-    first_day, last_day = (whole_div(clock_seconds(edge), DAY) for edge in ("start_time", "end_time"))
-    day_start = from_clock_seconds(F.col("day_no") * DAY)
+    day_start = midnight("setup_date")
     daily = (
-        explode_range(setups, first_day, last_day, "day_no")
-        .select(
-            "line",
-            F.to_date(day_start).alias("setup_date"),
-            F.greatest("start_time", day_start).alias("begins"),
-            F.least("end_time", add_seconds(day_start, DAY)).alias("ends"),
-        )
+        job_runs.where(~is_off() & (F.col("setup_time") > 0))
+        .withColumn("end_time", add_seconds("start_time", F.col("setup_time").cast("long") * MINUTE))
+        .withColumn("day_no", explode_range(day_number("start_time"), day_number("end_time")))
+        .withColumn("setup_date", date_of_day("day_no"))
+        .withColumn("begins", F.greatest("start_time", day_start))
+        .withColumn("ends", F.least("end_time", add_seconds(day_start, DAY)))
         .where("begins < ends")
     )
 
-    per_line = _count_along(span_edges(daily, "begins", "ends"), ["line", "setup_date"])
+    edges = span_edges(daily, "begins", "ends")
     switches = (
-        per_line.withColumn("step", F.expr("int(level > 0) - int(level - step > 0)"))
+        _count_along(edges, ["line", "setup_date"], crowded_keys(job_runs, "line"))
+        .withColumn("step", F.expr("int(level > 0) - int(level - step > 0)"))
         .where("step <> 0")
         .join(plant_lines, "line")
     )
     highest_first = F.struct(-F.col("level"), "at")
     return (
-        _count_along(switches, ["plant_id", "setup_date"])
+        _count_along(switches, ["plant_id", "setup_date"], crowded=F.lit(True))
         .groupBy("plant_id", "setup_date")
         .agg(F.max("level").alias("peak_lines"), F.min(highest_first)["at"].alias("peak_at"))
     )
 
 
-def _count_along(edges: DataFrame, group: list[str]) -> DataFrame:
+def _count_along(edges: DataFrame, group: list[str], crowded: Column) -> DataFrame:
     """One row per group and moment, with its net ``step`` and the ``level`` reached."""
     steps = edges.groupBy(*group, "at").agg(F.sum("step").alias("step"))
-    return running_sums(steps, group, hour_number("at"), ["at"], {"level": "step"})
+    return running_sums(with_hour_blocks(steps, "at", crowded), group, ["at"], {"level": "step"})
 
 
 def changeover_matrix(job_runs: DataFrame, job_plan: DataFrame, plant_lines: DataFrame) -> DataFrame:
     """How often each plant switches from one pack size to another, and the setup scheduled."""
     runs = distinct_runs(job_runs.where(~is_off())).drop("finish_time")
+    runs = with_hour_blocks(runs, "start_time", crowded_keys(job_runs, "line"))
     packs = job_plan.where(F.isnotnull("pack_size")).select("job", "pack_size")
     times = F.col("times")
     mean_setup = F.sum(F.col("setup_time") * times) / F.sum(F.when(F.isnotnull("setup_time"), times))
     return (
-        with_previous(runs, ["line"], ["start_time", "job"], "job", "previous_job")
-        .where("job <> previous_job")
-        .join(packs.toDF("previous_job", "from_pack"), "previous_job")
+        with_previous(runs, ["line"], ["start_time", "job"], "job")
+        .where("job <> previous")
+        .join(packs.toDF("previous", "from_pack"), "previous")
         .join(packs.toDF("job", "to_pack"), "job")
         .groupBy("line", "from_pack", "to_pack", "setup_time")
         .agg(F.count("*").alias("times"))
@@ -91,13 +90,9 @@ def changeover_print_gap(job_runs: DataFrame, print_log: DataFrame) -> DataFrame
     setups = distinct_runs(job_runs.where(~is_off())).select(
         "line", "job", "start_time", due.alias("at")
     )
-    stamps = (
-        placed_prints(print_log)
-        .where(F.col("erp_quantity") > 0)
-        .select("line", F.col("man_t_stamp").alias("at"))
-        .distinct()
-    )
-    return as_of_join(setups, stamps, ["line"], at="at", value="at").select(
+    crowded = crowded_keys(print_log.select("line").union(job_runs.select("line")), "line")
+    stamps = label_stamps(print_log.where(F.col("erp_quantity") > 0), crowded)
+    return as_of_join(setups, stamps.withColumn("value", F.col("at")), ["line"], crowded).select(
         "line",
         "job",
         "start_time",

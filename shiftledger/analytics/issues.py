@@ -15,6 +15,7 @@ from shiftledger.functions.text import normal_form
 from shiftledger.operators.intervals import span_edges
 from shiftledger.operators.ordered import running_sums
 from shiftledger.operators.runs import assumed_end, bottles_per_hour, is_off
+from shiftledger.operators.skew import crowded_keys
 from shiftledger.operators.snapshots import snapshot_hours
 from shiftledger.operators.timelog import dated_line_rows, log_entries
 from shiftledger.sources.schemas import SHIFT_KEY, STOP_CAUSES
@@ -129,9 +130,11 @@ def lost_bottles(
         "rate": "rate_step",
         "rate_offset": times_clock("rate_step"),
     }
+    crowded = crowded_keys(entries.select("line").union(job_runs.select("line")), "line")
     edges = run_edges.unionByName(entry_edges, allowMissingColumns=True)
+    edges = edges.withColumn("block", F.when(crowded, whole_div("at", HOUR)))
     return (
-        running_sums(edges, ["line"], whole_div("at", HOUR), ["at"], sums)
+        running_sums(edges, ["line"], ["at"], sums)
         .where(F.isnotnull("activity"))
         .groupBy("line", "activity")
         .agg(

@@ -9,10 +9,11 @@ from shiftledger.analytics.machines import QUANTILE_ACCURACY
 from shiftledger.functions.allocation import overlap_rule
 from shiftledger.functions.clock import MINUTE, elapsed_seconds
 from shiftledger.functions.numeric import or_zero, total
-from shiftledger.operators.ordered import as_of_join, before, with_previous
+from shiftledger.operators.ordered import as_of_join, running_sums, with_hour_blocks, with_previous
 from shiftledger.operators.runs import bottles_per_hour, is_off, run_hours
+from shiftledger.operators.skew import crowded_keys, where_crowded
 from shiftledger.operators.snapshots import snapshot_hours
-from shiftledger.operators.warehouse import placed_prints, with_warehouse
+from shiftledger.operators.warehouse import label_stamps, placed_prints, with_warehouse
 from shiftledger.sources.schemas import HOUR_KEY, OFF_JOB
 
 
@@ -41,40 +42,32 @@ def job_warehouse_output(print_log: DataFrame, job_runs: DataFrame, job_plan: Da
     Labels trail the filler, so one belongs to the job that started last, finished or not. Labels
     before a line's first job go under the off job.
     """
-    stamps = (
-        placed_prints(print_log)
-        .groupBy("line", F.col("man_t_stamp").alias("at"))
-        .agg(F.count("*").alias("prints"), total("erp_quantity").alias("bottles"))
+    crowded = crowded_keys(print_log.select("line").union(job_runs.select("line")), "line")
+    labels = placed_prints(print_log).selectExpr(
+        "line", "man_t_stamp AS at", "1L AS prints", "erp_quantity AS bottles"
     )
+    counts = [total(name).alias(name) for name in ("prints", "bottles")]
+    labels = where_crowded(labels, crowded, lambda rows: rows.groupBy("line", "at").agg(*counts))
+
+    # The planned quantity travels with the job, so that labels are not shuffled again to meet it.
+    planned = (bottles_per_hour() * F.col("duration")).alias("planned_bottles")
     starts = (
         job_runs.where(~is_off())
         .groupBy("line", F.col("start_time").alias("at"))
         .agg(F.max("job").alias("job"))
+        .join(job_plan, "job", "left")
+        .withColumn("value", F.struct("job", planned))
     )
-    credited = as_of_join(stamps, starts, ["line"], at="at", value="job").withColumn(
-        "job", F.coalesce("value_before", F.lit(OFF_JOB))
-    )
-
-    # What is still to make is worked out per hour, so labels are only ever sorted within an hour.
-    job_hour = ["line", "job", "hour_no"]
-    quantities = job_plan.where(~is_off()).select(
-        "job", (bottles_per_hour() * F.col("duration")).alias("planned_bottles")
-    )
-    earlier_hours = before(Window.partitionBy("line", "job").orderBy("hour_no"))
-    progress = (
-        credited.groupBy(*job_hour)
-        .agg(F.sum("bottles").alias("bottles"))
-        .select(*job_hour, or_zero(F.sum("bottles").over(earlier_hours)).alias("made_before"))
-        .join(quantities, "job", "left")
+    credited = (
+        as_of_join(labels, starts, ["line"], crowded)
+        .select(*labels.columns, "block", "value_before.*")
+        .fillna({"job": OFF_JOB})
     )
-    within_hour = Window.partitionBy(*job_hour).orderBy("at")
     return (
-        credited.join(progress, job_hour)
-        .withColumn("made", F.col("made_before") + F.sum("bottles").over(within_hour))
+        running_sums(credited, ["line", "job"], ["at"], {"made": "bottles"})
         .groupBy("line", "job")
         .agg(
-            F.sum("prints").alias("prints"),
-            F.sum("bottles").alias("bottles"),
+            *counts,
             F.min("at").alias("first_print"),
             F.max("at").alias("last_print"),
             F.max("planned_bottles").alias("planned_bottles"),
@@ -108,12 +101,13 @@ def job_filler_output(
 
 def print_gap_quantiles(print_log: DataFrame) -> DataFrame:
     """Usual and unusually long waits between labels per line, in seconds, from mergeable sketches."""
-    stamps = placed_prints(print_log).select("line", "man_t_stamp").distinct()
+    crowded = crowded_keys(print_log, "line")
+    stamps = with_hour_blocks(label_stamps(print_log, crowded), "at", crowded)
     quantiles = F.percentile_approx("gap", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        with_previous(stamps, ["line"], ["man_t_stamp"], "man_t_stamp", "previous")
-        .where(F.isnotnull("previous"))
-        .select("line", elapsed_seconds("previous", "man_t_stamp").alias("gap"))
+        with_previous(stamps, ["line"], ["at"], "at")
+        .where("previous < at")
+        .select("line", elapsed_seconds("previous", "at").alias("gap"))
         .groupBy("line")
         .agg(
             F.count("*").alias("gaps"),

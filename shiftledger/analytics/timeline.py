@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.functions.clock import hour_number, seconds_between
+from shiftledger.functions.clock import seconds_between
 from shiftledger.operators.intervals import points_in_spans, span_edges
-from shiftledger.operators.ordered import running_sums, with_previous
+from shiftledger.operators.ordered import running_sums, with_hour_blocks, with_previous
 from shiftledger.operators.runs import is_off, run_spans
+from shiftledger.operators.skew import crowded_keys
 
 
 def overlapping_runs(job_runs: DataFrame, as_of: datetime) -> DataFrame:
@@ -49,18 +50,15 @@ def line_timeline(job_runs: DataFrame, as_of: datetime) -> DataFrame:
         )
         .where("off_step <> 0 OR job_step <> 0")
     )
-    levels = running_sums(
-        steps, ["line"], hour_number("at"), ["at"], {"off_periods": "off_step", "jobs": "job_step"}
-    )
+    steps = with_hour_blocks(steps, "at", crowded_keys(job_runs, "line"))
+    levels = running_sums(steps, ["line"], ["at"], {"off_periods": "off_step", "jobs": "job_step"})
 
     # Each change of state ends a stretch, which began at the change before it.
     ended = _state(F.expr("off_periods - off_step"), F.expr("jobs - job_step"))
-    changes = levels.where(ended != _state(F.col("off_periods"), F.col("jobs"))).select(
-        "line", F.col("at").alias("segment_end"), ended.alias("state")
-    )
+    changes = levels.where(ended != _state(F.col("off_periods"), F.col("jobs")))
     return (
-        with_previous(changes, ["line"], ["segment_end"], "segment_end", "segment_start")
-        .where(F.isnotnull("segment_start"))
-        .select("line", "segment_start", "segment_end", "state")
+        with_previous(changes.withColumn("state", ended), ["line"], ["at"], "at")
+        .where(F.isnotnull("previous"))
+        .selectExpr("line", "previous AS segment_start", "at AS segment_end", "state")
         .withColumn("seconds", seconds_between("segment_start", "segment_end"))
     )

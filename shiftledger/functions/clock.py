@@ -82,6 +82,16 @@ def nearest_hour(stamp: Column | str) -> Column:
     return end_of_hour(snapshot_hour_number(stamp))
 
 
+def day_number(stamp: Column | str) -> Column:
+    """The running number of the day that holds a timestamp."""
+    return whole_div(clock_seconds(stamp), DAY)
+
+
+def date_of_day(number: Column | str) -> Column:
+    """The date of a numbered day."""
+    return F.date_add(F.to_date(F.expr(_ORIGIN)), as_column(number).cast("int"))
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(day, F.weekday(day))

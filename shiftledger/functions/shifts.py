@@ -7,7 +7,15 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shiftledger.functions.clock import DAY, HOUR, MINUTE, add_seconds, midnight, minutes_crossed
+from shiftledger.functions.clock import (
+    DAY,
+    HOUR,
+    MINUTE,
+    add_seconds,
+    date_of_day,
+    midnight,
+    minutes_crossed,
+)
 from shiftledger.functions.numeric import as_column, at_least_zero, whole_div
 
 SHIFTS = (1, 2, 3)
@@ -59,6 +67,14 @@ def shift_holding(stamp: Column | str) -> dict[str, Column]:
     }
 
 
+def numbered_shift(shift_no: Column | str) -> dict[str, Column]:
+    """``shift_date`` and ``shift`` of a shift, given its running number on the clock."""
+    return {
+        "shift_date": date_of_day(whole_div(shift_no, len(SHIFTS))),
+        "shift": (as_column(shift_no) % len(SHIFTS) + 1).cast("int"),
+    }
+
+
 def shift_of_hour(hour_end: Column | str) -> dict[str, Column]:
     """``shift_date`` and ``shift`` of an hour, which belongs to the shift it starts in."""
     return shift_holding(add_seconds(hour_end, -HOUR))
@@ -92,20 +108,19 @@ def break_allowance(hour_of_day: Column) -> Column:
 
 
 def first_break_delay(
-    start: Column, has_fraction: Column, setup_minutes: Column, within_shift: Column
+    start: Column, has_fraction: Column, setup_minutes: Column, shift_no: Column
 ) -> Column:
     """Minutes by which the report pushes back the end of a setup.
 
-    Only the breaks of the shift holding ``within_shift`` count, and only one of them. A break that
-    starts during the setup adds its length; failing that, one that ends during the setup adds the
-    wait for its end. ``start`` and ``within_shift`` are clock seconds; ``has_fraction`` says that
-    the setup began a little after ``start``, and so after a break boundary in that same second.
+    Only the breaks of the numbered shift count, and only one of them. A break that starts during
+    the setup adds its length; failing that, one that ends during the setup adds the wait for its
+    end. ``start`` is a clock second; ``has_fraction`` says that the setup began a little later,
+    and so after a break boundary in that same second.
     """
     first = start + has_fraction.cast("int")
     last = start + setup_minutes * MINUTE
-    second_of_day = within_shift % DAY
-    day_start = within_shift - second_of_day
-    shift = (whole_div(second_of_day, SHIFT_SECONDS) + 1).cast("int")
+    day_start = whole_div(shift_no, len(SHIFTS)) * DAY
+    shift = numbered_shift(shift_no)["shift"]
 
     starting, ending = [], []
     for offset, minutes in shift_breaks(shift):

@@ -1,9 +1,9 @@
 """Recurring themes in the crews' comments, which are finer than the fixed list of activities.
 
 Comments are a line or two long, too short for a mixture of topics, but crews name things the same
-way each time: "cap chute", "carton erector". So a theme is a pair of words that occurs often, and
-far more often together than chance would have it. An entry counts for the first theme it mentions,
-which keeps the minutes additive.
+way each time, and name them first: "cap chute", "carton erector". So a theme is a pair of words
+that occurs often, far more often together than chance would have it, and tends to open a comment.
+An entry counts for the first theme it mentions, which keeps the minutes additive.
 """
 
 from pyspark.ml.feature import StopWordsRemover
@@ -23,6 +23,9 @@ _LEAST_SHARE, _LEAST_ENTRIES = 0.001, 3
 # Normalised mutual information of a theme's words: 0 is chance, and 1 means never apart.
 _LEAST_COHESION = 0.5
 
+# Stock phrases such as "called maintenance" recur too, but open fewer of their comments than this.
+_LEAST_OPENING_SHARE = 0.25
+
 _KEYWORDS = 5
 
 
@@ -43,12 +46,18 @@ def issue_themes(time_log: DataFrame, max_themes: int = 200, language: str = "en
 
     themes = _theme_names(terms, max_themes)
     mentioned = F.filter(word_pairs("text"), lambda pair: pair.isin(themes))
-    themed = entries.withColumn("theme", F.coalesce(F.get(mentioned, 0), F.lit(NO_THEME)))
 
-    most_filed = F.min(F.when(F.isnotnull("activity"), F.struct(-F.col("entries"), "activity", "entries")))
-    return (
-        themed.groupBy("theme", "activity")
+    # One pass counts each theme's words and, under a null term, its entries per activity.
+    tally = cut_lineage(
+        entries.withColumn("theme", F.coalesce(F.get(mentioned, 0), F.lit(NO_THEME)))
+        .withColumn("term", F.explode(F.array_append(words("text"), F.lit(None).cast("string"))))
+        .groupBy("theme", "term", F.when(F.isnull("term"), F.col("activity")).alias("activity"))
         .agg(F.count("*").alias("entries"), F.sum("minutes").alias("minutes"))
+    )
+    filing = F.struct(-F.col("entries"), "activity", "entries")
+    most_filed = F.min(F.when(F.isnotnull("activity"), filing))
+    return (
+        tally.where(F.isnull("term"))
         .groupBy("theme")
         .agg(
             F.sum("entries").alias("entries"),
@@ -58,19 +67,19 @@ def issue_themes(time_log: DataFrame, max_themes: int = 200, language: str = "en
             most_filed["activity"].alias("main_activity"),
             (most_filed["entries"] / F.sum("entries")).alias("main_activity_share"),
         )
-        .join(_keywords(themed, terms), "theme", "left")
+        .join(_keywords(tally, terms), "theme", "left")
         .withColumn("keywords", F.coalesce("keywords", F.array()))
     )
 
 
 def _recurring_terms(entries: DataFrame, count: int, language: str) -> DataFrame:
-    """Each recurring word or pair of words without a stop word, and its ``share`` of the entries."""
+    """Each recurring word or pair without a stop word, with its ``share`` of the entries."""
     recurring = cut_lineage(
-        entries.select(F.explode(F.concat(words("text"), word_pairs("text"))).alias("term"))
+        entries.select(F.posexplode(F.concat(word_pairs("text"), words("text"))).alias("nth", "term"))
         .groupBy("term")
-        .count()
-        .where(F.col("count") >= max(_LEAST_SHARE * count, _LEAST_ENTRIES))
-        .select("term", (F.col("count") / (count + 1)).alias("share"))
+        .agg(F.count("*").alias("entries"), F.avg(F.expr("int(nth = 0)")).alias("opening_share"))
+        .where(F.col("entries") >= max(_LEAST_SHARE * count, _LEAST_ENTRIES))
+        .select("term", (F.col("entries") / (count + 1)).alias("share"), "opening_share")
     )
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords(language))), " ")
     return recurring.where(~F.arrays_overlap(F.split("term", " "), stop_words))
@@ -81,25 +90,23 @@ def _theme_names(terms: DataFrame, max_themes: int) -> list[str]:
     pairs = terms.where(F.col("term").contains(" ")).withColumns(
         {"first": F.substring_index("term", " ", 1), "second": F.substring_index("term", " ", -1)}
     )
+    shares = terms.select("term", "share")
     cohesion = F.log(F.expr("share / (first_share * second_share)")) / -F.log("share")
     ranked = (
-        pairs.join(terms.toDF("first", "first_share"), "first")
-        .join(terms.toDF("second", "second_share"), "second")
-        .where(cohesion >= _LEAST_COHESION)
+        pairs.join(shares.toDF("first", "first_share"), "first")
+        .join(shares.toDF("second", "second_share"), "second")
+        .where((cohesion >= _LEAST_COHESION) & (F.col("opening_share") >= _LEAST_OPENING_SHARE))
         .orderBy(F.desc("share"), "term")
     )
     return [row.term for row in ranked.select("term").take(max_themes)]
 
 
-def _keywords(themed: DataFrame, terms: DataFrame) -> DataFrame:
+def _keywords(tally: DataFrame, terms: DataFrame) -> DataFrame:
     """Per theme, the words other than its own that are most over-represented in its entries."""
     theme = Window.partitionBy("theme")
-    here = F.col("count") / F.max("count").over(theme)
+    here = F.col("entries") / F.max("entries").over(theme)
     return (
-        themed.where(F.col("theme") != NO_THEME)
-        .select("theme", F.explode(words("text")).alias("term"))
-        .groupBy("theme", "term")
-        .count()
+        tally.where(F.col("theme") != NO_THEME)
         .join(terms, "term")
         .withColumn("weight", here * F.log(here / F.col("share")))
         .where((F.col("weight") > 0) & ~F.array_contains(F.split("theme", " "), F.col("term")))

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from shiftledger.functions.clock import week_start
 from shiftledger.functions.numeric import at_least_zero
 from shiftledger.functions.shifts import shift_of_hour
-from shiftledger.operators.ordered import TASK_ROWS
 from shiftledger.operators.snapshots import snapshot_hours
 from shiftledger.sources.schemas import STOP_CAUSES
 from shiftledger.sources.workspace import cut_lineage
 
+_PROFILES_PER_TASK = 100_000
+
 _WEEK = ["line", "week_start"]
 _SHARES = {f"share_{cause}": f"time_{cause}" for cause in STOP_CAUSES}
 
@@ -43,7 +44,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, attempts: int = 3)
         return profiles.withColumn("cluster", F.lit(0))
 
     points = cut_lineage(
-        profiles.repartition(count // TASK_ROWS + 1, *_WEEK)
+        profiles.repartition(count // _PROFILES_PER_TASK + 1, *_WEEK)
         .sortWithinPartitions(*_WEEK)
         .withColumn("features", array_to_vector(F.array(*_SHARES)))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shiftledger.functions.clock import (
     HOUR,
     add_seconds,
+    day_number,
     end_of_hour,
     hour_number,
     midnight,
@@ -39,16 +40,14 @@ def absent_hours(plant_lines: DataFrame, line_hours: DataFrame, as_of: datetime)
         .groupBy("line", whole_div(hour_no, _DAY_HOURS).alias("day_no"))
         .agg(F.expr(f"bit_or(shiftleft(1, int(hour_no % {_DAY_HOURS})))").alias("present"))
     )
-    first_hour, last_hour = hour_number(midnight("report_from")), hour_number(moment(as_of)) - 1
-    days = explode_range(
-        plant_lines, whole_div(first_hour, _DAY_HOURS), whole_div(last_hour, _DAY_HOURS), "day_no"
-    )
+    expected_days = explode_range(day_number(midnight("report_from")), day_number(moment(as_of)))
     return (
-        days.join(masks, ["line", "day_no"], "left")
+        plant_lines.withColumn("day_no", expected_days)
+        .join(masks, ["line", "day_no"], "left")
         .where(F.bit_count(present) < _DAY_HOURS)
-        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(_DAY_HOURS - 1))))
+        .withColumn("hour", explode_range(F.lit(0), F.lit(_DAY_HOURS - 1)))
         .withColumn("hour_no", day_no * _DAY_HOURS + F.col("hour"))
-        .where((F.bit_get(present, "hour") == 0) & (hour_no <= last_hour))
+        .where((F.bit_get(present, "hour") == 0) & (hour_no < hour_number(moment(as_of))))
         .select("plant_id", "line", end_of_hour(hour_no).alias("hour_end"))
     )
 

@@ -8,25 +8,14 @@ from pyspark.sql import functions as F
 from shiftledger.functions.clock import clock_seconds
 from shiftledger.functions.numeric import whole_div
 
-# Ranges are expanded in pieces of this size, so an absurd end date never builds a huge array.
-_PIECE = 4096
-
 # Grids for matching points with spans, as cell widths in seconds, finest first.
 _CELL_SECONDS = (4, 64, 1024, 16384)
 _CELLS_PER_SPAN = 8
 
 
-def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
-    """Repeat each row for every whole number from ``first`` through ``last``; not at all if none."""
-    piece = F.col("_piece")
-    piece_end = F.least(piece + (_PIECE - 1), F.col("_last"))
-    pieces = F.when(F.col("_first") <= F.col("_last"), F.sequence("_first", "_last", F.lit(_PIECE)))
-    return (
-        rows.withColumns({"_first": first, "_last": last})
-        .withColumn("_piece", F.explode(pieces))
-        .withColumn(name, F.explode(F.sequence(piece, piece_end)))
-        .drop("_first", "_last", "_piece")
-    )
+def explode_range(first: Column, last: Column) -> Column:
+    """Generator: one row for every whole number from ``first`` through ``last``, possibly none."""
+    return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 
 def span_edges(spans: DataFrame, start: Column | str, end: Column | str) -> DataFrame:
@@ -50,8 +39,9 @@ def points_in_spans(
     fitting = [F.when(last - first <= size * _CELLS_PER_SPAN, size) for size in _CELL_SECONDS[:-1]]
     width = F.col("_width")
 
-    sized = spans.withColumn("_width", F.coalesce(*fitting, F.lit(_CELL_SECONDS[-1])))
-    cells = explode_range(sized, whole_div(first, width), whole_div(last, width), "_cell")
+    cells = spans.withColumn("_width", F.coalesce(*fitting, F.lit(_CELL_SECONDS[-1]))).withColumn(
+        "_cell", explode_range(whole_div(first, width), whole_div(last, width))
+    )
     lookups = points.withColumn("_width", F.explode(F.lit(list(_CELL_SECONDS)))).withColumn(
         "_cell", whole_div(clock_seconds(at), width)
     )

@@ -6,31 +6,40 @@ from pyspark.sql import functions as F
 from shiftledger.functions.numeric import total
 from shiftledger.functions.shifts import shift_start
 from shiftledger.functions.text import escape_html, html_row, link_events
-from shiftledger.operators.report import GRID_METRICS, row_total, shift_columns
+from shiftledger.operators.report import GRID_METRICS, grid_total, shift_columns
 from shiftledger.operators.timelog import LOG_HEADINGS
 from shiftledger.sources.schemas import MESSAGE_KEY, SHIFT_KEY
 
 GRID_SECTION, LOG_SECTION = 1, 2
 
-# A blank row parts this many rows about the schedule from the recorded minutes below them.
-_ROWS_ABOVE_SPACER = 3
+# This blank row of the printed grid parts the schedule from the recorded minutes below it.
+_SPACER_ROW = 5
 
 _SUBJECT = "Report for Shift: "
 _TABLE_START = '<table border="1" style="border-collapse:collapse;white-space:pre-wrap">\n'
 _TABLE_END = "</table>\n"
 
 
-def _grid_rows() -> list[Column]:
+def _as_text(value: Column | str) -> Column:
+    return F.concat_ws("", value)
+
+
+def _grid_rows() -> Column:
     """The printed rows of a shift's grid as arrays of text, given ``shift_columns`` or nulls."""
+    hours = F.coalesce("hours", F.array())
+    totals = F.coalesce("totals", F.array_repeat(F.lit(0), len(GRID_METRICS) - 1))
 
-    def row(first: str, cell: str, last: Column) -> Column:
-        by_hour = F.coalesce(F.col(f"hours.{cell}").cast("array<string>"), F.array())
-        return F.concat(F.array(F.lit(first)), by_hour, F.array(last))
+    def row(first: Column, by_hour: Column, last: Column) -> Column:
+        return F.concat(F.array(first), by_hour, F.array(last))
 
-    header = row("Hours", "label", F.lit("Sum"))
-    spacer = F.array_repeat(F.lit(""), F.size(header))
-    metrics = [row(name, cell, row_total(cell).cast("string")) for name, cell in GRID_METRICS.items()]
-    return [header, *metrics[:_ROWS_ABOVE_SPACER], spacer, *metrics[_ROWS_ABOVE_SPACER:]]
+    def metric_row(name: Column, index: Column) -> Column:
+        by_hour = F.transform(hours, lambda hour: _as_text(hour["figures"][index]))
+        return row(name, by_hour, _as_text(F.get(totals, index)))
+
+    header = row(F.lit("Hours"), hours["label"], F.lit("Sum"))
+    metrics = F.transform(F.lit(list(GRID_METRICS)), metric_row)
+    spacer = F.array_repeat(F.lit(""), F.size(hours) + 2)
+    return F.array_insert(F.array_prepend(metrics, header), _SPACER_ROW, spacer)
 
 
 def report_sections(scope: DataFrame, cells: DataFrame, log: DataFrame) -> DataFrame:
@@ -41,17 +50,16 @@ def report_sections(scope: DataFrame, cells: DataFrame, log: DataFrame) -> DataF
     scope = scope.select(*SHIFT_KEY)
     grids = (
         scope.join(shift_columns(cells), SHIFT_KEY, "left")
-        .select(*SHIFT_KEY, F.posexplode(F.array(*_grid_rows())).alias("index", "cells"))
+        .select(*SHIFT_KEY, F.posexplode(_grid_rows()).alias("index", "cells"))
         .selectExpr(*SHIFT_KEY, f"{GRID_SECTION} AS section_no", "index + 1 AS row_no", "cells")
     )
     logs = log.join(scope, SHIFT_KEY, "left_semi").select(
         *SHIFT_KEY,
         F.lit(LOG_SECTION).alias("section_no"),
         "row_no",
-        F.array(*LOG_HEADINGS).alias("cells"),
+        F.array(*map(_as_text, LOG_HEADINGS)).alias("cells"),
     )
-    without_nulls = F.transform("cells", lambda cell: F.coalesce(cell, F.lit("")))
-    return grids.unionByName(logs).withColumn("cells", without_nulls)
+    return grids.unionByName(logs)
 
 
 def _text(*parts: Column | str) -> Column:
@@ -96,13 +104,14 @@ def report_messages(
     Each line's part is rendered where its rows already are, and only finished text is gathered
     per message. A group is thus never larger than the single message it becomes.
     """
-    header, *rows = _grid_rows()
+    grid = F.transform(
+        _grid_rows(), lambda row, nth: F.when(nth == 0, html_row(row, "th")).otherwise(html_row(row))
+    )
     line_part = _text(
         "<h3>Line ",
         escape_html("line"),
         ":</h3>\n" + _TABLE_START,
-        html_row(header, "th"),
-        *(html_row(row) for row in rows),
+        F.array_join(grid, ""),
         _TABLE_END,
         _optional(F.col("log_table")),
     )
@@ -114,8 +123,8 @@ def report_messages(
         .groupBy(*MESSAGE_KEY)
         .agg(
             F.count("*").alias("lines_reported"),
-            total("scheduled_bottles").alias("scheduled_bottles"),
-            total("warehouse_bottles").alias("warehouse_bottles"),
+            total(grid_total("scheduled_bottles")).alias("scheduled_bottles"),
+            total(grid_total("warehouse_bottles")).alias("warehouse_bottles"),
             total("log_entries").alias("log_entries"),
             _joined_in_order("line", F.col("line_part")).alias("line_parts"),
         )

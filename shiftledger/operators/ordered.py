@@ -1,9 +1,10 @@
 """Order-dependent steps over groups that may be too large for one task.
 
 A window over ``partitionBy("line")`` sends a line's whole history through one task, and one line
-can hold a third of a table. These operators cut each group into *blocks* that follow its order,
-usually clock hours. Rows are sorted only within their block, and all that crosses blocks is one
-summary row per block.
+can hold a third of a table. The operators here therefore expect a ``block`` column that cuts a
+large group into pieces following its order, usually clock hours. Rows are sorted only within their
+block, and all that crosses blocks is one summary row for each. A group whose ``block`` is null is
+sorted whole and needs no summary. Steps that share their blocks also share one shuffle.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,143 +14,133 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import hour_number
 from shiftledger.functions.numeric import or_zero
+from shiftledger.operators.skew import crowded_keys, task_rows
 from shiftledger.sources.workspace import cut_lineage
 
-# The most rows of one group that a single task is asked to sort.
-TASK_ROWS = 250_000
-
 
 def before(window: WindowSpec) -> WindowSpec:
     """The frame of all rows that come before the current one."""
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def with_hour_blocks(rows: DataFrame, at: str, crowded: Column) -> DataFrame:
+    """Add a ``block`` that cuts the ``crowded`` groups at every clock hour of the timestamp ``at``."""
+    return rows.withColumn("block", F.when(crowded, hour_number(at)))
+
+
+def _block_summaries(rows: DataFrame, group: Sequence[str], *aggregates: Column) -> DataFrame:
+    return rows.where(F.isnotnull("block")).groupBy(*group, "block").agg(*aggregates)
+
+
 def running_sums(
     rows: DataFrame,
     group: Sequence[str],
-    block: Column,
     order: Sequence[Column | str],
     sums: Mapping[str, Column | str],
 ) -> DataFrame:
-    """Add, for each name in ``sums``, the sum of its value over the group up to the current row.
+    """Add, for each name in ``sums``, the sum of its value up to the current row and its ties."""
+    keys = [*group, "block"]
 
-    ``block`` must never decrease along ``order``. Rows that tie are added in no fixed order.
-    """
-    rows = rows.withColumn("_block", block)
-    keys = [*group, "_block"]
-
-    earlier = before(Window.partitionBy(*group).orderBy("_block"))
-    carried = (
-        rows.groupBy(*keys)
-        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-        .select(*keys, *(or_zero(F.sum(name).over(earlier)).alias(f"_{name}") for name in sums))
-    )
+    earlier = before(Window.partitionBy(*group).orderBy("block"))
+    totals = _block_summaries(rows, group, *(F.sum(value).alias(name) for name, value in sums.items()))
+    carried = totals.select(*keys, *(F.sum(name).over(earlier).alias(f"_{name}") for name in sums))
 
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(*keys).orderBy(*order)
     return (
-        rows.withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()})
-        .join(carried, keys)
-        .withColumns({name: or_zero(name) + F.col(f"_{name}") for name in sums})
-        .drop("_block", *(f"_{name}" for name in sums))
+        rows.withColumns({name: F.sum(value).over(within) for name, value in sums.items()})
+        .join(carried, keys, "left")
+        .withColumns({name: or_zero(name) + or_zero(f"_{name}") for name in sums})
+        .drop(*(f"_{name}" for name in sums))
     )
 
 
 def with_previous(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:
-    """Add the ``value`` of the group's previous row as ``name``, like ``lag``.
+    """Add ``previous``: the ``value``, never null, of the group's row before. Like ``lag``.
 
-    ``order`` starts with a timestamp and is unique within a group.
+    Rows that tie in ``order`` must have the same value.
     """
-    rows = rows.withColumn("_block", hour_number(order[0]))
-    keys = [*group, "_block"]
+    keys = [*group, "block"]
 
     position = F.struct(*order) if len(order) > 1 else order[0]
-    blocks = Window.partitionBy(*group).orderBy("_block")
-    carried = (
-        rows.groupBy(*keys)
-        .agg(F.max_by(value, position).alias("_last"))
-        .select(*keys, F.lag("_last").over(blocks).alias("_carried"))
-    )
+    blocks = Window.partitionBy(*group).orderBy("block")
+    lasts = _block_summaries(rows, group, F.max_by(value, position).alias("_last"))
+    carried = lasts.select(*keys, F.lag("_last").over(blocks).alias("_carried"))
 
-    within = Window.partitionBy(*keys).orderBy(*order)
     return (
-        rows.withColumns({name: F.lag(value).over(within), "_nth": F.row_number().over(within)})
-        .join(carried, keys)
-        .withColumn(name, F.when(F.col("_nth") == 1, F.col("_carried")).otherwise(F.col(name)))
-        .drop("_block", "_nth", "_carried")
+        rows.withColumn("previous", F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
+        .join(carried, keys, "left")
+        .withColumn("previous", F.coalesce("previous", "_carried"))
+        .drop("_carried")
     )
 
 
 def as_of_join(
-    events: DataFrame, marks: DataFrame, group: Sequence[str], at: str, value: str
+    events: DataFrame, marks: DataFrame, group: Sequence[str], crowded: Column
 ) -> DataFrame:
-    """Give each event the ``value`` of its nearest marks, however far away they are.
+    """Give each event the ``value`` of its group's nearest marks, however far away they are.
 
-    Adds ``value_before``, from the group's latest mark at or before the event, ``value_after``,
-    from its earliest mark after it, and ``hour_no``, the event's hour, by which the result is
-    partitioned along with ``group``. Marks are unique per group and moment and have a value.
+    Both sides have a timestamp ``at``. Adds ``value_before``, from the latest mark at or before the
+    event, ``value_after``, from the earliest one after it, and the hour blocks that were used. A
+    mark's value is never null, and marks of the same moment agree on it.
     """
-    events = events.withColumn("hour_no", hour_number(at))
-    marks = marks.select(*group, at, hour_number(at).alias("hour_no"), F.col(value).alias("_mark"))
-    keys = [*group, "hour_no"]
-
-    hours = Window.partitionBy(*group)
-    carried = (
-        marks.unionByName(events.select(*keys).distinct(), allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(F.min_by("_mark", at).alias("_first"), F.max_by("_mark", at).alias("_last"))
-        .select(
-            *keys,
-            _nearest("_last", hours.orderBy("hour_no")).alias("_before"),
-            _nearest("_first", hours.orderBy(F.desc("hour_no"))).alias("_after"),
-        )
+    rows = events.unionByName(marks.select(*group, "at", "value"), allowMissingColumns=True)
+    rows = with_hour_blocks(rows, "at", crowded)
+    keys = [*group, "block"]
+    is_event = F.isnull("value")
+
+    marked_at = F.when(~is_event, F.col("at"))
+    blocks = Window.partitionBy(*group).orderBy("block")
+    ends = _block_summaries(
+        rows, group, F.min_by("value", marked_at).alias("first"), F.max_by("value", marked_at).alias("last")
+    )
+    carried = ends.select(
+        *keys,
+        F.expr("lag(last) IGNORE NULLS").over(blocks).alias("_before"),
+        F.expr("lead(first) IGNORE NULLS").over(blocks).alias("_after"),
     )
 
-    within = Window.partitionBy(*keys)
-    forward = within.orderBy(at, F.asc_nulls_last("_mark"))
-    backward = within.orderBy(F.desc(at), F.asc_nulls_first("_mark"))
+    within = Window.partitionBy(*keys).orderBy("at", is_event)
+    nearest = {
+        "value_before": F.expr("lag(value) IGNORE NULLS").over(within),
+        "value_after": F.expr("lead(value) IGNORE NULLS").over(within),
+    }
     return (
-        events.unionByName(marks, allowMissingColumns=True)
-        .withColumn("value_after", _nearest("_mark", backward))
-        .withColumn("value_before", _nearest("_mark", forward))
-        .where(F.isnull("_mark"))
-        .join(carried, keys)
+        rows.withColumns(nearest)
+        .where(is_event)
+        .join(carried, keys, "left")
         .select(
             *events.columns,
+            "block",
             F.coalesce("value_before", "_before").alias("value_before"),
             F.coalesce("value_after", "_after").alias("value_after"),
         )
     )
 
 
-def _nearest(value: str, window: WindowSpec) -> Column:
-    return F.last(value, ignorenulls=True).over(before(window))
-
-
 def with_row_numbers(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    name: str,
-    task_rows: int = TASK_ROWS,
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
     """Number each group's rows from 1, like ``row_number``.
 
-    Group sizes are counted first. If all fit a task, one window does the work. Otherwise the rows
-    are range-partitioned, which also splits a mass of exact copies, and the ranges become blocks.
+    Crowded groups are range-partitioned, which also splits a mass of exact copies, and the ranges
+    become their blocks.
     """
-    sizes = rows.groupBy(*group).count().agg(F.max("count"), F.sum("count"))
-    largest, all_rows = sizes.first()
-    if largest is None or largest <= task_rows:
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    spark = rows.sparkSession
+    crowded = crowded_keys(rows, F.xxhash64(*group))
+    numbers = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    numbered, others = rows.where(~crowded).withColumn(name, numbers), rows.where(crowded)
+    if others.isEmpty():
+        return numbered
 
     # Neither the ids nor the sampled range bounds would come out the same twice, so both are saved.
-    distinct = cut_lineage(rows.withColumn("_id", F.monotonically_increasing_id()))
-    ranges = distinct.repartitionByRange(all_rows // task_rows + 1, *group, *order, "_id")
-    ranged = cut_lineage(ranges.withColumn("_range", F.spark_partition_id()))
-    numbered = running_sums(ranged, group, F.col("_range"), order, {name: F.lit(1)})
-    return numbered.select(*rows.columns, F.col(name).cast("int"))
+    others = cut_lineage(others.withColumn("_id", F.monotonically_increasing_id()))
+    count = max(others.count() // task_rows(spark) + 1, spark.sparkContext.defaultParallelism)
+    ranges = others.repartitionByRange(count, *group, *order, "_id")
+    ranges = cut_lineage(ranges.withColumn("block", F.spark_partition_id()))
+    counted = running_sums(ranges, group, [*order, "_id"], {name: F.lit(1)})
+    return numbered.union(counted.select(*rows.columns, F.col(name).cast("int")))
 
 
 def with_streaks(hours: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -107,32 +107,32 @@ def shift_totals(cells: DataFrame) -> DataFrame:
 
 
 def shift_columns(cells: DataFrame) -> DataFrame:
-    """One row per line and shift: its totals, and ``hours``, its at most eight grid columns."""
-    shown = list(GRID_METRICS.values())
-    hours = F.sort_array(F.collect_list(F.struct("hour_end", "label", *shown)))
-    sums = [total(name).alias(name) for name in shown if name in TOTALLED_CELLS]
-    return cells.groupBy(*SHIFT_KEY).agg(hours.alias("hours"), *sums)
+    """The columns of each line and shift's grid: up to eight ``hours``, and the ``totals``.
+
+    An hour holds its ``label`` and its ``figures``. Figures and totals are in the order of
+    ``GRID_METRICS``; the totals stop short of the last, the rate. A shift's hours lie in different
+    partitions, so gathering them before the shuffle would only wrap each in a list of its own.
+    """
+    shown = GRID_METRICS.values()
+    hour = F.struct("hour_end", "label", F.array(*shown).alias("figures"))
+    totals = F.array(*(total(cell) for cell in shown if cell in TOTALLED_CELLS))
+    return (
+        cells.repartition(*SHIFT_KEY)
+        .groupBy(*SHIFT_KEY)
+        .agg(F.sort_array(F.collect_list(hour)).alias("hours"), totals.alias("totals"))
+    )
 
 
-def row_total(cell: str) -> Column:
-    """The last column of a grid row, given :func:`shift_columns`. The rate has none."""
-    return or_zero(cell) if cell in TOTALLED_CELLS else F.lit(None).cast("long")
+def grid_total(cell: str) -> Column:
+    """The total of one cell, given :func:`shift_columns`."""
+    return F.get("totals", list(GRID_METRICS.values()).index(cell))
 
 
 def shift_grid(cells: DataFrame) -> DataFrame:
     """The grid of every shift: a row per metric, its present hours in ``h0`` to ``h7``, a total."""
-    rows = [
-        F.struct(
-            F.lit(row_no).alias("row_no"),
-            F.lit(metric).alias("metric"),
-            F.col(f"hours.{cell}").alias("values"),
-            row_total(cell).alias("total"),
-        )
-        for row_no, (metric, cell) in enumerate(GRID_METRICS.items(), start=1)
-    ]
-    by_hour = [f"get(values, {index}) AS h{index}" for index in range(SHIFT_HOURS)]
+    by_hour = [f"get(get(hours, {nth}).figures, row) AS h{nth}" for nth in range(SHIFT_HOURS)]
     return (
         shift_columns(cells)
-        .select(*SHIFT_KEY, F.inline(F.array(*rows)))
-        .selectExpr(*SHIFT_KEY, "row_no", "metric", *by_hour, "total")
+        .select("*", F.posexplode(F.lit(list(GRID_METRICS))).alias("row", "metric"))
+        .selectExpr(*SHIFT_KEY, "row + 1 AS row_no", "metric", *by_hour, "get(totals, row) AS total")
     )

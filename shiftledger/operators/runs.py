@@ -103,26 +103,29 @@ def job_durations(job_runs: DataFrame, job_plan: DataFrame, as_of: datetime) ->
     )
 
 
-def _per_period(runs: DataFrame, period_seconds: int) -> DataFrame:
-    """Repeat each run for every ``_period`` it touches, with the ``setup_end`` that holds there.
+def _per_shift(runs: DataFrame) -> DataFrame:
+    """Repeat each run for every ``_shift_no`` it touches, with the ``setup_end`` that holds there.
 
-    Timestamps become clock seconds once per run, so the work per period is integer arithmetic.
+    Timestamps become clock seconds once per run, so all further work is integer arithmetic.
     """
-    start, setup_minutes = F.col("_start"), F.col("setup_time").cast("long")
-    timed = runs.withColumns(
-        {"_start": clock_seconds("start_time"), "_finish": clock_seconds("finish_time")}
-    ).withColumn("_has_fraction", F.col("start_time") > from_clock_seconds(start))
-
-    last = F.coalesce("_finish", start + OPEN_RUN_HOURS * HOUR)
-    forward = timed.where(whole_div(start, HOUR) <= whole_div(last, HOUR))
-    periods = explode_range(
-        forward, whole_div(start, period_seconds), whole_div(last, period_seconds), "_period"
-    )
-    delay = shifts.first_break_delay(
-        start, F.col("_has_fraction"), setup_minutes, F.col("_period") * period_seconds
-    )
-    return periods.withColumn("_setup_length", (setup_minutes + delay) * MINUTE).withColumn(
-        "setup_end", add_seconds("start_time", F.col("_setup_length"))
+    start, first_hour, last_hour = F.col("_start"), F.col("_first_hour"), F.col("_last_hour")
+    setup_minutes = F.col("setup_time").cast("long")
+    delay = shifts.first_break_delay(start, F.col("_has_fraction"), setup_minutes, F.col("_shift_no"))
+    first_shift = F.when(first_hour <= last_hour, whole_div(first_hour, shifts.SHIFT_HOURS))
+    return (
+        runs.withColumns(
+            {"_start": clock_seconds("start_time"), "_finish": clock_seconds("finish_time")}
+        )
+        .withColumns(
+            {
+                "_has_fraction": F.col("start_time") > from_clock_seconds(start),
+                "_first_hour": whole_div(start, HOUR),
+                "_last_hour": whole_div(F.coalesce("_finish", start + OPEN_RUN_HOURS * HOUR), HOUR),
+            }
+        )
+        .withColumn("_shift_no", explode_range(first_shift, whole_div(last_hour, shifts.SHIFT_HOURS)))
+        .withColumn("_setup_length", (setup_minutes + delay) * MINUTE)
+        .withColumn("setup_end", add_seconds("start_time", F.col("_setup_length")))
     )
 
 
@@ -131,8 +134,7 @@ def run_shifts(runs: DataFrame) -> DataFrame:
 
     A shift's report knows only its own breaks, so one run's setup can end differently in each.
     """
-    start = from_clock_seconds(F.col("_period") * shifts.SHIFT_SECONDS)
-    placed = _per_period(runs, shifts.SHIFT_SECONDS).withColumns(shifts.shift_holding(start))
+    placed = _per_shift(runs).withColumns(shifts.numbered_shift("_shift_no"))
     return placed.select(*runs.columns, "shift_date", "shift", "setup_end")
 
 
@@ -142,7 +144,12 @@ def run_hours(runs: DataFrame, as_of: datetime, rule: Rule = report_rule) -> Dat
     Adds ``hour_end``, ``setup_end``, ``job_minutes``, ``setup_seconds`` and ``off_minutes``. The
     hour is then an ordinary key, so runs meet snapshots in an equi-join, not a range join.
     """
-    hour_start = F.col("_period") * HOUR
+    shift_begins = F.col("_shift_no") * shifts.SHIFT_HOURS
+    hour_no = explode_range(
+        F.greatest("_first_hour", shift_begins),
+        F.least("_last_hour", shift_begins + (shifts.SHIFT_HOURS - 1)),
+    )
+    hour_start = F.col("_hour_no") * HOUR
     earned = rule(
         RunHour(
             hour_start=hour_start,
@@ -154,11 +161,15 @@ def run_hours(runs: DataFrame, as_of: datetime, rule: Rule = report_rule) -> Dat
             active_seconds=F.col("active_time"),
         )
     )
-    return _per_period(runs, HOUR).select(
-        *runs.columns,
-        end_of_hour("_period").alias("hour_end"),
-        "setup_end",
-        *(value.alias(name) for name, value in earned._asdict().items()),
+    return (
+        _per_shift(runs)
+        .withColumn("_hour_no", hour_no)
+        .select(
+            *runs.columns,
+            end_of_hour("_hour_no").alias("hour_end"),
+            "setup_end",
+            *(value.alias(name) for name, value in earned._asdict().items()),
+        )
     )
 
 

@@ -6,14 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions import shifts
-from shiftledger.functions.clock import (
-    HOUR,
-    add_seconds,
-    clock_seconds,
-    from_clock_seconds,
-    midnight,
-    moment,
-)
+from shiftledger.functions.clock import HOUR, add_seconds, clock_seconds, midnight, moment
 from shiftledger.functions.numeric import whole_div
 from shiftledger.operators.intervals import explode_range
 from shiftledger.sources.schemas import MESSAGE_KEY, SHIFT_KEY
@@ -25,9 +18,8 @@ LOOKBACK_HOURS = 72
 def explode_shifts(rows: DataFrame, start: Column, end: Column) -> DataFrame:
     """Repeat each row per shift from ``start``, a shift change, that has ended by ``end``."""
     first, after = (whole_div(clock_seconds(edge), shifts.SHIFT_SECONDS) for edge in (start, end))
-    shift_start = from_clock_seconds(F.col("_shift_no") * shifts.SHIFT_SECONDS)
-    numbered = explode_range(rows, first, after - 1, "_shift_no")
-    return numbered.withColumns(shifts.shift_holding(shift_start)).drop("_shift_no")
+    numbered = rows.withColumn("_shift_no", explode_range(first, after - 1))
+    return numbered.withColumns(shifts.numbered_shift("_shift_no")).drop("_shift_no")
 
 
 def due_shifts(

@@ -1,10 +1,54 @@
-"""Joins whose key may be shared by a large part of all rows."""
+"""Finding keys that hold a large part of all rows, and keeping them out of a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftledger.functions.numeric import as_column
+
+TASK_ROWS_SETTING = "spark.shiftledger.taskRows"
+_DEFAULT_TASK_ROWS = 1_000_000
+
+# Splitting a key with fewer rows costs more than it saves, whatever its share.
+_TRIVIAL_ROWS = 2_000
+
+# The longest list of crowded keys that is brought back from the cluster.
+_LISTED_KEYS = 1_000
+
+
+def task_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a single task is asked to sort."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+
+
+def crowded_keys(rows: DataFrame, key: Column | str) -> Column:
+    """Count rows per key, and return a condition that holds for the keys that need splitting.
+
+    Those are the keys with more rows than a task should sort, or than one core's share of the
+    table. If there are too many to list, the condition holds for every key. If there are none it is
+    plain false, and Catalyst drops whatever was planned for them.
+    """
+    spark, key = rows.sparkSession, as_column(key)
+    limit = task_rows(spark)
+    sizes = rows.groupBy(key.alias("key")).count().dropna()
+    large = sizes.where(F.col("count") > min(limit, _TRIVIAL_ROWS))
+    largest = large.orderBy(F.desc("count")).take(_LISTED_KEYS + 1)
+    if largest:
+        limit = min(limit, rows.count() / spark.sparkContext.defaultParallelism)
+
+    crowded = [value for value, count in largest if count > limit]
+    if not crowded or len(crowded) > _LISTED_KEYS:
+        return F.lit(bool(crowded))
+    return key.isNotNull() & key.isin(crowded)
+
+
+def where_crowded(
+    rows: DataFrame, crowded: Column, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Reduce the rows of crowded keys, say to fold a mass of copies; the rest skip that shuffle."""
+    return rows.where(~crowded).unionByName(reduce(rows.where(crowded)))
+
 
 def lookup_table(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per ``key``, to be joined on that key with rows in which it may be hot.

@@ -1,9 +1,10 @@
 """Warehouse output, as counted by the label printers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.numeric import or_zero, total
+from shiftledger.operators.skew import where_crowded
 from shiftledger.sources.schemas import HOUR_KEY
 
 
@@ -12,6 +13,12 @@ def placed_prints(print_log: DataFrame) -> DataFrame:
     return print_log.where(F.isnotnull("line") & F.isnotnull("man_t_stamp"))
 
 
+def label_stamps(print_log: DataFrame, crowded: Column) -> DataFrame:
+    """The ``line`` and moment ``at`` of each label. On crowded lines, each moment occurs once."""
+    stamps = placed_prints(print_log).selectExpr("line", "man_t_stamp AS at")
+    return where_crowded(stamps, crowded, lambda rows: rows.distinct())
+
+
 def warehouse_hourly(print_log: DataFrame) -> DataFrame:
     """Labels and labelled bottles per line and clock hour; reversals and repeats count.
 

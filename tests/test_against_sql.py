@@ -2,6 +2,7 @@
 
 import pytest
 
+from shiftledger.operators.skew import TASK_ROWS_SETTING
 from shiftledger.plans import sql
 from shiftledger.plans.catalog import QUERIES
 from tests.compare import assert_same_rows, run_sql
@@ -18,6 +19,25 @@ def test_query_matches_its_sql(spark, request, folder, name):
     assert_same_rows(QUERIES[name](spark, data_dir), expected)
 
 
+@pytest.mark.parametrize(
+    "name, rows_per_task",
+    [
+        ("shift_time_log", 5),
+        ("line_timeline", 22),
+        ("plant_setup_peaks", 22),
+        ("changeover_matrix", 22),
+        ("issue_lost_bottles", 80),
+        ("changeover_print_gap", 320),
+        ("job_warehouse_output", 320),
+    ],
+)
+@pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
+def test_splitting_crowded_keys_changes_nothing(spark, request, settings, folder, name, rows_per_task):
+    settings({TASK_ROWS_SETTING: str(rows_per_task)})
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(name, data_dir))
+
+
 @pytest.mark.parametrize(
     "name, statement",
     [
