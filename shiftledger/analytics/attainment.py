@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.functions.allocation import overlap_rule, report_rule
+from shiftledger.functions.allocation import OVERLAP_RULE, REPORT_RULE
 from shiftledger.functions.clock import hour_number, week_start
 from shiftledger.functions.numeric import or_zero, total
 from shiftledger.operators.hourly import hourly_schedule, planned_hours
@@ -167,7 +167,7 @@ def targets_by_rule(tables: PlantTables, as_of: datetime) -> DataFrame:
         with_targets(
             planned_hours(counters, hourly_schedule(tables.job_runs, tables.job_plan, as_of, rule))
         )
-        for rule in (report_rule, overlap_rule)
+        for rule in (REPORT_RULE, OVERLAP_RULE)
     )
     differs = ~F.col("scheduled_bottles").eqNullSafe(F.col("overlap_scheduled_bottles"))
     return (

@@ -2,22 +2,35 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.functions.clock import HOUR, MINUTE, add_seconds, midnight, moment
-from shiftledger.functions.numeric import total
-from shiftledger.functions.shifts import shift_holding
+from shiftledger.functions.clock import DAY, HOUR, MINUTE, add_seconds, midnight, moment
+from shiftledger.functions.numeric import total, whole_div
+from shiftledger.functions.shifts import SHIFT_SECONDS, shift_holding
+from shiftledger.functions.text import normal_form
+from shiftledger.operators import scope, timelog
+from shiftledger.operators.gaps import winning_requests
 from shiftledger.operators.hourly import hourly_schedule
-from shiftledger.operators.ordered import with_streaks
+from shiftledger.operators.ordered import hour_series
 from shiftledger.operators.runs import is_off, with_plan
-from shiftledger.operators.scope import LOOKBACK_HOURS, count_requests, explode_shifts, shift_requests
-from shiftledger.operators.snapshots import CORE_COUNTERS, is_placeholder, snapshot_hours, with_hour_end
-from shiftledger.operators.warehouse import placed_prints, with_warehouse
+from shiftledger.operators.snapshots import (
+    CORE_COUNTERS,
+    is_placeholder,
+    snapshot_hours,
+    with_hour_end,
+)
+from shiftledger.operators.warehouse import placed_prints, warehouse_hourly, with_warehouse
 from shiftledger.sources.plant_tables import PlantTables
-from shiftledger.sources.schemas import HOUR_KEY, MESSAGE_KEY, SHIFT_KEY, STOP_CAUSES
-from shiftledger.sources.schemas import OPEN_RUN_HOURS
+from shiftledger.sources.schemas import (
+    HOUR_KEY,
+    MESSAGE_KEY,
+    OPEN_RUN_HOURS,
+    SHIFT_KEY,
+    STOP_CAUSES,
+)
 
 
 def _counts(checks: Mapping[str, Column]) -> list[Column]:
@@ -52,17 +65,9 @@ def snapshot_audit(line_hours: DataFrame) -> DataFrame:
 
 def frozen_counters(line_hours: DataFrame, min_hours: int = 3) -> DataFrame:
     """Stretches in which a machine kept sending the same counters, and the bottles overstated."""
-    reading = ["line", "cnt", "time_stp"]
-    producing = snapshot_hours(line_hours, "cnt", "time_stp").where("cnt > 0 AND time_stp IS NOT NULL")
+    hours = snapshot_hours(line_hours, "cnt", "time_stp").where("cnt > 0 AND time_stp IS NOT NULL")
     return (
-        with_streaks(producing, reading)
-        .groupBy(*reading, "streak")
-        .agg(
-            F.min("hour_end").alias("first_hour_end"),
-            F.max("hour_end").alias("last_hour_end"),
-            F.count("*").alias("hours"),
-        )
-        .where(F.col("hours") >= min_hours)
+        hour_series(hours, ["line", "cnt", "time_stp"], min_hours)
         .select("line", "first_hour_end", "last_hour_end", "hours", "cnt")
         .withColumn("suspect_bottles", F.expr("cnt * (hours - 1)"))
     )
@@ -132,20 +137,91 @@ def unreported_hours(tables: PlantTables, as_of: datetime) -> DataFrame:
     )
 
 
-def missed_shift_reports(report_runs: DataFrame, lookback_hours: int = LOOKBACK_HOURS) -> DataFrame:
+def missed_shift_reports(report_runs: DataFrame, lookback_hours: int = scope.LOOKBACK_HOURS) -> DataFrame:
     """Shifts that a plant's scheduler never asked for, or asked for more than once.
 
     A plant's first and last date are left out, since the scheduler may have covered them in part.
     """
-    requests = shift_requests(report_runs, lookback_hours)
+    requests = scope.shift_requests(report_runs, lookback_hours)
     periods = requests.groupBy("plant_id").agg(
         F.date_add(F.min("shift_date"), 1).alias("from_date"), F.max("shift_date").alias("until_date")
     )
     return (
-        explode_shifts(periods, midnight("from_date"), midnight("until_date"))
-        .join(count_requests(requests), MESSAGE_KEY, "left")
+        scope.explode_shifts(periods, midnight("from_date"), midnight("until_date"))
+        .join(scope.count_requests(requests), MESSAGE_KEY, "left")
         .fillna({"runs": 0})
         .where(F.col("runs") != 1)
         .withColumn("status", F.when(F.col("runs") == 0, "missed").otherwise("repeated"))
         .select(*MESSAGE_KEY, "runs", "status", "first_run_time", "last_run_time")
     )
+
+
+def silent_printers(line_hours: DataFrame, print_log: DataFrame, min_hours: int = 3) -> DataFrame:
+    """Stretches in which a line filled bottles every hour but printed no label.
+
+    The report shows such hours as lost output, when the fault is probably the printer's.
+    """
+    filling = snapshot_hours(line_hours, "cnt").where(F.col("cnt") > 0)
+    unlabelled = filling.join(warehouse_hourly(print_log), HOUR_KEY, "left_anti")
+    return hour_series(unlabelled, ["line"], min_hours, F.sum("cnt").alias("unlabelled_bottles"))
+
+
+def repair_request_review(
+    repair_requests: DataFrame, line_hours: DataFrame, print_log: DataFrame
+) -> DataFrame:
+    """A verdict on each requested hour, to read before the repairs are carried out.
+
+    A request takes its date from the moment it was typed, so one typed after midnight for the
+    evening before names an hour that has not happened yet.
+    """
+    present = snapshot_hours(line_hours).withColumn("has_snapshot", F.lit(True))
+    verdict = (
+        F.when(F.col("hour_end") > F.col("requested_at"), "future_hour")
+        .when(F.col("has_snapshot"), "already_present")
+        .when(F.col("warehouse") > 0, "line_was_producing")
+        .otherwise("plausible")
+    )
+    requested = winning_requests(repair_requests).join(present, HOUR_KEY, "left")
+    return with_warehouse(requested, print_log).select(
+        *HOUR_KEY, "requests", "requested_at", "warehouse", verdict.alias("verdict")
+    )
+
+
+def time_log_audit(time_log: DataFrame) -> DataFrame:
+    """Per line as typed, how many log rows no report shows, and how many contradict themselves."""
+    start, end = F.col("starttime").cast("long"), F.col("endtime").cast("long")
+    span = end - start + F.when(end < start, DAY).otherwise(0)
+    is_shown = timelog.names_line() & timelog.names_shift() & F.isnotnull("transdate")
+    starts_in_shift = (start >= 0) & (whole_div(start, SHIFT_SECONDS) + 1 == timelog.shift_number())
+    checks = {
+        "unreported": ~is_shown.eqNullSafe(True),
+        "no_activity": normal_form("description").isNull(),
+        "no_length": ~(F.col("hours") > 0).eqNullSafe(True),
+        "length_mismatch": F.abs(F.col("hours") * HOUR - span) > MINUTE,
+        "outside_shift": timelog.names_shift() & ~starts_in_shift,
+    }
+    return time_log.groupBy("lineid").agg(F.count("*").alias("entries"), *_counts(checks))
+
+
+def line_register_audit(tables: PlantTables) -> DataFrame:
+    """Lines that have data but are not listed for any report, and listed lines without any data."""
+    sources = {
+        "snapshots": tables.line_hours,
+        "runs": tables.job_runs,
+        "prints": placed_prints(tables.print_log),
+        "log_entries": timelog.log_entries(tables.time_log),
+        "listings": tables.plant_lines,
+    }
+    mentions = [
+        rows.groupBy("line").agg(F.count("*").alias(name)) for name, rows in sources.items()
+    ]
+    has_data = sum(F.col(name) for name in sources) > F.col("listings")
+    status = F.when(F.col("listings") == 0, "unlisted").when(~has_data, "no_data")
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), mentions)
+        .groupBy("line")
+        .agg(*(total(name).alias(name) for name in sources))
+        .withColumn("status", status)
+        .where(F.isnotnull("status"))
+        .drop("listings")
+    )

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.analytics.machines import QUANTILE_ACCURACY
-from shiftledger.functions.allocation import overlap_rule
+from shiftledger.functions.allocation import OVERLAP_RULE
 from shiftledger.functions.clock import MINUTE, elapsed_seconds
 from shiftledger.functions.numeric import or_zero, total
 from shiftledger.operators.ordered import as_of_join, running_sums, with_hour_blocks, with_previous
-from shiftledger.operators.runs import bottles_per_hour, is_off, run_hours
+from shiftledger.operators.runs import bottles_per_hour, is_off, run_hours, with_plan
 from shiftledger.operators.skew import crowded_keys, where_crowded
 from shiftledger.operators.snapshots import snapshot_hours
 from shiftledger.operators.warehouse import label_stamps, placed_prints, with_warehouse
@@ -80,10 +80,10 @@ def job_filler_output(
     line_hours: DataFrame, job_runs: DataFrame, job_plan: DataFrame, as_of: datetime
 ) -> DataFrame:
     """Each hour's filled bottles and fault time, shared among its jobs by the minutes they ran."""
-    planned = job_runs.where(~is_off()).join(job_plan, "job", "left_semi")
+    planned = with_plan(job_runs.where(~is_off()), job_plan, "inner")
     share = F.col("job_minutes") / F.sum("job_minutes").over(Window.partitionBy(*HOUR_KEY))
     return (
-        run_hours(planned, as_of, overlap_rule)
+        run_hours(planned, as_of, OVERLAP_RULE)
         .groupBy(*HOUR_KEY, "job")
         .agg(F.sum("job_minutes").alias("job_minutes"))
         .where(F.col("job_minutes") > 0)

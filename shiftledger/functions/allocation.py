@@ -1,10 +1,9 @@
 """Rules for how much of one clock hour a run earns.
 
-A rule is a function from a :class:`RunHour` to an :class:`Allocation`. Every report operator takes
-one, so a plant can compare rules or bring its own.
+Every report operator takes a :class:`Rule`, so a plant can compare rules or bring its own.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import HOUR, MINUTE, minutes_crossed
 from shiftledger.functions.numeric import at_least_zero
+from shiftledger.functions.shifts import BREAKS, Break
 
 
 class RunHour(NamedTuple):
@@ -34,11 +34,15 @@ class Allocation(NamedTuple):
     off_minutes: Column
 
 
-Rule = Callable[[RunHour], Allocation]
+class Rule(NamedTuple):
+    """How hours are allocated, and the breaks that can push back the end of a setup."""
 
+    allocate: Callable[[RunHour], Allocation]
+    breaks: Sequence[Break] = BREAKS
 
-def report_rule(run: RunHour) -> Allocation:
-    """The rule that the plants' targets have always been set by.
+
+def customary_allocation(run: RunHour) -> Allocation:
+    """The way that the plants' targets have always been set.
 
     It is generous in known ways: a short run earns its whole length in its first hour, an off
     period runs to the end of the hour it starts in, and a setup can outlast its run.
@@ -63,7 +67,7 @@ def report_rule(run: RunHour) -> Allocation:
     return Allocation(job_minutes, setup_seconds, off_minutes)
 
 
-def overlap_rule(run: RunHour) -> Allocation:
+def overlap_allocation(run: RunHour) -> Allocation:
     """The true overlap of the hour with the run, and with its setup."""
     begins = F.greatest(run.start, run.hour_start)
     ends = F.least(run.until, run.hour_end)
@@ -72,4 +76,6 @@ def overlap_rule(run: RunHour) -> Allocation:
     return Allocation(minutes, at_least_zero(setup_until - begins), minutes)
 
 
-RULES: dict[str, Rule] = {"report": report_rule, "overlap": overlap_rule}
+REPORT_RULE = Rule(customary_allocation)
+OVERLAP_RULE = Rule(overlap_allocation)
+RULES = {"report": REPORT_RULE, "overlap": OVERLAP_RULE}

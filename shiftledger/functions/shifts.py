@@ -1,7 +1,8 @@
 """The shift calendar, and how its breaks delay a setup."""
 
+from collections.abc import Sequence
 from datetime import time
-from itertools import accumulate
+from itertools import accumulate, zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -90,15 +91,18 @@ def shift_end(shift_date: Column | str, shift: Column | str) -> Column:
     return add_seconds(midnight(shift_date), as_column(shift) * SHIFT_SECONDS)
 
 
-def shift_breaks(shift: Column) -> list[tuple[Column, Column]]:
-    """Each break of a shift in order, as its start in seconds from midnight and its minutes."""
-    by_shift = [[pause for pause in BREAKS if pause.shift == number] for number in SHIFTS]
+def shift_breaks(shift: Column, breaks: Sequence[Break] = BREAKS) -> list[tuple[Column, Column]]:
+    """Each break of a shift in order, as its start in seconds from midnight and its minutes.
+
+    Both are null where a shift has fewer breaks than another.
+    """
+    by_shift = [[pause for pause in breaks if pause.shift == number] for number in SHIFTS]
     return [
         (
-            F.element_at(F.lit([pause.start for pause in nth_breaks]), shift),
-            F.element_at(F.lit([pause.minutes for pause in nth_breaks]), shift),
+            F.element_at(F.lit([pause and pause.start for pause in nth_breaks]), shift),
+            F.element_at(F.lit([pause and pause.minutes for pause in nth_breaks]), shift),
         )
-        for nth_breaks in zip(*by_shift, strict=True)
+        for nth_breaks in zip_longest(*by_shift)
     ]
 
 
@@ -108,7 +112,11 @@ def break_allowance(hour_of_day: Column) -> Column:
 
 
 def first_break_delay(
-    start: Column, has_fraction: Column, setup_minutes: Column, shift_no: Column
+    start: Column,
+    has_fraction: Column,
+    setup_minutes: Column,
+    shift_no: Column,
+    breaks: Sequence[Break],
 ) -> Column:
     """Minutes by which the report pushes back the end of a setup.
 
@@ -123,7 +131,7 @@ def first_break_delay(
     shift = numbered_shift(shift_no)["shift"]
 
     starting, ending = [], []
-    for offset, minutes in shift_breaks(shift):
+    for offset, minutes in shift_breaks(shift, breaks):
         begins = day_start + offset
         ends = begins + minutes * MINUTE
         starting.append(F.when(begins.between(first, last), minutes))

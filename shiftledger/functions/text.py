@@ -79,7 +79,7 @@ def link_events(text: Column | str, base_url: str) -> Column:
     return F.regexp_replace(escape_html(text), _event_pattern(escaped_url), anchor)
 
 
-def html_row(cells: Column, tag: str = "td") -> Column:
+def html_row(cells: Column, start_tag: Column | str = "<tr>") -> Column:
     """A table row from an array of cells that are already safe; null cells stay empty."""
-    joined = F.array_join(cells, f"</{tag}><{tag}>", "")
-    return F.concat(F.lit(f"<tr><{tag}>"), joined, F.lit(f"</{tag}></tr>\n"))
+    joined = F.array_join(cells, "</td><td>", "")
+    return F.concat(F.lit(start_tag), F.lit("<td>"), joined, F.lit("</td></tr>\n"))

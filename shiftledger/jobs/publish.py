@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shiftledger.functions.clock import moment
 from shiftledger.functions.shifts import shift_end
 from shiftledger.functions.text import EVENT_URL
-from shiftledger.operators.messages import report_messages
+from shiftledger.operators.messages import line_pages, report_messages
 from shiftledger.operators.report import report_cells
 from shiftledger.operators.scope import LOOKBACK_HOURS, count_requests, due_shifts, shift_requests
 from shiftledger.operators.timelog import shift_time_log
@@ -84,7 +84,7 @@ class Outbox:
         """The messages of ``scope``, reading only its ``days`` of the source tables."""
         tables = tables.narrowed(*Selection.covering(days))
         cells, log = report_cells(tables, as_of), shift_time_log(tables.time_log)
-        return report_messages(scope, cells, log, tables.plants, self._event_url)
+        return report_messages(line_pages(scope, cells, log, self._event_url), tables.plants)
 
 
 def _reportable(asked: DataFrame, tables: PlantTables, as_of: datetime) -> DataFrame:
@@ -96,11 +96,3 @@ def _reportable(asked: DataFrame, tables: PlantTables, as_of: datetime) -> DataF
     )
     has_ended = shift_end("shift_date", "shift") <= moment(as_of)
     return asked.join(since, "plant_id").where(F.expr("shift_date >= since") & has_ended).drop("since")
-
-
-def run_scheduled_reports(
-    spark: SparkSession, input_folder: str, output_folder: str, lookback_hours: int, as_of: datetime
-) -> DataFrame:
-    """The job that a scheduler fires after every shift. Returns the stored messages."""
-    tables = PlantTables.from_parquet(spark, input_folder)
-    return Outbox(spark, output_folder).answer_firings(tables, as_of, lookback_hours)

@@ -39,8 +39,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, attempts: int = 3)
     own keys and number, so that the groups depend neither on the input's files nor on the cluster.
     """
     profiles = cut_lineage(profiles)
-    count = profiles.count()
-    if count == 0:
+    spread = sum(F.max(share) - F.min(share) for share in _SHARES)
+    count, differ = profiles.agg(F.count("*"), spread > 0).first()
+    if not differ:
         return profiles.withColumn("cluster", F.lit(0))
 
     points = cut_lineage(

@@ -38,7 +38,7 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 
 def apply_versions(job_runs: DataFrame, changed: DataFrame) -> DataFrame:
     """Runs or versions with further versions applied. Unchanged runs keep their repeated rows."""
-    versions = as_versions(job_runs)
+    versions, changed = as_versions(job_runs), changed.select(*VERSION_COLUMNS)
     is_original = F.isnull("last_change_id")
     return (
         versions.where(is_original)

@@ -89,13 +89,18 @@ def valid_requests(repair_requests: DataFrame) -> DataFrame:
     return repair_requests.where(_names_an_hour()).withColumn("hour_end", hour_end)
 
 
-def requested_snapshots(repair_requests: DataFrame, line_hours: DataFrame) -> DataFrame:
-    """The snapshots to add for requested hours that have none; the earliest request wins."""
-    winners = (
+def winning_requests(repair_requests: DataFrame) -> DataFrame:
+    """Per requested hour, the earliest request with its settings, and the number of ``requests``."""
+    return (
         valid_requests(repair_requests)
         .fillna(_SETTINGS)
         .groupBy(*HOUR_KEY)
-        .agg(F.min(F.struct("requested_at", *_SETTINGS)).alias("winner"))
-        .select(*HOUR_KEY, "winner.*")
+        .agg(F.min(F.struct("requested_at", *_SETTINGS)).alias("winner"), F.count("*").alias("requests"))
+        .select(*HOUR_KEY, "winner.*", "requests")
     )
+
+
+def requested_snapshots(repair_requests: DataFrame, line_hours: DataFrame) -> DataFrame:
+    """The snapshots to add for the requested hours that have none."""
+    winners = winning_requests(repair_requests)
     return zero_snapshots(winners.join(snapshot_hours(line_hours), HOUR_KEY, "left_anti"))

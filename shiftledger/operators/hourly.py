@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.functions.allocation import Rule, report_rule
+from shiftledger.functions.allocation import REPORT_RULE, Rule
 from shiftledger.functions.clock import MINUTE
 from shiftledger.functions.numeric import as_column, total
 from shiftledger.operators.runs import bottles_per_hour, is_off, run_hours, with_plan
@@ -30,7 +30,7 @@ _SCHEDULE = [
 
 
 def hourly_schedule(
-    job_runs: DataFrame, job_plan: DataFrame, as_of: datetime, rule: Rule = report_rule
+    job_runs: DataFrame, job_plan: DataFrame, as_of: datetime, rule: Rule = REPORT_RULE
 ) -> DataFrame:
     """What was scheduled in every hour that a run touches.
 
@@ -71,7 +71,7 @@ def planned_hours(counters: DataFrame, schedule: DataFrame) -> DataFrame:
 def reported_hours(
     tables: PlantTables,
     as_of: datetime,
-    rule: Rule = report_rule,
+    rule: Rule = REPORT_RULE,
     counters: DataFrame | None = None,
 ) -> DataFrame:
     """Everything known about each reported hour. ``counters`` can stand in for the snapshots."""
@@ -81,7 +81,7 @@ def reported_hours(
     return with_warehouse(planned_hours(counters, schedule), tables.print_log)
 
 
-def hourly_performance(tables: PlantTables, as_of: datetime, rule: Rule = report_rule) -> DataFrame:
+def hourly_performance(tables: PlantTables, as_of: datetime, rule: Rule = REPORT_RULE) -> DataFrame:
     """Per line and hour, scheduled rate and setup against counters and warehouse output."""
     return reported_hours(tables, as_of, rule).select(
         *SHIFT_KEY,

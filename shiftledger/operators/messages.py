@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.functions.numeric import total
+from shiftledger.functions.numeric import or_zero
 from shiftledger.functions.shifts import shift_start
 from shiftledger.functions.text import escape_html, html_row, link_events
 from shiftledger.operators.report import GRID_METRICS, grid_total, shift_columns
-from shiftledger.operators.timelog import LOG_HEADINGS
+from shiftledger.operators.timelog import PRINTED_COLUMNS
 from shiftledger.sources.schemas import MESSAGE_KEY, SHIFT_KEY
 
 GRID_SECTION, LOG_SECTION = 1, 2
@@ -15,9 +15,11 @@ GRID_SECTION, LOG_SECTION = 1, 2
 # This blank row of the printed grid parts the schedule from the recorded minutes below it.
 _SPACER_ROW = 5
 
+_HEADLINE_CELLS = ("scheduled_bottles", "warehouse_bottles")
 _SUBJECT = "Report for Shift: "
 _TABLE_START = '<table border="1" style="border-collapse:collapse;white-space:pre-wrap">\n'
 _TABLE_END = "</table>\n"
+_BOLD_ROW = '<tr style="font-weight:bold">'
 
 
 def _as_text(value: Column | str) -> Column:
@@ -57,7 +59,7 @@ def report_sections(scope: DataFrame, cells: DataFrame, log: DataFrame) -> DataF
         *SHIFT_KEY,
         F.lit(LOG_SECTION).alias("section_no"),
         "row_no",
-        F.array(*map(_as_text, LOG_HEADINGS)).alias("cells"),
+        F.array(*map(_as_text, PRINTED_COLUMNS)).alias("cells"),
     )
     return grids.unionByName(logs)
 
@@ -72,9 +74,9 @@ def _optional(*parts: Column | str) -> Column:
     return F.coalesce(_text(*parts), F.lit(""))
 
 
-def _joined_in_order(order: str, html: Column) -> Column:
-    """Aggregate: a group's pieces of HTML as one text, by a column that is unique within it."""
-    pieces = F.sort_array(F.collect_list(F.struct(order, html.alias("html"))))
+def _joined_in_order(order: str) -> Column:
+    """Aggregate: a group's ``html`` as one text, by a column that is unique within it."""
+    pieces = F.sort_array(F.collect_list(F.struct(order, "html")))
     return F.array_join(pieces["html"], "")
 
 
@@ -82,32 +84,25 @@ def _log_tables(log: DataFrame, event_url: str) -> DataFrame:
     """The ``log_table`` and number of ``log_entries`` of every line and shift that has entries."""
     cells = [
         link_events(name, event_url) if name == "combined_comments" else escape_html(name)
-        for name in LOG_HEADINGS
+        for name in PRINTED_COLUMNS
     ]
-    headings = html_row(F.lit(list(LOG_HEADINGS.values())), "th")
-    rows = _joined_in_order("row_no", F.col("html"))
+    rows = _joined_in_order("row_no")
     return (
         log.withColumn("html", html_row(F.array(*cells)))
         .groupBy(*SHIFT_KEY)
         .agg(
             F.count("*").alias("log_entries"),
-            _text("<br>\n", _TABLE_START, headings, rows, _TABLE_END).alias("log_table"),
+            _text("<br>\n", _TABLE_START, rows, _TABLE_END).alias("log_table"),
         )
     )
 
 
-def report_messages(
-    scope: DataFrame, cells: DataFrame, log: DataFrame, plants: DataFrame, event_url: str
-) -> DataFrame:
-    """One finished message per plant and shift of ``scope``: recipients, subject and HTML body.
-
-    Each line's part is rendered where its rows already are, and only finished text is gathered
-    per message. A group is thus never larger than the single message it becomes.
-    """
+def line_pages(scope: DataFrame, cells: DataFrame, log: DataFrame, event_url: str) -> DataFrame:
+    """The ``html`` of each line and shift of ``scope``: a heading, its grid and any log table."""
     grid = F.transform(
-        _grid_rows(), lambda row, nth: F.when(nth == 0, html_row(row, "th")).otherwise(html_row(row))
+        _grid_rows(), lambda row, nth: html_row(row, F.when(nth == 0, _BOLD_ROW).otherwise("<tr>"))
     )
-    line_part = _text(
+    html = _text(
         "<h3>Line ",
         escape_html("line"),
         ":</h3>\n" + _TABLE_START,
@@ -115,21 +110,32 @@ def report_messages(
         _TABLE_END,
         _optional(F.col("log_table")),
     )
-    per_plant = (
+    return (
         scope.select("plant_id", *SHIFT_KEY)
         .join(shift_columns(cells), SHIFT_KEY, "left")
         .join(_log_tables(log, event_url), SHIFT_KEY, "left")
-        .withColumn("line_part", line_part)
-        .groupBy(*MESSAGE_KEY)
-        .agg(
-            F.count("*").alias("lines_reported"),
-            total(grid_total("scheduled_bottles")).alias("scheduled_bottles"),
-            total(grid_total("warehouse_bottles")).alias("warehouse_bottles"),
-            total("log_entries").alias("log_entries"),
-            _joined_in_order("line", F.col("line_part")).alias("line_parts"),
+        .select(
+            "plant_id",
+            *SHIFT_KEY,
+            *(or_zero(grid_total(cell)).alias(cell) for cell in _HEADLINE_CELLS),
+            or_zero("log_entries").alias("log_entries"),
+            html.alias("html"),
         )
     )
 
+
+def report_messages(pages: DataFrame, plants: DataFrame) -> DataFrame:
+    """One finished message per plant and shift of :func:`line_pages`: recipients, subject, body.
+
+    Only finished text is gathered, so a group is never larger than the one message it becomes.
+    """
+    figures = [*_HEADLINE_CELLS, "log_entries"]
+    per_plant = pages.groupBy(*MESSAGE_KEY).agg(
+        F.count("*").alias("lines_reported"),
+        *(F.sum(name).alias(name) for name in figures),
+        _joined_in_order("line").alias("pages"),
+    )
+
     start = shift_start("shift_date", "shift").cast("string")
     body = _text(
         "<html><body>\n<p>Production summary for the shift that began ",
@@ -137,7 +143,7 @@ def report_messages(
         ".",
         _optional(' <a href="', escape_html("page_url"), '">Open the interactive report</a>'),
         "</p>\n",
-        F.col("line_parts"),
+        F.col("pages"),
         "<p>Please report any figure that looks wrong",
         _optional(" to ", escape_html("contact")),
         "</p>\n</body></html>",
@@ -147,8 +153,6 @@ def report_messages(
         "recipients",
         _text(_SUBJECT, start).alias("subject"),
         "lines_reported",
-        "scheduled_bottles",
-        "warehouse_bottles",
-        "log_entries",
+        *figures,
         body.alias("body"),
     )

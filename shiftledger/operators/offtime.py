@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.functions.allocation import Rule, report_rule
+from shiftledger.functions.allocation import REPORT_RULE, Rule
 from shiftledger.functions.clock import clock_seconds, minutes_crossed, moment
 from shiftledger.operators.runs import is_off, run_hours
 from shiftledger.operators.snapshots import snapshot_hours, with_hour_end
@@ -15,7 +15,7 @@ from shiftledger.sources.selection import Selection
 
 
 def off_hourly(
-    line_hours: DataFrame, job_runs: DataFrame, as_of: datetime, rule: Rule = report_rule
+    line_hours: DataFrame, job_runs: DataFrame, as_of: datetime, rule: Rule = REPORT_RULE
 ) -> DataFrame:
     """Off minutes and off periods for every line and hour that has a snapshot."""
     off = (
@@ -33,7 +33,7 @@ def off_time_by_line(
     as_of: datetime,
     first_stamp: datetime | None = None,
     last_stamp: datetime | None = None,
-    rule: Rule = report_rule,
+    rule: Rule = REPORT_RULE,
 ) -> DataFrame:
     """Off minutes per hour, with a column ``line_<name>`` for each of ``lines``.
 

@@ -150,3 +150,21 @@ def with_streaks(hours: DataFrame, group: Sequence[str]) -> DataFrame:
     """
     rank = F.row_number().over(Window.partitionBy(*group).orderBy("hour_end"))
     return hours.withColumn("streak", hour_number("hour_end") - rank)
+
+
+def hour_series(
+    hours: DataFrame, group: Sequence[str], min_hours: int, *aggregates: Column
+) -> DataFrame:
+    """One row per unbroken series of at least ``min_hours`` of a group, with its ends and length."""
+    return (
+        with_streaks(hours, group)
+        .groupBy(*group, "streak")
+        .agg(
+            F.min("hour_end").alias("first_hour_end"),
+            F.max("hour_end").alias("last_hour_end"),
+            F.count("*").alias("hours"),
+            *aggregates,
+        )
+        .where(F.col("hours") >= min_hours)
+        .drop("streak")
+    )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.functions.allocation import Rule, report_rule
+from shiftledger.functions.allocation import REPORT_RULE, Rule
 from shiftledger.functions.numeric import at_least_zero, or_zero, round_half_away, total
 from shiftledger.functions.shifts import SHIFT_HOURS
 from shiftledger.operators.hourly import reported_hours
@@ -95,7 +95,7 @@ def hour_cells(hours: DataFrame) -> DataFrame:
     return cells.select(*SHIFT_KEY, "hour_end", "hour_index", "label", *_CELLS)
 
 
-def report_cells(tables: PlantTables, as_of: datetime, rule: Rule = report_rule) -> DataFrame:
+def report_cells(tables: PlantTables, as_of: datetime, rule: Rule = REPORT_RULE) -> DataFrame:
     """The hourly cells of every line and shift, straight from the plant tables."""
     return hour_cells(reported_hours(tables, as_of, rule))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions import shifts
-from shiftledger.functions.allocation import Rule, RunHour, report_rule
+from shiftledger.functions.allocation import REPORT_RULE, Rule, RunHour
 from shiftledger.functions.clock import (
     HOUR,
     MINUTE,
@@ -103,14 +103,16 @@ def job_durations(job_runs: DataFrame, job_plan: DataFrame, as_of: datetime) ->
     )
 
 
-def _per_shift(runs: DataFrame) -> DataFrame:
+def _per_shift(runs: DataFrame, rule: Rule) -> DataFrame:
     """Repeat each run for every ``_shift_no`` it touches, with the ``setup_end`` that holds there.
 
     Timestamps become clock seconds once per run, so all further work is integer arithmetic.
     """
     start, first_hour, last_hour = F.col("_start"), F.col("_first_hour"), F.col("_last_hour")
     setup_minutes = F.col("setup_time").cast("long")
-    delay = shifts.first_break_delay(start, F.col("_has_fraction"), setup_minutes, F.col("_shift_no"))
+    delay = shifts.first_break_delay(
+        start, F.col("_has_fraction"), setup_minutes, F.col("_shift_no"), rule.breaks
+    )
     first_shift = F.when(first_hour <= last_hour, whole_div(first_hour, shifts.SHIFT_HOURS))
     return (
         runs.withColumns(
@@ -129,16 +131,16 @@ def _per_shift(runs: DataFrame) -> DataFrame:
     )
 
 
-def run_shifts(runs: DataFrame) -> DataFrame:
+def run_shifts(runs: DataFrame, rule: Rule = REPORT_RULE) -> DataFrame:
     """Each run once per shift it touches, with ``shift_date``, ``shift`` and ``setup_end``.
 
     A shift's report knows only its own breaks, so one run's setup can end differently in each.
     """
-    placed = _per_shift(runs).withColumns(shifts.numbered_shift("_shift_no"))
+    placed = _per_shift(runs, rule).withColumns(shifts.numbered_shift("_shift_no"))
     return placed.select(*runs.columns, "shift_date", "shift", "setup_end")
 
 
-def run_hours(runs: DataFrame, as_of: datetime, rule: Rule = report_rule) -> DataFrame:
+def run_hours(runs: DataFrame, as_of: datetime, rule: Rule = REPORT_RULE) -> DataFrame:
     """Each run once per clock hour it touches, with what it earns there by ``rule``.
 
     Adds ``hour_end``, ``setup_end``, ``job_minutes``, ``setup_seconds`` and ``off_minutes``. The
@@ -150,7 +152,7 @@ def run_hours(runs: DataFrame, as_of: datetime, rule: Rule = report_rule) -> Dat
         F.least("_last_hour", shift_begins + (shifts.SHIFT_HOURS - 1)),
     )
     hour_start = F.col("_hour_no") * HOUR
-    earned = rule(
+    earned = rule.allocate(
         RunHour(
             hour_start=hour_start,
             hour_end=hour_start + HOUR,
@@ -162,7 +164,7 @@ def run_hours(runs: DataFrame, as_of: datetime, rule: Rule = report_rule) -> Dat
         )
     )
     return (
-        _per_shift(runs)
+        _per_shift(runs, rule)
         .withColumn("_hour_no", hour_no)
         .select(
             *runs.columns,
@@ -178,7 +180,7 @@ def job_hours(
     job_plan: DataFrame,
     line_hours: DataFrame,
     as_of: datetime,
-    rule: Rule = report_rule,
+    rule: Rule = REPORT_RULE,
 ) -> DataFrame:
     """The rows behind the hourly report: each planned run in each hour that has a snapshot."""
     snapshots = lookup_table(with_hour_end(line_hours), HOUR_KEY)

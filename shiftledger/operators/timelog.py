@@ -11,15 +11,7 @@ from shiftledger.sources.schemas import COMMENT_FIELDS, LOG_LINE_PREFIX, SHIFT_K
 # Entries are shown by start time; the other columns make the order independent of row order.
 LOG_ORDER = ["starttime", "endtime", "prodid", "description", "hours", "combined_comments"]
 
-# The printed columns of the log, with their headings.
-LOG_HEADINGS = {
-    "prodid": "Order",
-    "description": "Activity",
-    "duration": "Duration",
-    "start_time": "Start Time",
-    "end_time": "End Time",
-    "combined_comments": "Comments",
-}
+PRINTED_COLUMNS = ["prodid", "description", "duration", "start_time", "end_time", "combined_comments"]
 
 _SHIFT_IDS = [f"SHIFT-{number}" for number in SHIFTS]
 
@@ -34,6 +26,11 @@ def names_shift() -> Column:
     return F.col("shiftid").isin(_SHIFT_IDS)
 
 
+def shift_number() -> Column:
+    """The number of the shift that a raw log row names."""
+    return F.array_position(F.lit(_SHIFT_IDS), F.col("shiftid")).cast("int")
+
+
 def combined_comments() -> Column:
     """The comment fields of a raw log row as one text, which is never null."""
     return F.concat_ws("", *COMMENT_FIELDS)
@@ -56,7 +53,7 @@ def log_entries(time_log: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "shift_date": F.col("transdate"),
-                "shift": F.array_position(F.lit(_SHIFT_IDS), F.col("shiftid")).cast("int"),
+                "shift": shift_number(),
                 "combined_comments": combined_comments(),
                 "minutes": F.round(F.col("hours") * 60).try_cast("long"),
             }
@@ -84,7 +81,7 @@ def with_printed_columns(entries: DataFrame) -> DataFrame:
 def shift_time_log(time_log: DataFrame) -> DataFrame:
     """The formatted, ordered log of every line and shift."""
     numbered = number_entries(log_entries(time_log))
-    return with_printed_columns(numbered).select(*SHIFT_KEY, "row_no", *LOG_HEADINGS)
+    return with_printed_columns(numbered).select(*SHIFT_KEY, "row_no", *PRINTED_COLUMNS)
 
 
 def event_links(log: DataFrame, base_url: str) -> DataFrame:

@@ -1,5 +1,5 @@
-"""Ready-made queries: each takes a session and a folder of input tables, and returns a DataFrame.
+"""Ready-made queries: each takes a session and a source of input tables, and returns a DataFrame.
 
-Queries that store something take an ``output`` folder. Without one they work in a new folder under
-``spark.checkpoint.dir``. The files in ``sql`` state the same results in plain SQL.
+Queries that store something also take an ``output`` folder. Without one they work in a new folder
+under ``spark.checkpoint.dir``. The files in ``sql`` state the same results in plain SQL.
 """

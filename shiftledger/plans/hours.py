@@ -8,21 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftledger.functions.allocation import RULES
 from shiftledger.operators import hourly, offtime, snapshots, warehouse
 from shiftledger.plans.defaults import AS_OF, OFF_TIME_LINES
-from shiftledger.sources.plant_tables import PlantTables
+from shiftledger.sources.plant_tables import Source, open_tables
 from shiftledger.sources.schemas import SHIFT_KEY
 from shiftledger.sources.selection import Selection
 
 
 def hourly_performance(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, rule: str = "report"
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, rule: str = "report"
 ) -> DataFrame:
     """Scheduled rate and setup against machine counters and warehouse output, per line and hour."""
-    return hourly.hourly_performance(PlantTables.from_parquet(spark, data_dir), as_of, RULES[rule])
+    return hourly.hourly_performance(open_tables(spark, source), as_of, RULES[rule])
 
 
 def selected_line_performance(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     pattern: str = "%8",
     start: datetime = datetime(2024, 1, 22, 8),
     end: datetime = datetime(2024, 1, 25, 16),
@@ -30,34 +30,34 @@ def selected_line_performance(
 ) -> DataFrame:
     """The main hourly figures on demand, for the lines matching a pattern within a time range."""
     selection = Selection(start, end, line_pattern=pattern)
-    tables = PlantTables.from_parquet(spark, data_dir).narrowed(selection)
+    tables = open_tables(spark, source).narrowed(selection)
     schedule = ["number_of_jobs", "total_running", "sch_bottles_per_minute", "time_sch_setup"]
     return hourly.hourly_performance(tables, as_of).select(
         *SHIFT_KEY, "hour_end", *schedule, "cnt", "running", "actual_rate", "warehouse"
     )
 
 
-def hourly_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_counters(spark: SparkSession, source: Source) -> DataFrame:
     """Stoppage minutes, running minutes and actual rate per line and hour."""
-    return snapshots.hourly_counters(PlantTables.from_parquet(spark, data_dir).line_hours)
+    return snapshots.hourly_counters(open_tables(spark, source).line_hours)
 
 
-def warehouse_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_hourly(spark: SparkSession, source: Source) -> DataFrame:
     """Bottles labelled for the warehouse per line and hour."""
-    return warehouse.warehouse_hourly(PlantTables.from_parquet(spark, data_dir).print_log)
+    return warehouse.warehouse_hourly(open_tables(spark, source).print_log)
 
 
 def off_hourly(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, rule: str = "report"
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, rule: str = "report"
 ) -> DataFrame:
     """Off minutes for every line and hour."""
-    tables = PlantTables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, source)
     return offtime.off_hourly(tables.line_hours, tables.job_runs, as_of, RULES[rule])
 
 
 def off_time_by_line(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     lines: Sequence[str] = OFF_TIME_LINES,
     first_stamp: datetime | None = None,
     last_stamp: datetime | None = None,
@@ -65,7 +65,7 @@ def off_time_by_line(
     rule: str = "report",
 ) -> DataFrame:
     """Off minutes per hour with a column for each chosen line, and two diagnostics over all."""
-    tables = PlantTables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, source)
     return offtime.off_time_by_line(
         tables.line_hours, tables.job_runs, lines, as_of, first_stamp, last_stamp, RULES[rule]
     )

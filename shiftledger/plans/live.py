@@ -1,6 +1,6 @@
-"""Streamed results, built afresh by replaying the history of their input.
+"""Streamed results. Each call takes in what has arrived since the last one with the same ``output``.
 
-To follow files as they arrive instead, start the same classes on a ``file_feed``.
+To follow a feed without stopping, start the same classes with an interval.
 """
 
 from datetime import datetime
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftledger.plans.defaults import AS_OF
 from shiftledger.sources.plant_tables import PlantTables
 from shiftledger.sources.workspace import new_folder
-from shiftledger.streaming.feeds import replay
+from shiftledger.streaming.feeds import table_feed
 from shiftledger.streaming.labels import PrintSessions, WarehouseHours
 from shiftledger.streaming.line_status import LineStatus
 from shiftledger.streaming.reconciliation import FillerWarehouseMatch, counts_feed
@@ -19,54 +19,55 @@ from shiftledger.streaming.reports import ShiftGrids
 from shiftledger.streaming.snapshots import BestSnapshots, SnapshotGaps, StoppageAlerts
 
 
-def stream_warehouse_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_warehouse_hourly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hourly warehouse totals per line, kept current as labels arrive."""
-    live = WarehouseHours(spark, new_folder(spark, "warehouse-hours"))
-    return live.catch_up(replay(spark, data_dir, "print_log"))
+    live = WarehouseHours(spark, output or new_folder(spark, "warehouse-hours"))
+    return live.catch_up(table_feed(spark, data_dir, "print_log", live.folder))
 
 
-def stream_print_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_print_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each line's arriving labels, grouped into spells of steady output."""
-    live = PrintSessions(spark, new_folder(spark, "print-sessions"))
-    return live.catch_up(replay(spark, data_dir, "print_log"))
+    live = PrintSessions(spark, output or new_folder(spark, "print-sessions"))
+    return live.catch_up(table_feed(spark, data_dir, "print_log", live.folder))
 
 
-def stream_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_snapshot_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The best snapshot of each line and hour; a late real one replaces a row of zeros."""
-    live = BestSnapshots(spark, new_folder(spark, "best-snapshots"))
-    return live.catch_up(replay(spark, data_dir, "line_hours"))
+    live = BestSnapshots(spark, output or new_folder(spark, "best-snapshots"))
+    return live.catch_up(table_feed(spark, data_dir, "line_hours", live.folder))
 
 
-def stream_snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_snapshot_gaps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The outages in each line's snapshot feed that no late snapshot has filled."""
-    live = SnapshotGaps(spark, new_folder(spark, "snapshot-gaps"))
-    return live.catch_up(replay(spark, data_dir, "line_hours"))
+    live = SnapshotGaps(spark, output or new_folder(spark, "snapshot-gaps"))
+    return live.catch_up(table_feed(spark, data_dir, "line_hours", live.folder))
 
 
-def stream_stoppage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stoppage_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One alert whenever a line loses ten minutes or more to faults in consecutive hours."""
-    live = StoppageAlerts(spark, new_folder(spark, "stoppage-alerts"))
-    return live.catch_up(replay(spark, data_dir, "line_hours"))
+    live = StoppageAlerts(spark, output or new_folder(spark, "stoppage-alerts"))
+    return live.catch_up(table_feed(spark, data_dir, "line_hours", live.folder))
 
 
 def stream_refresh_shift_reports(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Shift grids, of which only those touched by new or late snapshots are refreshed."""
     open_tables = partial(PlantTables.from_parquet, spark, data_dir)
-    live = ShiftGrids(spark, new_folder(spark, "shift-grids"), open_tables, as_of)
-    return live.catch_up(replay(spark, data_dir, "line_hours"))
+    live = ShiftGrids(spark, output or new_folder(spark, "shift-grids"), open_tables, lambda: as_of)
+    return live.catch_up(table_feed(spark, data_dir, "line_hours", live.folder))
 
 
-def stream_filler_warehouse_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_filler_warehouse_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Filled against labelled bottles per line and shift, showing where one stream is silent."""
-    live = FillerWarehouseMatch(spark, new_folder(spark, "filler-warehouse-match"))
-    snapshots, labels = (replay(spark, data_dir, table) for table in ("line_hours", "print_log"))
+    live = FillerWarehouseMatch(spark, output or new_folder(spark, "filler-warehouse-match"))
+    snapshots = table_feed(spark, data_dir, "line_hours", live.folder)
+    labels = table_feed(spark, data_dir, "print_log", live.folder)
     return live.catch_up(counts_feed(snapshots, labels))
 
 
-def stream_line_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_line_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A board of what each line is doing, kept current from the change feed of the runs."""
     open_tables = partial(PlantTables.from_parquet, spark, data_dir)
-    live = LineStatus(spark, new_folder(spark, "line-status"), open_tables)
-    return live.catch_up(replay(spark, data_dir, "job_run_changes"))
+    live = LineStatus(spark, output or new_folder(spark, "line-status"), open_tables)
+    return live.catch_up(table_feed(spark, data_dir, "job_run_changes", live.folder))

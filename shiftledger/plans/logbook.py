@@ -7,51 +7,51 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftledger.analytics import breakdowns, issues
 from shiftledger.functions.text import EVENT_URL
 from shiftledger.plans.defaults import AS_OF
-from shiftledger.sources.plant_tables import PlantTables
+from shiftledger.sources.plant_tables import Source, open_tables
 
 
-def shift_log_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def shift_log_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """The stops that the machine recorded against what the crew logged, per line and shift."""
-    tables = PlantTables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, source)
     return issues.log_coverage(tables.line_hours, tables.time_log)
 
 
-def issue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+def issue_pareto(spark: SparkSession, source: Source) -> DataFrame:
     """Each plant's logged activities ranked by minutes."""
-    tables = PlantTables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, source)
     return issues.issue_pareto(tables.time_log, tables.plant_lines)
 
 
-def issue_lost_bottles(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def issue_lost_bottles(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Logged issues priced in the bottles that were scheduled while they lasted."""
-    tables = PlantTables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, source)
     return issues.lost_bottles(tables.time_log, tables.job_runs, tables.job_plan, as_of)
 
 
-def repeat_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_issues(spark: SparkSession, source: Source) -> DataFrame:
     """Problems that come back on the same line within a day."""
-    return issues.repeat_issues(PlantTables.from_parquet(spark, data_dir).time_log)
+    return issues.repeat_issues(open_tables(spark, source).time_log)
 
 
-def issue_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def issue_association_rules(spark: SparkSession, source: Source) -> DataFrame:
     """Which activities tend to occur in the same shift on the same line."""
-    return issues.association_rules(PlantTables.from_parquet(spark, data_dir).time_log)
+    return issues.association_rules(open_tables(spark, source).time_log)
 
 
-def frequent_problems_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_problems_approx(spark: SparkSession, source: Source) -> DataFrame:
     """The problem texts that crews type most often across all plants."""
-    return issues.frequent_problems(PlantTables.from_parquet(spark, data_dir).time_log)
+    return issues.frequent_problems(open_tables(spark, source).time_log)
 
 
 def breakdown_event_summary(
-    spark: SparkSession, data_dir: str, event_url: str = EVENT_URL
+    spark: SparkSession, source: Source, event_url: str = EVENT_URL
 ) -> DataFrame:
     """The log entries, minutes, shifts and lines behind each cited breakdown event."""
-    return breakdowns.event_summary(PlantTables.from_parquet(spark, data_dir).time_log, event_url)
+    return breakdowns.event_summary(open_tables(spark, source).time_log, event_url)
 
 
 def breakdown_incident_groups(
-    spark: SparkSession, data_dir: str, event_url: str = EVENT_URL
+    spark: SparkSession, source: Source, event_url: str = EVENT_URL
 ) -> DataFrame:
     """Breakdown events grouped into incidents by the log entries that cite them together."""
-    return breakdowns.incident_groups(PlantTables.from_parquet(spark, data_dir).time_log, event_url)
+    return breakdowns.incident_groups(open_tables(spark, source).time_log, event_url)

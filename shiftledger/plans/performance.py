@@ -7,85 +7,85 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftledger.analytics import attainment, machines, output
 from shiftledger.plans.defaults import AS_OF
 from shiftledger.plans.reports import shift_report_cells, shift_totals
-from shiftledger.sources.plant_tables import PlantTables
+from shiftledger.sources.plant_tables import Source, open_tables
 
 
 def schedule_attainment_rollup(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Warehouse output against target per line and day, rolled up to line, plant and company."""
-    plant_lines = PlantTables.from_parquet(spark, data_dir).plant_lines
-    return attainment.attainment_rollup(shift_totals(spark, data_dir, as_of), plant_lines)
+    plant_lines = open_tables(spark, source).plant_lines
+    return attainment.attainment_rollup(shift_totals(spark, source, as_of), plant_lines)
 
 
-def shift_shortfall_split(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def shift_shortfall_split(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Each shift's gap to target, split by cause."""
-    return attainment.shortfall_split(shift_report_cells(spark, data_dir, as_of))
+    return attainment.shortfall_split(shift_report_cells(spark, source, as_of))
 
 
 def rolling_line_performance(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Trailing 24-hour target, output and stopped time at every reported hour."""
-    return attainment.trailing_day(shift_report_cells(spark, data_dir, as_of))
+    return attainment.trailing_day(shift_report_cells(spark, source, as_of))
 
 
 def worst_shifts(
-    spark: SparkSession, data_dir: str, count: int = 3, as_of: datetime = AS_OF
+    spark: SparkSession, source: Source, count: int = 3, as_of: datetime = AS_OF
 ) -> DataFrame:
     """The shifts furthest below target per plant and week, each with its longest logged issue."""
-    tables = PlantTables.from_parquet(spark, data_dir)
-    totals = shift_totals(spark, data_dir, as_of)
+    tables = open_tables(spark, source)
+    totals = shift_totals(spark, source, as_of)
     return attainment.worst_shifts(totals, tables.plant_lines, tables.time_log, count)
 
 
-def weekly_line_ranking(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def weekly_line_ranking(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """League table of all lines by weekly attainment, with the change since the week before."""
-    return attainment.weekly_ranking(shift_totals(spark, data_dir, as_of))
+    return attainment.weekly_ranking(shift_totals(spark, source, as_of))
 
 
-def shift_targets_overlap(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def shift_targets_overlap(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """How each shift's target changes when true overlaps replace the report's rule."""
-    return attainment.targets_by_rule(PlantTables.from_parquet(spark, data_dir), as_of)
+    return attainment.targets_by_rule(open_tables(spark, source), as_of)
 
 
-def shift_oee(spark: SparkSession, data_dir: str) -> DataFrame:
+def shift_oee(spark: SparkSession, source: Source) -> DataFrame:
     """Overall equipment effectiveness per line and shift."""
-    return machines.shift_oee(PlantTables.from_parquet(spark, data_dir).line_hours)
+    return machines.shift_oee(open_tables(spark, source).line_hours)
 
 
-def stop_cause_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_cause_pareto(spark: SparkSession, source: Source) -> DataFrame:
     """Each line's stop causes ranked by time lost."""
-    return machines.stop_cause_pareto(PlantTables.from_parquet(spark, data_dir).line_hours)
+    return machines.stop_cause_pareto(open_tables(spark, source).line_hours)
 
 
-def line_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_reliability(spark: SparkSession, source: Source) -> DataFrame:
     """Weekly time between faults, repair time and longest fault-free stretch of each line."""
-    return machines.line_reliability(PlantTables.from_parquet(spark, data_dir).line_hours)
+    return machines.line_reliability(open_tables(spark, source).line_hours)
 
 
-def break_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+def break_compliance(spark: SparkSession, source: Source) -> DataFrame:
     """Recorded break time against the break calendar per line and shift."""
-    return machines.break_compliance(PlantTables.from_parquet(spark, data_dir).line_hours)
+    return machines.break_compliance(open_tables(spark, source).line_hours)
 
 
-def fault_drift_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+def fault_drift_alarms(spark: SparkSession, source: Source) -> DataFrame:
     """Alarms for lines whose fault time stays above its allowance until it adds up to an hour."""
-    return machines.fault_drift_alarms(PlantTables.from_parquet(spark, data_dir).line_hours)
+    return machines.fault_drift_alarms(open_tables(spark, source).line_hours)
 
 
-def rate_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_quantiles_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Slow, typical and fast filler rates per plant and shift number."""
-    tables = PlantTables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, source)
     return machines.rate_quantiles(tables.line_hours, tables.plant_lines)
 
 
-def print_gap_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def print_gap_quantiles_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Usual and unusually long waits between labels on each line, for setting stall limits."""
-    return output.print_gap_quantiles(PlantTables.from_parquet(spark, data_dir).print_log)
+    return output.print_gap_quantiles(open_tables(spark, source).print_log)
 
 
-def filler_warehouse_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def filler_warehouse_balance(spark: SparkSession, source: Source) -> DataFrame:
     """Running balance of bottles filled but not yet labelled on each line."""
-    tables = PlantTables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, source)
     return output.filler_warehouse_balance(tables.line_hours, tables.print_log)

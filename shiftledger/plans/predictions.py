@@ -12,66 +12,66 @@ from shiftledger.models.run_length import predict_run_lengths
 from shiftledger.operators.hourly import hourly_schedule, planned_hours
 from shiftledger.plans.defaults import AS_OF, LEARN_UNTIL
 from shiftledger.plans.hours import hourly_counters
-from shiftledger.sources.plant_tables import PlantTables
+from shiftledger.sources.plant_tables import Source, open_tables
 
 _FIRST_PREDICTED_DATE = LEARN_UNTIL.date()
 
 
-def line_output_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_output_regression(spark: SparkSession, source: Source) -> DataFrame:
     """What an undisturbed hour yields on each line, and what a minute of disturbance costs."""
-    return output_regression.line_output_regression(hourly_counters(spark, data_dir))
+    return output_regression.line_output_regression(hourly_counters(spark, source))
 
 
-def unusual_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_hours(spark: SparkSession, source: Source) -> DataFrame:
     """Hours whose bottle count does not fit their recorded stops, setup and breaks."""
-    return output_regression.unusual_hours(hourly_counters(spark, data_dir))
+    return output_regression.unusual_hours(hourly_counters(spark, source))
 
 
-def line_and_pack_effects(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def line_and_pack_effects(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """How fast each line is, apart from how hard its pack sizes are."""
-    tables = PlantTables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, source)
     schedule = hourly_schedule(tables.job_runs, tables.job_plan, as_of)
-    hours = planned_hours(hourly_counters(spark, data_dir), schedule)
+    hours = planned_hours(hourly_counters(spark, source), schedule)
     return speed_effects.line_and_pack_effects(speed_effects.speed_cells(hours))
 
 
 def shift_output_forecast(
-    spark: SparkSession, data_dir: str, first_date: date = _FIRST_PREDICTED_DATE
+    spark: SparkSession, source: Source, first_date: date = _FIRST_PREDICTED_DATE
 ) -> DataFrame:
     """Each line's forecast warehouse output for the shifts from a date on."""
-    tables = PlantTables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, source)
     shifts = shift_forecast.shift_output(tables.line_hours, tables.print_log)
     return shift_forecast.forecast_output(shifts, first_date)
 
 
 def fault_risk_next_hour(
-    spark: SparkSession, data_dir: str, learn_until: datetime = LEARN_UNTIL
+    spark: SparkSession, source: Source, learn_until: datetime = LEARN_UNTIL
 ) -> DataFrame:
     """The chance, as each hour begins, that faults will take ten minutes or more of it."""
-    return fault_risk(PlantTables.from_parquet(spark, data_dir).line_hours, learn_until)
+    return fault_risk(open_tables(spark, source).line_hours, learn_until)
 
 
 def run_length_model(
-    spark: SparkSession, data_dir: str, learn_until: datetime = LEARN_UNTIL
+    spark: SparkSession, source: Source, learn_until: datetime = LEARN_UNTIL
 ) -> DataFrame:
     """How long each run will take, as predicted at its start."""
-    tables = PlantTables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, source)
     return predict_run_lengths(tables.job_runs, tables.job_plan, learn_until)
 
 
 def issue_category_model(
-    spark: SparkSession, data_dir: str, first_date: date = _FIRST_PREDICTED_DATE
+    spark: SparkSession, source: Source, first_date: date = _FIRST_PREDICTED_DATE
 ) -> DataFrame:
     """Suggested activities for recent log entries and for those that have none."""
-    return suggest_activities(PlantTables.from_parquet(spark, data_dir).time_log, first_date)
+    return suggest_activities(open_tables(spark, source).time_log, first_date)
 
 
-def stop_profile_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
+def stop_profile_clusters(spark: SparkSession, source: Source, clusters: int = 4) -> DataFrame:
     """Lines' weeks grouped by their mix of stop causes."""
-    profiles = stop_profiles.stop_profiles(PlantTables.from_parquet(spark, data_dir).line_hours)
+    profiles = stop_profiles.stop_profiles(open_tables(spark, source).line_hours)
     return stop_profiles.cluster_profiles(profiles, clusters)
 
 
-def issue_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def issue_topics(spark: SparkSession, source: Source) -> DataFrame:
     """Recurring themes in the log comments, with the minutes lost to each."""
-    return issue_themes(PlantTables.from_parquet(spark, data_dir).time_log)
+    return issue_themes(open_tables(spark, source).time_log)

@@ -5,90 +5,90 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.analytics import changeovers, job_mix, output, timeline
-from shiftledger.functions.allocation import Rule, overlap_rule, report_rule
+from shiftledger.functions.allocation import OVERLAP_RULE, REPORT_RULE, Rule
 from shiftledger.operators import runs
 from shiftledger.plans.defaults import AS_OF
-from shiftledger.sources.plant_tables import PlantTables
+from shiftledger.sources.plant_tables import Source, open_tables
 
 
-def _job_hours(spark: SparkSession, data_dir: str, as_of: datetime, rule: Rule) -> DataFrame:
-    tables = PlantTables.from_parquet(spark, data_dir)
+def _job_hours(spark: SparkSession, source: Source, as_of: datetime, rule: Rule) -> DataFrame:
+    tables = open_tables(spark, source)
     return runs.job_hours(tables.job_runs, tables.job_plan, tables.line_hours, as_of, rule)
 
 
-def job_hour_minutes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def job_hour_minutes(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Each planned run's minutes and scheduled rate in each hour, by the report's rule."""
-    return _job_hours(spark, data_dir, as_of, report_rule).drop("setup_end", "setup_minutes")
+    return _job_hours(spark, source, as_of, REPORT_RULE).drop("setup_end", "setup_minutes")
 
 
-def job_hour_setup_minutes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def job_hour_setup_minutes(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Each planned run's scheduled setup minutes in each hour, by the report's rule."""
-    return _job_hours(spark, data_dir, as_of, report_rule).drop("job_minutes", "scheduled_rate")
+    return _job_hours(spark, source, as_of, REPORT_RULE).drop("job_minutes", "scheduled_rate")
 
 
-def job_hour_overlap(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def job_hour_overlap(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Each planned run's job and setup minutes in each hour, as true overlaps."""
-    return _job_hours(spark, data_dir, as_of, overlap_rule).drop("setup_end")
+    return _job_hours(spark, source, as_of, OVERLAP_RULE).drop("setup_end")
 
 
-def job_setup_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_setup_end(spark: SparkSession, source: Source) -> DataFrame:
     """The scheduled end of each run's setup in each shift, pushed back by the first break."""
-    job_runs = PlantTables.from_parquet(spark, data_dir).job_runs
+    job_runs = open_tables(spark, source).job_runs
     return runs.run_shifts(job_runs.select("line", "job", "start_time", "finish_time", "setup_time"))
 
 
-def setup_end_all_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def setup_end_all_breaks(spark: SparkSession, source: Source) -> DataFrame:
     """When each setup should end if work pauses for every break it meets."""
-    return runs.setup_end_all_breaks(PlantTables.from_parquet(spark, data_dir).job_runs)
+    return runs.setup_end_all_breaks(open_tables(spark, source).job_runs)
 
 
-def job_durations(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def job_durations(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Length, assumed end and scheduled rate of every run and off period."""
-    tables = PlantTables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, source)
     return runs.job_durations(tables.job_runs, tables.job_plan, as_of)
 
 
-def overlapping_job_runs(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def overlapping_job_runs(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Pairs of runs that claim the same line at the same time."""
-    return timeline.overlapping_runs(PlantTables.from_parquet(spark, data_dir).job_runs, as_of)
+    return timeline.overlapping_runs(open_tables(spark, source).job_runs, as_of)
 
 
-def line_timeline(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def line_timeline(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Each line's gap-free timeline of production, off time, conflicts and uncovered time."""
-    return timeline.line_timeline(PlantTables.from_parquet(spark, data_dir).job_runs, as_of)
+    return timeline.line_timeline(open_tables(spark, source).job_runs, as_of)
 
 
-def plant_setup_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_setup_peaks(spark: SparkSession, source: Source) -> DataFrame:
     """The most lines in setup at once per plant and day, for sizing changeover crews."""
-    tables = PlantTables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, source)
     return changeovers.plant_setup_peaks(tables.job_runs, tables.plant_lines)
 
 
-def changeover_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def changeover_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """How often each plant switches between pack sizes, and the setup scheduled for it."""
-    tables = PlantTables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, source)
     return changeovers.changeover_matrix(tables.job_runs, tables.job_plan, tables.plant_lines)
 
 
-def changeover_print_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def changeover_print_gap(spark: SparkSession, source: Source) -> DataFrame:
     """The pause in warehouse labels around each scheduled setup end."""
-    tables = PlantTables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, source)
     return changeovers.changeover_print_gap(tables.job_runs, tables.print_log)
 
 
-def job_warehouse_output(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_warehouse_output(spark: SparkSession, source: Source) -> DataFrame:
     """Labelled bottles per job, and when each job reached its planned quantity."""
-    tables = PlantTables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, source)
     return output.job_warehouse_output(tables.print_log, tables.job_runs, tables.job_plan)
 
 
-def job_filler_output(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def job_filler_output(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Filled bottles and fault time per job."""
-    tables = PlantTables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, source)
     return output.job_filler_output(tables.line_hours, tables.job_runs, tables.job_plan, as_of)
 
 
-def distinct_jobs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_jobs_approx(spark: SparkSession, source: Source) -> DataFrame:
     """About how many different jobs were started per plant and week, and at the levels above."""
-    tables = PlantTables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, source)
     return job_mix.distinct_jobs(tables.job_runs, tables.plant_lines)

@@ -8,44 +8,66 @@ from shiftledger.analytics import audits
 from shiftledger.operators import gaps
 from shiftledger.operators.scope import LOOKBACK_HOURS
 from shiftledger.plans.defaults import AS_OF
-from shiftledger.sources.plant_tables import PlantTables
+from shiftledger.sources.plant_tables import Source, open_tables
 
 
-def missing_hours(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def missing_hours(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Expected hours without a snapshot, with the output that was labelled in them."""
-    tables = PlantTables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, source)
     return gaps.missing_hours(tables.plant_lines, tables.line_hours, tables.print_log, as_of)
 
 
-def unreported_hours(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def unreported_hours(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Hours that have counters or labels but drop out of the report, and why."""
-    return audits.unreported_hours(PlantTables.from_parquet(spark, data_dir), as_of)
+    return audits.unreported_hours(open_tables(spark, source), as_of)
 
 
 def missed_shift_reports(
-    spark: SparkSession, data_dir: str, lookback_hours: int = LOOKBACK_HOURS
+    spark: SparkSession, source: Source, lookback_hours: int = LOOKBACK_HOURS
 ) -> DataFrame:
     """Shifts that the scheduler never reported, or reported more than once."""
-    report_runs = PlantTables.from_parquet(spark, data_dir).report_runs
+    report_runs = open_tables(spark, source).report_runs
     return audits.missed_shift_reports(report_runs, lookback_hours)
 
 
-def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per line, the snapshots that break the report's assumptions."""
-    return audits.snapshot_audit(PlantTables.from_parquet(spark, data_dir).line_hours)
+    return audits.snapshot_audit(open_tables(spark, source).line_hours)
 
 
-def frozen_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def frozen_counters(spark: SparkSession, source: Source) -> DataFrame:
     """Stretches in which a machine kept sending the same non-zero counters."""
-    return audits.frozen_counters(PlantTables.from_parquet(spark, data_dir).line_hours)
+    return audits.frozen_counters(open_tables(spark, source).line_hours)
 
 
-def job_run_audit(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def job_run_audit(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Per line, the runs that distort or escape the report."""
-    tables = PlantTables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, source)
     return audits.job_run_audit(tables.job_runs, tables.job_plan, as_of)
 
 
-def repeated_prints(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_prints(spark: SparkSession, source: Source) -> DataFrame:
     """How far labels recorded twice overstate each shift's warehouse figure."""
-    return audits.repeated_prints(PlantTables.from_parquet(spark, data_dir).print_log)
+    return audits.repeated_prints(open_tables(spark, source).print_log)
+
+
+def silent_printers(spark: SparkSession, source: Source, min_hours: int = 3) -> DataFrame:
+    """Stretches in which a line kept filling bottles but printed no label."""
+    tables = open_tables(spark, source)
+    return audits.silent_printers(tables.line_hours, tables.print_log, min_hours)
+
+
+def repair_request_review(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether each requested repair is plausible, needless, misdated or contradicted by labels."""
+    tables = open_tables(spark, source)
+    return audits.repair_request_review(tables.repair_requests, tables.line_hours, tables.print_log)
+
+
+def time_log_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Per line as typed, the log rows that no report shows or that contradict themselves."""
+    return audits.time_log_audit(open_tables(spark, source).time_log)
+
+
+def line_register_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Lines with data that no plant reports on, and listed lines that have sent nothing."""
+    return audits.line_register_audit(open_tables(spark, source))

@@ -7,29 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.functions.allocation import RULES
 from shiftledger.functions.text import EVENT_URL
-from shiftledger.jobs.publish import Outbox, run_scheduled_reports
+from shiftledger.jobs.publish import Outbox
 from shiftledger.operators import messages, report, scope, timelog
 from shiftledger.plans.defaults import AS_OF
-from shiftledger.sources.plant_tables import PlantTables
+from shiftledger.sources.plant_tables import Source, open_tables
 from shiftledger.sources.selection import Selection
 from shiftledger.sources.workspace import new_folder
 
 
 def scheduled_shift_reports(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output: str | None = None,
     lookback_hours: int = scope.LOOKBACK_HOURS,
     as_of: datetime = AS_OF,
+    event_url: str = EVENT_URL,
 ) -> DataFrame:
-    """Store one finished message for every plant and shift that the scheduler asked for."""
-    output = output or new_folder(spark, "scheduled-reports")
-    return run_scheduled_reports(spark, data_dir, output, lookback_hours, as_of)
+    """Fired after every shift: store a finished message for each plant and shift asked for."""
+    outbox = Outbox(spark, output or new_folder(spark, "outbox"), event_url)
+    return outbox.answer_firings(open_tables(spark, source), as_of, lookback_hours)
 
 
 def shift_report_outbox(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output: str | None = None,
     first_date: date | None = None,
     last_date: date | None = None,
@@ -39,13 +40,13 @@ def shift_report_outbox(
 ) -> DataFrame:
     """Publish the messages of all shifts, or publish the chosen ones again."""
     outbox = Outbox(spark, output or new_folder(spark, "outbox"), event_url)
-    tables = PlantTables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, source)
     return outbox.publish(tables, as_of, first_date, last_date, shift)
 
 
 def shift_report(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     first_date: date | None = None,
     last_date: date | None = None,
     lines: Sequence[str] | None = None,
@@ -54,27 +55,27 @@ def shift_report(
 ) -> DataFrame:
     """The grid of each line and shift: target, output and minutes, by hour and in total."""
     selection = Selection.of_dates(first_date, last_date, lines)
-    tables = PlantTables.from_parquet(spark, data_dir).narrowed(selection)
+    tables = open_tables(spark, source).narrowed(selection)
     return report.shift_grid(report.report_cells(tables, as_of, RULES[rule]))
 
 
 def shift_report_cells(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, rule: str = "report"
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, rule: str = "report"
 ) -> DataFrame:
     """The rounded report figures and the bottle target of every line and hour."""
-    return report.report_cells(PlantTables.from_parquet(spark, data_dir), as_of, RULES[rule])
+    return report.report_cells(open_tables(spark, source), as_of, RULES[rule])
 
 
 def shift_totals(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, rule: str = "report"
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, rule: str = "report"
 ) -> DataFrame:
     """One summary row per line and shift, with the filler totals that the grid leaves out."""
-    return report.shift_totals(shift_report_cells(spark, data_dir, as_of, rule))
+    return report.shift_totals(shift_report_cells(spark, source, as_of, rule))
 
 
-def shift_report_sections(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def shift_report_sections(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Each line's grid and issue log as ordered rows of text, ready for any renderer."""
-    tables = PlantTables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, source)
     return messages.report_sections(
         scope.due_shifts(tables.plant_lines, as_of),
         report.report_cells(tables, as_of),
@@ -82,16 +83,36 @@ def shift_report_sections(spark: SparkSession, data_dir: str, as_of: datetime =
     )
 
 
-def report_scope(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def line_report_pages(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, event_url: str = EVENT_URL
+) -> DataFrame:
+    """The HTML report of each line and shift on its own, for plants too large for one message."""
+    tables = open_tables(spark, source)
+    return messages.line_pages(
+        scope.due_shifts(tables.plant_lines, as_of),
+        report.report_cells(tables, as_of),
+        timelog.shift_time_log(tables.time_log),
+        event_url,
+    )
+
+
+def report_scope(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Every line and shift to report, with the shift's window and breaks."""
-    return scope.report_scope(PlantTables.from_parquet(spark, data_dir).plant_lines, as_of)
+    return scope.report_scope(open_tables(spark, source).plant_lines, as_of)
 
 
-def shift_time_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The formatted, ordered issue log of every line and shift."""
-    return timelog.shift_time_log(PlantTables.from_parquet(spark, data_dir).time_log)
+def shift_time_log(
+    spark: SparkSession,
+    source: Source,
+    first_date: date | None = None,
+    last_date: date | None = None,
+    lines: Sequence[str] | None = None,
+) -> DataFrame:
+    """The formatted, ordered issue log of each line and shift."""
+    selection = Selection.of_dates(first_date, last_date, lines)
+    return timelog.shift_time_log(open_tables(spark, source).narrowed(selection).time_log)
 
 
-def log_event_links(spark: SparkSession, data_dir: str, event_url: str = EVENT_URL) -> DataFrame:
+def log_event_links(spark: SparkSession, source: Source, event_url: str = EVENT_URL) -> DataFrame:
     """Log entries that cite breakdown events, with each address turned into a safe link."""
-    return timelog.event_links(shift_time_log(spark, data_dir), event_url)
+    return timelog.event_links(shift_time_log(spark, source), event_url)

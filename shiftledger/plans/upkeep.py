@@ -8,7 +8,7 @@ from shiftledger.jobs import load, merge, repair, restate
 from shiftledger.operators import restatement
 from shiftledger.plans.defaults import AS_OF
 from shiftledger.sources.plant_store import PlantStore
-from shiftledger.sources.plant_tables import PlantTables
+from shiftledger.sources.plant_tables import Source, open_tables
 from shiftledger.sources.workspace import new_folder
 
 
@@ -16,40 +16,40 @@ def _store(spark: SparkSession, output: str | None) -> PlantStore:
     return PlantStore(spark, output or new_folder(spark, "store"))
 
 
-def load_plant_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_plant_tables(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load the source tables by date, set aside rows that no report can place, and count both."""
-    return load.load_tables(PlantTables.from_parquet(spark, data_dir), _store(spark, output))
+    return load.load_tables(open_tables(spark, source), _store(spark, output))
 
 
 def insert_requested_hours(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Append an all-zero snapshot for each requested hour that has none."""
-    tables = PlantTables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, source)
     return repair.insert_requested_hours(tables, _store(spark, output))
 
 
 def backfill_missing_hours(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession, source: Source, output: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Make the snapshot table gap-free with marked all-zero snapshots."""
-    tables = PlantTables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, source)
     return repair.backfill_missing_hours(tables, _store(spark, output), as_of)
 
 
-def merge_job_run_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_job_run_changes(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep the copy of the runs current as they open, close, are corrected or are withdrawn."""
-    return merge.merge_run_changes(PlantTables.from_parquet(spark, data_dir), _store(spark, output))
+    return merge.merge_run_changes(open_tables(spark, source), _store(spark, output))
 
 
 def restate_after_job_changes(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession, source: Source, output: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Update the stored shift totals after runs changed, and list the shifts that moved."""
     totals = restate.stored_totals(spark, output or new_folder(spark, "totals"))
-    return restate.restate_changed_shifts(PlantTables.from_parquet(spark, data_dir), totals, as_of)
+    return restate.restate_changed_shifts(open_tables(spark, source), totals, as_of)
 
 
-def restate_after_backfill(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def restate_after_backfill(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """The shifts whose totals move when the missing hours are filled with zeros."""
-    return restatement.backfill_effect(PlantTables.from_parquet(spark, data_dir), as_of)
+    return restatement.backfill_effect(open_tables(spark, source), as_of)

@@ -25,6 +25,10 @@ class Folder:
         """Whether a file or subfolder exists."""
         return self._files.exists(self._resolve(name))
 
+    def is_file(self, name: str) -> bool:
+        """Whether an entry is a file, not a subfolder."""
+        return self._files.getFileStatus(self._resolve(name)).isFile()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._resolve(name))

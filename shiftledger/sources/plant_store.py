@@ -7,6 +7,9 @@ from shiftledger.sources.plant_tables import PlantTables
 from shiftledger.sources.schemas import DATA_DATE, DATED_BY
 from shiftledger.sources.stored_table import StoredTable
 
+# Columns that repairs and merges add to their results. A copy made from such a result keeps them.
+_MARKS = ("is_backfilled", "last_change_id")
+
 
 class PlantStore:
     """A folder with ``tables/<name>``, divided by day, and ``quarantine/<name>`` for refused rows."""
@@ -28,7 +31,7 @@ class PlantStore:
         """The stored copy of a table, which is first made from ``source`` if there is none."""
         stored = self.table(name)
         if not stored.exists():
-            stored.overwrite(source.table(name))
+            stored.overwrite(source.table(name, _MARKS))
         return stored
 
     def over(self, source: PlantTables) -> PlantTables:
@@ -37,7 +40,7 @@ class PlantStore:
         def read(name: str) -> DataFrame:
             stored = self.table(name)
             if not stored.exists():
-                return source.table(name)
+                return source.table(name, _MARKS)
             rows = stored.read()
             return rows.where("is_deleted IS NOT TRUE") if "is_deleted" in rows.columns else rows
 

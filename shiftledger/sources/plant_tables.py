@@ -1,6 +1,6 @@
 """The input tables, opened on first use and checked against their declared schemas."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -69,9 +69,13 @@ class PlantTables:
 
         return cls(read)
 
-    def table(self, name: str) -> DataFrame:
-        """A table's declared columns. Raises ``SchemaError`` if one is missing or mistyped."""
-        return self._checked(name).selectExpr(*SCHEMAS[name])
+    def table(self, name: str, optional: Sequence[str] = ()) -> DataFrame:
+        """A table's declared columns, and those of the ``optional`` ones that it has.
+
+        Raises ``SchemaError`` if a declared column is missing or has another type.
+        """
+        rows = self._checked(name)
+        return rows.selectExpr(*SCHEMAS[name], *(extra for extra in optional if extra in rows.columns))
 
     def narrowed(self, *selections: Selection) -> "PlantTables":
         """The same tables, holding only the rows that any of the selections depends on."""
@@ -91,3 +95,12 @@ class PlantTables:
         if name not in self._opened:
             self._opened[name] = check_schema(self._read(name), name)
         return self._opened[name]
+
+
+Source = str | PlantTables
+"""Where a query's input comes from: a folder of Parquet tables, or tables from anywhere else."""
+
+
+def open_tables(spark: SparkSession, source: Source) -> PlantTables:
+    """The tables of a source."""
+    return source if isinstance(source, PlantTables) else PlantTables.from_parquet(spark, source)

@@ -1,36 +1,58 @@
 """Input tables as streams."""
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftledger.sources.files import Folder
 from shiftledger.sources.plant_tables import PlantTables, parquet_path
 from shiftledger.sources.schemas import ddl
-from shiftledger.sources.workspace import new_folder
 
-REPLAY_BATCHES = 3
+# A backlog is taken in this many batches, or in more if they would exceed this many files.
+_BATCHES, _BATCH_FILES = 3, 10_000
+
+_LEAST_PIECE_ROWS = 50_000
+
+# This file names the subfolder of pieces once they are complete.
+_PIECES = "pieces.txt"
 
 
 def file_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, read with a table's declared schema."""
-    reader = spark.readStream.schema(ddl(table))
+    # By default, a file that turns up a week after it was written would be passed over.
+    reader = spark.readStream.schema(ddl(table)).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A table's history as a stream of at least ``batches`` batches, to build a result afresh.
+def table_feed(spark: SparkSession, data_dir: str, table: str, work_folder: str) -> DataFrame:
+    """An input table as a stream that delivers what is there already in several batches.
 
-    A table of enough files is streamed where it lies. A stream cannot split a file, so any other
-    is first cut into pieces in the shared folder, in its order of arrival.
+    A table that is a directory is followed where it lies, so files added later arrive too. A stream
+    cannot split a single file, so such a table is cut into pieces in ``work_folder``, once.
     """
     rows = PlantTables.from_parquet(spark, data_dir).table(table)
-    folder, files = parquet_path(data_dir, table), len(rows.inputFiles())
-    if files < batches:
-        folder = new_folder(spark, f"{table}-replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return file_feed(spark, folder, table, max(1, files // batches))
+    folder = parquet_path(data_dir, table)
+    if Folder(spark, data_dir).is_file(f"{table}.parquet"):
+        folder = _cut_into_pieces(rows, Folder(spark, f"{work_folder}/feeds/{table}"))
+
+    files = len(spark.read.schema(ddl(table)).parquet(folder).inputFiles())
+    files_per_batch = min(math.ceil(files / _BATCHES), (files - 1) // (_BATCHES - 1), _BATCH_FILES)
+    return file_feed(spark, folder, table, max(files_per_batch, 1))
+
+
+def _cut_into_pieces(rows: DataFrame, folder: Folder) -> str:
+    """Write rows, in their order, as files enough for several batches that each use all cores."""
+    if not folder.exists(_PIECES):
+        per_batch = rows.count() / _BATCHES
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        files_per_batch = min(cores, per_batch // _LEAST_PIECE_ROWS + 1)
+        name = uuid.uuid4().hex
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(per_batch / files_per_batch))
+        writer.parquet(f"{folder.path}/{name}")
+        folder.create_text(_PIECES, name)
+    return f"{folder.path}/{folder.read_text(_PIECES)}"

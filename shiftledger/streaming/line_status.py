@@ -57,7 +57,7 @@ class LineStatus(LiveTable):
 
         tables = self._open_tables()
         lines = lookup_table(batch, ["line"])
-        changed = self.versions.read(days).join(lines, "line", "left_semi")
+        changed = self.versions.read(days).join(lookup_table(batch, RUN_KEY), RUN_KEY, "left_semi")
         shown = self.board.read().join(lines, "line", "left_semi")
         candidates = shown.join(changed, RUN_KEY, "left_anti").select(*_RUN)
         candidates = candidates.union(live_runs(changed).select(*_RUN))

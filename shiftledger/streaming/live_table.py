@@ -19,7 +19,7 @@ class LiveTable(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
+        self.folder = folder
 
     @abstractmethod
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ class LiveTable(ABC):
         return (
             self.prepare(feed)
             .writeStream.foreachBatch(self.update)
-            .option("checkpointLocation", f"{self._folder}/checkpoint")
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
         )
@@ -50,7 +50,7 @@ class LiveTable(ABC):
         return self.read()
 
     def _table(self, name: str, **partition_by: Column) -> StoredTable:
-        return StoredTable(self._spark, f"{self._folder}/{name}", partition_by)
+        return StoredTable(self._spark, f"{self.folder}/{name}", partition_by)
 
 
 def earliest_day(rows: DataFrame, stamp: Column | str) -> date | None:

@@ -21,7 +21,8 @@ class ShiftGrids(LiveTable):
     """The grid of every line and shift, of which a batch replaces only those it touches.
 
     Runs change when they close, so they are not held as stream state: ``open_tables`` is called
-    for each batch and gives the runs, plans and labels as they are then.
+    for each batch and gives the runs, plans and labels as they are then. ``plant_time`` likewise
+    gives the moment up to which open runs count.
     """
 
     def __init__(
@@ -29,13 +30,13 @@ class ShiftGrids(LiveTable):
         spark: SparkSession,
         folder: str,
         open_tables: Callable[[], PlantTables],
-        as_of: datetime,
+        plant_time: Callable[[], datetime],
     ):
         super().__init__(spark, folder)
         self.readings = self._table("readings", shift_date=shift_of_hour("hour_end")["shift_date"])
         self.grids = self._table("grids", shift_date=F.col("shift_date"))
         self._open_tables = open_tables
-        self._as_of = as_of
+        self._plant_time = plant_time
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return snapshot_readings(feed)
@@ -48,7 +49,8 @@ class ShiftGrids(LiveTable):
 
         touched = batch.withColumns(shift_of_hour("hour_end")).select(*SHIFT_KEY).distinct()
         tables = self._open_tables().narrowed(*Selection.covering(days_of(days)))
-        cells = cells_of_shifts(tables, place_readings(self.readings.read(days)), touched, self._as_of)
+        counters = place_readings(self.readings.read(days))
+        cells = cells_of_shifts(tables, counters, touched, self._plant_time())
         self.grids.upsert(shift_grid(cells), touched, days, batch_id)
 
     def read(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import end_of_hour, snapshot_hour_number
-from shiftledger.operators.ordered import with_streaks
+from shiftledger.operators.ordered import hour_series
 from shiftledger.operators.snapshots import (
     CORE_COUNTERS,
     FAULTY_HOUR_SECONDS,
@@ -138,15 +138,5 @@ class StoppageAlerts(LiveTable):
         return hours.groupBy(*HOUR_KEY).agg(F.min("time_fltstp").alias("time_fltstp"))
 
     def _alerts(self, hours: DataFrame) -> DataFrame:
-        return (
-            with_streaks(hours.where(F.col("time_fltstp") >= self._fault_seconds), ["line"])
-            .groupBy("line", "streak")
-            .agg(
-                F.min("hour_end").alias("first_hour_end"),
-                F.max("hour_end").alias("last_hour_end"),
-                F.count("*").alias("hours"),
-                F.sum("time_fltstp").alias("fault_seconds"),
-            )
-            .where(F.col("hours") > 1)
-            .drop("streak")
-        )
+        bad = hours.where(F.col("time_fltstp") >= self._fault_seconds)
+        return hour_series(bad, ["line"], 2, F.sum("time_fltstp").alias("fault_seconds"))
