@@ -139,7 +139,7 @@ def weekly_ranking(totals: DataFrame) -> DataFrame:
     )
 
     score = ["week_start", "attainment"]
-    band = -F.floor(F.asinh("attainment") * _BANDS_PER_UNIT)
+    band = -F.floor(F.signum("attainment") * F.log1p(F.abs("attainment")) * _BANDS_PER_UNIT)
     ties = weeks.groupBy(*score).count().withColumn("block", band)
     counted = running_sums(ties, ["week_start"], [F.desc("attainment")], {"from_top": "count"})
     position = F.min(F.col("from_top") - F.col("count") + 1).alias("position")

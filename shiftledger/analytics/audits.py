@@ -15,7 +15,7 @@ from shiftledger.operators import scope, timelog
 from shiftledger.operators.gaps import winning_requests
 from shiftledger.operators.hourly import hourly_schedule
 from shiftledger.operators.ordered import hour_series
-from shiftledger.operators.runs import is_off, with_plan
+from shiftledger.operators.runs import is_off, match_until, setup_seconds, with_plan
 from shiftledger.operators.snapshots import (
     CORE_COUNTERS,
     is_placeholder,
@@ -24,13 +24,7 @@ from shiftledger.operators.snapshots import (
 )
 from shiftledger.operators.warehouse import placed_prints, warehouse_hourly, with_warehouse
 from shiftledger.sources.plant_tables import PlantTables
-from shiftledger.sources.schemas import (
-    HOUR_KEY,
-    MESSAGE_KEY,
-    OPEN_RUN_HOURS,
-    SHIFT_KEY,
-    STOP_CAUSES,
-)
+from shiftledger.sources.schemas import HOUR_KEY, MESSAGE_KEY, SHIFT_KEY, STOP_CAUSES
 
 
 def _counts(checks: Mapping[str, Column]) -> list[Column]:
@@ -77,14 +71,13 @@ def job_run_audit(job_runs: DataFrame, job_plan: DataFrame, as_of: datetime) ->
     """Per line, how many rows of runs are unplanned, reversed, doubled or never closed."""
     is_open, finish = F.isnull("finish_time"), F.col("finish_time")
     is_rated = F.expr("(run_rate > 0 AND pack_size > 0) IS TRUE")
-    setup_end = add_seconds("start_time", F.col("setup_time").cast("long") * MINUTE)
     checks = {
         "unplanned": ~F.col("planned"),
         "unrated": F.col("planned") & ~is_off() & ~is_rated,
         "reversed": finish < F.col("start_time"),
         "still_open": is_open,
-        "past_cap": is_open & (add_seconds("start_time", OPEN_RUN_HOURS * HOUR) < moment(as_of)),
-        "setup_too_long": setup_end > finish,
+        "past_cap": is_open & (match_until() < moment(as_of)),
+        "setup_too_long": add_seconds("start_time", setup_seconds()) > finish,
     }
     # Every open row is superseded except those at the line's latest start.
     superseded = F.sum("still_open") - F.max_by("still_open", "start_time")

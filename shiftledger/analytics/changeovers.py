@@ -5,18 +5,16 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import (
     DAY,
-    MINUTE,
     add_seconds,
     date_of_day,
     day_number,
-    hour_number,
     midnight,
     seconds_between,
 )
 from shiftledger.functions.numeric import at_least_zero
 from shiftledger.operators.intervals import explode_range, span_edges
 from shiftledger.operators.ordered import as_of_join, running_sums, with_hour_blocks, with_previous
-from shiftledger.operators.runs import distinct_runs, is_off
+from shiftledger.operators.runs import distinct_runs, is_off, setup_seconds
 from shiftledger.operators.skew import crowded_keys
 from shiftledger.operators.warehouse import label_stamps
 
@@ -30,7 +28,7 @@ def plant_setup_peaks(job_runs: DataFrame, plant_lines: DataFrame) -> DataFrame:
     day_start = midnight("setup_date")
     daily = (
         job_runs.where(~is_off() & (F.col("setup_time") > 0))
-        .withColumn("end_time", add_seconds("start_time", F.col("setup_time").cast("long") * MINUTE))
+        .withColumn("end_time", add_seconds("start_time", setup_seconds()))
         .withColumn("day_no", explode_range(day_number("start_time"), day_number("end_time")))
         .withColumn("setup_date", date_of_day("day_no"))
         .withColumn("begins", F.greatest("start_time", day_start))
@@ -86,7 +84,7 @@ def changeover_matrix(job_runs: DataFrame, job_plan: DataFrame, plant_lines: Dat
 
 def changeover_print_gap(job_runs: DataFrame, print_log: DataFrame) -> DataFrame:
     """The pause in labels around each scheduled setup end: how long output really stopped."""
-    due = add_seconds("start_time", at_least_zero("setup_time").cast("long") * MINUTE)
+    due = add_seconds("start_time", at_least_zero(setup_seconds()))
     setups = distinct_runs(job_runs.where(~is_off())).select(
         "line", "job", "start_time", due.alias("at")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import DAY, HOUR, MINUTE, clock_seconds, from_clock_seconds, midnight
-from shiftledger.functions.numeric import or_zero, ratio_if_positive, total, whole_div
+from shiftledger.functions.numeric import or_zero, ratio_if_positive, whole_div
 from shiftledger.functions.shifts import shift_of_hour
 from shiftledger.functions.text import normal_form
 from shiftledger.operators.intervals import span_edges

@@ -29,10 +29,11 @@ def _add_command(commands, name: str, query: Callable[..., DataFrame]) -> None:
     command = commands.add_parser(name, help=summary, description=summary)
     command.add_argument("input", help="folder that holds <table>.parquet for each input table")
     command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
+    command.add_argument("--order-by", nargs="+", metavar="COLUMN", help="sort the result")
 
     _, source, *parameters = inspect.signature(query).parameters.values()
     if source.name == "source":
-        command.add_argument("--store", metavar="FOLDER", help="prefer this store's copies of tables")
+        command.add_argument("--store", metavar="FOLDER", help="read tables from this store first")
     for parameter in parameters:
         kind = parameter.annotation
         kind = get_args(kind)[0] if isinstance(kind, UnionType) else kind
@@ -52,12 +53,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for name, query in QUERIES.items():
         _add_command(commands, name, query)
     options = vars(parser.parse_args(arguments))
-    name, source, save = (options.pop(key) for key in ("query", "input", "save"))
+    name, source, save, order = map(options.pop, ("query", "input", "save", "order_by"))
 
     spark = build_session()
     if store := options.pop("store", None):
         source = PlantStore(spark, store).over(PlantTables.from_parquet(spark, source))
     result = QUERIES[name](spark, source, **options)
+    if order:
+        result = result.orderBy(*order)
     if save:
         result.write.parquet(save)
     else:

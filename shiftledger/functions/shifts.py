@@ -114,7 +114,7 @@ def break_allowance(hour_of_day: Column) -> Column:
 def first_break_delay(
     start: Column,
     has_fraction: Column,
-    setup_minutes: Column,
+    setup_seconds: Column,
     shift_no: Column,
     breaks: Sequence[Break],
 ) -> Column:
@@ -126,7 +126,7 @@ def first_break_delay(
     and so after a break boundary in that same second.
     """
     first = start + has_fraction.cast("int")
-    last = start + setup_minutes * MINUTE
+    last = start + setup_seconds
     day_start = whole_div(shift_no, len(SHIFTS)) * DAY
     shift = numbered_shift(shift_no)["shift"]
 

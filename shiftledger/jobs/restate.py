@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftledger.operators import restatement
 from shiftledger.operators.changes import merged_runs
 from shiftledger.operators.report import report_cells, shift_totals
-from shiftledger.operators.restatement import cells_of_shifts, changed_totals, touched_shifts
 from shiftledger.operators.snapshots import hourly_counters
 from shiftledger.sources.plant_tables import PlantTables
 from shiftledger.sources.selection import Selection
@@ -30,13 +30,14 @@ def restate_changed_shifts(tables: PlantTables, totals: StoredTable, as_of: date
     if not totals.exists():
         totals.overwrite(shift_totals(report_cells(tables, as_of)))
 
-    touched = cut_lineage(touched_shifts(runs, changes))
+    touched = cut_lineage(restatement.touched_shifts(runs, changes))
     partitions = totals.partitions_of(touched)
-    current = tables.replaced(job_runs=merged_runs(runs, changes)).narrowed(
+    days = tables.replaced(job_runs=merged_runs(runs, changes)).narrowed(
         *Selection.covering(days_of(partitions))
     )
-    cells = cells_of_shifts(current, hourly_counters(current.line_hours), touched, as_of)
+    current = restatement.needed_for_shifts(days, touched)
+    cells = restatement.cells_of_shifts(current, hourly_counters(days.line_hours), touched, as_of)
 
     before = totals.read(partitions)
     totals.upsert(shift_totals(cells), touched, partitions)
-    return changed_totals(before, totals.read(partitions))
+    return restatement.changed_totals(before, totals.read(partitions))

@@ -18,6 +18,7 @@ from shiftledger.functions.clock import (
 from shiftledger.functions.numeric import or_zero, whole_div
 from shiftledger.functions.shifts import shift_of_hour
 from shiftledger.operators.intervals import explode_range
+from shiftledger.operators.skew import spread
 from shiftledger.operators.snapshots import snapshot_hours
 from shiftledger.operators.warehouse import with_warehouse
 from shiftledger.sources.schemas import HOUR_KEY, SCHEMAS, SHIFT_KEY
@@ -42,7 +43,8 @@ def absent_hours(plant_lines: DataFrame, line_hours: DataFrame, as_of: datetime)
     )
     expected_days = explode_range(day_number(midnight("report_from")), day_number(moment(as_of)))
     return (
-        plant_lines.withColumn("day_no", expected_days)
+        spread(plant_lines, "line")
+        .withColumn("day_no", expected_days)
         .join(masks, ["line", "day_no"], "left")
         .where(F.bit_count(present) < _DAY_HOURS)
         .withColumn("hour", explode_range(F.lit(0), F.lit(_DAY_HOURS - 1)))

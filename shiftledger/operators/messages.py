@@ -55,7 +55,9 @@ def report_sections(scope: DataFrame, cells: DataFrame, log: DataFrame) -> DataF
         .select(*SHIFT_KEY, F.posexplode(_grid_rows()).alias("index", "cells"))
         .selectExpr(*SHIFT_KEY, f"{GRID_SECTION} AS section_no", "index + 1 AS row_no", "cells")
     )
-    logs = log.join(scope, SHIFT_KEY, "left_semi").select(
+
+    # Spark sizes the scope by the short list of lines it was expanded from, and would broadcast it.
+    logs = log.join(scope.hint("merge"), SHIFT_KEY, "left_semi").select(
         *SHIFT_KEY,
         F.lit(LOG_SECTION).alias("section_no"),
         "row_no",

@@ -6,16 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.numeric import total
+from shiftledger.functions.shifts import shift_end, shift_holding, shift_start
 from shiftledger.operators.changes import RUN_COLUMNS
 from shiftledger.operators.gaps import absent_hours, zero_snapshots
 from shiftledger.operators.hourly import reported_hours
 from shiftledger.operators.report import hour_cells, with_targets
-from shiftledger.operators.runs import run_shifts
+from shiftledger.operators.runs import match_until, run_shifts
 from shiftledger.operators.skew import lookup_table
 from shiftledger.operators.snapshots import hourly_counters, place_readings, snapshot_readings
 from shiftledger.sources.plant_tables import PlantTables
 from shiftledger.sources.schemas import RUN_KEY, SHIFT_KEY
 
+# A list of up to this many shifts, some 20 MB, may be sent to every executor.
+_BROADCAST_SHIFTS = 250_000
+
+
+def needed_for_shifts(tables: PlantTables, shifts: DataFrame) -> PlantTables:
+    """The tables without the runs and labels that none of the given lines and shifts depends on.
+
+    This pays only as a filter within the scans, so a list too long to broadcast changes nothing.
+    """
+    if shifts.count() > _BROADCAST_SHIFTS:
+        return tables
+    wanted = F.broadcast(shifts.select(*SHIFT_KEY))
+    touches = (
+        (F.col("line") == F.col("wanted_line"))
+        & (F.col("start_time") < shift_end("shift_date", "shift"))
+        & (match_until() >= shift_start("shift_date", "shift"))
+    )
+    runs = tables.job_runs.join(wanted.withColumnRenamed("line", "wanted_line"), touches, "left_semi")
+    labels = tables.print_log.withColumns(shift_holding("man_t_stamp"))
+    return tables.replaced(job_runs=runs, print_log=labels.join(wanted, SHIFT_KEY, "left_semi"))
+
 
 def cells_of_shifts(
     tables: PlantTables, counters: DataFrame, shifts: DataFrame, as_of: datetime

@@ -72,10 +72,19 @@ def distinct_runs(job_runs: DataFrame) -> DataFrame:
     )
 
 
+def match_until() -> Column:
+    """A run's finish or, while it is open, the latest moment that it is taken to reach."""
+    return F.coalesce("finish_time", add_seconds("start_time", OPEN_RUN_HOURS * HOUR))
+
+
 def assumed_end(as_of: datetime) -> Column:
     """A run's finish. An open run lasts until ``as_of``, but no longer than open runs may."""
-    cap = add_seconds("start_time", OPEN_RUN_HOURS * HOUR)
-    return F.coalesce("finish_time", F.least(cap, moment(as_of)))
+    return F.coalesce("finish_time", F.least(match_until(), moment(as_of)))
+
+
+def setup_seconds() -> Column:
+    """The scheduled length of a run's setup, before any break is added."""
+    return F.col("setup_time").cast("long") * MINUTE
 
 
 def run_spans(job_runs: DataFrame, as_of: datetime) -> DataFrame:
@@ -91,13 +100,12 @@ def job_durations(job_runs: DataFrame, job_plan: DataFrame, as_of: datetime) ->
     minutes it earns.
     """
     start, finish = clock_seconds("start_time"), clock_seconds("finish_time")
-    cap = add_seconds("start_time", OPEN_RUN_HOURS * HOUR)
     return with_plan(job_runs.select(*RUN_KEY, "finish_time"), job_plan).select(
         *RUN_KEY,
         "finish_time",
         whole_div(finish - start + _RUN_TIME_ALLOWANCE, MINUTE).alias("run_time"),
         F.when(is_off(), minutes_crossed(start, finish)).alias("total_off_time"),
-        F.coalesce("finish_time", cap).alias("match_until"),
+        match_until().alias("match_until"),
         F.coalesce("finish_time", moment(as_of)).alias("count_until"),
         scheduled_rate(),
     )
@@ -109,9 +117,8 @@ def _per_shift(runs: DataFrame, rule: Rule) -> DataFrame:
     Timestamps become clock seconds once per run, so all further work is integer arithmetic.
     """
     start, first_hour, last_hour = F.col("_start"), F.col("_first_hour"), F.col("_last_hour")
-    setup_minutes = F.col("setup_time").cast("long")
     delay = shifts.first_break_delay(
-        start, F.col("_has_fraction"), setup_minutes, F.col("_shift_no"), rule.breaks
+        start, F.col("_has_fraction"), setup_seconds(), F.col("_shift_no"), rule.breaks
     )
     first_shift = F.when(first_hour <= last_hour, whole_div(first_hour, shifts.SHIFT_HOURS))
     return (
@@ -126,7 +133,7 @@ def _per_shift(runs: DataFrame, rule: Rule) -> DataFrame:
             }
         )
         .withColumn("_shift_no", explode_range(first_shift, whole_div(last_hour, shifts.SHIFT_HOURS)))
-        .withColumn("_setup_length", (setup_minutes + delay) * MINUTE)
+        .withColumn("_setup_length", setup_seconds() + delay * MINUTE)
         .withColumn("setup_end", add_seconds("start_time", F.col("_setup_length")))
     )
 
@@ -209,7 +216,7 @@ def setup_end_all_breaks(job_runs: DataFrame) -> DataFrame:
     # A setup that waits for a break to end begins on a whole second. Any other keeps the fraction
     # of its start, and so reaches into one more second.
     begins_mid_second = (start_time > from_clock_seconds(start)) & ~shifts.in_break(start)
-    seconds_touched = setup_time.cast("long") * MINUTE + keeps_fraction.cast("int")
+    seconds_touched = setup_seconds() + keeps_fraction.cast("int")
     end = F.when(keeps_fraction, add_seconds(start_time, last - start)).otherwise(
         from_clock_seconds(last + 1)
     )

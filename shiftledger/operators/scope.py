@@ -9,6 +9,7 @@ from shiftledger.functions import shifts
 from shiftledger.functions.clock import HOUR, add_seconds, clock_seconds, midnight, moment
 from shiftledger.functions.numeric import whole_div
 from shiftledger.operators.intervals import explode_range
+from shiftledger.operators.skew import spread
 from shiftledger.sources.schemas import MESSAGE_KEY, SHIFT_KEY
 
 # The scheduler reports three days back, which gives crews time to finish their logs.
@@ -32,7 +33,7 @@ def due_shifts(
     first, last = (F.lit(day).cast("date") for day in (first_date, last_date))
     start = midnight(F.greatest("report_from", first))
     end = F.least(moment(as_of), midnight(F.date_add(last, 1)))
-    return explode_shifts(plant_lines, start, end).select("plant_id", *SHIFT_KEY)
+    return explode_shifts(spread(plant_lines, "line"), start, end).select("plant_id", *SHIFT_KEY)
 
 
 def report_scope(plant_lines: DataFrame, as_of: datetime) -> DataFrame:

@@ -50,6 +50,11 @@ def where_crowded(
     return rows.where(~crowded).unionByName(reduce(rows.where(crowded)))
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Share a small table among all cores, before each of its rows is expanded into many."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def lookup_table(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per ``key``, to be joined on that key with rows in which it may be hot.
 

@@ -9,24 +9,24 @@ _SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under the cluster's ``spark.checkpoint.dir``.
+    """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session without the setting falls back on a temporary folder.
+    Only a local session that has no checkpoint folder at all falls back on a temporary one.
     """
     context = spark.sparkContext
+    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="shiftledger-")
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(_SETTING, None)
-        if folder is None:
-            if context.master != "local" and not context.master.startswith("local["):
-                raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="shiftledger-")
         context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for a job that was given no output folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/shiftledger/{purpose}-{uuid.uuid4().hex}"
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

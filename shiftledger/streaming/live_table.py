@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shiftledger.sources.files import Folder
 from shiftledger.sources.stored_table import StoredTable
 
 
@@ -20,6 +21,7 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self.folder = folder
+        self._tables: list[StoredTable] = []
 
     @abstractmethod
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -34,7 +36,10 @@ class LiveTable(ABC):
         """The result as it is stored now."""
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a feed every ``interval``, such as ``"5 minutes"``; without one, until it is dry."""
+        """Follow a feed until it is dry or, given an interval such as ``"5 minutes"``, for good."""
+        is_fresh_start = not Folder(self._spark, self.folder).exists("checkpoint")
+        if is_fresh_start and any(table.has_batch(0) for table in self._tables):
+            raise RuntimeError(f"{self.folder} holds results but has lost their stream's checkpoint")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(feed)
@@ -50,7 +55,8 @@ class LiveTable(ABC):
         return self.read()
 
     def _table(self, name: str, **partition_by: Column) -> StoredTable:
-        return StoredTable(self._spark, f"{self.folder}/{name}", partition_by)
+        self._tables.append(StoredTable(self._spark, f"{self.folder}/{name}", partition_by))
+        return self._tables[-1]
 
 
 def earliest_day(rows: DataFrame, stamp: Column | str) -> date | None:

@@ -1,5 +1,6 @@
 """Streamed results do not depend on arrival order, lateness or restarts."""
 
+import shutil
 import uuid
 from datetime import timedelta
 from pathlib import Path
@@ -84,6 +85,13 @@ def test_a_single_file_arrives_in_several_batches_and_only_once(spark, messy_dir
     assert len(list((tmp_path / "hours" / "_commits").glob("*.json"))) == 3
 
 
+def test_results_without_their_checkpoint_are_not_continued(spark, site, tmp_path):
+    site.catch_up(live.stream_warehouse_hourly, print_log=[label(at("08:10"), 5)])
+    shutil.copytree(Path(site.output, "hours"), tmp_path / "restored" / "hours")
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        live.stream_warehouse_hourly(spark, site.input, str(tmp_path / "restored"))
+
+
 def test_a_running_stream_picks_up_new_files(spark, site):
     totals = WarehouseHours(spark, site.output)
     site.deliver(print_log=[label(at("08:10"), 5)])
