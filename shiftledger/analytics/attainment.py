@@ -27,7 +27,7 @@ def _attainment() -> Column:
 
 
 def attainment_rollup(totals: DataFrame, plant_lines: DataFrame) -> DataFrame:
-    """Shift totals against target per line and day, then per line, per plant and for the company."""
+    """Shift totals against target per line and day, then per line, per plant and overall."""
     amounts = ["scheduled_bottles", "warehouse_bottles", "filler_bottles", "off_time"]
     figures = ["shifts", "shifts_on_target", *amounts]
     on_target = F.expr("scheduled_bottles > 0 AND warehouse_bottles >= scheduled_bottles")
@@ -159,7 +159,7 @@ def weekly_ranking(totals: DataFrame) -> DataFrame:
 
 
 def targets_by_rule(tables: PlantTables, as_of: datetime) -> DataFrame:
-    """Each shift's target, scheduled setup and off time by the report's rule and by true overlap."""
+    """Each shift's target, scheduled setup and off time, by the report's rule and by overlap."""
     compared = ["scheduled_bottles", "scheduled_setup", "off_time"]
     overlaps = [f"overlap_{name}" for name in compared]
     counters = hourly_counters(tables.line_hours)

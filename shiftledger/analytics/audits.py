@@ -130,14 +130,17 @@ def unreported_hours(tables: PlantTables, as_of: datetime) -> DataFrame:
     )
 
 
-def missed_shift_reports(report_runs: DataFrame, lookback_hours: int = scope.LOOKBACK_HOURS) -> DataFrame:
+def missed_shift_reports(
+    report_runs: DataFrame, lookback_hours: int = scope.LOOKBACK_HOURS
+) -> DataFrame:
     """Shifts that a plant's scheduler never asked for, or asked for more than once.
 
     A plant's first and last date are left out, since the scheduler may have covered them in part.
     """
     requests = scope.shift_requests(report_runs, lookback_hours)
     periods = requests.groupBy("plant_id").agg(
-        F.date_add(F.min("shift_date"), 1).alias("from_date"), F.max("shift_date").alias("until_date")
+        F.date_add(F.min("shift_date"), 1).alias("from_date"),
+        F.max("shift_date").alias("until_date"),
     )
     return (
         scope.explode_shifts(periods, midnight("from_date"), midnight("until_date"))

@@ -57,13 +57,15 @@ def _count_along(edges: DataFrame, group: list[str], crowded: Column) -> DataFra
     return running_sums(with_hour_blocks(steps, "at", crowded), group, ["at"], {"level": "step"})
 
 
-def changeover_matrix(job_runs: DataFrame, job_plan: DataFrame, plant_lines: DataFrame) -> DataFrame:
+def changeover_matrix(
+    job_runs: DataFrame, job_plan: DataFrame, plant_lines: DataFrame
+) -> DataFrame:
     """How often each plant switches from one pack size to another, and the setup scheduled."""
     runs = distinct_runs(job_runs.where(~is_off())).drop("finish_time")
     runs = with_hour_blocks(runs, "start_time", crowded_keys(job_runs, "line"))
     packs = job_plan.where(F.isnotnull("pack_size")).select("job", "pack_size")
     times = F.col("times")
-    mean_setup = F.sum(F.col("setup_time") * times) / F.sum(F.when(F.isnotnull("setup_time"), times))
+    with_setup = F.sum(F.when(F.isnotnull("setup_time"), times))
     return (
         with_previous(runs, ["line"], ["start_time", "job"], "job")
         .where("job <> previous")
@@ -75,7 +77,7 @@ def changeover_matrix(job_runs: DataFrame, job_plan: DataFrame, plant_lines: Dat
         .groupBy("plant_id", "from_pack", "to_pack")
         .agg(
             F.sum(times).alias("changeovers"),
-            mean_setup.alias("mean_setup"),
+            (F.sum(F.col("setup_time") * times) / with_setup).alias("mean_setup"),
             # Exact, and holds one count per distinct number of minutes, not one value per run.
             F.percentile("setup_time", 0.5, times).alias("median_setup"),
         )

@@ -8,7 +8,14 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.functions.clock import DAY, HOUR, MINUTE, clock_seconds, from_clock_seconds, midnight
+from shiftledger.functions.clock import (
+    DAY,
+    HOUR,
+    MINUTE,
+    clock_seconds,
+    from_clock_seconds,
+    midnight,
+)
 from shiftledger.functions.numeric import or_zero, ratio_if_positive, whole_div
 from shiftledger.functions.shifts import shift_of_hour
 from shiftledger.functions.text import normal_form
@@ -28,9 +35,9 @@ def _activity_or_none() -> Column:
     return F.coalesce(normal_form("description"), F.lit(NO_ACTIVITY))
 
 
-def _on_log_date(seconds: Column) -> Column:
+def _on_log_date(seconds: str) -> Column:
     """A log time as clock seconds."""
-    return clock_seconds(midnight("transdate")) + seconds
+    return clock_seconds(midnight("transdate")) + F.col(seconds)
 
 
 def log_coverage(line_hours: DataFrame, time_log: DataFrame) -> DataFrame:
@@ -68,7 +75,9 @@ def log_coverage(line_hours: DataFrame, time_log: DataFrame) -> DataFrame:
 def issue_pareto(time_log: DataFrame, plant_lines: DataFrame, major_percent: int = 80) -> DataFrame:
     """Each plant's activities ranked by logged minutes, marking the few that make up most."""
     ranked = Window.partitionBy("plant_id").orderBy(F.desc("minutes"), "activity")
-    so_far, all_minutes = (F.sum("minutes").over(w) for w in (ranked, Window.partitionBy("plant_id")))
+    so_far, all_minutes = (
+        F.sum("minutes").over(w) for w in (ranked, Window.partitionBy("plant_id"))
+    )
     return (
         log_entries(time_log)
         .where(F.col("minutes") > 0)
@@ -99,8 +108,8 @@ def lost_bottles(
     scheduled bottles since its first run, and an entry costs their reading at its end minus that
     at its start. The meters are decimals, so those differences are exact however long the history.
     """
-    rate = bottles_per_hour().try_cast("decimal(20,6)")
-    runs = job_runs.where(~is_off()).join(job_plan.select("job", rate.alias("rate")).dropna(), "job")
+    rate = bottles_per_hour().try_cast("decimal(20,6)").alias("rate")
+    runs = job_runs.where(~is_off()).join(job_plan.select("job", rate).dropna(), "job")
     run_edges = (
         _second_edges(runs, clock_seconds("start_time"), clock_seconds(assumed_end(as_of)))
         .groupBy("line", "at")
@@ -110,9 +119,7 @@ def lost_bottles(
     past_midnight = F.when(F.col("endtime") < F.col("starttime"), DAY).otherwise(0)
     entries = dated_line_rows(time_log).dropna(subset=["starttime", "endtime"])
     entry_edges = (
-        _second_edges(
-            entries, _on_log_date(F.col("starttime")), _on_log_date(F.col("endtime")) + past_midnight
-        )
+        _second_edges(entries, _on_log_date("starttime"), _on_log_date("endtime") + past_midnight)
         .groupBy("line", _activity_or_none().alias("activity"), "at")
         .agg(F.sum("step").alias("entry_step"), F.count_if(F.col("step") > 0).alias("entries"))
     )
@@ -163,7 +170,7 @@ def repeat_issues(time_log: DataFrame) -> DataFrame:
         .select(
             "line",
             normal_form("description").alias("activity"),
-            _on_log_date(F.col("starttime")).alias("start"),
+            _on_log_date("starttime").alias("start"),
         )
         .dropna()
         .distinct()

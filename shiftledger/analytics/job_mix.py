@@ -11,7 +11,7 @@ _SKETCH_BITS = 14
 
 
 def distinct_jobs(job_runs: DataFrame, plant_lines: DataFrame) -> DataFrame:
-    """About how many different jobs were started per plant and week, per plant, per week and in all.
+    """About how many different jobs started per plant and week, per plant, per week and in all.
 
     Runs are read once, into a HyperLogLog sketch per line and week; every level merges those.
     """

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.functions.clock import HOUR, MINUTE, add_seconds, week_start
+from shiftledger.functions.clock import HOUR, MINUTE, starting_hour, week_start
 from shiftledger.functions.numeric import at_least_zero, ratio_if_positive, total
 from shiftledger.functions.shifts import break_allowance, shift_of_hour
-from shiftledger.operators.ordered import with_streaks
+from shiftledger.operators.ordered import so_far, with_streaks
 from shiftledger.operators.snapshots import hourly_counters, snapshot_hours
 from shiftledger.sources.schemas import SHIFT_KEY, STOP_CAUSES
 
@@ -48,7 +48,9 @@ def stop_cause_pareto(line_hours: DataFrame) -> DataFrame:
         snapshot_hours(line_hours, *counters)
         .groupBy("line")
         .agg(*(total(name).alias(name) for name in counters))
-        .select("line", F.stack(F.lit(len(STOP_CAUSES)), *per_cause).alias("cause", "seconds", "stops"))
+        .select(
+            "line", F.stack(F.lit(len(STOP_CAUSES)), *per_cause).alias("cause", "seconds", "stops")
+        )
         .select(
             "*",
             F.row_number().over(ranked).alias("position"),
@@ -91,7 +93,7 @@ def break_compliance(line_hours: DataFrame) -> DataFrame:
     return (
         _shift_hours(line_hours, "time_break", "is_24_7")
         .where(recorded.isNotNull())
-        .withColumn("hour", F.hour(add_seconds("hour_end", -HOUR)))
+        .withColumn("hour", starting_hour("hour_end"))
         .withColumn("allowed", break_allowance(F.col("hour")))
         .groupBy(*SHIFT_KEY)
         .agg(
@@ -127,7 +129,7 @@ def fault_drift_alarms(line_hours: DataFrame, allowance: int = 300, limit: int =
     Wherever that ceiling is 0 the history can be cut, and only the stretches in which it reaches
     the limit are followed.
     """
-    history = Window.partitionBy("line").orderBy("hour_end").rowsBetween(Window.unboundedPreceding, 0)
+    history = so_far(Window.partitionBy("line").orderBy("hour_end"))
     drift, ceiling = F.col("drift"), F.col("ceiling")
     stretches = (
         snapshot_hours(line_hours, "time_fltstp")

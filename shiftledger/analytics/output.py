@@ -9,7 +9,13 @@ from shiftledger.analytics.machines import QUANTILE_ACCURACY
 from shiftledger.functions.allocation import OVERLAP_RULE
 from shiftledger.functions.clock import MINUTE, elapsed_seconds
 from shiftledger.functions.numeric import or_zero, total
-from shiftledger.operators.ordered import as_of_join, running_sums, with_hour_blocks, with_previous
+from shiftledger.operators.ordered import (
+    as_of_join,
+    running_sums,
+    so_far,
+    with_hour_blocks,
+    with_previous,
+)
 from shiftledger.operators.runs import bottles_per_hour, is_off, run_hours, with_plan
 from shiftledger.operators.skew import crowded_keys, where_crowded
 from shiftledger.operators.snapshots import snapshot_hours
@@ -23,20 +29,24 @@ def filler_warehouse_balance(line_hours: DataFrame, print_log: DataFrame) -> Dat
     Labels of hours without a filler count are kept apart, so that a lost snapshot does not look
     like bottles from nowhere. The window runs over hourly rows, which the calendar bounds.
     """
-    so_far = Window.partitionBy("line").orderBy("hour_end").rowsBetween(Window.unboundedPreceding, 0)
+    history = so_far(Window.partitionBy("line").orderBy("hour_end"))
     unmatched = F.when(F.isnull("filled"), F.col("labelled"))
     return (
         with_warehouse(snapshot_hours(line_hours, "cnt"), print_log, "full")
-        .selectExpr(*HOUR_KEY, "cnt AS filled", "warehouse AS labelled", "cnt - warehouse AS difference")
+        .selectExpr(
+            *HOUR_KEY, "cnt AS filled", "warehouse AS labelled", "cnt - warehouse AS difference"
+        )
         .select(
             "*",
-            or_zero(F.sum("difference").over(so_far)).alias("balance"),
-            or_zero(F.sum(unmatched).over(so_far)).alias("unmatched_labelled"),
+            or_zero(F.sum("difference").over(history)).alias("balance"),
+            or_zero(F.sum(unmatched).over(history)).alias("unmatched_labelled"),
         )
     )
 
 
-def job_warehouse_output(print_log: DataFrame, job_runs: DataFrame, job_plan: DataFrame) -> DataFrame:
+def job_warehouse_output(
+    print_log: DataFrame, job_runs: DataFrame, job_plan: DataFrame
+) -> DataFrame:
     """Labels credited to the job that made them, and when each job reached its planned quantity.
 
     Labels trail the filler, so one belongs to the job that started last, finished or not. Labels
@@ -100,7 +110,7 @@ def job_filler_output(
 
 
 def print_gap_quantiles(print_log: DataFrame) -> DataFrame:
-    """Usual and unusually long waits between labels per line, in seconds, from mergeable sketches."""
+    """Usual and unusually long waits between labels per line, in seconds, from sketches."""
     crowded = crowded_keys(print_log, "line")
     stamps = with_hour_blocks(label_stamps(print_log, crowded), "at", crowded)
     quantiles = F.percentile_approx("gap", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)

@@ -72,6 +72,11 @@ def end_of_hour(number: Column | str) -> Column:
     return from_clock_seconds((as_column(number) + 1) * HOUR)
 
 
+def starting_hour(hour_end: Column | str) -> Column:
+    """The hour of day, 0 to 23, at which the hour with a given end starts."""
+    return ((hour_number(hour_end) - 1) % (DAY // HOUR)).cast("int")
+
+
 def snapshot_hour_number(stamp: Column | str) -> Column:
     """The number of the hour a snapshot describes: the one whose end is nearest, half up."""
     return whole_div(clock_seconds(stamp) - HOUR // 2, HOUR)

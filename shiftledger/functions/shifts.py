@@ -14,6 +14,7 @@ from shiftledger.functions.clock import (
     MINUTE,
     add_seconds,
     date_of_day,
+    hour_number,
     midnight,
     minutes_crossed,
 )
@@ -60,25 +61,22 @@ BREAKS = (
 _WORK_PER_DAY = DAY - sum(pause.seconds for pause in BREAKS)
 
 
-def shift_holding(stamp: Column | str) -> dict[str, Column]:
-    """``shift_date`` and ``shift`` of a moment, ready for ``withColumns``."""
-    return {
-        "shift_date": F.to_date(stamp),
-        "shift": (whole_div(F.hour(stamp), SHIFT_HOURS) + 1).cast("int"),
-    }
-
-
 def numbered_shift(shift_no: Column | str) -> dict[str, Column]:
-    """``shift_date`` and ``shift`` of a shift, given its running number on the clock."""
+    """``shift_date`` and ``shift`` for a shift's running number, ready for ``withColumns``."""
     return {
         "shift_date": date_of_day(whole_div(shift_no, len(SHIFTS))),
         "shift": (as_column(shift_no) % len(SHIFTS) + 1).cast("int"),
     }
 
 
+def shift_holding(stamp: Column | str) -> dict[str, Column]:
+    """``shift_date`` and ``shift`` of a moment."""
+    return numbered_shift(whole_div(hour_number(stamp), SHIFT_HOURS))
+
+
 def shift_of_hour(hour_end: Column | str) -> dict[str, Column]:
     """``shift_date`` and ``shift`` of an hour, which belongs to the shift it starts in."""
-    return shift_holding(add_seconds(hour_end, -HOUR))
+    return numbered_shift(whole_div(hour_number(hour_end) - 1, SHIFT_HOURS))
 
 
 def shift_start(shift_date: Column | str, shift: Column | str) -> Column:

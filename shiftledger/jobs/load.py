@@ -38,7 +38,9 @@ def load_tables(source: PlantTables, store: PlantStore) -> DataFrame:
     for name in SOURCE_TABLES:
         rows = source.table(name)
         if name in refusals:
-            refused = rows.withColumns({DATA_DATE: F.to_date(DATED_BY[name]), "status": refusals[name]})
+            refused = rows.withColumns(
+                {DATA_DATE: F.to_date(DATED_BY[name]), "status": refusals[name]}
+            )
             writes.append((name, store.quarantine(name), refused.where(F.isnotnull("status"))))
             rows = rows.where(refusals[name].isNull())
         writes.append((name, store.table(name), rows))
@@ -56,7 +58,9 @@ def load_tables(source: PlantTables, store: PlantStore) -> DataFrame:
 def _row_counts(name: str, written: DataFrame) -> DataFrame:
     defaults = {DATA_DATE: F.lit(None).cast("date"), "status": F.lit("loaded")}
     return (
-        written.withColumns({key: value for key, value in defaults.items() if key not in written.columns})
+        written.withColumns(
+            {key: value for key, value in defaults.items() if key not in written.columns}
+        )
         .groupBy(F.lit(name).alias("table_name"), *defaults)
         .agg(F.count("*").alias("row_count"))
     )

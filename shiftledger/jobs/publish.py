@@ -64,8 +64,12 @@ class Outbox:
         partitions = self.messages.partitions_of(pending)
         if partitions or not self.messages.exists():
             days = days_of(partitions)
-            due = due_shifts(tables.plant_lines, as_of, min(days, default=None), max(days, default=None))
-            messages = self._render(tables, due.join(pending, MESSAGE_KEY, "left_semi"), days, as_of)
+            due = due_shifts(
+                tables.plant_lines, as_of, min(days, default=None), max(days, default=None)
+            )
+            messages = self._render(
+                tables, due.join(pending, MESSAGE_KEY, "left_semi"), days, as_of
+            )
             self.messages.upsert(
                 pending.join(messages, MESSAGE_KEY), pending.select(*MESSAGE_KEY), partitions
             )
@@ -95,4 +99,4 @@ def _reportable(asked: DataFrame, tables: PlantTables, as_of: datetime) -> DataF
         .join(tables.plants, "plant_id", "left_semi")
     )
     has_ended = shift_end("shift_date", "shift") <= moment(as_of)
-    return asked.join(since, "plant_id").where(F.expr("shift_date >= since") & has_ended).drop("since")
+    return asked.where(has_ended).join(since, "plant_id").where("shift_date >= since").drop("since")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import HOUR, MINUTE, hour_number, moment
 from shiftledger.functions.numeric import at_least_zero
-from shiftledger.operators.snapshots import FAULTY_HOUR_SECONDS, snapshot_hours, with_hour_end
+from shiftledger.operators.snapshots import FAULTY_HOUR_SECONDS, snapshot_hours
 from shiftledger.sources.schemas import HOUR_KEY
+from shiftledger.sources.workspace import cut_lineage
 
 # Coefficients are kept to this many places, which hides the order in which tasks added up.
 _COEFFICIENT_PLACES = 4
@@ -40,16 +41,17 @@ def fault_risk(line_hours: DataFrame, learn_until: datetime) -> DataFrame:
     With nothing to learn from, every risk is one half.
     """
     signals = _signals()
-    is_example, is_past = F.isnotnull("time_fltstp"), F.col("hour_end") <= moment(learn_until)
-    examples = (
+    is_past = F.col("hour_end") <= moment(learn_until)
+    examples = cut_lineage(
         snapshot_hours(line_hours, "time_fltstp", "cnt_fltstp", "time_ava", "time_run")
         .withColumn("hour_no", hour_number("hour_end"))
         .withColumns({**signals, "had_fault": F.col("time_fltstp") >= FAULTY_HOUR_SECONDS})
-        .where(is_example)
+        .where(F.isnotnull("had_fault"))
+        .select(*HOUR_KEY, "had_fault", *signals)
     )
 
     log_odds = F.lit(0.0)
-    if not with_hour_end(line_hours).where(is_example & is_past).isEmpty():
+    if not examples.where(is_past).isEmpty():
         learning = examples.where(is_past).select(
             array_to_vector(F.array(*signals)).alias("features"),
             F.col("had_fault").cast("double").alias("label"),

@@ -12,7 +12,7 @@ from shiftledger.functions.text import normal_form, prose, words
 from shiftledger.operators.timelog import log_entries, number_entries
 from shiftledger.sources.schemas import SHIFT_KEY
 
-# Words are hashed into as many slots as keep the model, one weight per slot and activity, this small.
+# The model has a weight per activity and slot of hashed words. Slots are cut to keep it this small.
 _MODEL_WEIGHTS = 1 << 19
 _LEAST_SLOTS = 16
 
@@ -28,16 +28,19 @@ def suggest_activities(time_log: DataFrame, suggest_from: date) -> DataFrame:
     comment_words = words(prose("combined_comments")).alias("words")
     teaches = (F.col("shift_date") < suggest_from) & activity.isNotNull()
 
+    key = [*SHIFT_KEY, "row_no"]
     learning = entries.where(teaches).select(activity, comment_words)
-    asked = number_entries(entries).where(~teaches).select(*SHIFT_KEY, "row_no", activity, comment_words)
-    return _classify(learning, asked).select(*SHIFT_KEY, "row_no", "activity", "predicted", "confidence")
+    asked = number_entries(entries).where(~teaches).select(*key, activity, comment_words)
+    return _classify(learning, asked).select(*key, "activity", "predicted", "confidence")
 
 
 def _classify(learning: DataFrame, asked: DataFrame) -> DataFrame:
     indexer = StringIndexer(inputCol="activity", outputCol="label").fit(learning)
     activities = indexer.labels
     if not activities:
-        return asked.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(0.0)})
+        return asked.withColumns(
+            {"predicted": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
+        )
 
     slots = max(_MODEL_WEIGHTS // len(activities), _LEAST_SLOTS)
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=slots, binary=True)

@@ -29,7 +29,9 @@ _LEAST_OPENING_SHARE = 0.25
 _KEYWORDS = 5
 
 
-def issue_themes(time_log: DataFrame, max_themes: int = 200, language: str = "english") -> DataFrame:
+def issue_themes(
+    time_log: DataFrame, max_themes: int = 200, language: str = "english"
+) -> DataFrame:
     """One row per theme, and one for the entries without any.
 
     Beside its entries and lost minutes, a theme shows the words that set it apart, and the
@@ -75,7 +77,9 @@ def issue_themes(time_log: DataFrame, max_themes: int = 200, language: str = "en
 def _recurring_terms(entries: DataFrame, count: int, language: str) -> DataFrame:
     """Each recurring word or pair without a stop word, with its ``share`` of the entries."""
     recurring = cut_lineage(
-        entries.select(F.posexplode(F.concat(word_pairs("text"), words("text"))).alias("nth", "term"))
+        entries.select(
+            F.posexplode(F.concat(word_pairs("text"), words("text"))).alias("nth", "term")
+        )
         .groupBy("term")
         .agg(F.count("*").alias("entries"), F.avg(F.expr("int(nth = 0)")).alias("opening_share"))
         .where(F.col("entries") >= max(_LEAST_SHARE * count, _LEAST_ENTRIES))

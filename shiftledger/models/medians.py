@@ -12,7 +12,7 @@ _LARGEST_RATIO = 20
 def median_ratio(ratio: Column) -> Column:
     """Aggregate: the median of a ratio, to the nearest hundredth.
 
-    Spark's exact median keeps a count per distinct value. On a fixed grid that is a small, mergeable
+    Spark's exact median keeps a count per distinct value. On a fixed grid that is a small
     histogram for a group of any size, and unlike a sketch it does not depend on row order.
     """
     bounded = F.signum(ratio) * F.least(F.abs(ratio), F.lit(_LARGEST_RATIO))

@@ -61,8 +61,12 @@ def _coefficients(counters: DataFrame) -> DataFrame:
         explained = sum(cov[k, j] * slope for j, slope in slopes.items())
         slopes[k] = F.try_divide(cov[k, size] - explained, cov[k, k])
 
-    fitted = moments.withColumns({name: F.when(is_unique, slopes[k]) for k, name in enumerate(_SLOPES)})
-    return fitted.select("line", "hours", (F.col("cnt") - _disturbance()).alias("full_hour"), *_SLOPES)
+    fitted = moments.withColumns(
+        {name: F.when(is_unique, slopes[k]) for k, name in enumerate(_SLOPES)}
+    )
+    return fitted.select(
+        "line", "hours", (F.col("cnt") - _disturbance()).alias("full_hour"), *_SLOPES
+    )
 
 
 def _disturbance() -> Column:

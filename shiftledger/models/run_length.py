@@ -18,7 +18,9 @@ _RUNS_TO_TRUST = 10
 _LEAST_MINUTES = 1.0
 
 
-def predict_run_lengths(job_runs: DataFrame, job_plan: DataFrame, learn_until: datetime) -> DataFrame:
+def predict_run_lengths(
+    job_runs: DataFrame, job_plan: DataFrame, learn_until: datetime
+) -> DataFrame:
     """Predict the runs that start from ``learn_until`` on, learning from those finished before.
 
     Plans assume that nothing stops, so running time stretches by a factor. The model is that
@@ -53,7 +55,9 @@ def predict_run_lengths(job_runs: DataFrame, job_plan: DataFrame, learn_until: d
         offsets = lookup_table(learning, [factor], offset.alias("offset"))
         learning, coming = (_corrected(rows, offsets, factor) for rows in (learning, coming))
 
-    predicted = F.greatest(F.expr("setup_minutes + running_minutes * stretch"), F.lit(_LEAST_MINUTES))
+    predicted = F.greatest(
+        F.expr("setup_minutes + running_minutes * stretch"), F.lit(_LEAST_MINUTES)
+    )
     return coming.select(
         "line",
         "job",

@@ -35,7 +35,9 @@ def speed_cells(hours: DataFrame) -> DataFrame:
     )
 
 
-def line_and_pack_effects(cells: DataFrame, direct_pack_sizes: int = DIRECT_PACK_SIZES) -> DataFrame:
+def line_and_pack_effects(
+    cells: DataFrame, direct_pack_sizes: int = DIRECT_PACK_SIZES
+) -> DataFrame:
     """Add ``fitted_speed`` and the two effects that make it up to :func:`speed_cells`."""
     cells = cut_lineage(cells)
     equations = _pack_imbalance(cells, "mean_speed")
@@ -98,7 +100,7 @@ def _solve_by_conjugate_gradients(cells: DataFrame, equations: DataFrame) -> Dat
     size, worst = state.agg(*progress).first()
     while worst > _TOLERANCE:
         moved = cells.join(state.select("pack_size", "direction"), "pack_size")
-        response = _pack_imbalance(moved, "direction").selectExpr("pack_size", "imbalance AS response")
+        response = _pack_imbalance(moved, "direction").drop("hours").toDF("pack_size", "response")
         state = cut_lineage(state.join(response, "pack_size"))
 
         step = size / state.agg(F.sum(F.expr("direction * response"))).first()[0]

@@ -50,14 +50,16 @@ def connected_components(edges: DataFrame, piece_edges: int = PIECE_EDGES) -> Da
 
 
 def _roots_within_pieces(edges: DataFrame, pieces: int, seed: int) -> DataFrame:
-    """For each piece and ``node`` in it, the ``root`` of least ``priority`` that it reaches there."""
+    """Per piece and ``node`` in it, the ``root`` of least ``priority`` that it reaches there."""
 
     # Defined here so that it travels with the task: executors need not have this package.
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:
             return
-        a, b, a_priority, b_priority = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
+        a, b, a_priority, b_priority = (
+            c.to_numpy() for c in pa.Table.from_batches(batches).columns
+        )
         priorities, first_seen, ends = np.unique(
             np.concatenate([a_priority, b_priority]), return_index=True, return_inverse=True
         )

@@ -92,12 +92,13 @@ def valid_requests(repair_requests: DataFrame) -> DataFrame:
 
 
 def winning_requests(repair_requests: DataFrame) -> DataFrame:
-    """Per requested hour, the earliest request with its settings, and the number of ``requests``."""
+    """Per requested hour, the earliest request and its settings, and the count of ``requests``."""
+    earliest = F.min(F.struct("requested_at", *_SETTINGS))
     return (
         valid_requests(repair_requests)
         .fillna(_SETTINGS)
         .groupBy(*HOUR_KEY)
-        .agg(F.min(F.struct("requested_at", *_SETTINGS)).alias("winner"), F.count("*").alias("requests"))
+        .agg(earliest.alias("winner"), F.count("*").alias("requests"))
         .select(*HOUR_KEY, "winner.*", "requests")
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.allocation import REPORT_RULE, Rule
 from shiftledger.functions.clock import MINUTE
-from shiftledger.functions.numeric import as_column, total
+from shiftledger.functions.numeric import as_column, or_zero, total
 from shiftledger.operators.runs import bottles_per_hour, is_off, run_hours, with_plan
 from shiftledger.operators.snapshots import REPORTED_TIMERS, hourly_counters
 from shiftledger.operators.warehouse import with_warehouse
@@ -45,7 +45,7 @@ def hourly_schedule(
     # The divisor is the whole hour, so minutes that no run covers dilute the rate.
     rate = F.sum(F.col("job_minutes") * bottles_per_hour()) / (60 * 60)
     setup = planned("setup_seconds")
-    setup_minutes = F.when(F.sum(setup) > 0, total(F.when(~is_off(), setup)) / MINUTE).otherwise(0.0)
+    setup_minutes = or_zero(F.when(F.sum(setup) > 0, F.sum(F.when(~is_off(), setup)))) / MINUTE
     return (
         run_hours(with_plan(job_runs, job_plan), as_of, rule)
         .groupBy(*HOUR_KEY)

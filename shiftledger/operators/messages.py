@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.functions.numeric import or_zero
+from shiftledger.functions.numeric import as_column, or_zero
 from shiftledger.functions.shifts import shift_start
 from shiftledger.functions.text import escape_html, html_row, link_events
 from shiftledger.operators.report import GRID_METRICS, grid_total, shift_columns
@@ -23,7 +23,7 @@ _BOLD_ROW = '<tr style="font-weight:bold">'
 
 
 def _as_text(value: Column | str) -> Column:
-    return F.concat_ws("", value)
+    return F.coalesce(as_column(value).cast("string"), F.lit(""))
 
 
 def _grid_rows() -> Column:

@@ -24,10 +24,15 @@ def before(window: WindowSpec) -> WindowSpec:
 
 
 def with_hour_blocks(rows: DataFrame, at: str, crowded: Column) -> DataFrame:
-    """Add a ``block`` that cuts the ``crowded`` groups at every clock hour of the timestamp ``at``."""
+    """Add a ``block`` that cuts the ``crowded`` groups at every clock hour of ``at``."""
     return rows.withColumn("block", F.when(crowded, hour_number(at)))
 
 
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows up to and including the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _block_summaries(rows: DataFrame, group: Sequence[str], *aggregates: Column) -> DataFrame:
     return rows.where(F.isnotnull("block")).groupBy(*group, "block").agg(*aggregates)
 
@@ -42,7 +47,9 @@ def running_sums(
     keys = [*group, "block"]
 
     earlier = before(Window.partitionBy(*group).orderBy("block"))
-    totals = _block_summaries(rows, group, *(F.sum(value).alias(name) for name, value in sums.items()))
+    totals = _block_summaries(
+        rows, group, *(F.sum(value).alias(name) for name, value in sums.items())
+    )
     carried = totals.select(*keys, *(F.sum(name).over(earlier).alias(f"_{name}") for name in sums))
 
     within = Window.partitionBy(*keys).orderBy(*order)
@@ -92,10 +99,8 @@ def as_of_join(
 
     marked_at = F.when(~is_event, F.col("at"))
     blocks = Window.partitionBy(*group).orderBy("block")
-    ends = _block_summaries(
-        rows, group, F.min_by("value", marked_at).alias("first"), F.max_by("value", marked_at).alias("last")
-    )
-    carried = ends.select(
+    ends = [F.min_by("value", marked_at).alias("first"), F.max_by("value", marked_at).alias("last")]
+    carried = _block_summaries(rows, group, *ends).select(
         *keys,
         F.expr("lag(last) IGNORE NULLS").over(blocks).alias("_before"),
         F.expr("lead(first) IGNORE NULLS").over(blocks).alias("_after"),
@@ -155,7 +160,7 @@ def with_streaks(hours: DataFrame, group: Sequence[str]) -> DataFrame:
 def hour_series(
     hours: DataFrame, group: Sequence[str], min_hours: int, *aggregates: Column
 ) -> DataFrame:
-    """One row per unbroken series of at least ``min_hours`` of a group, with its ends and length."""
+    """One row per unbroken series of at least ``min_hours`` of a group: its ends and length."""
     return (
         with_streaks(hours, group)
         .groupBy(*group, "streak")

@@ -80,7 +80,7 @@ def hour_cells(hours: DataFrame) -> DataFrame:
     """The report's figures for each reported hour, as whole numbers."""
     hour, off_time = F.col("hour"), F.col("off_time")
     position = F.row_number().over(Window.partitionBy(*SHIFT_KEY).orderBy("hour_end"))
-    off_net_of_break = F.when(off_time == 0, 0).otherwise(off_time - F.col("time_break").cast("long"))
+    whole_break = F.col("time_break").cast("long")
     cells = with_targets(hours).withColumns(
         {
             "hour_index": position - 1,
@@ -88,7 +88,7 @@ def hour_cells(hours: DataFrame) -> DataFrame:
             "warehouse_bottles": F.col("warehouse"),
             "filler_bottles": F.col("cnt"),
             "total_time": F.lit(60).cast("long"),
-            "off_net_of_break": off_net_of_break,
+            "off_net_of_break": F.when(off_time == 0, 0).otherwise(off_time - whole_break),
             "filler_bpm": or_zero(round_half_away("actual_rate")),
         }
     )
@@ -134,5 +134,7 @@ def shift_grid(cells: DataFrame) -> DataFrame:
     return (
         shift_columns(cells)
         .select("*", F.posexplode(F.lit(list(GRID_METRICS))).alias("row", "metric"))
-        .selectExpr(*SHIFT_KEY, "row + 1 AS row_no", "metric", *by_hour, "get(totals, row) AS total")
+        .selectExpr(
+            *SHIFT_KEY, "row + 1 AS row_no", "metric", *by_hour, "get(totals, row) AS total"
+        )
     )

@@ -28,15 +28,18 @@ def needed_for_shifts(tables: PlantTables, shifts: DataFrame) -> PlantTables:
     """
     if shifts.count() > _BROADCAST_SHIFTS:
         return tables
-    wanted = F.broadcast(shifts.select(*SHIFT_KEY))
-    touches = (
-        (F.col("line") == F.col("wanted_line"))
-        & (F.col("start_time") < shift_end("shift_date", "shift"))
-        & (match_until() >= shift_start("shift_date", "shift"))
+    windows = shifts.select(
+        F.col("line").alias("shift_line"),
+        shift_start("shift_date", "shift").alias("opens"),
+        shift_end("shift_date", "shift").alias("closes"),
     )
-    runs = tables.job_runs.join(wanted.withColumnRenamed("line", "wanted_line"), touches, "left_semi")
+    touches = F.expr("line = shift_line AND start_time < closes AND reaches >= opens")
+    runs = tables.job_runs.withColumn("reaches", match_until())
     labels = tables.print_log.withColumns(shift_holding("man_t_stamp"))
-    return tables.replaced(job_runs=runs, print_log=labels.join(wanted, SHIFT_KEY, "left_semi"))
+    return tables.replaced(
+        job_runs=runs.join(F.broadcast(windows), touches, "left_semi"),
+        print_log=labels.join(F.broadcast(shifts), SHIFT_KEY, "left_semi"),
+    )
 
 
 def cells_of_shifts(

@@ -132,7 +132,9 @@ def _per_shift(runs: DataFrame, rule: Rule) -> DataFrame:
                 "_last_hour": whole_div(F.coalesce("_finish", start + OPEN_RUN_HOURS * HOUR), HOUR),
             }
         )
-        .withColumn("_shift_no", explode_range(first_shift, whole_div(last_hour, shifts.SHIFT_HOURS)))
+        .withColumn(
+            "_shift_no", explode_range(first_shift, whole_div(last_hour, shifts.SHIFT_HOURS))
+        )
         .withColumn("_setup_length", setup_seconds() + delay * MINUTE)
         .withColumn("setup_end", add_seconds("start_time", F.col("_setup_length")))
     )

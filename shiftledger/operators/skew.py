@@ -63,5 +63,7 @@ def lookup_table(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> Da
     Grouping by the key as one struct makes this small side shuffle again.
     """
     packed = F.struct(*key).alias("_key")
-    grouped = rows.groupBy(packed).agg(*aggregates) if aggregates else rows.select(packed).distinct()
+    if not aggregates:
+        return rows.select(packed).distinct().select("_key.*")
+    grouped = rows.groupBy(packed).agg(*aggregates)
     return grouped.select("_key.*", *grouped.columns[1:])

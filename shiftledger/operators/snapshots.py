@@ -7,8 +7,8 @@ the shuffle, so afterwards the calendar bounds a line's rows, whatever its share
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.functions.clock import HOUR, MINUTE, add_seconds, nearest_hour
-from shiftledger.functions.shifts import shift_holding
+from shiftledger.functions.clock import HOUR, MINUTE, nearest_hour, starting_hour
+from shiftledger.functions.shifts import shift_of_hour
 from shiftledger.sources.schemas import HOUR_KEY, SHIFT_KEY
 
 # The timers that reports show in minutes, with the stored column of seconds behind each.
@@ -75,8 +75,7 @@ def combine_readings(readings: DataFrame) -> DataFrame:
 
 def place_readings(readings: DataFrame) -> DataFrame:
     """Hourly readings with their shift and the ``hour`` of day in which they start."""
-    start = add_seconds("hour_end", -HOUR)
-    placed = readings.withColumns({**shift_holding(start), "hour": F.hour(start)})
+    placed = readings.withColumns({**shift_of_hour("hour_end"), "hour": starting_hour("hour_end")})
     return placed.select(*SHIFT_KEY, "hour_end", "hour", *_READINGS)
 
 

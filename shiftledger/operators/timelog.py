@@ -11,7 +11,9 @@ from shiftledger.sources.schemas import COMMENT_FIELDS, LOG_LINE_PREFIX, SHIFT_K
 # Entries are shown by start time; the other columns make the order independent of row order.
 LOG_ORDER = ["starttime", "endtime", "prodid", "description", "hours", "combined_comments"]
 
-PRINTED_COLUMNS = ["prodid", "description", "duration", "start_time", "end_time", "combined_comments"]
+PRINTED_COLUMNS = [
+    "prodid", "description", "duration", "start_time", "end_time", "combined_comments"
+]
 
 _SHIFT_IDS = [f"SHIFT-{number}" for number in SHIFTS]
 

@@ -1,4 +1,4 @@
-"""Streamed results. Each call takes in what has arrived since the last one with the same ``output``.
+"""Streamed results. A call takes in what has arrived since the last one with that ``output``.
 
 To follow a feed without stopping, start the same classes with an interval.
 """
@@ -19,31 +19,41 @@ from shiftledger.streaming.reports import ShiftGrids
 from shiftledger.streaming.snapshots import BestSnapshots, SnapshotGaps, StoppageAlerts
 
 
-def stream_warehouse_hourly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_warehouse_hourly(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Hourly warehouse totals per line, kept current as labels arrive."""
     live = WarehouseHours(spark, output or new_folder(spark, "warehouse-hours"))
     return live.catch_up(table_feed(spark, data_dir, "print_log", live.folder))
 
 
-def stream_print_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_print_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each line's arriving labels, grouped into spells of steady output."""
     live = PrintSessions(spark, output or new_folder(spark, "print-sessions"))
     return live.catch_up(table_feed(spark, data_dir, "print_log", live.folder))
 
 
-def stream_snapshot_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_snapshot_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The best snapshot of each line and hour; a late real one replaces a row of zeros."""
     live = BestSnapshots(spark, output or new_folder(spark, "best-snapshots"))
     return live.catch_up(table_feed(spark, data_dir, "line_hours", live.folder))
 
 
-def stream_snapshot_gaps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_snapshot_gaps(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The outages in each line's snapshot feed that no late snapshot has filled."""
     live = SnapshotGaps(spark, output or new_folder(spark, "snapshot-gaps"))
     return live.catch_up(table_feed(spark, data_dir, "line_hours", live.folder))
 
 
-def stream_stoppage_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_stoppage_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """One alert whenever a line loses ten minutes or more to faults in consecutive hours."""
     live = StoppageAlerts(spark, output or new_folder(spark, "stoppage-alerts"))
     return live.catch_up(table_feed(spark, data_dir, "line_hours", live.folder))
@@ -58,7 +68,9 @@ def stream_refresh_shift_reports(
     return live.catch_up(table_feed(spark, data_dir, "line_hours", live.folder))
 
 
-def stream_filler_warehouse_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_filler_warehouse_match(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Filled against labelled bottles per line and shift, showing where one stream is silent."""
     live = FillerWarehouseMatch(spark, output or new_folder(spark, "filler-warehouse-match"))
     snapshots = table_feed(spark, data_dir, "line_hours", live.folder)

@@ -18,7 +18,9 @@ def schedule_attainment_rollup(
     return attainment.attainment_rollup(shift_totals(spark, source, as_of), plant_lines)
 
 
-def shift_shortfall_split(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+def shift_shortfall_split(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF
+) -> DataFrame:
     """Each shift's gap to target, split by cause."""
     return attainment.shortfall_split(shift_report_cells(spark, source, as_of))
 
@@ -44,7 +46,9 @@ def weekly_line_ranking(spark: SparkSession, source: Source, as_of: datetime = A
     return attainment.weekly_ranking(shift_totals(spark, source, as_of))
 
 
-def shift_targets_overlap(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+def shift_targets_overlap(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF
+) -> DataFrame:
     """How each shift's target changes when true overlaps replace the report's rule."""
     return attainment.targets_by_rule(open_tables(spark, source), as_of)
 

@@ -27,7 +27,9 @@ def unusual_hours(spark: SparkSession, source: Source) -> DataFrame:
     return output_regression.unusual_hours(hourly_counters(spark, source))
 
 
-def line_and_pack_effects(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+def line_and_pack_effects(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF
+) -> DataFrame:
     """How fast each line is, apart from how hard its pack sizes are."""
     tables = open_tables(spark, source)
     schedule = hourly_schedule(tables.job_runs, tables.job_plan, as_of)

@@ -21,7 +21,9 @@ def job_hour_minutes(spark: SparkSession, source: Source, as_of: datetime = AS_O
     return _job_hours(spark, source, as_of, REPORT_RULE).drop("setup_end", "setup_minutes")
 
 
-def job_hour_setup_minutes(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+def job_hour_setup_minutes(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF
+) -> DataFrame:
     """Each planned run's scheduled setup minutes in each hour, by the report's rule."""
     return _job_hours(spark, source, as_of, REPORT_RULE).drop("job_minutes", "scheduled_rate")
 
@@ -34,7 +36,9 @@ def job_hour_overlap(spark: SparkSession, source: Source, as_of: datetime = AS_O
 def job_setup_end(spark: SparkSession, source: Source) -> DataFrame:
     """The scheduled end of each run's setup in each shift, pushed back by the first break."""
     job_runs = open_tables(spark, source).job_runs
-    return runs.run_shifts(job_runs.select("line", "job", "start_time", "finish_time", "setup_time"))
+    return runs.run_shifts(
+        job_runs.select("line", "job", "start_time", "finish_time", "setup_time")
+    )
 
 
 def setup_end_all_breaks(spark: SparkSession, source: Source) -> DataFrame:

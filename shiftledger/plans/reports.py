@@ -73,7 +73,9 @@ def shift_totals(
     return report.shift_totals(shift_report_cells(spark, source, as_of, rule))
 
 
-def shift_report_sections(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+def shift_report_sections(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF
+) -> DataFrame:
     """Each line's grid and issue log as ordered rows of text, ready for any renderer."""
     tables = open_tables(spark, source)
     return messages.report_sections(

@@ -7,8 +7,11 @@ SELECT line, shift_date, shift,
     bool_and(is_24_7) AS is_24_7
 FROM (
     SELECT *, hour(hour_end - INTERVAL 1 HOUR) AS starts_at,
-        CASE WHEN starts_at IN (3, 12, 19) THEN 1200 WHEN starts_at IN (6, 10, 22) THEN 600 ELSE 0 END
-            AS allowed
+        CASE
+            WHEN starts_at IN (3, 12, 19) THEN 1200
+            WHEN starts_at IN (6, 10, 22) THEN 600
+            ELSE 0
+        END AS allowed
     FROM least_counters
     WHERE time_break IS NOT NULL
 )

@@ -1,6 +1,11 @@
 WITH neighbours AS (
     SELECT *, lag(job) OVER history AS from_job, lag(pack_size) OVER history AS from_pack
-    FROM (SELECT line, job, start_time, max(setup_time) AS setup FROM job_runs WHERE job <> 0 GROUP BY ALL)
+    FROM (
+        SELECT line, job, start_time, max(setup_time) AS setup
+        FROM job_runs
+        WHERE job <> 0
+        GROUP BY ALL
+    )
     LEFT JOIN job_plan USING (job)
     WINDOW history AS (PARTITION BY line ORDER BY start_time, job)
 )

@@ -8,7 +8,9 @@ WITH examples AS (
 )
 SELECT line, shift_date, shift, actual,
     coalesce(
-        avg(actual) FILTER (is_past) OVER (PARTITION BY line), avg(actual) FILTER (is_past) OVER (), 0
+        avg(actual) FILTER (is_past) OVER (PARTITION BY line),
+        avg(actual) FILTER (is_past) OVER (),
+        0
     ) AS baseline
 FROM examples
 QUALIFY NOT is_past

@@ -7,13 +7,15 @@ WITH entries AS MATERIALIZED (
     WHERE starttime IS NOT NULL AND endtime IS NOT NULL
 ), runs AS (
     SELECT line, start_time, run_rate * pack_size AS per_hour,
-        coalesce(finish_time, least(start_time + INTERVAL 60 HOUR, TIMESTAMP '2024-01-31')) AS end_time
+        coalesce(finish_time, least(start_time + INTERVAL 60 HOUR, TIMESTAMP '2024-01-31'))
+            AS end_time
     FROM job_runs
     JOIN job_plan USING (job)
     WHERE job <> 0 AND per_hour IS NOT NULL
 ), pairs AS (
     SELECT e.*, per_hour,
-        greatest(0, date_diff('second', greatest(began, start_time), least(ended, end_time))) AS shared
+        greatest(0, date_diff('second', greatest(began, start_time), least(ended, end_time)))
+            AS shared
     FROM entries AS e
     LEFT JOIN runs AS r ON r.line = e.line AND start_time < ended AND began < end_time
 )

@@ -2,7 +2,8 @@
 WITH used AS (
     SELECT *, date_trunc('week', shift_date)::DATE AS week_start,
         cnt_fltstp = 0 AND time_run > 0 AS is_clean,
-        hour_end - to_hours(row_number() OVER (PARTITION BY line, is_clean ORDER BY hour_end)) AS series
+        hour_end - to_hours(row_number() OVER (PARTITION BY line, is_clean ORDER BY hour_end))
+            AS series
     FROM least_counters
     WHERE cnt_fltstp + time_fltstp + time_run IS NOT NULL
 )

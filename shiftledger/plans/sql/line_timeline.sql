@@ -12,7 +12,8 @@ WITH slices AS (
             ELSE 'conflict'
         END AS state
     FROM slices AS s
-    LEFT JOIN run_spans AS r ON r.line = s.line AND start_time <= slice_start AND slice_start < end_time
+    LEFT JOIN run_spans AS r
+        ON r.line = s.line AND start_time <= slice_start AND slice_start < end_time
     GROUP BY s.line, slice_start, slice_end
 ), stretches AS (
     SELECT *,

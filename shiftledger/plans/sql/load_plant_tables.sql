@@ -6,7 +6,11 @@ WITH placed(table_name, data_date, status) AS (
     SELECT 'job_plan', NULL, 'loaded' FROM job_plan
     UNION ALL
     SELECT 'print_log', man_t_stamp::DATE,
-        CASE WHEN line IS NULL THEN 'no_line' WHEN man_t_stamp IS NULL THEN 'no_time' ELSE 'loaded' END
+        CASE
+            WHEN line IS NULL THEN 'no_line'
+            WHEN man_t_stamp IS NULL THEN 'no_time'
+            ELSE 'loaded'
+        END
     FROM print_log
     UNION ALL
     SELECT 'time_log', transdate,

@@ -6,7 +6,8 @@ WITH setups AS (
 ), moments AS (
     SELECT plant_id, start_time AS moment FROM setups
     UNION
-    SELECT plant_id, unnest(range(date_trunc('day', start_time), end_time, INTERVAL 1 DAY)) FROM setups
+    SELECT plant_id, unnest(range(date_trunc('day', start_time), end_time, INTERVAL 1 DAY))
+    FROM setups
 )
 SELECT plant_id, moment::DATE AS setup_date, count(DISTINCT line) AS peak_lines, moment AS peak_at
 FROM moments

@@ -1,7 +1,8 @@
 -- uses: break_calendar
 WITH starts AS (
     SELECT plant_id, line,
-        unnest(range(report_from::TIMESTAMP, TIMESTAMP '2024-01-31', INTERVAL 8 HOUR)) AS shift_start
+        unnest(range(report_from::TIMESTAMP, TIMESTAMP '2024-01-31', INTERVAL 8 HOUR))
+            AS shift_start
     FROM plant_lines
 )
 SELECT plant_id, line, shift_start::DATE AS shift_date, shift,

@@ -4,7 +4,8 @@ WITH setups AS (
 ), shifts AS (
     SELECT *,
         unnest(range(
-            date_trunc('day', start_time), start_time + to_minutes(2 * setup_time + 60), INTERVAL 8 HOUR
+            date_trunc('day', start_time), start_time + to_minutes(2 * setup_time + 60),
+            INTERVAL 8 HOUR
         )) AS shift_start
     FROM setups
 ), pauses AS (
@@ -21,7 +22,9 @@ WITH setups AS (
     QUALIFY epoch_us(paused_at) < epoch_us(start_time + to_minutes(setup_time)) - pause
         + sum(pause) OVER (PARTITION BY start_time, setup_time ORDER BY paused_at)
 ), delays AS (
-    SELECT start_time, setup_time, sum(pause)::BIGINT AS delay, count(*) AS met FROM pauses GROUP BY ALL
+    SELECT start_time, setup_time, sum(pause)::BIGINT AS delay, count(*) AS met
+    FROM pauses
+    GROUP BY ALL
 )
 SELECT line, job, start_time, setup_time,
     start_time + to_minutes(if(setup_time < 0, 0, setup_time)) + to_microseconds(coalesce(delay, 0))

@@ -6,7 +6,8 @@ WITH shifts AS (
     LEFT JOIN shift_report_cells USING (line, shift_date, shift)
     GROUP BY line, shift_date, shift
 )
-SELECT line, shift_date, shift, 1 AS section_no, 1 AS row_no, ['Hours'] || labels || ['Sum'] AS cells
+SELECT line, shift_date, shift, 1 AS section_no, 1 AS row_no,
+    ['Hours'] || labels || ['Sum'] AS cells
 FROM shifts
 UNION ALL
 SELECT line, shift_date, shift, 1, 5, list_resize([''], len(labels) + 2, '')

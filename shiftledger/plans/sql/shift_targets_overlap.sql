@@ -15,8 +15,9 @@ WITH schedule AS (
         END AS target
     FROM shift_report_cells
     JOIN schedule USING (line, hour_end)
-    LEFT JOIN (SELECT line, hour_end, sum(overlap_minutes) AS idle FROM off_period_hours GROUP BY ALL)
-        USING (line, hour_end)
+    LEFT JOIN (
+        SELECT line, hour_end, sum(overlap_minutes) AS idle FROM off_period_hours GROUP BY ALL
+    ) USING (line, hour_end)
 )
 SELECT line, shift_date, shift,
     coalesce(sum(scheduled_bottles), 0)::BIGINT AS scheduled_bottles,

@@ -7,7 +7,8 @@ SELECT line, count(*) AS snapshots, count(*) - count(DISTINCT hour_end) AS surpl
     count(*) FILTER (cnt < 0 OR time_stp < 0 OR time_setup < 0 OR time_break < 0) AS negative,
     count(*) FILTER (time_stp + time_setup + time_break > 3600) AS over_full,
     count(*) FILTER (
-        time_fltstp + time_infstp + time_outstp + time_safstp + time_miscstp + time_usrstp > time_stp
+        time_fltstp + time_infstp + time_outstp + time_safstp + time_miscstp + time_usrstp
+            > time_stp
     ) AS causes_exceed
 FROM stamped_snapshots
 GROUP BY line

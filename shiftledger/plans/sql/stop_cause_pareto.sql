@@ -1,6 +1,8 @@
 -- uses: least_counters
 WITH causes AS (
-    SELECT line, cause, coalesce(sum(lost), 0)::BIGINT AS seconds, coalesce(sum(n), 0)::BIGINT AS stops
+    SELECT line, cause,
+        coalesce(sum(lost), 0)::BIGINT AS seconds,
+        coalesce(sum(n), 0)::BIGINT AS stops
     FROM (
         SELECT line,
             unnest(['fltstp', 'infstp', 'miscstp', 'outstp', 'safstp', 'usrstp']) AS cause,

@@ -1,8 +1,8 @@
 -- uses: placed_prints
 WITH marked AS (
     SELECT *,
-        man_t_stamp - INTERVAL 30 MINUTE > lag(man_t_stamp) OVER (PARTITION BY line ORDER BY man_t_stamp)
-            AS after_pause
+        man_t_stamp - INTERVAL 30 MINUTE
+            > lag(man_t_stamp) OVER (PARTITION BY line ORDER BY man_t_stamp) AS after_pause
     FROM placed_prints
 )
 SELECT line, min(man_t_stamp) AS first_print, max(man_t_stamp) AS last_print, count(*) AS prints,

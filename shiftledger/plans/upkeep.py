@@ -37,7 +37,9 @@ def backfill_missing_hours(
     return repair.backfill_missing_hours(tables, _store(spark, output), as_of)
 
 
-def merge_job_run_changes(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def merge_job_run_changes(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Keep the copy of the runs current as they open, close, are corrected or are withdrawn."""
     return merge.merge_run_changes(open_tables(spark, source), _store(spark, output))
 
@@ -50,6 +52,8 @@ def restate_after_job_changes(
     return restate.restate_changed_shifts(open_tables(spark, source), totals, as_of)
 
 
-def restate_after_backfill(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+def restate_after_backfill(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF
+) -> DataFrame:
     """The shifts whose totals move when the missing hours are filled with zeros."""
     return restatement.backfill_effect(open_tables(spark, source), as_of)

@@ -12,7 +12,7 @@ _MARKS = ("is_backfilled", "last_change_id")
 
 
 class PlantStore:
-    """A folder with ``tables/<name>``, divided by day, and ``quarantine/<name>`` for refused rows."""
+    """A folder of ``tables/<name>``, divided by day, and ``quarantine/<name>`` for refused rows."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

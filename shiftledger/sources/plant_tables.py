@@ -75,7 +75,9 @@ class PlantTables:
         Raises ``SchemaError`` if a declared column is missing or has another type.
         """
         rows = self._checked(name)
-        return rows.selectExpr(*SCHEMAS[name], *(extra for extra in optional if extra in rows.columns))
+        return rows.selectExpr(
+            *SCHEMAS[name], *(extra for extra in optional if extra in rows.columns)
+        )
 
     def narrowed(self, *selections: Selection) -> "PlantTables":
         """The same tables, holding only the rows that any of the selections depends on."""

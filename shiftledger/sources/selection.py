@@ -12,7 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import moment
-from shiftledger.sources.schemas import DATA_DATE, DATED_BY, LOG_LINE_PREFIX, OPEN_RUN_HOURS, SCHEMAS
+from shiftledger.sources.schemas import (
+    DATA_DATE,
+    DATED_BY,
+    LOG_LINE_PREFIX,
+    OPEN_RUN_HOURS,
+    SCHEMAS,
+)
 
 _DAY = timedelta(days=1)
 

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftledger.operators.changes import apply_versions, change_versions, live_runs, newest_versions
+from shiftledger.operators.changes import (
+    apply_versions,
+    change_versions,
+    live_runs,
+    newest_versions,
+)
 from shiftledger.operators.runs import is_off, scheduled_rate, with_plan
 from shiftledger.operators.skew import lookup_table
 from shiftledger.sources.plant_tables import PlantTables
@@ -23,7 +28,11 @@ def current_runs(job_runs: DataFrame, job_plan: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("start_time", "job", "finish_time")).alias("run"))
         .select("line", "run.*")
     )
-    status = F.when(F.isnotnull("finish_time"), "between_jobs").when(is_off(), "off").otherwise("running")
+    status = (
+        F.when(F.isnotnull("finish_time"), "between_jobs")
+        .when(is_off(), "off")
+        .otherwise("running")
+    )
     return with_plan(latest, job_plan).select(*_RUN, status.alias("status"), scheduled_rate())
 
 
@@ -64,9 +73,8 @@ class LineStatus(LiveTable):
 
         emptied = shown.join(changed.where("is_deleted"), RUN_KEY, "left_semi").select("line")
         if not emptied.isEmpty():
-            runs, versions = (
-                rows.join(emptied, "line", "left_semi") for rows in (tables.job_runs, self.versions.read())
-            )
+            runs = tables.job_runs.join(emptied, "line", "left_semi")
+            versions = self.versions.read().join(emptied, "line", "left_semi")
             candidates = candidates.union(live_runs(apply_versions(runs, versions)).select(*_RUN))
 
         current = current_runs(candidates, tables.job_plan)

@@ -39,7 +39,9 @@ class LiveTable(ABC):
         """Follow a feed until it is dry or, given an interval such as ``"5 minutes"``, for good."""
         is_fresh_start = not Folder(self._spark, self.folder).exists("checkpoint")
         if is_fresh_start and any(table.has_batch(0) for table in self._tables):
-            raise RuntimeError(f"{self.folder} holds results but has lost their stream's checkpoint")
+            raise RuntimeError(
+                f"{self.folder} holds results but has lost their stream's checkpoint"
+            )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(feed)

@@ -15,11 +15,9 @@ _HOUR_COUNTS = [f"cnt_{position}" for position in range(SHIFT_HOURS)]
 
 def counts_feed(snapshots: DataFrame, labels: DataFrame) -> DataFrame:
     """Both streams as one, which spares them from waiting for each other."""
-    filled = snapshots.select(
-        "line", snapshot_hour_number("t_stamp").alias("hour_no"), "cnt", F.lit(False).alias("is_label")
-    )
+    filled = snapshots.select("line", snapshot_hour_number("t_stamp").alias("hour_no"), "cnt")
     labelled = placed_prints(labels).select(
-        "line", hour_number("man_t_stamp").alias("hour_no"), "erp_quantity", F.lit(True).alias("is_label")
+        "line", hour_number("man_t_stamp").alias("hour_no"), "erp_quantity", F.lit(1).alias("label")
     )
     return filled.unionByName(labelled, allowMissingColumns=True)
 
@@ -40,12 +38,15 @@ class FillerWarehouseMatch(LiveTable):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         position = f"int(hour_no % {SHIFT_HOURS})"
+        by_hour = [
+            f"if({position} = {nth}, cnt, NULL) AS {name}" for nth, name in enumerate(_HOUR_COUNTS)
+        ]
         hours = (
             batch.groupBy("line", "hour_no")
             .agg(
-                F.bool_or(~F.col("is_label")).alias("has_snapshot"),
+                F.bool_or(F.isnull("label")).alias("has_snapshot"),
                 F.min("cnt").alias("cnt"),
-                F.count_if("is_label").alias("prints"),
+                F.count("label").alias("prints"),
                 F.sum("erp_quantity").alias("labelled"),
             )
             .withColumns(shift_of_hour(end_of_hour("hour_no")))
@@ -54,13 +55,14 @@ class FillerWarehouseMatch(LiveTable):
                 "prints",
                 "labelled",
                 f"shiftleft(int(has_snapshot), {position}) AS hour_mask",
-                *(f"if({position} = {nth}, cnt, NULL) AS {name}" for nth, name in enumerate(_HOUR_COUNTS)),
+                *by_hour,
             )
         )
         self.shifts.merge(hours, self._judge, batch_id=batch_id)
 
     def read(self) -> DataFrame:
-        return self.shifts.read().select(*SHIFT_KEY, "hours", "prints", "filled", "labelled", "status")
+        figures = ["hours", "prints", "filled", "labelled", "status"]
+        return self.shifts.read().select(*SHIFT_KEY, *figures)
 
     def _judge(self, parts: DataFrame) -> DataFrame:
         filled = F.col("filled")

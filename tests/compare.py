@@ -19,7 +19,8 @@ def run_sql(name: str, data_dir: str, **stand_ins: pa.Table) -> pa.Table:
             if table in stand_ins:
                 database.register(table, stand_ins[table].select(list(SCHEMAS[table])))
             else:
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
+                files = path / "*.parquet" if path.is_dir() else path
+                database.read_parquet(str(files)).to_view(table)
         return database.sql(sql.statement(name)).to_arrow_table()
 
 

@@ -18,5 +18,6 @@ def stopped_before_commit(table: str, number: int):
             raise RuntimeError("power cut")
         create_text(folder, name, text)
 
-    with patch.object(Folder, "create_text", create_or_die), pytest.raises(Exception, match="power cut"):
-        yield
+    with patch.object(Folder, "create_text", create_or_die):
+        with pytest.raises(Exception, match="power cut"):
+            yield

@@ -14,7 +14,9 @@ _LINES = ["8", "8", "8", "1", "08", "9 ", "", "<é>8"]
 # The night on which New York's clocks skip an hour, and the days around two week boundaries.
 _DAYS = [date(2023, 3, 12), *(date(2024, 1, day) for day in (21, 22, 25, 28, 29, 30, 30, 31))]
 
-_DESCRIPTIONS = ["Packer jam", " packer JAM ", "Changeover", "Étiquette", "ÉTIQUETTE", "a<b", " ", "\t"]
+_DESCRIPTIONS = [
+    "Packer jam", " packer JAM ", "Changeover", "Étiquette", "ÉTIQUETTE", "a<b", " ", "\t"
+]
 _PHRASES = ["Jam. ", "jam.", "<b>x</b> & \"y\" 'z'", "第9号 ⚠️", "$1 \\", "\n", "", "7", "😀", "￮"]
 
 
@@ -38,7 +40,9 @@ def _snapshot(dice: _Dice) -> dict:
     stamp = dice.stamp()
     values = [0, 0, 0, 30, 90, 251, 600, 1200, 2400, 3600, -30]
     row = {name: dice.maybe(dice.choice(values), 0.03) for name in SCHEMAS["line_hours"]}
-    row.update(cnt=dice.maybe(dice.randrange(-200, 9000)), sch_rate=dice.maybe(dice.choice([0, 99.9])))
+    row.update(
+        cnt=dice.maybe(dice.randrange(-200, 9000)), sch_rate=dice.maybe(dice.choice([0, 99.9]))
+    )
     if dice.random() < 0.1:
         row = dict.fromkeys(row, 0)
     elif stamp.day == 29:
@@ -59,7 +63,9 @@ def _run_values(dice: _Dice, start: datetime) -> dict:
 def _run(dice: _Dice) -> dict:
     start = dice.stamp()
     job = dice.choice([0, *dice.choices(range(1, 30), k=4)])
-    return {"job": job, "line": dice.choice(_LINES), "start_time": start, **_run_values(dice, start)}
+    return {
+        "job": job, "line": dice.choice(_LINES), "start_time": start, **_run_values(dice, start)
+    }
 
 
 def _plan(dice: _Dice, job: int) -> dict:
@@ -72,7 +78,9 @@ def _plan(dice: _Dice, job: int) -> dict:
 
 
 def _comment(dice: _Dice) -> str:
-    links = [EVENT_URL + digits for digits in (f"{dice.randrange(900)} ", "007", "", "9" * 18, "1" * 19)]
+    links = [
+        EVENT_URL + digits for digits in (f"{dice.randrange(900)} ", "007", "", "9" * 18, "1" * 19)
+    ]
     return "".join(dice.choices(_PHRASES + links, k=dice.randrange(3)))
 
 
@@ -83,7 +91,9 @@ def _entry(dice: _Dice) -> dict:
         "description": dice.choice(_DESCRIPTIONS),
         "hours": dice.choice([-0.125, 0, 0.004, 0.125, 0.33, 2]),
         "starttime": start,
-        "endtime": dice.choice([start, start + 900, start + 40000, (start + 40000) % 86400, -90000]),
+        "endtime": dice.choice(
+            [start, start + 900, start + 40000, (start + 40000) % 86400, -90000]
+        ),
         "lineid": dice.choice("LLLLLLLLl") + dice.choice(_LINES),
         "transdate": dice.choice(_DAYS),
         "shiftid": dice.choice([*3 * ["SHIFT-1", "SHIFT-2", "SHIFT-3"], "Shift-2"]),

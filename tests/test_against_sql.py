@@ -32,7 +32,9 @@ def test_query_matches_its_sql(spark, request, folder, name):
     ],
 )
 @pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
-def test_splitting_crowded_keys_changes_nothing(spark, request, settings, folder, name, rows_per_task):
+def test_splitting_crowded_keys_changes_nothing(
+    spark, request, settings, folder, name, rows_per_task
+):
     settings({TASK_ROWS_SETTING: str(rows_per_task)})
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(QUERIES[name](spark, data_dir), run_sql(name, data_dir))

@@ -105,7 +105,9 @@ def test_setup_through_all_breaks_agrees_with_counting_minutes(spark):
         run(job, at("00:00") + timedelta(minutes=5 * dice.randrange(288)), None, setup_time=minutes)
         for job, minutes in enumerate(dice.choices([5, 10, 30, 135, 1350, 4000], k=400), start=1)
     ]
-    found = records(runs.setup_end_all_breaks(frame(spark, *rows)), "job", "setup_end", "breaks_met")
+    found = records(
+        runs.setup_end_all_breaks(frame(spark, *rows)), "job", "setup_end", "breaks_met"
+    )
     assert found == [
         (row["job"], *work_minute_by_minute(row["start_time"], row["setup_time"])) for row in rows
     ]
@@ -147,7 +149,8 @@ def test_an_hour_long_break_has_no_rate_and_the_last_second_of_a_day_counts(spar
     )
     assert records(hours.hourly_performance(spark, folder), "actual_rate") == [(None,)]
     cells = reports.shift_report_cells(spark, folder)
-    assert records(cells, "shift", "label", "filler_bpm", "warehouse_bottles") == [(3, "23-24", 0, 7)]
+    found = records(cells, "shift", "label", "filler_bpm", "warehouse_bottles")
+    assert found == [(3, "23-24", 0, 7)]
 
 
 def test_a_missing_hour_closes_the_grid_up_without_moving_off_time(spark, make_tables):

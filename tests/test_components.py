@@ -25,7 +25,9 @@ def groups_by_search(edges):
         smaller, larger = sorted((group_of[a], group_of[b]), key=len)
         larger |= smaller
         group_of.update(dict.fromkeys(smaller, larger))
-    return {frozenset(group) for group in {id(group): group for group in group_of.values()}.values()}
+    return {
+        frozenset(group) for group in {id(group): group for group in group_of.values()}.values()
+    }
 
 
 @pytest.mark.parametrize("make_edges", [long_chain, star_and_scatter])

@@ -56,8 +56,9 @@ def test_a_load_writes_nothing_if_any_schema_is_wrong(spark, tables, tmp_path):
 
 
 def test_reports_from_the_store_reflect_its_repairs_and_changes(spark, messy_dir, tables, output):
-    for job in (upkeep.load_plant_tables, upkeep.backfill_missing_hours, upkeep.merge_job_run_changes):
-        job(spark, tables, output)
+    upkeep.load_plant_tables(spark, tables, output)
+    upkeep.backfill_missing_hours(spark, tables, output)
+    upkeep.merge_job_run_changes(spark, tables, output)
     stored = PlantStore(spark, output).over(tables)
     assert quality.missing_hours(spark, stored).isEmpty()
 
@@ -92,7 +93,9 @@ def test_a_repeated_backfill_adds_nothing_and_keeps_its_marks(spark, messy_dir,
     for _ in range(2):
         repaired = upkeep.backfill_missing_hours(spark, tables, output)
         assert_same_rows(repaired, expected)
-    assert_same_rows(upkeep.backfill_missing_hours(spark, tables.replaced(line_hours=repaired)), expected)
+    assert_same_rows(
+        upkeep.backfill_missing_hours(spark, tables.replaced(line_hours=repaired)), expected
+    )
 
 
 def test_changes_can_be_merged_newest_first_and_more_than_once(spark, messy_dir, tables, output):
@@ -102,7 +105,9 @@ def test_changes_can_be_merged_newest_first_and_more_than_once(spark, messy_dir,
 
     for delivery in ("change_id >= 60", "change_id BETWEEN 20 AND 70", "change_id < 30"):
         changes = tables.job_run_changes.where(delivery)
-        merged = upkeep.merge_job_run_changes(spark, tables.replaced(job_run_changes=changes), output)
+        merged = upkeep.merge_job_run_changes(
+            spark, tables.replaced(job_run_changes=changes), output
+        )
     assert_same_rows(merged, run_sql("merge_job_run_changes", messy_dir))
 
 
@@ -111,7 +116,8 @@ def test_restating_after_changes_equals_reporting_everything_again(spark, reques
     data_dir = request.getfixturevalue(folder)
     merged = run_sql("merge_job_run_changes", data_dir)
     figures = ["hours", "scheduled_bottles", "scheduled_setup", "off_time"]
-    old, new = totals_by_shift(data_dir, figures), totals_by_shift(data_dir, figures, job_runs=merged)
+    old = totals_by_shift(data_dir, figures)
+    new = totals_by_shift(data_dir, figures, job_runs=merged)
     absent = (None,) * len(figures)
     expected = [
         (*key, "added" if key not in old else "removed" if key not in new else "changed")

@@ -41,7 +41,9 @@ def test_regression_and_unusual_hours_agree_with_numpy(spark, data_dir):
         assert fits.loc[line].tolist() == pytest.approx([used.sum(), *best, rmse], rel=1e-8)
         unusual += [(line, *row) for row in zip(hours.hour_end, errors / rmse) if abs(row[1]) > 3]
 
-    found = records(predictions.unusual_hours(spark, data_dir), "line", "hour_end", "score", "direction")
+    found = records(
+        predictions.unusual_hours(spark, data_dir), "line", "hour_end", "score", "direction"
+    )
     assert found == [
         (line, hour, pytest.approx(score), "low" if score < 0 else "high")
         for line, hour, score in sorted(unusual)
@@ -87,14 +89,18 @@ def test_line_and_pack_effects_are_the_least_squares_fit(spark, data_dir):
 def test_both_solvers_handle_lines_that_share_no_pack_size(spark, direct_pack_sizes):
     dice = random.Random(2)
     packs = {"a": [1, 2], "b": [2, 3], "c": [1, 2, 3, 4], "d": [5, 6], "e": [5, 6], "f": [7]}
-    rows = [(line, size, dice.randint(1, 90), dice.random()) for line in packs for size in packs[line]]
+    rows = [
+        (line, size, dice.randint(1, 90), dice.random()) for line in packs for size in packs[line]
+    ]
     cells = spark.createDataFrame(rows, "line string, pack_size int, hours long, mean_speed double")
     assert_least_squares(pandas(speed_effects.line_and_pack_effects(cells, direct_pack_sizes)))
 
 
 def test_the_forecast_beats_each_lines_mean(spark, sample_dir):
     shifts = pandas(predictions.shift_output_forecast(spark, sample_dir))
-    error, baseline_error = ((shifts[c] - shifts.actual).abs().mean() for c in ("predicted", "baseline"))
+    error, baseline_error = (
+        (shifts[c] - shifts.actual).abs().mean() for c in ("predicted", "baseline")
+    )
     assert len(shifts) > 200 and error < 0.8 * baseline_error
 
 
@@ -107,7 +113,8 @@ def test_fault_risk_ranks_hours_well_and_is_calibrated(spark, sample_dir):
 
 def test_run_lengths_beat_the_plan(spark, sample_dir):
     runs = pandas(predictions.run_length_model(spark, sample_dir)).dropna()
-    errors = runs[["predicted_minutes", "planned_minutes"]].sub(runs.actual_minutes, axis=0).abs().mean()
+    estimates = runs[["predicted_minutes", "planned_minutes"]]
+    errors = estimates.sub(runs.actual_minutes, axis=0).abs().mean()
     assert len(runs) > 300 and errors.predicted_minutes < 0.75 * errors.planned_minutes
 
 
@@ -122,10 +129,16 @@ def test_suggested_activities_are_mostly_the_logged_ones(spark, sample_dir):
         ("shift_output_forecast", "forecast_shifts", "predicted BETWEEN 0 AND 1e9"),
         ("fault_risk_next_hour", "scored_hours", "risk BETWEEN 0 AND 1"),
         ("run_length_model", "predicted_runs", "predicted_minutes BETWEEN 1 AND 1e6"),
-        ("issue_category_model", "entries_to_classify", "predicted <> '' AND confidence BETWEEN 0 AND 1"),
+        (
+            "issue_category_model",
+            "entries_to_classify",
+            "predicted <> '' AND confidence BETWEEN 0 AND 1",
+        ),
     ],
 )
-def test_models_give_a_valid_answer_for_exactly_the_rows_due(spark, data_dir, name, statement, is_valid):
+def test_models_give_a_valid_answer_for_exactly_the_rows_due(
+    spark, data_dir, name, statement, is_valid
+):
     expected = run_sql(statement, data_dir)
     answered = getattr(predictions, name)(spark, data_dir).where(is_valid)
     assert_same_rows(answered.select(expected.column_names), expected)
@@ -150,7 +163,8 @@ def test_models_give_a_valid_answer_for_exactly_the_rows_due(spark, data_dir, na
         (
             "run_length_model",
             "job_runs",
-            {"finish_time": "if(start_time < '2024-01-24', finish_time, NULL)", "active_time": "0L"},
+            {"finish_time": "if(start_time < '2024-01-24', finish_time, NULL)"}
+            | {"active_time": "0L"},
             "predicted_minutes",
         ),
         (
@@ -195,7 +209,8 @@ def test_models_cope_with_a_history_of_one_outcome(spark, make_tables, fault_sec
         line_hours=hourly_snapshots(at("23:00", day=15), 3, time_fltstp=fault_seconds),
         time_log=[entry(description="Jam"), entry(problemdetails="第9号")],
     )
-    assert records(predictions.fault_risk_next_hour(spark, folder), "risk") == [(fault_seconds > 0,)]
+    risks = predictions.fault_risk_next_hour(spark, folder)
+    assert records(risks, "risk") == [(fault_seconds > 0,)]
     assert records(predictions.issue_category_model(spark, folder), "predicted") == [("jam",)]
 
 

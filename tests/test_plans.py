@@ -46,8 +46,10 @@ def test_the_hourly_report_shuffles_each_input_once(spark, messy_dir, plan_of):
 
 def test_a_selection_reaches_the_file_scans(spark, messy_dir, plan_of):
     plan = plan_of(hours.selected_line_performance(spark, messy_dir))
-    for condition in ("GreaterThanOrEqual(t_stamp", "LessThanOrEqual(man_t_stamp", "Or(GreaterThan"):
-        assert condition in plan
+    for column in ("t_stamp", "man_t_stamp", "finish_time"):
+        assert f"GreaterThanOrEqual({column}" in plan
+    for column in ("t_stamp", "man_t_stamp", "start_time"):
+        assert f"LessThanOrEqual({column}" in plan
     assert plan.count("StringEndsWith(line,8)") == 3
     assert "time_fltstp" not in plan
 
@@ -68,10 +70,11 @@ def test_a_mass_of_copies_is_split_over_tasks_in_joins(spark, messy_dir, setting
         }
     )
     tables = PlantTables.from_parquet(spark, messy_dir)
-    copies = spark.range(200_000, numPartitions=8).selectExpr(
-        "5L", "'8'", "TIMESTAMP_NTZ '2024-01-30 08:10'", "TIMESTAMP_NTZ '2024-01-30 08:20'", "0", "id % 2"
+    span = [f"TIMESTAMP_NTZ '2024-01-30 {clock}'" for clock in ("08:10", "08:20")]
+    copies = spark.range(200_000, numPartitions=8).selectExpr("5L", "'8'", *span, "0", "id % 2")
+    result = production.job_hour_minutes(
+        spark, tables.replaced(job_runs=tables.job_runs.union(copies))
     )
-    result = production.job_hour_minutes(spark, tables.replaced(job_runs=tables.job_runs.union(copies)))
     assert len(result.toArrow()) > 200_000
     assert plan_of(result).count("SortMergeJoin(skew=true)") == 2
 

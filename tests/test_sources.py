@@ -32,7 +32,8 @@ def test_a_report_stops_on_a_missing_column_or_wrong_type(spark, messy_dir, dama
 
 def test_tables_can_come_from_the_catalog_with_other_case_and_further_columns(spark, messy_dir):
     labels = PlantTables.from_parquet(spark, messy_dir).print_log
-    labels.withColumnRenamed("line", "Line").withColumn("printer", F.lit(3)).createTempView("print_log")
+    labels = labels.withColumnRenamed("line", "Line").withColumn("printer", F.lit(3))
+    labels.createTempView("print_log")
     try:
         result = hours.warehouse_hourly(spark, PlantTables.from_catalog(spark))
         assert_same_rows(result, run_sql("warehouse_hourly", messy_dir))
@@ -98,7 +99,9 @@ def test_reporting_some_dates_and_lines_equals_picking_them_from_all(spark, mess
 def test_off_time_can_be_limited_to_stamps_and_lines(spark, messy_dir):
     snapshots = sorted(read_rows(messy_dir, "line_hours"), key=lambda row: row["t_stamp"])
     first, last = snapshots[400]["t_stamp"], snapshots[1200]["t_stamp"]
-    within = arrow_table("line_hours", [row for row in snapshots if first <= row["t_stamp"] <= last])
+    within = arrow_table(
+        "line_hours", [row for row in snapshots if first <= row["t_stamp"] <= last]
+    )
 
     result = hours.off_time_by_line(spark, messy_dir, ["8", "1"], first, last)
     assert result.columns[1:3] == ["line_8", "line_1"]

@@ -13,7 +13,9 @@ from tests.compare import records
 @pytest.fixture
 def rows(spark):
     def make(*values):
-        return spark.sql(f"SELECT * FROM VALUES {', '.join(map(str, values))} AS t(part, key, amount)")
+        return spark.sql(
+            f"SELECT * FROM VALUES {', '.join(map(str, values))} AS t(part, key, amount)"
+        )
 
     return make
 

@@ -95,7 +95,9 @@ def test_results_without_their_checkpoint_are_not_continued(spark, site, tmp_pat
 def test_a_running_stream_picks_up_new_files(spark, site):
     totals = WarehouseHours(spark, site.output)
     site.deliver(print_log=[label(at("08:10"), 5)])
-    query = totals.start(file_feed(spark, f"{site.input}/print_log.parquet", "print_log"), "1 second")
+    query = totals.start(
+        file_feed(spark, f"{site.input}/print_log.parquet", "print_log"), "1 second"
+    )
     try:
         query.processAllAvailable()
         site.deliver(print_log=[label(at("08:20"), 7)])
@@ -107,7 +109,8 @@ def test_a_running_stream_picks_up_new_files(spark, site):
 
 def test_a_late_label_joins_two_sessions_across_midnight(site):
     query, after_midnight = live.stream_print_sessions, at("00:40", day=1)
-    assert site.catch_up(query, print_log=[label(at("23:40"), 1), label(after_midnight, 2)]).count() == 2
+    apart = site.catch_up(query, print_log=[label(at("23:40"), 1), label(after_midnight, 2)])
+    assert apart.count() == 2
     joined = site.catch_up(query, print_log=[label(at("00:10", day=1), None)])
     assert records(joined) == [("8", at("23:40"), after_midnight, 3, 3)]
 
@@ -162,7 +165,9 @@ def test_only_touched_grids_are_refreshed_and_with_current_labels(site):
 def test_deleting_the_current_run_brings_back_the_one_before(site):
     def board(op, change_id, row):
         changes = [{**row, "op": op, "change_id": change_id}]
-        return records(site.catch_up(live.stream_line_status, job_run_changes=changes), "job", "status")
+        return records(
+            site.catch_up(live.stream_line_status, job_run_changes=changes), "job", "status"
+        )
 
     first, second = run(1, at("08:00"), None), run(0, at("08:00", day=3), None)
     site.deliver(job_runs=[first])

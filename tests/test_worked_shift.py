@@ -146,7 +146,9 @@ def test_line_pages_show_exactly_the_report_sections(spark, messy_dir):
         cells[-1] = re.sub(re.escape(EVENT_URL) + r"(?=\d{1,18}(?!\d))", "Event = ", cells[-1])
         tables.setdefault(tuple(key), {}).setdefault(section_no, []).append(cells)
 
-    pages = records(reports.line_report_pages(spark, messy_dir), "line", "shift_date", "shift", "html")
+    pages = records(
+        reports.line_report_pages(spark, messy_dir), "line", "shift_date", "shift", "html"
+    )
     assert len(pages) == len(tables)
     for *key, html in pages:
         page = Reader(html)
