@@ -1,4 +1,4 @@
-"""The Spark session used by the command line.
+"""A Spark session with settings that suit this library.
 
 The library itself never changes a session's settings; any session will do.
 """
@@ -7,16 +7,29 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from shiftledger.sources.workspace import is_local
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when a later step then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every expression triples the time to build a plan.
+    # One report generates more classes than the default cache holds, so every batch of a stream
+    # would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every expression slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# On one machine tables are small: keep all cores busy, and list folders without starting a job.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -24,5 +37,5 @@ def build_session(
     """Start a session, or join the running one. Without ``master`` the launcher's is used."""
     builder = SparkSession.builder.appName("shiftledger")
     if master:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()

@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 _SETTING = "spark.checkpoint.dir"
 
 
+def is_local(master: str) -> bool:
+    """Whether a master address runs everything in one process."""
+    return master == "local" or master.startswith("local[")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
@@ -16,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(context.master):
             raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shiftledger-")
     if context.getCheckpointDir() is None:
