@@ -88,7 +88,10 @@ def trailing_day(cells: DataFrame) -> DataFrame:
 def worst_shifts(
     totals: DataFrame, plant_lines: DataFrame, time_log: DataFrame, count: int = 3
 ) -> DataFrame:
-    """The shifts furthest below target per plant and week, each with its longest logged issue."""
+    """The shifts furthest below target per plant and week, each with its longest logged issue.
+
+    Spark applies the cut-off within every task before the shuffle, so a large plant is not sorted.
+    """
     by_shortfall = Window.partitionBy("plant_id", "week_start").orderBy(
         F.desc("shortfall"), "shift_date", "shift", "line"
     )

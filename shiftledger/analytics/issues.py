@@ -73,7 +73,10 @@ def log_coverage(line_hours: DataFrame, time_log: DataFrame) -> DataFrame:
 
 
 def issue_pareto(time_log: DataFrame, plant_lines: DataFrame, major_percent: int = 80) -> DataFrame:
-    """Each plant's activities ranked by logged minutes, marking the few that make up most."""
+    """Each plant's activities ranked by logged minutes, marking the few that make up most.
+
+    Entries are added up before they are ranked, so a window holds one row per activity.
+    """
     ranked = Window.partitionBy("plant_id").orderBy(F.desc("minutes"), "activity")
     so_far, all_minutes = (
         F.sum("minutes").over(w) for w in (ranked, Window.partitionBy("plant_id"))
@@ -207,7 +210,8 @@ def association_rules(
 ) -> DataFrame:
     """Rules saying which activities tend to be logged in the same shift on the same line.
 
-    A rule must hold in ``min_support`` of all logged shifts, and in at least two of them.
+    A rule must hold in ``min_support`` of all logged shifts, and in at least two of them. A
+    basket holds each activity once, so it stays short however many entries its shift has.
     """
     baskets = cut_lineage(
         log_entries(time_log)

@@ -15,7 +15,7 @@ from shiftledger.operators.timelog import shift_time_log
 from shiftledger.sources.plant_tables import PlantTables
 from shiftledger.sources.schemas import MESSAGE_KEY
 from shiftledger.sources.selection import Selection
-from shiftledger.sources.stored_table import StoredTable, days_of
+from shiftledger.sources.stored_table import Partition, StoredTable, days_of
 from shiftledger.sources.workspace import cut_lineage
 
 
@@ -44,7 +44,7 @@ class Outbox:
         if shift is not None:
             scope = scope.where(F.col("shift") == shift)
         partitions = self.messages.partitions_of(scope)
-        self.messages.replace(partitions, self._render(tables, scope, days_of(partitions), as_of))
+        self.messages.replace(partitions, self._render(tables, scope, partitions, as_of))
         return self.messages.read(partitions)
 
     def answer_firings(
@@ -63,13 +63,10 @@ class Outbox:
 
         partitions = self.messages.partitions_of(pending)
         if partitions or not self.messages.exists():
-            days = days_of(partitions)
-            due = due_shifts(
-                tables.plant_lines, as_of, min(days, default=None), max(days, default=None)
-            )
-            messages = self._render(
-                tables, due.join(pending, MESSAGE_KEY, "left_semi"), days, as_of
-            )
+            first, last = (pick(days_of(partitions), default=None) for pick in (min, max))
+            due = due_shifts(tables.plant_lines, as_of, first, last)
+            scope = due.join(pending, MESSAGE_KEY, "left_semi")
+            messages = self._render(tables, scope, partitions, as_of)
             self.messages.upsert(
                 pending.join(messages, MESSAGE_KEY), pending.select(*MESSAGE_KEY), partitions
             )
@@ -83,10 +80,11 @@ class Outbox:
         return self._firings.read()
 
     def _render(
-        self, tables: PlantTables, scope: DataFrame, days: set[date], as_of: datetime
+        self, tables: PlantTables, scope: DataFrame, partitions: set[Partition], as_of: datetime
     ) -> DataFrame:
-        """The messages of ``scope``, reading only its ``days`` of the source tables."""
-        tables = tables.narrowed(*Selection.covering(days))
+        """The messages of ``scope``, reading the source tables for its shifts only."""
+        shifts = [(date.fromisoformat(day), int(shift)) for day, shift in partitions]
+        tables = tables.narrowed(*Selection.covering_shifts(shifts))
         cells, log = report_cells(tables, as_of), shift_time_log(tables.time_log)
         return report_messages(line_pages(scope, cells, log, self._event_url), tables.plants)
 

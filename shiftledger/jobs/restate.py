@@ -33,7 +33,7 @@ def restate_changed_shifts(tables: PlantTables, totals: StoredTable, as_of: date
     touched = cut_lineage(restatement.touched_shifts(runs, changes))
     partitions = totals.partitions_of(touched)
     days = tables.replaced(job_runs=merged_runs(runs, changes)).narrowed(
-        *Selection.covering(days_of(partitions))
+        *Selection.covering_days(days_of(partitions))
     )
     current = restatement.needed_for_shifts(days, touched)
     cells = restatement.cells_of_shifts(current, hourly_counters(days.line_hours), touched, as_of)

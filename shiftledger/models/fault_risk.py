@@ -18,7 +18,10 @@ _COEFFICIENT_PLACES = 4
 
 
 def _signals() -> dict[str, Column]:
-    """What a line's earlier hours say: faults come in spells, and some lines have more."""
+    """What a line's earlier hours say: faults come in spells, and some lines have more.
+
+    The windows run over one row per line and hour, so the calendar bounds them.
+    """
     history = Window.partitionBy("line").orderBy("hour_no")
 
     def mean(counter: str, hours: int | None) -> Column:

@@ -40,6 +40,7 @@ def forecast_output(shifts: DataFrame, forecast_from: date) -> DataFrame:
     The forecast starts from the line's median shift, scaled by the weekly pattern of all lines that
     do, or do not, work round the clock. It then moves toward the line's own median for that shift
     of the week as weeks accumulate. ``baseline``, the line's plain mean, is there for comparison.
+    The windows hold three rows per line and day.
     """
     is_past = F.col("shift_date") < forecast_from
     known, line = F.col("known"), Window.partitionBy("line")

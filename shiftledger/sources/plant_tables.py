@@ -6,6 +6,7 @@ from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from shiftledger.sources.schemas import DATA_DATE, SCHEMAS, check_schema
 from shiftledger.sources.selection import Selection
@@ -16,6 +17,19 @@ def parquet_path(folder: str, table: str) -> str:
     return f"{str(folder).rstrip('/')}/{table}.parquet"
 
 
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    rows = spark.read.parquet(path)
+    if spark.conf.get("spark.sql.parquet.inferTimestampNTZ.enabled").lower() == "true":
+        return rows
+
+    # Such a session takes every stored time for a zoned one, so it has to be told otherwise.
+    fields = [
+        StructField(field.name, TimestampNTZType()) if field.dataType == TimestampType() else field
+        for field in rows.schema
+    ]
+    return spark.read.schema(StructType(fields)).parquet(path)
+
+
 def _table_property(name: str) -> property:
     return property(lambda self: self.table(name), doc=f"The {name} table.")
 
@@ -42,7 +56,7 @@ class PlantTables:
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "PlantTables":
         """Tables stored as ``<folder>/<table>.parquet``."""
-        return cls(lambda name: spark.read.parquet(parquet_path(folder, name)))
+        return cls(lambda name: _read_parquet(spark, parquet_path(folder, name)))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str | None = None) -> "PlantTables":

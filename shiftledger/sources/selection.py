@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 from functools import reduce
 from heapq import nlargest
-from itertools import pairwise
 from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import moment
+from shiftledger.functions.shifts import SHIFT_HOURS, SHIFTS
 from shiftledger.sources.schemas import (
     DATA_DATE,
     DATED_BY,
@@ -21,8 +21,9 @@ from shiftledger.sources.schemas import (
 )
 
 _DAY = timedelta(days=1)
+_SHIFT = timedelta(hours=SHIFT_HOURS)
 
-# More date ranges than this in one filter would cost more to plan and test than they save.
+# More ranges than this in one filter would cost more to plan and test than they save.
 _MOST_RANGES = 16
 
 # A snapshot describes the hour that ends up to this long before or after its stamp.
@@ -54,14 +55,20 @@ class Selection:
         )
 
     @classmethod
-    def covering(cls, days: Iterable[date]) -> list["Selection"]:
-        """A few date ranges that hold the given days and skip the longest stretches between."""
-        days = sorted(set(days))
-        jumps = [(day, following) for day, following in pairwise(days) if following - day > _DAY]
-        skipped = sorted(nlargest(_MOST_RANGES - 1, jumps, key=lambda jump: jump[1] - jump[0]))
-        firsts = days[:1] + [following for _, following in skipped]
-        lasts = [day for day, _ in skipped] + days[-1:]
-        return [cls.of_dates(first, last) for first, last in zip(firsts, lasts, strict=True)]
+    def covering_days(cls, days: Iterable[date]) -> list["Selection"]:
+        """A few ranges that hold all shifts of the given days."""
+        return cls.covering_shifts((day, shift) for day in days for shift in SHIFTS)
+
+    @classmethod
+    def covering_shifts(cls, shifts: Iterable[tuple[date, int]]) -> list["Selection"]:
+        """A few ranges that hold the given shifts and skip the longest stretches between them."""
+        starts = sorted({datetime.combine(day, time()) + (nth - 1) * _SHIFT for day, nth in shifts})
+        ends = [start + _SHIFT for start in starts]
+        pauses = [(end, resume) for end, resume in zip(ends, starts[1:]) if end < resume]
+        skipped = sorted(nlargest(_MOST_RANGES - 1, pauses, key=lambda pause: pause[1] - pause[0]))
+        range_starts = starts[:1] + [resume for _, resume in skipped]
+        range_ends = [end for end, _ in skipped] + ends[-1:]
+        return list(map(cls, range_starts, range_ends))
 
     @classmethod
     def around(cls, first_stamp: datetime | None, last_stamp: datetime | None) -> "Selection":

@@ -141,10 +141,14 @@ class StoredTable:
     def superseded_folders(self) -> list[str]:
         """Folders of past writes that the table no longer uses, for a retention policy."""
         latest = self._latest()
-        used = {folder.split("/")[0] for folder in latest.folders}
         in_progress = _write_prefix(latest.number + 1)
         past = [name for name in self._folder.names(".") if "write=" < name < in_progress]
-        return [f"{self._folder.path}/{name}" for name in sorted(past) if name not in used]
+        written = {folder for name in past for folder in self._innermost_folders(name)}
+        return [f"{self._folder.path}/{name}" for name in sorted(written - set(latest.folders))]
+
+    def _innermost_folders(self, name: str) -> list[str]:
+        inner = [f"{name}/{child}" for child in self._folder.names(name) if "=" in child]
+        return [folder for child in inner for folder in self._innermost_folders(child)] or [name]
 
     def _commit(
         self, rows: DataFrame, keep: Callable[[Partition], bool], batch_id: int | None = None

@@ -48,7 +48,7 @@ class ShiftGrids(LiveTable):
         self.readings.merge(batch, combine_readings, days, batch_id)
 
         touched = batch.withColumns(shift_of_hour("hour_end")).select(*SHIFT_KEY).distinct()
-        tables = self._open_tables().narrowed(*Selection.covering(days_of(days)))
+        tables = self._open_tables().narrowed(*Selection.covering_days(days_of(days)))
         counters = place_readings(self.readings.read(days))
         cells = cells_of_shifts(tables, counters, touched, self._plant_time())
         self.grids.upsert(shift_grid(cells), touched, days, batch_id)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shiftledger import PlantTables
 from shiftledger.operators.skew import TASK_ROWS_SETTING, crowded_keys
-from shiftledger.plans import hours, production, reports, upkeep
+from shiftledger.plans import hours, performance, production, reports, upkeep
 from shiftledger.plans.catalog import QUERIES
 from shiftledger.sources.plant_store import PlantStore
 from tests.compare import records
@@ -44,6 +44,11 @@ def test_the_hourly_report_shuffles_each_input_once(spark, messy_dir, plan_of):
     assert plan.count("Exchange") == 5
 
 
+def test_the_worst_shifts_are_picked_within_tasks_first(spark, messy_dir, plan_of):
+    plan = plan_of(performance.worst_shifts(spark, messy_dir))
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
+
+
 def test_a_selection_reaches_the_file_scans(spark, messy_dir, plan_of):
     plan = plan_of(hours.selected_line_performance(spark, messy_dir))
     for column in ("t_stamp", "man_t_stamp", "finish_time"):

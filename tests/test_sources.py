@@ -41,6 +41,13 @@ def test_tables_can_come_from_the_catalog_with_other_case_and_further_columns(sp
         spark.catalog.dropTempView("print_log")
 
 
+def test_a_session_that_does_not_infer_zoneless_times_reads_them_all_the_same(
+    spark, messy_dir, settings
+):
+    settings({"spark.sql.parquet.inferTimestampNTZ.enabled": "false"})
+    assert_same_rows(hours.off_hourly(spark, messy_dir), run_sql("off_hourly", messy_dir))
+
+
 def test_database_options_are_combined_per_table():
     session = MagicMock()
     per_table = {"print_log": {"dbtable": "labels", "partitionColumn": "man_t_stamp"}}
@@ -111,8 +118,8 @@ def test_off_time_can_be_limited_to_stamps_and_lines(spark, messy_dir):
 
 def test_scattered_days_are_covered_by_a_few_ranges():
     days = [date(2024, 1, 1) + timedelta(days=nth * nth) for nth in range(40)]
-    ranges = Selection.covering(days)
+    ranges = Selection.covering_days(days)
     assert len(ranges) == 16
     assert ranges[-1] == Selection.of_dates(days[-1], days[-1])
     assert all(any(part.start.date() <= day < part.end.date() for part in ranges) for day in days)
-    assert Selection.covering([]) == []
+    assert Selection.covering_days([]) == []

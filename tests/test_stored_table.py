@@ -65,9 +65,9 @@ def test_a_reader_finds_the_newest_of_many_commits(spark, tmp_path, table, rows)
         table.replace({("1",)}, rows((1, "a", amount)))
     assert records(reader.read()) == [(1, "a", 5), (2, "c", 30)]
 
-    in_use = {Path(name).parent.parent.name for name in reader.read().inputFiles()}
-    superseded = {Path(name).name for name in reader.superseded_folders()}
-    assert len(superseded) == 5 and len(in_use) == 2 and not superseded & in_use
+    in_use = {Path(name).parts[-3:-1] for name in reader.read().inputFiles()}
+    superseded = {Path(name).parts[-2:] for name in reader.superseded_folders()}
+    assert len(superseded) == 6 and len(in_use) == 2 and not superseded & in_use
 
 
 def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
