@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.allocation import OVERLAP_RULE, REPORT_RULE
-from shiftledger.functions.clock import hour_number, week_start
-from shiftledger.functions.numeric import or_zero, total
+from shiftledger.functions.clock import DAY, WEEK, clock_seconds, week_start
+from shiftledger.functions.numeric import or_zero, total, whole_div
 from shiftledger.operators.hourly import hourly_schedule, planned_hours
+from shiftledger.operators.intervals import explode_range
 from shiftledger.operators.ordered import running_sums
 from shiftledger.operators.report import with_targets
 from shiftledger.operators.skew import lookup_table
@@ -18,6 +19,8 @@ from shiftledger.sources.plant_tables import PlantTables
 from shiftledger.sources.schemas import HOUR_KEY, SHIFT_KEY
 from shiftledger.sources.workspace import cut_lineage
 
+_TRAILING_PERIOD = 4 * WEEK
+
 # Attainments are ranked in bands about this many to the unit, and ever wider far from 0.
 _BANDS_PER_UNIT = 10_000
 
@@ -65,24 +68,30 @@ def shortfall_split(cells: DataFrame) -> DataFrame:
 def trailing_day(cells: DataFrame) -> DataFrame:
     """Target, output and stopped time over the 24 hours up to each reported hour.
 
-    Hours without a target add nothing, so that output is never set against a missing one. Cells
-    are one row per line and hour, so the calendar bounds each window partition.
+    Hours without a target add nothing, so that output is never set against a missing one. Each
+    line's history is cut into periods, and a period borrows the last day of the one before it.
     """
-    day = Window.partitionBy("line").orderBy(hour_number("hour_end")).rangeBetween(-23, 0)
+    clock = F.col("clock")
+    own_period, last_reached = (whole_div(at, _TRAILING_PERIOD) for at in (clock, clock + DAY - 1))
+    day = Window.partitionBy("line", "period").orderBy(clock).rangeBetween(1 - DAY, 0)
     has_target = F.isnotnull("scheduled_bottles")
     sums = {
         "scheduled_24h": "scheduled_bottles",
         "warehouse_24h": "warehouse_bottles",
         "stopped_24h": "stopped_recorded",
     }
-    return cells.select(
-        *HOUR_KEY,
-        F.count("*").over(day).alias("hours"),
-        *(
-            or_zero(F.sum(F.when(has_target, F.col(cell))).over(day)).alias(name)
-            for name, cell in sums.items()
-        ),
-    ).withColumn("attainment_24h", F.try_divide("warehouse_24h", "scheduled_24h"))
+    trailing = {
+        name: or_zero(F.sum(F.when(has_target, F.col(cell))).over(day))
+        for name, cell in sums.items()
+    }
+    return (
+        cells.withColumn("clock", clock_seconds("hour_end"))
+        .withColumn("period", explode_range(own_period, last_reached))
+        .withColumns({"hours": F.count("*").over(day), **trailing})
+        .where(F.col("period") == own_period)
+        .select(*HOUR_KEY, "hours", *sums)
+        .withColumn("attainment_24h", F.try_divide("warehouse_24h", "scheduled_24h"))
+    )
 
 
 def worst_shifts(

@@ -7,15 +7,9 @@ from pyspark.sql import functions as F
 
 from shiftledger.analytics.machines import QUANTILE_ACCURACY
 from shiftledger.functions.allocation import OVERLAP_RULE
-from shiftledger.functions.clock import MINUTE, elapsed_seconds
-from shiftledger.functions.numeric import or_zero, total
-from shiftledger.operators.ordered import (
-    as_of_join,
-    running_sums,
-    so_far,
-    with_hour_blocks,
-    with_previous,
-)
+from shiftledger.functions.clock import MINUTE, WEEK, clock_seconds, elapsed_seconds
+from shiftledger.functions.numeric import total, whole_div
+from shiftledger.operators.ordered import as_of_join, running_sums, with_hour_blocks, with_previous
 from shiftledger.operators.runs import bottles_per_hour, is_off, run_hours, with_plan
 from shiftledger.operators.skew import crowded_keys, where_crowded
 from shiftledger.operators.snapshots import snapshot_hours
@@ -27,21 +21,15 @@ def filler_warehouse_balance(line_hours: DataFrame, print_log: DataFrame) -> Dat
     """Running balance of bottles filled but not yet labelled on each line.
 
     Labels of hours without a filler count are kept apart, so that a lost snapshot does not look
-    like bottles from nowhere. The window runs over hourly rows, which the calendar bounds.
+    like bottles from nowhere.
     """
-    history = so_far(Window.partitionBy("line").orderBy("hour_end"))
-    unmatched = F.when(F.isnull("filled"), F.col("labelled"))
-    return (
-        with_warehouse(snapshot_hours(line_hours, "cnt"), print_log, "full")
-        .selectExpr(
-            *HOUR_KEY, "cnt AS filled", "warehouse AS labelled", "cnt - warehouse AS difference"
-        )
-        .select(
-            "*",
-            or_zero(F.sum("difference").over(history)).alias("balance"),
-            or_zero(F.sum(unmatched).over(history)).alias("unmatched_labelled"),
-        )
+    hours = with_warehouse(snapshot_hours(line_hours, "cnt"), print_log, "full").selectExpr(
+        *HOUR_KEY, "cnt AS filled", "warehouse AS labelled", "cnt - warehouse AS difference"
     )
+    week = F.when(crowded_keys(line_hours, "line"), whole_div(clock_seconds("hour_end"), WEEK))
+    unmatched = F.when(F.isnull("filled"), F.col("labelled"))
+    sums = {"balance": "difference", "unmatched_labelled": unmatched}
+    return running_sums(hours.withColumn("block", week), ["line"], ["hour_end"], sums).drop("block")
 
 
 def job_warehouse_output(

@@ -16,6 +16,7 @@ from shiftledger.functions.numeric import as_column, whole_div
 MINUTE = 60
 HOUR = 3600
 DAY = 86400
+WEEK = 7 * DAY
 
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 

@@ -27,6 +27,7 @@ def test_query_matches_its_sql(spark, request, folder, name):
         ("plant_setup_peaks", 22),
         ("changeover_matrix", 22),
         ("issue_lost_bottles", 80),
+        ("filler_warehouse_balance", 300),
         ("changeover_print_gap", 320),
         ("job_warehouse_output", 320),
     ],
