@@ -18,8 +18,9 @@ DIRECT_PACK_SIZES = 64
 # Hours with less running time than this say little about speed.
 _LEAST_RUNNING_MINUTES = 30
 
-# The distributed solver stops when no pack size's mean error exceeds this.
+# The distributed solver stops when no pack size's mean error exceeds this share of the top speed.
 _TOLERANCE = 1e-11
+_MOST_STEPS = 1000
 
 
 def speed_cells(hours: DataFrame) -> DataFrame:
@@ -98,7 +99,11 @@ def _solve_by_conjugate_gradients(cells: DataFrame, equations: DataFrame) -> Dat
 
     state = cut_lineage(equations.withColumns({"pack_effect": F.lit(0.0), "direction": error}))
     size, worst = state.agg(*progress).first()
-    while worst > _TOLERANCE:
+    allowed = _TOLERANCE * cells.agg(F.max("mean_speed")).first()[0]
+    for _ in range(_MOST_STEPS):
+        if worst <= allowed:
+            return state.select("pack_size", "pack_effect")
+
         moved = cells.join(state.select("pack_size", "direction"), "pack_size")
         response = _pack_imbalance(moved, "direction").drop("hours").toDF("pack_size", "response")
         state = cut_lineage(state.join(response, "pack_size"))
@@ -113,4 +118,4 @@ def _solve_by_conjugate_gradients(cells: DataFrame, equations: DataFrame) -> Dat
 
         previous_size, (size, worst) = size, state.agg(*progress).first()
         state = state.withColumn("direction", error + size / previous_size * F.col("direction"))
-    return state.select("pack_size", "pack_effect")
+    raise ArithmeticError(f"pack effects are still off by {worst} after {_MOST_STEPS} steps")

@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shiftledger.operators.changes import (
-    apply_versions,
-    change_versions,
-    live_runs,
-    newest_versions,
-)
+from shiftledger.operators.changes import change_versions, live_runs, newest_versions
 from shiftledger.operators.runs import is_off, scheduled_rate, with_plan
 from shiftledger.operators.skew import lookup_table
 from shiftledger.sources.plant_tables import PlantTables
 from shiftledger.sources.schemas import RUN_KEY
+from shiftledger.sources.workspace import cut_lineage
 from shiftledger.streaming.live_table import LiveTable
 
 _RUN = ["line", "job", "start_time", "finish_time"]
@@ -36,6 +32,12 @@ def current_runs(job_runs: DataFrame, job_plan: DataFrame) -> DataFrame:
     return with_plan(latest, job_plan).select(*_RUN, status.alias("status"), scheduled_rate())
 
 
+def _updated(runs: DataFrame, newest: DataFrame) -> DataFrame:
+    """The runs that remain once the ``newest`` version of each changed one is applied."""
+    unchanged = runs.join(lookup_table(newest, RUN_KEY), RUN_KEY, "left_anti")
+    return unchanged.select(*_RUN).union(live_runs(newest).select(*_RUN))
+
+
 class LineStatus(LiveTable):
     """The current run of every line. ``open_tables`` gives the runs before the feed, and the plans.
 
@@ -68,14 +70,14 @@ class LineStatus(LiveTable):
         lines = lookup_table(batch, ["line"])
         changed = self.versions.read(days).join(lookup_table(batch, RUN_KEY), RUN_KEY, "left_semi")
         shown = self.board.read().join(lines, "line", "left_semi")
-        candidates = shown.join(changed, RUN_KEY, "left_anti").select(*_RUN)
-        candidates = candidates.union(live_runs(changed).select(*_RUN))
-
-        emptied = shown.join(changed.where("is_deleted"), RUN_KEY, "left_semi").select("line")
-        if not emptied.isEmpty():
-            runs = tables.job_runs.join(emptied, "line", "left_semi")
-            versions = self.versions.read().join(emptied, "line", "left_semi")
-            candidates = candidates.union(live_runs(apply_versions(runs, versions)).select(*_RUN))
+        candidates = _updated(shown, changed)
+
+        withdrawn = shown.join(changed.where("is_deleted"), RUN_KEY, "left_semi").select("line")
+        if not withdrawn.isEmpty():
+            withdrawn = cut_lineage(withdrawn)
+            runs = tables.job_runs.join(withdrawn, "line", "left_semi")
+            versions = self.versions.read().join(withdrawn, "line", "left_semi")
+            candidates = candidates.union(_updated(runs, versions))
 
         current = current_runs(candidates, tables.job_plan)
         self.board.upsert(current, lines, self.board.partitions(), batch_id)
