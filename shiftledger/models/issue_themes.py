@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.numeric import at_least_zero
 from shiftledger.functions.text import normal_form, prose, word_pairs, words
+from shiftledger.operators.timelog import logged_minutes
 from shiftledger.sources.schemas import COMMENT_FIELDS
 from shiftledger.sources.workspace import cut_lineage
 
@@ -41,7 +42,7 @@ def issue_themes(
     entries = time_log.select(
         prose(F.concat_ws(". ", *COMMENT_FIELDS)).alias("text"),
         normal_form("description").alias("activity"),
-        at_least_zero(F.round(F.col("hours") * 60).try_cast("long")).alias("minutes"),
+        at_least_zero(logged_minutes()).alias("minutes"),
     )
     count, minutes = entries.agg(F.count("*"), F.sum("minutes")).first()
     terms = _recurring_terms(entries, count, language)

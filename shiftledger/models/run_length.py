@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import MINUTE, moment, seconds_between
@@ -23,37 +23,39 @@ def predict_run_lengths(
 ) -> DataFrame:
     """Predict the runs that start from ``learn_until`` on, learning from those finished before.
 
-    Plans assume that nothing stops, so running time stretches by a factor. The model is that
-    factor's median, corrected first for the pack size and then for the line. Medians keep runs that
-    were broken off or left open for days from pulling the estimate.
+    Plans assume that nothing stops, so running time stretches by a factor. Its median is taken per
+    line and pack size, which ignores runs that were broken off or left open for days. The model
+    is the mean of those medians, corrected first for the pack size and then for the line.
     """
     seconds = seconds_between("start_time", "finish_time")
-    runs = cut_lineage(
+    runs = (
         distinct_runs(job_runs.where(~is_off()))
         .join(job_plan.where(F.col("duration") > 0), "job")
-        .select(
-            "line",
-            "job",
-            "start_time",
-            or_zero("pack_size").alias("pack_size"),
-            or_zero("setup_time").alias("setup_minutes"),
-            (F.col("duration") * 60).alias("running_minutes"),
-            F.when(seconds > 0, seconds / MINUTE).alias("actual_minutes"),
-            (F.col("finish_time") < moment(learn_until)).alias("is_past"),
+        .withColumns(
+            {
+                "pack_size": or_zero("pack_size"),
+                "setup_minutes": or_zero("setup_time"),
+                "running_minutes": F.col("duration") * 60,
+                "actual_minutes": F.when(seconds > 0, seconds / MINUTE),
+            }
         )
     )
 
-    observed = F.expr("(actual_minutes - setup_minutes) / running_minutes")
-    learning = runs.where("is_past AND actual_minutes IS NOT NULL")
-    overall = learning.agg(F.coalesce(median_ratio(observed), F.lit(1.0))).first()[0]
-    learning, coming = (
+    observed = median_ratio(F.expr("(actual_minutes - setup_minutes) / running_minutes"))
+    learned = cut_lineage(
+        runs.where(F.isnotnull("actual_minutes") & (F.col("finish_time") < moment(learn_until)))
+        .groupBy("line", "pack_size")
+        .agg(F.count("*").alias("runs"), observed.alias("observed"))
+    )
+    overall = learned.agg(F.coalesce(_mean_per_run(F.col("observed")), F.lit(1.0))).first()[0]
+    learned, coming = (
         rows.withColumn("stretch", F.lit(overall))
-        for rows in (learning, runs.where(F.col("start_time") >= moment(learn_until)))
+        for rows in (learned, runs.where(F.col("start_time") >= moment(learn_until)))
     )
     for factor in ("pack_size", "line"):
-        offset = shrunk(median_ratio(observed - F.col("stretch")), F.count("*"), _RUNS_TO_TRUST)
-        offsets = lookup_table(learning, [factor], offset.alias("offset"))
-        learning, coming = (_corrected(rows, offsets, factor) for rows in (learning, coming))
+        offset = shrunk(_mean_per_run(F.expr("observed - stretch")), F.sum("runs"), _RUNS_TO_TRUST)
+        offsets = lookup_table(learned, [factor], offset.alias("offset"))
+        learned, coming = (_corrected(rows, offsets, factor) for rows in (learned, coming))
 
     predicted = F.greatest(
         F.expr("setup_minutes + running_minutes * stretch"), F.lit(_LEAST_MINUTES)
@@ -68,6 +70,11 @@ def predict_run_lengths(
     )
 
 
+def _mean_per_run(value: Column) -> Column:
+    """Aggregate: a mean weighted by ``runs``. Decimals make it the same in any row order."""
+    return F.sum(value.cast("decimal(12,6)") * F.col("runs")).cast("double") / F.sum("runs")
+
+
 def _corrected(runs: DataFrame, offsets: DataFrame, factor: str) -> DataFrame:
     joined = runs.join(offsets, factor, "left")
     return joined.withColumn("stretch", F.col("stretch") + or_zero("offset")).drop("offset")

@@ -53,7 +53,7 @@ def _roots_within_pieces(edges: DataFrame, pieces: int, seed: int) -> DataFrame:
     """Per piece and ``node`` in it, the ``root`` of least ``priority`` that it reaches there."""
 
     # Defined here so that it travels with the task: executors need not have this package.
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:
             return
@@ -79,5 +79,5 @@ def _roots_within_pieces(edges: DataFrame, pieces: int, seed: int) -> DataFrame:
     return (
         edges.repartitionByRange(pieces, "a", "b")
         .select("a", "b", *hashed)
-        .mapInArrow(contract, "node bigint, root bigint, priority bigint")
+        .mapInArrow(find_roots, "node bigint, root bigint, priority bigint")
     )

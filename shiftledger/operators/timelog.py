@@ -33,6 +33,11 @@ def shift_number() -> Column:
     return F.array_position(F.lit(_SHIFT_IDS), F.col("shiftid")).cast("int")
 
 
+def logged_minutes() -> Column:
+    """The length of a raw log row in whole minutes; ties go away from zero."""
+    return F.round(F.col("hours") * 60).try_cast("long")
+
+
 def combined_comments() -> Column:
     """The comment fields of a raw log row as one text, which is never null."""
     return F.concat_ws("", *COMMENT_FIELDS)
@@ -57,7 +62,7 @@ def log_entries(time_log: DataFrame) -> DataFrame:
                 "shift_date": F.col("transdate"),
                 "shift": shift_number(),
                 "combined_comments": combined_comments(),
-                "minutes": F.round(F.col("hours") * 60).try_cast("long"),
+                "minutes": logged_minutes(),
             }
         )
         .select(*SHIFT_KEY, *LOG_ORDER, "minutes")

@@ -23,11 +23,6 @@ DATED_BY = {
 # The machine's stop causes: fault, infeed, miscellaneous, outfeed, safety and user.
 STOP_CAUSES = ("fltstp", "infstp", "miscstp", "outstp", "safstp", "usrstp")
 
-# The counts and timers (in seconds) of an hourly snapshot, in stored order.
-_COUNTED = sorted([*STOP_CAUSES, "rej", "run", "stp"])
-_TIMED = sorted([*STOP_CAUSES, "ava", "break", "prdrun", "run", "setup", "stp"])
-_COUNTERS = ["cnt", *(f"cnt_{name}" for name in _COUNTED), *(f"time_{name}" for name in _TIMED)]
-
 # The free-text fields of a log entry, in reading order.
 COMMENT_FIELDS = ("problemdescription", "problemdetails", "actiondescription", "maintenancename")
 
@@ -48,7 +43,29 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "sch_rate": "double",
         "time_runout": "bigint",
         "is_24_7": "boolean",
-        **dict.fromkeys(_COUNTERS, "bigint"),
+        # The machine's counts for the hour, and its timers in seconds.
+        "cnt": "bigint",
+        "cnt_fltstp": "bigint",
+        "cnt_infstp": "bigint",
+        "cnt_miscstp": "bigint",
+        "cnt_outstp": "bigint",
+        "cnt_rej": "bigint",
+        "cnt_run": "bigint",
+        "cnt_safstp": "bigint",
+        "cnt_stp": "bigint",
+        "cnt_usrstp": "bigint",
+        "time_ava": "bigint",
+        "time_break": "bigint",
+        "time_fltstp": "bigint",
+        "time_infstp": "bigint",
+        "time_miscstp": "bigint",
+        "time_outstp": "bigint",
+        "time_prdrun": "bigint",
+        "time_run": "bigint",
+        "time_safstp": "bigint",
+        "time_setup": "bigint",
+        "time_stp": "bigint",
+        "time_usrstp": "bigint",
     },
     "job_runs": _JOB_RUNS,
     "job_plan": {"job": "bigint", "run_rate": "double", "pack_size": "int", "duration": "double"},

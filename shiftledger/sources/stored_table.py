@@ -36,6 +36,7 @@ def days_of(partitions: Collection[Partition]) -> set[date]:
 class _Commit:
     number: int = 0
     schema: dict | None = None
+    partition_columns: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     batch_id: int | None = None
 
@@ -157,8 +158,10 @@ class StoredTable:
         rows = rows.withColumns(self._partition_by) if self._partition_by else rows
         previous = self._latest()
         number = previous.number + 1
-        written = self._write(rows, _write_prefix(number) + uuid.uuid4().hex[:8])
         kept = [folder for folder in previous.folders if keep(_partition_of(folder))]
+        if kept and previous.partition_columns != list(self._partition_by):
+            raise ValueError(f"{self._folder.path} is divided by {previous.partition_columns}")
+        written = self._write(rows, _write_prefix(number) + uuid.uuid4().hex[:8])
 
         # A column that only some writes have reads as null from the others.
         fields = StructType.fromJson(previous.schema).fields if kept else []
@@ -168,6 +171,7 @@ class StoredTable:
         commit = _Commit(
             number=number,
             schema=StructType(fields).toNullable().jsonValue(),
+            partition_columns=list(self._partition_by),
             folders=kept + written,
             batch_id=previous.batch_id if batch_id is None else batch_id,
         )

@@ -58,13 +58,13 @@ class FillerWarehouseMatch(LiveTable):
                 *by_hour,
             )
         )
-        self.shifts.merge(hours, self._judge, batch_id=batch_id)
+        self.shifts.merge(hours, self._combine, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         figures = ["hours", "prints", "filled", "labelled", "status"]
         return self.shifts.read().select(*SHIFT_KEY, *figures)
 
-    def _judge(self, parts: DataFrame) -> DataFrame:
+    def _combine(self, parts: DataFrame) -> DataFrame:
         filled = F.col("filled")
         agree = F.abs(filled - F.col("labelled")) * 100 <= F.abs(filled) * self._tolerance_percent
         status = (

@@ -2,6 +2,7 @@
 
 import random
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -33,10 +34,8 @@ def groups_by_search(edges):
 @pytest.mark.parametrize("make_edges", [long_chain, star_and_scatter])
 def test_components_are_exact_after_a_few_passes(spark, monkeypatch, make_edges):
     edges = make_edges(random.Random(5))
-    contract, passes = components._roots_within_pieces, []
-    monkeypatch.setattr(
-        components, "_roots_within_pieces", lambda *a, **k: passes.append(1) or contract(*a, **k)
-    )
+    one_pass = Mock(wraps=components._roots_within_pieces)
+    monkeypatch.setattr(components, "_roots_within_pieces", one_pass)
 
     frame = spark.createDataFrame(pa.table(list(zip(*edges)), names=["a", "b"]))
     found = {}
@@ -45,4 +44,4 @@ def test_components_are_exact_after_a_few_passes(spark, monkeypatch, make_edges)
 
     assert {frozenset(group) for group in found.values()} == groups_by_search(edges)
     assert all(component in group for component, group in found.items())
-    assert 1 < len(passes) <= 12
+    assert 1 < one_pass.call_count <= 12

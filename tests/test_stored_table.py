@@ -70,6 +70,27 @@ def test_a_reader_finds_the_newest_of_many_commits(spark, tmp_path, table, rows)
     assert len(superseded) == 6 and len(in_use) == 2 and not superseded & in_use
 
 
+def test_a_writer_must_keep_the_tables_layout(spark, tmp_path, table, rows):
+    with pytest.raises(ValueError, match="divided by"):
+        StoredTable(spark, str(tmp_path / "a table")).append(rows((3, "d", 5)))
+
+
+def test_a_writer_that_was_overtaken_fails_without_undoing_the_other(
+    spark, tmp_path, table, rows, monkeypatch
+):
+    slow = StoredTable(spark, str(tmp_path / "a table"), {"part": F.col("part")})
+    write = slow._write
+
+    def write_while_overtaken(*arguments):
+        table.append(rows((3, "d", 40)))
+        return write(*arguments)
+
+    monkeypatch.setattr(slow, "_write", write_while_overtaken)
+    with pytest.raises(FileExistsError):
+        slow.append(rows((4, "e", 50)))
+    assert records(slow.read(), "amount") == [(10,), (20,), (30,), (40,)]
+
+
 def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path)).read()
