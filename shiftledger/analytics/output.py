@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.analytics.machines import QUANTILE_ACCURACY
@@ -11,7 +11,7 @@ from shiftledger.functions.clock import MINUTE, WEEK, clock_seconds, elapsed_sec
 from shiftledger.functions.numeric import total, whole_div
 from shiftledger.operators.ordered import as_of_join, running_sums, with_hour_blocks, with_previous
 from shiftledger.operators.runs import bottles_per_hour, is_off, run_hours, with_plan
-from shiftledger.operators.skew import crowded_keys, where_crowded
+from shiftledger.operators.skew import crowded_keys
 from shiftledger.operators.snapshots import snapshot_hours
 from shiftledger.operators.warehouse import label_stamps, placed_prints, with_warehouse
 from shiftledger.sources.schemas import HOUR_KEY, OFF_JOB
@@ -40,12 +40,9 @@ def job_warehouse_output(
     Labels trail the filler, so one belongs to the job that started last, finished or not. Labels
     before a line's first job go under the off job.
     """
-    crowded = crowded_keys(print_log.select("line").union(job_runs.select("line")), "line")
     labels = placed_prints(print_log).selectExpr(
         "line", "man_t_stamp AS at", "1L AS prints", "erp_quantity AS bottles"
     )
-    counts = [total(name).alias(name) for name in ("prints", "bottles")]
-    labels = where_crowded(labels, crowded, lambda rows: rows.groupBy("line", "at").agg(*counts))
 
     # The planned quantity travels with the job, so that labels are not shuffled again to meet it.
     planned = (bottles_per_hour() * F.col("duration")).alias("planned_bottles")
@@ -56,8 +53,21 @@ def job_warehouse_output(
         .join(job_plan, "job", "left")
         .withColumn("value", F.struct("job", planned))
     )
+
+    # Crowded lines need further shuffles, which the others are spared by going their own way.
+    crowded = crowded_keys(print_log.select("line").union(job_runs.select("line")), "line")
+    ordinary = _credit_labels(labels.where(~crowded), starts.where(~crowded), in_blocks=False)
+    folded = labels.where(crowded).groupBy("line", "at").agg(*_label_totals())
+    return ordinary.union(_credit_labels(folded, starts.where(crowded), in_blocks=True))
+
+
+def _label_totals() -> list[Column]:
+    return [total(name).alias(name) for name in ("prints", "bottles")]
+
+
+def _credit_labels(labels: DataFrame, starts: DataFrame, in_blocks: bool) -> DataFrame:
     credited = (
-        as_of_join(labels, starts, ["line"], crowded)
+        as_of_join(labels, starts, ["line"], crowded=F.lit(in_blocks))
         .select(*labels.columns, "block", "value_before.*")
         .fillna({"job": OFF_JOB})
     )
@@ -65,7 +75,7 @@ def job_warehouse_output(
         running_sums(credited, ["line", "job"], ["at"], {"made": "bottles"})
         .groupBy("line", "job")
         .agg(
-            *counts,
+            *_label_totals(),
             F.min("at").alias("first_print"),
             F.max("at").alias("last_print"),
             F.max("planned_bottles").alias("planned_bottles"),

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.numeric import or_zero, total
-from shiftledger.operators.skew import where_crowded
 from shiftledger.sources.schemas import HOUR_KEY
 
 
@@ -14,9 +13,12 @@ def placed_prints(print_log: DataFrame) -> DataFrame:
 
 
 def label_stamps(print_log: DataFrame, crowded: Column) -> DataFrame:
-    """The ``line`` and moment ``at`` of each label. On crowded lines, each moment occurs once."""
+    """The ``line`` and moment ``at`` of each label.
+
+    On crowded lines, repeats are folded so that they cannot swamp a task. Others skip that shuffle.
+    """
     stamps = placed_prints(print_log).selectExpr("line", "man_t_stamp AS at")
-    return where_crowded(stamps, crowded, lambda rows: rows.distinct())
+    return stamps.where(~crowded).union(stamps.where(crowded).distinct())
 
 
 def warehouse_hourly(print_log: DataFrame) -> DataFrame:
