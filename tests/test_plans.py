@@ -44,6 +44,17 @@ def test_the_hourly_report_shuffles_each_input_once(spark, messy_dir, plan_of):
     assert plan.count("Exchange") == 5
 
 
+@pytest.mark.parametrize("name", ["hourly_performance", "job_hour_overlap", "line_report_pages"])
+def test_generated_methods_are_small_enough_to_be_compiled(
+    spark, messy_dir, settings, capsys, name
+):
+    """The JVM only interprets a method of over 8,000 bytes, which is several times slower."""
+    settings({"spark.sql.adaptive.enabled": "false"})
+    QUERIES[name](spark, messy_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000
+
+
 def test_the_worst_shifts_are_picked_within_tasks_first(spark, messy_dir, plan_of):
     plan = plan_of(performance.worst_shifts(spark, messy_dir))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
