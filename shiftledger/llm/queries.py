@@ -1,11 +1,21 @@
 """Ready-made corpus queries: each applies one operator to a whole table in a folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.llm.decontamination import find_contamination
+from shiftledger.llm.expressions import covered_length
+from shiftledger.llm.labels import is_held_out, training_labels
+from shiftledger.llm.minhash import Resemblance
 from shiftledger.llm.mixing import plan_mix
+from shiftledger.llm.near_duplicates import group_near_duplicates
 from shiftledger.llm.pii import find_pii
+from shiftledger.llm.quality import score_quality
+from shiftledger.llm.repeated_spans import remove_repeats
+from shiftledger.llm.token_counts import count_tokens
+from shiftledger.llm.toxicity import fit_toxicity_model, score_toxicity
 from shiftledger.llm.url_filter import UrlRule, content_outcomes, judge_urls
 
 URL_RULES = (
@@ -15,6 +25,8 @@ URL_RULES = (
     UrlRule("allow", "org", "/fr/"),
 )
 SOURCE_WEIGHTS = (5, 2, 1)
+TOKENIZER = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +79,50 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix of the sources, weighing 5, 2 and 1 in turn, takes of each document."""
     plan = plan_mix(read_table(spark, folder, "documents"), SOURCE_WEIGHTS, share=1.0, max_copies=3)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, by 3-word shingles that overlap by 85% or more."""
+    resemblance = Resemblance(shingle_words=3, threshold=0.85)
+    return group_near_duplicates(read_table(spark, folder, "documents"), resemblance)
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Each document's length in tokens, by default under the word tokenizer in TOKENIZER_DIR."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    counts = count_tokens(read_table(spark, folder, "documents"), tokenizer_file)
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur twice."""
+    return remove_repeats(read_table(spark, folder, "documents"), length=400).select(
+        "doc_id",
+        "n_bytes",
+        covered_length(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being of good quality, learnt without the held-out fold."""
+    labels = training_labels(read_table(spark, folder, "labels"), "quality")
+    return _with_prediction(score_quality(read_table(spark, folder, "documents"), labels), 0.3)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic and its offending spans, learnt likewise."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_toxicity_model(docs, training_labels(read_table(spark, folder, "labels"), "toxic"))
+    return _with_prediction(score_toxicity(docs, model), 0.5)
+
+
+def _with_prediction(scored: DataFrame, threshold: float) -> DataFrame:
+    return scored.select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+        *scored.columns[2:],
+    )
