@@ -7,8 +7,9 @@ logistic span classifier. A second pass applies the classifier. Both passes are
 expressions, and neither shuffles a text.
 """
 
+import json
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from operator import add
 
@@ -20,11 +21,13 @@ from shiftledger.llm import pii_labelers
 from shiftledger.llm.expressions import bind, merged_spans, running
 from shiftledger.llm.fitting import logistic_regression
 from shiftledger.llm.label_model import estimate_reliabilities
-from shiftledger.llm.pii_labelers import CONTEXT_CHARS, DETECTORS, LABELERS, Detector
+from shiftledger.llm.pii_labelers import CONTEXT_CHARS, DETECTORS, LABELERS
 from shiftledger.llm.tables import whole_text
 
 KINDS = list(dict.fromkeys(detector.kind for detector in DETECTORS.values()))
 
+_CHECK = LABELERS.index("check")
+
 
 @dataclass(frozen=True)
 class SpanModel:
@@ -32,19 +35,9 @@ class SpanModel:
 
     # The chance of each vote, by labeler, class and vote + 1.
     reliabilities: np.ndarray
+    # The classifier: a weight for each labeler and then each trait, by its value + 1.
+    weights: np.ndarray
     bias: float
-    # The classifier's weights, by labeler and vote + 1, and by trait.
-    vote_weights: np.ndarray
-    trait_weights: np.ndarray
-
-    def log_odds(self, candidate: Column) -> Column:
-        """The classifier's log odds that a candidate is personal data."""
-        total = F.lit(self.bias)
-        for labeler, weights in enumerate(self.vote_weights.tolist()):
-            total += F.lit(weights)[candidate.votes[labeler] + 1]
-        for trait, weight in enumerate(self.trait_weights.tolist()):
-            total += candidate.traits[trait] * weight
-        return total
 
 
 def fit_span_models(docs: DataFrame) -> dict[str, SpanModel]:
@@ -53,25 +46,13 @@ def fit_span_models(docs: DataFrame) -> dict[str, SpanModel]:
     Only counts leave the cluster, one for each combination of votes and traits. The labelers fix
     how many those can be: under 3,500 for a detector.
     """
-    found = [
-        F.transform(
-            _candidates(detector, whole_text()),
-            lambda c: F.struct(F.lit(name).alias("detector"), c.certain, c.votes, c.traits),
-        )
-        for name, detector in DETECTORS.items()
-    ]
-    columns = ["detector", "certain", "votes", "traits"]
-    candidates = docs.select(F.inline(F.concat(*found))).toDF(*columns)
-    tallies: dict[str, list[Row]] = {}
-    for row in sorted(candidates.groupBy(*columns).count().collect()):
-        tallies.setdefault(row.detector, []).append(row)
-    return {name: _fit(rows) for name, rows in tallies.items()}
+    return _fit_all(docs, _candidates(F.length))
 
 
 def find_pii(
     docs: DataFrame, models: Mapping[str, SpanModel] | None = None, threshold: float = 0.5
 ) -> DataFrame:
-    """Each ``doc_id`` with its ``spans`` of personal data: ``start``, ``end``, ``kind``, ``certain``.
+    """Each ``doc_id`` with its ``spans`` of personal data: start, end, kind, and whether certain.
 
     Offsets count code points, the end excluded. Spans are sorted by start, then in the order of
     ``KINDS``, and may overlap. Mail addresses, and IP addresses, card numbers and international
@@ -79,10 +60,7 @@ def find_pii(
     other candidates that it scores above ``threshold``. Without ``models``, they are fitted on
     ``docs``. A null or empty text has no spans, and repeated rows each get a row.
     """
-    models = fit_span_models(docs) if models is None else models
-    spans = F.transform(
-        _spans(whole_text(), models, threshold, F.length), lambda span: span.dropFields("order")
-    )
+    spans = F.transform(_spans(docs, models, threshold, F.length), lambda s: s.dropFields("order"))
     return docs.select("doc_id", spans.alias("spans"))
 
 
@@ -93,102 +71,127 @@ def mask_pii(
 
     Spans that overlap or touch become one tag, of the first one's kind. A null text stays null.
     """
-    models = fit_span_models(docs) if models is None else models
-    text = F.col("text").cast("string")
 
     # Cutting by bytes takes constant time, where cutting by characters scans from the start.
     def masked(spans: Column, data: Column) -> Column:
         def gap_before(i: Column, end: Column) -> Column:
             start = F.coalesce(F.get(spans, i - 1).end, F.lit(0))
-            return F.substring(data, (start + 1).cast("int"), (end - start).cast("int"))
+            gap = F.substring(data, (start + 1).cast("int"), (end - start).cast("int"))
+            return gap.cast("string")
 
-        pieces = F.transform(
-            spans,
-            lambda span, i: F.format_string(
-                "%s[%s]", gap_before(i, span.start).cast("string"), F.upper(span.kind)
-            ),
-        )
-        rest = gap_before(F.size(spans), F.length(data)).cast("string")
-        return F.concat(F.array_join(pieces, ""), rest)
+        def tagged(span: Column, i: Column) -> Column:
+            return F.format_string("%s[%s]", gap_before(i, span.start), F.upper(span.kind))
 
-    found = merged_spans(_spans(whole_text(), models, threshold, F.octet_length))
-    return docs.withColumn(
-        "text", bind(found, lambda spans: bind(text.cast("binary"), lambda d: masked(spans, d)))
-    )
+        pieces = F.array_join(F.transform(spans, tagged), "")
+        return F.concat(pieces, gap_before(F.size(spans), F.length(data)))
 
+    found = merged_spans(_spans(docs, models, threshold, F.octet_length))
+    data = F.col("text").cast("string").cast("binary")
+    return docs.withColumn("text", bind(found, lambda own: bind(data, lambda d: masked(own, d))))
 
-def _candidates(detector: Detector, text: Column, measure=F.length) -> Column:
-    """A detector's leftmost matches that do not overlap, with offsets, votes and traits."""
 
-    def describe(values: Column, gaps: Column, ends: Column) -> Column:
-        def candidate(value: Column, i: Column) -> Column:
-            context = F.array(
-                F.right(gaps[i], F.lit(CONTEXT_CHARS)), F.left(gaps[i + 1], F.lit(CONTEXT_CHARS))
-            )
-            passes = detector.valid(value) if detector.valid else F.lit(True)
-            return bind(
-                context,
-                lambda around: F.struct(
-                    (ends[i] - measure(value)).alias("start"),
-                    ends[i].alias("end"),
-                    (passes if detector.certain else F.lit(False)).alias("certain"),
-                    pii_labelers.votes(detector, value, around[0], around[1]).alias("votes"),
-                    pii_labelers.traits(around[0], around[1]).alias("traits"),
-                ),
-            )
+def _candidates(measure: Callable[[Column], Column]) -> Column:
+    """Each detector's leftmost matches that do not overlap, with their votes and traits.
+
+    A text is cut into matches and the gaps between them; offsets are running sums of their lengths.
+    """
+    text, context = whole_text(), F.lit(CONTEXT_CHARS)
+    needs = list(dict.fromkeys(detector.needs for detector in DETECTORS.values()))
 
-        return F.transform(values, candidate)
+    def cut(pattern: str) -> Column:
+        def with_gaps(values: Column) -> Column:
+            return F.when(F.size(values) > 0, F.array(values, F.split(text, pattern)))
+
+        return bind(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
+
+    def cuts(present: Column) -> Column:
+        return F.array(
+            *(F.when(present[needs.index(d.needs)], cut(d.pattern)) for d in DETECTORS.values())
+        )
+
+    def described(pieces: Column, detector: Column) -> Column:
+        values, gaps = pieces[0], pieces[1]
+
+        def candidate(end: Column, i: Column) -> Column:
+            def signs(around: Column) -> Column:
+                before, after = around[0], around[1]
+                votes = pii_labelers.votes(detector, values[i], before, after)
+                return F.concat(votes, pii_labelers.traits(before, after))
+
+            around = F.array(F.right(gaps[i], context), F.left(gaps[i + 1], context))
+            return F.struct(
+                detector.alias("detector"),
+                (end - measure(values[i])).alias("start"),
+                end.alias("end"),
+                bind(around, signs).alias("signs"),
+            )
 
-    def locate(values: Column, gaps: Column) -> Column:
         steps = F.transform(values, lambda value, i: measure(gaps[i]) + measure(value))
-        return bind(running(steps, add), lambda ends: describe(values, gaps, ends))
+        return F.when(pieces.isNotNull(), F.transform(running(steps, add), candidate))
+
+    found = F.transform(bind(F.array(*map(text.rlike, needs)), cuts), described)
+    return F.flatten(F.array_compact(found))
 
-    def found(values: Column) -> Column:
-        located = bind(F.split(text, detector.pattern), lambda gaps: locate(values, gaps))
-        return F.when(F.size(values) > 0, located)
 
-    matches = F.regexp_extract_all(text, F.lit(detector.pattern), 0)
-    return F.coalesce(F.when(text.rlike(detector.needs), bind(matches, found)), F.array())
+def _fit_all(docs: DataFrame, candidates: Column) -> dict[str, SpanModel]:
+    tallies: dict[str, list[Row]] = {}
+    counted = docs.select(F.inline(candidates)).groupBy("detector", "signs").count()
+    for row in sorted(counted.collect()):
+        tallies.setdefault(list(DETECTORS)[row.detector], []).append(row)
+    return {name: _fit(rows, DETECTORS[name].certain) for name, rows in tallies.items()}
 
 
-def _fit(tallies: list[Row]) -> SpanModel:
+def _fit(tallies: list[Row], is_certain: bool) -> SpanModel:
     """Soft labels from the votes, then a classifier on votes and traits.
 
-    Two kinds of candidate anchor the classes: certain ones, and those that no labeler favours.
+    Two kinds of candidate anchor the classes: certain ones, and those not favoured on balance.
     """
-    votes, traits, certain, counts = (
-        np.array([row[field] for row in tallies])
-        for field in ("votes", "traits", "certain", "count")
-    )
-    known = np.where(certain, 1.0, np.where((votes > 0).any(axis=1), np.nan, 0.0))
+    signs, counts = (np.array([row[field] for row in tallies]) for field in ("signs", "count"))
+    votes = signs[:, : len(LABELERS)]
+    known = np.where(votes.sum(axis=1) > 0, np.nan, 0.0)
+    known[is_certain & (votes[:, _CHECK] >= 0)] = 1.0
     positive, reliabilities = estimate_reliabilities(votes, counts, known)
 
-    features = np.column_stack([np.ones(len(votes)), votes < 0, votes > 0, traits])
+    features = np.column_stack([np.ones(len(signs)), signs < 0, signs > 0])
     weights = logistic_regression(features, positive, counts, penalty=0.1)
-    bias, against, in_favour, by_trait = np.split(weights, 1 + len(LABELERS) * np.arange(3))
-    by_vote = np.column_stack([against, np.zeros(len(LABELERS)), in_favour])
-    return SpanModel(reliabilities, float(bias[0]), by_vote, by_trait)
-
-
-def _spans(text: Column, models: Mapping[str, SpanModel], threshold: float, measure) -> Column:
-    least_log_odds = math.log(threshold / (1 - threshold))
-
-    def accepted(name: str, detector: Detector) -> Column:
-        def is_personal(candidate: Column) -> Column:
-            if name not in models:
-                return candidate.certain
-            favoured = F.array_contains(candidate.votes, 1)
-            return candidate.certain | favoured & (models[name].log_odds(candidate) > least_log_odds)
-
-        return F.transform(
-            F.filter(_candidates(detector, text, measure), is_personal),
-            lambda candidate: F.struct(
-                candidate.start.alias("start"),
-                F.lit(KINDS.index(detector.kind)).alias("order"),
-                candidate.end.alias("end"),
-                F.lit(detector.kind).alias("kind"),
-                candidate.certain.alias("certain"),
-            ),
+    against, in_favour = np.split(weights[1:], 2)
+    by_value = np.column_stack([against, np.zeros_like(against), in_favour])
+    return SpanModel(reliabilities, by_value, float(weights[0]))
+
+
+def _spans(
+    docs: DataFrame,
+    models: Mapping[str, SpanModel] | None,
+    threshold: float,
+    measure: Callable[[Column], Column],
+) -> Column:
+    """The sorted spans of a row's text, with offsets in the units of ``measure``."""
+    candidates = _candidates(measure)
+    models = _fit_all(docs, candidates) if models is None else models
+    described = [
+        {"order": KINDS.index(detector.kind), "kind": detector.kind, "certain": detector.certain}
+        | ({"weights": own.weights.tolist(), "bias": own.bias} if (own := models.get(name)) else {})
+        for name, detector in DETECTORS.items()
+    ]
+    detectors = F.from_json(
+        F.lit(json.dumps(described)),
+        "array<struct<order: int, kind: string, certain: boolean, "
+        "weights: array<array<double>>, bias: double>>",
+    )
+
+    def judged(candidate: Column) -> Column:
+        detector, signs = detectors[candidate.detector], candidate.signs
+        terms = F.zip_with(detector.weights, signs, lambda by_value, sign: by_value[sign + 1])
+        log_odds = F.aggregate(terms, detector.bias, lambda total, term: total + term)
+        certain = detector.certain & (signs[_CHECK] >= 0)
+        favoured = F.array_contains(F.slice(signs, 1, len(LABELERS)), 1)
+        span = F.struct(
+            candidate.start.alias("start"),
+            detector.order.alias("order"),
+            candidate.end.alias("end"),
+            detector.kind.alias("kind"),
+            certain.alias("certain"),
         )
+        return F.when(certain | favoured & (log_odds > math.log(threshold / (1 - threshold))), span)
 
-    return F.sort_array(F.concat(*(accepted(*entry) for entry in DETECTORS.items())))
+    return F.sort_array(F.array_compact(F.transform(candidates, judged)))

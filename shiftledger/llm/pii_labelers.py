@@ -1,4 +1,4 @@
-"""The kinds of personal data, how candidates for each are found, and the labelers that vote on them.
+"""The kinds of personal data, how their candidates are found, and the labelers that vote on them.
 
 Patterns are Java expressions. Their look-behinds and possessive quantifiers change no match; they
 keep the search linear, and off the stack, on very long runs of letters or digits.
@@ -185,11 +185,15 @@ _COUNTER_CUES = "version release build order invoice isbn serial sku commit chec
 LABELERS = ("layout", "check", "filler", "gazetteer", "cue", "boundary")
 
 
-def votes(detector: Detector, value: Column, before: Column, after: Column) -> Column:
-    """The vote of each of the ``LABELERS`` on a candidate: 1 in favour, -1 against, 0 to abstain."""
+def votes(detector: Column, value: Column, before: Column, after: Column) -> Column:
+    """The vote of each of the ``LABELERS``: 1 in favour, -1 against, and 0 to abstain.
 
-    def matches(text: Column, pattern: str | None) -> Column:
-        return text.rlike(pattern) if pattern else F.lit(False)
+    ``detector`` is the place in ``DETECTORS`` of the one that found the candidate.
+    """
+
+    def by_detector(field: str, test: Callable[..., Column]) -> Column:
+        known = [getattr(each, field) for each in DETECTORS.values()]
+        return F.coalesce(*(F.when(own, test(it)) for own, it in zip(is_detector, known) if it))
 
     def announced(cues: str) -> Column:
         return before.rlike(rf"(?iu)(?<!\p{{L}}){_any_of(cues)}(?!\p{{L}})")
@@ -197,14 +201,14 @@ def votes(detector: Detector, value: Column, before: Column, after: Column) -> C
     def vote(in_favour: Column, against: Column) -> Column:
         return F.when(against, -1).when(in_favour, 1).otherwise(0)
 
-    never = F.lit(False)
+    is_detector, never = [detector == number for number in range(len(DETECTORS))], F.lit(False)
     glued = before.rlike(r"(?:[\p{L}\p{N}]|[0-9][ .-])\z") | after.rlike(r"^[.-]?[0-9]|^\p{L}")
     return F.array(
-        vote(matches(value, detector.usual), never),
-        F.when(detector.valid(value), 1).otherwise(-1) if detector.valid else F.lit(0),
+        vote(by_detector("usual", value.rlike), never),
+        F.coalesce(2 * by_detector("valid", lambda valid: valid(value)).cast("int") - 1, F.lit(0)),
         vote(never, value.rlike(r"^\W?(\w)(?:\W*+\1)++\z|^(\S++) \2\z")),
-        vote(matches(value, detector.listed), matches(value, detector.harmless)),
-        vote(announced(detector.cues), announced(_COUNTER_CUES)),
+        vote(by_detector("listed", value.rlike), by_detector("harmless", value.rlike)),
+        vote(by_detector("cues", announced), announced(_COUNTER_CUES)),
         vote(never, glued),
     )
 
