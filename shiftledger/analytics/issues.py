@@ -16,13 +16,13 @@ from shiftledger.functions.clock import (
     from_clock_seconds,
     midnight,
 )
-from shiftledger.functions.numeric import or_zero, ratio_if_positive, whole_div
+from shiftledger.functions.numeric import or_zero, ratio_if_positive, total, whole_div
 from shiftledger.functions.shifts import shift_of_hour
 from shiftledger.functions.text import normal_form
 from shiftledger.operators.intervals import span_edges
-from shiftledger.operators.ordered import running_sums
+from shiftledger.operators.ordered import ranged_sums, running_sums
 from shiftledger.operators.runs import assumed_end, bottles_per_hour, is_off
-from shiftledger.operators.skew import crowded_keys
+from shiftledger.operators.skew import crowded_keys, lookup_table
 from shiftledger.operators.snapshots import snapshot_hours
 from shiftledger.operators.timelog import dated_line_rows, log_entries
 from shiftledger.sources.schemas import SHIFT_KEY, STOP_CAUSES
@@ -30,6 +30,9 @@ from shiftledger.sources.workspace import cut_lineage
 
 NO_ACTIVITY = "(none)"
 
+# One meter serves rates within a factor of 2**20, and counts each to 40 binary places or more.
+_METER_BITS, _UNIT_BITS = 20, 40
+
 
 def _activity_or_none() -> Column:
     return F.coalesce(normal_form("description"), F.lit(NO_ACTIVITY))
@@ -75,13 +78,9 @@ def log_coverage(line_hours: DataFrame, time_log: DataFrame) -> DataFrame:
 def issue_pareto(time_log: DataFrame, plant_lines: DataFrame, major_percent: int = 80) -> DataFrame:
     """Each plant's activities ranked by logged minutes, marking the few that make up most.
 
-    Entries are added up before they are ranked, so a window holds one row per activity.
+    Entries are added up before they are ranked, and a plant with very many activities is split.
     """
-    ranked = Window.partitionBy("plant_id").orderBy(F.desc("minutes"), "activity")
-    so_far, all_minutes = (
-        F.sum("minutes").over(w) for w in (ranked, Window.partitionBy("plant_id"))
-    )
-    return (
+    activities = cut_lineage(
         log_entries(time_log)
         .where(F.col("minutes") > 0)
         .groupBy("line", _activity_or_none().alias("activity"))
@@ -93,9 +92,16 @@ def issue_pareto(time_log: DataFrame, plant_lines: DataFrame, major_percent: int
             F.count("*").alias("lines"),
             F.sum("minutes").alias("minutes"),
         )
+    )
+    sums = {"position": F.lit(1), "so_far": F.col("minutes")}
+    so_far, all_minutes = F.col("so_far"), F.col("all_minutes")
+    plants = lookup_table(activities, ["plant_id"], F.sum("minutes").alias("all_minutes"))
+    return (
+        ranged_sums(activities, ["plant_id"], [F.desc("minutes"), "activity"], sums)
+        .join(plants, "plant_id")
         .select(
-            "*",
-            F.row_number().over(ranked).alias("position"),
+            *activities.columns,
+            F.col("position").cast("int"),
             (so_far / all_minutes).alias("cumulative_share"),
             ((so_far - F.col("minutes")) * 100 < all_minutes * major_percent).alias("is_major"),
         )
@@ -109,14 +115,23 @@ def lost_bottles(
 
     Entries are not paired with runs. Each line gets two meters that count scheduled seconds and
     scheduled bottles since its first run, and an entry costs their reading at its end minus that
-    at its start. The meters are decimals, so those differences are exact however long the history.
+    at its start. The meters count whole units, so those differences are exact however long the
+    history. Rates of very different sizes get meters of their own, each with a unit to suit.
     """
-    rate = bottles_per_hour().try_cast("decimal(20,6)").alias("rate")
-    runs = job_runs.where(~is_off()).join(job_plan.select("job", rate).dropna(), "job")
+    rate, unit = bottles_per_hour(), F.col("unit")
+    is_ordinary = (rate != 0) & (F.abs(rate) < math.inf)
+    size = F.floor((F.log2(F.abs(rate)) - 2) / _METER_BITS) * _METER_BITS
+    rates = (
+        job_plan.where(rate.isNotNull())
+        .withColumn("unit", F.when(is_ordinary, F.pow(2.0, size - _UNIT_BITS)).otherwise(rate))
+        .select("job", "unit", F.when(is_ordinary, F.try_divide(rate, unit)).alias("units"))
+        .withColumn("units", F.coalesce(F.col("units").cast("long"), F.lit(1)).cast("decimal(19,0)"))
+    )
+    runs = job_runs.where(~is_off()).join(rates, "job")
     run_edges = (
         _second_edges(runs, clock_seconds("start_time"), clock_seconds(assumed_end(as_of)))
-        .groupBy("line", "at")
-        .agg(F.sum("step").alias("run_step"), F.sum(F.expr("step * rate")).alias("rate_step"))
+        .groupBy("line", "unit", "at")
+        .agg(F.sum("step").alias("run_step"), F.sum(F.expr("step * units")).alias("rate_step"))
     )
 
     past_midnight = F.when(F.col("endtime") < F.col("starttime"), DAY).otherwise(0)
@@ -125,11 +140,13 @@ def lost_bottles(
         _second_edges(entries, _on_log_date("starttime"), _on_log_date("endtime") + past_midnight)
         .groupBy("line", _activity_or_none().alias("activity"), "at")
         .agg(F.sum("step").alias("entry_step"), F.count_if(F.col("step") > 0).alias("entries"))
+        .join(lookup_table(runs, ["line", "unit"]), "line", "left")
+        .withColumn("unit", or_zero(unit))
     )
 
     # A meter reads: the current speed times the clock, less each change of speed times its moment.
     def times_clock(speed: str) -> Column:
-        return F.col(speed).cast("decimal(38,6)") * F.col("at")
+        return F.col(speed).cast("decimal(38,0)") * F.col("at")
 
     def cost(speed: str, offset: str) -> Column:
         return -F.sum((times_clock(speed) - F.col(offset)) * F.col("entry_step"))
@@ -144,13 +161,19 @@ def lost_bottles(
     edges = run_edges.unionByName(entry_edges, allowMissingColumns=True)
     edges = edges.withColumn("block", F.when(crowded, whole_div("at", HOUR)))
     return (
-        running_sums(edges, ["line"], ["at"], sums)
+        running_sums(edges, ["line", "unit"], ["at"], sums)
         .where(F.isnotnull("activity"))
-        .groupBy("line", "activity")
+        .groupBy("line", "activity", "unit")
         .agg(
             F.sum("entries").alias("entries"),
-            cost("runs", "runs_offset").cast("long").alias("overlap_seconds"),
-            (cost("rate", "rate_offset").cast("double") / HOUR).alias("lost_bottles"),
+            cost("runs", "runs_offset").cast("long").alias("seconds"),
+            cost("rate", "rate_offset").cast("double").alias("units"),
+        )
+        .groupBy("line", "activity")
+        .agg(
+            F.max("entries").alias("entries"),
+            F.sum("seconds").alias("overlap_seconds"),
+            total(F.when(F.col("seconds") > 0, F.col("units") / HOUR * unit)).alias("lost_bottles"),
         )
     )
 

@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from shiftledger.analytics.machines import QUANTILE_ACCURACY
 from shiftledger.functions.allocation import OVERLAP_RULE
 from shiftledger.functions.clock import MINUTE, WEEK, clock_seconds, elapsed_seconds
-from shiftledger.functions.numeric import total, whole_div
-from shiftledger.operators.ordered import as_of_join, running_sums, with_hour_blocks, with_previous
+from shiftledger.functions.numeric import or_zero, total, whole_div
+from shiftledger.operators.ordered import (
+    as_of_join,
+    running_sums,
+    so_far,
+    with_hour_blocks,
+    with_previous,
+)
 from shiftledger.operators.runs import bottles_per_hour, is_off, run_hours, with_plan
 from shiftledger.operators.skew import crowded_keys
 from shiftledger.operators.snapshots import snapshot_hours
@@ -56,31 +62,46 @@ def job_warehouse_output(
 
     # Crowded lines need further shuffles, which the others are spared by going their own way.
     crowded = crowded_keys(print_log.select("line").union(job_runs.select("line")), "line")
-    ordinary = _credit_labels(labels.where(~crowded), starts.where(~crowded), in_blocks=False)
+    ordinary = _credit_by_line(labels.where(~crowded), starts.where(~crowded))
     folded = labels.where(crowded).groupBy("line", "at").agg(*_label_totals())
-    return ordinary.union(_credit_labels(folded, starts.where(crowded), in_blocks=True))
+    return _per_job(ordinary).union(_per_job(_credit_in_blocks(folded, starts.where(crowded))))
 
 
 def _label_totals() -> list[Column]:
     return [total(name).alias(name) for name in ("prints", "bottles")]
 
 
-def _credit_labels(labels: DataFrame, starts: DataFrame, in_blocks: bool) -> DataFrame:
+def _credit_by_line(labels: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each label with its job and what that has ``made`` so far, from one shuffle on the line."""
+    is_label = F.isnull("value")
+    along_line = so_far(Window.partitionBy("line").orderBy("at", is_label))
+    made = F.sum("bottles").over(Window.partitionBy("line", "job").orderBy("at"))
+    return (
+        labels.unionByName(starts.select("line", "at", "value"), allowMissingColumns=True)
+        .withColumn("started", F.last("value", ignorenulls=True).over(along_line))
+        .where(is_label)
+        .select(*labels.columns, "started.*")
+        .fillna({"job": OFF_JOB})
+        .withColumn("made", or_zero(made))
+    )
+
+
+def _credit_in_blocks(labels: DataFrame, starts: DataFrame) -> DataFrame:
     credited = (
-        as_of_join(labels, starts, ["line"], crowded=F.lit(in_blocks))
+        as_of_join(labels, starts, ["line"], crowded=F.lit(True))
         .select(*labels.columns, "block", "value_before.*")
         .fillna({"job": OFF_JOB})
     )
-    return (
-        running_sums(credited, ["line", "job"], ["at"], {"made": "bottles"})
-        .groupBy("line", "job")
-        .agg(
-            *_label_totals(),
-            F.min("at").alias("first_print"),
-            F.max("at").alias("last_print"),
-            F.max("planned_bottles").alias("planned_bottles"),
-            F.min(F.when(F.expr("made >= planned_bottles"), F.col("at"))).alias("reached_at"),
-        )
+    return running_sums(credited, ["line", "job"], ["at"], {"made": "bottles"})
+
+
+def _per_job(credited: DataFrame) -> DataFrame:
+    return credited.groupBy("line", "job").agg(
+        *_label_totals(),
+        F.min("at").alias("first_print"),
+        F.max("at").alias("last_print"),
+        F.max("planned_bottles").alias("planned_bottles"),
+        F.min(F.when(F.expr("made >= planned_bottles"), F.col("at"))).alias("reached_at"),
     )
 
 

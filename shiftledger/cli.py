@@ -18,6 +18,7 @@ from shiftledger.sources.plant_tables import PlantTables
 _OPTION_KINDS = {
     str: {},
     int: {"type": int},
+    float: {"type": float},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
     Sequence[str]: {"nargs": "+"},

@@ -1,27 +1,35 @@
 """Suggesting a log entry's activity from its comments."""
 
+import math
 from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.text import normal_form, prose, words
+from shiftledger.operators.skew import largest_groups
 from shiftledger.operators.timelog import log_entries, number_entries
 from shiftledger.sources.schemas import SHIFT_KEY
 
-# The model has a weight per activity and slot of hashed words. Slots are cut to keep it this small.
-_MODEL_WEIGHTS = 1 << 19
-_LEAST_SLOTS = 16
+# The model has a weight for each activity and each of this many slots of hashed words.
+_WORD_SLOTS = 1 << 15
 
+MIN_ACTIVITY_SHARE = 0.005
 
-def suggest_activities(time_log: DataFrame, suggest_from: date) -> DataFrame:
+
+def suggest_activities(
+    time_log: DataFrame, suggest_from: date, min_share: float = MIN_ACTIVITY_SHARE
+) -> DataFrame:
     """An activity and a confidence for the entries from ``suggest_from`` on and for blank ones.
 
     A naive Bayes classifier learns from the other entries which words go with which activity. A
     word counts once per comment, so a pasted alarm dump cannot drown the sentence before it.
+
+    Activities are typed freely, so only those on ``min_share`` of the learning entries are
+    suggested, or failing that the most frequent one. That bounds the model by ``1 / min_share``.
     """
     entries = log_entries(time_log)
     activity = normal_form("description").alias("activity")
@@ -31,21 +39,29 @@ def suggest_activities(time_log: DataFrame, suggest_from: date) -> DataFrame:
     key = [*SHIFT_KEY, "row_no"]
     learning = entries.where(teaches).select(activity, comment_words)
     asked = number_entries(entries).where(~teaches).select(*key, activity, comment_words)
-    return _classify(learning, asked).select(*key, "activity", "predicted", "confidence")
+    suggested = _classify(learning, asked, _frequent_activities(learning, min_share))
+    return suggested.select(*key, "activity", "predicted", "confidence")
+
 
+def _frequent_activities(learning: DataFrame, min_share: float) -> list[str]:
+    entries, largest = largest_groups(learning, "activity", math.ceil(1 / min_share))
+    frequent = [activity for activity, count in largest if count >= min_share * entries]
+    return frequent or [activity for activity, _ in largest[:1]]
 
-def _classify(learning: DataFrame, asked: DataFrame) -> DataFrame:
-    indexer = StringIndexer(inputCol="activity", outputCol="label").fit(learning)
-    activities = indexer.labels
+
+def _classify(learning: DataFrame, asked: DataFrame, activities: list[str]) -> DataFrame:
     if not activities:
         return asked.withColumns(
             {"predicted": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
         )
 
-    slots = max(_MODEL_WEIGHTS // len(activities), _LEAST_SLOTS)
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=slots, binary=True)
-    model = NaiveBayes(smoothing=0.01).fit(hashing.transform(indexer.transform(learning)))
-
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=activities)
-    scored = naming.transform(model.transform(hashing.transform(asked)))
-    return scored.withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
+    names = F.lit(activities)
+    labelled = learning.withColumn("label", F.array_position(names, F.col("activity")) - 1)
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True)
+    model = NaiveBayes(smoothing=0.01).fit(hashing.transform(labelled.where("label >= 0")))
+    return model.transform(hashing.transform(asked)).withColumns(
+        {
+            "predicted": names[F.col("prediction").cast("int")],
+            "confidence": F.array_max(vector_to_array(F.col("probability"))),
+        }
+    )

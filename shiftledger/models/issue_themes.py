@@ -2,8 +2,9 @@
 
 Comments are a line or two long, too short for a mixture of topics, but crews name things the same
 way each time, and name them first: "cap chute", "carton erector". So a theme is a pair of words
-that occurs often, far more often together than chance would have it, and tends to open a comment.
-An entry counts for the first theme it mentions, which keeps the minutes additive.
+that recurs, far more often together than chance would have it, and tends to open a comment. Stock
+phrases such as "line stopped" do that too, but are filed under all activities alike, and are left
+out. An entry counts for the first theme it mentions, which keeps the minutes additive.
 """
 
 from pyspark.ml.feature import StopWordsRemover
@@ -12,14 +13,15 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.numeric import at_least_zero
 from shiftledger.functions.text import normal_form, prose, word_pairs, words
+from shiftledger.operators.skew import lookup_table
 from shiftledger.operators.timelog import logged_minutes
 from shiftledger.sources.schemas import COMMENT_FIELDS
 from shiftledger.sources.workspace import cut_lineage
 
 NO_THEME = "(no theme)"
 
-# A term recurs if it is in this share of all entries, and in no fewer than this many.
-_LEAST_SHARE, _LEAST_ENTRIES = 0.001, 3
+# A term recurs if it is in this many entries, however large the log is.
+MIN_ENTRIES = 5
 
 # Normalised mutual information of a theme's words: 0 is chance, and 1 means never apart.
 _LEAST_COHESION = 0.5
@@ -27,11 +29,15 @@ _LEAST_COHESION = 0.5
 # Stock phrases such as "called maintenance" recur too, but open fewer of their comments than this.
 _LEAST_OPENING_SHARE = 0.25
 
+# A theme's mix of activities differs from the whole log's by this share of what is typical for a
+# theme filed under a single one.
+_LEAST_DISTINCTION = 0.35
+
 _KEYWORDS = 5
 
 
 def issue_themes(
-    time_log: DataFrame, max_themes: int = 200, language: str = "english"
+    time_log: DataFrame, min_entries: int = MIN_ENTRIES, language: str = "english"
 ) -> DataFrame:
     """One row per theme, and one for the entries without any.
 
@@ -44,15 +50,20 @@ def issue_themes(
         normal_form("description").alias("activity"),
         at_least_zero(logged_minutes()).alias("minutes"),
     )
-    count, minutes = entries.agg(F.count("*"), F.sum("minutes")).first()
-    terms = _recurring_terms(entries, count, language)
-
-    themes = _theme_names(terms, max_themes)
-    mentioned = F.filter(word_pairs("text"), lambda pair: pair.isin(themes))
+    activities = cut_lineage(
+        entries.groupBy("activity").agg(F.count("*").alias("filed"), F.sum("minutes").alias("lost"))
+    )
+    named = F.when(F.isnotnull("activity"), F.col("filed"))
+    count, minutes, filed, sameness = activities.agg(
+        F.sum("filed"), F.sum("lost"), F.sum(named), F.sum(named**2) / F.sum(named) ** 2
+    ).first()
+    usual = activities.select("activity", (named / (filed or 1)).alias("usual"))
+    terms = _recurring_terms(entries, usual, count or 0, min_entries, language)
+    themes = _themes(terms, _LEAST_DISTINCTION * (1 - (sameness or 1)))
 
     # One pass counts each theme's words and, under a null term, its entries per activity.
     tally = cut_lineage(
-        entries.withColumn("theme", F.coalesce(F.get(mentioned, 0), F.lit(NO_THEME)))
+        _with_first_theme(entries, themes)
         .withColumn("term", F.explode(F.array_append(words("text"), F.lit(None).cast("string"))))
         .groupBy("theme", "term", F.when(F.isnull("term"), F.col("activity")).alias("activity"))
         .agg(F.count("*").alias("entries"), F.sum("minutes").alias("minutes"))
@@ -75,35 +86,61 @@ def issue_themes(
     )
 
 
-def _recurring_terms(entries: DataFrame, count: int, language: str) -> DataFrame:
-    """Each recurring word or pair without a stop word, with its ``share`` of the entries."""
-    recurring = cut_lineage(
-        entries.select(
-            F.posexplode(F.concat(word_pairs("text"), words("text"))).alias("nth", "term")
-        )
-        .groupBy("term")
-        .agg(F.count("*").alias("entries"), F.avg(F.expr("int(nth = 0)")).alias("opening_share"))
-        .where(F.col("entries") >= max(_LEAST_SHARE * count, _LEAST_ENTRIES))
-        .select("term", (F.col("entries") / (count + 1)).alias("share"), "opening_share")
-    )
+def _recurring_terms(
+    entries: DataFrame, usual: DataFrame, count: int, min_entries: int, language: str
+) -> DataFrame:
+    """Each recurring word or pair without a stop word, with its ``share`` of the entries.
+
+    Its ``distinction`` is the share of its entries that are not filed as the ``usual`` ones are.
+    """
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords(language))), " ")
-    return recurring.where(~F.arrays_overlap(F.split("term", " "), stop_words))
+    mentions = F.posexplode(F.concat(word_pairs("text"), words("text"))).alias("nth", "term")
+    filings = cut_lineage(
+        entries.select("activity", mentions)
+        .groupBy("term", "activity")
+        .agg(F.count("*").alias("entries"), F.count_if(F.col("nth") == 0).alias("openings"))
+        .where(~F.arrays_overlap(F.split("term", " "), stop_words))
+    )
+    totals = lookup_table(
+        filings,
+        ["term"],
+        F.sum("entries").alias("mentions"),
+        (F.sum("openings") / F.sum("entries")).alias("opening_share"),
+        F.sum(F.when(F.isnotnull("activity"), F.col("entries"))).alias("filed"),
+    ).where(F.col("mentions") >= min_entries)
+    surplus = at_least_zero(F.col("entries") / F.col("filed") - F.col("usual"))
+    return cut_lineage(
+        filings.join(usual, "activity", "left")
+        .join(totals, "term")
+        .groupBy("term", (F.col("mentions") / (count + 1)).alias("share"), "opening_share")
+        .agg(F.when(F.count("usual") > 0, F.sum(surplus)).otherwise(1).alias("distinction"))
+    )
 
 
-def _theme_names(terms: DataFrame, max_themes: int) -> list[str]:
-    """The most frequent pairs whose words belong together."""
+def _themes(terms: DataFrame, least_distinction: float) -> DataFrame:
+    """The pairs whose words belong together, open comments, and are no stock phrase."""
     pairs = terms.where(F.col("term").contains(" ")).withColumns(
         {"first": F.substring_index("term", " ", 1), "second": F.substring_index("term", " ", -1)}
     )
     shares = terms.select("term", "share")
     cohesion = F.log(F.expr("share / (first_share * second_share)")) / -F.log("share")
-    ranked = (
-        pairs.join(shares.toDF("first", "first_share"), "first")
+    return (
+        pairs.where(F.col("opening_share") >= _LEAST_OPENING_SHARE)
+        .where(F.col("distinction") >= least_distinction)
+        .join(shares.toDF("first", "first_share"), "first")
         .join(shares.toDF("second", "second_share"), "second")
-        .where((cohesion >= _LEAST_COHESION) & (F.col("opening_share") >= _LEAST_OPENING_SHARE))
-        .orderBy(F.desc("share"), "term")
+        .where(cohesion >= _LEAST_COHESION)
+        .select(F.col("term").alias("theme"))
     )
-    return [row.term for row in ranked.select("term").take(max_themes)]
+
+
+def _with_first_theme(entries: DataFrame, themes: DataFrame) -> DataFrame:
+    comments = entries.withColumn("comment", F.unhex(F.md5("text")))
+    mentioned = comments.select(
+        "comment", F.posexplode(word_pairs("text")).alias("nth", "theme")
+    ).join(themes, "theme", "left_semi")
+    first = lookup_table(mentioned, ["comment"], F.min_by("theme", "nth").alias("theme"))
+    return comments.join(first, "comment", "left").fillna({"theme": NO_THEME})
 
 
 def _keywords(tally: DataFrame, terms: DataFrame) -> DataFrame:

@@ -5,18 +5,22 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.numeric import or_zero, round_half_away
 
-_STEPS_PER_UNIT = 100
-_LARGEST_RATIO = 20
+_STEPS_PER_UNIT = 200
 
 
-def median_ratio(ratio: Column) -> Column:
-    """Aggregate: the median of a ratio, to the nearest hundredth.
+def median_log_ratio(ratio: Column) -> Column:
+    """Aggregate: the median of ``log(1 + ratio)``, mirrored for negative ratios.
 
-    Spark's exact median keeps a count per distinct value. On a fixed grid that is a small
-    histogram for a group of any size, and unlike a sketch it does not depend on row order.
+    Spark's exact median keeps a count per distinct value. On a logarithmic grid that is a small
+    histogram for any group and any ratios, and unlike a sketch it does not depend on row order.
     """
-    bounded = F.signum(ratio) * F.least(F.abs(ratio), F.lit(_LARGEST_RATIO))
-    return F.median(round_half_away(bounded * _STEPS_PER_UNIT)) / _STEPS_PER_UNIT
+    steps = round_half_away(F.signum(ratio) * F.log1p(F.abs(ratio)) * _STEPS_PER_UNIT)
+    return F.median(steps) / _STEPS_PER_UNIT
+
+
+def from_log_ratio(value: Column) -> Column:
+    """The ratio behind a value on the scale of :func:`median_log_ratio`."""
+    return F.signum(value) * F.expm1(F.abs(value))
 
 
 def shrunk(offset: Column, examples: Column, doubt: int) -> Column:

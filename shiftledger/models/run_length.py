@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import MINUTE, moment, seconds_between
 from shiftledger.functions.numeric import or_zero
-from shiftledger.models.medians import median_ratio, shrunk
+from shiftledger.models.medians import from_log_ratio, median_log_ratio, shrunk
 from shiftledger.operators.runs import distinct_runs, is_off
 from shiftledger.operators.skew import lookup_table
 from shiftledger.sources.workspace import cut_lineage
@@ -25,7 +25,7 @@ def predict_run_lengths(
 
     Plans assume that nothing stops, so running time stretches by a factor. Its median is taken per
     line and pack size, which ignores runs that were broken off or left open for days. The model
-    is the mean of those medians, corrected first for the pack size and then for the line.
+    is the mean of those medians on a logarithmic scale, corrected for pack size and then line.
     """
     seconds = seconds_between("start_time", "finish_time")
     runs = (
@@ -41,7 +41,7 @@ def predict_run_lengths(
         )
     )
 
-    observed = median_ratio(F.expr("(actual_minutes - setup_minutes) / running_minutes"))
+    observed = median_log_ratio(F.expr("(actual_minutes - setup_minutes) / running_minutes"))
     learned = cut_lineage(
         runs.where(F.isnotnull("actual_minutes") & (F.col("finish_time") < moment(learn_until)))
         .groupBy("line", "pack_size")
@@ -57,9 +57,8 @@ def predict_run_lengths(
         offsets = lookup_table(learned, [factor], offset.alias("offset"))
         learned, coming = (_corrected(rows, offsets, factor) for rows in (learned, coming))
 
-    predicted = F.greatest(
-        F.expr("setup_minutes + running_minutes * stretch"), F.lit(_LEAST_MINUTES)
-    )
+    stretched = F.col("running_minutes") * from_log_ratio(F.col("stretch"))
+    predicted = F.greatest(F.col("setup_minutes") + stretched, F.lit(_LEAST_MINUTES))
     return coming.select(
         "line",
         "job",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.numeric import at_least_zero, or_zero, ratio_if_positive
 from shiftledger.functions.shifts import shift_of_hour
-from shiftledger.models.medians import median_ratio, shrunk
+from shiftledger.models.medians import from_log_ratio, median_log_ratio, shrunk
 from shiftledger.operators.snapshots import with_hour_end
 from shiftledger.operators.warehouse import warehouse_hourly
 from shiftledger.sources.schemas import SHIFT_KEY
@@ -63,7 +63,7 @@ def forecast_output(shifts: DataFrame, forecast_from: date) -> DataFrame:
     # Two kinds of line, seven days and three shifts: at most 42 rows.
     slot = ["round_the_clock", "weekday", "shift"]
     pattern = profiled.groupBy(*slot).agg(
-        median_ratio(ratio_if_positive(known, "line_median")).alias("factor")
+        from_log_ratio(median_log_ratio(ratio_if_positive(known, "line_median"))).alias("factor")
     )
     overall_mean = profiled.agg(or_zero(F.avg(known))).first()[0]
 

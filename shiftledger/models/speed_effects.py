@@ -2,25 +2,21 @@
 
 The model is ``speed = line_effect + pack_effect``, fitted by least squares. Given the pack effects,
 a line's effect is just its mean remainder, so only one equation per pack size has to be solved,
-however many lines there are.
+however many lines there are. Conjugate gradients solve those in about as many steps as there are
+pack sizes, and in far fewer where lines share many of them.
 """
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.numeric import as_column
-from shiftledger.sources.workspace import cut_lineage
-
-# Up to this many pack sizes their equations are solved at once; beyond it, by distributed steps.
-DIRECT_PACK_SIZES = 64
+from shiftledger.sources.workspace import cut_lineage, work_table
 
 # Hours with less running time than this say little about speed.
 _LEAST_RUNNING_MINUTES = 30
 
-# The distributed solver stops when no pack size's mean error exceeds this share of the top speed.
+# The solver stops when no pack size's mean error exceeds this share of the top speed.
 _TOLERANCE = 1e-11
-_MOST_STEPS = 1000
 
 
 def speed_cells(hours: DataFrame) -> DataFrame:
@@ -36,17 +32,10 @@ def speed_cells(hours: DataFrame) -> DataFrame:
     )
 
 
-def line_and_pack_effects(
-    cells: DataFrame, direct_pack_sizes: int = DIRECT_PACK_SIZES
-) -> DataFrame:
+def line_and_pack_effects(cells: DataFrame) -> DataFrame:
     """Add ``fitted_speed`` and the two effects that make it up to :func:`speed_cells`."""
     cells = cut_lineage(cells)
-    equations = _pack_imbalance(cells, "mean_speed")
-    first_equations = equations.orderBy("pack_size").take(direct_pack_sizes + 1)
-    if len(first_equations) <= direct_pack_sizes:
-        solved = cells.withColumn("pack_effect", _solve_directly(cells, first_equations))
-    else:
-        solved = cells.join(_solve_by_conjugate_gradients(cells, equations), "pack_size")
+    solved = cells.join(_pack_effects(cells), "pack_size")
     return (
         solved.withColumn("line_effect", _line_mean(F.col("mean_speed") - F.col("pack_effect")))
         .withColumn("fitted_speed", F.col("line_effect") + F.col("pack_effect"))
@@ -68,45 +57,20 @@ def _pack_imbalance(cells: DataFrame, value: str) -> DataFrame:
     )
 
 
-def _solve_directly(cells: DataFrame, equations: list) -> Column:
-    """Each row's pack effect, from a matrix with one row and column per pack size."""
-    if not equations:
-        return F.lit(0.0)
-    sizes, imbalance, hours = map(list, zip(*equations, strict=True))
-    shares = [_line_mean((F.col("pack_size") == size).cast("int")) for size in sizes]
-    names = [f"shared_{position}" for position in range(len(sizes))]
-    shared = (
-        cells.select("pack_size", *(share * F.col("hours") for share in shares))
-        .toDF("pack_size", *names)
-        .groupBy("pack_size")
-        .sum(*names)
-    )
-    matrix = np.diag(hours) - np.array([row[1:] for row in sorted(shared.collect())])
-
-    # The matrix is singular, since a constant can move between the two kinds of effect. Scaled by
-    # hours, its eigenvalues lie from 0 to 1, and those that are 0 but for rounding are left out.
-    scale = 1 / np.sqrt(hours)
-    strength, axes = np.linalg.eigh(matrix * np.outer(scale, scale))
-    axes, strength = axes[:, strength > 1e-12], strength[strength > 1e-12]
-    effects = scale * (axes @ (axes.T @ (scale * imbalance) / strength))
-    return F.map_from_arrays(F.lit(sizes), F.lit(effects.tolist()))[F.col("pack_size")]
-
-
-def _solve_by_conjugate_gradients(cells: DataFrame, equations: DataFrame) -> DataFrame:
+def _pack_effects(cells: DataFrame) -> DataFrame:
     """``pack_effect`` per pack size, with every vector of the method held as a DataFrame column."""
     error = F.col("imbalance") / F.col("hours")
     progress = [F.sum(error * F.col("imbalance")), F.max(F.abs(error))]
 
+    equations = _pack_imbalance(cells, "mean_speed")
     state = cut_lineage(equations.withColumns({"pack_effect": F.lit(0.0), "direction": error}))
     size, worst = state.agg(*progress).first()
-    allowed = _TOLERANCE * cells.agg(F.max("mean_speed")).first()[0]
-    for _ in range(_MOST_STEPS):
-        if worst <= allowed:
-            return state.select("pack_size", "pack_effect")
-
+    (top_speed,) = cells.agg(F.max("mean_speed")).first()
+    while size and worst > _TOLERANCE * top_speed:
         moved = cells.join(state.select("pack_size", "direction"), "pack_size")
         response = _pack_imbalance(moved, "direction").drop("hours").toDF("pack_size", "response")
-        state = cut_lineage(state.join(response, "pack_size"))
+        # A checkpoint would carry the size estimate along, and each step's joins would square it.
+        state = work_table(state.join(response, "pack_size"), "pack-effects")
 
         step = size / state.agg(F.sum(F.expr("direction * response"))).first()[0]
         state = state.withColumns(
@@ -118,4 +82,4 @@ def _solve_by_conjugate_gradients(cells: DataFrame, equations: DataFrame) -> Dat
 
         previous_size, (size, worst) = size, state.agg(*progress).first()
         state = state.withColumn("direction", error + size / previous_size * F.col("direction"))
-    raise ArithmeticError(f"pack effects are still off by {worst} after {_MOST_STEPS} steps")
+    return state.select("pack_size", "pack_effect")

@@ -124,28 +124,39 @@ def as_of_join(
     )
 
 
-def with_row_numbers(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+def ranged_sums(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    sums: Mapping[str, Column],
 ) -> DataFrame:
-    """Number each group's rows from 1, like ``row_number``.
+    """Running sums, row by row, for an order that offers no natural blocks.
 
     Crowded groups are range-partitioned, which also splits a mass of exact copies, and the ranges
     become their blocks.
     """
     spark = rows.sparkSession
     crowded = crowded_keys(rows, F.xxhash64(*group))
-    numbers = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    numbered, others = rows.where(~crowded).withColumn(name, numbers), rows.where(crowded)
+    whole = so_far(Window.partitionBy(*group).orderBy(*order))
+    summed = rows.where(~crowded).withColumns({n: F.sum(v).over(whole) for n, v in sums.items()})
+    others = rows.where(crowded)
     if others.isEmpty():
-        return numbered
+        return summed
 
     # Neither the ids nor the sampled range bounds would come out the same twice, so both are saved.
     others = cut_lineage(others.withColumn("_id", F.monotonically_increasing_id()))
     count = max(others.count() // task_rows(spark) + 1, spark.sparkContext.defaultParallelism)
     ranges = others.repartitionByRange(count, *group, *order, "_id")
     ranges = cut_lineage(ranges.withColumn("block", F.spark_partition_id()))
-    counted = running_sums(ranges, group, [*order, "_id"], {name: F.lit(1)})
-    return numbered.union(counted.select(*rows.columns, F.col(name).cast("int")))
+    return summed.union(running_sums(ranges, group, [*order, "_id"], sums).select(summed.columns))
+
+
+def with_row_numbers(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Number each group's rows from 1, like ``row_number``."""
+    counted = ranged_sums(rows, group, order, {name: F.lit(1)})
+    return counted.withColumn(name, F.col(name).cast("int"))
 
 
 def with_streaks(hours: DataFrame, group: Sequence[str]) -> DataFrame:

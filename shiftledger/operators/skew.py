@@ -16,12 +16,36 @@ _TRIVIAL_ROWS = 2_000
 # The longest list of crowded keys that is brought back from the cluster.
 _LISTED_KEYS = 1_000
 
+# The most rows of a few short columns, some 20 MB, that are sent to every executor.
+BROADCAST_ROWS = 250_000
+
 
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task is asked to sort."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
 
 
+def largest_groups(
+    rows: DataFrame, key: Column | str, count: int, more_than: int = 0
+) -> tuple[int, list[tuple]]:
+    """From one pass: the number of rows, and up to ``count`` largest keys with their sizes.
+
+    Null is no key. Keys that do not have ``more_than`` rows only add to the total.
+    """
+    listed = F.when(F.col("count") > more_than, F.col("key")).alias("key")
+    found = (
+        rows.groupBy(as_column(key).alias("key"))
+        .count()
+        .select(listed, "count")
+        .rollup("key")
+        .agg(F.sum("count").alias("rows"), F.grouping("key").alias("is_total"))
+        .where("is_total = 1 OR key IS NOT NULL")
+        .orderBy(F.desc("is_total"), F.desc("rows"), "key")
+        .take(count + 1)
+    )
+    return found[0].rows if found else 0, [(row.key, row.rows) for row in found[1:]]
+
+
 def crowded_keys(rows: DataFrame, key: Column | str) -> Column:
     """Count rows per key, and return a condition that holds for the keys that need splitting.
 
@@ -31,11 +55,8 @@ def crowded_keys(rows: DataFrame, key: Column | str) -> Column:
     """
     spark, key = rows.sparkSession, as_column(key)
     limit = task_rows(spark)
-    sizes = rows.groupBy(key.alias("key")).count().dropna()
-    large = sizes.where(F.col("count") > min(limit, _TRIVIAL_ROWS))
-    largest = large.orderBy(F.desc("count")).take(_LISTED_KEYS + 1)
-    if largest:
-        limit = min(limit, rows.count() / spark.sparkContext.defaultParallelism)
+    total, largest = largest_groups(rows, key, _LISTED_KEYS + 1, min(limit, _TRIVIAL_ROWS))
+    limit = min(limit, total / spark.sparkContext.defaultParallelism)
 
     crowded = [value for value, count in largest if count > limit]
     if not crowded or len(crowded) > _LISTED_KEYS:
@@ -43,6 +64,12 @@ def crowded_keys(rows: DataFrame, key: Column | str) -> Column:
     return key.isNotNull() & key.isin(crowded)
 
 
+def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark narrow rows for broadcast if they are few; more of them are joined by shuffle."""
+    count = rows.count() if count is None else count
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Share a small table among all cores, before each of its rows is expanded into many."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)

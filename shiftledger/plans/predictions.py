@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.models import output_regression, shift_forecast, speed_effects, stop_profiles
 from shiftledger.models.fault_risk import fault_risk
-from shiftledger.models.issue_category import suggest_activities
-from shiftledger.models.issue_themes import issue_themes
+from shiftledger.models.issue_category import MIN_ACTIVITY_SHARE, suggest_activities
+from shiftledger.models.issue_themes import MIN_ENTRIES, issue_themes
 from shiftledger.models.run_length import predict_run_lengths
 from shiftledger.operators.hourly import hourly_schedule, planned_hours
 from shiftledger.plans.defaults import AS_OF, LEARN_UNTIL
@@ -62,10 +62,13 @@ def run_length_model(
 
 
 def issue_category_model(
-    spark: SparkSession, source: Source, first_date: date = _FIRST_PREDICTED_DATE
+    spark: SparkSession,
+    source: Source,
+    first_date: date = _FIRST_PREDICTED_DATE,
+    min_share: float = MIN_ACTIVITY_SHARE,
 ) -> DataFrame:
     """Suggested activities for recent log entries and for those that have none."""
-    return suggest_activities(open_tables(spark, source).time_log, first_date)
+    return suggest_activities(open_tables(spark, source).time_log, first_date, min_share)
 
 
 def stop_profile_clusters(spark: SparkSession, source: Source, clusters: int = 4) -> DataFrame:
@@ -74,6 +77,6 @@ def stop_profile_clusters(spark: SparkSession, source: Source, clusters: int = 4
     return stop_profiles.cluster_profiles(profiles, clusters)
 
 
-def issue_topics(spark: SparkSession, source: Source) -> DataFrame:
+def issue_topics(spark: SparkSession, source: Source, min_entries: int = MIN_ENTRIES) -> DataFrame:
     """Recurring themes in the log comments, with the minutes lost to each."""
-    return issue_themes(open_tables(spark, source).time_log)
+    return issue_themes(open_tables(spark, source).time_log, min_entries)

@@ -38,3 +38,11 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, from where they survive lost executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def work_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`cut_lineage`, but as compressed Parquet: smaller, and of a known size."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -1,6 +1,7 @@
 """Models are checked against direct solutions, on held-out data, and for leaks from the future."""
 
 import random
+import string
 from datetime import date, timedelta
 
 import numpy as np
@@ -85,15 +86,15 @@ def test_line_and_pack_effects_are_the_least_squares_fit(spark, data_dir):
     assert_least_squares(result.to_pandas())
 
 
-@pytest.mark.parametrize("direct_pack_sizes", [64, 0])
-def test_both_solvers_handle_lines_that_share_no_pack_size(spark, direct_pack_sizes):
+def test_the_solver_handles_lines_that_share_no_pack_size(spark):
     dice = random.Random(2)
     packs = {"a": [1, 2], "b": [2, 3], "c": [1, 2, 3, 4], "d": [5, 6], "e": [5, 6], "f": [7]}
+    packs |= {"g": range(100, 200), "h": range(100, 200)}
     rows = [
         (line, size, dice.randint(1, 90), dice.random()) for line in packs for size in packs[line]
     ]
     cells = spark.createDataFrame(rows, "line string, pack_size int, hours long, mean_speed double")
-    assert_least_squares(pandas(speed_effects.line_and_pack_effects(cells, direct_pack_sizes)))
+    assert_least_squares(pandas(speed_effects.line_and_pack_effects(cells)))
 
 
 def test_the_forecast_beats_each_lines_mean(spark, sample_dir):
@@ -258,3 +259,45 @@ def test_themes_account_for_every_entry_and_minute(spark, data_dir):
     expected = log.selectExpr("count(*)", "sum(greatest(round(hours * 60), 0))")
     found = predictions.issue_topics(spark, data_dir).selectExpr("sum(entries)", "sum(minutes)")
     assert records(found) == records(expected)
+
+
+def test_one_off_descriptions_do_not_spoil_the_suggestions(spark, sample_dir):
+    tables = PlantTables.from_parquet(spark, sample_dir)
+    typos = (
+        tables.time_log.where("transdate < '2024-01-24'")
+        .withColumn("copy", F.explode(F.lit([1, 2, 3])))
+        .withColumn("description", F.concat(F.lit("typo "), F.xxhash64("*")))
+        .drop("copy")
+    )
+    assert typos.select("description").distinct().count() > 5000
+    spoiled = tables.replaced(time_log=tables.time_log.union(typos))
+    entries = pandas(predictions.issue_category_model(spark, spoiled)).dropna()
+    assert (entries.predicted == entries.activity).mean() > 0.78
+
+
+def test_every_theme_is_found_however_rare_and_no_stock_phrase(spark, make_tables):
+    # These parts are made up of random letters. The last one troubles a single small line.
+    dice = random.Random(5)
+    parts = [
+        " ".join("".join(dice.choices(string.ascii_lowercase, k=7)) for _ in "ab")
+        for _ in range(301)
+    ]
+    openers = ["", "", "Line stopped. ", "See handover. "]
+    entries = [
+        entry(description=f"activity {n % 9}", problemdescription=f"{openers[nth % 4]}{part}, worn")
+        for n, part in enumerate(parts)
+        for nth in range(40 if n < 300 else 6)
+    ]
+    entries += [entry(description="activity 1", problemdescription="Line stopped")] * 20
+    themes = predictions.issue_topics(spark, make_tables(time_log=entries))
+    expected = dict.fromkeys(parts, 40) | {parts[-1]: 6, NO_THEME: 20}
+    assert dict(records(themes, "theme", "entries")) == expected
+
+
+def test_runs_may_take_any_multiple_of_their_plan(spark, make_tables):
+    past = [run(1, at("00:00", day), at("10:00", day)) for day in range(9)]
+    folder = make_tables(
+        job_runs=[*past, run(1, at("08:00", LAST_WEEK), None)], job_plan=[plan(1, duration=0.1)]
+    )
+    predicted = records(predictions.run_length_model(spark, folder), "predicted_minutes")
+    assert predicted == [(pytest.approx(600, rel=0.005),)]

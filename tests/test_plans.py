@@ -108,3 +108,26 @@ def test_crowded_keys(spark, settings, key, rows_per_task, crowded):
     settings({TASK_ROWS_SETTING: str(rows_per_task)})
     rows = spark.range(30_000).select(F.expr(key).alias("key"))
     assert len(records(rows.where(crowded_keys(rows, "key")).distinct())) == crowded
+
+
+@pytest.mark.parametrize(
+    "name", ["job_warehouse_output", "changeover_print_gap", "print_gap_quantiles_approx"]
+)
+def test_labels_are_counted_once_and_shuffled_once(spark, messy_dir, plan_of, name):
+    tables, seen = PlantTables.from_parquet(spark, messy_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    many = tables.print_log.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50))))
+    QUERIES[name](spark, tables.replaced(print_log=many.mapInArrow(counted, many.schema)))
+    assert seen.value == many.count()
+
+    steps = plan_of(QUERIES[name](spark, tables)).split("print_log.parquet")[0].splitlines()
+    above_scan, depth = [], len(steps[-1])
+    for step in reversed(steps[1:]):
+        if (indent := re.search(r"\w", step).start()) < depth:
+            above_scan, depth = [*above_scan, step], indent
+    assert sum("Exchange" in step for step in above_scan) == 1
