@@ -176,9 +176,7 @@ def targets_by_rule(tables: PlantTables, as_of: datetime) -> DataFrame:
     overlaps = [f"overlap_{name}" for name in compared]
     counters = hourly_counters(tables.line_hours)
     reported, overlapping = (
-        with_targets(
-            planned_hours(counters, hourly_schedule(tables.job_runs, tables.job_plan, as_of, rule))
-        )
+        with_targets(planned_hours(counters, hourly_schedule(tables, counters, as_of, rule)))
         for rule in (REPORT_RULE, OVERLAP_RULE)
     )
     differs = ~F.col("scheduled_bottles").eqNullSafe(F.col("overlap_scheduled_bottles"))

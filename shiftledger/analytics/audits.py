@@ -117,7 +117,7 @@ def repeated_prints(print_log: DataFrame) -> DataFrame:
 def unreported_hours(tables: PlantTables, as_of: datetime) -> DataFrame:
     """Hours with counters or labels that drop out of the report, and why."""
     counters = snapshot_hours(tables.line_hours, "cnt").withColumn("has_snapshot", F.lit(True))
-    schedule = hourly_schedule(tables.job_runs, tables.job_plan, as_of)
+    schedule = hourly_schedule(tables, counters, as_of)
     reason = (
         F.when(F.isnull("has_snapshot"), "no_snapshot")
         .when(F.isnull("number_of_jobs"), "no_run")

@@ -1,11 +1,13 @@
 """What the machines' own counters say about effectiveness, stops, faults and breaks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import HOUR, MINUTE, starting_hour, week_start
 from shiftledger.functions.numeric import at_least_zero, ratio_if_positive, total
-from shiftledger.functions.shifts import break_allowance, shift_of_hour
+from shiftledger.functions.shifts import Break, break_allowance, shift_of_hour
 from shiftledger.operators.ordered import so_far, with_streaks
 from shiftledger.operators.snapshots import hourly_counters, snapshot_hours
 from shiftledger.sources.schemas import SHIFT_KEY, STOP_CAUSES
@@ -87,14 +89,14 @@ def line_reliability(line_hours: DataFrame) -> DataFrame:
     )
 
 
-def break_compliance(line_hours: DataFrame) -> DataFrame:
+def break_compliance(line_hours: DataFrame, breaks: Sequence[Break]) -> DataFrame:
     """Recorded break time against the break calendar, per line and shift."""
     allowed, recorded = F.col("allowed"), F.col("time_break")
     return (
         _shift_hours(line_hours, "time_break", "is_24_7")
         .where(recorded.isNotNull())
         .withColumn("hour", starting_hour("hour_end"))
-        .withColumn("allowed", break_allowance(F.col("hour")))
+        .withColumn("allowed", break_allowance(F.col("hour"), breaks))
         .groupBy(*SHIFT_KEY)
         .agg(
             F.sum(allowed).alias("allowed_seconds"),

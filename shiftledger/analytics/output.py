@@ -16,7 +16,7 @@ from shiftledger.operators.ordered import (
     with_hour_blocks,
     with_previous,
 )
-from shiftledger.operators.runs import bottles_per_hour, is_off, run_hours, with_plan
+from shiftledger.operators.runs import bottles_per_hour, clip_runs, is_off, run_hours, with_plan
 from shiftledger.operators.skew import crowded_keys
 from shiftledger.operators.snapshots import snapshot_hours
 from shiftledger.operators.warehouse import label_stamps, placed_prints, with_warehouse
@@ -109,7 +109,8 @@ def job_filler_output(
     line_hours: DataFrame, job_runs: DataFrame, job_plan: DataFrame, as_of: datetime
 ) -> DataFrame:
     """Each hour's filled bottles and fault time, shared among its jobs by the minutes they ran."""
-    planned = with_plan(job_runs.where(~is_off()), job_plan, "inner")
+    hours = snapshot_hours(line_hours, "cnt", "time_fltstp")
+    planned = with_plan(clip_runs(job_runs.where(~is_off()), hours), job_plan, "inner")
     share = F.col("job_minutes") / F.sum("job_minutes").over(Window.partitionBy(*HOUR_KEY))
     return (
         run_hours(planned, as_of, OVERLAP_RULE)
@@ -117,7 +118,7 @@ def job_filler_output(
         .agg(F.sum("job_minutes").alias("job_minutes"))
         .where(F.col("job_minutes") > 0)
         .withColumn("share", share)
-        .join(snapshot_hours(line_hours, "cnt", "time_fltstp"), HOUR_KEY)
+        .join(hours, HOUR_KEY)
         .groupBy("line", "job")
         .agg(
             F.count("*").alias("hours"),

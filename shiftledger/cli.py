@@ -10,6 +10,7 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from shiftledger.functions.allocation import RULES
+from shiftledger.functions.shifts import BREAKS, Break
 from shiftledger.plans.catalog import QUERIES
 from shiftledger.session import build_session
 from shiftledger.sources.plant_store import PlantStore
@@ -22,6 +23,7 @@ _OPTION_KINDS = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
     Sequence[str]: {"nargs": "+"},
+    Sequence[Break]: {"nargs": "*", "type": Break.parse, "metavar": "HH:MM+MINUTES"},
 }
 
 
@@ -35,14 +37,19 @@ def _add_command(commands, name: str, query: Callable[..., DataFrame]) -> None:
     _, source, *parameters = inspect.signature(query).parameters.values()
     if source.name == "source":
         command.add_argument("--store", metavar="FOLDER", help="read tables from this store first")
+        command.add_argument(
+            "--breaks", default=BREAKS, help="the day's breaks", **_OPTION_KINDS[Sequence[Break]]
+        )
     for parameter in parameters:
         kind = parameter.annotation
         kind = get_args(kind)[0] if isinstance(kind, UnionType) else kind
+        is_now = parameter.name == "as_of"
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             default=parameter.default,
+            required=is_now,
             choices=list(RULES) if parameter.name == "rule" else None,
-            help="default: %(default)s",
+            help="the plant's time now" if is_now else "default: %(default)s",
             **_OPTION_KINDS[kind],
         )
 
@@ -57,8 +64,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, source, save, order = map(options.pop, ("query", "input", "save", "order_by"))
 
     spark = build_session()
-    if store := options.pop("store", None):
-        source = PlantStore(spark, store).over(PlantTables.from_parquet(spark, source))
+    if "store" in options:
+        source = PlantTables.from_parquet(spark, source).with_breaks(options.pop("breaks"))
+        if store := options.pop("store"):
+            source = PlantStore(spark, store).over(source)
     result = QUERIES[name](spark, source, **options)
     if order:
         result = result.orderBy(*order)

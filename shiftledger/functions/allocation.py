@@ -1,9 +1,9 @@
 """Rules for how much of one clock hour a run earns.
 
-Every report operator takes a :class:`Rule`, so a plant can compare rules or bring its own.
+Every report operator takes a ``Rule``, so a plant can compare rules or bring its own.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import HOUR, MINUTE, minutes_crossed
 from shiftledger.functions.numeric import at_least_zero
-from shiftledger.functions.shifts import BREAKS, Break
 
 
 class RunHour(NamedTuple):
@@ -34,11 +33,8 @@ class Allocation(NamedTuple):
     off_minutes: Column
 
 
-class Rule(NamedTuple):
-    """How hours are allocated, and the breaks that can push back the end of a setup."""
-
-    allocate: Callable[[RunHour], Allocation]
-    breaks: Sequence[Break] = BREAKS
+Rule = Callable[[RunHour], Allocation]
+"""A way to work out what a run earns in an hour."""
 
 
 def customary_allocation(run: RunHour) -> Allocation:
@@ -76,6 +72,6 @@ def overlap_allocation(run: RunHour) -> Allocation:
     return Allocation(minutes, at_least_zero(setup_until - begins), minutes)
 
 
-REPORT_RULE = Rule(customary_allocation)
-OVERLAP_RULE = Rule(overlap_allocation)
+REPORT_RULE: Rule = customary_allocation
+OVERLAP_RULE: Rule = overlap_allocation
 RULES = {"report": REPORT_RULE, "overlap": OVERLAP_RULE}

@@ -1,8 +1,10 @@
 """The shift calendar, and how its breaks delay a setup."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import time
-from itertools import accumulate, zip_longest
+from functools import reduce
+from itertools import accumulate, pairwise, zip_longest
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -32,6 +34,13 @@ class Break(NamedTuple):
     at: time
     minutes: int
 
+    @classmethod
+    def parse(cls, text: str) -> "Break":
+        """A break from its start and its minutes, such as ``03:30+20``."""
+        start, minutes = text.split("+")
+        at = time.fromisoformat(start)
+        return cls(at.hour // SHIFT_HOURS + 1, at, int(minutes))
+
     @property
     def start(self) -> int:
         """Seconds from midnight to the start of the break."""
@@ -58,7 +67,17 @@ BREAKS = (
     Break(3, time(22, 0), 10),
 )
 
-_WORK_PER_DAY = DAY - sum(pause.seconds for pause in BREAKS)
+
+def break_calendar(breaks: Iterable[Break]) -> tuple[Break, ...]:
+    """Breaks in time order. Each must lie within its shift, and none may overlap another."""
+    calendar = tuple(sorted(breaks))
+    for pause in calendar:
+        opens = (pause.shift - 1) * SHIFT_SECONDS
+        if not opens <= pause.start < pause.end <= opens + SHIFT_SECONDS:
+            raise ValueError(f"{pause} does not lie within its shift")
+    if any(earlier.end > later.start for earlier, later in pairwise(calendar)):
+        raise ValueError("breaks may not overlap")
+    return calendar
 
 
 def numbered_shift(shift_no: Column | str) -> dict[str, Column]:
@@ -89,7 +108,7 @@ def shift_end(shift_date: Column | str, shift: Column | str) -> Column:
     return add_seconds(midnight(shift_date), as_column(shift) * SHIFT_SECONDS)
 
 
-def shift_breaks(shift: Column, breaks: Sequence[Break] = BREAKS) -> list[tuple[Column, Column]]:
+def shift_breaks(shift: Column, breaks: Sequence[Break]) -> list[tuple[Column, Column]]:
     """Each break of a shift in order, as its start in seconds from midnight and its minutes.
 
     Both are null where a shift has fewer breaks than another.
@@ -104,9 +123,13 @@ def shift_breaks(shift: Column, breaks: Sequence[Break] = BREAKS) -> list[tuple[
     ]
 
 
-def break_allowance(hour_of_day: Column) -> Column:
+def break_allowance(hour_of_day: Column, breaks: Sequence[Break]) -> Column:
     """Seconds of break that the calendar puts into the hour starting at ``hour_of_day``."""
-    return sum(F.when(hour_of_day == pause.at.hour, pause.seconds).otherwise(0) for pause in BREAKS)
+    by_hour = [
+        sum(max(min(pause.end, start + HOUR) - max(pause.start, start), 0) for pause in breaks)
+        for start in range(0, DAY, HOUR)
+    ]
+    return F.lit(by_hour)[hour_of_day]
 
 
 def first_break_delay(
@@ -137,35 +160,40 @@ def first_break_delay(
     return F.coalesce(*starting, *ending, F.lit(0))
 
 
-def breaks_over(clock: Column) -> Column:
+def breaks_over(clock: Column, breaks: Sequence[Break]) -> Column:
     """How many breaks have ended by a clock second, counted from the clock's origin."""
-    today = sum((clock % DAY >= pause.end).cast("int") for pause in BREAKS)
-    return whole_div(clock, DAY) * len(BREAKS) + today
+    today = sum((clock % DAY >= pause.end).cast("int") for pause in breaks)
+    return whole_div(clock, DAY) * len(breaks) + today
 
 
-def in_break(clock: Column) -> Column:
+def in_break(clock: Column, breaks: Sequence[Break]) -> Column:
     """Whether a clock second lies in a break."""
-    return F.greatest(*((clock % DAY).between(pause.start, pause.end - 1) for pause in BREAKS))
+    inside = ((clock % DAY).between(pause.start, pause.end - 1) for pause in breaks)
+    return reduce(or_, inside, F.lit(False))
 
 
-def to_work_clock(clock: Column) -> Column:
+def to_work_clock(clock: Column, breaks: Sequence[Break]) -> Column:
     """A clock second on the work clock, which stands still during breaks.
 
     On that clock, working through any number of breaks and days is a plain addition.
     """
     second = clock % DAY
     paused = sum(
-        F.least(at_least_zero(second - pause.start), F.lit(pause.seconds)) for pause in BREAKS
+        F.least(at_least_zero(second - pause.start), F.lit(pause.seconds)) for pause in breaks
     )
-    return whole_div(clock, DAY) * _WORK_PER_DAY + second - paused
+    return whole_div(clock, DAY) * _work_per_day(breaks) + second - paused
 
 
-def from_work_clock(work: Column) -> Column:
+def from_work_clock(work: Column, breaks: Sequence[Break]) -> Column:
     """The clock second in which a second of the work clock passes."""
-    second = work % _WORK_PER_DAY
-    paused_before = accumulate((pause.seconds for pause in BREAKS), initial=0)
+    second = work % _work_per_day(breaks)
+    paused_before = accumulate((pause.seconds for pause in breaks), initial=0)
     paused = sum(
         F.when(second >= pause.start - earlier, pause.seconds).otherwise(0)
-        for pause, earlier in zip(BREAKS, paused_before)
+        for pause, earlier in zip(breaks, paused_before)
     )
-    return whole_div(work, _WORK_PER_DAY) * DAY + second + paused
+    return whole_div(work, _work_per_day(breaks)) * DAY + second + paused
+
+
+def _work_per_day(breaks: Sequence[Break]) -> int:
+    return DAY - sum(pause.seconds for pause in breaks)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shiftledger.functions.allocation import REPORT_RULE, Rule
 from shiftledger.functions.clock import MINUTE
 from shiftledger.functions.numeric import as_column, or_zero, total
-from shiftledger.operators.runs import bottles_per_hour, is_off, run_hours, with_plan
+from shiftledger.operators.runs import bottles_per_hour, clip_runs, is_off, run_hours, with_plan
 from shiftledger.operators.snapshots import REPORTED_TIMERS, hourly_counters
 from shiftledger.operators.warehouse import with_warehouse
 from shiftledger.sources.plant_tables import PlantTables
@@ -30,9 +30,9 @@ _SCHEDULE = [
 
 
 def hourly_schedule(
-    job_runs: DataFrame, job_plan: DataFrame, as_of: datetime, rule: Rule = REPORT_RULE
+    tables: PlantTables, hours: DataFrame, as_of: datetime, rule: Rule = REPORT_RULE
 ) -> DataFrame:
-    """What was scheduled in every hour that a run touches.
+    """What was scheduled in the hours that runs touch; complete for the given lines and ``hours``.
 
     Only planned runs count, so ``number_of_jobs`` is 0 where none has a plan. ``off_minutes`` is
     the exception: a line is off whether or not the off job is in the plan.
@@ -46,8 +46,9 @@ def hourly_schedule(
     rate = F.sum(F.col("job_minutes") * bottles_per_hour()) / (60 * 60)
     setup = planned("setup_seconds")
     setup_minutes = or_zero(F.when(F.sum(setup) > 0, F.sum(F.when(~is_off(), setup)))) / MINUTE
+    runs = with_plan(clip_runs(tables.job_runs, hours), tables.job_plan)
     return (
-        run_hours(with_plan(job_runs, job_plan), as_of, rule)
+        run_hours(runs, as_of, rule, tables.breaks)
         .groupBy(*HOUR_KEY)
         .agg(
             F.min("duration").alias("duration"),
@@ -77,7 +78,7 @@ def reported_hours(
     """Everything known about each reported hour. ``counters`` can stand in for the snapshots."""
     if counters is None:
         counters = hourly_counters(tables.line_hours)
-    schedule = hourly_schedule(tables.job_runs, tables.job_plan, as_of, rule)
+    schedule = hourly_schedule(tables, counters, as_of, rule)
     return with_warehouse(planned_hours(counters, schedule), tables.print_log)
 
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from shiftledger.functions.clock import clock_seconds
 from shiftledger.functions.numeric import whole_div
 
-# Grids for matching points with spans, as cell widths in seconds, finest first.
-_CELL_SECONDS = (4, 64, 1024, 16384)
-_CELLS_PER_SPAN = 8
+# Grids for matching points with spans: a cell's width and the longest span it serves, in seconds.
+_GRIDS = {4: 32, 64: 512, 1024: 8192, 2**14: 2**20, 2**19: 2**26, 2**26: 2**40}
 
 
 def explode_range(first: Column, last: Column) -> Column:
@@ -36,13 +35,13 @@ def points_in_spans(
     crowd into an hour, and the work follows the size of the result.
     """
     first, last = clock_seconds(start), clock_seconds(end)
-    fitting = [F.when(last - first <= size * _CELLS_PER_SPAN, size) for size in _CELL_SECONDS[:-1]]
+    fitting = [F.when(last - first <= longest, size) for size, longest in _GRIDS.items()]
     width = F.col("_width")
 
-    cells = spans.withColumn("_width", F.coalesce(*fitting, F.lit(_CELL_SECONDS[-1]))).withColumn(
+    cells = spans.withColumn("_width", F.coalesce(*fitting, F.lit(max(_GRIDS)))).withColumn(
         "_cell", explode_range(whole_div(first, width), whole_div(last, width))
     )
-    lookups = points.withColumn("_width", F.explode(F.lit(list(_CELL_SECONDS)))).withColumn(
+    lookups = points.withColumn("_width", F.explode(F.lit(list(_GRIDS)))).withColumn(
         "_cell", whole_div(clock_seconds(at), width)
     )
     return (

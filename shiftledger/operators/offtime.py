@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.allocation import REPORT_RULE, Rule
 from shiftledger.functions.clock import clock_seconds, minutes_crossed, moment
-from shiftledger.operators.runs import is_off, run_hours
+from shiftledger.operators.runs import clip_runs, is_off, run_hours
 from shiftledger.operators.snapshots import snapshot_hours, with_hour_end
 from shiftledger.sources.schemas import HOUR_KEY
 from shiftledger.sources.selection import Selection
@@ -18,12 +18,13 @@ def off_hourly(
     line_hours: DataFrame, job_runs: DataFrame, as_of: datetime, rule: Rule = REPORT_RULE
 ) -> DataFrame:
     """Off minutes and off periods for every line and hour that has a snapshot."""
+    hours = snapshot_hours(line_hours)
     off = (
-        run_hours(job_runs.where(is_off()), as_of, rule)
+        run_hours(clip_runs(job_runs.where(is_off()), hours), as_of, rule)
         .groupBy(*HOUR_KEY)
         .agg(F.sum("off_minutes").alias("off_minutes"), F.count("*").alias("off_periods"))
     )
-    return snapshot_hours(line_hours).join(off, HOUR_KEY, "left").fillna(0)
+    return hours.join(off, HOUR_KEY, "left").fillna(0)
 
 
 def off_time_by_line(
@@ -54,7 +55,7 @@ def off_time_by_line(
     ]
     since_start = minutes_crossed(clock_seconds("start_time"), clock_seconds("hour_end"))
     off = (
-        run_hours(periods, as_of, rule)
+        run_hours(clip_runs(periods, hours), as_of, rule)
         .groupBy("hour_end")
         .agg(*per_line, F.count("*").alias("periods"), F.sum(since_start).alias("since_start"))
     )

@@ -1,5 +1,6 @@
 """Runs of jobs: their plans, their ends, and the hours and shifts they touch."""
 
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,19 +9,25 @@ from pyspark.sql import functions as F
 from shiftledger.functions import shifts
 from shiftledger.functions.allocation import REPORT_RULE, Rule, RunHour
 from shiftledger.functions.clock import (
+    DAY,
     HOUR,
     MINUTE,
+    WEEK,
     add_seconds,
     clock_seconds,
+    day_number,
     end_of_hour,
     from_clock_seconds,
     minutes_crossed,
     moment,
+    seconds_between,
 )
 from shiftledger.functions.numeric import whole_div
+from shiftledger.functions.shifts import BREAKS, Break
 from shiftledger.operators.intervals import explode_range
-from shiftledger.operators.skew import lookup_table
+from shiftledger.operators.skew import lookup_table, spread
 from shiftledger.operators.snapshots import with_hour_end
+from shiftledger.sources.plant_tables import PlantTables
 from shiftledger.sources.schemas import HOUR_KEY, OFF_JOB, OPEN_RUN_HOURS, RUN_KEY
 
 # Off periods of all lines share one job number, so that join key is spread over this many.
@@ -29,6 +36,10 @@ _OFF_JOB_SALTS = 1024
 # A run's length in minutes is counted with this allowance added.
 _RUN_TIME_ALLOWANCE = 3 * MINUTE
 
+# A run longer than this is expanded in pieces, which are found by way of epochs of this many days.
+_LONG_RUN, _EPOCH_DAYS = 2 * WEEK, 512
+_PIECE = ("_first_day", "_last_day")
+
 
 def is_off() -> Column:
     """Whether a run is an off period."""
@@ -111,16 +122,57 @@ def job_durations(job_runs: DataFrame, job_plan: DataFrame, as_of: datetime) ->
     )
 
 
-def _per_shift(runs: DataFrame, rule: Rule) -> DataFrame:
+def clip_runs(job_runs: DataFrame, hours: DataFrame) -> DataFrame:
+    """Runs for :func:`run_hours`, the long ones cut down to the days that hold any of ``hours``.
+
+    Those are ``hour_end`` with or without a ``line``. So a finish mistyped by centuries costs no
+    more than the days on which there is something to report.
+    """
+    group, day = [name for name in ("line",) if name in hours.columns], F.col("_first_day")
+
+    def cut(epochs: DataFrame) -> DataFrame:
+        dated = hours.withColumn("_first_day", day_number(add_seconds("hour_end", -HOUR)))
+        days = lookup_table(dated, [*group, "_first_day"])
+        return (
+            epochs.join(days.withColumn("_epoch", whole_div(day, _EPOCH_DAYS)), [*group, "_epoch"])
+            .where(day.between(day_number("start_time"), day_number("finish_time")))
+            .withColumn("_last_day", day)
+        )
+
+    return _in_pieces(job_runs, cut)
+
+
+def split_runs(job_runs: DataFrame) -> DataFrame:
+    """Runs for :func:`run_shifts`, the long ones whole but shared among many tasks."""
+    first_day = F.col("_epoch") * _EPOCH_DAYS
+    piece = dict(zip(_PIECE, (first_day, first_day + _EPOCH_DAYS - 1)))
+    return _in_pieces(job_runs, lambda epochs: spread(epochs, "_epoch").withColumns(piece))
+
+
+def _in_pieces(job_runs: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace the long runs, if there are any, by what ``cut`` makes of their epochs."""
+    is_long = (seconds_between("start_time", "finish_time") > _LONG_RUN).eqNullSafe(True)
+    if job_runs.where(is_long).isEmpty():
+        return job_runs
+    first, last = (whole_div(day_number(end), _EPOCH_DAYS) for end in ("start_time", "finish_time"))
+    pieces = cut(job_runs.where(is_long).withColumn("_epoch", explode_range(first, last)))
+    return job_runs.where(~is_long).unionByName(pieces.drop("_epoch"), allowMissingColumns=True)
+
+
+def _per_shift(runs: DataFrame, breaks: Sequence[Break]) -> DataFrame:
     """Repeat each run for every ``_shift_no`` it touches, with the ``setup_end`` that holds there.
 
     Timestamps become clock seconds once per run, so all further work is integer arithmetic.
     """
     start, first_hour, last_hour = F.col("_start"), F.col("_first_hour"), F.col("_last_hour")
     delay = shifts.first_break_delay(
-        start, F.col("_has_fraction"), setup_seconds(), F.col("_shift_no"), rule.breaks
+        start, F.col("_has_fraction"), setup_seconds(), F.col("_shift_no"), breaks
     )
     first_shift = F.when(first_hour <= last_hour, whole_div(first_hour, shifts.SHIFT_HOURS))
+    since, until = start, F.coalesce("_finish", start + OPEN_RUN_HOURS * HOUR)
+    if "_first_day" in runs.columns:
+        since = F.greatest(since, F.col("_first_day") * DAY)
+        until = F.least(until, F.col("_last_day") * DAY + (DAY - 1))
     return (
         runs.withColumns(
             {"_start": clock_seconds("start_time"), "_finish": clock_seconds("finish_time")}
@@ -128,8 +180,8 @@ def _per_shift(runs: DataFrame, rule: Rule) -> DataFrame:
         .withColumns(
             {
                 "_has_fraction": F.col("start_time") > from_clock_seconds(start),
-                "_first_hour": whole_div(start, HOUR),
-                "_last_hour": whole_div(F.coalesce("_finish", start + OPEN_RUN_HOURS * HOUR), HOUR),
+                "_first_hour": whole_div(since, HOUR),
+                "_last_hour": whole_div(until, HOUR),
             }
         )
         .withColumn(
@@ -140,16 +192,18 @@ def _per_shift(runs: DataFrame, rule: Rule) -> DataFrame:
     )
 
 
-def run_shifts(runs: DataFrame, rule: Rule = REPORT_RULE) -> DataFrame:
+def run_shifts(runs: DataFrame, breaks: Sequence[Break] = BREAKS) -> DataFrame:
     """Each run once per shift it touches, with ``shift_date``, ``shift`` and ``setup_end``.
 
     A shift's report knows only its own breaks, so one run's setup can end differently in each.
     """
-    placed = _per_shift(runs, rule).withColumns(shifts.numbered_shift("_shift_no"))
-    return placed.select(*runs.columns, "shift_date", "shift", "setup_end")
+    placed = _per_shift(runs, breaks).withColumns(shifts.numbered_shift("_shift_no"))
+    return placed.select(*runs.columns, "shift_date", "shift", "setup_end").drop(*_PIECE)
 
 
-def run_hours(runs: DataFrame, as_of: datetime, rule: Rule = REPORT_RULE) -> DataFrame:
+def run_hours(
+    runs: DataFrame, as_of: datetime, rule: Rule = REPORT_RULE, breaks: Sequence[Break] = BREAKS
+) -> DataFrame:
     """Each run once per clock hour it touches, with what it earns there by ``rule``.
 
     Adds ``hour_end``, ``setup_end``, ``job_minutes``, ``setup_seconds`` and ``off_minutes``. The
@@ -173,10 +227,10 @@ def run_hours(runs: DataFrame, as_of: datetime, rule: Rule = REPORT_RULE) -> Dat
         )
     )
     return (
-        _per_shift(runs, rule)
+        _per_shift(runs, breaks)
         .withColumn("_hour_no", hour_no)
         .select(
-            *runs.columns,
+            *(name for name in runs.columns if name not in _PIECE),
             end_of_hour("_hour_no").alias("hour_end"),
             "setup_end",
             *(value.alias(name) for name, value in earned._asdict().items()),
@@ -184,17 +238,12 @@ def run_hours(runs: DataFrame, as_of: datetime, rule: Rule = REPORT_RULE) -> Dat
     )
 
 
-def job_hours(
-    job_runs: DataFrame,
-    job_plan: DataFrame,
-    line_hours: DataFrame,
-    as_of: datetime,
-    rule: Rule = REPORT_RULE,
-) -> DataFrame:
+def job_hours(tables: PlantTables, as_of: datetime, rule: Rule = REPORT_RULE) -> DataFrame:
     """The rows behind the hourly report: each planned run in each hour that has a snapshot."""
-    snapshots = lookup_table(with_hour_end(line_hours), HOUR_KEY)
+    snapshots = lookup_table(with_hour_end(tables.line_hours), HOUR_KEY)
+    planned = with_plan(clip_runs(tables.job_runs, snapshots), tables.job_plan, "inner")
     return (
-        run_hours(with_plan(job_runs, job_plan, "inner"), as_of, rule)
+        run_hours(planned, as_of, rule, tables.breaks)
         .join(snapshots, HOUR_KEY, "left_semi")
         .select(
             "line",
@@ -210,25 +259,25 @@ def job_hours(
     )
 
 
-def setup_end_all_breaks(job_runs: DataFrame) -> DataFrame:
+def setup_end_all_breaks(job_runs: DataFrame, breaks: Sequence[Break] = BREAKS) -> DataFrame:
     """When each setup ends if work pauses for every break it meets, across shifts and days."""
     start_time, setup_time = F.col("start_time"), F.col("setup_time")
     start, last, keeps_fraction = F.col("start"), F.col("last_second"), F.col("keeps_fraction")
 
     # A setup that waits for a break to end begins on a whole second. Any other keeps the fraction
     # of its start, and so reaches into one more second.
-    begins_mid_second = (start_time > from_clock_seconds(start)) & ~shifts.in_break(start)
+    begins_mid_second = (start_time > from_clock_seconds(start)) & ~shifts.in_break(start, breaks)
     seconds_touched = setup_seconds() + keeps_fraction.cast("int")
     end = F.when(keeps_fraction, add_seconds(start_time, last - start)).otherwise(
         from_clock_seconds(last + 1)
     )
-    breaks_met = shifts.breaks_over(last) - shifts.breaks_over(start)
+    breaks_met = shifts.breaks_over(last, breaks) - shifts.breaks_over(start, breaks)
     return (
         job_runs.where(~is_off())
         .withColumn("start", clock_seconds(start_time))
         .withColumn("keeps_fraction", begins_mid_second)
-        .withColumn("last_worked", shifts.to_work_clock(start) + seconds_touched - 1)
-        .withColumn("last_second", shifts.from_work_clock(F.col("last_worked")))
+        .withColumn("last_worked", shifts.to_work_clock(start, breaks) + seconds_touched - 1)
+        .withColumn("last_second", shifts.from_work_clock(F.col("last_worked"), breaks))
         .select(
             "line",
             "job",

@@ -1,5 +1,6 @@
 """Which shifts are due for a report, and which ones the scheduler asked for."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -36,13 +37,15 @@ def due_shifts(
     return explode_shifts(spread(plant_lines, "line"), start, end).select("plant_id", *SHIFT_KEY)
 
 
-def report_scope(plant_lines: DataFrame, as_of: datetime) -> DataFrame:
+def report_scope(
+    plant_lines: DataFrame, as_of: datetime, breaks: Sequence[shifts.Break]
+) -> DataFrame:
     """The due shifts, each with its window and its breaks."""
     columns = {
         "shift_start": shifts.shift_start("shift_date", "shift"),
         "shift_end": shifts.shift_end("shift_date", "shift"),
     }
-    for number, (offset, minutes) in enumerate(shifts.shift_breaks(F.col("shift")), start=1):
+    for number, (offset, minutes) in enumerate(shifts.shift_breaks(F.col("shift"), breaks), 1):
         columns[f"break{number}_start"] = add_seconds(midnight("shift_date"), offset)
         columns[f"break{number}_minutes"] = minutes
     return due_shifts(plant_lines, as_of).withColumns(columns)

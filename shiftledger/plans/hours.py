@@ -14,10 +14,17 @@ from shiftledger.sources.selection import Selection
 
 
 def hourly_performance(
-    spark: SparkSession, source: Source, as_of: datetime = AS_OF, rule: str = "report"
+    spark: SparkSession,
+    source: Source,
+    as_of: datetime = AS_OF,
+    rule: str = "report",
+    lines: Sequence[str] | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
     """Scheduled rate and setup against machine counters and warehouse output, per line and hour."""
-    return hourly.hourly_performance(open_tables(spark, source), as_of, RULES[rule])
+    tables = open_tables(spark, source).narrowed(Selection(start, end, lines))
+    return hourly.hourly_performance(tables, as_of, RULES[rule])
 
 
 def selected_line_performance(

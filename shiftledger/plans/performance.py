@@ -70,7 +70,8 @@ def line_reliability(spark: SparkSession, source: Source) -> DataFrame:
 
 def break_compliance(spark: SparkSession, source: Source) -> DataFrame:
     """Recorded break time against the break calendar per line and shift."""
-    return machines.break_compliance(open_tables(spark, source).line_hours)
+    tables = open_tables(spark, source)
+    return machines.break_compliance(tables.line_hours, tables.breaks)
 
 
 def fault_drift_alarms(spark: SparkSession, source: Source) -> DataFrame:

@@ -32,8 +32,8 @@ def line_and_pack_effects(
 ) -> DataFrame:
     """How fast each line is, apart from how hard its pack sizes are."""
     tables = open_tables(spark, source)
-    schedule = hourly_schedule(tables.job_runs, tables.job_plan, as_of)
-    hours = planned_hours(hourly_counters(spark, source), schedule)
+    counters = hourly_counters(spark, tables)
+    hours = planned_hours(counters, hourly_schedule(tables, counters, as_of))
     return speed_effects.line_and_pack_effects(speed_effects.speed_cells(hours))
 
 

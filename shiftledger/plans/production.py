@@ -12,8 +12,7 @@ from shiftledger.sources.plant_tables import Source, open_tables
 
 
 def _job_hours(spark: SparkSession, source: Source, as_of: datetime, rule: Rule) -> DataFrame:
-    tables = open_tables(spark, source)
-    return runs.job_hours(tables.job_runs, tables.job_plan, tables.line_hours, as_of, rule)
+    return runs.job_hours(open_tables(spark, source), as_of, rule)
 
 
 def job_hour_minutes(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
@@ -35,15 +34,15 @@ def job_hour_overlap(spark: SparkSession, source: Source, as_of: datetime = AS_O
 
 def job_setup_end(spark: SparkSession, source: Source) -> DataFrame:
     """The scheduled end of each run's setup in each shift, pushed back by the first break."""
-    job_runs = open_tables(spark, source).job_runs
-    return runs.run_shifts(
-        job_runs.select("line", "job", "start_time", "finish_time", "setup_time")
-    )
+    tables = open_tables(spark, source)
+    job_runs = tables.job_runs.select("line", "job", "start_time", "finish_time", "setup_time")
+    return runs.run_shifts(runs.split_runs(job_runs), tables.breaks)
 
 
 def setup_end_all_breaks(spark: SparkSession, source: Source) -> DataFrame:
     """When each setup should end if work pauses for every break it meets."""
-    return runs.setup_end_all_breaks(open_tables(spark, source).job_runs)
+    tables = open_tables(spark, source)
+    return runs.setup_end_all_breaks(tables.job_runs, tables.breaks)
 
 
 def job_durations(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:

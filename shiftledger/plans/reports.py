@@ -100,7 +100,8 @@ def line_report_pages(
 
 def report_scope(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Every line and shift to report, with the shift's window and breaks."""
-    return scope.report_scope(open_tables(spark, source).plant_lines, as_of)
+    tables = open_tables(spark, source)
+    return scope.report_scope(tables.plant_lines, as_of, tables.breaks)
 
 
 def shift_time_log(

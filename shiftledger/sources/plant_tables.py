@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
+from shiftledger.functions.shifts import BREAKS, Break, break_calendar
 from shiftledger.sources.schemas import DATA_DATE, SCHEMAS, check_schema
 from shiftledger.sources.selection import Selection
 
@@ -48,9 +49,10 @@ class PlantTables:
     plants = _table_property("plants")
     plant_lines = _table_property("plant_lines")
 
-    def __init__(self, read: Callable[[str], DataFrame]):
-        """``read`` returns a table, given its name."""
+    def __init__(self, read: Callable[[str], DataFrame], breaks: Sequence[Break] = BREAKS):
+        """``read`` returns a table, given its name. Every query takes its ``breaks`` from here."""
         self._read = read
+        self.breaks = break_calendar(breaks)
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -101,11 +103,17 @@ class PlantTables:
             needs = [selection.needs(name, DATA_DATE in rows.columns) for selection in selections]
             return rows.where(reduce(or_, needs, F.lit(False)))
 
-        return PlantTables(read)
+        return PlantTables(read, self.breaks)
 
     def replaced(self, **tables: DataFrame) -> "PlantTables":
         """The same tables, with the given ones standing in under their names."""
-        return PlantTables(lambda name: tables[name] if name in tables else self._checked(name))
+        return PlantTables(
+            lambda name: tables[name] if name in tables else self._checked(name), self.breaks
+        )
+
+    def with_breaks(self, breaks: Sequence[Break]) -> "PlantTables":
+        """The same tables, for plants that keep another break calendar."""
+        return PlantTables(self._checked, breaks)
 
     def _checked(self, name: str) -> DataFrame:
         if name not in self._opened:

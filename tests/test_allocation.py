@@ -5,7 +5,7 @@ from datetime import datetime, time, timedelta
 
 import pytest
 
-from shiftledger.functions.allocation import OVERLAP_RULE, REPORT_RULE, Rule, customary_allocation
+from shiftledger.functions.allocation import OVERLAP_RULE, REPORT_RULE
 from shiftledger.functions.shifts import BREAKS, Break
 from shiftledger.operators import runs
 from shiftledger.plans import hours, reports
@@ -84,7 +84,7 @@ def test_only_the_first_break_met_extends_a_setup(spark, start, setup, end):
 def test_a_rule_can_bring_its_own_breaks(spark):
     breaks = [Break(2, time(8, 30), 5), Break(2, time(9), 5), Break(2, time(14), 25)]
     rows = frame(spark, run(1, at("13:50"), at("17:00"), setup_time=20))
-    found = runs.run_shifts(rows, Rule(customary_allocation, breaks))
+    found = runs.run_shifts(rows, breaks)
     assert records(found, "shift", "setup_end") == [(2, at("14:35")), (3, at("14:10"))]
 
 

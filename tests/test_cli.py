@@ -5,6 +5,9 @@ import pytest
 
 from shiftledger import cli
 from shiftledger.plans.catalog import QUERIES
+from tests.tables import at, hourly_snapshots, plan, run
+
+NOW = ["--as-of", "2024-01-31T00:00"]
 
 
 @pytest.fixture(autouse=True)
@@ -28,6 +31,27 @@ def test_options_reach_the_query_and_the_result_is_saved(messy_dir, tmp_path):
 
 def test_a_query_can_read_from_a_repaired_store(messy_dir, tmp_path):
     store, result = str(tmp_path / "store"), str(tmp_path / "missing")
-    cli.main(["backfill_missing_hours", messy_dir, "--output", store])
-    cli.main(["missing_hours", messy_dir, "--store", store, "--save", result])
+    cli.main(["backfill_missing_hours", messy_dir, *NOW, "--output", store])
+    cli.main(["missing_hours", messy_dir, *NOW, "--store", store, "--save", result])
     assert len(pq.read_table(result)) == 0
+
+
+def test_the_time_now_must_be_given(messy_dir, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["scheduled_shift_reports", messy_dir])
+    assert "required: --as-of" in capsys.readouterr().err
+
+
+def test_one_lines_hours_in_time_order_under_other_breaks(make_tables, tmp_path):
+    folder = make_tables(
+        job_plan=[plan(1)],
+        job_runs=[run(1, at("22:00"), at("05:00", 1), line, setup_time=50) for line in "78"],
+        line_hours=[row for line in "78" for row in hourly_snapshots(at("21:00"), 8, line)[::-1]],
+    )
+    options = "--lines 8 --start 2024-01-08T22:00 --end 2024-01-09T02:00 --breaks 22:30+25"
+    saving = ["--order-by", "hour_end", "--save", str(tmp_path / "hours")]
+    cli.main(["hourly_performance", folder, *NOW, *options.split(), *saving])
+    saved = pq.read_table(tmp_path / "hours").to_pydict()
+    assert saved["hour"] == [22, 23, 0, 1]
+    assert saved["time_sch_setup"] == [60, 15, 0, 0]
+    assert saved["time_fltstp"] == [0] * 4
