@@ -215,7 +215,7 @@ def run_hours(
         F.least("_last_hour", shift_begins + (shifts.SHIFT_HOURS - 1)),
     )
     hour_start = F.col("_hour_no") * HOUR
-    earned = rule.allocate(
+    earned = rule(
         RunHour(
             hour_start=hour_start,
             hour_end=hour_start + HOUR,
