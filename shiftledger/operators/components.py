@@ -76,8 +76,7 @@ def _roots_within_pieces(edges: DataFrame, pieces: int, seed: int) -> DataFrame:
 
     # For a fixed seed this hash maps 64-bit ids one to one, so a priority also identifies its node.
     hashed = [F.xxhash64(F.lit(seed), end).alias(f"{end}_priority") for end in ("a", "b")]
-    return (
-        edges.repartitionByRange(pieces, "a", "b")
-        .select("a", "b", *hashed)
-        .mapInArrow(find_roots, "node bigint, root bigint, priority bigint")
+    cut = edges.repartitionByRange(pieces, "a", "b") if pieces > 1 else edges.coalesce(1)
+    return cut.select("a", "b", *hashed).mapInArrow(
+        find_roots, "node bigint, root bigint, priority bigint"
     )
