@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from shiftledger.plans.catalog import QUERIES
 from shiftledger.session import build_session
+from tests.compare import records
 from tests.messy import messy_rows
 from tests.tables import write_tables
 
@@ -45,6 +47,8 @@ def settings(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Five weeks of sixteen lines."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -63,3 +67,9 @@ def empty_dir(tmp_path_factory) -> str:
 def make_tables(tmp_path_factory):
     """Writes the given rows as a new folder of input tables; the other tables are empty."""
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
+@pytest.fixture
+def ask(spark, make_tables):
+    """Runs the named query over the given rows, and returns its result as sorted tuples."""
+    return lambda name, **rows: records(QUERIES[name](spark, make_tables(**rows)))

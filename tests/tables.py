@@ -71,3 +71,8 @@ def label(stamp: datetime, bottles: int | None, line: str = "8") -> dict:
 def entry(**values) -> dict:
     """A log entry of line 8 in the test Monday's second shift, unless told otherwise."""
     return {"lineid": "L8", "transdate": MONDAY, "shiftid": "SHIFT-2", **values}
+
+
+def listed(*lines: str) -> list[dict]:
+    """Lines of plant 1 that are reported from the test Monday on."""
+    return [{"line": line, "plant_id": 1, "report_from": MONDAY} for line in lines]
