@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.operators import restatement
-from shiftledger.operators.changes import merged_runs
+from shiftledger.operators.changes import (
+    apply_versions,
+    change_versions,
+    live_runs,
+    newest_versions,
+)
 from shiftledger.operators.report import report_cells, shift_totals
+from shiftledger.operators.skew import lookup_table
 from shiftledger.operators.snapshots import hourly_counters
 from shiftledger.sources.plant_tables import PlantTables
+from shiftledger.sources.schemas import RUN_KEY
 from shiftledger.sources.selection import Selection
 from shiftledger.sources.stored_table import StoredTable, days_of
 from shiftledger.sources.workspace import cut_lineage
@@ -20,24 +27,38 @@ def stored_totals(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/shift_totals", {"shift_date": F.col("shift_date")})
 
 
-def restate_changed_shifts(tables: PlantTables, totals: StoredTable, as_of: datetime) -> DataFrame:
-    """Recompute the shifts that the run changes touch, store them, and list those that moved.
+def restate_changed_shifts(tables: PlantTables, folder: str, as_of: datetime) -> DataFrame:
+    """List the shifts that a delivery of run changes moves, and update the folder's totals.
 
-    ``tables.job_runs`` must be the runs before the changes, since a shortened run also affects the
-    shifts it leaves. A missing table of totals is first built from them.
+    The list compares the given tables with and without the delivery, so a rerun gives it again.
+    The totals, first built from the given tables if there are none, reflect every delivery so far:
+    the newest version of each changed run is kept beside them, so deliveries may come in any order.
     """
-    runs, changes = tables.job_runs, tables.job_run_changes
+    spark = tables.job_runs.sparkSession
+    totals = stored_totals(spark, folder)
+    applied = StoredTable(spark, f"{folder}/run_versions", {"day": F.to_date("start_time")})
+    delivery = change_versions(tables.job_run_changes)
+    known = delivery.unionByName(applied.read().drop("day")) if applied.exists() else delivery
+
+    concerned = known.join(lookup_table(delivery, RUN_KEY), RUN_KEY, "left_semi")
+    touched = cut_lineage(restatement.touched_shifts(tables, concerned))
+    partitions = totals.partitions_of(touched)
+
+    def totals_with(job_runs: DataFrame) -> DataFrame:
+        days = tables.replaced(job_runs=job_runs).narrowed(
+            *Selection.covering_days(days_of(partitions))
+        )
+        needed = restatement.needed_for_shifts(days, touched)
+        counters = hourly_counters(days.line_hours)
+        return shift_totals(restatement.cells_of_shifts(needed, counters, touched, as_of))
+
     if not totals.exists():
         totals.overwrite(shift_totals(report_cells(tables, as_of)))
+    new = current = cut_lineage(totals_with(live_runs(apply_versions(tables.job_runs, delivery))))
+    if known is not delivery:
+        current = totals_with(live_runs(apply_versions(tables.job_runs, known)))
 
-    touched = cut_lineage(restatement.touched_shifts(runs, changes))
-    partitions = totals.partitions_of(touched)
-    days = tables.replaced(job_runs=merged_runs(runs, changes)).narrowed(
-        *Selection.covering_days(days_of(partitions))
-    )
-    current = restatement.needed_for_shifts(days, touched)
-    cells = restatement.cells_of_shifts(current, hourly_counters(days.line_hours), touched, as_of)
-
-    before = totals.read(partitions)
-    totals.upsert(shift_totals(cells), touched, partitions)
-    return restatement.changed_totals(before, totals.read(partitions))
+    # The totals come first: after a stop, the old versions must still show where their runs were.
+    totals.upsert(current, touched, partitions)
+    applied.merge(delivery, newest_versions)
+    return restatement.changed_totals(totals_with(tables.job_runs), new)

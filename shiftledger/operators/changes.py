@@ -50,8 +50,3 @@ def apply_versions(job_runs: DataFrame, changed: DataFrame) -> DataFrame:
 def live_runs(versions: DataFrame) -> DataFrame:
     """The runs that are not deleted, each with its ``last_change_id``."""
     return as_versions(versions).where(~F.col("is_deleted")).drop("is_deleted")
-
-
-def merged_runs(job_runs: DataFrame, changes: DataFrame) -> DataFrame:
-    """The table of runs after all changes."""
-    return live_runs(apply_versions(job_runs, change_versions(changes)))

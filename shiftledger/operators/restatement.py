@@ -11,34 +11,34 @@ from shiftledger.operators.changes import RUN_COLUMNS
 from shiftledger.operators.gaps import absent_hours, zero_snapshots
 from shiftledger.operators.hourly import reported_hours
 from shiftledger.operators.report import hour_cells, with_targets
-from shiftledger.operators.runs import match_until, run_shifts
-from shiftledger.operators.skew import lookup_table
-from shiftledger.operators.snapshots import hourly_counters, place_readings, snapshot_readings
+from shiftledger.operators.runs import clip_runs, match_until, run_shifts
+from shiftledger.operators.skew import broadcast_if_small, lookup_table
+from shiftledger.operators.snapshots import (
+    hourly_counters,
+    place_readings,
+    snapshot_readings,
+    with_hour_end,
+)
 from shiftledger.sources.plant_tables import PlantTables
 from shiftledger.sources.schemas import RUN_KEY, SHIFT_KEY
-
-# A list of up to this many shifts, some 20 MB, may be sent to every executor.
-_BROADCAST_SHIFTS = 250_000
+from shiftledger.sources.workspace import cut_lineage
 
 
 def needed_for_shifts(tables: PlantTables, shifts: DataFrame) -> PlantTables:
-    """The tables without the runs and labels that none of the given lines and shifts depends on.
-
-    This pays only as a filter within the scans, so a list too long to broadcast changes nothing.
-    """
-    if shifts.count() > _BROADCAST_SHIFTS:
-        return tables
-    windows = shifts.select(
-        F.col("line").alias("shift_line"),
-        shift_start("shift_date", "shift").alias("opens"),
-        shift_end("shift_date", "shift").alias("closes"),
-    )
+    """The tables with only the labels of the given lines and shifts, and the runs around them."""
+    count = shifts.count()
+    windows = lookup_table(
+        shifts,
+        ["line"],
+        F.min(shift_start("shift_date", "shift")).alias("opens"),
+        F.max(shift_end("shift_date", "shift")).alias("closes"),
+    ).withColumnRenamed("line", "shift_line")
     touches = F.expr("line = shift_line AND start_time < closes AND reaches >= opens")
     runs = tables.job_runs.withColumn("reaches", match_until())
     labels = tables.print_log.withColumns(shift_holding("man_t_stamp"))
     return tables.replaced(
-        job_runs=runs.join(F.broadcast(windows), touches, "left_semi"),
-        print_log=labels.join(F.broadcast(shifts), SHIFT_KEY, "left_semi"),
+        job_runs=runs.join(broadcast_if_small(windows, count), touches, "left_semi"),
+        print_log=labels.join(broadcast_if_small(shifts, count), SHIFT_KEY, "left_semi"),
     )
 
 
@@ -50,11 +50,12 @@ def cells_of_shifts(
     return hour_cells(reported_hours(tables, as_of, counters=wanted))
 
 
-def touched_shifts(job_runs: DataFrame, changes: DataFrame) -> DataFrame:
-    """The lines and shifts that any changed run touches, before or after any of its changes."""
-    before = job_runs.join(lookup_table(changes, RUN_KEY), RUN_KEY, "left_semi")
-    spans = before.select(*RUN_COLUMNS).unionByName(changes.select(*RUN_COLUMNS))
-    return run_shifts(spans).select(*SHIFT_KEY).distinct()
+def touched_shifts(tables: PlantTables, versions: DataFrame) -> DataFrame:
+    """The lines and shifts that changed runs touch, as they were or in any of ``versions``."""
+    before = tables.job_runs.join(lookup_table(versions, RUN_KEY), RUN_KEY, "left_semi")
+    spans = cut_lineage(before.select(*RUN_COLUMNS).unionByName(versions.select(*RUN_COLUMNS)))
+    clipped = clip_runs(spans, with_hour_end(tables.line_hours))
+    return run_shifts(clipped).select(*SHIFT_KEY).distinct()
 
 
 def changed_totals(old: DataFrame, new: DataFrame) -> DataFrame:

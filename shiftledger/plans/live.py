@@ -3,11 +3,13 @@
 To follow a feed without stopping, start the same classes with an interval.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftledger.functions.shifts import BREAKS, Break
 from shiftledger.plans.defaults import AS_OF
 from shiftledger.sources.plant_tables import PlantTables
 from shiftledger.sources.workspace import new_folder
@@ -20,66 +22,115 @@ from shiftledger.streaming.snapshots import BestSnapshots, SnapshotGaps, Stoppag
 
 
 def stream_warehouse_hourly(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    max_file_days: int | None = None,
 ) -> DataFrame:
     """Hourly warehouse totals per line, kept current as labels arrive."""
     live = WarehouseHours(spark, output or new_folder(spark, "warehouse-hours"))
-    return live.catch_up(table_feed(spark, data_dir, "print_log", live.folder))
+    feed = table_feed(spark, data_dir, "print_log", live.folder, files_per_batch, max_file_days)
+    return live.catch_up(feed)
 
 
 def stream_print_sessions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    max_file_days: int | None = None,
 ) -> DataFrame:
     """Each line's arriving labels, grouped into spells of steady output."""
     live = PrintSessions(spark, output or new_folder(spark, "print-sessions"))
-    return live.catch_up(table_feed(spark, data_dir, "print_log", live.folder))
+    feed = table_feed(spark, data_dir, "print_log", live.folder, files_per_batch, max_file_days)
+    return live.catch_up(feed)
 
 
 def stream_snapshot_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    max_file_days: int | None = None,
 ) -> DataFrame:
     """The best snapshot of each line and hour; a late real one replaces a row of zeros."""
     live = BestSnapshots(spark, output or new_folder(spark, "best-snapshots"))
-    return live.catch_up(table_feed(spark, data_dir, "line_hours", live.folder))
+    feed = table_feed(spark, data_dir, "line_hours", live.folder, files_per_batch, max_file_days)
+    return live.catch_up(feed)
 
 
 def stream_snapshot_gaps(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    max_file_days: int | None = None,
 ) -> DataFrame:
     """The outages in each line's snapshot feed that no late snapshot has filled."""
     live = SnapshotGaps(spark, output or new_folder(spark, "snapshot-gaps"))
-    return live.catch_up(table_feed(spark, data_dir, "line_hours", live.folder))
+    feed = table_feed(spark, data_dir, "line_hours", live.folder, files_per_batch, max_file_days)
+    return live.catch_up(feed)
 
 
 def stream_stoppage_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    max_file_days: int | None = None,
 ) -> DataFrame:
     """One alert whenever a line loses ten minutes or more to faults in consecutive hours."""
     live = StoppageAlerts(spark, output or new_folder(spark, "stoppage-alerts"))
-    return live.catch_up(table_feed(spark, data_dir, "line_hours", live.folder))
+    feed = table_feed(spark, data_dir, "line_hours", live.folder, files_per_batch, max_file_days)
+    return live.catch_up(feed)
 
 
 def stream_refresh_shift_reports(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: datetime = AS_OF,
+    breaks: Sequence[Break] = BREAKS,
+    files_per_batch: int | None = None,
+    max_file_days: int | None = None,
 ) -> DataFrame:
     """Shift grids, of which only those touched by new or late snapshots are refreshed."""
-    open_tables = partial(PlantTables.from_parquet, spark, data_dir)
+
+    def open_tables() -> PlantTables:
+        return PlantTables.from_parquet(spark, data_dir).with_breaks(breaks)
+
     live = ShiftGrids(spark, output or new_folder(spark, "shift-grids"), open_tables, lambda: as_of)
-    return live.catch_up(table_feed(spark, data_dir, "line_hours", live.folder))
+    feed = table_feed(spark, data_dir, "line_hours", live.folder, files_per_batch, max_file_days)
+    return live.catch_up(feed)
 
 
 def stream_filler_warehouse_match(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    max_file_days: int | None = None,
 ) -> DataFrame:
     """Filled against labelled bottles per line and shift, showing where one stream is silent."""
     live = FillerWarehouseMatch(spark, output or new_folder(spark, "filler-warehouse-match"))
-    snapshots = table_feed(spark, data_dir, "line_hours", live.folder)
-    labels = table_feed(spark, data_dir, "print_log", live.folder)
+    snapshots, labels = (
+        table_feed(spark, data_dir, table, live.folder, files_per_batch, max_file_days)
+        for table in ("line_hours", "print_log")
+    )
     return live.catch_up(counts_feed(snapshots, labels))
 
 
-def stream_line_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_line_status(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    max_file_days: int | None = None,
+) -> DataFrame:
     """A board of what each line is doing, kept current from the change feed of the runs."""
     open_tables = partial(PlantTables.from_parquet, spark, data_dir)
     live = LineStatus(spark, output or new_folder(spark, "line-status"), open_tables)
-    return live.catch_up(table_feed(spark, data_dir, "job_run_changes", live.folder))
+    return live.catch_up(
+        table_feed(spark, data_dir, "job_run_changes", live.folder, files_per_batch, max_file_days)
+    )

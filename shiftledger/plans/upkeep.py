@@ -48,8 +48,8 @@ def restate_after_job_changes(
     spark: SparkSession, source: Source, output: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Update the stored shift totals after runs changed, and list the shifts that moved."""
-    totals = restate.stored_totals(spark, output or new_folder(spark, "totals"))
-    return restate.restate_changed_shifts(open_tables(spark, source), totals, as_of)
+    folder = output or new_folder(spark, "totals")
+    return restate.restate_changed_shifts(open_tables(spark, source), folder, as_of)
 
 
 def restate_after_backfill(

@@ -29,6 +29,11 @@ class Folder:
         """Whether an entry is a file, not a subfolder."""
         return self._files.getFileStatus(self._resolve(name)).isFile()
 
+    def version(self, name: str) -> str:
+        """A file's length and time of change, which differ once it is written again."""
+        status = self._files.getFileStatus(self._resolve(name))
+        return f"{status.getLen()}-{status.getModificationTime()}"
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._resolve(name))

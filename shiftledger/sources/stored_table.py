@@ -13,15 +13,20 @@ An update rewrites only the partitions it touches. A table has one writer at a t
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftledger.sources.files import Folder
+from shiftledger.sources.workspace import cut_lineage
+
+_FOLDERS_PER_PARTITION = 8
 
 Partition = tuple[str, ...]
 """The values of a table's partition columns, as text: ``("2024-01-08", "2")``."""
@@ -98,8 +103,18 @@ class StoredTable:
         self._commit(rows, keep=lambda partition: False)
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as read back."""
-        return self._read_folders(self._commit(rows, keep=lambda partition: True))
+        """Add rows, and return them as read back. Adding none leaves the table as it is.
+
+        A partition that appends have spread over many folders is gathered into one again.
+        """
+        rows = cut_lineage(rows)
+        if self.exists() and rows.isEmpty():
+            return self.read(())
+        added = self._read_folders(self._commit(rows, keep=lambda partition: True))
+        folders = Counter(map(_partition_of, self._known.folders))
+        if scattered := {part for part, count in folders.items() if count > _FOLDERS_PER_PARTITION}:
+            self.replace(scattered, self.read(scattered))
+        return added
 
     def replace(
         self, partitions: Collection[Partition], rows: DataFrame, batch_id: int | None = None
@@ -133,12 +148,35 @@ class StoredTable:
         """
         if batch_id is not None and self.has_batch(batch_id):
             return
-        if partitions is None:
-            partitions = self.partitions_of(rows) if self.partitions() else set()
+        if not self.partitions():
+            partitions = set()
+        elif partitions is None:
+            rows = cut_lineage(rows)
+            partitions = self.partitions_of(rows)
         if not self.partitions().isdisjoint(partitions):
             rows = rows.unionByName(self.read(partitions).select(rows.columns))
         self.replace(partitions, combine(rows), batch_id)
 
+    def exchange(self, old: DataFrame | None, new: DataFrame, batch_id: int | None = None) -> None:
+        """Put distinct ``new`` rows in the place of the stored rows ``old``, None at the start.
+
+        Only the partitions in which the two differ are rewritten.
+        """
+        if old is None:
+            self.replace((), new, batch_id)
+            return
+
+        def net(*parts: DataFrame) -> DataFrame:
+            signs = reduce(DataFrame.union, parts).groupBy(*new.columns)
+            return signs.agg(F.sum("_sign").alias("_sign")).where("_sign <> 0")
+
+        def signed(rows: DataFrame, sign: int) -> DataFrame:
+            return rows.select(*new.columns, F.lit(sign).alias("_sign"))
+
+        changes = cut_lineage(net(signed(new, 1), signed(old, -1)))
+        changed = self.partitions_of(changes)
+        self.replace(changed, net(signed(self.read(changed), 1), changes).drop("_sign"), batch_id)
+
     def superseded_folders(self) -> list[str]:
         """Folders of past writes that the table no longer uses, for a retention policy."""
         latest = self._latest()

@@ -14,45 +14,73 @@ _BATCHES, _BATCH_FILES = 3, 10_000
 
 _LEAST_PIECE_ROWS = 50_000
 
-# This file names the subfolder of pieces once they are complete.
-_PIECES = "pieces.txt"
+_ANY_AGE_DAYS = 36_500
 
 
 def file_feed(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    files_per_batch: int | None = None,
+    max_file_days: int | None = None,
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, read with a table's declared schema."""
-    # By default, a file that turns up a week after it was written would be passed over.
-    reader = spark.readStream.schema(ddl(table)).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The Parquet files that arrive in a folder, read with a table's declared schema.
+
+    A stream remembers every file that is at most ``max_file_days`` older than the newest, and
+    passes over those that are older. Without that limit none is lost, but all are remembered.
+    """
+    return (
+        spark.readStream.schema(ddl(table))
+        .option("maxFileAge", f"{max_file_days or _ANY_AGE_DAYS}d")
+        .option("maxFilesPerTrigger", files_per_batch or _BATCH_FILES)
+        .parquet(folder)
+    )
 
 
-def table_feed(spark: SparkSession, data_dir: str, table: str, work_folder: str) -> DataFrame:
-    """An input table as a stream that delivers what is there already in several batches.
+def table_feed(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    work_folder: str,
+    files_per_batch: int | None = None,
+    max_file_days: int | None = None,
+) -> DataFrame:
+    """An input table as a stream.
 
     A table that is a directory is followed where it lies, so files added later arrive too. A stream
-    cannot split a single file, so such a table is cut into pieces in ``work_folder``, once.
+    cannot split a single file, so the rows that such a table has gained are cut into pieces in
+    ``work_folder``; if it has lost any, that is an error.
+
+    By default a batch takes a third of the files that are there now, which suits catching up. Give
+    ``files_per_batch`` for a stream that keeps running.
     """
     rows = PlantTables.from_parquet(spark, data_dir).table(table)
-    folder = parquet_path(data_dir, table)
-    if Folder(spark, data_dir).is_file(f"{table}.parquet"):
-        folder = _cut_into_pieces(rows, Folder(spark, f"{work_folder}/feeds/{table}"))
-
-    files = len(spark.read.schema(ddl(table)).parquet(folder).inputFiles())
-    files_per_batch = min(math.ceil(files / _BATCHES), (files - 1) // (_BATCHES - 1), _BATCH_FILES)
-    return file_feed(spark, folder, table, max(files_per_batch, 1))
-
-
-def _cut_into_pieces(rows: DataFrame, folder: Folder) -> str:
-    """Write rows, in their order, as files enough for several batches that each use all cores."""
-    if not folder.exists(_PIECES):
-        per_batch = rows.count() / _BATCHES
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        files_per_batch = min(cores, per_batch // _LEAST_PIECE_ROWS + 1)
-        name = uuid.uuid4().hex
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(per_batch / files_per_batch))
-        writer.parquet(f"{folder.path}/{name}")
-        folder.create_text(_PIECES, name)
-    return f"{folder.path}/{folder.read_text(_PIECES)}"
+    folder, source = parquet_path(data_dir, table), Folder(spark, data_dir)
+    if source.is_file(f"{table}.parquet"):
+        pieces = Folder(spark, f"{work_folder}/feeds/{table}")
+        folder = _cut_into_pieces(rows, source.version(f"{table}.parquet"), pieces)
+
+    if files_per_batch is None:
+        files = len(spark.read.schema(ddl(table)).parquet(folder)._jdf.inputFiles())
+        share = min(math.ceil(files / _BATCHES), (files - 1) // (_BATCHES - 1))
+        files_per_batch = min(max(share, 1), _BATCH_FILES)
+    return file_feed(spark, folder, table, files_per_batch, max_file_days)
+
+
+def _cut_into_pieces(rows: DataFrame, version: str, folder: Folder) -> str:
+    """Write the rows not cut before as files enough for several batches that each use all cores."""
+    spark, pieces, done = rows.sparkSession, f"{folder.path}/pieces/*", f"versions/{version}"
+    if folder.exists(done):
+        return pieces
+    if folder.names("pieces"):
+        known = spark.read.schema(rows.schema).parquet(pieces)
+        if not known.exceptAll(rows).isEmpty():
+            raise ValueError(f"rows in {folder.path} have left their table; stream it anew")
+        rows = rows.exceptAll(known)
+
+    per_batch = rows.count() / _BATCHES
+    files_per_batch = min(spark.sparkContext.defaultParallelism, per_batch // _LEAST_PIECE_ROWS + 1)
+    writer = rows.write.option("maxRecordsPerFile", math.ceil(per_batch / files_per_batch))
+    writer.parquet(f"{folder.path}/pieces/{uuid.uuid4().hex}")
+    folder.create_text(done, "")
+    return pieces

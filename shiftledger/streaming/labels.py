@@ -8,7 +8,8 @@ from shiftledger.functions.numeric import total
 from shiftledger.operators.ordered import before
 from shiftledger.operators.warehouse import placed_prints, warehouse_hourly
 from shiftledger.sources.schemas import HOUR_KEY
-from shiftledger.streaming.live_table import LiveTable, earliest_day
+from shiftledger.sources.workspace import cut_lineage
+from shiftledger.streaming.live_table import LiveTable, line_spans, stored_intervals
 
 
 class WarehouseHours(LiveTable):
@@ -36,8 +37,8 @@ class WarehouseHours(LiveTable):
 class PrintSessions(LiveTable):
     """Each line's spells of steady output: labels at most ``max_gap`` seconds apart.
 
-    Sessions are filed under the day they end, so a batch concerns only the days from its earliest
-    label on, however long a session has lasted.
+    A batch is joined with the stored sessions that lie next to it on its own lines, and only the
+    days on which a session changes are rewritten.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_gap: int = 30 * MINUTE):
@@ -49,6 +50,8 @@ class PrintSessions(LiveTable):
         return placed_prints(feed)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
+        if self.sessions.has_batch(batch_id):
+            return
         # Labels within one slot of the gap's length always share a session. Reducing slots first
         # leaves a line a fixed number of rows per day, however many labels it prints.
         slots = batch.groupBy("line", F.window("man_t_stamp", f"{self._max_gap} seconds")).agg(
@@ -57,9 +60,12 @@ class PrintSessions(LiveTable):
             F.count("*").alias("prints"),
             total("erp_quantity").alias("bottles"),
         )
-        reach = earliest_day(batch, add_seconds("man_t_stamp", -self._max_gap))
-        days = self.sessions.partitions_from(reach)
-        self.sessions.merge(slots.drop("window"), self._join_spells, days, batch_id)
+        slots = cut_lineage(slots.drop("window"))
+        first, last = F.col("first_print"), F.col("last_print")
+        reach = add_seconds(first, -self._max_gap), add_seconds(last, self._max_gap)
+        near = stored_intervals(self.sessions, line_spans(slots, *reach), first, last)
+        spells = slots if near is None else slots.unionByName(near)
+        self.sessions.exchange(near, self._join_spells(spells), batch_id)
 
     def read(self) -> DataFrame:
         return self.sessions.read().drop("day")

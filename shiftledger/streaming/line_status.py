@@ -63,6 +63,7 @@ class LineStatus(LiveTable):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         if self.board.has_batch(batch_id):
             return
+        batch = cut_lineage(newest_versions(batch))
         days = self.versions.partitions_of(batch)
         self.versions.merge(batch, newest_versions, days, batch_id)
 

@@ -1,12 +1,12 @@
 """What all streamed results share: a folder, a checkpoint and a way to run."""
 
 from abc import ABC, abstractmethod
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shiftledger.operators.skew import lookup_table
 from shiftledger.sources.files import Folder
 from shiftledger.sources.stored_table import StoredTable
 
@@ -61,6 +61,23 @@ class LiveTable(ABC):
         return self._tables[-1]
 
 
-def earliest_day(rows: DataFrame, stamp: Column | str) -> date | None:
-    """The date of the earliest ``stamp`` among some rows; none without rows."""
-    return rows.agg(F.to_date(F.min(stamp))).first()[0]
+def line_spans(rows: DataFrame, first: Column | str, last: Column | str) -> DataFrame:
+    """Per line, the ``span_start`` and ``span_end`` that enclose some rows."""
+    return lookup_table(
+        rows, ["line"], F.min(first).alias("span_start"), F.max(last).alias("span_end")
+    )
+
+
+def stored_intervals(
+    table: StoredTable, spans: DataFrame, first: Column, last: Column
+) -> DataFrame | None:
+    """The stored intervals that meet their line's span; None if nothing was ever stored.
+
+    Intervals are filed under the day they end, so earlier days are not opened.
+    """
+    if not table.exists():
+        return None
+    (day,) = spans.agg(F.to_date(F.min("span_start"))).first()
+    stored = table.read(table.partitions_from(day)).drop("day")
+    meets = (first <= F.col("span_end")) & (last >= F.col("span_start"))
+    return stored.join(spans, "line").where(meets).select(stored.columns)

@@ -1,11 +1,11 @@
 """Live results over the stream of machine snapshots."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiftledger.functions.clock import end_of_hour, snapshot_hour_number
+from shiftledger.functions.clock import HOUR, add_seconds, end_of_hour, snapshot_hour_number
 from shiftledger.operators.ordered import hour_series
 from shiftledger.operators.snapshots import (
     CORE_COUNTERS,
@@ -14,8 +14,8 @@ from shiftledger.operators.snapshots import (
     with_hour_end,
 )
 from shiftledger.sources.schemas import HOUR_KEY
-from shiftledger.sources.stored_table import days_of
-from shiftledger.streaming.live_table import LiveTable, earliest_day
+from shiftledger.sources.workspace import cut_lineage
+from shiftledger.streaming.live_table import LiveTable, line_spans, stored_intervals
 
 
 class BestSnapshots(LiveTable):
@@ -70,10 +70,21 @@ class SnapshotGaps(LiveTable):
         return feed.select("line", snapshot_hour_number("t_stamp").alias("hour_no"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        # Each hour may end a gap. Each line also gets the gap of all time, in case it is new.
-        bounds = f"stack(2, NULL, hour_no, {self._DAWN}L, {self._NEVER}L) AS (since, until)"
-        days = self.gaps.partitions_from(earliest_day(batch, end_of_hour("hour_no")))
-        self.gaps.merge(batch.selectExpr("line", bounds), self._split, days, batch_id)
+        if self.gaps.has_batch(batch_id):
+            return
+        hours = cut_lineage(batch.distinct())
+        spans = line_spans(hours, end_of_hour("hour_no"), end_of_hour("hour_no"))
+        near = stored_intervals(self.gaps, spans, end_of_hour("since"), end_of_hour("until"))
+
+        # Each hour may end a gap. A line that has no gap yet starts with the gap of all time.
+        new_lines = spans.select("line")
+        bounds = hours.selectExpr("line", "hour_no AS until", "CAST(NULL AS bigint) AS since")
+        if near is not None:
+            known_lines = self.gaps.read(self.gaps.partitions_from(date.max))
+            new_lines = new_lines.join(known_lines, "line", "left_anti")
+            bounds = bounds.unionByName(near)
+        all_time = new_lines.select("line", F.lit(self._NEVER), F.lit(self._DAWN))
+        self.gaps.exchange(near, self._split(bounds.union(all_time)), batch_id)
 
     def read(self) -> DataFrame:
         since, until = F.col("since"), F.col("until")
@@ -96,8 +107,10 @@ class SnapshotGaps(LiveTable):
         return (
             bounds.groupBy("line", "until")
             .agg(F.max("since").alias("since"))
-            .withColumn("since", F.greatest(enclosing_since, F.lead("until").over(latest_first)))
-            .where("until - since > 1")
+            .withColumn("enclosing", enclosing_since)
+            .withColumn("since", F.greatest("enclosing", F.lead("until").over(latest_first)))
+            .where("enclosing IS NOT NULL AND until - since > 1")
+            .drop("enclosing")
         )
 
 
@@ -105,7 +118,7 @@ class StoppageAlerts(LiveTable):
     """One alert per series of consecutive hours that each lost much time to faults.
 
     A late snapshot can extend, join, split or withdraw alerts, so the hourly fault times are kept
-    too, and the alerts that end on or after the day before a batch are worked out again.
+    too, and the alerts next to a batch's hours on its own lines are worked out again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fault_seconds: int = FAULTY_HOUR_SECONDS):
@@ -120,15 +133,21 @@ class StoppageAlerts(LiveTable):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         if self.alerts.has_batch(batch_id):
             return
-        touched = self.hours.partitions_of(batch)
-        self.hours.merge(batch, self._least_fault_time, touched, batch_id)
-
-        redo_from = min(days_of(touched), default=date.max) - timedelta(days=1)
-        stale, read_from = self.alerts.partitions_from(redo_from), redo_from
-        if stale:
-            read_from = min(redo_from, earliest_day(self.alerts.read(stale), "first_hour_end"))
-        alerts = self._alerts(self.hours.read(self.hours.partitions_from(read_from)))
-        self.alerts.replace(stale, alerts.where(F.to_date("last_hour_end") >= redo_from), batch_id)
+        arrived = cut_lineage(self._least_fault_time(batch))
+        touched = self.hours.partitions_of(arrived)
+        self.hours.merge(arrived, self._least_fault_time, touched, batch_id)
+
+        spans = line_spans(arrived, add_seconds("hour_end", -HOUR), add_seconds("hour_end", HOUR))
+        first, last = F.col("first_hour_end"), F.col("last_hour_end")
+        near = stored_intervals(self.alerts, spans, first, last)
+        if near is not None:
+            spans = line_spans(spans.union(near.select("line", first, last)), *spans.columns[1:])
+            spans = cut_lineage(spans)
+        since, until = spans.selectExpr("date(min(span_start))", "date(max(span_end))").first()
+        days = {day for day in self.hours.partitions_from(since) if day[0] <= str(until)}
+        hours = self.hours.read(days).join(spans, "line")
+        alerts = self._alerts(hours.where("hour_end BETWEEN span_start AND span_end"))
+        self.alerts.exchange(near, alerts, batch_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("day")

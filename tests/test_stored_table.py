@@ -94,3 +94,16 @@ def test_a_writer_that_was_overtaken_fails_without_undoing_the_other(
 def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path)).read()
+
+
+def test_an_empty_append_adds_no_folder(tmp_path, table, rows):
+    before = sorted((tmp_path / "a table").rglob("*"))
+    assert table.append(rows((1, "a", 0)).limit(0)).isEmpty()
+    assert sorted((tmp_path / "a table").rglob("*")) == before
+
+
+def test_many_appends_are_gathered_into_few_folders(table, rows):
+    for amount in range(10):
+        assert records(table.append(rows((2, "n", amount)))) == [(2, "n", amount)]
+    assert table.read().count() == 13
+    assert len({Path(name).parent for name in table.read({("2",)}).inputFiles()}) == 3

@@ -1,5 +1,6 @@
 """Streamed results do not depend on arrival order, lateness or restarts."""
 
+import json
 import shutil
 import uuid
 from datetime import timedelta
@@ -176,3 +177,49 @@ def test_deleting_the_current_run_brings_back_the_one_before(site):
     assert board("delete", 4, second) == [(1, "between_jobs")]
     assert board("update", 3, second) == [(1, "between_jobs")]
     assert board("delete", 5, first) == []
+
+
+def test_a_single_file_may_grow_but_not_lose_rows(spark, make_tables, tmp_path):
+    folder = make_tables()
+
+    def catch_up(*bottles):
+        labels = arrow_table("print_log", [label(at("08:10"), count) for count in bottles])
+        pq.write_table(labels, Path(folder, "print_log.parquet"))
+        return records(live.stream_warehouse_hourly(spark, folder, str(tmp_path)), "warehouse")
+
+    assert catch_up(5) == [(5,)]
+    assert catch_up(5, 2, 5) == [(12,)]
+    with pytest.raises(ValueError, match="have left their table"):
+        catch_up(5, 2)
+
+
+def test_the_batch_size_can_be_chosen(spark, site):
+    for _ in range(5):
+        site.deliver(print_log=[label(at("08:10"), 1)])
+    live.stream_warehouse_hourly(spark, site.input, site.output, files_per_batch=6, max_file_days=1)
+    assert len(list(Path(site.output, "hours", "_commits").glob("*.json"))) == 1
+
+
+@pytest.mark.parametrize(
+    "name, result_table",
+    [
+        ("stream_print_sessions", "sessions"),
+        ("stream_snapshot_gaps", "gaps"),
+        ("stream_stoppage_alerts", "alerts"),
+    ],
+)
+def test_a_month_late_row_rewrites_only_its_own_day(site, name, result_table):
+    def catch_up(stamps, lines):
+        result = site.catch_up(
+            getattr(live, name),
+            print_log=[label(stamp, 1, line) for stamp in stamps for line in lines],
+            line_hours=[snapshot(s, line, time_fltstp=900) for s in stamps for line in lines],
+        )
+        assert_same_rows(result, run_sql(name, site.input))
+        newest = max(Path(site.output, result_table, "_commits").glob("*.json"))
+        return set(json.loads(newest.read_text())["folders"])
+
+    clocks = ("09:00", "10:00", "14:00")
+    before = catch_up([at(clock, day) for day in range(30) for clock in clocks], "ab")
+    after = catch_up([at("11:00", day=1)], "a")
+    assert [folder.split("/")[1] for folder in after - before] == ["day=2024-01-09"]
