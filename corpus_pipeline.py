@@ -10,6 +10,7 @@ columns it was given, extra ones included. An empty table stays empty.
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftledger.llm.decontamination import drop_contaminated
 from shiftledger.llm.labels import training_labels
@@ -18,9 +19,9 @@ from shiftledger.llm.mixing import mix_sources
 from shiftledger.llm.near_duplicates import drop_near_duplicates
 from shiftledger.llm.pii import mask_pii
 from shiftledger.llm.queries import SOURCE_WEIGHTS, read_table
-from shiftledger.llm.tables import work_table
 from shiftledger.llm.toxicity import drop_toxic, fit_toxicity_model
 from shiftledger.session import build_session
+from shiftledger.sources.workspace import work_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

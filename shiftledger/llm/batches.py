@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Working arrays are many times larger than the text they describe, so a task takes this much at once.
+# Working arrays are many times larger than their text, so a task takes this much of it at once.
 SLICE_BYTES = 1 << 20
 
 

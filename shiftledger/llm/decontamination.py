@@ -10,15 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.llm.expressions import ascii_lower, bind, covered_length, merged_spans
-from shiftledger.llm.tables import (
-    KEY,
-    broadcast_if_small,
-    document_key,
-    packed,
-    whole_text,
-    work_table,
-)
-from shiftledger.operators.skew import lookup_table
+from shiftledger.llm.tables import KEY, document_key, packed, whole_text
+from shiftledger.operators.skew import broadcast_if_small, lookup_table
+from shiftledger.sources.workspace import work_table
 
 # Digits, ASCII letters, and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"

@@ -1,7 +1,7 @@
 """Document fingerprints from prefix polynomial hashes (Karp and Rabin, 1987).
 
-The hash of a text is the sum of ``(code point + 1) * base ** position``, modulo two primes. From the
-array of all prefix sums, any span's hash is one subtraction, so any two spans are compared in
+The hash of a text is the sum of ``(code point + 1) * base ** position``, modulo two primes. From
+the array of all prefix sums, any span's hash is one subtraction, so any two spans are compared in
 constant time and their longest common extension is found by binary search. A fingerprint keeps the
 hash of the whole text and of a geometric ladder of prefixes, so two fingerprints can be searched
 in the same way without their texts. The hashes guard against chance, not against an adversary.
@@ -77,7 +77,7 @@ class Hasher:
     def __call__(self, text: str) -> PrefixHashes:
         while (known := self._powers.shape[1]) <= len(text):
             leap = [[pow(base, known, modulus)] for base, modulus in zip(BASES, MODULI)]
-            further = self._powers * np.array(leap, np.uint64) % np.array(MODULI, np.uint64)[:, None]
+            further = self._powers * np.uint64(leap) % np.uint64(MODULI)[:, None]
             self._powers = np.hstack([self._powers, further])
 
         points = np.frombuffer(text.encode("utf-32-le"), np.uint32) + np.uint64(1)
@@ -171,9 +171,9 @@ def _fingerprint(hasher: Hasher, batches: Iterable[pa.RecordBatch]) -> Iterator[
             fingerprints.append(ours.fingerprint())
             comparisons.append([])
             for theirs in map(hasher, others):
-                fingerprint, common_prefix = theirs.fingerprint(), ours.common_extension(0, theirs, 0)
+                fingerprint = theirs.fingerprint()
                 near = likeness(fingerprints[-1], fingerprint)
-                comparisons[-1].append((fingerprint, near, common_prefix))
+                comparisons[-1].append((fingerprint, near, ours.common_extension(0, theirs, 0)))
         yield pa.record_batch(
             {
                 "kept": batch["kept"],

@@ -105,7 +105,7 @@ class Resemblance:
             )
 
     def merge(self, quota: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Count collisions in each ``tile``: one block of a posting list, or two against each other.
+        """Count collisions in each ``tile``: within one block of a list, or between two.
 
         Gives ``(node, other, matches)`` for each node's ``quota`` best candidates among lower
         nodes, and as many among higher ones.
@@ -141,7 +141,7 @@ class Resemblance:
             yield pa.record_batch(columns, names=["node", "other", "matches"])
 
     def confirm(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The pairs ``(a, b)`` whose ``text`` and ``other_text`` are linked, judged on their words."""
+        """The pairs ``(a, b)`` whose ``text`` and ``other_text`` are linked, word for word."""
         threshold = Fraction(str(self.threshold))
 
         def shingles(text: bytes) -> set[tuple[bytes, ...]]:

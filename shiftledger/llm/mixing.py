@@ -13,16 +13,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.llm.tables import (
-    KEY,
-    broadcast_if_small,
-    document_key,
-    packed,
-    repeated,
-    whole_text,
-    work_table,
-)
-from shiftledger.sources.workspace import cut_lineage
+from shiftledger.llm.tables import KEY, document_key, packed, repeated, whole_text
+from shiftledger.sources.workspace import cut_lineage, work_table
+from shiftledger.operators.skew import broadcast_if_small
 
 Weights = Mapping[str | None, float] | Sequence[float]
 

@@ -17,17 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.llm.minhash import Resemblance
-from shiftledger.llm.tables import (
-    KEY,
-    broadcast_if_small,
-    document_key,
-    packed,
-    release_shuffles,
-    whole_text,
-    work_table,
-)
+from shiftledger.llm.tables import KEY, document_key, packed, release_shuffles, whole_text
 from shiftledger.operators.components import connected_components
-from shiftledger.operators.skew import lookup_table
+from shiftledger.operators.skew import broadcast_if_small, lookup_table
+from shiftledger.sources.workspace import work_table
 
 # The expected number of postings in a block. A task compares at most two blocks at a time.
 BLOCK_POSTINGS = 256
@@ -207,7 +200,7 @@ def _open_pools(postings: DataFrame, members: DataFrame, block: int) -> DataFram
 def _tiles(
     postings: DataFrame, members: DataFrame, pools: DataFrame, across_blocks: bool
 ) -> DataFrame:
-    """The blocks to merge: each on its own, and on request any two that are not of one component."""
+    """The blocks to merge: each on its own, and on request any two not of one component."""
     member = F.struct("node", "component", "size", "sketch")
     blocks = (
         postings.join(members.select("node", "pool"), "node")

@@ -1,4 +1,4 @@
-"""The two halves of a ``tokenizers`` definition: cutting a text into pre-tokens, and counting pieces."""
+"""The two halves of a ``tokenizers`` definition: text to pre-tokens, and pre-token to pieces."""
 
 import json
 
@@ -27,7 +27,8 @@ def _steps(definition: dict) -> tuple[list[dict], list[dict]]:
     if not steps or any(step.get("prepend_scheme") == "first" for step in steps):
         raise ValueError("this tokenizer has no pre-tokens that can be counted on their own")
     last = steps[-1]
-    if last["type"] == "ByteLevel" and not (last.get("use_regex", True) or last["add_prefix_space"]):
+    only_respells = not (last.get("use_regex", True) or last.get("add_prefix_space"))
+    if last["type"] == "ByteLevel" and only_respells:
         return steps[:-1], [last]
     return steps, []
 
@@ -54,9 +55,8 @@ class Splitter:
         self._library = _tokenizer(
             normalizer=normalizer, pre_tokenizer={"type": "Sequence", "pretokenizers": cutting}
         )
-        self._by_words = (
-            cutting == _WORD_SPLITTERS and (normalizer or {}).get("normalizers") == _WORD_NORMALIZERS
-        )
+        normalizing = (normalizer or {}).get("normalizers")
+        self._by_words = (normalizing, cutting) == (_WORD_NORMALIZERS, _WORD_SPLITTERS)
         self._word, self._unusual = regex.compile(_WORD_PATTERN), regex.compile(UNUSUAL_CHARACTER)
 
     def split(self, text: str) -> tuple[list[str], int]:

@@ -84,7 +84,8 @@ class Parsing:
             after_previous = np.maximum(np.concatenate([[0], places + 1])[:-1], bounds[owners])
             starts = np.maximum(after_previous, places - (self.length - self.window))
             counts = np.minimum(places, bounds[owners + 1] - self.length) - starts + 1
-            places, owners, starts, counts = (x[counts > 0] for x in (places, owners, starts, counts))
+            used = counts > 0
+            places, owners, starts, counts = places[used], owners[used], starts[used], counts[used]
             yield _runs(
                 keys.take(owners),
                 start=starts - bounds[owners],
@@ -116,7 +117,8 @@ class Parsing:
             bare, owners = bare[uses[inverse] > 1], owners[uses[inverse] > 1]
             first, last = runs_of(bare, owners)
             unset = dict.fromkeys(("lead", "trigger", "context"), pa.nulls(len(first), pa.int64()))
-            yield _runs(keys.take(owners[first]), start=bare[first], count=last - first + 1, **unset)
+            repeating = keys.take(owners[first])
+            yield _runs(repeating, start=bare[first], count=last - first + 1, **unset)
 
     def repeats(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The suffixes that equal another for ``length`` bytes, as runs ``(start, count)``.
@@ -148,7 +150,7 @@ class Parsing:
         """Contexts in the order of their parses, and the bytes each shares with the one before.
 
         Both count from a context's first trigger. Phrases are ranked in the sorted dictionary,
-        parses are sorted as rows of ranks, and bytes are compared only in the first unequal phrases.
+        parses are sorted as rows of ranks, and only the first unequal phrases are compared.
         """
         places, owners = self.triggers(data, bounds)
         is_last = np.diff(owners, append=-1) != 0

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from shiftledger.llm.batches import small_batches
 from shiftledger.llm.fitting import isotonic_knots
 from shiftledger.llm.labels import one_label_each
-from shiftledger.llm.tables import whole_text, work_table
+from shiftledger.llm.tables import whole_text
+from shiftledger.sources.workspace import work_table
 
 _SENTENCE_MARKS = b".,;:?"
 _BYTE_CLASSES = (
@@ -38,7 +39,7 @@ _GRID = 500
 
 
 def document_statistics(text: bytes) -> list[float]:
-    """Lengths, shares of kinds of character, and measures of repetition; all 0 for an empty text."""
+    """Lengths, shares of character classes, and measures of repetition; all 0 for an empty text."""
     words = text.lower().split()
     lines = [line for line in map(bytes.strip, text.split(b"\n")) if line]
     uses, triples = Counter(words), set(zip(words, words[1:], words[2:]))
@@ -166,7 +167,7 @@ def _matrix(lists: pa.Array) -> np.ndarray:
 
 
 def _normal_equations(rows: DataFrame, fourier: FourierFeatures, base_rate: float) -> np.ndarray:
-    """The matrix ``[Z'Z | Z'y]``. Partitions sum their own; each row of it is totalled by one task."""
+    """The matrix ``[Z'Z | Z'y]``. Partitions sum their own, and one task totals each row."""
     schema = "number long, sums array<double>"
     totals = (
         rows.mapInArrow(partial(_partition_sums, fourier, base_rate), schema)

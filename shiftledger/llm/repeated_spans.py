@@ -15,15 +15,9 @@ from pyspark.sql import functions as F
 
 from shiftledger.llm.expressions import merged_spans
 from shiftledger.llm.prefix_free import Parsing
-from shiftledger.llm.tables import (
-    KEY,
-    broadcast_if_small,
-    document_key,
-    release_shuffles,
-    whole_text,
-    work_table,
-)
-from shiftledger.operators.skew import lookup_table
+from shiftledger.llm.tables import KEY, document_key, release_shuffles, whole_text
+from shiftledger.operators.skew import broadcast_if_small, lookup_table
+from shiftledger.sources.workspace import work_table
 
 # The most different contexts of one trigger that a task sorts.
 SHARD_CONTEXTS = 20_000

@@ -1,15 +1,10 @@
-"""Keys, work tables and joins that the corpus operators share."""
+"""Keys and table steps that the corpus operators share."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.sources.workspace import new_folder
-
 KEY = ["key_id", "key_hash"]
 
-# The most rows of a few short columns that are sent to every executor.
-BROADCAST_ROWS = 250_000
-
 _REPEAT_BLOCK = 100_000
 
 
@@ -32,25 +27,11 @@ def packed(docs: DataFrame, *columns: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *document_key(), *columns)
 
 
-def work_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into compressed Parquet in the shared folder, and read them from there."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    rows.write.parquet(folder, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark drop the shuffle files of finished steps now, not at its next periodic sweep."""
     spark._jvm.System.gc()
 
 
-def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
-    """Mark narrow rows for broadcast if they are few; more of them are joined by shuffle."""
-    count = rows.count() if count is None else count
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
-
-
 def repeated(rows: DataFrame, times: str, number: str) -> DataFrame:
     """Each row as many times as its column ``times`` says, numbered from 1 in ``number``."""
     first, count = F.col("_first"), F.col(times).cast("long")

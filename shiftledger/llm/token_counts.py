@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from shiftledger.functions.numeric import whole_div
 from shiftledger.llm.batches import small_batches
 from shiftledger.llm.pre_tokens import Splitter, piece_tokenizer
-from shiftledger.llm.tables import KEY, document_key, release_shuffles, whole_text, work_table
+from shiftledger.llm.tables import KEY, document_key, release_shuffles, whole_text
+from shiftledger.sources.workspace import work_table
 
 # At most this many pre-tokens, of at most this many bytes each, are sent to every executor.
 FREQUENT_PRE_TOKENS = 500_000

@@ -1,4 +1,4 @@
-"""Tokens and their features for the toxicity tagger, and token labels derived from document labels."""
+"""Tokens and features for the toxicity tagger, and token labels derived from document labels."""
 
 from dataclasses import dataclass
 

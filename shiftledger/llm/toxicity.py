@@ -19,8 +19,10 @@ from shiftledger.llm.crf import fit_crf, forward_backward
 from shiftledger.llm.fitting import logistic_regression, sigmoid
 from shiftledger.llm.labels import one_label_each
 from shiftledger.llm.minhash import Resemblance
-from shiftledger.llm.tables import broadcast_if_small, whole_text, work_table
+from shiftledger.llm.tables import whole_text
 from shiftledger.llm.toxic_tokens import Tokens, label_tokens, tokenize
+from shiftledger.operators.skew import broadcast_if_small
+from shiftledger.sources.workspace import work_table
 
 # The training sample holds at most this many documents, and bytes of text, of each class.
 SAMPLE_DOCUMENTS = 5_000
@@ -121,7 +123,7 @@ def _chances_by_slices(tagger: SpanTagger, texts: pa.Array) -> np.ndarray:
 
 
 def _summaries(tokens: Tokens, chances: np.ndarray) -> np.ndarray:
-    """Per text: 1, the greatest chance, the rest of the expected toxic tokens, and their density."""
+    """Per text: 1, the greatest chance, the other expected toxic tokens, and their density."""
     expected = np.bincount(tokens.owner, chances, tokens.texts)
     lengths = np.bincount(tokens.owner, minlength=tokens.texts)
     greatest = np.zeros(tokens.texts)
@@ -135,7 +137,7 @@ def _summaries(tokens: Tokens, chances: np.ndarray) -> np.ndarray:
 def _sample(
     docs: DataFrame, labels: DataFrame, documents: int, size: int
 ) -> tuple[pa.Array, np.ndarray, float]:
-    """Texts, whether each is toxic, and the weight of a clean one that restores the classes' odds."""
+    """Texts, whether each is toxic, and the weight for clean ones that restores the true odds."""
     classed = work_table(
         one_label_each(labels).select(
             "doc_id", (F.col("label") >= 0.5).alias("toxic"), F.xxhash64("doc_id").alias("draw")

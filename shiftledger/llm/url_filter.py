@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.llm.expressions import ascii_lower
-from shiftledger.llm.tables import whole_text, work_table
+from shiftledger.llm.tables import whole_text
 from shiftledger.operators.skew import lookup_table
+from shiftledger.sources.workspace import work_table
 
 
 class UrlRule(NamedTuple):

@@ -7,12 +7,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shiftledger.llm import tables
 from shiftledger.llm.decontamination import (
     drop_contaminated,
     find_contamination,
     winnowed_positions,
 )
+from shiftledger.operators import skew
 from tests.llm.corpus import bag, documents, odd_rows, prose, runs_python, table
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -56,9 +56,9 @@ def case():
     return rows, items
 
 
-@pytest.mark.parametrize("broadcast_rows, gram", [(tables.BROADCAST_ROWS, 4), (0, 2)])
+@pytest.mark.parametrize("broadcast_rows, gram", [(skew.BROADCAST_ROWS, 4), (0, 2)])
 def test_hits_equal_a_brute_force_search(spark, case, monkeypatch, broadcast_rows, gram):
-    monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
     rows, items = case
     found = find_contamination(documents(spark, rows), benchmark(spark, items), gram=gram)
     expected = Counter((doc_id, *brute_force(text, items)) for doc_id, text in rows)
@@ -72,7 +72,8 @@ def test_dropping_keeps_clean_rows_whole(spark, case):
     docs = documents(spark, rows)
     kept = drop_contaminated(docs, benchmark(spark, items))
     assert kept.columns == docs.columns
-    assert bag(kept, "doc_id", "text") == Counter(r for r in rows if not brute_force(r[1], items)[3])
+    clean = [(doc_id, text) for doc_id, text in rows if not brute_force(text, items)[-1]]
+    assert bag(kept, "doc_id", "text") == Counter(clean)
 
 
 def test_winnowing_keeps_few_grams_but_one_in_every_window(spark):

@@ -25,8 +25,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, sample_dir,
     docs = documents(spark, clean + planted + odd).withColumn(
         "n_chars", F.length("text").cast("long")
     )
-    removed = {"toxicity": [1], "near_duplicates": [50, 51, 9004], "decontamination": [2], "pii": []}
-    removed["mixing"] = [9001, 9002, 9003, None]
+    removed = {"toxicity": [1], "near_duplicates": [50, 51, 9004], "decontamination": [2]}
+    removed |= {"pii": [], "mixing": [9001, 9002, 9003, None]}
 
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, docs, sample_dir).write.parquet(str(tmp_path / name))

@@ -29,7 +29,8 @@ def test_unseen_documents_are_told_apart_and_scores_are_calibrated(spark):
     assert all(0 <= row.score <= 1 for row in scored)
     assert score[9001] == score[9002]
     assert np.mean([(score[n] >= 0.5) == is_good[n] for n in range(2000, 3000)]) > 0.98
-    assert np.mean([score[n] for n in range(2000, 3000) if is_good[n]]) == pytest.approx(0.9, abs=0.03)
+    good = [score[n] for n in range(2000, 3000) if is_good[n]]
+    assert np.mean(good) == pytest.approx(0.9, abs=0.03)
 
 
 @pytest.mark.parametrize("known, score", [([], 0.5), ([(1, 1)], 1.0), ([(1, 0), (2, 0)], 0.0)])

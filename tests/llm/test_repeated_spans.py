@@ -5,9 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shiftledger.llm import tables
 from shiftledger.llm.prefix_free import Parsing
 from shiftledger.llm.repeated_spans import SHARD_CONTEXTS, remove_repeats
+from shiftledger.operators import skew
 from tests.llm.corpus import bag, documents, edited, odd_rows, prose
 
 
@@ -49,12 +49,12 @@ def repetitive_rows(length):
 
 @pytest.mark.parametrize(
     "length, shard_contexts, broadcast_rows",
-    [(400, SHARD_CONTEXTS, tables.BROADCAST_ROWS), (400, 3, 0), (21, SHARD_CONTEXTS, 0)],
+    [(400, SHARD_CONTEXTS, skew.BROADCAST_ROWS), (400, 3, 0), (21, SHARD_CONTEXTS, 0)],
 )
 def test_removed_bytes_equal_a_brute_force_count(
     spark, monkeypatch, settings, length, shard_contexts, broadcast_rows
 ):
-    monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
     rows = repetitive_rows(length)
     found = remove_repeats(documents(spark, rows), length, shard_contexts)
