@@ -124,8 +124,8 @@ def lost_bottles(
     rates = (
         job_plan.where(rate.isNotNull())
         .withColumn("unit", F.when(is_ordinary, F.pow(2.0, size - _UNIT_BITS)).otherwise(rate))
-        .select("job", "unit", F.when(is_ordinary, F.try_divide(rate, unit)).alias("units"))
-        .withColumn("units", F.coalesce(F.col("units").cast("long"), F.lit(1)).cast("decimal(19,0)"))
+        .withColumn("units", F.coalesce(F.when(is_ordinary, F.try_divide(rate, unit)), F.lit(1)))
+        .select("job", "unit", F.col("units").cast("long").cast("decimal(19,0)").alias("units"))
     )
     runs = job_runs.where(~is_off()).join(rates, "job")
     run_edges = (

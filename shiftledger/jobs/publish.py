@@ -16,16 +16,16 @@ from shiftledger.sources.plant_tables import PlantTables
 from shiftledger.sources.schemas import MESSAGE_KEY
 from shiftledger.sources.selection import Selection
 from shiftledger.sources.stored_table import Partition, StoredTable, days_of
-from shiftledger.sources.workspace import cut_lineage
 
 
 class Outbox:
     """One stored message per plant and shift, divided by shift date and shift."""
 
     def __init__(self, spark: SparkSession, folder: str, event_url: str = EVENT_URL):
-        by_shift = {name: F.col(name) for name in ("shift_date", "shift")}
-        self.messages = StoredTable(spark, f"{folder}/outbox", by_shift)
-        self._firings = StoredTable(spark, f"{folder}/firings")
+        by_date = {"shift_date": F.col("shift_date")}
+        self.messages = StoredTable(spark, f"{folder}/outbox", by_date | {"shift": F.col("shift")})
+        self._answered = StoredTable(spark, f"{folder}/firings", by_date)
+        self._pending = StoredTable(spark, f"{folder}/pending")
         self._event_url = event_url
 
     def publish(
@@ -50,34 +50,35 @@ class Outbox:
     def answer_firings(
         self, tables: PlantTables, as_of: datetime, lookback_hours: int = LOOKBACK_HOURS
     ) -> DataFrame:
-        """Publish what the scheduler asked for and has not got yet; return the whole outbox.
+        """Publish what the scheduler asked for and has not got yet.
 
-        Firings are recorded first, and a message notes how many it answers. Whatever a stopped run
-        left undone therefore still shows as a difference between the two.
+        Returns every message that it has ever asked for, with the number of firings and the last.
+        New firings are noted as pending, and count as answered only once their messages are stored,
+        so the next run finishes whatever a stopped one left undone.
         """
-        asked = count_requests(self._record(shift_requests(tables.report_runs, lookback_hours)))
-        pending = _reportable(asked.drop("first_run_time"), tables, as_of)
-        if self.messages.exists() and "runs" in (answered := self.messages.read()).columns:
-            pending = pending.join(answered, pending.columns, "left_anti")
-        pending = cut_lineage(pending)
-
+        self._pending.overwrite(self._unanswered(tables, as_of, lookback_hours))
+        pending = self._pending.read()
         partitions = self.messages.partitions_of(pending)
-        if partitions or not self.messages.exists():
+        if partitions or not self._answered.exists():
             first, last = (pick(days_of(partitions), default=None) for pick in (min, max))
             due = due_shifts(tables.plant_lines, as_of, first, last)
             scope = due.join(pending, MESSAGE_KEY, "left_semi")
             messages = self._render(tables, scope, partitions, as_of)
-            self.messages.upsert(
-                pending.join(messages, MESSAGE_KEY), pending.select(*MESSAGE_KEY), partitions
-            )
-        return self.messages.read()
+            self.messages.upsert(messages, pending.select(*MESSAGE_KEY), partitions)
+            self._answered.merge(pending, DataFrame.distinct, {part[:1] for part in partitions})
+
+        asked = count_requests(self._answered.read()).drop("first_run_time")
+        return asked.join(self.messages.read(), MESSAGE_KEY)
 
-    def _record(self, requests: DataFrame) -> DataFrame:
-        """Add the firings not seen before, and return all that are known."""
-        if self._firings.exists():
-            requests = requests.join(self._firings.read(), ["plant_id", "run_time"], "left_anti")
-        self._firings.append(requests)
-        return self._firings.read()
+    def _unanswered(self, tables: PlantTables, as_of: datetime, lookback_hours: int) -> DataFrame:
+        """The firings to answer now. Of the answered ones, only their own dates are read."""
+        requests = shift_requests(tables.report_runs, lookback_hours)
+        if self._pending.exists():
+            requests = requests.unionByName(self._pending.read()).distinct()
+        if self._answered.exists():
+            answered = self._answered.read(self._answered.partitions_of(requests))
+            requests = requests.join(answered, requests.columns, "left_anti")
+        return _reportable(requests, tables, as_of)
 
     def _render(
         self, tables: PlantTables, scope: DataFrame, partitions: set[Partition], as_of: datetime
@@ -86,7 +87,8 @@ class Outbox:
         shifts = [(date.fromisoformat(day), int(shift)) for day, shift in partitions]
         tables = tables.narrowed(*Selection.covering_shifts(shifts))
         cells, log = report_cells(tables, as_of), shift_time_log(tables.time_log)
-        return report_messages(line_pages(scope, cells, log, self._event_url), tables.plants)
+        pages = line_pages(scope, cells, log, self._event_url)
+        return report_messages(pages, scope, tables.plants)
 
 
 def _reportable(asked: DataFrame, tables: PlantTables, as_of: datetime) -> DataFrame:

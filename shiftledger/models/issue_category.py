@@ -15,7 +15,7 @@ from shiftledger.operators.timelog import log_entries, number_entries
 from shiftledger.sources.schemas import SHIFT_KEY
 
 # The model has a weight for each activity and each of this many slots of hashed words.
-_WORD_SLOTS = 1 << 15
+_SLOTS = 1 << 15
 
 MIN_ACTIVITY_SHARE = 0.005
 
@@ -57,7 +57,7 @@ def _classify(learning: DataFrame, asked: DataFrame, activities: list[str]) -> D
 
     names = F.lit(activities)
     labelled = learning.withColumn("label", F.array_position(names, F.col("activity")) - 1)
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True)
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_SLOTS, binary=True)
     model = NaiveBayes(smoothing=0.01).fit(hashing.transform(labelled.where("label >= 0")))
     return model.transform(hashing.transform(asked)).withColumns(
         {

@@ -126,11 +126,13 @@ def line_pages(scope: DataFrame, cells: DataFrame, log: DataFrame, event_url: st
     )
 
 
-def report_messages(pages: DataFrame, plants: DataFrame) -> DataFrame:
-    """One finished message per plant and shift of :func:`line_pages`: recipients, subject, body.
+def report_messages(pages: DataFrame, scope: DataFrame, plants: DataFrame) -> DataFrame:
+    """One finished message per plant and shift of ``scope``, from its :func:`line_pages`.
 
-    Only finished text is gathered, so a group is never larger than the one message it becomes.
+    Only finished text is gathered, so a group is never larger than the one message it becomes. The
+    plants' settings are joined to the bare message keys, so that a body is not shuffled for them.
     """
+    addressed = scope.select(*MESSAGE_KEY).distinct().join(plants, "plant_id")
     figures = [*_HEADLINE_CELLS, "log_entries"]
     per_plant = pages.groupBy(*MESSAGE_KEY).agg(
         F.count("*").alias("lines_reported"),
@@ -150,7 +152,7 @@ def report_messages(pages: DataFrame, plants: DataFrame) -> DataFrame:
         _optional(" to ", escape_html("contact")),
         "</p>\n</body></html>",
     )
-    return per_plant.join(plants, "plant_id").select(
+    return per_plant.join(addressed.hint("shuffle_hash"), MESSAGE_KEY).select(
         *MESSAGE_KEY,
         "recipients",
         _text(_SUBJECT, start).alias("subject"),

@@ -1,6 +1,7 @@
 """Jobs that write can be repeated, regrouped, stopped and restarted."""
 
 import random
+import re
 from datetime import date
 
 import pyarrow.compute as pc
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from shiftledger import PlantTables
 from shiftledger.jobs.publish import Outbox
 from shiftledger.jobs.restate import stored_totals
+from shiftledger.operators import skew
 from shiftledger.plans import quality, reports, upkeep
 from shiftledger.sources.plant_store import PlantStore
-from shiftledger.sources.schemas import SCHEMAS, SchemaError
+from shiftledger.sources.schemas import MESSAGE_KEY, SCHEMAS, SchemaError
+from shiftledger.sources.stored_table import StoredTable
 from tests.compare import assert_same_rows, records, run_sql
 from tests.interrupt import stopped_before_commit
 from tests.tables import read_rows
@@ -126,12 +129,27 @@ def test_restating_after_changes_equals_reporting_everything_again(spark, reques
         if old.get(key) != new.get(key)
     ]
 
-    assert records(upkeep.restate_after_job_changes(spark, data_dir, output)) == expected != []
-    assert upkeep.restate_after_job_changes(spark, data_dir, output).isEmpty()
+    with stopped_before_commit("run_versions", 1):
+        upkeep.restate_after_job_changes(spark, data_dir, output)
+    for _ in range(2):
+        assert records(upkeep.restate_after_job_changes(spark, data_dir, output)) == expected != []
     stored = stored_totals(spark, output).read()
     assert_same_rows(stored, run_sql("shift_totals", data_dir, job_runs=merged))
 
 
+@pytest.mark.parametrize("order, broadcast_rows", [((0, 1), skew.BROADCAST_ROWS), ((1, 0), 0)])
+def test_deliveries_in_either_order_store_what_one_combined_delivery_does(
+    spark, messy_dir, tables, output, monkeypatch, order, broadcast_rows
+):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    for half in order:
+        delivery = tables.job_run_changes.where(f"change_id % 2 = {half}")
+        upkeep.restate_after_job_changes(spark, tables.replaced(job_run_changes=delivery), output)
+    merged = run_sql("merge_job_run_changes", messy_dir)
+    stored = stored_totals(spark, output).read()
+    assert_same_rows(stored, run_sql("shift_totals", messy_dir, job_runs=merged))
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
 def test_restating_after_a_backfill_equals_reporting_everything_again(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -179,11 +197,40 @@ def test_firings_in_any_grouping_and_row_order_store_the_same_messages(
     assert sorted(nothing_new.inputFiles()) == sorted(in_parts.inputFiles())
 
 
-def test_firings_leave_a_published_history_in_place(spark, tables, output):
+def test_firings_and_the_published_history_share_a_folder(spark, messy_dir, tables, output):
+    requested = run_sql("requested_message_headers", messy_dir)
     history = reports.shift_report_outbox(spark, tables, output)
-    answered = reports.scheduled_shift_reports(spark, tables, output, lookback_hours=8)
-    assert_same_rows(answered.drop("runs", "last_run_time"), history)
+    assert_same_rows(reports.scheduled_shift_reports(spark, tables, output).drop("body"), requested)
+    assert_same_rows(Outbox(spark, output).messages.read(), history)
+
+    assert_same_rows(reports.shift_report_outbox(spark, tables, output), history)
+    assert_same_rows(reports.scheduled_shift_reports(spark, tables, output).drop("body"), requested)
 
+
+def test_a_new_lookback_stores_the_shifts_it_asks_for(spark, tables, output):
+    just_ended = reports.scheduled_shift_reports(spark, tables, lookback_hours=8)
     waited = "last_run_time - CAST(shift_date AS TIMESTAMP_NTZ) - shift * INTERVAL 8 HOURS"
-    delays = records(answered.where("runs > 0").selectExpr(waited))
+    delays = records(just_ended.selectExpr(waited))
     assert delays and all(0 <= delay.total_seconds() < 8 * 3600 for (delay,) in delays)
+
+    earlier, both = (
+        set(records(reports.scheduled_shift_reports(spark, tables, output, hours), *MESSAGE_KEY))
+        for hours in (72, 8)
+    )
+    assert earlier < both == earlier | set(records(just_ended, *MESSAGE_KEY))
+
+
+def test_one_new_firing_reads_only_its_own_partitions(spark, tables, output, monkeypatch):
+    for _ in range(2):
+        reports.scheduled_shift_reports(spark, tables, output)
+    opened, write = set(), StoredTable._write
+
+    def noting_inputs(table, rows, name):
+        for path in rows.inputFiles():
+            opened.update(re.findall(r"/(\w+)/write=[^/]*/shift_date=(.*)/part", path))
+        return write(table, rows, name)
+
+    monkeypatch.setattr(StoredTable, "_write", noting_inputs)
+    firing = spark.sql("SELECT 1L AS plant_id, TIMESTAMP_NTZ '2024-02-01 16:07:13' AS run_time")
+    reports.scheduled_shift_reports(spark, tables.replaced(report_runs=firing), output)
+    assert opened == {("firings", "2024-01-29"), ("outbox", "2024-01-29/shift=2")}

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftledger import PlantTables
+from shiftledger.operators.messages import report_messages
 from shiftledger.operators.skew import TASK_ROWS_SETTING, crowded_keys
 from shiftledger.plans import hours, performance, production, reports, upkeep
 from shiftledger.plans.catalog import QUERIES
@@ -131,3 +132,11 @@ def test_labels_are_counted_once_and_shuffled_once(spark, messy_dir, plan_of, na
         if (indent := re.search(r"\w", step).start()) < depth:
             above_scan, depth = [*above_scan, step], indent
     assert sum("Exchange" in step for step in above_scan) == 1
+
+
+def test_message_bodies_are_not_shuffled_again(spark, messy_dir, plan_of):
+    scope = reports.report_scope(spark, messy_dir)
+    pages = reports.line_report_pages(spark, messy_dir)
+    plants = PlantTables.from_parquet(spark, messy_dir).plants
+    plan = plan_of(report_messages(pages, scope, plants))
+    assert "Exchange" not in plan[: plan.index("collect_list")]
