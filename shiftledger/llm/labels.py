@@ -7,7 +7,7 @@ from shiftledger.operators.skew import lookup_table
 
 
 def is_held_out(folds: int = 5) -> Column:
-    """Whether the CRC-32 of ``doc_id``, as text, is a multiple of ``folds``; false if it is null."""
+    """Whether the CRC-32 of ``doc_id``, as text, is a multiple of ``folds``; if null, false."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return F.coalesce(checksum % folds == 0, F.lit(False))
 
