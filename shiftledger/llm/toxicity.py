@@ -123,15 +123,20 @@ def _chances_by_slices(tagger: SpanTagger, texts: pa.Array) -> np.ndarray:
 
 
 def _summaries(tokens: Tokens, chances: np.ndarray) -> np.ndarray:
-    """Per text: 1, the greatest chance, the other expected toxic tokens, and their density."""
-    expected = np.bincount(tokens.owner, chances, tokens.texts)
-    lengths = np.bincount(tokens.owner, minlength=tokens.texts)
-    greatest = np.zeros(tokens.texts)
+    """Per text: 1, its two greatest chances, and its expected toxic tokens per hundred, damped.
+
+    None of these grows with length alone, so a long text is not condemned by many faint doubts.
+    """
+    greatest, second = np.zeros((2, tokens.texts))
     np.maximum.at(greatest, tokens.owner, chances)
-    per_hundred = 100 * expected / np.maximum(lengths, 100)
-    return np.column_stack(
-        [np.ones(tokens.texts), greatest, np.tanh(expected - greatest), np.tanh(per_hundred)]
-    )
+    peaks = np.flatnonzero(chances == greatest[tokens.owner])
+    others = chances.copy()
+    others[peaks[np.diff(tokens.owner[peaks], prepend=-1) != 0]] = 0
+    np.maximum.at(second, tokens.owner, others)
+
+    lengths = np.maximum(np.bincount(tokens.owner, minlength=tokens.texts), 100)
+    per_hundred = 100 * np.bincount(tokens.owner, chances, tokens.texts) / lengths
+    return np.column_stack([np.ones(tokens.texts), greatest, second, np.tanh(per_hundred)])
 
 
 def _sample(
