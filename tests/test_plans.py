@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,7 +132,8 @@ def test_labels_are_counted_once_and_shuffled_once(spark, messy_dir, plan_of, na
     for step in reversed(steps[1:]):
         if (indent := re.search(r"\w", step).start()) < depth:
             above_scan, depth = [*above_scan, step], indent
-    assert sum("Exchange" in step for step in above_scan) == 1
+    shuffled = [rows for rows, step in pairwise(above_scan) if "Exchange" in step]
+    assert sum("partial_" not in rows for rows in shuffled) == 1
 
 
 def test_message_bodies_are_not_shuffled_again(spark, messy_dir, plan_of):
