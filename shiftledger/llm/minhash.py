@@ -1,17 +1,17 @@
-"""What a task does for near-duplicate detection: sign texts, merge postings, confirm pairs."""
+"""Shingle sets, their MinHash signatures, and the exact test of two texts."""
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from shiftledger.llm.batches import bounds_of, joined_bytes, ranges, small_batches
+from shiftledger.llm.batches import bounds_of, ranges, small_batches
 
 _PARITY_BITS = 1024
 _SHINGLES_AT_ONCE = 2048
@@ -104,42 +104,6 @@ class Resemblance:
                 }
             )
 
-    def merge(self, quota: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Count collisions in each ``tile``: within one block of a list, or between two.
-
-        Gives ``(node, other, matches)`` for each node's ``quota`` best candidates among lower
-        nodes, and as many among higher ones.
-        """
-        least_matches = self.least_matches
-        for batch in batches:
-            blocks = batch["tile"].flatten()
-            members = blocks.flatten()
-            node, component, size = (
-                members.field(name).to_numpy() for name in ("node", "component", "size")
-            )
-            sketches = joined_bytes(members.field("sketch"))[0].reshape(len(members), -1)
-            values = np.ascontiguousarray(sketches[:, : self.coordinates].T)
-            parities = np.ascontiguousarray(sketches[:, self.coordinates :]).view(np.uint64)
-            block_bounds = bounds_of(blocks.value_lengths().to_numpy()).tolist()
-
-            found = []
-            for first, end in pairwise(bounds_of(batch["tile"].value_lengths().to_numpy())):
-                left = slice(block_bounds[first], block_bounds[first + 1])
-                right = slice(block_bounds[end - 1], block_bounds[end])
-                counts = (values[:, left, None] == values[:, None, right]).sum(0, dtype=np.int16)
-                apart = component[left, None] != component[right]
-                a, b = np.nonzero((counts >= least_matches) & apart)
-                matches, a, b = counts[a, b], a + left.start, b + right.start
-                differing = np.maximum(
-                    np.bitwise_count(parities[a] ^ parities[b]).sum(axis=1, dtype=np.int64),
-                    np.abs(size[a] - size[b]),
-                )
-                allowed = (size[a] + size[b]) * (1 - self.threshold) / (1 + self.threshold)
-                possible = (a < b) & (differing <= allowed + 1e-6)
-                found.append(_best(node[a[possible]], node[b[possible]], matches[possible], quota))
-            columns = [np.concatenate(column) for column in zip(*found)]
-            yield pa.record_batch(columns, names=["node", "other", "matches"])
-
     def confirm(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The pairs ``(a, b)`` whose ``text`` and ``other_text`` are linked, word for word."""
         threshold = Fraction(str(self.threshold))
@@ -156,13 +120,3 @@ class Resemblance:
         for batch in small_batches(batches):
             linked = map(is_linked, batch["text"].to_pylist(), batch["other_text"].to_pylist())
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-
-def _best(a: np.ndarray, b: np.ndarray, matches: np.ndarray, quota: int) -> tuple[np.ndarray, ...]:
-    node, other, matches = np.concatenate([a, b]), np.concatenate([b, a]), np.tile(matches, 2)
-    if len(a) <= quota:
-        return node, other, matches
-    side = 2 * node + (other > node)
-    order = np.lexsort((other, -matches, side))
-    kept = order[np.arange(len(order)) - np.searchsorted(side[order], side[order]) < quota]
-    return node[kept], other[kept], matches[kept]

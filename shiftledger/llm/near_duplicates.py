@@ -7,7 +7,7 @@ the long lists are skipped, and their collisions read off the signatures (Li, Lu
 Candidates are confirmed on their full sets.
 
 A large group of near copies needs only enough links to be connected. Lists are therefore merged in
-rounds, in blocks of bounded size. A round confirms a few best candidates of each node; the next one
+rounds, in blocks of bounded size. A round confirms a few candidates of each component; the next
 skips pairs that are connected by then and allows more, until none is left over.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.llm.minhash import Resemblance
+from shiftledger.llm.posting_lists import CANDIDATE, merge_tiles
 from shiftledger.llm.tables import KEY, document_key, packed, release_shuffles, whole_text
 from shiftledger.operators.components import connected_components
 from shiftledger.operators.skew import broadcast_if_small, lookup_table
@@ -25,7 +26,7 @@ from shiftledger.sources.workspace import work_table
 # The expected number of postings in a block. A task compares at most two blocks at a time.
 BLOCK_POSTINGS = 256
 
-_FIRST_QUOTA, _QUOTA_GROWTH = 2, 16
+_FIRST_QUOTA, _QUOTA_GROWTH = 2, 128
 _MIXED_POOL = -1
 
 
@@ -70,32 +71,25 @@ def drop_near_duplicates(
 
 def _with_leaders(docs: DataFrame, resemblance: Resemblance, block: int) -> DataFrame:
     """Each row's id, key and ``size``, and the id and key of its group's ``leader``."""
+    texts = docs.select(F.col("doc_id").cast("long"), *document_key(), whole_text().alias("text"))
     signed = work_table(
-        docs.select(
-            F.col("doc_id").cast("long"), *document_key(), whole_text().alias("text")
-        ).mapInArrow(
+        texts.mapInArrow(
             resemblance.sign,
             "doc_id long, key_id long, key_hash long, "
             "size long, digest binary, signature array<long>, sketch binary",
-        ),
+        ).withColumn("node", F.monotonically_increasing_id()),
         "signatures",
     )
-    identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *KEY)
-    nodes = work_table(
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *KEY, "node"))
+    sets = work_table(
         signed.where(F.col("size") > 0)
-        .groupBy("digest", "size")
-        .agg(
-            F.min(identity).alias("first"),
-            F.first("signature").alias("signature"),
-            F.first("sketch").alias("sketch"),
-        )
-        .withColumn("node", F.monotonically_increasing_id()),
+        .groupBy("digest")
+        .agg(first.alias("first"), first["node"].alias("node")),
         "shingle-sets",
     )
-    grouped = (
-        nodes.select("node", "digest", "first")
-        .join(_components(docs, nodes, resemblance, block), "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
+    nodes = signed.join(sets, "node", "left_semi")
+    grouped = sets.join(_components(docs, nodes, resemblance, block), "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
     )
     leaders = lookup_table(grouped, ["component"], F.min("first").alias("leader"))
     by_digest = grouped.join(leaders, "component").select("digest", "leader")
@@ -105,44 +99,48 @@ def _with_leaders(docs: DataFrame, resemblance: Resemblance, block: int) -> Data
 def _components(
     docs: DataFrame, nodes: DataFrame, resemblance: Resemblance, block: int
 ) -> DataFrame:
-    """The ``component`` of each ``node`` that has a link."""
+    """The ``component`` of each ``node`` that shares enough coordinates to have any link."""
     postings = _prefix_postings(nodes, resemblance.least_matches)
     posted = work_table(
-        nodes.join(postings, "node", "left_semi").select("node", "first.*", "size", "sketch"),
+        nodes.join(postings, "node", "left_semi").select("node", *KEY, "size", "sketch"),
         "posted-sets",
     )
+    per_node = partial(broadcast_if_small, count=posted.count())
     texts = work_table(
         docs.select(*document_key(), whole_text().cast("binary").alias("text"))
-        .join(broadcast_if_small(posted.select("node", *KEY)), KEY)
+        .join(per_node(posted.select("node", *KEY)), KEY)
         .groupBy("node")
         .agg(F.first("text").alias("text")),
         "posted-texts",
     )
     links = posted.selectExpr("node AS a", "node AS b").limit(0)
-    components = links.toDF("node", "component")
-    quota, across_blocks = _FIRST_QUOTA, False
+    groups = posted.selectExpr("node", "node AS component", f"{_MIXED_POOL}L AS pool")
+    quota, all_tiles = _FIRST_QUOTA, False
     while True:
-        members = _members(posted, components, block)
-        pools = _open_pools(postings, members, block)
-        (most_blocks,) = pools.agg(F.max("blocks")).first()
-        if most_blocks is None:
-            return components
-        tiles = _tiles(postings, members, pools, across_blocks)
-        candidates = _best_candidates(tiles, resemblance, quota)
+        grouped = postings.join(per_node(groups), "node")
+        pools = _open_pools(grouped, block)
+        count, most_blocks = pools.agg(F.count("*"), F.max("blocks")).first()
+        if not count:
+            break
+        sketched = grouped.join(posted.select("node", "size", "sketch"), "node")
+        tiles = _tiles(sketched, broadcast_if_small(pools, count), all_tiles)
+        candidates = _nearest_candidates(tiles, resemblance, quota)
         (most_candidates,) = candidates.agg(F.max("place")).first()
-        if most_candidates:
-            links = links.unionByName(_confirmed(candidates, texts, resemblance))
-            components = work_table(connected_components(links), "components")
+        if most_candidates and not (found := _confirmed(candidates, texts, resemblance)).isEmpty():
+            links = links.unionByName(found)
+            groups = _groups(posted, links, block)
         release_shuffles(docs.sparkSession)
-        if most_candidates != quota and (across_blocks or most_blocks == 1):
-            return components
-        quota, across_blocks = quota * _QUOTA_GROWTH, True
+        if most_candidates != quota and (all_tiles or most_blocks <= 2):
+            break
+        quota, all_tiles = quota * _QUOTA_GROWTH, True
+    return groups.drop("pool")
 
 
 def _prefix_postings(nodes: DataFrame, least_matches: int) -> DataFrame:
     """``(list, node)`` for each node's shared posting lists but the ``least_matches - 1`` longest.
 
     A list is named after its members, so the many equal lists of one group are merged only once.
+    A posting also names its node's ``earlier`` lists, so that a pair is taken up in only one.
     """
     spark = nodes.sparkSession
     postings = nodes.select("node", F.posexplode("signature").alias("coordinate", "value")).select(
@@ -161,32 +159,31 @@ def _prefix_postings(nodes: DataFrame, least_matches: int) -> DataFrame:
         postings.join(shared, "token")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("length", "list"))).alias("lists"))
-        .select(F.explode(F.array_distinct(prefix["list"])).alias("list"), "node"),
+        .withColumn("lists", F.array_distinct(prefix["list"]))
+        .select("node", "lists", F.posexplode("lists").alias("place", "list"))
+        .select("list", "node", F.slice("lists", 1, "place").alias("earlier")),
         "prefix-postings",
     )
     release_shuffles(spark)
     return prefixes
 
 
-def _members(posted: DataFrame, components: DataFrame, block: int) -> DataFrame:
+def _groups(posted: DataFrame, links: DataFrame, block: int) -> DataFrame:
     """Nodes with their ``component`` and ``pool``: a large component's own, or the mixed one."""
-    large = lookup_table(components, ["component"], F.count("*").alias("nodes"))
+    components = connected_components(links)
+    sizes = lookup_table(components, ["component"], F.count("*").alias("nodes"))
     pool = F.when(F.col("nodes") >= block, F.col("component")).otherwise(_MIXED_POOL)
-    return posted.join(components.join(large, "component"), "node", "left").select(
-        "node",
-        F.coalesce("component", "node").alias("component"),
-        pool.alias("pool"),
-        "size",
-        "sketch",
+    groups = posted.join(components.join(sizes, "component"), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"), pool.alias("pool")
     )
+    return work_table(groups, "components")
 
 
-def _open_pools(postings: DataFrame, members: DataFrame, block: int) -> DataFrame:
+def _open_pools(postings: DataFrame, block: int) -> DataFrame:
     """``(list, pool, blocks)`` for the lists that still hold more than one component."""
     in_list = Window.partitionBy("list")
     pools = (
-        postings.join(members, "node")
-        .groupBy("list", "pool")
+        postings.groupBy("list", "pool")
         .agg(
             F.ceil(F.count("*") / block).alias("blocks"),
             F.min("component").alias("lowest"),
@@ -197,43 +194,34 @@ def _open_pools(postings: DataFrame, members: DataFrame, block: int) -> DataFram
     return work_table(pools.where("is_open").select("list", "pool", "blocks"), "open-lists")
 
 
-def _tiles(
-    postings: DataFrame, members: DataFrame, pools: DataFrame, across_blocks: bool
-) -> DataFrame:
-    """The blocks to merge: each on its own, and on request any two not of one component."""
-    member = F.struct("node", "component", "size", "sketch")
-    blocks = (
-        postings.join(members.select("node", "pool"), "node")
-        .join(pools, ["list", "pool"])
-        .join(members.drop("pool"), "node")
-        .groupBy("list", "pool", F.pmod(F.xxhash64("list", "node"), "blocks").alias("block"))
-        .agg(F.collect_list(member).alias("members"))
+def _tiles(postings: DataFrame, pools: DataFrame, all_tiles: bool) -> DataFrame:
+    """The blocks to merge: any two that are not of one component, or at first only neighbours."""
+    pool, block, last = F.col("pool"), F.col("block"), F.col("other_blocks") - 1
+    posting = F.struct(
+        "node", "component", (pool != _MIXED_POOL).alias("is_large"), "size", "sketch", "earlier"
     )
-    if not across_blocks:
-        return blocks.select(F.array("members").alias("tile"))
-    pool = F.col("pool")
-    corners = F.array(F.array("pool", "block"), F.array("other_pool", "other_block"))
+    neighbours = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block + 1, last))
+    partners = F.sequence(F.lit(0), last) if all_tiles else neighbours
+    corners = F.array(F.array(pool, block), F.array("other_pool", "other_block"))
     return (
-        blocks.join(pools.toDF("list", "other_pool", "other_blocks"), "list")
+        postings.join(pools, ["list", "pool"])
+        .groupBy("list", "pool", F.pmod(F.xxhash64("list", "node"), "blocks").alias("block"))
+        .agg(F.collect_list(posting).alias("postings"))
+        .join(pools.toDF("list", "other_pool", "other_blocks"), "list")
         .where((pool != F.col("other_pool")) | (pool == _MIXED_POOL))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+        .withColumn("other_block", F.explode(partners))
         .groupBy("list", F.sort_array(corners))
-        .agg(F.collect_list("members").alias("tile"))
+        .agg(F.collect_list("postings").alias("tile"))
         .select("tile")
     )
 
 
-def _best_candidates(tiles: DataFrame, resemblance: Resemblance, quota: int) -> DataFrame:
-    """Each node's best lower and best higher candidates. Looking both ways chains a group up."""
-    best_first = Window.partitionBy("node", F.col("other") > F.col("node")).orderBy(
-        F.desc("matches"), "other"
-    )
-    candidates = (
-        tiles.mapInArrow(partial(resemblance.merge, quota), "node long, other long, matches short")
-        .distinct()
-        .withColumn("place", F.row_number().over(best_first))
-    )
-    return work_table(candidates.where(F.col("place") <= quota), "candidates")
+def _nearest_candidates(tiles: DataFrame, resemblance: Resemblance, quota: int) -> DataFrame:
+    """Each component's nearest lower and higher candidates. Looking both ways chains a group up."""
+    nearest_first = Window.partitionBy("component", "upward").orderBy("distance", "node", "other")
+    candidates = tiles.mapInArrow(partial(merge_tiles, resemblance, quota), CANDIDATE)
+    placed = candidates.withColumn("place", F.row_number().over(nearest_first))
+    return work_table(placed.where(F.col("place") <= quota), "candidates")
 
 
 def _confirmed(candidates: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
