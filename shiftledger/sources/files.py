@@ -29,6 +29,10 @@ class Folder:
         """Whether an entry is a file, not a subfolder."""
         return self._files.getFileStatus(self._resolve(name)).isFile()
 
+    def size(self, name: str) -> int:
+        """A file's length in bytes."""
+        return self._files.getFileStatus(self._resolve(name)).getLen()
+
     def version(self, name: str) -> str:
         """A file's length and time of change, which differ once it is written again."""
         status = self._files.getFileStatus(self._resolve(name))

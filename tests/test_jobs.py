@@ -222,7 +222,8 @@ def test_a_new_lookback_stores_the_shifts_it_asks_for(spark, tables, output):
 
 def test_one_new_firing_reads_only_its_own_partitions(spark, tables, output, monkeypatch):
     for _ in range(2):
-        reports.scheduled_shift_reports(spark, tables, output)
+        answered = reports.scheduled_shift_reports(spark, tables, output)
+    plant_id, day, shift, run_time = records(answered, *MESSAGE_KEY, "last_run_time")[0]
     opened, write = set(), StoredTable._write
 
     def noting_inputs(table, rows, name):
@@ -231,6 +232,8 @@ def test_one_new_firing_reads_only_its_own_partitions(spark, tables, output, mon
         return write(table, rows, name)
 
     monkeypatch.setattr(StoredTable, "_write", noting_inputs)
-    firing = spark.sql("SELECT 1L AS plant_id, TIMESTAMP_NTZ '2024-02-01 16:07:13' AS run_time")
+    firing = spark.sql(
+        f"SELECT {plant_id}L plant_id, TIMESTAMP_NTZ '{run_time}' + INTERVAL 1 MICROSECOND run_time"
+    )
     reports.scheduled_shift_reports(spark, tables.replaced(report_runs=firing), output)
-    assert opened == {("firings", "2024-01-29"), ("outbox", "2024-01-29/shift=2")}
+    assert opened == {("firings", f"{day}"), ("outbox", f"{day}/shift={shift}")}
