@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shiftledger.llm.expressions import merged_spans
 from shiftledger.llm.prefix_free import Parsing
 from shiftledger.llm.tables import KEY, document_key, release_shuffles, whole_text
-from shiftledger.operators.skew import broadcast_if_small, lookup_table
+from shiftledger.operators.skew import lookup_table
 from shiftledger.sources.workspace import work_table
 
 # The most different contexts of one trigger that a task sorts.
@@ -67,12 +67,12 @@ def remove_repeats(
         recurring.join(contexts.where(F.col("copies") > 1), ["trigger", "context"], "left_semi"),
     ]
     if ordinary:
-        runs = _with_contexts(texts, unsettled.where(~is_crowded), ordinary, length)
+        runs = _with_contexts(texts, unsettled.where(~is_crowded), length)
         # Repeated rows fetch the same context again.
         shard_order = runs.repartition("trigger").distinct().sortWithinPartitions("trigger")
         found.append(_step(shard_order.mapInArrow(parsing.repeats, _RUN), "tied-suffixes"))
     if crowded:
-        runs = _with_contexts(texts, unsettled.where(is_crowded), crowded, length)
+        runs = _with_contexts(texts, unsettled.where(is_crowded), length)
         found.append(_recurring(_single_suffixes(runs, length), ["trigger", "context"]))
     return _without_spans(texts, found, length)
 
@@ -86,14 +86,19 @@ def _step(rows: DataFrame, purpose: str) -> DataFrame:
 def _recurring(runs: DataFrame, key: list[str]) -> DataFrame:
     """The runs that share their ``key`` with another."""
     shared = _step(runs.groupBy(*key).count().where(F.col("count") > 1).select(*key), "shared")
-    return _step(runs.join(broadcast_if_small(shared), key, "left_semi"), "recurring")
+    return _step(runs.join(shared, key, "left_semi"), "recurring")
+
+
+def _join_texts(texts: DataFrame, per_document: DataFrame, how: str) -> DataFrame:
+    """A hash join, so that the texts stream past the narrow side and are never sorted."""
+    return texts.join(per_document.hint("shuffle_hash"), KEY, how)
 
 
 def _cut(text: Column, start: Column, length: Column) -> Column:
     return F.substring(text, (start + 1).cast("int"), length.cast("int"))
 
 
-def _with_contexts(texts: DataFrame, runs: DataFrame, count: int, length: int) -> DataFrame:
+def _with_contexts(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """Each run with the bytes that its suffixes cover, as ``text``."""
     wanted = lookup_table(
         runs, KEY, F.collect_list(F.struct("trigger", "start", "count", "lead")).alias("runs")
@@ -102,7 +107,7 @@ def _with_contexts(texts: DataFrame, runs: DataFrame, count: int, length: int) -
     def with_context(run: Column) -> Column:
         return run.withField("text", _cut(F.col("text"), run.start, run["count"] - 1 + length))
 
-    return texts.join(broadcast_if_small(wanted, count), KEY).select(
+    return _join_texts(texts, wanted, "inner").select(
         *KEY, F.inline(F.transform("runs", with_context))
     )
 
@@ -131,7 +136,6 @@ def _without_spans(texts: DataFrame, found: list[DataFrame], length: int) -> Dat
     removed = _step(
         covered.groupBy(*KEY).agg(merged_spans(F.collect_set("span")).alias("spans")), "repeats"
     )
-    (count,) = removed.agg(F.sum(F.size("spans"))).first()
 
     text, spans = F.col("text"), F.col("spans")
     gaps = F.zip_with(
@@ -141,7 +145,7 @@ def _without_spans(texts: DataFrame, found: list[DataFrame], length: int) -> Dat
     )
     # Only strings can be joined, and Latin-1 maps any bytes to a string and back.
     kept = F.encode(F.array_join(gaps, ""), "ISO-8859-1")
-    return texts.join(broadcast_if_small(removed, count or 0), KEY, "left").select(
+    return _join_texts(texts, removed, "left").select(
         "doc_id",
         F.length(text).cast("long").alias("n_bytes"),
         F.coalesce(spans, F.array()).alias("spans"),
