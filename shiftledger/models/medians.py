@@ -9,18 +9,18 @@ _STEPS_PER_UNIT = 200
 
 
 def median_log_ratio(ratio: Column) -> Column:
-    """Aggregate: the median of ``log(1 + ratio)``, mirrored for negative ratios.
+    """Aggregate: the median of ``log2(1 + ratio)``, mirrored for negative ratios.
 
     Spark's exact median keeps a count per distinct value. On a logarithmic grid that is a small
     histogram for any group and any ratios, and unlike a sketch it does not depend on row order.
     """
-    steps = round_half_away(F.signum(ratio) * F.log1p(F.abs(ratio)) * _STEPS_PER_UNIT)
+    steps = round_half_away(F.signum(ratio) * F.log2(1 + F.abs(ratio)) * _STEPS_PER_UNIT)
     return F.median(steps) / _STEPS_PER_UNIT
 
 
 def from_log_ratio(value: Column) -> Column:
     """The ratio behind a value on the scale of :func:`median_log_ratio`."""
-    return F.signum(value) * F.expm1(F.abs(value))
+    return F.signum(value) * (F.pow(2.0, F.abs(value)) - 1)
 
 
 def shrunk(offset: Column, examples: Column, doubt: int) -> Column:

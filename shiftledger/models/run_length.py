@@ -47,7 +47,7 @@ def predict_run_lengths(
         .groupBy("line", "pack_size")
         .agg(F.count("*").alias("runs"), observed.alias("observed"))
     )
-    as_planned = F.log1p(F.lit(1.0))
+    as_planned = F.log2(F.lit(2.0))
     overall = learned.agg(F.coalesce(_mean_per_run(F.col("observed")), as_planned)).first()[0]
     learned, coming = (
         rows.withColumn("stretch", F.lit(overall))
