@@ -18,7 +18,7 @@ from shiftledger.llm.minhash import Resemblance
 from shiftledger.llm.mixing import mix_sources
 from shiftledger.llm.near_duplicates import drop_near_duplicates
 from shiftledger.llm.pii import mask_pii
-from shiftledger.llm.queries import SOURCE_WEIGHTS, read_table
+from shiftledger.llm.queries import SOURCE_WEIGHTS, read_documents, read_table
 from shiftledger.llm.toxicity import drop_toxic, fit_toxicity_model
 from shiftledger.session import build_session
 from shiftledger.sources.workspace import work_table
@@ -61,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = work_table(stage(spark, docs, sf_dir), f"after-{name}")
     return docs

@@ -17,6 +17,7 @@ from shiftledger.llm.repeated_spans import remove_repeats
 from shiftledger.llm.token_counts import count_tokens
 from shiftledger.llm.toxicity import fit_toxicity_model, score_toxicity
 from shiftledger.llm.url_filter import UrlRule, content_outcomes, judge_urls
+from shiftledger.sources.files import Folder
 
 URL_RULES = (
     UrlRule("block", "net", "/"),
@@ -28,12 +29,23 @@ SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a folder on any file system that Spark can read."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's documents. One small file, often a single row group, is shared among cores."""
+    docs = read_table(spark, folder, "documents")
+    files, name = Folder(spark, folder), "documents.parquet"
+    if files.is_file(name) and files.size(name) <= _ROW_GROUP_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism)
+    return docs
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the certain ones."""
 
@@ -46,7 +58,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long")
 
     certain = F.filter("spans", lambda span: span.certain)
-    return find_pii(read_table(spark, folder, "documents")).select(
+    return find_pii(read_documents(spark, folder)).select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
         F.sha2(listed(certain), 256).alias("base_sha256"),
@@ -63,7 +75,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document quote the benchmark, and from which items."""
     found = find_contamination(
-        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), window=10
+        read_documents(spark, folder), read_table(spark, folder, "benchmark"), window=10
     )
     return found.select(
         "doc_id",
@@ -77,26 +89,26 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix of the sources, weighing 5, 2 and 1 in turn, takes of each document."""
-    plan = plan_mix(read_table(spark, folder, "documents"), SOURCE_WEIGHTS, share=1.0, max_copies=3)
+    plan = plan_mix(read_documents(spark, folder), SOURCE_WEIGHTS, share=1.0, max_copies=3)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, by 3-word shingles that overlap by 85% or more."""
     resemblance = Resemblance(shingle_words=3, threshold=0.85)
-    return group_near_duplicates(read_table(spark, folder, "documents"), resemblance)
+    return group_near_duplicates(read_documents(spark, folder), resemblance)
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Each document's length in tokens, by default under the word tokenizer in TOKENIZER_DIR."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    counts = count_tokens(read_table(spark, folder, "documents"), tokenizer_file)
+    counts = count_tokens(read_documents(spark, folder), tokenizer_file)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
 def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the strings of 400 bytes that occur twice."""
-    return remove_repeats(read_table(spark, folder, "documents"), length=400).select(
+    return remove_repeats(read_documents(spark, folder), length=400).select(
         "doc_id",
         "n_bytes",
         covered_length(F.col("spans")).alias("n_removed"),
@@ -108,12 +120,12 @@ def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being of good quality, learnt without the held-out fold."""
     labels = training_labels(read_table(spark, folder, "labels"), "quality")
-    return _with_prediction(score_quality(read_table(spark, folder, "documents"), labels), 0.3)
+    return _with_prediction(score_quality(read_documents(spark, folder), labels), 0.3)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being toxic and its offending spans, learnt likewise."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     model = fit_toxicity_model(docs, training_labels(read_table(spark, folder, "labels"), "toxic"))
     return _with_prediction(score_toxicity(docs, model), 0.5)
 

@@ -1,8 +1,10 @@
 """Small made-up corpora for the tests: random words that mean nothing."""
 
+import os
 import random
 from collections import Counter
 from collections.abc import Iterable
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -75,3 +77,7 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 def runs_python(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return any(step in plan for step in ("EvalPython", "InPandas", "InArrow"))
+
+
+def tokenizer_file(name: str) -> Path:
+    return Path(os.environ["TOKENIZER_DIR"], name)

@@ -1,6 +1,4 @@
 import random
-import re
-import string
 from collections import Counter
 
 import pyarrow as pa
@@ -13,27 +11,9 @@ from shiftledger.llm.decontamination import (
     winnowed_positions,
 )
 from shiftledger.operators import skew
+from tests.llm.brute_force import contamination, words_of
 from tests.llm.corpus import bag, documents, odd_rows, prose, runs_python, table
 
-LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-
-
-def words_of(text):
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
-
-
-def brute_force(text, items):
-    words, hit, found = words_of(text), set(), set()
-    for item_id, item in items:
-        item = words_of(item)
-        length = min(len(item), 10)
-        windows = {tuple(item[i : i + length]) for i in range(len(item) - length + 1)}
-        for start in range(len(words) - length + 1) if item else ():
-            if tuple(words[start : start + length]) in windows:
-                hit.update(range(start, start + length))
-                found.add(item_id)
-    return len(words), len(hit), tuple(sorted(str(i) for i in found - {None})), bool(hit)
-
 
 def benchmark(spark, items):
     return table(spark, items, item_id=pa.int64(), text=pa.string())
@@ -61,7 +41,7 @@ def test_hits_equal_a_brute_force_search(spark, case, monkeypatch, broadcast_row
     monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
     rows, items = case
     found = find_contamination(documents(spark, rows), benchmark(spark, items), gram=gram)
-    expected = Counter((doc_id, *brute_force(text, items)) for doc_id, text in rows)
+    expected = Counter((doc_id, *contamination(text, items)) for doc_id, text in rows)
     assert bag(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == expected
     assert 50 < sum(row[-1] for row in expected) < 250
     assert not runs_python(found)
@@ -72,7 +52,7 @@ def test_dropping_keeps_clean_rows_whole(spark, case):
     docs = documents(spark, rows)
     kept = drop_contaminated(docs, benchmark(spark, items))
     assert kept.columns == docs.columns
-    clean = [(doc_id, text) for doc_id, text in rows if not brute_force(text, items)[-1]]
+    clean = [(doc_id, text) for doc_id, text in rows if not contamination(text, items)[-1]]
     assert bag(kept, "doc_id", "text") == Counter(clean)
 
 

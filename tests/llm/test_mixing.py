@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftledger.llm.mixing import mix_sources, plan_mix
+from tests.llm.brute_force import reshared_targets
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
 
@@ -16,20 +17,6 @@ def rows():
     return rows + [(*row, "b") for row in odd_rows(rng)] + [(7, "same row", "c")] * 9000
 
 
-def reshared_targets(sizes):
-    order = sorted(sizes, key=lambda source: (source is None, source or ""))
-    weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(order)}
-    capped = {}
-    while True:
-        free = {source: weight for source, weight in weights.items() if source not in capped}
-        left = sum(sizes.values()) - sum(capped.values())
-        targets = {source: left * weight / sum(free.values()) for source, weight in free.items()}
-        over = {source: 3 * sizes[source] for source in free if targets[source] > 3 * sizes[source]}
-        if not over:
-            return targets | capped
-        capped |= over
-
-
 def test_sources_meet_their_targets_and_reruns_agree(spark, rows):
     plan = plan_mix(documents(spark, rows), (5, 2, 1))
     by_source = defaultdict(list)

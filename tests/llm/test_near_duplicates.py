@@ -1,37 +1,15 @@
 import random
 from collections import Counter
-from itertools import combinations
 
 import pyarrow as pa
 import pytest
 
 from shiftledger.llm.minhash import Resemblance
 from shiftledger.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from tests.llm.brute_force import least_id, near_copy_groups
 from tests.llm.corpus import bag, documents, edited, odd_rows, prose
 
 
-def shingles(text, size):
-    words = (text or "").encode().lower().split()
-    return {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, bool(words)))}
-
-
-def brute_force(rows, size, percent):
-    """For each row, its set and the rows of its group."""
-    sets = [shingles(text, size) for _, text in rows]
-    groups = [{i} for i in range(len(rows))]
-    for i, j in combinations(range(len(rows)), 2):
-        shared = len(sets[i] & sets[j])
-        if shared and 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared):
-            joined = groups[i] | groups[j]
-            for member in joined:
-                groups[member] = joined
-    return sets, groups
-
-
-def least_id(rows, group):
-    return min((rows[i][0] for i in group if rows[i][0] is not None), default=None)
-
-
 def numbered(words):
     return " ".join(f"w{n}" for n in words)
 
@@ -52,7 +30,7 @@ def test_groups_equal_all_pairs_compared_even_in_tiny_blocks(spark):
     rng.shuffle(texts)
     rows = [*enumerate(texts), *odd_rows(rng), (None, star)]
 
-    sets, groups = brute_force(rows, 3, 85)
+    sets, groups = near_copy_groups(rows, 3, 85)
     expected = Counter(
         (doc_id, len(own), least_id(rows, group), doc_id == least_id(rows, group))
         for (doc_id, _), own, group in zip(rows, sets, groups)
@@ -69,7 +47,7 @@ def test_dropping_keeps_one_row_of_each_group(spark):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
 
-    groups = {frozenset(group) for group in brute_force(rows, 5, 80)[1]}
+    groups = {frozenset(group) for group in near_copy_groups(rows, 5, 80)[1]}
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id") == Counter((least_id(rows, group),) for group in groups)
 

@@ -1,7 +1,6 @@
 """All names, addresses, numbers and keys in this file are made up for the tests."""
 
 import random
-import re
 from collections import Counter
 
 import numpy as np
@@ -9,36 +8,9 @@ import pytest
 
 from shiftledger.llm.label_model import estimate_reliabilities
 from shiftledger.llm.pii import find_pii, fit_span_models, mask_pii
+from tests.llm.brute_force import certain_spans
 from tests.llm.corpus import bag, documents, odd_rows, prose, runs_python
 
-
-def digits(value):
-    return [int(c) for c in value if c.isdigit()]
-
-
-def luhn(value):
-    doubled = (sum(divmod(d * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits(value))))
-    return sum(doubled) % 10 == 0
-
-
-PLAIN_RULES = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),
-    "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda value: 14 <= len(digits(value)) <= 19 and luhn(value)),
-    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
-}
-
-
-def certain_spans(text):
-    found = [
-        (match.start(), order, match.end(), kind)
-        for order, (kind, (pattern, passes)) in enumerate(PLAIN_RULES.items())
-        for match in re.finditer(pattern, text or "")
-        if passes(match[0])
-    ]
-    return tuple((start, end, kind) for start, _, end, kind in sorted(found))
-
-
 MASKED = {
     "😀 é a.b@mail.example, 10.0.0.255 ü": "😀 é [EMAIL], [IP] ü",
     "pay 4111 1111 1111 1111 or +44 20 7946 0000": "pay [CARD] or [PHONE]",

@@ -1,5 +1,4 @@
 import random
-import re
 from collections import Counter
 
 import numpy as np
@@ -8,21 +7,10 @@ import pytest
 from shiftledger.llm.prefix_free import Parsing
 from shiftledger.llm.repeated_spans import SHARD_CONTEXTS, remove_repeats
 from shiftledger.operators import skew
+from tests.llm.brute_force import without_repeats
 from tests.llm.corpus import bag, documents, edited, odd_rows, prose
 
 
-def brute_force(rows, length):
-    texts = [(text or "").encode() for _, text in rows]
-    uses = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
-    for (doc_id, _), text in zip(rows, texts):
-        removed = bytearray(len(text))
-        for i in range(len(text) - length + 1):
-            if uses[text[i : i + length]] > 1:
-                removed[i : i + length] = b"\1" * length
-        spans = tuple(run.span() for run in re.finditer(b"\1+", removed))
-        yield doc_id, len(text), spans, bytes(b for b, gone in zip(text, removed) if not gone)
-
-
 def repetitive_rows(length):
     rng = random.Random(length)
     source = prose(rng, length)
@@ -58,7 +46,7 @@ def test_removed_bytes_equal_a_brute_force_count(
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
     rows = repetitive_rows(length)
     found = remove_repeats(documents(spark, rows), length, shard_contexts)
-    assert bag(found) == Counter(brute_force(rows, length))
+    assert bag(found) == Counter(without_repeats(rows, length))
 
 
 def test_tables_with_nothing_to_parse(spark):
