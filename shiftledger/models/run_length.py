@@ -25,7 +25,7 @@ def predict_run_lengths(
 
     Plans assume that nothing stops, so running time stretches by a factor. Its median is taken per
     line and pack size, which ignores runs that were broken off or left open for days. The model
-    is the mean of those medians on a logarithmic scale, corrected for pack size and then line.
+    is the mean of those medians on a logarithmic scale, corrected for pack size, line and both.
     """
     seconds = seconds_between("start_time", "finish_time")
     runs = (
@@ -53,9 +53,9 @@ def predict_run_lengths(
         rows.withColumn("stretch", F.lit(overall))
         for rows in (learned, runs.where(F.col("start_time") >= moment(learn_until)))
     )
-    for factor in ("pack_size", "line"):
+    for factor in (["pack_size"], ["line"], ["line", "pack_size"]):
         offset = shrunk(_mean_per_run(F.expr("observed - stretch")), F.sum("runs"), _RUNS_TO_TRUST)
-        offsets = lookup_table(learned, [factor], offset.alias("offset"))
+        offsets = lookup_table(learned, factor, offset.alias("offset"))
         learned, coming = (_corrected(rows, offsets, factor) for rows in (learned, coming))
 
     stretched = F.col("running_minutes") * from_log_ratio(F.col("stretch"))
@@ -75,6 +75,6 @@ def _mean_per_run(value: Column) -> Column:
     return F.sum(value.cast("decimal(12,6)") * F.col("runs")).cast("double") / F.sum("runs")
 
 
-def _corrected(runs: DataFrame, offsets: DataFrame, factor: str) -> DataFrame:
+def _corrected(runs: DataFrame, offsets: DataFrame, factor: list[str]) -> DataFrame:
     joined = runs.join(offsets, factor, "left")
     return joined.withColumn("stretch", F.col("stretch") + or_zero("offset")).drop("offset")

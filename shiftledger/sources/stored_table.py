@@ -103,12 +103,12 @@ class StoredTable:
         self._commit(rows, keep=lambda partition: False)
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as read back. Adding none leaves the table as it is.
+        """Add rows, and return them as read back. Adding no row and no column changes nothing.
 
         A partition that appends have spread over many folders is gathered into one again.
         """
         rows = cut_lineage(rows)
-        if self.exists() and rows.isEmpty():
+        if self.exists() and set(rows.columns) <= set(self.read(()).columns) and rows.isEmpty():
             return self.read(())
         added = self._read_folders(self._commit(rows, keep=lambda partition: True))
         folders = Counter(map(_partition_of, self._known.folders))
