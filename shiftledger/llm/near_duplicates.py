@@ -87,7 +87,8 @@ def _with_leaders(docs: DataFrame, resemblance: Resemblance, block: int) -> Data
         .agg(first.alias("first"), first["node"].alias("node")),
         "shingle-sets",
     )
-    nodes = signed.join(sets, "node", "left_semi")
+    surplus = work_table(signed.join(sets, "node", "left_anti").select("node"), "exact-copies")
+    nodes = signed.join(broadcast_if_small(surplus), "node", "left_anti")
     grouped = sets.join(_components(docs, nodes, resemblance, block), "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
