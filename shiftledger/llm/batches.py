@@ -53,3 +53,26 @@ def runs_of(places: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndar
     begins[1:-1] = (np.diff(places) != 1) | (np.diff(owners) != 0)
     edges = np.flatnonzero(begins)
     return edges[:-1], edges[1:] - 1
+
+
+def byte_runs(
+    data: np.ndarray, bounds: np.ndarray, classes: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Cut :func:`joined_bytes` into runs of one class: their strings, starts and ends.
+
+    ``classes`` has an entry for each byte value. Class 0 is dropped; a negative one stands alone.
+    """
+    kind = classes[data]
+    kept, continues = kind != 0, np.zeros(len(data) + 1, bool)
+    continues[1:-1] = (kind[1:] == kind[:-1]) & (kind[1:] > 0)
+    continues[bounds] = False
+    start = np.flatnonzero(kept & ~continues[:-1]).astype(np.int32)
+    end = np.flatnonzero(kept & ~continues[1:]).astype(np.int32) + 1
+    buffers = map(pa.py_buffer, (bounds_of(end - start), data[kept]))
+    return pa.LargeStringArray.from_buffers(len(start), *buffers), start, end
+
+
+def owners_of(starts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The number of the text in which each of some sorted offsets lies."""
+    texts = np.arange(len(bounds) - 1, dtype=np.int32)
+    return np.repeat(texts, np.diff(np.searchsorted(starts, bounds)))

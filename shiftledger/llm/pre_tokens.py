@@ -1,10 +1,15 @@
 """The two halves of a ``tokenizers`` definition: text to pre-tokens, and pre-token to pieces."""
 
 import json
+import re
+import string
 
-import regex
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from shiftledger.llm.batches import byte_runs, joined_bytes, owners_of
+
 # The normaliser and splitter of tokenizers that lower the case and drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_NORMALIZERS = [
@@ -16,8 +21,15 @@ _WORD_SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
 ]
 
-# Anything but Latin, Cyrillic and common punctuation, on which all Unicode versions agree.
-UNUSUAL_CHARACTER = r"[^\t\n\r\x20-\x7e\xa1-ɏЀ-џ‐-‧€]"
+# Words of printable ASCII and of Latin or Cyrillic letters can be cut by their bytes alone. The
+# apostrophe and the dotted capital I need the full rules, as does every other character.
+UNUSUAL_CHARACTER = re.compile(r"[^\t\n\r -&(-~À-ÖØ-öø-įı-ɏЀ-џ]")
+
+_SPACE, _DIGIT, _LETTER, _SYMBOL = 0, -1, 1, 2
+_BYTE_CLASSES = np.full(256, _SYMBOL, np.int8)
+_BYTE_CLASSES[list(string.whitespace.encode())] = _SPACE
+_BYTE_CLASSES[list(string.digits.encode())] = _DIGIT
+_BYTE_CLASSES[[*string.ascii_letters.encode(), *range(128, 256)]] = _LETTER
 
 
 def _steps(definition: dict) -> tuple[list[dict], list[dict]]:
@@ -49,7 +61,7 @@ class Splitter:
         if any(token[option] for token in added for option in options):
             raise ValueError("only added tokens that match literally are supported")
         longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
-        self._added = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
+        self._added = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
 
         normalizer, (cutting, _) = definition["normalizer"], _steps(definition)
         self._library = _tokenizer(
@@ -57,26 +69,25 @@ class Splitter:
         )
         normalizing = (normalizer or {}).get("normalizers")
         self._by_words = (normalizing, cutting) == (_WORD_NORMALIZERS, _WORD_SPLITTERS)
-        self._word, self._unusual = regex.compile(_WORD_PATTERN), regex.compile(UNUSUAL_CHARACTER)
-
-    def split(self, text: str) -> tuple[list[str], int]:
-        """A text's pre-tokens, in any order, and the number of added tokens between them."""
-        first, *others = self._added.split(text)
-        pre_tokens = self._cut(first)
-        for part in others:
-            pre_tokens += self._cut(part)
-        return pre_tokens, len(others)
-
-    def _cut(self, text: str) -> list[str]:
-        """The library tracks every character's offset, so it is asked only where it has to be."""
-        if not self._by_words:
-            return self._cut_by_library(text)
-        if not self._unusual.search(text):
-            return self._word.findall(text.lower())
-        usual, unusual = [], []
-        for word in text.split(" "):
-            (unusual if self._unusual.search(word) else usual).append(word)
-        return self._word.findall(" ".join(usual).lower()) + self._cut_by_library(" ".join(unusual))
+
+    def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+        """All pre-tokens, in any order; the text of each; and each text's count of added tokens."""
+        usual, asked, asked_owners, added = [], [], [], []
+        for owner, text in enumerate(texts.to_pylist()):
+            parts = self._added.split(text)
+            added.append(len(parts) - 1)
+            # The library tracks every character's offset, so it is asked only where it has to be.
+            plain, *parts = _set_apart(" ".join(parts)) if self._by_words else ("", *parts)
+            usual.append(plain.lower())
+            for part in filter(None, parts):
+                asked += self._cut_by_library(part)
+            asked_owners += [owner] * (len(asked) - len(asked_owners))
+
+        data, bounds = joined_bytes(pa.array(usual, pa.large_string()))
+        cut, starts, _ = byte_runs(data, bounds, _BYTE_CLASSES)
+        pre_tokens = pa.concat_arrays([cut, pa.array(asked, pa.large_string())])
+        owners = np.append(owners_of(starts, bounds), np.array(asked_owners, np.int64))
+        return pre_tokens.dictionary_encode(), owners, np.array(added, np.int64)
 
     def _cut_by_library(self, text: str) -> list[str]:
         if self._library.normalizer is not None:
@@ -84,6 +95,16 @@ class Splitter:
         return [piece for piece, _ in self._library.pre_tokenizer.pre_tokenize_str(text)]
 
 
+def _set_apart(text: str) -> tuple[str, str]:
+    """A text's words without an unusual character, and those with one."""
+    if not UNUSUAL_CHARACTER.search(text):
+        return text, ""
+    usual, unusual = [], []
+    for word in text.split(" "):
+        (unusual if UNUSUAL_CHARACTER.search(word) else usual).append(word)
+    return " ".join(usual), " ".join(unusual)
+
+
 def piece_tokenizer(definition: dict) -> Tokenizer:
     """A tokenizer that takes one pre-token of ``Splitter`` and gives its pieces."""
     _, respelling = _steps(definition)

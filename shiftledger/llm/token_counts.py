@@ -7,18 +7,19 @@ would be hot keys, are broadcast, and the long tail is joined by shuffle.
 """
 
 import json
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import repeat
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.numeric import whole_div
-from shiftledger.llm.batches import small_batches
+from shiftledger.llm.batches import bounds_of, small_batches
 from shiftledger.llm.pre_tokens import Splitter, piece_tokenizer
 from shiftledger.llm.tables import KEY, document_key, release_shuffles, whole_text
 from shiftledger.sources.workspace import work_table
@@ -27,10 +28,8 @@ from shiftledger.sources.workspace import work_table
 FREQUENT_PRE_TOKENS = 500_000
 _FREQUENT_BYTES = 32
 
-# A task hands on its tally of pre-tokens when it has grown to this many.
-_TALLY_ENTRIES = 500_000
-
-_RARE = pa.list_(pa.struct([("pre_token", pa.string()), ("frequency", pa.int64())]))
+# A task adds up the tallies of its batches when they have grown to this many entries.
+_TALLY_ENTRIES = 1_000_000
 
 
 def count_tokens(
@@ -84,18 +83,20 @@ def count_tokens(
 
 
 def _tally(splitter: Splitter, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def as_batch() -> pa.RecordBatch:
-        return pa.record_batch({"pre_token": list(uses), "uses": list(uses.values())})
+    def added_up() -> list[pa.RecordBatch]:
+        totals = pa.concat_tables(tallies).group_by("pre_token").aggregate([("uses", "sum")])
+        return totals.rename_columns(["pre_token", "uses"]).to_batches()
 
-    uses: Counter[str] = Counter()
+    tallies: list[pa.Table] = []
     for batch in small_batches(batches):
-        for text in batch["text"].to_pylist():
-            uses.update(splitter.split(text)[0])
-        if len(uses) > _TALLY_ENTRIES:
-            yield as_batch()
-            uses.clear()
-    if uses:
-        yield as_batch()
+        pre_tokens, _, _ = splitter.split(batch["text"])
+        uses = np.bincount(pre_tokens.indices.to_numpy())
+        tallies.append(pa.table({"pre_token": pre_tokens.dictionary.cast("string"), "uses": uses}))
+        if sum(map(len, tallies)) > _TALLY_ENTRIES:
+            yield from added_up()
+            tallies.clear()
+    if tallies:
+        yield from added_up()
 
 
 def _count_pieces(
@@ -128,19 +129,24 @@ def _sum_frequent(
 ) -> Iterator[pa.RecordBatch]:
     """Per document, the ``tokens`` of its frequent pre-tokens and the frequencies of the rest."""
     for batch in small_batches(batches):
-        pieces, tokens, rare = known.value, [], []
-        for text in batch["text"].to_pylist():
-            pre_tokens, total = splitter.split(text)
-            rare.append([])
-            for pre_token, frequency in Counter(pre_tokens).items():
-                if (count := pieces.get(pre_token)) is None:
-                    rare[-1].append((pre_token, frequency))
-                else:
-                    total += frequency * count
-            tokens.append(total)
+        pre_tokens, owners, added = splitter.split(batch["text"])
+        distinct = pre_tokens.dictionary.cast("string")
+        entries, frequency = np.unique(
+            owners << 32 | pre_tokens.indices.to_numpy(), return_counts=True
+        )
+        owners, entries = np.divmod(entries, 2**32)
+        found = map(known.value.get, distinct.to_pylist(), repeat(-1))
+        pieces = np.fromiter(found, np.int64)[entries]
+
+        is_rare = pieces < 0
+        tokens = np.bincount(owners, frequency * pieces * ~is_rare, len(batch)).astype(np.int64)
+        rare_counts = np.bincount(owners[is_rare], minlength=len(batch))
+        rare = pa.StructArray.from_arrays(
+            [distinct.take(entries[is_rare]), frequency[is_rare]], ["pre_token", "frequency"]
+        )
         yield (
             batch.drop_columns("text")
-            .append_column("tokens", pa.array(tokens, pa.int64()))
-            .append_column("entries", pa.array(map(len, rare), pa.int64()))
-            .append_column("rare", pa.array(rare, _RARE))
+            .append_column("tokens", pa.array(tokens + added))
+            .append_column("entries", pa.array(rare_counts))
+            .append_column("rare", pa.ListArray.from_arrays(bounds_of(rare_counts), rare))
         )

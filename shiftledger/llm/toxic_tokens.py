@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shiftledger.llm.batches import bounds_of, joined_bytes
+from shiftledger.llm.batches import byte_runs, joined_bytes, owners_of
 
 # Besides the whole word, its first so many letters are features, which ties inflections together.
 _PREFIXES = (3, 4, 5, 6, 8)
@@ -43,21 +43,13 @@ def tokenize(texts: pa.Array) -> Tokens:
     """Cut texts, none of them null, into tokens."""
     spaced = pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pM\pN]", " ")
     data, bounds = joined_bytes(spaced)
-    in_word = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])[data]
-    continues = np.zeros(len(data) + 1, bool)
-    continues[1:-1] = in_word[1:] & in_word[:-1]
-    continues[bounds] = False
-    start = np.flatnonzero(in_word & ~continues[:-1]).astype(np.int32)
-    end = np.flatnonzero(in_word & ~continues[1:]).astype(np.int32) + 1
-
-    spelled = pa.LargeStringArray.from_buffers(
-        len(start), pa.py_buffer(bounds_of(end - start)), pa.py_buffer(data[in_word])
-    ).dictionary_encode()
+    in_word = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)], np.int8)
+    spelled, start, end = byte_runs(data, bounds, in_word)
+    spelled = spelled.dictionary_encode()
     lowered = pc.utf8_lower(spelled.dictionary).dictionary_encode()
     word = lowered.indices.to_numpy()[spelled.indices.to_numpy()]
 
-    per_text = np.diff(np.searchsorted(start, bounds))
-    owner = np.repeat(np.arange(len(texts), dtype=np.int32), per_text)
+    owner = owners_of(start, bounds)
     points = np.zeros(len(data) + 1, np.int32)
     np.cumsum((data & 0xC0) != 0x80, out=points[1:], dtype=np.int32)
     origin = points[bounds[:-1]][owner]
