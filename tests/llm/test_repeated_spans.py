@@ -6,7 +6,6 @@ import pytest
 
 from shiftledger.llm.prefix_free import Parsing
 from shiftledger.llm.repeated_spans import SHARD_CONTEXTS, remove_repeats
-from shiftledger.operators import skew
 from tests.llm.brute_force import without_repeats
 from tests.llm.corpus import bag, documents, edited, odd_rows, prose
 
@@ -36,13 +35,9 @@ def repetitive_rows(length):
 
 
 @pytest.mark.parametrize(
-    "length, shard_contexts, broadcast_rows",
-    [(400, SHARD_CONTEXTS, skew.BROADCAST_ROWS), (400, 3, 0), (21, SHARD_CONTEXTS, 0)],
+    "length, shard_contexts", [(400, SHARD_CONTEXTS), (400, 3), (21, SHARD_CONTEXTS)]
 )
-def test_removed_bytes_equal_a_brute_force_count(
-    spark, monkeypatch, settings, length, shard_contexts, broadcast_rows
-):
-    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+def test_removed_bytes_equal_a_brute_force_count(spark, settings, length, shard_contexts):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
     rows = repetitive_rows(length)
     found = remove_repeats(documents(spark, rows), length, shard_contexts)
