@@ -50,12 +50,11 @@ def tokenize(texts: pa.Array) -> Tokens:
     word = lowered.indices.to_numpy()[spelled.indices.to_numpy()]
 
     owner = owners_of(start, bounds)
-    points = np.zeros(len(data) + 1, np.int32)
-    np.cumsum((data & 0xC0) != 0x80, out=points[1:], dtype=np.int32)
-    origin = points[bounds[:-1]][owner]
-    return Tokens(
-        lowered.dictionary, word, owner, points[start] - origin, points[end] - origin, len(texts)
-    )
+    continuing = np.flatnonzero((data & 0xC0) == 0x80).astype(np.int32)
+    origin = (bounds - np.searchsorted(continuing, bounds)).astype(np.int32)[owner]
+    for offsets in (start, end):
+        offsets -= np.searchsorted(continuing, offsets).astype(np.int32) + origin
+    return Tokens(lowered.dictionary, word, owner, start, end, len(texts))
 
 
 def label_tokens(

@@ -85,11 +85,14 @@ def fit_toxicity_model(
     """
     texts, toxic, clean_weight = _sample(docs, labels, sample_documents, sample_bytes)
     tokens = tokenize(texts)
+    pa.default_memory_pool().release_unused()
     tagger = _fit_tagger(tokens, toxic, clean_weight)
+    del tokens
+    pa.default_memory_pool().release_unused()
 
     # One imagined clean document without words keeps an unlabelled corpus from being rejected.
-    summaries = _summaries(tokens, _chances_by_slices(tagger, texts))
-    summaries = np.vstack([summaries, np.eye(1, summaries.shape[1])])
+    parts = [*(texts[rows] for rows in text_slices(texts)), pa.array([""])]
+    summaries = np.vstack([_summaries(part, tagger.chances(part)) for part in map(tokenize, parts)])
     counts = np.append(np.where(toxic, 1.0, clean_weight), 0.5)
     weights = logistic_regression(summaries, np.append(toxic, 0.0), counts, penalty=0.1)
     return ToxicityModel(tagger, weights)
@@ -117,11 +120,6 @@ def _judgement(model: ToxicityModel) -> Column:
     return judge(whole_text())
 
 
-def _chances_by_slices(tagger: SpanTagger, texts: pa.Array) -> np.ndarray:
-    parts = (tagger.chances(tokenize(texts[rows])) for rows in text_slices(texts))
-    return np.concatenate([np.zeros(0), *parts])
-
-
 def _summaries(tokens: Tokens, chances: np.ndarray) -> np.ndarray:
     """Per text: 1, its two greatest chances, and its expected toxic tokens per hundred, damped.
 
