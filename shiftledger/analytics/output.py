@@ -16,7 +16,14 @@ from shiftledger.operators.ordered import (
     with_hour_blocks,
     with_previous,
 )
-from shiftledger.operators.runs import bottles_per_hour, clip_runs, is_off, run_hours, with_plan
+from shiftledger.operators.runs import (
+    clip_runs,
+    is_off,
+    job_starts,
+    planned_bottles,
+    run_hours,
+    with_plan,
+)
 from shiftledger.operators.skew import crowded_keys
 from shiftledger.operators.snapshots import snapshot_hours
 from shiftledger.operators.warehouse import label_stamps, placed_prints, with_warehouse
@@ -51,13 +58,10 @@ def job_warehouse_output(
     )
 
     # The planned quantity travels with the job, so that labels are not shuffled again to meet it.
-    planned = (bottles_per_hour() * F.col("duration")).alias("planned_bottles")
     starts = (
-        job_runs.where(~is_off())
-        .groupBy("line", F.col("start_time").alias("at"))
-        .agg(F.max("job").alias("job"))
+        job_starts(job_runs.where(~is_off()))
         .join(job_plan, "job", "left")
-        .withColumn("value", F.struct("job", planned))
+        .withColumn("value", F.struct("job", planned_bottles()))
     )
 
     # Crowded lines need further shuffles, which the others are spared by going their own way.

@@ -16,14 +16,16 @@ from shiftledger.session import build_session
 from shiftledger.sources.plant_store import PlantStore
 from shiftledger.sources.plant_tables import PlantTables
 
+_BREAK_LIST = {"nargs": "*", "type": Break.parse, "metavar": "HH:MM+MINUTES"}
 _OPTION_KINDS = {
     str: {},
+    bool: {"action": "store_true"},
     int: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
     Sequence[str]: {"nargs": "+"},
-    Sequence[Break]: {"nargs": "*", "type": Break.parse, "metavar": "HH:MM+MINUTES"},
+    Sequence[Break]: _BREAK_LIST,
 }
 
 
@@ -34,12 +36,14 @@ def _add_command(commands, name: str, query: Callable[..., DataFrame]) -> None:
     command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
     command.add_argument("--order-by", nargs="+", metavar="COLUMN", help="sort the result")
 
-    _, source, *parameters = inspect.signature(query).parameters.values()
+    signature = inspect.signature(query).parameters
+    _, source, *parameters = signature.values()
     if source.name == "source":
         command.add_argument("--store", metavar="FOLDER", help="read tables from this store first")
-        command.add_argument(
-            "--breaks", default=BREAKS, help="the day's breaks", **_OPTION_KINDS[Sequence[Break]]
-        )
+        if "breaks" not in signature:
+            command.add_argument(
+                "--breaks", dest="calendar", help="the day's breaks", default=BREAKS, **_BREAK_LIST
+            )
     for parameter in parameters:
         kind = parameter.annotation
         kind = get_args(kind)[0] if isinstance(kind, UnionType) else kind
@@ -48,9 +52,8 @@ def _add_command(commands, name: str, query: Callable[..., DataFrame]) -> None:
             f"--{parameter.name.replace('_', '-')}",
             default=parameter.default,
             required=is_now,
-            choices=list(RULES) if parameter.name == "rule" else None,
             help="the plant's time now" if is_now else "default: %(default)s",
-            **_OPTION_KINDS[kind],
+            **({"choices": list(RULES)} if parameter.name == "rule" else _OPTION_KINDS[kind]),
         )
 
 
@@ -65,7 +68,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session()
     if "store" in options:
-        source = PlantTables.from_parquet(spark, source).with_breaks(options.pop("breaks"))
+        calendar = options.pop("calendar", BREAKS)
+        source = PlantTables.from_parquet(spark, source).with_breaks(calendar)
         if store := options.pop("store"):
             source = PlantStore(spark, store).over(source)
     result = QUERIES[name](spark, source, **options)

@@ -69,13 +69,16 @@ BREAKS = (
 
 
 def break_calendar(breaks: Iterable[Break]) -> tuple[Break, ...]:
-    """Breaks in time order. Each must lie within its shift, and none may overlap another."""
-    calendar = tuple(sorted(breaks))
+    """Breaks as listed. Each must lie within its shift, and none may overlap another.
+
+    The order matters: of several breaks that a setup meets, the report counts the first listed.
+    """
+    calendar = tuple(breaks)
     for pause in calendar:
         opens = (pause.shift - 1) * SHIFT_SECONDS
         if not opens <= pause.start < pause.end <= opens + SHIFT_SECONDS:
             raise ValueError(f"{pause} does not lie within its shift")
-    if any(earlier.end > later.start for earlier, later in pairwise(calendar)):
+    if any(earlier.end > later.start for earlier, later in pairwise(sorted(calendar))):
         raise ValueError("breaks may not overlap")
     return calendar
 
@@ -109,7 +112,7 @@ def shift_end(shift_date: Column | str, shift: Column | str) -> Column:
 
 
 def shift_breaks(shift: Column, breaks: Sequence[Break]) -> list[tuple[Column, Column]]:
-    """Each break of a shift in order, as its start in seconds from midnight and its minutes.
+    """Each break of a shift as listed, as its start in seconds from midnight and its minutes.
 
     Both are null where a shift has fewer breaks than another.
     """
@@ -186,6 +189,7 @@ def to_work_clock(clock: Column, breaks: Sequence[Break]) -> Column:
 
 def from_work_clock(work: Column, breaks: Sequence[Break]) -> Column:
     """The clock second in which a second of the work clock passes."""
+    breaks = sorted(breaks)
     second = work % _work_per_day(breaks)
     paused_before = accumulate((pause.seconds for pause in breaks), initial=0)
     paused = sum(

@@ -1,13 +1,13 @@
 """Loading the five source tables into the store, with every row accounted for."""
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftledger.jobs.parallel import side_by_side
 from shiftledger.operators.timelog import names_line, names_shift
+from shiftledger.operators.warehouse import why_unplaced
 from shiftledger.sources.plant_store import PlantStore
 from shiftledger.sources.plant_tables import PlantTables
 from shiftledger.sources.schemas import DATA_DATE, DATED_BY
@@ -18,7 +18,7 @@ SOURCE_TABLES = ("line_hours", "job_runs", "job_plan", "print_log", "time_log")
 def _refusals() -> dict[str, Column]:
     """For the tables that can hold rows no report could place: why not, or null for a good row."""
     return {
-        "print_log": F.when(F.isnull("line"), "no_line").when(F.isnull("man_t_stamp"), "no_time"),
+        "print_log": why_unplaced(),
         "time_log": (
             F.when(~names_line().eqNullSafe(True), "no_line")
             .when(F.isnull("transdate"), "no_time")
@@ -45,14 +45,11 @@ def load_tables(source: PlantTables, store: PlantStore) -> DataFrame:
             rows = rows.where(refusals[name].isNull())
         writes.append((name, store.table(name), rows))
 
-    @inheritable_thread_target(store.spark)
     def write_and_count(name, table, rows) -> DataFrame:
         table.overwrite(rows)
         return _row_counts(name, table.read())
 
-    with ThreadPoolExecutor(len(writes)) as pool:
-        counts = [pool.submit(write_and_count, *write) for write in writes]
-    return reduce(DataFrame.unionByName, (count.result() for count in counts))
+    return reduce(DataFrame.unionByName, side_by_side(store.spark, write_and_count, writes))
 
 
 def _row_counts(name: str, written: DataFrame) -> DataFrame:

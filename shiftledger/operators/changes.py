@@ -12,6 +12,7 @@ from shiftledger.operators.skew import lookup_table
 from shiftledger.sources.schemas import RUN_KEY, SCHEMAS
 
 RUN_COLUMNS = list(SCHEMAS["job_runs"])
+RUN_VALUES = [name for name in RUN_COLUMNS if name not in RUN_KEY]
 VERSION_COLUMNS = [*RUN_COLUMNS, "last_change_id", "is_deleted"]
 
 

@@ -6,7 +6,7 @@ on the same key, so the joins between them need no shuffle of their own and cann
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.allocation import REPORT_RULE, Rule
@@ -97,3 +97,9 @@ def hourly_performance(tables: PlantTables, as_of: datetime, rule: Rule = REPORT
         "warehouse",
         "is_24_7",
     )
+
+
+def number_hours(hours: DataFrame) -> DataFrame:
+    """Add ``row_no``, which counts each line's hours from 1. The calendar bounds that window."""
+    row_no = F.row_number().over(Window.partitionBy("line").orderBy("hour_end"))
+    return hours.select("line", row_no.cast("long").alias("row_no"), *hours.drop("line").columns)

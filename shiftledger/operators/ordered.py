@@ -61,6 +61,34 @@ def running_sums(
     )
 
 
+def with_extremes(
+    rows: DataFrame, group: Sequence[str], order: str, greatest_so_far: str, least_ahead: str
+) -> DataFrame:
+    """Replace one column by its greatest value up to each row, and one by its least after it.
+
+    No two rows of a group may tie in ``order``.
+    """
+    keys = [*group, "block"]
+
+    blocks = Window.partitionBy(*group)
+    extremes = F.max(greatest_so_far).alias("_greatest"), F.min(least_ahead).alias("_least")
+    carried = _block_summaries(rows, group, *extremes).select(
+        *keys,
+        F.max("_greatest").over(before(blocks.orderBy("block"))).alias("_greatest"),
+        F.min("_least").over(before(blocks.orderBy(F.desc("block")))).alias("_least"),
+    )
+
+    within = Window.partitionBy(*keys)
+    return (
+        rows.withColumn(greatest_so_far, F.max(greatest_so_far).over(so_far(within.orderBy(order))))
+        .withColumn(least_ahead, F.min(least_ahead).over(before(within.orderBy(F.desc(order)))))
+        .join(carried, keys, "left")
+        .withColumn(greatest_so_far, F.greatest(greatest_so_far, "_greatest"))
+        .withColumn(least_ahead, F.least(least_ahead, "_least"))
+        .drop("_greatest", "_least")
+    )
+
+
 def with_previous(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:

@@ -56,6 +56,11 @@ def scheduled_rate() -> Column:
     return (bottles_per_hour() / 60).alias("scheduled_rate")
 
 
+def planned_bottles() -> Column:
+    """The bottles that a job's plan asks for; null if any part of it is missing."""
+    return (bottles_per_hour() * F.col("duration")).alias("planned_bottles")
+
+
 def with_plan(rows: DataFrame, job_plan: DataFrame, how: str = "left") -> DataFrame:
     """Add the plan of each row's ``job``, and ``planned``: whether there is one.
 
@@ -83,6 +88,11 @@ def distinct_runs(job_runs: DataFrame) -> DataFrame:
     )
 
 
+def job_starts(job_runs: DataFrame) -> DataFrame:
+    """Each moment ``at`` which a line starts a ``job``; of several at once, the greatest."""
+    return job_runs.groupBy("line", F.col("start_time").alias("at")).agg(F.max("job").alias("job"))
+
+
 def match_until() -> Column:
     """A run's finish or, while it is open, the latest moment that it is taken to reach."""
     return F.coalesce("finish_time", add_seconds("start_time", OPEN_RUN_HOURS * HOUR))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftledger.functions.clock import add_seconds, midnight
 from shiftledger.functions.shifts import SHIFTS
 from shiftledger.functions.text import cited_events, link_events, time_label
 from shiftledger.operators.ordered import with_row_numbers
@@ -38,6 +39,11 @@ def logged_minutes() -> Column:
     return F.round(F.col("hours") * 60).try_cast("long")
 
 
+def logged_moment(seconds: str) -> Column:
+    """The timestamp of a raw log row's ``starttime`` or ``endtime``, counted from its date."""
+    return add_seconds(midnight("transdate"), F.col(seconds))
+
+
 def combined_comments() -> Column:
     """The comment fields of a raw log row as one text, which is never null."""
     return F.concat_ws("", *COMMENT_FIELDS)

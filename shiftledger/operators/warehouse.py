@@ -12,6 +12,11 @@ def placed_prints(print_log: DataFrame) -> DataFrame:
     return print_log.where(F.isnotnull("line") & F.isnotnull("man_t_stamp"))
 
 
+def why_unplaced() -> Column:
+    """What keeps a label out of :func:`placed_prints`; null if nothing does."""
+    return F.when(F.isnull("line"), "no_line").when(F.isnull("man_t_stamp"), "no_time")
+
+
 def label_stamps(print_log: DataFrame, crowded: Column) -> DataFrame:
     """The ``line`` and moment ``at`` of each label.
 

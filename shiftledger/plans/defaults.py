@@ -1,6 +1,8 @@
 """Parameters that the ready-made queries use unless they are given others."""
 
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
+
+from shiftledger.functions.shifts import BREAKS, Break
 
 # The close of the reporting period, which is "now" for runs that are still open.
 AS_OF = datetime(2024, 1, 31)
@@ -10,3 +12,11 @@ LEARN_UNTIL = AS_OF - timedelta(weeks=1)
 
 # The lines of the first plant, shown side by side in the off-time overview.
 OFF_TIME_LINES = ("1", "2", "8", "9")
+
+# The calendar of reports on demand: the usual breaks, and after them a third one for each shift.
+ON_DEMAND_BREAKS = (
+    *BREAKS,
+    Break(1, time(2, 15), 15),
+    Break(2, time(14, 30), 15),
+    Break(3, time(18, 15), 15),
+)

@@ -6,8 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.functions.allocation import RULES
+from shiftledger.functions.shifts import Break
 from shiftledger.operators import hourly, offtime, snapshots, warehouse
-from shiftledger.plans.defaults import AS_OF, OFF_TIME_LINES
+from shiftledger.plans.defaults import AS_OF, OFF_TIME_LINES, ON_DEMAND_BREAKS
 from shiftledger.sources.plant_tables import Source, open_tables
 from shiftledger.sources.schemas import SHIFT_KEY
 from shiftledger.sources.selection import Selection
@@ -27,6 +28,23 @@ def hourly_performance(
     return hourly.hourly_performance(tables, as_of, RULES[rule])
 
 
+def hourly_report_on_demand(
+    spark: SparkSession,
+    source: Source,
+    line: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    as_of: datetime = AS_OF,
+    breaks: Sequence[Break] = ON_DEMAND_BREAKS,
+    in_time_order: bool = False,
+) -> DataFrame:
+    """The full hourly report with numbered rows, for the caller's line, range and breaks."""
+    selection = Selection(start, end, lines=None if line is None else [line])
+    tables = open_tables(spark, source).with_breaks(breaks).narrowed(selection)
+    report = hourly.number_hours(hourly.hourly_performance(tables, as_of))
+    return report.orderBy("line", "row_no") if in_time_order else report
+
+
 def selected_line_performance(
     spark: SparkSession,
     source: Source,

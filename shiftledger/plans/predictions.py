@@ -8,6 +8,7 @@ from shiftledger.models import output_regression, shift_forecast, speed_effects,
 from shiftledger.models.fault_risk import fault_risk
 from shiftledger.models.issue_category import MIN_ACTIVITY_SHARE, suggest_activities
 from shiftledger.models.issue_themes import MIN_ENTRIES, issue_themes
+from shiftledger.models.missing_counts import estimate_missing_hours
 from shiftledger.models.run_length import predict_run_lengths
 from shiftledger.operators.hourly import hourly_schedule, planned_hours
 from shiftledger.plans.defaults import AS_OF, LEARN_UNTIL
@@ -53,6 +54,16 @@ def fault_risk_next_hour(
     return fault_risk(open_tables(spark, source).line_hours, learn_until)
 
 
+def missing_hour_estimates(
+    spark: SparkSession,
+    source: Source,
+    as_of: datetime = AS_OF,
+    learn_until: datetime = LEARN_UNTIL,
+) -> DataFrame:
+    """The bottles likely filled in hours without a snapshot, and a trial on hours that have one."""
+    return estimate_missing_hours(open_tables(spark, source), as_of, learn_until)
+
+
 def run_length_model(
     spark: SparkSession, source: Source, learn_until: datetime = LEARN_UNTIL
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftledger.analytics import changeovers, job_mix, output, timeline
+from shiftledger.analytics import changeovers, holds, job_mix, orders, output, timeline
 from shiftledger.functions.allocation import OVERLAP_RULE, REPORT_RULE, Rule
 from shiftledger.operators import runs
 from shiftledger.plans.defaults import AS_OF
@@ -91,6 +91,22 @@ def job_filler_output(spark: SparkSession, source: Source, as_of: datetime = AS_
     return output.job_filler_output(tables.line_hours, tables.job_runs, tables.job_plan, as_of)
 
 
+def production_order_report(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Each order's planned, filled and labelled bottles and its logged issues, over all lines."""
+    return orders.order_report(open_tables(spark, source), as_of)
+
+
+def quality_hold_trace(
+    spark: SparkSession, source: Source, lead_minutes: int = holds.LEAD_MINUTES
+) -> DataFrame:
+    """The labels made during or just before a logged quality hold, with their job."""
+    tables = open_tables(spark, source)
+    logged = holds.quality_holds(tables.time_log, lead_minutes)
+    return holds.held_labels(logged, tables.print_log, tables.job_runs)
+
+
 def distinct_jobs_approx(spark: SparkSession, source: Source) -> DataFrame:
     """About how many different jobs were started per plant and week, and at the levels above."""
     tables = open_tables(spark, source)

@@ -2,7 +2,8 @@
 
 The files use range joins, whole-history windows and recursion, with no thought for scale. That
 makes them a readable specification, and an independent check on the Spark plans. A file may read
-other files' results as tables, and names those in a first line of the form ``-- uses: a, b``.
+other files' results as tables, and names those in a first line of the form ``-- uses: a, b``. With
+``a as b``, the result ``a`` stands in for the table or result ``b`` in all that is named after it.
 """
 
 from functools import cache
@@ -22,13 +23,13 @@ def statement(name: str) -> str:
     """One self-contained statement for a result, over views named after the input tables."""
     parts: dict[str, str] = {}
 
-    def include(part: str) -> None:
+    def include(part: str, alias: str | None = None) -> None:
         text = files(__name__).joinpath(f"{part}.sql").read_text(encoding="utf-8")
         if text.startswith(_USES):
             header, text = text.split("\n", 1)
             for used in header.removeprefix(_USES).split(", "):
-                include(used)
-        parts.setdefault(part, text)
+                include(*used.split(" as "))
+        parts.setdefault(alias or part, text)
 
     include(name)
     tables = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())

@@ -1,4 +1,4 @@
-SELECT *
+SELECT *, NULL::TIME AS break3, NULL::INTEGER AS break3_minutes
 FROM (VALUES
     (1, TIME '03:30:00', 20, TIME '06:00:00', 10),
     (2, TIME '10:00:00', 10, TIME '12:30:00', 20),

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftledger.jobs import load, merge, repair, restate
+from shiftledger.jobs import books, history, load, merge, repair, restate
 from shiftledger.operators import restatement
 from shiftledger.plans.defaults import AS_OF
 from shiftledger.sources.plant_store import PlantStore
@@ -44,6 +44,12 @@ def merge_job_run_changes(
     return merge.merge_run_changes(open_tables(spark, source), _store(spark, output))
 
 
+def job_run_history(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Keep every version of every run as changes are delivered, late older ones included."""
+    folder = output or new_folder(spark, "history")
+    return history.record_run_changes(open_tables(spark, source), folder)
+
+
 def restate_after_job_changes(
     spark: SparkSession, source: Source, output: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
@@ -57,3 +63,11 @@ def restate_after_backfill(
 ) -> DataFrame:
     """The shifts whose totals move when the missing hours are filled with zeros."""
     return restatement.backfill_effect(open_tables(spark, source), as_of)
+
+
+def close_shift_books(
+    spark: SparkSession, source: Source, output: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Store cleaned tables, and final shift totals that account for every labelled bottle."""
+    folder = output or new_folder(spark, "books")
+    return books.close_books(open_tables(spark, source), folder, as_of)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 OFF_JOB = 0  # a run of this job means that the line is off
 OPEN_RUN_HOURS = 60  # how long a run that was never closed is taken to last
 LOG_LINE_PREFIX = "L"  # the crews' log writes line 8 as L8
+ORDER_PREFIX = "WO"  # and the order of job 8 as WO8
 
 HOUR_KEY = ["line", "hour_end"]
 SHIFT_KEY = ["line", "shift_date", "shift"]

@@ -22,11 +22,13 @@ def test_query_matches_its_sql(spark, request, folder, name):
 @pytest.mark.parametrize(
     "name, rows_per_task",
     [
+        ("job_run_history", 3),
         ("shift_time_log", 5),
         ("line_timeline", 22),
         ("plant_setup_peaks", 22),
         ("changeover_matrix", 22),
         ("issue_lost_bottles", 80),
+        ("production_order_report", 80),
         ("filler_warehouse_balance", 300),
         ("changeover_print_gap", 320),
         ("job_warehouse_output", 320),

@@ -32,6 +32,34 @@ def test_another_calendar(spark, make_tables, name, column, with_break, without_
         assert expected is None or (expected,) in records(QUERIES[name](spark, tables), column)
 
 
+@pytest.mark.parametrize(
+    "breaks, setup_end",
+    [
+        (["09:10+5", "08:50+15"], "09:20"),
+        (["08:50+15", "09:10+5"], "09:30"),
+        (["08:20+12", "13:00+30", "09:10+5"], "09:20"),
+        (["13:00+30", "08:20+12"], "09:17"),
+    ],
+)
+def test_the_first_listed_break_that_starts_in_a_setup_counts(
+    spark, make_tables, breaks, setup_end
+):
+    folder = make_tables(
+        job_plan=[plan(1)],
+        job_runs=[run(1, at("08:30"), at("11:00"), setup_time=45)],
+        line_hours=hourly_snapshots(at("10:00"), 1),
+    )
+    report = QUERIES["hourly_report_on_demand"](spark, folder, breaks=[*map(Break.parse, breaks)])
+    assert records(report, "setup_date") == [(at(setup_end),)]
+
+
+def test_the_order_of_the_list_is_nothing_to_a_setup_that_pauses_for_all(spark, make_tables):
+    folder = make_tables(job_runs=[run(1, at("08:30"), at("11:00"), setup_time=30)])
+    breaks = [Break.parse("09:10+5"), Break.parse("08:50+15")]
+    tables = PlantTables.from_parquet(spark, folder).with_breaks(breaks)
+    assert records(QUERIES["setup_end_all_breaks"](spark, tables), "setup_end") == [(at("09:20"),)]
+
+
 @pytest.mark.parametrize("breaks", [["07:50+20"], ["09:00+0"], ["09:00+20", "09:10+5"]])
 def test_breaks_must_lie_apart_and_within_their_shifts(breaks):
     with pytest.raises(ValueError):

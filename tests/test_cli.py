@@ -55,3 +55,18 @@ def test_one_lines_hours_in_time_order_under_other_breaks(make_tables, tmp_path)
     assert saved["hour"] == [22, 23, 0, 1]
     assert saved["time_sch_setup"] == [60, 15, 0, 0]
     assert saved["time_fltstp"] == [0] * 4
+
+
+def test_a_report_on_demand_numbers_the_chosen_hours_in_time_order(make_tables, tmp_path):
+    lines = ("8", "08")
+    folder = make_tables(
+        job_plan=[plan(1)],
+        job_runs=[run(1, at("22:00"), at("05:00", 1), line, setup_time=50) for line in lines],
+        line_hours=[row for line in lines for row in hourly_snapshots(at("21:00"), 8, line)[::-1]],
+    )
+    options = "--line 8 --start 2024-01-08T23:00 --end 2024-01-09T02:59 --breaks 22:30+25"
+    saving = ["--in-time-order", "--save", str(tmp_path / "hours")]
+    cli.main(["hourly_report_on_demand", folder, *NOW, *options.split(), *saving])
+    saved = pq.read_table(tmp_path / "hours").to_pydict()
+    assert (saved["row_no"], saved["hour"]) == ([1, 2, 3], [23, 0, 1])
+    assert saved["time_sch_setup"] == [15, 0, 0]
