@@ -3,8 +3,9 @@
 The hash of a text is the sum of ``(code point + 1) * base ** position``, modulo two primes. From
 the array of all prefix sums, any span's hash is one subtraction, so any two spans are compared in
 constant time and their longest common extension is found by binary search. A fingerprint keeps the
-hash of the whole text and of a geometric ladder of prefixes, so two fingerprints can be searched
-in the same way without their texts. The hashes guard against chance, not against an adversary.
+hash of the whole text and of geometric ladders of its prefixes and suffixes, so two fingerprints can
+be searched in the same way, from both ends, without their texts. The hashes guard against chance,
+not against an adversary.
 """
 
 from bisect import bisect_left
@@ -23,7 +24,7 @@ from shiftledger.llm.tables import whole_text
 MODULI = (2_147_483_647, 2_147_483_629)
 BASES = (1_103_515_245, 1_664_525_123)
 
-# The lengths of the prefixes that a fingerprint keeps: four for each doubling.
+# The lengths of the prefixes and suffixes that a fingerprint keeps: four for each doubling.
 _RUNGS = np.unique((2 ** (np.arange(4 * 31) / 4)).astype(np.int64))
 _RUNG_DIGITS = 8
 
@@ -59,10 +60,14 @@ class PrefixHashes:
         )
 
     def fingerprint(self) -> str:
-        """``length:hash of the whole:hashes of the ladder's prefixes``, the hashes in hex."""
-        ladder = self._prefixes[0, _RUNGS[_RUNGS <= len(self)]]
-        whole, ladder = (part.astype(">u4").tobytes() for part in (self._prefixes[:, -1], ladder))
-        return f"{len(self)}:{whole.hex()}:{ladder.hex()}"
+        """``length:whole:prefixes:suffixes``, the last three as hashes in hex."""
+        length, sums, modulus = len(self), self._prefixes[0], MODULI[0]
+        rungs = _RUNGS[_RUNGS <= length]
+        # Counting positions back from the end makes a suffix's hash independent of what precedes it.
+        from_end = pow(BASES[0], -length, modulus)
+        suffixes = (sums.item(-1) - sums[length - rungs].astype(np.int64)) * from_end % modulus
+        parts = (self._prefixes[:, -1], sums[rungs], suffixes)
+        return ":".join([str(length), *(part.astype(">u4").tobytes().hex() for part in parts)])
 
     def _span_sum(self, row: int, start: int, length: int) -> int:
         return self._prefixes.item(row, start + length) - self._prefixes.item(row, start)
@@ -89,18 +94,15 @@ class Hasher:
 
 
 def likeness(fingerprint: str, other: str) -> float:
-    """The share of the longer text that two fingerprints show to be a common beginning.
+    """The share of the longer text that two fingerprints show to be a common beginning or end.
 
-    It is 1 exactly for equal texts. The ladder understates a long beginning by a sixth at most.
+    It is 1 exactly for equal texts. The ladders understate a long stretch by a sixth at most.
     """
     if fingerprint == other:
         return 1.0
-    (length, _, ours), (other_length, _, theirs) = fingerprint.split(":"), other.split(":")
-    places = range(0, min(len(ours), len(theirs)), _RUNG_DIGITS)
-    shared = bisect_left(
-        places, True, key=lambda i: ours[i : i + _RUNG_DIGITS] != theirs[i : i + _RUNG_DIGITS]
-    )
-    return int(_RUNGS[shared - 1]) / max(int(length), int(other_length)) if shared else 0.0
+    (length, _, *ours), (other_length, _, *theirs) = fingerprint.split(":"), other.split(":")
+    shorter, longer = sorted([int(length), int(other_length)])
+    return min(sum(map(_last_common_rung, ours, theirs)), shorter) / longer
 
 
 def fingerprint_documents(
@@ -154,6 +156,15 @@ def common_extensions(text: Column, other: Column, places: Column) -> Column:
     return extend(text, other, F.transform(places, as_pair))
 
 
+def _last_common_rung(ours: str, theirs: str) -> int:
+    """The greatest length at which two ladders agree; 0 if at none."""
+    places = range(0, min(len(ours), len(theirs)), _RUNG_DIGITS)
+    shared = bisect_left(
+        places, True, key=lambda i: ours[i : i + _RUNG_DIGITS] != theirs[i : i + _RUNG_DIGITS]
+    )
+    return int(_RUNGS[shared - 1]) if shared else 0
+
+
 def _reduced(values: np.ndarray, modulus: int) -> np.ndarray:
     # NumPy divides by a constant several times faster than it takes a remainder.
     return values - values // modulus * modulus

@@ -50,6 +50,20 @@ def test_likeness_is_nearly_the_share_of_the_common_beginning():
     assert likeness(whole, hasher("").fingerprint()) == 0
 
 
+def test_one_edit_anywhere_leaves_a_text_alike():
+    hasher, text = Hasher(), prose(random.Random(5), 400)
+    whole = hasher(text).fingerprint()
+    for place in (0, 1, 50, len(text) // 2, len(text)):
+        other = text[:place] + "# inserted 😀 #" + text[place:]
+        assert 0.8 < likeness(whole, hasher(other).fingerprint()) <= len(text) / len(other)
+    assert likeness(whole, hasher(prose(random.Random(6), 400)).fingerprint()) < 0.01
+
+
+def test_a_beginning_and_an_end_that_overlap_count_once():
+    short, long = (Hasher()("a" * length).fingerprint() for length in (64, 100))
+    assert likeness(short, long) == 0.64
+
+
 def test_documents_are_fingerprinted_row_by_row(spark):
     rows, hasher = odd_rows(random.Random(4)), Hasher()
     docs = documents(spark, rows).withColumn("start", F.substring("text", 1, 16))
