@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.numeric import whole_div
 from shiftledger.llm.batches import bounds_of, small_batches
-from shiftledger.llm.pre_tokens import Splitter, piece_tokenizer
+from shiftledger.llm.pre_tokens import PieceCounter, Splitter
+from shiftledger.llm.sentence_pieces import SentencePieces
 from shiftledger.llm.tables import KEY, document_key, release_shuffles, whole_text
 from shiftledger.sources.workspace import work_table
 
@@ -35,16 +36,16 @@ _TALLY_ENTRIES = 1_000_000
 def count_tokens(
     docs: DataFrame, tokenizer_file: str | Path, frequent: int = FREQUENT_PRE_TOKENS
 ) -> DataFrame:
-    """Each ``doc_id`` with its ``n_bytes`` and ``n_tokens`` under a ``tokenizers`` JSON file.
+    """Each ``doc_id`` with its ``n_bytes`` and ``n_tokens`` under the tokenizer in a file.
 
-    Nothing is added, padded or truncated; a special token's string inside a text is one token.
+    That is a SentencePiece ``.model``, or else the JSON of ``tokenizers``. Nothing is added, padded
+    or truncated. A special token's string is plain text to the former and one token to the latter.
     Null and empty texts have no tokens, and repeated rows each get their own count. The file is
     read where the job is started. ``frequent`` changes only the cost.
     """
     spark = docs.sparkSession
-    definition = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
-    splitter = Splitter(definition)
-    tokenizer = spark.sparkContext.broadcast(piece_tokenizer(definition))
+    splitter, counter = _load_tokenizer(Path(tokenizer_file))
+    counter = spark.sparkContext.broadcast(counter)
     texts = docs.select(F.col("doc_id").cast("long"), *document_key(), whole_text().alias("text"))
 
     vocabulary = work_table(
@@ -52,7 +53,7 @@ def count_tokens(
         .mapInArrow(partial(_tally, splitter), "pre_token string, uses long")
         .groupBy("pre_token")
         .agg(F.sum("uses").alias("uses"))
-        .mapInArrow(partial(_count_pieces, tokenizer), "pre_token string, uses long, pieces long"),
+        .mapInArrow(partial(_count_pieces, counter), "pre_token string, uses long, pieces long"),
         "pre-tokens",
     )
     release_shuffles(spark)
@@ -82,6 +83,15 @@ def count_tokens(
     )
 
 
+def _load_tokenizer(path: Path) -> tuple[Splitter | SentencePieces, PieceCounter | SentencePieces]:
+    """What splits texts into pre-tokens, and what counts their pieces."""
+    if path.suffix == ".model":
+        model = SentencePieces(path)
+        return model, model
+    definition = json.loads(path.read_text(encoding="utf-8"))
+    return Splitter(definition), PieceCounter(definition)
+
+
 def _tally(splitter: Splitter, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def added_up() -> list[pa.RecordBatch]:
         totals = pa.concat_tables(tallies).group_by("pre_token").aggregate([("uses", "sum")])
@@ -100,15 +110,11 @@ def _tally(splitter: Splitter, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 
 
 def _count_pieces(
-    tokenizer: Broadcast, batches: Iterable[pa.RecordBatch]
+    counter: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        split, respelling = tokenizer.value.model.tokenize, tokenizer.value.pre_tokenizer
-        pre_tokens = batch["pre_token"].to_pylist()
-        if respelling is not None:
-            pre_tokens = [respelling.pre_tokenize_str(text)[0][0] for text in pre_tokens]
-        pieces = pa.array([len(split(text)) for text in pre_tokens], pa.int64())
-        yield batch.append_column("pieces", pieces)
+        pieces = counter.value.count(batch["pre_token"].to_pylist())
+        yield batch.append_column("pieces", pa.array(pieces, pa.int64()))
 
 
 def _most_frequent(vocabulary: DataFrame, limit: int) -> dict[str, int]:

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from shiftledger.llm.pre_tokens import UNUSUAL_CHARACTER, Splitter, piece_tokenizer
@@ -33,6 +34,18 @@ def test_counts_equal_the_library(spark, name, frequent):
     assert bag(count_tokens(documents(spark, rows), tokenizer_file(name), frequent)) == expected
 
 
+@pytest.mark.parametrize("frequent", [20, 10**6])
+def test_counts_equal_sentencepiece(spark, frequent):
+    rng, path = random.Random(2), tokenizer_file("piece_bpe_32k.model")
+    parts = [*PARTS, "▁", " " * 19, "<s>", "<unk>"]
+    rows = [(n, "".join(rng.choices([*parts, prose(rng, 5)], k=n % 20))) for n in range(600)]
+    rows += odd_rows(rng)
+    library = SentencePieceProcessor(model_file=str(path))
+    expected = Counter((doc_id, len(library.encode(text or ""))) for doc_id, text in rows)
+    counts = count_tokens(documents(spark, rows), path, frequent)
+    assert bag(counts, "doc_id", "n_tokens") == expected
+
+
 def test_every_character_that_bypasses_the_library_is_cut_as_it_would_be():
     path = tokenizer_file("word_bpe_49k.json")
     definition, library = json.loads(path.read_bytes()), Tokenizer.from_file(str(path))
@@ -46,9 +59,10 @@ def test_every_character_that_bypasses_the_library_is_cut_as_it_would_be():
         assert sorted(ours) == sorted(piece for piece, _ in cut), repr(c)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
-def test_tables_without_any_text(spark, rows):
-    counts = count_tokens(documents(spark, rows), tokenizer_file("word_bpe_49k.json"))
+def test_tables_without_any_text(spark, rows, name):
+    counts = count_tokens(documents(spark, rows), tokenizer_file(name))
     assert counts.collect() == [(1, 0, 0)] * len(rows)
 
 
