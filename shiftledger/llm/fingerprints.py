@@ -3,9 +3,9 @@
 The hash of a text is the sum of ``(code point + 1) * base ** position``, modulo two primes. From
 the array of all prefix sums, any span's hash is one subtraction, so any two spans are compared in
 constant time and their longest common extension is found by binary search. A fingerprint keeps the
-hash of the whole text and of geometric ladders of its prefixes and suffixes, so two fingerprints can
-be searched in the same way, from both ends, without their texts. The hashes guard against chance,
-not against an adversary.
+hash of the whole text and of geometric ladders of its prefixes and suffixes, so two fingerprints
+can be searched in the same way, from both ends, without their texts. The hashes guard against
+chance, not against an adversary.
 """
 
 from bisect import bisect_left
@@ -63,7 +63,7 @@ class PrefixHashes:
         """``length:whole:prefixes:suffixes``, the last three as hashes in hex."""
         length, sums, modulus = len(self), self._prefixes[0], MODULI[0]
         rungs = _RUNGS[_RUNGS <= length]
-        # Counting positions back from the end makes a suffix's hash independent of what precedes it.
+        # With positions counted from the end, a suffix's hash is the same whatever precedes it.
         from_end = pow(BASES[0], -length, modulus)
         suffixes = (sums.item(-1) - sums[length - rungs].astype(np.int64)) * from_end % modulus
         parts = (self._prefixes[:, -1], sums[rungs], suffixes)
