@@ -89,7 +89,8 @@ def _cover_changes(holds: DataFrame, crowded: Column) -> DataFrame:
             F.max(F.when(step > 0, F.col("end"))).alias("last_hold_end"),
         )
     )
-    counted = running_sums(with_hour_blocks(edges, "at", crowded), ["line"], ["at"], {"holds": step})
+    in_blocks = with_hour_blocks(edges, "at", crowded)
+    counted = running_sums(in_blocks, ["line"], ["at"], {"holds": step})
     return with_extremes(
         counted, ["line"], "at", greatest_so_far="last_hold_end", least_ahead="first_hold_start"
     ).select("line", "at", F.struct("holds", "first_hold_start", "last_hold_end").alias("value"))

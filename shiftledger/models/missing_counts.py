@@ -94,9 +94,9 @@ def estimate_missing_hours(
         error = F.sum(F.abs(known - F.col(name)).try_cast("decimal(28,0)")).over(line)
         return F.struct(error.alias("error"), F.lit(preference), F.col(name).alias("estimate"))
 
-    examples = snapshot_hours(tables.line_hours, "cnt").where("cnt >= 0")
+    counted = snapshot_hours(tables.line_hours, "cnt").withColumnRenamed("cnt", "actual")
     missing = absent_hours(tables.plant_lines, tables.line_hours, as_of).select(HOUR_KEY)
-    hours = examples.withColumnRenamed("cnt", "actual").unionByName(missing, allowMissingColumns=True)
+    hours = counted.where("actual >= 0").unionByName(missing, allowMissingColumns=True)
     estimates = {f"estimate_{delay}": estimate(delay) for delay in _DELAYS}
     best = F.least(*(with_error(*numbered) for numbered in enumerate(estimates)))
     return (

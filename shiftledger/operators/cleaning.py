@@ -38,7 +38,8 @@ def clean_runs(job_runs: DataFrame) -> Cleaned:
     values = F.struct(*RUN_VALUES)
     counted = _count_copies(job_runs)
     best = lookup_table(counted.where(~is_reversed), RUN_KEY, F.max(values).alias("best"))
-    reason = F.when(is_reversed, "finishes_before_start").when(values != F.col("best"), "superseded")
+    is_beaten = values != F.col("best")
+    reason = F.when(is_reversed, "finishes_before_start").when(is_beaten, "superseded")
     return _keep_one_copy(counted.join(best, RUN_KEY, "left"), reason, job_runs.columns)
 
 

@@ -1,6 +1,6 @@
 """The successive versions of each run, from its first record and the changes made to it.
 
-A *state* is what a run's first record or one change says about it: its values, or that it is absent.
+A *state* is what a run's first record or one change says about it: its values, or its absence.
 The state's ``from_change_id`` is null for the first record, which comes before every change.
 """
 
