@@ -95,20 +95,6 @@ class Splitter:
         return [piece for piece, _ in self._library.pre_tokenizer.pre_tokenize_str(text)]
 
 
-class PieceCounter:
-    """Counts the pieces of a ``Splitter``'s pre-tokens. It holds the vocabulary."""
-
-    def __init__(self, definition: dict):
-        self._library = piece_tokenizer(definition)
-
-    def count(self, pre_tokens: list[str]) -> list[int]:
-        """The number of pieces of each pre-token."""
-        split, respelling = self._library.model.tokenize, self._library.pre_tokenizer
-        if respelling is not None:
-            pre_tokens = [respelling.pre_tokenize_str(text)[0][0] for text in pre_tokens]
-        return [len(split(text)) for text in pre_tokens]
-
-
 def _set_apart(text: str) -> tuple[str, str]:
     """A text's words without an unusual character, and those with one."""
     if not UNUSUAL_CHARACTER.search(text):
@@ -123,3 +109,11 @@ def piece_tokenizer(definition: dict) -> Tokenizer:
     """A tokenizer that takes one pre-token of ``Splitter`` and gives its pieces."""
     _, respelling = _steps(definition)
     return _tokenizer(model=definition["model"], pre_tokenizer=next(iter(respelling), None))
+
+
+def count_pieces(tokenizer: Tokenizer, pre_tokens: list[str]) -> list[int]:
+    """The number of pieces that a :func:`piece_tokenizer` makes of each pre-token."""
+    split, respelling = tokenizer.model.tokenize, tokenizer.pre_tokenizer
+    if respelling is not None:
+        pre_tokens = [respelling.pre_tokenize_str(text)[0][0] for text in pre_tokens]
+    return [len(split(text)) for text in pre_tokens]

@@ -16,23 +16,24 @@ _MARK = "▁"
 _PRE_TOKEN = re.compile(f"{_MARK}+[^{_MARK}]*")
 
 
-class SentencePieces:
-    """A model whose pre-tokens are words, each with the marks before it."""
+class WordSplitter:
+    """Cuts texts into the pre-tokens of a ``model``: words, each with the marks before it."""
 
     def __init__(self, model_file: str | Path):
-        self._model = SentencePieceProcessor(model_file=str(model_file))
-        pieces = map(self._model.id_to_piece, range(len(self._model)))
+        self.model = SentencePieceProcessor(model_file=str(model_file))
+        pieces = map(self.model.id_to_piece, range(len(self.model)))
         spans_words = any(_MARK in piece.lstrip(_MARK) for piece in pieces)
-        if spans_words or not self._model.normalize("a").startswith(_MARK):
+        if spans_words or not self.model.normalize("a").startswith(_MARK):
             raise ValueError("this model has no pre-tokens that can be counted on their own")
 
     def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
         """As ``Splitter.split``. Special strings are ordinary text, so no token is added."""
-        words = [_PRE_TOKEN.findall(self._model.normalize(text)) for text in texts.to_pylist()]
+        words = [_PRE_TOKEN.findall(self.model.normalize(text)) for text in texts.to_pylist()]
         owners = np.repeat(np.arange(len(words)), list(map(len, words)))
         pre_tokens = pa.array(chain.from_iterable(words), pa.large_string())
         return pre_tokens.dictionary_encode(), owners, np.zeros(len(words), np.int64)
 
-    def count(self, pre_tokens: list[str]) -> list[int]:
-        """The pieces of each pre-token. The model puts back the first mark, unless it is alone."""
-        return [len(self._model.encode(text[1:])) or 1 for text in pre_tokens]
+
+def count_word_pieces(model: SentencePieceProcessor, pre_tokens: list[str]) -> list[int]:
+    """The pieces of each pre-token. The model puts back the first mark, unless it is alone."""
+    return [len(model.encode(text[1:])) or 1 for text in pre_tokens]

@@ -7,7 +7,7 @@ would be hot keys, are broadcast, and the long tail is joined by shuffle.
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import repeat
 from pathlib import Path
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.numeric import whole_div
 from shiftledger.llm.batches import bounds_of, small_batches
-from shiftledger.llm.pre_tokens import PieceCounter, Splitter
-from shiftledger.llm.sentence_pieces import SentencePieces
+from shiftledger.llm.pre_tokens import Splitter, count_pieces, piece_tokenizer
+from shiftledger.llm.sentence_pieces import WordSplitter, count_word_pieces
 from shiftledger.llm.tables import KEY, document_key, release_shuffles, whole_text
 from shiftledger.sources.workspace import work_table
 
@@ -44,8 +44,8 @@ def count_tokens(
     read where the job is started. ``frequent`` changes only the cost.
     """
     spark = docs.sparkSession
-    splitter, counter = _load_tokenizer(Path(tokenizer_file))
-    counter = spark.sparkContext.broadcast(counter)
+    splitter, model, count = load_tokenizer(Path(tokenizer_file))
+    with_pieces = partial(_with_pieces, spark.sparkContext.broadcast(model), count)
     texts = docs.select(F.col("doc_id").cast("long"), *document_key(), whole_text().alias("text"))
 
     vocabulary = work_table(
@@ -53,7 +53,7 @@ def count_tokens(
         .mapInArrow(partial(_tally, splitter), "pre_token string, uses long")
         .groupBy("pre_token")
         .agg(F.sum("uses").alias("uses"))
-        .mapInArrow(partial(_count_pieces, counter), "pre_token string, uses long, pieces long"),
+        .mapInArrow(with_pieces, "pre_token string, uses long, pieces long"),
         "pre-tokens",
     )
     release_shuffles(spark)
@@ -83,13 +83,17 @@ def count_tokens(
     )
 
 
-def _load_tokenizer(path: Path) -> tuple[Splitter | SentencePieces, PieceCounter | SentencePieces]:
-    """What splits texts into pre-tokens, and what counts their pieces."""
+def load_tokenizer(path: Path) -> tuple[Splitter | WordSplitter, object, Callable]:
+    """A tokenizer's splitter, its model, and the function that counts pieces with that model.
+
+    The model is the library's own object. A broadcast carries no code, so one of this package's
+    classes could not be read by executors that lack the package.
+    """
     if path.suffix == ".model":
-        model = SentencePieces(path)
-        return model, model
+        splitter = WordSplitter(path)
+        return splitter, splitter.model, count_word_pieces
     definition = json.loads(path.read_text(encoding="utf-8"))
-    return Splitter(definition), PieceCounter(definition)
+    return Splitter(definition), piece_tokenizer(definition), count_pieces
 
 
 def _tally(splitter: Splitter, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,11 +113,11 @@ def _tally(splitter: Splitter, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
         yield from added_up()
 
 
-def _count_pieces(
-    counter: Broadcast, batches: Iterable[pa.RecordBatch]
+def _with_pieces(
+    model: Broadcast, count: Callable, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pieces = counter.value.count(batch["pre_token"].to_pylist())
+        pieces = count(model.value, batch["pre_token"].to_pylist())
         yield batch.append_column("pieces", pa.array(pieces, pa.int64()))
 
 

@@ -1,4 +1,5 @@
 import json
+import pickle
 import random
 from collections import Counter
 
@@ -8,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from shiftledger.llm.pre_tokens import UNUSUAL_CHARACTER, Splitter, piece_tokenizer
-from shiftledger.llm.token_counts import count_tokens
+from shiftledger.llm.token_counts import count_tokens, load_tokenizer
 from tests.llm.corpus import bag, documents, odd_rows, prose, tokenizer_file
 
 PARTS = [
@@ -69,3 +70,9 @@ def test_tables_without_any_text(spark, rows, name):
 def test_a_tokenizer_without_pre_tokens_is_refused():
     with pytest.raises(ValueError):
         Splitter({"added_tokens": [], "normalizer": None, "pre_tokenizer": None})
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
+def test_the_broadcast_model_can_be_read_without_this_package(name):
+    _, model, _ = load_tokenizer(tokenizer_file(name))
+    assert b"shiftledger" not in pickle.dumps(model)
