@@ -102,6 +102,10 @@ def _entry(dice: _Dice) -> dict:
     return {**{name: dice.maybe(value) for name, value in row.items()}, **comments}
 
 
+def _hold(dice: _Dice) -> dict:
+    return {**_entry(dice), "description": dice.choice(["Quality hold", " QUALITY HOLD "])}
+
+
 def _label(dice: _Dice) -> dict:
     return {
         "line": dice.maybe(dice.choice([*_LINES, "TEST"])),
@@ -144,9 +148,11 @@ def messy_rows(seed: int) -> dict[str, list[dict]]:
         "repair_requests": [_request(dice) for _ in range(250)],
         "report_runs": firings,
     }
+    tables = {table: dice.with_repeats(rows) for table, rows in repeatable.items()}
+    tables["job_plan"] = [_plan(dice, job) for job in range(seed % 2, 27)]
+    tables["time_log"] += dice.with_repeats([_hold(dice) for _ in range(40)])
     return {
-        **{table: dice.with_repeats(rows) for table, rows in repeatable.items()},
-        "job_plan": [_plan(dice, job) for job in range(seed % 2, 27)],
+        **tables,
         "plants": [
             {"plant_id": 1, "recipients": ["a@example.invalid"] * 2, "page_url": "/?a=1&b=2"},
             {"plant_id": 2, "recipients": None, "contact": "<help>@example.invalid"},
