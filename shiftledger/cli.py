@@ -10,13 +10,13 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from shiftledger.functions.allocation import RULES
-from shiftledger.functions.shifts import BREAKS, Break
+from shiftledger.functions.shifts import Break
 from shiftledger.plans.catalog import QUERIES
 from shiftledger.session import build_session
 from shiftledger.sources.plant_store import PlantStore
 from shiftledger.sources.plant_tables import PlantTables
 
-_BREAK_LIST = {"nargs": "*", "type": Break.parse, "metavar": "HH:MM+MINUTES"}
+_BREAK_LIST = {"nargs": "*", "type": Break.parse, "metavar": "[SHIFT@]HH:MM+MINUTES"}
 _OPTION_KINDS = {
     str: {},
     bool: {"action": "store_true"},
@@ -25,6 +25,7 @@ _OPTION_KINDS = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
     Sequence[str]: {"nargs": "+"},
+    Sequence[int]: {"nargs": "+", "type": int},
     Sequence[Break]: _BREAK_LIST,
 }
 
@@ -41,9 +42,7 @@ def _add_command(commands, name: str, query: Callable[..., DataFrame]) -> None:
     if source.name == "source":
         command.add_argument("--store", metavar="FOLDER", help="read tables from this store first")
         if "breaks" not in signature:
-            command.add_argument(
-                "--breaks", dest="calendar", help="the day's breaks", default=BREAKS, **_BREAK_LIST
-            )
+            command.add_argument("--breaks", dest="calendar", help="daily breaks", **_BREAK_LIST)
     for parameter in parameters:
         kind = parameter.annotation
         kind = get_args(kind)[0] if isinstance(kind, UnionType) else kind
@@ -68,7 +67,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session()
     if "store" in options:
-        calendar = options.pop("calendar", BREAKS)
+        calendar = options.pop("calendar", None)
         source = PlantTables.from_parquet(spark, source).with_breaks(calendar)
         if store := options.pop("store"):
             source = PlantStore(spark, store).over(source)

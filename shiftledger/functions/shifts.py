@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from datetime import time
 from functools import reduce
-from itertools import accumulate, pairwise, zip_longest
+from itertools import accumulate, zip_longest
 from operator import or_
 from typing import NamedTuple
 
@@ -28,7 +28,7 @@ SHIFT_SECONDS = SHIFT_HOURS * HOUR
 
 
 class Break(NamedTuple):
-    """A pause that recurs every day."""
+    """A pause that recurs every day, and the shift whose report knows of it."""
 
     shift: int
     at: time
@@ -36,10 +36,14 @@ class Break(NamedTuple):
 
     @classmethod
     def parse(cls, text: str) -> "Break":
-        """A break from its start and its minutes, such as ``03:30+20``."""
-        start, minutes = text.split("+")
+        """A break from its start and its minutes, such as ``03:30+20``.
+
+        It belongs to the shift in which it starts, unless another is named, as in ``2@00:00+0``.
+        """
+        shift, _, timing = text.rpartition("@")
+        start, minutes = timing.split("+")
         at = time.fromisoformat(start)
-        return cls(at.hour // SHIFT_HOURS + 1, at, int(minutes))
+        return cls(int(shift or at.hour // SHIFT_HOURS + 1), at, int(minutes))
 
     @property
     def start(self) -> int:
@@ -69,20 +73,30 @@ BREAKS = (
 
 
 def break_calendar(breaks: Iterable[Break]) -> tuple[Break, ...]:
-    """Breaks as listed. Each must lie within its shift, and none may overlap another.
+    """Breaks as listed. They may be empty, overlap, lie outside their shift or pass midnight.
 
     The order matters: of several breaks that a setup meets, the report counts the first listed.
     """
     calendar = tuple(breaks)
     for pause in calendar:
-        opens = (pause.shift - 1) * SHIFT_SECONDS
-        if not opens <= pause.start < pause.end <= opens + SHIFT_SECONDS:
-            raise ValueError(f"{pause} does not lie within its shift")
-    if any(earlier.end > later.start for earlier, later in pairwise(sorted(calendar))):
-        raise ValueError("breaks may not overlap")
+        if pause.shift not in SHIFTS or pause.minutes < 0:
+            raise ValueError(f"{pause} needs a shift from {SHIFTS} and a length of 0 or more")
     return calendar
 
 
+def daily_pauses(breaks: Sequence[Break]) -> list[range]:
+    """The seconds of a day in which any break lasts, as ranges in time order that lie apart."""
+    edges = [(pause.start, min(pause.end, DAY)) for pause in breaks]
+    edges += [(0, min(pause.end - DAY, DAY)) for pause in breaks]
+    pauses: list[range] = []
+    for start, end in sorted(edge for edge in edges if edge[0] < edge[1]):
+        if pauses and start <= pauses[-1].stop:
+            earlier = pauses.pop()
+            start, end = earlier.start, max(end, earlier.stop)
+        pauses.append(range(start, end))
+    return pauses
+
+
 def numbered_shift(shift_no: Column | str) -> dict[str, Column]:
     """``shift_date`` and ``shift`` for a shift's running number, ready for ``withColumns``."""
     return {
@@ -128,8 +142,9 @@ def shift_breaks(shift: Column, breaks: Sequence[Break]) -> list[tuple[Column, C
 
 def break_allowance(hour_of_day: Column, breaks: Sequence[Break]) -> Column:
     """Seconds of break that the calendar puts into the hour starting at ``hour_of_day``."""
+    pauses = daily_pauses(breaks)
     by_hour = [
-        sum(max(min(pause.end, start + HOUR) - max(pause.start, start), 0) for pause in breaks)
+        sum(max(min(pause.stop, start + HOUR) - max(pause.start, start), 0) for pause in pauses)
         for start in range(0, DAY, HOUR)
     ]
     return F.lit(by_hour)[hour_of_day]
@@ -163,15 +178,33 @@ def first_break_delay(
     return F.coalesce(*starting, *ending, F.lit(0))
 
 
+def listed_break_delay(
+    start: Column, has_fraction: Column, setup_seconds: Column, breaks: Column
+) -> Column:
+    """:func:`first_break_delay` for an array of breaks, each with clock seconds ``begins, ends``."""
+    first, last = start + has_fraction.cast("int"), start + setup_seconds
+
+    def first_with(edge: str) -> Column:
+        return F.get(F.filter(breaks, lambda pause: pause[edge].between(first, last)), 0)
+
+    starting, ending = first_with("begins"), first_with("ends")
+    return F.coalesce(
+        minutes_crossed(starting["begins"], starting["ends"]),
+        minutes_crossed(start, ending["ends"]),
+        F.lit(0),
+    )
+
+
 def breaks_over(clock: Column, breaks: Sequence[Break]) -> Column:
-    """How many breaks have ended by a clock second, counted from the clock's origin."""
-    today = sum((clock % DAY >= pause.end).cast("int") for pause in breaks)
-    return whole_div(clock, DAY) * len(breaks) + today
+    """A running count of the breaks that take any time and have ended by a clock second."""
+    ends = [pause.end % DAY for pause in breaks if pause.minutes]
+    today = sum((clock % DAY >= end).cast("int") for end in ends)
+    return whole_div(clock, DAY) * len(ends) + today
 
 
 def in_break(clock: Column, breaks: Sequence[Break]) -> Column:
     """Whether a clock second lies in a break."""
-    inside = ((clock % DAY).between(pause.start, pause.end - 1) for pause in breaks)
+    inside = ((clock % DAY).between(pause[0], pause[-1]) for pause in daily_pauses(breaks))
     return reduce(or_, inside, F.lit(False))
 
 
@@ -180,24 +213,25 @@ def to_work_clock(clock: Column, breaks: Sequence[Break]) -> Column:
 
     On that clock, working through any number of breaks and days is a plain addition.
     """
-    second = clock % DAY
+    pauses, second = daily_pauses(breaks), clock % DAY
     paused = sum(
-        F.least(at_least_zero(second - pause.start), F.lit(pause.seconds)) for pause in breaks
+        F.least(at_least_zero(second - pause.start), F.lit(len(pause))) for pause in pauses
     )
-    return whole_div(clock, DAY) * _work_per_day(breaks) + second - paused
+    return whole_div(clock, DAY) * _work_per_day(pauses) + second - paused
 
 
 def from_work_clock(work: Column, breaks: Sequence[Break]) -> Column:
     """The clock second in which a second of the work clock passes."""
-    breaks = sorted(breaks)
-    second = work % _work_per_day(breaks)
-    paused_before = accumulate((pause.seconds for pause in breaks), initial=0)
+    pauses = daily_pauses(breaks)
+    second = work % _work_per_day(pauses)
     paused = sum(
-        F.when(second >= pause.start - earlier, pause.seconds).otherwise(0)
-        for pause, earlier in zip(breaks, paused_before)
+        F.when(second >= pause.start - earlier, len(pause)).otherwise(0)
+        for pause, earlier in zip(pauses, accumulate(map(len, pauses), initial=0))
     )
-    return whole_div(work, _work_per_day(breaks)) * DAY + second + paused
+    return whole_div(work, _work_per_day(pauses)) * DAY + second + paused
 
 
-def _work_per_day(breaks: Sequence[Break]) -> int:
-    return DAY - sum(pause.seconds for pause in breaks)
+def _work_per_day(pauses: Sequence[range]) -> int:
+    if (seconds := DAY - sum(map(len, pauses))) == 0:
+        raise ValueError("the breaks leave no time to work")
+    return seconds

@@ -35,12 +35,14 @@ def hourly_report_on_demand(
     start: datetime | None = None,
     end: datetime | None = None,
     as_of: datetime = AS_OF,
-    breaks: Sequence[Break] = ON_DEMAND_BREAKS,
+    breaks: Sequence[Break] | None = None,
     in_time_order: bool = False,
 ) -> DataFrame:
     """The full hourly report with numbered rows, for the caller's line, range and breaks."""
     selection = Selection(start, end, lines=None if line is None else [line])
-    tables = open_tables(spark, source).with_breaks(breaks).narrowed(selection)
+    tables = open_tables(spark, source).narrowed(selection)
+    if breaks is not None or tables.own_breaks is None:
+        tables = tables.with_breaks(ON_DEMAND_BREAKS if breaks is None else breaks)
     report = hourly.number_hours(hourly.hourly_performance(tables, as_of))
     return report.orderBy("line", "row_no") if in_time_order else report
 

@@ -44,4 +44,4 @@ class PlantStore:
             rows = stored.read()
             return rows.where("is_deleted IS NOT TRUE") if "is_deleted" in rows.columns else rows
 
-        return PlantTables(read, source.breaks)
+        return PlantTables(read, source.own_breaks)

@@ -49,12 +49,17 @@ class PlantTables:
     plants = _table_property("plants")
     plant_lines = _table_property("plant_lines")
 
-    def __init__(self, read: Callable[[str], DataFrame], breaks: Sequence[Break] = BREAKS):
-        """``read`` returns a table, given its name. Every query takes its ``breaks`` from here."""
+    def __init__(self, read: Callable[[str], DataFrame], breaks: Sequence[Break] | None = None):
+        """``read`` returns a table, given its name. ``breaks`` replace the usual ones."""
         self._read = read
-        self.breaks = break_calendar(breaks)
+        self.own_breaks = None if breaks is None else break_calendar(breaks)
         self._opened: dict[str, DataFrame] = {}
 
+    @property
+    def breaks(self) -> tuple[Break, ...]:
+        """The daily breaks that queries over these tables use."""
+        return BREAKS if self.own_breaks is None else self.own_breaks
+
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "PlantTables":
         """Tables stored as ``<folder>/<table>.parquet``."""
@@ -103,15 +108,15 @@ class PlantTables:
             needs = [selection.needs(name, DATA_DATE in rows.columns) for selection in selections]
             return rows.where(reduce(or_, needs, F.lit(False)))
 
-        return PlantTables(read, self.breaks)
+        return PlantTables(read, self.own_breaks)
 
     def replaced(self, **tables: DataFrame) -> "PlantTables":
         """The same tables, with the given ones standing in under their names."""
         return PlantTables(
-            lambda name: tables[name] if name in tables else self._checked(name), self.breaks
+            lambda name: tables[name] if name in tables else self._checked(name), self.own_breaks
         )
 
-    def with_breaks(self, breaks: Sequence[Break]) -> "PlantTables":
+    def with_breaks(self, breaks: Sequence[Break] | None) -> "PlantTables":
         """The same tables, for plants that keep another break calendar."""
         return PlantTables(self._checked, breaks)
 

@@ -3,7 +3,7 @@
 import pytest
 
 from shiftledger import PlantTables, Selection
-from shiftledger.functions.shifts import Break, break_calendar
+from shiftledger.functions.shifts import BREAKS, Break, break_calendar, daily_pauses
 from shiftledger.plans.catalog import QUERIES
 from tests.compare import records
 from tests.tables import MONDAY, at, hourly_snapshots, plan, run
@@ -60,7 +60,63 @@ def test_the_order_of_the_list_is_nothing_to_a_setup_that_pauses_for_all(spark,
     assert records(QUERIES["setup_end_all_breaks"](spark, tables), "setup_end") == [(at("09:20"),)]
 
 
-@pytest.mark.parametrize("breaks", [["07:50+20"], ["09:00+0"], ["09:00+20", "09:10+5"]])
-def test_breaks_must_lie_apart_and_within_their_shifts(breaks):
+PLACEHOLDERS = ["1@00:00+0", "2@00:00+0", "3@00:00+0"]
+
+
+@pytest.mark.parametrize(
+    "breaks, start, minutes, by_first_break, by_all_breaks, breaks_met",
+    [
+        # An empty break is a break like any other: listed first, it hides the later one.
+        (["08:40+0", "08:50+15"], "08:30", 45, "09:15", "09:30", 1),
+        (["08:50+15", "08:40+0"], "08:30", 45, "09:30", "09:30", 1),
+        # Overlapping breaks stop the work from 09:00 to 09:25.
+        (["09:00+20", "09:10+15"], "08:30", 45, "09:35", "09:40", 2),
+        (["09:10+5", "09:00+20"], "08:30", 45, "09:20", "09:35", 2),
+        # This break runs past the end of its shift, so the next shift's report does not know it.
+        (["07:50+20"], "08:05", 30, "08:35", "08:40", 1),
+        (["2@07:50+20"], "08:05", 30, "08:40", "08:40", 1),
+        (["23:45+30"], "00:05", 20, "00:25", "00:35", 1),
+    ],
+)
+def test_empty_overlapping_and_overhanging_breaks(
+    spark, make_tables, breaks, start, minutes, by_first_break, by_all_breaks, breaks_met
+):
+    folder = make_tables(job_runs=[run(1, at(start), at(by_all_breaks), setup_time=minutes)])
+    tables = PlantTables.from_parquet(spark, folder).with_breaks([*map(Break.parse, breaks)])
+    assert records(QUERIES["job_setup_end"](spark, tables), "setup_end") == [(at(by_first_break),)]
+    paused = QUERIES["setup_end_all_breaks"](spark, tables)
+    assert records(paused, "setup_end", "breaks_met") == [(at(by_all_breaks), breaks_met)]
+
+
+@pytest.mark.parametrize("name", ["job_setup_end", "setup_end_all_breaks", "break_compliance"])
+def test_an_empty_third_break_at_midnight_changes_nothing(spark, messy_dir, name):
+    tables = PlantTables.from_parquet(spark, messy_dir)
+    padded = tables.with_breaks([*BREAKS, *map(Break.parse, PLACEHOLDERS)])
+    assert records(QUERIES[name](spark, padded)) == records(QUERIES[name](spark, tables))
+
+
+def test_a_report_on_demand_keeps_the_calendar_of_its_source(spark, make_tables):
+    folder = make_tables(
+        job_plan=[plan(1)],
+        job_runs=[run(1, at("14:20"), at("16:00"), setup_time=20)],
+        line_hours=hourly_snapshots(at("15:00"), 1),
+    )
+
+    def setup_end(source, **options):
+        return records(QUERIES["hourly_report_on_demand"](spark, source, **options), "setup_date")
+
+    own = PlantTables.from_parquet(spark, folder).with_breaks([])
+    assert setup_end(folder) == [(at("14:55"),)]
+    assert setup_end(own) == [(at("14:40"),)]
+    assert setup_end(own, breaks=[Break.parse("14:25+5")]) == [(at("14:45"),)]
+
+
+def test_pauses_are_merged_and_wrap_at_midnight():
+    breaks = [*map(Break.parse, ["23:59+2", "00:01+1", "01:00+0", "02:00+2", "02:01+2"])]
+    assert daily_pauses(breaks) == [range(0, 120), range(7200, 7380), range(86340, 86400)]
+
+
+@pytest.mark.parametrize("text", ["09:00+-5", "4@09:00+5"])
+def test_a_break_needs_a_known_shift_and_no_negative_length(text):
     with pytest.raises(ValueError):
-        break_calendar(map(Break.parse, breaks))
+        break_calendar([Break.parse(text)])
