@@ -15,7 +15,7 @@ from shiftledger.operators import scope, timelog
 from shiftledger.operators.gaps import winning_requests
 from shiftledger.operators.hourly import hourly_schedule
 from shiftledger.operators.ordered import hour_series
-from shiftledger.operators.runs import is_off, match_until, setup_seconds, with_plan
+from shiftledger.operators.runs import is_off, setup_seconds, with_plan
 from shiftledger.operators.snapshots import (
     CORE_COUNTERS,
     is_placeholder,
@@ -24,6 +24,7 @@ from shiftledger.operators.snapshots import (
 )
 from shiftledger.operators.warehouse import placed_prints, warehouse_hourly, with_warehouse
 from shiftledger.sources.plant_tables import PlantTables
+from shiftledger.sources.run_index import match_until
 from shiftledger.sources.schemas import HOUR_KEY, MESSAGE_KEY, SHIFT_KEY, STOP_CAUSES
 
 

@@ -11,10 +11,12 @@ def merge_run_changes(source: PlantTables, store: PlantStore) -> DataFrame:
     """Apply a delivery of changes and return the merged table of runs.
 
     Only the days on which a changed run started are rewritten, in one commit. Deliveries can come
-    in any order and any number of times.
+    in any order and any number of times. A day is rewritten with all its length classes, since a
+    new finish can move a run from one to another.
     """
     changed = change_versions(source.job_run_changes)
     runs = store.working_copy("job_runs", source)
-    days = runs.partitions_of(changed)
-    runs.replace(days, apply_versions(runs.read(days), changed))
+    days = {day for day, _ in runs.partitions_of(changed)}
+    touched = {partition for partition in runs.partitions() if partition[0] in days}
+    runs.replace(touched, apply_versions(runs.read(touched), changed))
     return live_runs(runs.read())

@@ -16,7 +16,7 @@ from shiftledger.operators.runs import bottles_per_hour, clip_runs, is_off, run_
 from shiftledger.operators.snapshots import REPORTED_TIMERS, hourly_counters
 from shiftledger.operators.warehouse import with_warehouse
 from shiftledger.sources.plant_tables import PlantTables
-from shiftledger.sources.schemas import HOUR_KEY, SHIFT_KEY
+from shiftledger.sources.schemas import FILED_HOUR, HOUR_KEY, SHIFT_KEY
 
 _SCHEDULE = [
     "duration",
@@ -32,7 +32,13 @@ _SCHEDULE = [
 def hourly_schedule(
     tables: PlantTables, hours: DataFrame, as_of: datetime, rule: Rule = REPORT_RULE
 ) -> DataFrame:
-    """What was scheduled in the hours that runs touch; complete for the given lines and ``hours``.
+    """What was scheduled in the hours that runs touch; complete for the given ``hours``."""
+    runs = with_plan(clip_runs(tables.job_runs, hours), tables.job_plan)
+    return schedule_of(run_hours(runs, as_of, rule, tables.breaks))
+
+
+def schedule_of(earned: DataFrame, *aggregates: Column) -> DataFrame:
+    """Add up what runs with their plans have ``earned`` in each line and hour.
 
     Only planned runs count, so ``number_of_jobs`` is 0 where none has a plan. ``off_minutes`` is
     the exception: a line is off whether or not the off job is in the plan.
@@ -46,21 +52,17 @@ def hourly_schedule(
     rate = F.sum(F.col("job_minutes") * bottles_per_hour()) / (60 * 60)
     setup = planned("setup_seconds")
     setup_minutes = or_zero(F.when(F.sum(setup) > 0, F.sum(F.when(~is_off(), setup)))) / MINUTE
-    runs = with_plan(clip_runs(tables.job_runs, hours), tables.job_plan)
-    return (
-        run_hours(runs, as_of, rule, tables.breaks)
-        .groupBy(*HOUR_KEY)
-        .agg(
-            F.min("duration").alias("duration"),
-            F.sum(planned("job_minutes")).alias("total_running"),
-            rate.alias("sch_bottles_per_minute"),
-            F.count_if(is_planned).alias("number_of_jobs"),
-            F.max(planned("start_time")).alias("start_time"),
-            F.max(planned("setup_end")).alias("setup_date"),
-            setup_minutes.alias("time_sch_setup"),
-            total(F.when(is_off(), F.col("off_minutes"))).alias("off_minutes"),
-            F.max("pack_size").alias("largest_pack"),
-        )
+    return earned.groupBy(*HOUR_KEY).agg(
+        F.min("duration").alias("duration"),
+        F.sum(planned("job_minutes")).alias("total_running"),
+        rate.alias("sch_bottles_per_minute"),
+        F.count_if(is_planned).alias("number_of_jobs"),
+        F.max(planned("start_time")).alias("start_time"),
+        F.max(planned("setup_end")).alias("setup_date"),
+        setup_minutes.alias("time_sch_setup"),
+        total(F.when(is_off(), F.col("off_minutes"))).alias("off_minutes"),
+        F.max("pack_size").alias("largest_pack"),
+        *aggregates,
     )
 
 
@@ -77,9 +79,9 @@ def reported_hours(
 ) -> DataFrame:
     """Everything known about each reported hour. ``counters`` can stand in for the snapshots."""
     if counters is None:
-        counters = hourly_counters(tables.line_hours)
-    schedule = hourly_schedule(tables, counters, as_of, rule)
-    return with_warehouse(planned_hours(counters, schedule), tables.print_log)
+        counters = hourly_counters(tables.table("line_hours", [FILED_HOUR]))
+    hours = planned_hours(counters, hourly_schedule(tables, counters, as_of, rule))
+    return with_warehouse(hours, tables.table("print_log", [FILED_HOUR]))
 
 
 def hourly_performance(tables: PlantTables, as_of: datetime, rule: Rule = REPORT_RULE) -> DataFrame:

@@ -76,8 +76,8 @@ def with_targets(hours: DataFrame) -> DataFrame:
     )
 
 
-def hour_cells(hours: DataFrame) -> DataFrame:
-    """The report's figures for each reported hour, as whole numbers."""
+def hour_cells(hours: DataFrame, *kept: str) -> DataFrame:
+    """The report's figures for each reported hour, as whole numbers, and any ``kept`` columns."""
     hour, off_time = F.col("hour"), F.col("off_time")
     position = F.row_number().over(Window.partitionBy(*SHIFT_KEY).orderBy("hour_end"))
     whole_break = F.col("time_break").cast("long")
@@ -92,7 +92,7 @@ def hour_cells(hours: DataFrame) -> DataFrame:
             "filler_bpm": or_zero(round_half_away("actual_rate")),
         }
     )
-    return cells.select(*SHIFT_KEY, "hour_end", "hour_index", "label", *_CELLS)
+    return cells.select(*SHIFT_KEY, "hour_end", "hour_index", "label", *_CELLS, *kept)
 
 
 def report_cells(tables: PlantTables, as_of: datetime, rule: Rule = REPORT_RULE) -> DataFrame:

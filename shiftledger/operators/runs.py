@@ -1,7 +1,7 @@
 """Runs of jobs: their plans, their ends, and the hours and shifts they touch."""
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from shiftledger.functions.clock import (
     day_number,
     end_of_hour,
     from_clock_seconds,
+    midnight,
     minutes_crossed,
     moment,
     seconds_between,
@@ -28,6 +29,7 @@ from shiftledger.operators.intervals import explode_range
 from shiftledger.operators.skew import lookup_table, spread
 from shiftledger.operators.snapshots import with_hour_end
 from shiftledger.sources.plant_tables import PlantTables
+from shiftledger.sources.run_index import match_until
 from shiftledger.sources.schemas import HOUR_KEY, OFF_JOB, OPEN_RUN_HOURS, RUN_KEY
 
 # Off periods of all lines share one job number, so that join key is spread over this many.
@@ -93,11 +95,6 @@ def job_starts(job_runs: DataFrame) -> DataFrame:
     return job_runs.groupBy("line", F.col("start_time").alias("at")).agg(F.max("job").alias("job"))
 
 
-def match_until() -> Column:
-    """A run's finish or, while it is open, the latest moment that it is taken to reach."""
-    return F.coalesce("finish_time", add_seconds("start_time", OPEN_RUN_HOURS * HOUR))
-
-
 def assumed_end(as_of: datetime) -> Column:
     """A run's finish. An open run lasts until ``as_of``, but no longer than open runs may."""
     return F.coalesce("finish_time", F.least(match_until(), moment(as_of)))
@@ -169,37 +166,55 @@ def _in_pieces(job_runs: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> Da
     return job_runs.where(~is_long).unionByName(pieces.drop("_epoch"), allowMissingColumns=True)
 
 
-def _per_shift(runs: DataFrame, breaks: Sequence[Break]) -> DataFrame:
-    """Repeat each run for every ``_shift_no`` it touches, with the ``setup_end`` that holds there.
+def runs_on_days(runs: DataFrame, days: DataFrame, first: date, last: date) -> DataFrame:
+    """Runs for :func:`run_hours`, cut down to given days: ``line`` and a ``day`` in a date range."""
+    first_day = F.greatest(day_number("start_time"), day_number(midnight(F.lit(first))))
+    last_day = F.least(day_number(match_until()), day_number(midnight(F.lit(last))))
+    wanted = days.select("line", day_number(midnight("day")).alias("_first_day"))
+    return (
+        runs.withColumn("_first_day", explode_range(first_day, last_day))
+        .join(wanted, wanted.columns, "left_semi")
+        .withColumn("_last_day", F.col("_first_day"))
+    )
+
+
+def with_hour_span(runs: DataFrame) -> DataFrame:
+    """Add a run's ``_start`` and ``_finish``, and the ``_first_hour`` and ``_last_hour`` it touches.
 
     Timestamps become clock seconds once per run, so all further work is integer arithmetic.
+    ``_has_fraction`` tells whether that has cut anything off the start.
     """
-    start, first_hour, last_hour = F.col("_start"), F.col("_first_hour"), F.col("_last_hour")
-    delay = shifts.first_break_delay(
-        start, F.col("_has_fraction"), setup_seconds(), F.col("_shift_no"), breaks
-    )
-    first_shift = F.when(first_hour <= last_hour, whole_div(first_hour, shifts.SHIFT_HOURS))
+    start = F.col("_start")
     since, until = start, F.coalesce("_finish", start + OPEN_RUN_HOURS * HOUR)
     if "_first_day" in runs.columns:
         since = F.greatest(since, F.col("_first_day") * DAY)
         until = F.least(until, F.col("_last_day") * DAY + (DAY - 1))
-    return (
-        runs.withColumns(
-            {"_start": clock_seconds("start_time"), "_finish": clock_seconds("finish_time")}
-        )
-        .withColumns(
-            {
-                "_has_fraction": F.col("start_time") > from_clock_seconds(start),
-                "_first_hour": whole_div(since, HOUR),
-                "_last_hour": whole_div(until, HOUR),
-            }
-        )
-        .withColumn(
-            "_shift_no", explode_range(first_shift, whole_div(last_hour, shifts.SHIFT_HOURS))
-        )
-        .withColumn("_setup_length", setup_seconds() + delay * MINUTE)
-        .withColumn("setup_end", add_seconds("start_time", F.col("_setup_length")))
+    return runs.withColumns(
+        {"_start": clock_seconds("start_time"), "_finish": clock_seconds("finish_time")}
+    ).withColumns(
+        {
+            "_has_fraction": F.col("start_time") > from_clock_seconds(start),
+            "_first_hour": whole_div(since, HOUR),
+            "_last_hour": whole_div(until, HOUR),
+        }
+    )
+
+
+def with_setup_end(runs: DataFrame, delay_minutes: Column) -> DataFrame:
+    """Add ``setup_end``, for a setup that breaks hold up by some minutes."""
+    lengths = runs.withColumn("_setup_length", setup_seconds() + delay_minutes * MINUTE)
+    return lengths.withColumn("setup_end", add_seconds("start_time", F.col("_setup_length")))
+
+
+def _per_shift(runs: DataFrame, breaks: Sequence[Break]) -> DataFrame:
+    """Repeat each run for every ``_shift_no`` it touches, with the ``setup_end`` that holds there."""
+    first_hour, last_hour = F.col("_first_hour"), F.col("_last_hour")
+    delay = shifts.first_break_delay(
+        F.col("_start"), F.col("_has_fraction"), setup_seconds(), F.col("_shift_no"), breaks
     )
+    first_shift = F.when(first_hour <= last_hour, whole_div(first_hour, shifts.SHIFT_HOURS))
+    shift_no = explode_range(first_shift, whole_div(last_hour, shifts.SHIFT_HOURS))
+    return with_setup_end(with_hour_span(runs).withColumn("_shift_no", shift_no), delay)
 
 
 def run_shifts(runs: DataFrame, breaks: Sequence[Break] = BREAKS) -> DataFrame:
@@ -219,11 +234,25 @@ def run_hours(
     Adds ``hour_end``, ``setup_end``, ``job_minutes``, ``setup_seconds`` and ``off_minutes``. The
     hour is then an ordinary key, so runs meet snapshots in an equi-join, not a range join.
     """
-    shift_begins = F.col("_shift_no") * shifts.SHIFT_HOURS
-    hour_no = explode_range(
-        F.greatest("_first_hour", shift_begins),
-        F.least("_last_hour", shift_begins + (shifts.SHIFT_HOURS - 1)),
-    )
+    opens = F.col("_shift_no") * shifts.SHIFT_HOURS
+    per_shift = _per_shift(runs, breaks)
+    return shift_hours(per_shift, opens, opens + shifts.SHIFT_HOURS, runs.columns, as_of, rule)
+
+
+def shift_hours(
+    per_shift: DataFrame,
+    opens: Column,
+    closes: Column,
+    columns: Sequence[str],
+    as_of: datetime,
+    rule: Rule,
+) -> DataFrame:
+    """The last step of :func:`run_hours`, for shifts of any length.
+
+    Takes runs with their hour span and setup end, once for each shift that ``opens`` and ``closes``
+    at the given hour numbers, and keeps their ``columns``.
+    """
+    hour_no = explode_range(F.greatest("_first_hour", opens), F.least("_last_hour", closes - 1))
     hour_start = F.col("_hour_no") * HOUR
     earned = rule(
         RunHour(
@@ -236,15 +265,11 @@ def run_hours(
             active_seconds=F.col("active_time"),
         )
     )
-    return (
-        _per_shift(runs, breaks)
-        .withColumn("_hour_no", hour_no)
-        .select(
-            *(name for name in runs.columns if name not in _PIECE),
-            end_of_hour("_hour_no").alias("hour_end"),
-            "setup_end",
-            *(value.alias(name) for name, value in earned._asdict().items()),
-        )
+    return per_shift.withColumn("_hour_no", hour_no).select(
+        *(name for name in columns if name not in _PIECE),
+        end_of_hour("_hour_no").alias("hour_end"),
+        "setup_end",
+        *(value.alias(name) for name, value in earned._asdict().items()),
     )
 
 

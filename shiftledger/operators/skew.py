@@ -87,3 +87,22 @@ def lookup_table(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> Da
         return rows.select(packed).distinct().select("_key.*")
     grouped = rows.groupBy(packed).agg(*aggregates)
     return grouped.select("_key.*", *grouped.columns[1:])
+
+
+def block_join(left: DataFrame, right: DataFrame, key: Sequence[str], block_rows: int) -> DataFrame:
+    """An inner join on a key that may have many rows on both sides.
+
+    Such a join makes far more rows than it reads, which adaptive execution cannot see coming. So a
+    key's ``left`` rows are dealt into blocks of about ``block_rows``, its ``right`` rows are copied
+    to each block, and the blocks are spread over all shuffle partitions.
+    """
+    blocks = lookup_table(left, key, F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def placed(rows: DataFrame, block: Column) -> DataFrame:
+        in_blocks = rows.join(blocks, list(key)).withColumn("_block", block).drop("_blocks")
+        return in_blocks.repartition(partitions, *key, "_block")
+
+    dealt = placed(left, F.pmod(F.xxhash64(*left.columns), "_blocks"))
+    copied = placed(right, F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    return copied.join(dealt.hint("shuffle_hash"), [*key, "_block"]).drop("_block")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import HOUR, MINUTE, nearest_hour, starting_hour
 from shiftledger.functions.shifts import shift_of_hour
-from shiftledger.sources.schemas import HOUR_KEY, SHIFT_KEY
+from shiftledger.sources.schemas import FILED_HOUR, HOUR_KEY, SHIFT_KEY
 
 # The timers that reports show in minutes, with the stored column of seconds behind each.
 REPORTED_TIMERS = {
@@ -41,7 +41,8 @@ def is_placeholder() -> Column:
 
 def with_hour_end(line_hours: DataFrame) -> DataFrame:
     """Add ``hour_end``, the end of the hour a snapshot describes: its stamp, rounded."""
-    return line_hours.withColumn("hour_end", nearest_hour("t_stamp"))
+    hour_end = F.col(FILED_HOUR) if FILED_HOUR in line_hours.columns else nearest_hour("t_stamp")
+    return line_hours.withColumn("hour_end", hour_end)
 
 
 def snapshot_hours(line_hours: DataFrame, *columns: str) -> DataFrame:

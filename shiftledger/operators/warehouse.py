@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.numeric import or_zero, total
-from shiftledger.sources.schemas import HOUR_KEY
+from shiftledger.sources.schemas import FILED_HOUR, HOUR_KEY
 
 
 def placed_prints(print_log: DataFrame) -> DataFrame:
@@ -32,7 +32,8 @@ def warehouse_hourly(print_log: DataFrame) -> DataFrame:
     This is the only pass that reports make over the largest table. ``window`` finds the hour with
     integer arithmetic, and each task adds up its labels before anything is shuffled.
     """
-    hour_end = F.window("man_t_stamp", "1 hour")["end"]
+    is_filed = FILED_HOUR in print_log.columns
+    hour_end = F.col(FILED_HOUR) if is_filed else F.window("man_t_stamp", "1 hour")["end"]
     return (
         placed_prints(print_log)
         .select("line", hour_end.alias("hour_end", metadata={}), "erp_quantity")

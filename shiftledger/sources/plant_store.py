@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.sources.plant_tables import PlantTables
+from shiftledger.sources.run_index import run_partitions
 from shiftledger.sources.schemas import DATA_DATE, DATED_BY
 from shiftledger.sources.stored_table import StoredTable
 
@@ -19,9 +20,10 @@ class PlantStore:
         self._folder = folder
 
     def table(self, name: str) -> StoredTable:
-        """The stored copy of a source table."""
+        """The stored copy of a source table. Runs are also divided by their length."""
         by_day = {DATA_DATE: F.to_date(DATED_BY[name])} if name in DATED_BY else None
-        return StoredTable(self.spark, f"{self._folder}/tables/{name}", by_day)
+        partition_by = run_partitions() if name == "job_runs" else by_day
+        return StoredTable(self.spark, f"{self._folder}/tables/{name}", partition_by)
 
     def quarantine(self, name: str) -> StoredTable:
         """The rows of a source table that were set aside."""

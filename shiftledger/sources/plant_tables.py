@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from shiftledger.functions.shifts import BREAKS, Break, break_calendar
-from shiftledger.sources.schemas import DATA_DATE, SCHEMAS, check_schema
+from shiftledger.sources.schemas import SCHEMAS, check_schema
 from shiftledger.sources.selection import Selection
 
 
@@ -36,7 +36,7 @@ def _table_property(name: str) -> property:
 
 
 class PlantTables:
-    """The ten input tables behind one reader, so that a job opens only those it needs."""
+    """The input tables behind one reader, so that a job opens only those it needs."""
 
     line_hours = _table_property("line_hours")
     job_runs = _table_property("job_runs")
@@ -48,6 +48,10 @@ class PlantTables:
     report_runs = _table_property("report_runs")
     plants = _table_property("plants")
     plant_lines = _table_property("plant_lines")
+    shift_calendar = _table_property("shift_calendar")
+    report_requests = _table_property("report_requests")
+    plant_zones = _table_property("plant_zones")
+    clock_readings = _table_property("clock_readings")
 
     def __init__(self, read: Callable[[str], DataFrame], breaks: Sequence[Break] | None = None):
         """``read`` returns a table, given its name. ``breaks`` replace the usual ones."""
@@ -105,7 +109,7 @@ class PlantTables:
 
         def read(name: str) -> DataFrame:
             rows = self._checked(name)
-            needs = [selection.needs(name, DATA_DATE in rows.columns) for selection in selections]
+            needs = [selection.needs(name, rows.columns) for selection in selections]
             return rows.where(reduce(or_, needs, F.lit(False)))
 
         return PlantTables(read, self.own_breaks)

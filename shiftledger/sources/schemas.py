@@ -1,4 +1,4 @@
-"""Declared schemas of the ten input tables, and the keys that results are reported by."""
+"""Declared schemas of the input tables, and the keys that results are reported by."""
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +21,9 @@ DATED_BY = {
     "time_log": "transdate",
 }
 
+# Bucketed copies of the snapshots and labels store the end of the hour that each row counts for.
+FILED_HOUR = "filed_hour_end"
+
 # The machine's stop causes: fault, infeed, miscellaneous, outfeed, safety and user.
 STOP_CAUSES = ("fltstp", "infstp", "miscstp", "outstp", "safstp", "usrstp")
 
@@ -99,6 +102,22 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "contact": "string",
     },
     "plant_lines": {"line": "string", "plant_id": "bigint", "report_from": "date"},
+    "shift_calendar": {
+        "plant_id": "bigint",
+        "valid_from": "timestamp_ntz",
+        "shift": "int",
+        "start_hour": "int",
+        "break_no": "int",
+        "break_start_minute": "int",
+        "break_minutes": "int",
+    },
+    "report_requests": {
+        "line": "string",
+        "range_start": "timestamp_ntz",
+        "range_end": "timestamp_ntz",
+    },
+    "plant_zones": {"plant_id": "bigint", "zone": "string"},
+    "clock_readings": {"plant_id": "bigint", "now_utc": "timestamp_ntz"},
 }
 
 

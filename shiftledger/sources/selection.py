@@ -1,6 +1,6 @@
 """Narrowing the plant tables to some lines and hours before any work is done."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 from functools import reduce
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import moment
 from shiftledger.functions.shifts import SHIFT_HOURS, SHIFTS
+from shiftledger.sources.run_index import SPAN_DAYS, may_reach
 from shiftledger.sources.schemas import (
     DATA_DATE,
     DATED_BY,
@@ -78,12 +79,13 @@ class Selection:
             end=last_stamp and last_stamp + _STAMP_SLACK,
         )
 
-    def needs(self, table: str, partitioned: bool = False) -> Column:
-        """Whether the selection depends on a row of an input table, which may be stored by day.
+    def needs(self, table: str, columns: Collection[str] = ()) -> Column:
+        """Whether the selection depends on a row of an input table.
 
         Each part compares a stored column with a constant, so it reaches the scan or the database.
+        Partition columns among the table's ``columns`` are bounded too.
         """
-        parts = [*self._line_conditions(table), *self._time_conditions(table, partitioned)]
+        parts = [*self._line_conditions(table), *self._time_conditions(table, columns)]
         return reduce(and_, parts, F.lit(True))
 
     def _line_conditions(self, table: str) -> Iterator[Column]:
@@ -95,17 +97,19 @@ class Selection:
         if self.line_pattern is not None:
             yield F.col(column).like(prefix + self.line_pattern.replace("\\", "\\\\"))
 
-    def _time_conditions(self, table: str, partitioned: bool) -> Iterator[Column]:
+    def _time_conditions(self, table: str, columns: Collection[str]) -> Iterator[Column]:
         if table not in DATED_BY:
             return
         slack = _STAMP_SLACK if table == "line_hours" else timedelta()
         start, end = (edge and _on_the_hour(edge) + slack for edge in (self.start, self.end))
 
-        stamp = F.col(DATED_BY[table])
+        stamp, partitioned = F.col(DATED_BY[table]), DATA_DATE in columns
         if table == "job_runs" and start:
             # A run counts however long ago it began, unless it was over before the start.
             recent = stamp >= moment(start - timedelta(hours=OPEN_RUN_HOURS))
             yield (F.col("finish_time") >= moment(start)) | (F.isnull("finish_time") & recent)
+            if partitioned and SPAN_DAYS in columns:
+                yield may_reach(start.date())
             start = None
 
         if start:

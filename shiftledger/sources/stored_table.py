@@ -19,6 +19,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -98,6 +99,26 @@ class StoredTable:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
         return self._read_folders(folders)
 
+    def partition_rows(self) -> DataFrame:
+        """The partitions that hold rows, as a table of the partition columns."""
+        types = dict(self.read(()).dtypes)
+        names = self._known.partition_columns
+        listed = [dict(zip(names, partition)) for partition in self.partitions()]
+        as_text = pa.Table.from_pylist(listed, pa.schema(dict.fromkeys(names, pa.string())))
+        return self._spark.createDataFrame(as_text).select([F.col(n).cast(types[n]) for n in names])
+
+    def read_matching(self, partitions: DataFrame) -> DataFrame:
+        """The partitions that a table of partition values names, chosen while the query runs.
+
+        Spark prunes by each join key alone, so the columns are made one key. ``partitions`` is
+        broadcast, and must be distinct values within the table's own range.
+        """
+        key = F.concat_ws("/", *(F.col(name).cast("string") for name in partitions.columns))
+        wanted = partitions.select(key.alias("_partition"))
+        # Pruning is planned only if the side that drives it has a filter of its own.
+        wanted = F.broadcast(wanted.where(F.col("_partition") > ""))
+        return self.read().join(wanted, key == F.col("_partition"), "left_semi")
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._commit(rows, keep=lambda partition: False)
