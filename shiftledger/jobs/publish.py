@@ -1,5 +1,6 @@
 """Publishing finished shift messages to an outbox table. Sending them is left to a mailer."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,15 @@ from pyspark.sql import functions as F
 from shiftledger.functions.clock import moment
 from shiftledger.functions.shifts import shift_end
 from shiftledger.functions.text import EVENT_URL
-from shiftledger.operators.messages import line_pages, report_messages
+from shiftledger.operators.messages import line_pages, report_messages, report_parts, report_rows
 from shiftledger.operators.report import report_cells
-from shiftledger.operators.scope import LOOKBACK_HOURS, count_requests, due_shifts, shift_requests
+from shiftledger.operators.scope import (
+    LOOKBACK_HOURS,
+    count_requests,
+    due_shifts,
+    for_lines,
+    shift_requests,
+)
 from shiftledger.operators.timelog import shift_time_log
 from shiftledger.sources.plant_tables import PlantTables
 from shiftledger.sources.schemas import MESSAGE_KEY
@@ -63,7 +70,8 @@ class Outbox:
             first, last = (pick(days_of(partitions), default=None) for pick in (min, max))
             due = due_shifts(tables.plant_lines, as_of, first, last)
             scope = due.join(pending, MESSAGE_KEY, "left_semi")
-            messages = self._render(tables, scope, partitions, as_of)
+            lines = tables.plant_lines.join(pending, "plant_id", "left_semi")
+            messages = self._render(for_lines(tables, lines), scope, partitions, as_of)
             self.messages.upsert(messages, pending.select(*MESSAGE_KEY), partitions)
             self._answered.merge(pending, DataFrame.distinct, {part[:1] for part in partitions})
 
@@ -84,13 +92,56 @@ class Outbox:
         self, tables: PlantTables, scope: DataFrame, partitions: set[Partition], as_of: datetime
     ) -> DataFrame:
         """The messages of ``scope``, reading the source tables for its shifts only."""
-        shifts = [(date.fromisoformat(day), int(shift)) for day, shift in partitions]
-        tables = tables.narrowed(*Selection.covering_shifts(shifts))
-        cells, log = report_cells(tables, as_of), shift_time_log(tables.time_log)
-        pages = line_pages(scope, cells, log, self._event_url)
+        pages = line_pages(scope, *_cells_and_log(tables, partitions, as_of), self._event_url)
         return report_messages(pages, scope, tables.plants)
 
 
+class PartedOutbox:
+    """Each plant's shift report as numbered parts of bounded size, divided by date and shift."""
+
+    def __init__(self, spark: SparkSession, folder: str, max_bytes: int, event_url: str = EVENT_URL):
+        by_shift = {"shift_date": F.col("shift_date"), "shift": F.col("shift")}
+        self.parts = StoredTable(spark, f"{folder}/parts", by_shift)
+        self._max_bytes = max_bytes
+        self._event_url = event_url
+
+    def publish(
+        self,
+        tables: PlantTables,
+        as_of: datetime,
+        first_date: date | None = None,
+        last_date: date | None = None,
+        shift: int | None = None,
+        plant_ids: Sequence[int] | None = None,
+    ) -> DataFrame:
+        """Publish the chosen plants' shifts, by default all, and return their parts as read back.
+
+        All earlier parts of those reports go in the same commit, also if there are fewer now. The
+        parts of other plants and shifts stay.
+        """
+        is_chosen = F.lit(True) if plant_ids is None else F.col("plant_id").isin(list(plant_ids))
+        lines = tables.plant_lines.where(is_chosen).join(tables.plants, "plant_id", "left_semi")
+        scope = due_shifts(lines, as_of, first_date, last_date)
+        if shift is not None:
+            scope = scope.where(F.col("shift") == shift)
+        if plant_ids is not None:
+            tables = for_lines(tables, lines)
+
+        partitions = self.parts.partitions_of(scope)
+        rows = report_rows(scope, *_cells_and_log(tables, partitions, as_of), self._event_url)
+        parts = report_parts(rows, tables.plants, self._max_bytes)
+        self.parts.upsert(parts, scope.select(*MESSAGE_KEY).distinct(), partitions)
+        return self.parts.read(partitions).where(is_chosen)
+
+
+def _cells_and_log(
+    tables: PlantTables, partitions: set[Partition], as_of: datetime
+) -> tuple[DataFrame, DataFrame]:
+    shifts = [(date.fromisoformat(day), int(shift)) for day, shift in partitions]
+    tables = tables.narrowed(*Selection.covering_shifts(shifts))
+    return report_cells(tables, as_of), shift_time_log(tables.time_log)
+
+
 def _reportable(asked: DataFrame, tables: PlantTables, as_of: datetime) -> DataFrame:
     """The requests for a finished shift of a known plant that had a line to report by then."""
     since = (

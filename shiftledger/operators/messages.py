@@ -1,4 +1,4 @@
-"""Laying the report out for readers: as rows of text cells, and as one HTML message per shift."""
+"""Laying the report out for readers: as rows of text cells, and as HTML messages or their parts."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from shiftledger.functions.numeric import as_column, or_zero
 from shiftledger.functions.shifts import shift_start
 from shiftledger.functions.text import escape_html, html_row, link_events
+from shiftledger.operators.packing import pack_texts
 from shiftledger.operators.report import GRID_METRICS, grid_total, shift_columns
+from shiftledger.operators.skew import lookup_table
 from shiftledger.operators.timelog import PRINTED_COLUMNS
 from shiftledger.sources.schemas import MESSAGE_KEY, SHIFT_KEY
 
@@ -49,16 +51,20 @@ def report_sections(scope: DataFrame, cells: DataFrame, log: DataFrame) -> DataF
 
     A shift without any reported hour keeps its grid, with nothing between labels and totals.
     """
-    scope = scope.select(*SHIFT_KEY)
+    return _sections(scope.select(*SHIFT_KEY), cells, log)
+
+
+def _sections(scope: DataFrame, cells: DataFrame, log: DataFrame) -> DataFrame:
+    keys = scope.columns
     grids = (
         scope.join(shift_columns(cells), SHIFT_KEY, "left")
-        .select(*SHIFT_KEY, F.posexplode(_grid_rows()).alias("index", "cells"))
-        .selectExpr(*SHIFT_KEY, f"{GRID_SECTION} AS section_no", "index + 1 AS row_no", "cells")
+        .select(*keys, F.posexplode(_grid_rows()).alias("index", "cells"))
+        .selectExpr(*keys, f"{GRID_SECTION} AS section_no", "index + 1 AS row_no", "cells")
     )
 
     # Spark sizes the scope by the short list of lines it was expanded from, and would broadcast it.
-    logs = log.join(scope.hint("merge"), SHIFT_KEY, "left_semi").select(
-        *SHIFT_KEY,
+    logs = log.join(scope.hint("merge"), SHIFT_KEY).select(
+        *keys,
         F.lit(LOG_SECTION).alias("section_no"),
         "row_no",
         F.array(*map(_as_text, PRINTED_COLUMNS)).alias("cells"),
@@ -160,3 +166,38 @@ def report_messages(pages: DataFrame, scope: DataFrame, plants: DataFrame) -> Da
         *figures,
         body.alias("body"),
     )
+
+
+def report_rows(scope: DataFrame, cells: DataFrame, log: DataFrame, event_url: str) -> DataFrame:
+    """:func:`report_sections` with their plant, each as the ``text`` of a table row.
+
+    Every row names its line, so it can be read in whichever part it ends up.
+    """
+    # Only what crews have typed needs escaping. The grid holds numbers and fixed labels.
+    typed = F.transform("cells", lambda cell: link_events(cell, event_url))
+    safe = F.when(F.col("section_no") == LOG_SECTION, typed).otherwise(F.col("cells"))
+    joined = F.concat_ws("</td><td>", link_events("line", event_url), safe)
+    rows = _sections(scope.select("plant_id", *SHIFT_KEY), cells, log)
+    return rows.withColumn("text", _text("<tr><td>", joined, "</td></tr>")).drop("cells")
+
+
+def report_parts(rows: DataFrame, plants: DataFrame, max_bytes: int) -> DataFrame:
+    """Each plant's :func:`report_rows` of a shift as addressed parts of at most ``max_bytes``.
+
+    The bodies, in the order of ``part_no``, join to the full text. No task ever holds that text.
+    """
+    packed = pack_texts(rows, MESSAGE_KEY, ["line", "section_no", "row_no"], max_bytes)
+    heads = lookup_table(packed, MESSAGE_KEY, F.max("part_no").alias("parts"))
+    start = shift_start("shift_date", "shift").cast("string")
+    subject = F.format_string(f"{_SUBJECT}%s (%d/%d)", start, "part_no", "parts")
+    return packed.join(heads.join(plants, "plant_id"), MESSAGE_KEY).select(
+        *MESSAGE_KEY,
+        "part_no",
+        "parts",
+        "recipients",
+        subject.alias("subject"),
+        F.col("first.line").alias("first_line"),
+        F.col("last.line").alias("last_line"),
+        F.octet_length("text").cast("long").alias("bytes"),
+        F.col("text").alias("body"),
+    )

@@ -10,12 +10,38 @@ from shiftledger.functions import shifts
 from shiftledger.functions.clock import HOUR, add_seconds, clock_seconds, midnight, moment
 from shiftledger.functions.numeric import whole_div
 from shiftledger.operators.intervals import explode_range
-from shiftledger.operators.skew import spread
-from shiftledger.sources.schemas import MESSAGE_KEY, SHIFT_KEY
+from shiftledger.operators.skew import BROADCAST_ROWS, spread
+from shiftledger.sources.plant_tables import PlantTables
+from shiftledger.sources.schemas import DATED_BY, LOG_LINE_PREFIX, MESSAGE_KEY, SHIFT_KEY
+from shiftledger.sources.selection import Selection
 
 # The scheduler reports three days back, which gives crews time to finish their logs.
 LOOKBACK_HOURS = 72
 
+# Up to this many lines are named in a filter, which reaches the files or the database.
+_NAMED_LINES = 64
+
+
+def for_lines(tables: PlantTables, plant_lines: DataFrame) -> PlantTables:
+    """Tables that are complete for some listed lines, and spare a report the work for the others.
+
+    Other lines' rows are dropped as they are read, before any shuffle. Only a list too long to
+    broadcast is not applied, since shuffling the raw rows by line would cost more than it saves.
+    """
+    lines = plant_lines.select("line")
+    named = [row.line for row in lines.coalesce(1).take(_NAMED_LINES + 1)]
+    if len(named) <= _NAMED_LINES:
+        return tables.narrowed(Selection(lines=named))
+    if lines.count() > BROADCAST_ROWS:
+        return tables
+
+    def of_lines(name: str) -> DataFrame:
+        as_logged = F.concat(F.lit(LOG_LINE_PREFIX), "line").alias("lineid")
+        keys = lines.select(as_logged) if name == "time_log" else lines
+        return tables.table(name).join(F.broadcast(keys), keys.columns, "left_semi")
+
+    return tables.replaced(**{name: of_lines(name) for name in DATED_BY})
+
 
 def explode_shifts(rows: DataFrame, start: Column, end: Column) -> DataFrame:
     """Repeat each row per shift from ``start``, a shift change, that has ended by ``end``."""

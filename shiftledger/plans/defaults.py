@@ -10,6 +10,9 @@ AS_OF = datetime(2024, 1, 31)
 # Models learn from what happened before the period's last week, and predict that week.
 LEARN_UNTIL = AS_OF - timedelta(weeks=1)
 
+# The size limit, in bytes, of one part of a report that is published in parts.
+PART_BYTES = 8192
+
 # The lines of the first plant, shown side by side in the off-time overview.
 OFF_TIME_LINES = ("1", "2", "8", "9")
 
