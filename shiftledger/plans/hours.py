@@ -1,5 +1,6 @@
 """Queries with one row per hour."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -7,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.functions.allocation import RULES
 from shiftledger.functions.shifts import Break
+from shiftledger.jobs.bucketing import BucketedTables
 from shiftledger.operators import hourly, offtime, snapshots, warehouse
 from shiftledger.plans.defaults import AS_OF, OFF_TIME_LINES, ON_DEMAND_BREAKS
 from shiftledger.sources.plant_tables import Source, open_tables
 from shiftledger.sources.schemas import SHIFT_KEY
 from shiftledger.sources.selection import Selection
+from shiftledger.sources.workspace import new_folder
 
 
 def hourly_performance(
@@ -64,6 +67,22 @@ def selected_line_performance(
     )
 
 
+def catalog_hourly_performance(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    database: str | None = None,
+    buckets: int | None = None,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """The hourly report from bucketed catalog tables, which are published first if need be."""
+    tables = open_tables(spark, source)
+    database = database or f"plants_{uuid.uuid4().hex}"
+    bucketed = BucketedTables(spark, database, output or new_folder(spark, "catalog"))
+    bucketed.publish(tables, buckets)
+    return hourly.hourly_performance(bucketed.over(tables), as_of)
+
+
 def hourly_counters(spark: SparkSession, source: Source) -> DataFrame:
     """Stoppage minutes, running minutes and actual rate per line and hour."""
     return snapshots.hourly_counters(open_tables(spark, source).line_hours)
