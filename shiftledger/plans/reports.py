@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.functions.allocation import RULES
 from shiftledger.functions.text import EVENT_URL
-from shiftledger.jobs.publish import Outbox
-from shiftledger.operators import messages, report, scope, timelog
-from shiftledger.plans.defaults import AS_OF
+from shiftledger.jobs.handover import handover_runs
+from shiftledger.jobs.publish import Outbox, PartedOutbox
+from shiftledger.jobs.report_history import LINE_GROUPS, ReportHistory
+from shiftledger.operators import calendars, messages, report, scope, timelog, zones
+from shiftledger.plans.defaults import AS_OF, PART_BYTES
+from shiftledger.sources.plant_store import PlantStore
 from shiftledger.sources.plant_tables import Source, open_tables
 from shiftledger.sources.selection import Selection
 from shiftledger.sources.workspace import new_folder
@@ -44,6 +47,24 @@ def shift_report_outbox(
     return outbox.publish(tables, as_of, first_date, last_date, shift)
 
 
+def shift_report_parts(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    max_bytes: int = PART_BYTES,
+    first_date: date | None = None,
+    last_date: date | None = None,
+    shift: int | None = None,
+    plant_ids: Sequence[int] | None = None,
+    as_of: datetime = AS_OF,
+    event_url: str = EVENT_URL,
+) -> DataFrame:
+    """Publish each plant's shift report as numbered parts that are small enough to mail."""
+    outbox = PartedOutbox(spark, output or new_folder(spark, "outbox"), max_bytes, event_url)
+    tables = open_tables(spark, source)
+    return outbox.publish(tables, as_of, first_date, last_date, shift, plant_ids)
+
+
 def shift_report(
     spark: SparkSession,
     source: Source,
@@ -104,6 +125,56 @@ def report_scope(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -
     return scope.report_scope(tables.plant_lines, as_of, tables.breaks)
 
 
+def plant_calendar_scope(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+    """Every line and shift to report under its plant's own calendar, with window and breaks."""
+    return calendars.ShiftCalendar.of(open_tables(spark, source)).due_shifts(as_of)
+
+
+def plant_calendar_report(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, rule: str = "report"
+) -> DataFrame:
+    """Each line's shift totals under its plant's own dated calendar of shifts and breaks."""
+    tables = open_tables(spark, source)
+    calendar = calendars.ShiftCalendar.of(tables)
+    return calendars.calendar_totals(calendars.calendar_cells(tables, calendar, as_of, RULES[rule]))
+
+
+def report_request_batch(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    refresh_from: date | None = None,
+    line_groups: int = LINE_GROUPS,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Answer a table of requests, each for a line and a time range, from a stored history."""
+    tables = open_tables(spark, source)
+    history = ReportHistory(spark, output or new_folder(spark, "report-history"), line_groups)
+    if refresh_from or not history.exists():
+        history.record(tables, refresh_from)
+    return history.answer(tables.report_requests, as_of, tables.breaks)
+
+
+def shift_progress_by_zone(spark: SparkSession, source: Source) -> DataFrame:
+    """Each line's progress in the shift that is running, in its plant's zone, at a UTC instant."""
+    tables = open_tables(spark, source)
+    clocks = zones.plant_clocks(tables.clock_readings, tables.plant_zones)
+    return zones.shift_progress(tables, clocks)
+
+
+def shift_handover_runs(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    lookback_hours: int = scope.LOOKBACK_HOURS,
+) -> DataFrame:
+    """The runs that each shift asked for by the scheduler left to the next, from the stored runs."""
+    tables = open_tables(spark, source)
+    runs = PlantStore(spark, output or new_folder(spark, "store")).working_copy("job_runs", tables)
+    asked = scope.shift_requests(tables.report_runs, lookback_hours)
+    return handover_runs(runs, asked, tables.plant_lines)
+
+
 def shift_time_log(
     spark: SparkSession,
     source: Source,
