@@ -9,13 +9,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftledger.functions.clock import MINUTE
 from shiftledger.functions.shifts import BREAKS, Break
 from shiftledger.plans.defaults import AS_OF
 from shiftledger.sources.plant_tables import PlantTables
 from shiftledger.sources.workspace import new_folder
+from shiftledger.streaming.closing import CLOSING_TIMEOUT, ShiftClosing
 from shiftledger.streaming.feeds import table_feed
 from shiftledger.streaming.labels import PrintSessions, WarehouseHours
 from shiftledger.streaming.line_status import LineStatus
+from shiftledger.streaming.postings import POSTING_DELAY, WarehouseLedger
 from shiftledger.streaming.reconciliation import FillerWarehouseMatch, counts_feed
 from shiftledger.streaming.reports import ShiftGrids
 from shiftledger.streaming.snapshots import BestSnapshots, SnapshotGaps, StoppageAlerts
@@ -134,3 +137,34 @@ def stream_line_status(
     return live.catch_up(
         table_feed(spark, data_dir, "job_run_changes", live.folder, files_per_batch, max_file_days)
     )
+
+
+def stream_warehouse_postings(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    delay_minutes: int = POSTING_DELAY // MINUTE,
+    files_per_batch: int | None = None,
+    max_file_days: int | None = None,
+) -> DataFrame:
+    """Each hour's warehouse total, posted once as it closes; later labels are corrections."""
+    live = WarehouseLedger(spark, output or new_folder(spark, "ledger"), delay_minutes * MINUTE)
+    feed = table_feed(spark, data_dir, "print_log", live.folder, files_per_batch, max_file_days)
+    return live.catch_up(feed)
+
+
+def stream_shift_closing(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    timeout_minutes: int = CLOSING_TIMEOUT // MINUTE,
+    as_of: datetime = AS_OF,
+    files_per_batch: int | None = None,
+    max_file_days: int | None = None,
+) -> DataFrame:
+    """Declare each shift final once it is complete or has timed out, and log every revision."""
+    folder, timeout = output or new_folder(spark, "shift-closing"), timeout_minutes * MINUTE
+    plant_lines = PlantTables.from_parquet(spark, data_dir).plant_lines
+    live = ShiftClosing(spark, folder, plant_lines, as_of, timeout)
+    feed = table_feed(spark, data_dir, "line_hours", live.folder, files_per_batch, max_file_days)
+    return live.catch_up(feed)

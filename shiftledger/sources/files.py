@@ -1,6 +1,8 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
 import uuid
+from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +40,13 @@ class Folder:
         status = self._files.getFileStatus(self._resolve(name))
         return f"{status.getLen()}-{status.getModificationTime()}"
 
+    def date_in_order(self, names: Sequence[str]) -> None:
+        """Deal some files' times of change out again, so that they rise in the order given."""
+        paths = [self._resolve(name) for name in names]
+        times = sorted(self._files.getFileStatus(path).getModificationTime() for path in paths)
+        for path, time in zip(paths, accumulate(times, lambda last, own: max(last + 1, own))):
+            self._files.setTimes(path, time, -1)
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._resolve(name))

@@ -1,6 +1,7 @@
 """Stored results that Structured Streaming keeps current.
 
-Snapshots and labels arrive up to days late, and none may be ignored. A watermark would drop them,
-and without one a state store would grow for ever. So the state of each stream is the stored table
-itself: a batch is reduced, and then folded into just the days it touches.
+Snapshots and labels arrive up to days late, and none may be ignored. A result that only has to be
+current uses the stored table itself as its state: a batch is reduced, and then folded into just the
+days it touches. Results that must *close* as time passes, ``postings`` and ``closing``, also keep
+state in Spark's state store under a watermark, and lead late rows around it.
 """

@@ -68,7 +68,10 @@ def table_feed(
 
 
 def _cut_into_pieces(rows: DataFrame, version: str, folder: Folder) -> str:
-    """Write the rows not cut before as files enough for several batches that each use all cores."""
+    """Write the rows not cut before as files enough for several batches that each use all cores.
+
+    A stream takes files by their age, so they are dated in the order of their rows.
+    """
     spark, pieces, done = rows.sparkSession, f"{folder.path}/pieces/*", f"versions/{version}"
     if folder.exists(done):
         return pieces
@@ -81,6 +84,9 @@ def _cut_into_pieces(rows: DataFrame, version: str, folder: Folder) -> str:
     per_batch = rows.count() / _BATCHES
     files_per_batch = min(spark.sparkContext.defaultParallelism, per_batch // _LEAST_PIECE_ROWS + 1)
     writer = rows.write.option("maxRecordsPerFile", math.ceil(per_batch / files_per_batch))
-    writer.parquet(f"{folder.path}/pieces/{uuid.uuid4().hex}")
+    cut = f"pieces/{uuid.uuid4().hex}"
+    writer.parquet(f"{folder.path}/{cut}")
+    files = sorted(name for name in folder.names(cut) if name.startswith("part-"))
+    folder.date_in_order([f"{cut}/{name}" for name in files])
     folder.create_text(done, "")
     return pieces

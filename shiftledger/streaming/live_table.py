@@ -61,6 +61,15 @@ class LiveTable(ABC):
         return self._tables[-1]
 
 
+def event_time(seconds: Column) -> Column:
+    """Clock seconds as the zoned timestamp that a watermark needs.
+
+    They are taken for seconds since 1970. No zone comes into it, and no stamp, however old, lies
+    behind the watermark with which a stream starts.
+    """
+    return F.timestamp_seconds(seconds)
+
+
 def line_spans(rows: DataFrame, first: Column | str, last: Column | str) -> DataFrame:
     """Per line, the ``span_start`` and ``span_end`` that enclose some rows."""
     return lookup_table(
