@@ -9,9 +9,10 @@ from shiftledger.functions.numeric import total
 from shiftledger.functions.shifts import shift_end, shift_holding, shift_start
 from shiftledger.operators.changes import RUN_COLUMNS
 from shiftledger.operators.gaps import absent_hours, zero_snapshots
+from shiftledger.operators.hour_assignment import restamped
 from shiftledger.operators.hourly import reported_hours
-from shiftledger.operators.report import hour_cells, with_targets
-from shiftledger.operators.runs import clip_runs, match_until, run_shifts
+from shiftledger.operators.report import hour_cells, report_cells, shift_totals, with_targets
+from shiftledger.operators.runs import clip_runs, run_shifts
 from shiftledger.operators.skew import broadcast_if_small, lookup_table
 from shiftledger.operators.snapshots import (
     hourly_counters,
@@ -20,6 +21,7 @@ from shiftledger.operators.snapshots import (
     with_hour_end,
 )
 from shiftledger.sources.plant_tables import PlantTables
+from shiftledger.sources.run_index import match_until
 from shiftledger.sources.schemas import RUN_KEY, SHIFT_KEY
 from shiftledger.sources.workspace import cut_lineage
 
@@ -99,3 +101,10 @@ def backfill_effect(tables: PlantTables, as_of: datetime) -> DataFrame:
         .agg(*sums)
         .where("new_hours > old_hours")
     )
+
+
+def restamping_effect(tables: PlantTables, as_of: datetime) -> DataFrame:
+    """The shifts whose totals move when late-stamped snapshots count for the hour they describe."""
+    corrected = tables.replaced(line_hours=restamped(tables.line_hours))
+    old, new = (shift_totals(report_cells(side, as_of)) for side in (tables, corrected))
+    return changed_totals(old, new)

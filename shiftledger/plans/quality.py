@@ -4,8 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftledger.analytics import audits
-from shiftledger.operators import gaps
+from shiftledger.analytics import audits, reversals
+from shiftledger.operators import gaps, hour_assignment
 from shiftledger.operators.scope import LOOKBACK_HOURS
 from shiftledger.plans.defaults import AS_OF
 from shiftledger.sources.plant_tables import Source, open_tables
@@ -35,6 +35,11 @@ def snapshot_audit(spark: SparkSession, source: Source) -> DataFrame:
     return audits.snapshot_audit(open_tables(spark, source).line_hours)
 
 
+def snapshot_hour_assignment(spark: SparkSession, source: Source) -> DataFrame:
+    """The hour that each snapshot really describes, and the gaps that moving it closes or opens."""
+    return hour_assignment.assign_hours(open_tables(spark, source).line_hours)
+
+
 def frozen_counters(spark: SparkSession, source: Source) -> DataFrame:
     """Stretches in which a machine kept sending the same non-zero counters."""
     return audits.frozen_counters(open_tables(spark, source).line_hours)
@@ -51,6 +56,16 @@ def repeated_prints(spark: SparkSession, source: Source) -> DataFrame:
     return audits.repeated_prints(open_tables(spark, source).print_log)
 
 
+def label_reversal_matching(spark: SparkSession, source: Source) -> DataFrame:
+    """The label that each reversal cancels, and whether that lies in another shift."""
+    return reversals.match_reversals(open_tables(spark, source).print_log)
+
+
+def reversal_shift_transfers(spark: SparkSession, source: Source) -> DataFrame:
+    """How each shift's warehouse figure changes if reversals count where their labels did."""
+    return reversals.reversal_transfers(label_reversal_matching(spark, source))
+
+
 def silent_printers(spark: SparkSession, source: Source, min_hours: int = 3) -> DataFrame:
     """Stretches in which a line kept filling bottles but printed no label."""
     tables = open_tables(spark, source)

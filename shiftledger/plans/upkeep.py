@@ -65,6 +65,13 @@ def restate_after_backfill(
     return restatement.backfill_effect(open_tables(spark, source), as_of)
 
 
+def restate_after_hour_assignment(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The shifts whose totals move when late-stamped snapshots are put back into their hours."""
+    return restatement.restamping_effect(open_tables(spark, source), as_of)
+
+
 def close_shift_books(
     spark: SparkSession, source: Source, output: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
