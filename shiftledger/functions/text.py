@@ -65,6 +65,11 @@ def cited_events(text: Column | str, base_url: str) -> Column:
     return F.regexp_extract_all(text, F.lit(_event_pattern(base_url)), 1).cast("array<bigint>")
 
 
+def without_event_links(text: Column | str, base_url: str) -> Column:
+    """A text with a space in place of each breakdown-event address."""
+    return F.regexp_replace(text, _event_pattern(base_url), " ")
+
+
 def escape_html(text: Column | str) -> Column:
     """Text made safe for an HTML element or a double-quoted attribute."""
     for character, entity in _HTML_ENTITIES.items():

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftledger.analytics import breakdowns, issues
+from shiftledger.analytics import breakdowns, issues, similar_issues
 from shiftledger.functions.text import EVENT_URL
 from shiftledger.plans.defaults import AS_OF
 from shiftledger.sources.plant_tables import Source, open_tables
@@ -33,6 +33,20 @@ def repeat_issues(spark: SparkSession, source: Source) -> DataFrame:
     return issues.repeat_issues(open_tables(spark, source).time_log)
 
 
+def similar_past_issues(
+    spark: SparkSession,
+    source: Source,
+    matches: int = similar_issues.MATCHES,
+    min_similarity: float = similar_issues.MIN_SIMILARITY,
+    event_url: str = EVENT_URL,
+) -> DataFrame:
+    """For each log entry, the most alike ones from its plant's earlier shifts."""
+    tables = open_tables(spark, source)
+    return similar_issues.similar_past_issues(
+        tables.time_log, tables.plant_lines, matches, min_similarity, event_url
+    )
+
+
 def issue_association_rules(spark: SparkSession, source: Source) -> DataFrame:
     """Which activities tend to occur in the same shift on the same line."""
     return issues.association_rules(open_tables(spark, source).time_log)
