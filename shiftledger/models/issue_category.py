@@ -1,67 +1,99 @@
-"""Suggesting a log entry's activity from its comments."""
+"""Suggesting a log entry's activity from its comments.
+
+The model is naive Bayes, held as two tables: one row per activity, and one per word and activity that
+were seen together. Comments are scored by a join with them. Activities are typed freely, so there can
+be any number, and none is left out for being rare.
+"""
 
-import math
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.text import normal_form, prose, words
-from shiftledger.operators.skew import largest_groups
+from shiftledger.operators.skew import broadcast_if_small, lookup_table, spread
 from shiftledger.operators.timelog import log_entries, number_entries
 from shiftledger.sources.schemas import SHIFT_KEY
+from shiftledger.sources.workspace import work_table
 
-# The model has a weight for each activity and each of this many slots of hashed words.
-_SLOTS = 1 << 15
+_SMOOTHING = 0.01
 
-MIN_ACTIVITY_SHARE = 0.005
+# Logarithms are added as whole multiples of one part in this many, so that row order cannot matter.
+_SCALE = 2**30
 
 
-def suggest_activities(
-    time_log: DataFrame, suggest_from: date, min_share: float = MIN_ACTIVITY_SHARE
-) -> DataFrame:
+def suggest_activities(time_log: DataFrame, suggest_from: date) -> DataFrame:
     """An activity and a confidence for the entries from ``suggest_from`` on and for blank ones.
 
-    A naive Bayes classifier learns from the other entries which words go with which activity. A
-    word counts once per comment, so a pasted alarm dump cannot drown the sentence before it.
-
-    Activities are typed freely, so only those on ``min_share`` of the learning entries are
-    suggested, or failing that the most frequent one. That bounds the model by ``1 / min_share``.
+    The other entries teach which words go with which activity. A word counts once per comment, so a
+    pasted alarm dump cannot drown the sentence before it. A comment is given the likeliest of the
+    activities with which it shares a word, and failing that the most frequent one.
     """
     entries = log_entries(time_log)
     activity = normal_form("description").alias("activity")
-    comment_words = words(prose("combined_comments")).alias("words")
+    comment_words = F.sort_array(words(prose("combined_comments"))).alias("words")
     teaches = (F.col("shift_date") < suggest_from) & activity.isNotNull()
 
+    # Each entry is also counted under the null word, which gives the activities' frequencies.
+    word = F.explode(F.array_append(comment_words, F.lit(None).cast("string"))).alias("word")
+    counts = entries.where(teaches).select(activity, word).groupBy("activity", "word").count()
+    counts = work_table(counts, "activity-words")
+
     key = [*SHIFT_KEY, "row_no"]
-    learning = entries.where(teaches).select(activity, comment_words)
     asked = number_entries(entries).where(~teaches).select(*key, activity, comment_words)
-    suggested = _classify(learning, asked, _frequent_activities(learning, min_share))
-    return suggested.select(*key, "activity", "predicted", "confidence")
-
-
-def _frequent_activities(learning: DataFrame, min_share: float) -> list[str]:
-    entries, largest = largest_groups(learning, "activity", math.ceil(1 / min_share))
-    frequent = [activity for activity, count in largest if count >= min_share * entries]
-    return frequent or [activity for activity, _ in largest[:1]]
-
-
-def _classify(learning: DataFrame, asked: DataFrame, activities: list[str]) -> DataFrame:
-    if not activities:
-        return asked.withColumns(
-            {"predicted": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
-        )
-
-    names = F.lit(activities)
-    labelled = learning.withColumn("label", F.array_position(names, F.col("activity")) - 1)
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_SLOTS, binary=True)
-    model = NaiveBayes(smoothing=0.01).fit(hashing.transform(labelled.where("label >= 0")))
-    return model.transform(hashing.transform(asked)).withColumns(
-        {
-            "predicted": names[F.col("prediction").cast("int")],
-            "confidence": F.array_max(vector_to_array(F.col("probability"))),
-        }
+    asked = work_table(asked.withColumn("comment", F.md5(F.concat_ws(" ", "words"))), "comments")
+    likeliest = _likeliest(asked.select("comment", "words").dropDuplicates(["comment"]), counts)
+    commonest, its_share = _commonest(counts)
+    return asked.join(likeliest, "comment", "left").select(
+        *key,
+        "activity",
+        F.coalesce("predicted", F.lit(commonest)).alias("predicted"),
+        F.coalesce("confidence", F.lit(its_share)).alias("confidence"),
+    )
+
+
+def _commonest(counts: DataFrame) -> tuple[str | None, float]:
+    first = F.min_by("activity", F.struct(-F.col("count"), "activity"))
+    share = F.coalesce(F.max("count") / F.sum("count"), F.lit(0.0))
+    return tuple(counts.where(F.isnull("word")).agg(first, share).first())
+
+
+def _scaled_log(value: Column) -> Column:
+    return F.round(F.log(value) * _SCALE).cast("long")
+
+
+def _likeliest(comments: DataFrame, counts: DataFrame) -> DataFrame:
+    """``predicted`` and its ``confidence`` for each distinct ``comment`` that has a known word."""
+    count, is_word = F.col("count"), F.isnotnull("word")
+    pairs, vocabulary = counts.agg(F.count("*"), F.count_distinct("word")).first()
+    word_total = F.sum(F.when(is_word, count)) + _SMOOTHING * vocabulary
+    activities = lookup_table(
+        counts,
+        ["activity"],
+        _scaled_log(F.sum(F.when(~is_word, count))).alias("prior"),
+        _scaled_log(_SMOOTHING / word_total).alias("if_unseen"),
+    )
+    evidence = counts.where(is_word).select(
+        "word", "activity", _scaled_log(1 + count / _SMOOTHING).alias("if_seen")
+    )
+    used = spread(comments, "comment").select("comment", F.explode("words").alias("word"))
+    evidence = broadcast_if_small(evidence, pairs)
+    known = used.join(evidence, "word", "left_semi").groupBy("comment").count()
+    scores = (
+        used.join(evidence, "word")
+        .groupBy("comment", "activity")
+        .agg(F.sum("if_seen").alias("if_seen"))
+        .join(known, "comment")
+        .join(broadcast_if_small(activities, pairs), "activity")
+        .selectExpr("comment", "activity", "prior + count * if_unseen + if_seen AS score")
+    )
+    best = scores.groupBy("comment").agg(
+        F.min_by("activity", F.struct(-F.col("score"), "activity")).alias("predicted"),
+        F.max("score").alias("best"),
+    )
+    odds = F.round(F.exp((F.col("score") - F.col("best")) / _SCALE) * _SCALE).cast("long")
+    return (
+        scores.join(best, "comment")
+        .groupBy("comment", "predicted")
+        .agg((_SCALE / F.sum(odds)).alias("confidence"))
     )

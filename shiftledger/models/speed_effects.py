@@ -18,6 +18,9 @@ _LEAST_RUNNING_MINUTES = 30
 # The solver stops when no pack size's mean error exceeds this share of the top speed.
 _TOLERANCE = 1e-11
 
+# Exact arithmetic needs one step for each pack size. Rounding may take this many times as long.
+_STEPS_PER_PACK_SIZE = 10
+
 
 def speed_cells(hours: DataFrame) -> DataFrame:
     """Mean speed, as a share of the scheduled rate, per line and pack size in single-job hours."""
@@ -64,9 +67,11 @@ def _pack_effects(cells: DataFrame) -> DataFrame:
 
     equations = _pack_imbalance(cells, "mean_speed")
     state = cut_lineage(equations.withColumns({"pack_effect": F.lit(0.0), "direction": error}))
-    size, worst = state.agg(*progress).first()
+    size, worst, steps_left = state.agg(*progress, F.count("*") * _STEPS_PER_PACK_SIZE).first()
     (top_speed,) = cells.agg(F.max("mean_speed")).first()
     while size and worst > _TOLERANCE * top_speed:
+        if (steps_left := steps_left - 1) < 0:
+            raise ArithmeticError(f"the pack effects do not settle; the error is still {worst}")
         moved = cells.join(state.select("pack_size", "direction"), "pack_size")
         response = _pack_imbalance(moved, "direction").drop("hours").toDF("pack_size", "response")
         # A checkpoint would carry the size estimate along, and each step's joins would square it.
