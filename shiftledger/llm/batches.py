@@ -12,9 +12,14 @@ SLICE_BYTES = 1 << 20
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive runs of whole texts, each of about ``SLICE_BYTES`` or of one longer text."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    return sized_slices(pc.binary_length(texts).to_numpy())
+
+
+def sized_slices(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive runs of rows whose sizes add up to about ``SLICE_BYTES``, or one larger row."""
+    ends = np.cumsum(sizes, dtype=np.int64)
     first = 0
-    while first < len(texts):
+    while first < len(sizes):
         used = ends[first - 1] if first else 0
         last = max(int(np.searchsorted(ends, used + SLICE_BYTES)), first + 1)
         yield slice(first, last)

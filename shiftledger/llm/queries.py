@@ -5,9 +5,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftledger.llm.chat_format import format_chats, read_chats
+from shiftledger.llm.chat_template import ChatTemplate, ChatVocabulary
 from shiftledger.llm.decontamination import find_contamination
+from shiftledger.llm.digests import digest_pieces
 from shiftledger.llm.expressions import covered_length
 from shiftledger.llm.labels import is_held_out, training_labels
+from shiftledger.llm.lexical_search import Bm25, search
 from shiftledger.llm.minhash import Resemblance
 from shiftledger.llm.mixing import plan_mix
 from shiftledger.llm.near_duplicates import group_near_duplicates
@@ -27,6 +31,7 @@ URL_RULES = (
 )
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER = "word_bpe_49k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 2048
 
 _ROW_GROUP_BYTES = 128 << 20
@@ -101,8 +106,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Each document's length in tokens, by default under the word tokenizer in TOKENIZER_DIR."""
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    counts = count_tokens(read_documents(spark, folder), tokenizer_file)
+    counts = count_tokens(read_documents(spark, folder), tokenizer_file or _tokenizer(TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
@@ -130,6 +134,40 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _with_prediction(score_toxicity(docs, model), 0.5)
 
 
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by BM25 with k1 = 2 and b = 0.5."""
+    items, scoring = read_table(spark, folder, "benchmark"), Bm25(k1_tenths=20, b_percent=50)
+    return search(read_documents(spark, folder), items, top=50, scoring=scoring)
+
+
+def chat_round_trip(turns: DataFrame, ranks_file: str | None = None) -> DataFrame:
+    """Format conversations, and give counts and digests of what is read back from ids and mask.
+
+    They can be held against the source, to show that nothing was lost, added or wrongly masked.
+    """
+    template = ChatTemplate(learn_to_stop=False)
+    vocabulary = ChatVocabulary(ranks_file or _tokenizer(CHAT_TOKENIZER), template)
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    rows = read_chats(format_chats(turns, vocabulary), vocabulary).withColumns(
+        {
+            "n_turns": F.size("turns").cast("long"),
+            "turns_sha256": F.array_join(lines, ""),
+            "loss_chars": F.length("loss_text").cast("long"),
+            "loss_sha256": F.col("loss_text"),
+            "formatted_chars": F.length("formatted").cast("long"),
+        }
+    )
+    texts, sums = ["turns_sha256", "loss_sha256"], ["n_turns", "loss_chars", "formatted_chars"]
+    digests = digest_pieces(rows, "conv_id", "first_turn", texts, sums, is_whole=F.col("is_whole"))
+    return digests.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+
+
+def _tokenizer(name: str) -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"give a tokenizer file, or set TOKENIZER_DIR to a folder that holds {name}")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _with_prediction(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select(
         "doc_id",
