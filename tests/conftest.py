@@ -1,13 +1,17 @@
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 
 from shiftledger.plans.catalog import QUERIES
 from shiftledger.session import build_session
+from shiftledger.sources.schemas import SCHEMAS
 from tests.compare import records
 from tests.messy import messy_rows
-from tests.tables import write_tables
+from tests.plant_settings import settings_rows
+from tests.site import Site
+from tests.tables import read_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,11 +49,17 @@ def settings(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    """Five weeks of sixteen lines."""
+def sample_dir(tmp_path_factory) -> str:
+    """Five weeks of sixteen lines, with made-up calendars, requests and zones."""
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    sample, folder = Path(os.environ["TEST_DATA_DIR"], "sf0.01"), tmp_path_factory.mktemp("sample")
+    bases = ("plant_lines", "repair_requests", "report_runs")
+    made_up = settings_rows({table: read_rows(sample, table) for table in bases})
+    write_tables(folder, **made_up)
+    for table in SCHEMAS.keys() - made_up.keys():
+        shutil.copyfile(sample / f"{table}.parquet", folder / f"{table}.parquet")
+    return str(folder)
 
 
 @pytest.fixture(scope="session")
@@ -73,3 +83,22 @@ def make_tables(tmp_path_factory):
 def ask(spark, make_tables):
     """Runs the named query over the given rows, and returns its result as sorted tuples."""
     return lambda name, **rows: records(QUERIES[name](spark, make_tables(**rows)))
+
+
+@pytest.fixture
+def site(spark, tmp_path):
+    return Site(spark, tmp_path)
+
+
+@pytest.fixture
+def plan_of(capsys, settings):
+    """Gives a result's physical plan as it would be for tables too large to broadcast."""
+    settings(
+        {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    )
+
+    def explain(result) -> str:
+        result.explain()
+        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+    return explain

@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 
 from shiftledger.functions.text import EVENT_URL
 from shiftledger.sources.schemas import COMMENT_FIELDS, SCHEMAS
+from tests.plant_settings import settings_rows
 
 _LINES = ["8", "8", "8", "1", "08", "9 ", "", "<é>8"]
 
@@ -132,7 +133,7 @@ def _request(dice: _Dice) -> dict:
 
 
 def messy_rows(seed: int) -> dict[str, list[dict]]:
-    """Rows for all ten tables. With an odd seed, the off job is missing from the plan."""
+    """Rows for all tables. With an odd seed, the off job is missing from the plan."""
     dice = _Dice(seed)
     runs = [_run(dice) for _ in range(150)]
     runs += [{**twin, "job": dice.randrange(30)} for twin in dice.sample(runs, 12)]
@@ -151,8 +152,7 @@ def messy_rows(seed: int) -> dict[str, list[dict]]:
     tables = {table: dice.with_repeats(rows) for table, rows in repeatable.items()}
     tables["job_plan"] = [_plan(dice, job) for job in range(seed % 2, 27)]
     tables["time_log"] += dice.with_repeats([_hold(dice) for _ in range(40)])
-    return {
-        **tables,
+    tables |= {
         "plants": [
             {"plant_id": 1, "recipients": ["a@example.invalid"] * 2, "page_url": "/?a=1&b=2"},
             {"plant_id": 2, "recipients": None, "contact": "<help>@example.invalid"},
@@ -167,3 +167,4 @@ def messy_rows(seed: int) -> dict[str, list[dict]]:
             {"line": "9 ", "plant_id": 3, "report_from": date(2024, 1, 28)},
         ],
     }
+    return tables | settings_rows(tables)

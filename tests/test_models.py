@@ -301,3 +301,21 @@ def test_runs_may_take_any_multiple_of_their_plan(spark, make_tables):
     )
     predicted = records(predictions.run_length_model(spark, folder), "predicted_minutes")
     assert predicted == [(pytest.approx(600, rel=0.005),)]
+
+
+@pytest.mark.parametrize("activities", [250, 1000])
+def test_any_number_of_equally_frequent_activities_is_learnt(spark, make_tables, activities):
+    # These comments are made up. No word names an activity by itself; only all three together do.
+    def comment(number: int) -> str:
+        letters = (string.ascii_lowercase[int(digit)] for digit in f"{number:03d}")
+        return "stopped at " + " ".join(map("".join, zip(["unit", "part", "sign"], letters)))
+
+    entries = [
+        entry(transdate=at("00:00", day).date(), description=f"a{n}", problemdetails=comment(n))
+        for n in range(activities)
+        for day in (0, 1, LAST_WEEK)
+    ]
+    suggested = pandas(predictions.issue_category_model(spark, make_tables(time_log=entries)))
+    assert len(suggested) == activities
+    assert (suggested.predicted == suggested.activity).all()
+    assert suggested.confidence.between(0.5, 0.99).all()

@@ -3,30 +3,21 @@
 import re
 from datetime import date
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from shiftledger import PlantTables
+from shiftledger.jobs import publish
 from shiftledger.operators.messages import report_messages
-from shiftledger.operators.skew import TASK_ROWS_SETTING, crowded_keys
+from shiftledger.operators.skew import TASK_ROWS_SETTING, block_join, crowded_keys
 from shiftledger.plans import hours, performance, production, reports, upkeep
 from shiftledger.plans.catalog import QUERIES
 from shiftledger.sources.plant_store import PlantStore
 from tests.compare import records
-
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-
-@pytest.fixture
-def plan_of(capsys, settings):
-    settings({"spark.sql.maxMetadataStringLength": "2000", **NO_BROADCASTS})
-
-    def explain(result) -> str:
-        result.explain()
-        return capsys.readouterr().out.split("== Initial Plan ==")[0]
-
-    return explain
+from tests.tables import MONDAY, at, listed, run, snapshot
+from tests.tables import plan as planned
 
 
 @pytest.mark.parametrize(
@@ -142,3 +133,36 @@ def test_message_bodies_are_not_shuffled_again(spark, messy_dir, plan_of):
     plants = PlantTables.from_parquet(spark, messy_dir).plants
     plan = plan_of(report_messages(pages, scope, plants))
     assert "Exchange" not in plan[: plan.index("collect_list")]
+
+
+@pytest.mark.parametrize(
+    "lines, narrowing", [(2, r"PushedFilters: .*In\(line(id)?, "), (100, "LeftSemi, BuildRight")]
+)
+def test_one_plants_firing_reads_only_its_own_lines(
+    spark, make_tables, plan_of, monkeypatch, lines, narrowing
+):
+    names = [str(number) for number in range(lines)]
+    folder = make_tables(
+        plants=[{"plant_id": 1}, {"plant_id": 2}],
+        plant_lines=[*listed(*names), {"line": "other", "plant_id": 2, "report_from": MONDAY}],
+        report_runs=[{"plant_id": 1, "run_time": at("16:05", 3)}],
+        job_plan=[planned(1)],
+        job_runs=[run(1, at("08:00"), at("10:00"), line) for line in (*names, "other")],
+        line_hours=[snapshot(at("09:00"), line) for line in (*names, "other")],
+    )
+    rendered = Mock(wraps=publish.line_pages)
+    monkeypatch.setattr(publish, "line_pages", rendered)
+    messages = reports.scheduled_shift_reports(spark, folder)
+    assert records(messages, "lines_reported", "scheduled_bottles") == [(lines, 6000 * lines)]
+
+    _, cells, log, _ = rendered.call_args.args
+    assert len(re.findall(narrowing, plan_of(cells) + plan_of(log))) == 4
+    assert records(cells, "line") == sorted(zip(names))
+
+
+def test_a_block_join_spreads_one_key_over_all_partitions(spark):
+    left, right = (spark.range(300).selectExpr("id % 300 div 290 AS key", f"id AS {name}") for name in "ab")
+    joined = block_join(left, right, ["key"], block_rows=4)
+    assert records(joined, "key", "a", "b") == records(left.join(right, "key"))
+    per_task = joined.groupBy(F.spark_partition_id()).count()
+    assert max(records(per_task, "count")) < (290 * 290 / 3,)

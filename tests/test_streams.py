@@ -2,7 +2,6 @@
 
 import json
 import shutil
-import uuid
 from datetime import timedelta
 from pathlib import Path
 
@@ -10,7 +9,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from shiftledger.plans import live
-from shiftledger.sources.schemas import SCHEMAS
 from shiftledger.streaming.feeds import file_feed
 from shiftledger.streaming.labels import WarehouseHours
 from tests.compare import assert_same_rows, records, run_sql
@@ -18,31 +16,6 @@ from tests.interrupt import stopped_before_commit
 from tests.messy import messy_rows
 from tests.tables import arrow_table, at, hourly_snapshots, label, plan, run, snapshot
 
-
-class Site:
-    """Input tables that grow file by file, and an output folder for one stream."""
-
-    def __init__(self, spark, folder: Path):
-        self.spark = spark
-        self.input, self.output = str(folder / "input"), str(folder / "output")
-        self.deliver(**dict.fromkeys(SCHEMAS, []))
-
-    def deliver(self, **rows: list[dict]) -> None:
-        for table, new_rows in rows.items():
-            folder = Path(self.input, f"{table}.parquet")
-            folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(table, new_rows), folder / f"{uuid.uuid4().hex}.parquet")
-
-    def catch_up(self, query, **rows: list[dict]):
-        self.deliver(**rows)
-        return query(self.spark, self.input, self.output)
-
-
-@pytest.fixture
-def site(spark, tmp_path):
-    return Site(spark, tmp_path)
-
-
 FEED_ORDER = {"line_hours": "t_stamp", "print_log": "man_t_stamp", "job_run_changes": "start_time"}
 
 
