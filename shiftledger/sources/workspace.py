@@ -29,9 +29,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def run_folder(spark: SparkSession) -> str:
+    """The one folder that holds all work tables of this application, for the caller to clear."""
+    return f"{shared_folder(spark)}/shiftledger/{spark.sparkContext.applicationId}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for a job that was given no output folder."""
-    return f"{shared_folder(spark)}/shiftledger/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the run's folder, for a job that was given no output folder."""
+    return f"{run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
