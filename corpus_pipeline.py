@@ -4,7 +4,7 @@
 
 The input folder holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage takes
 ``(spark, docs, sf_dir)``, works on all that the stage before has kept, and returns rows with the
-columns it was given, extra ones included. An empty table stays empty.
+columns it was given, extra ones included. Texts are read whole, and an empty table stays empty.
 """
 
 import sys
@@ -21,32 +21,48 @@ from shiftledger.llm.pii import mask_pii
 from shiftledger.llm.queries import SOURCE_WEIGHTS, read_documents, read_table
 from shiftledger.llm.toxicity import drop_toxic, fit_toxicity_model
 from shiftledger.session import build_session
-from shiftledger.sources.workspace import work_table
+from shiftledger.sources.workspace import run_folder, work_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents scores as toxic. Empty texts stay."""
+    """Drop what a model of the folder's labelled documents scores as toxic.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     labels = training_labels(read_table(spark, sf_dir, "labels"), "toxic")
     return drop_toxic(docs, fit_toxicity_model(read_table(spark, sf_dir, "documents"), labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of near copies. Empty texts all stay."""
+    """Keep one row, with the smallest id, of each group of near copies or repeated rows.
+
+    A null id sorts last. Null and empty texts all stay.
+    """
     return drop_near_duplicates(docs, Resemblance(shingle_words=5, threshold=0.8))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words in a row, or a whole item, of the benchmark."""
+    """Drop the documents that quote ten words in a row, or a whole item, of the benchmark.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with personal data replaced by tags and ``n_chars`` counted again."""
-    return mask_pii(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every row, repeats too, with personal data replaced by tags.
+
+    A null text stays null. If there is a column ``n_chars``, it is counted again.
+    """
+    masked, length = mask_pii(docs), F.length("text").cast("long")
+    return masked.withColumn("n_chars", length) if "n_chars" in docs.columns else masked
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, to meet the sources' weights. Empty texts go."""
+    """Take each document up to three times, to meet the sources' weights.
+
+    Null and empty texts go. A null source is a source of its own, and repeated rows draw one by one.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS, share=1.0, max_copies=3)
 
 
@@ -69,4 +85,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 if __name__ == "__main__":
     input_folder, output_folder = sys.argv[1:]
-    run(build_session(), input_folder).write.parquet(output_folder)
+    session = build_session()
+    run(session, input_folder).write.parquet(output_folder)
+    print(f"Unmasked copies of the corpus remain in {run_folder(session)}; delete it when done.")
