@@ -112,8 +112,10 @@ def fingerprint_documents(
 
     Each further text column named in ``against`` becomes a struct of its own ``fingerprint``, the
     ``likeness`` of the two fingerprints, and the exact length of the texts' ``common_prefix``. A
-    null text has the fingerprint of the empty one, and repeated rows each get a row.
+    null text has the fingerprint of the empty one, a long one is hashed whole, and repeated rows
+    each get a row. A kept column gives way to a result of the same name.
     """
+    results = {"n_chars", "fingerprint", *against}
     texts = docs.select(
         F.struct(*keep).alias("kept"),
         whole_text().alias("text"),
@@ -128,7 +130,7 @@ def fingerprint_documents(
         .alias("others"),
     ).schema
     return texts.mapInArrow(partial(_fingerprint, Hasher()), schema).select(
-        "kept.*",
+        *(F.col("kept")[name].alias(name) for name in keep if name not in results),
         "n_chars",
         "fingerprint",
         *(F.col("others")[place].alias(name) for place, name in enumerate(against)),

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.llm.tables import KEY, document_key, packed, repeated, whole_text
+from shiftledger.llm.tables import KEY, document_key, one_row_each, packed, repeated, whole_text
 from shiftledger.operators.skew import broadcast_if_small
 from shiftledger.sources.workspace import cut_lineage, work_table
 
@@ -40,9 +40,9 @@ def plan_mix(
     chance of one more copy; by default it favours short documents, which repeat less text.
 
     The result has ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``,
-    ``inclusion`` (the chance of one more copy), ``copies`` and ``taken`` (words). Documents without
-    words are never taken. Repeated rows draw one by one. Draws are hashes of id, text and ``seed``,
-    so reruns agree under any partitioning.
+    ``inclusion`` (the chance of one more copy), ``copies``, ``taken`` (words) and the ``rank`` of
+    its draw. Documents without words are never taken, and long ones only whole. Repeated rows draw
+    one by one. Draws are hashes of id, text and ``seed``, so reruns agree under any partitioning.
     """
     return _draw(docs, weights, share, max_copies, priority, seed).select(
         "doc_id",
@@ -53,6 +53,7 @@ def plan_mix(
         "inclusion",
         "copies",
         (F.col("copies") * F.col("size")).alias("taken"),
+        "rank",
     )
 
 
@@ -66,7 +67,8 @@ def mix_sources(
 ) -> DataFrame:
     """The mix itself: every row, with all its columns, as often as ``plan_mix`` takes it.
 
-    Rows that agree in id, text and source are one document, and one of them stands for all.
+    Rows that agree in id, text and source are one document. The one whose other columns come first
+    as JSON stands for all.
     """
     identity = [*KEY, "source_key"]
     taken = (
@@ -74,7 +76,7 @@ def mix_sources(
         .groupBy(*identity)
         .agg(F.sum("copies").alias("copies"))
     )
-    rows = packed(docs, _source_key()).dropDuplicates(identity)
+    rows = one_row_each(packed(docs, _source_key()), identity)
     return repeated(rows.join(taken, identity), "copies", "copy").select("row.*")
 
 

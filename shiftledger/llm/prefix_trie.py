@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.numeric import or_zero, total, whole_div
 from shiftledger.llm.digests import digest_pieces
-from shiftledger.llm.tables import release_shuffles, whole_text
+from shiftledger.llm.tables import stored_step, whole_text
 from shiftledger.operators.ordered import with_row_numbers
 from shiftledger.operators.skew import lookup_table
-from shiftledger.sources.workspace import work_table
 
 # A row holds at most this many turns of a conversation. It must be a power of two.
 ROW_TURNS = 1024
@@ -55,7 +54,7 @@ def build_prefix_trie(
     """
     if row_turns.bit_count() != 1:
         raise ValueError("row_turns must be a power of two")
-    rows = _step(_sequences(turns, size, row_turns), "turn-sequences")
+    rows = stored_step(_sequences(turns, size, row_turns), "turn-sequences")
     sizes = rows.select("conv_id", F.size("turns").alias("turns"))
     if members is not None:
         sizes = sizes.union(members.select(F.col("conv_id").cast("long"), F.lit(0)).dropna())
@@ -64,8 +63,8 @@ def build_prefix_trie(
 
     height = 1 << ((longest or 1) - 1).bit_length()
     edges = _edges(_cut_down(_whole(rows, lengths), rows, height, row_turns))
-    nodes = _step(_nodes(edges), "trie-nodes")
-    finished = _step(_with_totals(nodes, edges), "trie-totals")
+    nodes = stored_step(_nodes(edges), "trie-nodes")
+    finished = stored_step(_with_totals(nodes, edges), "trie-totals")
     return _with_parents(finished).select(
         "conv_id",
         "depth",
@@ -78,12 +77,6 @@ def build_prefix_trie(
     )
 
 
-def _step(rows: DataFrame, purpose: str) -> DataFrame:
-    table = work_table(rows, purpose)
-    release_shuffles(rows.sparkSession)
-    return table
-
-
 def _name(*halves: Column) -> Column:
     return F.struct(*(value.alias(half) for half, value in zip(_HALVES, halves)))
 
@@ -108,7 +101,7 @@ def _sequences(turns: DataFrame, size: Column | None, row_turns: int) -> DataFra
         F.xxhash64(F.lit(1), text, role).alias("low"),
         or_zero(F.octet_length(text) if size is None else size).cast("long").alias("size"),
     )
-    hashed = _step(hashed.where(F.isnotnull("conv_id")), "hashed-turns")
+    hashed = stored_step(hashed.where(F.isnotnull("conv_id")), "hashed-turns")
     placed = _name(F.xxhash64(depth, "high", "low"), F.xxhash64("low", "high", depth))
     turn = F.struct(depth, placed.withField("size", F.col("size")).alias("turn"))
     return (

@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftledger.sources.workspace import work_table
+
 KEY = ["key_id", "key_hash"]
+RELEASE_SETTING = "spark.shiftledger.releaseShuffles"
 
 _REPEAT_BLOCK = 100_000
 
@@ -27,9 +30,27 @@ def packed(docs: DataFrame, *columns: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *document_key(), *columns)
 
 
+def one_row_each(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Of :func:`packed` rows with one text, the one whose other columns come first as JSON."""
+    others = F.to_json(F.col("row").dropFields("text"))
+    return rows.groupBy(*key).agg(F.min_by("row", others).alias("row"))
+
+
 def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark drop the shuffle files of finished steps now, not at its next periodic sweep."""
-    spark._jvm.System.gc()
+    """Let Spark drop the shuffle files of finished steps now, not at its next periodic sweep.
+
+    That briefly pauses Spark's driver. Where other jobs share it, set ``RELEASE_SETTING`` to false
+    and shorten ``spark.cleaner.periodicGC.interval`` instead.
+    """
+    if spark.conf.get(RELEASE_SETTING, "true").lower() == "true":
+        spark._jvm.System.gc()
+
+
+def stored_step(rows: DataFrame, purpose: str) -> DataFrame:
+    """A work table, after which the shuffles that led to it are no longer needed."""
+    table = work_table(rows, purpose)
+    release_shuffles(rows.sparkSession)
+    return table
 
 
 def repeated(rows: DataFrame, times: str, number: str) -> DataFrame:

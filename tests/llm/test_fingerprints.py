@@ -84,3 +84,10 @@ def test_extensions_as_a_column(spark):
     )
     found = rows.select(common_extensions(F.col("a"), F.col("b"), F.col("places")))
     assert [row[0] for row in found.collect()] == [[3, 0, 0, 0], [0], []]
+
+
+def test_a_kept_column_gives_way_to_a_result_of_its_name(spark):
+    docs = documents(spark, [(1, "abc")]).withColumn("n_chars", F.lit(-1))
+    found = fingerprint_documents(docs, keep=["doc_id", "n_chars"])
+    assert found.columns == ["doc_id", "n_chars", "fingerprint"]
+    assert found.first().n_chars == 3

@@ -58,3 +58,27 @@ def test_tables_without_words(spark):
     assert plan_mix(documents(spark, []), (1,)).count() == 0
     plan = plan_mix(documents(spark, [(1, None, None)]), (1,))
     assert bag(plan, "size", "source_size", "target", "taken") == {(0, 0, 0.0, 0): 1}
+
+
+def test_the_draw_is_the_head_of_a_plain_sort(spark):
+    rng = random.Random(7)
+    rows = [(n, prose(rng, rng.choice([1, 20, 600])), rng.choice("aab")) for n in range(900)]
+    plan = plan_mix(documents(spark, rows), {"a": 1, "b": 1.3}).collect()
+    for source in "ab":
+        ranked = sorted((row for row in plan if row.source == source), key=lambda row: row.rank)
+        certain, missing = divmod(ranked[0].target, ranked[0].source_size)
+        for row in ranked:
+            assert row.copies == certain + (row.size / 2 <= missing)
+            missing -= row.size
+
+    # A rank times the odds of inclusion gives back the odds of a uniform draw.
+    draws = sorted(1 - 1 / (1 + row.rank * row.inclusion / (1 - row.inclusion)) for row in plan)
+    assert draws == pytest.approx([n / 900 for n in range(900)], abs=0.06)
+
+
+def test_of_tied_rows_the_same_one_always_stands_for_all(spark):
+    for languages in ("xy", "yx"):
+        tied = documents(spark, [(1, "a b", "s")]).selectExpr(
+            "*", f"explode(split('{languages}', '')) AS lang"
+        )
+        assert bag(mix_sources(tied, [1]), "lang") == {("x",): 2}

@@ -4,7 +4,13 @@ import numpy as np
 import pytest
 
 from shiftledger.llm.fitting import isotonic_knots
-from shiftledger.llm.quality import FourierFeatures, score_quality
+from shiftledger.llm.quality import (
+    FourierFeatures,
+    document_statistics,
+    fit_quality_model,
+    measure_documents,
+    score_quality,
+)
 from tests.llm.corpus import bag, documents, labels, odd_rows, prose
 
 
@@ -33,6 +39,29 @@ def test_unseen_documents_are_told_apart_and_scores_are_calibrated(spark):
     assert np.mean(good) == pytest.approx(0.9, abs=0.03)
 
 
+def test_scores_equal_a_dense_ridge_solve_calibrated_by_refitting_without_each_row(spark):
+    rng = random.Random(2)
+    texts = [prose(rng, rng.randint(20, 80)) for _ in range(80)]
+    texts = [spoiled(rng, text) if n % 3 == 0 else text for n, text in enumerate(texts)]
+    truth = np.array([(n % 3 > 0) != (rng.random() < 0.15) for n in range(80)], int)
+    docs = documents(spark, enumerate(texts))
+    model = fit_quality_model(measure_documents(docs), labels(spark, enumerate(truth.tolist())), 32)
+    mapped = model.features(np.array([document_statistics(text.encode()) for text in texts]))
+
+    def ridge(rows):
+        gram = mapped[rows].T @ mapped[rows] + 0.03 * np.eye(32)
+        return np.linalg.solve(gram, mapped[rows].T @ (truth[rows] - truth.mean()))
+
+    rows = np.arange(80)
+    left_out = np.array([mapped[row] @ ridge(rows != row) for row in rows])
+    steps = np.unique_inverse(np.floor(left_out * 500)).inverse_indices
+    counts = np.bincount(steps)
+    curve = isotonic_knots(*(np.bincount(steps, x) / counts for x in (left_out, truth)), counts)
+    scores = [row.score for row in sorted(score_quality(docs, model).collect())]
+    assert model.weights == pytest.approx(ridge(rows))
+    assert scores == pytest.approx(np.interp(mapped @ ridge(rows), *curve))
+
+
 @pytest.mark.parametrize("known, score", [([], 0.5), ([(1, 1)], 1.0), ([(1, 0), (2, 0)], 0.0)])
 def test_without_two_classes_every_score_is_the_same(spark, known, score):
     docs = documents(spark, [(1, "a b"), (2, None), (3, "C D E")])

@@ -1,6 +1,7 @@
 """The insults in this file are nonsense words, made up for the tests."""
 
 import itertools
+import math
 import random
 
 import numpy as np
@@ -52,6 +53,40 @@ def test_spans_point_at_the_offending_words(spark, corpus):
     assert row.score > 0.9
 
 
+def judged_token_by_token(model, text):
+    tagger, tokens = model.tagger, tokenize(pa.array([text or ""]))
+    emissions = np.full(len(tokens.words), tagger.bias)
+    for feature, values, weights in zip(tokens.features(), tagger.values, tagger.weights):
+        known = dict(zip(values.to_pylist(), weights))
+        emissions += [known.get(value, 0.0) for value in feature.to_pylist()]
+    own = [np.array([1, math.exp(emissions[word])]) for word in tokens.word]
+
+    def messages(potentials):
+        message, transition = np.ones(2), np.array([[1, 1], [1, math.exp(tagger.coupling)]])
+        for potential in potentials:
+            yield message
+            message = (message * potential) @ transition / (message @ potential)
+
+    beliefs = map(math.prod, zip(messages(own), own, [*messages(own[::-1])][::-1]))
+    chances = [inside / (outside + inside) for outside, inside in beliefs]
+    spans = []
+    for is_likely, run in itertools.groupby(range(len(chances)), lambda i: chances[i] >= 0.5):
+        places = list(run)
+        spans += [(tokens.start[places[0]], tokens.end[places[-1]])] if is_likely else []
+    density = math.tanh(100 * sum(chances) / max(len(chances), 100))
+    summary = [1, *sorted([*chances, 0, 0], reverse=True)[:2], density]
+    return 1 / (1 + math.exp(-model.summary_weights @ summary)), spans
+
+
+def test_scores_and_spans_equal_a_plain_pass_over_each_text(corpus):
+    docs, _, model = corpus
+    some = docs.where("doc_id BETWEEN 1000 AND 9003")
+    texts = dict(some.select("doc_id", "text").collect())
+    for row in score_toxicity(some, model).collect():
+        score, spans = judged_token_by_token(model, texts[row.doc_id])
+        assert (row.score, row.spans) == (pytest.approx(score), spans)
+
+
 @pytest.mark.parametrize("known, is_toxic", [([], False), ([(1, 0)], False), ([(1, 1)], True)])
 def test_without_two_classes_every_score_is_the_same(spark, known, is_toxic):
     docs = documents(spark, [(1, "a b"), (2, None), (3, "c")])
