@@ -3,8 +3,11 @@
 Loose patterns propose candidate spans, and regex, gazetteer and context labelers vote on each. One
 pass counts how often each combination of votes occurs in the whole corpus. On those counts,
 expectation-maximisation estimates how reliable each labeler is, and its soft labels train a
-logistic span classifier. A second pass applies the classifier. Both passes are built-in Spark
-expressions, and neither shuffles a text.
+logistic span classifier, which is then applied to the candidates. All of that is built-in Spark
+expressions, and no text is shuffled.
+
+Every function takes its ``detectors`` as a parameter. To bring your own gazetteers, pass
+``DETECTORS | {"name": name_detector(given_names, family_names)}``.
 """
 
 import json
@@ -21,12 +24,16 @@ from shiftledger.llm import pii_labelers
 from shiftledger.llm.expressions import bind, merged_spans, running
 from shiftledger.llm.fitting import logistic_regression
 from shiftledger.llm.label_model import estimate_reliabilities
-from shiftledger.llm.pii_labelers import CONTEXT_CHARS, DETECTORS, LABELERS
+from shiftledger.llm.pii_labelers import CONTEXT_CHARS, DETECTORS, LABELERS, Detector
 from shiftledger.llm.tables import whole_text
+from shiftledger.sources.workspace import work_table
+
+Detectors = Mapping[str, Detector]
 
-KINDS = list(dict.fromkeys(detector.kind for detector in DETECTORS.values()))
+_CHECK, _INTRODUCTION = LABELERS.index("check"), LABELERS.index("introduction")
 
-_CHECK = LABELERS.index("check")
+# The classifier takes a way of being introduced to have been seen at least this often.
+_TRUST_IN_INTRODUCTIONS = 20
 
 
 @dataclass(frozen=True)
@@ -40,32 +47,43 @@ class SpanModel:
     bias: float
 
 
-def fit_span_models(docs: DataFrame) -> dict[str, SpanModel]:
+def fit_span_models(docs: DataFrame, detectors: Detectors = DETECTORS) -> dict[str, SpanModel]:
     """Learn from the candidates of all texts; a detector that finds none gets no model.
 
     Only counts leave the cluster, one for each combination of votes and traits. The labelers fix
-    how many those can be: under 3,500 for a detector.
+    how many those can be: under 7,000 for a detector.
     """
-    return _fit_all(docs, _candidates(F.length))
+    return _fit_all(docs, _candidates(detectors, F.length), detectors)
 
 
 def find_pii(
-    docs: DataFrame, models: Mapping[str, SpanModel] | None = None, threshold: float = 0.5
+    docs: DataFrame,
+    models: Mapping[str, SpanModel] | None = None,
+    threshold: float = 0.5,
+    detectors: Detectors = DETECTORS,
 ) -> DataFrame:
     """Each ``doc_id`` with its ``spans`` of personal data: start, end, kind, and whether certain.
 
-    Offsets count code points, the end excluded. Spans are sorted by start, then in the order of
-    ``KINDS``, and may overlap. Mail addresses, and IP addresses, card numbers and international
-    phone numbers that pass their checks, are certain and always reported. The classifier adds the
-    other candidates that it scores above ``threshold``. Without ``models``, they are fitted on
-    ``docs``. A null or empty text has no spans, and repeated rows each get a row.
+    Offsets count code points, the end excluded. Spans are sorted by start, then by kind in the order
+    of the detectors, and may overlap. Mail addresses, and IP addresses, card numbers and
+    international phone numbers that pass their checks, are certain and always reported. The
+    classifier adds the other candidates that it scores above ``threshold``. Without ``models``, they
+    are fitted on ``docs``, whose texts are still searched only once. A null or empty text has no
+    spans, a long one is searched whole, and repeated rows each get a row.
     """
-    spans = F.transform(_spans(docs, models, threshold, F.length), lambda s: s.dropFields("order"))
-    return docs.select("doc_id", spans.alias("spans"))
+    found = docs.select("doc_id", _candidates(detectors, F.length).alias("candidates"))
+    if models is None:
+        found = work_table(found, "pii-candidates")
+        models = _fit_all(found, F.col("candidates"), detectors)
+    spans = _spans(F.col("candidates"), models, threshold, detectors)
+    return found.select("doc_id", F.transform(spans, lambda s: s.dropFields("order")).alias("spans"))
 
 
 def mask_pii(
-    docs: DataFrame, models: Mapping[str, SpanModel] | None = None, threshold: float = 0.5
+    docs: DataFrame,
+    models: Mapping[str, SpanModel] | None = None,
+    threshold: float = 0.5,
+    detectors: Detectors = DETECTORS,
 ) -> DataFrame:
     """All rows and columns, with each span of ``find_pii`` replaced by a tag such as ``[EMAIL]``.
 
@@ -85,18 +103,20 @@ def mask_pii(
         pieces = F.array_join(F.transform(spans, tagged), "")
         return F.concat(pieces, gap_before(F.size(spans), F.length(data)))
 
-    found = merged_spans(_spans(docs, models, threshold, F.octet_length))
+    candidates = _candidates(detectors, F.octet_length)
+    models = _fit_all(docs, candidates, detectors) if models is None else models
+    found = merged_spans(_spans(candidates, models, threshold, detectors))
     data = F.col("text").cast("string").cast("binary")
     return docs.withColumn("text", bind(found, lambda own: bind(data, lambda d: masked(own, d))))
 
 
-def _candidates(measure: Callable[[Column], Column]) -> Column:
+def _candidates(detectors: Detectors, measure: Callable[[Column], Column]) -> Column:
     """Each detector's leftmost matches that do not overlap, with their votes and traits.
 
     A text is cut into matches and the gaps between them; offsets are running sums of their lengths.
     """
     text, context = whole_text(), F.lit(CONTEXT_CHARS)
-    needs = list(dict.fromkeys(detector.needs for detector in DETECTORS.values()))
+    needs = list(dict.fromkeys(detector.needs for detector in detectors.values()))
 
     def cut(pattern: str) -> Column:
         def with_gaps(values: Column) -> Column:
@@ -106,7 +126,7 @@ def _candidates(measure: Callable[[Column], Column]) -> Column:
 
     def cuts(present: Column) -> Column:
         return F.array(
-            *(F.when(present[needs.index(d.needs)], cut(d.pattern)) for d in DETECTORS.values())
+            *(F.when(present[needs.index(d.needs)], cut(d.pattern)) for d in detectors.values())
         )
 
     def described(pieces: Column, detector: Column) -> Column:
@@ -115,7 +135,7 @@ def _candidates(measure: Callable[[Column], Column]) -> Column:
         def candidate(end: Column, i: Column) -> Column:
             def signs(around: Column) -> Column:
                 before, after = around[0], around[1]
-                votes = pii_labelers.votes(detector, values[i], before, after)
+                votes = pii_labelers.votes([*detectors.values()], detector, values[i], before, after)
                 return F.concat(votes, pii_labelers.traits(before, after))
 
             around = F.array(F.right(gaps[i], context), F.left(gaps[i + 1], context))
@@ -133,25 +153,31 @@ def _candidates(measure: Callable[[Column], Column]) -> Column:
     return F.flatten(F.array_compact(found))
 
 
-def _fit_all(docs: DataFrame, candidates: Column) -> dict[str, SpanModel]:
+def _fit_all(docs: DataFrame, candidates: Column, detectors: Detectors) -> dict[str, SpanModel]:
     tallies: dict[str, list[Row]] = {}
     counted = docs.select(F.inline(candidates)).groupBy("detector", "signs").count()
     for row in sorted(counted.collect()):
-        tallies.setdefault(list(DETECTORS)[row.detector], []).append(row)
-    return {name: _fit(rows, DETECTORS[name].certain) for name, rows in tallies.items()}
+        tallies.setdefault(list(detectors)[row.detector], []).append(row)
+    return {name: _fit(rows, detectors[name]) for name, rows in tallies.items()}
 
 
-def _fit(tallies: list[Row], is_certain: bool) -> SpanModel:
+def _fit(tallies: list[Row], detector: Detector) -> SpanModel:
     """Soft labels from the votes, then a classifier on votes and traits.
 
-    Two kinds of candidate anchor the classes: certain ones, and those not favoured on balance.
+    Some candidates anchor the classes: those not favoured on balance, and on the other side certain
+    ones and those that the text introduces while no labeler objects.
     """
     signs, counts = (np.array([row[field] for row in tallies]) for field in ("signs", "count"))
     votes = signs[:, : len(LABELERS)]
     known = np.where(votes.sum(axis=1) > 0, np.nan, 0.0)
-    known[is_certain & (votes[:, _CHECK] >= 0)] = 1.0
-    positive, reliabilities = estimate_reliabilities(votes, counts, known)
-
+    known[detector.certain & (votes[:, _CHECK] >= 0)] = 1.0
+    introduced = (votes[:, _INTRODUCTION] > 0) & (votes >= 0).all(axis=1)
+    known[introduced] = 1.0
+    # Where nothing could introduce a candidate, it does not count against one that nothing did.
+    voters = votes if detector.introduction else np.delete(votes, _INTRODUCTION, axis=1)
+    positive, reliabilities = estimate_reliabilities(voters, counts, known)
+
+    counts = np.maximum(counts, introduced * _TRUST_IN_INTRODUCTIONS)
     features = np.column_stack([np.ones(len(signs)), signs < 0, signs > 0])
     weights = logistic_regression(features, positive, counts, penalty=0.1)
     against, in_favour = np.split(weights[1:], 2)
@@ -160,27 +186,23 @@ def _fit(tallies: list[Row], is_certain: bool) -> SpanModel:
 
 
 def _spans(
-    docs: DataFrame,
-    models: Mapping[str, SpanModel] | None,
-    threshold: float,
-    measure: Callable[[Column], Column],
+    candidates: Column, models: Mapping[str, SpanModel], threshold: float, detectors: Detectors
 ) -> Column:
-    """The sorted spans of a row's text, with offsets in the units of ``measure``."""
-    candidates = _candidates(measure)
-    models = _fit_all(docs, candidates) if models is None else models
+    """The sorted spans among a row's candidates."""
+    kinds = [detector.kind for detector in detectors.values()]
     described = [
-        {"order": KINDS.index(detector.kind), "kind": detector.kind, "certain": detector.certain}
+        {"order": kinds.index(detector.kind), "kind": detector.kind, "certain": detector.certain}
         | ({"weights": own.weights.tolist(), "bias": own.bias} if (own := models.get(name)) else {})
-        for name, detector in DETECTORS.items()
+        for name, detector in detectors.items()
     ]
-    detectors = F.from_json(
+    fitted = F.from_json(
         F.lit(json.dumps(described)),
         "array<struct<order: int, kind: string, certain: boolean, "
         "weights: array<array<double>>, bias: double>>",
     )
 
     def judged(candidate: Column) -> Column:
-        detector, signs = detectors[candidate.detector], candidate.signs
+        detector, signs = fitted[candidate.detector], candidate.signs
         terms = F.zip_with(detector.weights, signs, lambda by_value, sign: by_value[sign + 1])
         log_odds = F.aggregate(terms, detector.bias, lambda total, term: total + term)
         certain = detector.certain & (signs[_CHECK] >= 0)

@@ -4,7 +4,7 @@ Patterns are Java expressions. Their look-behinds and possessive quantifiers cha
 keep the search linear, and off the stack, on very long runs of letters or digits.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -14,6 +14,8 @@ from shiftledger.llm.expressions import bind
 
 CONTEXT_CHARS = 32
 
+Test = Callable[[Column], Column]
+
 # Gazetteers: frequent given and family names, and capitalised words that name no person.
 _GIVEN_NAMES = (
     "Ahmed Alice Ana Andrew Anna Barbara Carlos Carmen Charles Claire Daniel David Elizabeth Emily "
@@ -27,8 +29,14 @@ _FAMILY_NAMES = (
     "Rodríguez Schmidt Schneider Singh Smith Taylor Wang Weber Williams Wilson Zhang"
 )
 _NOT_NAMES = (
-    "And Avenue Bank City Company Das Der Die El For Inc La Le Les License Los Ltd New Of Road "
-    "Saint San School Street The This United University"
+    "And Avenue Bank City Company Customer Das Der Die El For Inc La Le Les License Los Ltd "
+    "Manager New Of Road Saint San School Street Team The This United University"
+)
+
+# Forms of address, and phrases with which people give their own name.
+_TITLES = "Dear Mr Mrs Ms Dr Prof Herr Frau Madame Monsieur Señor Señora"
+_INTRODUCTIONS = (
+    "my name is", "mein name ist", "ich heiße", "je m'appelle", "me llamo", "regards,", "sincerely,"
 )
 
 
@@ -78,14 +86,39 @@ class Detector:
     # A text without a match of this cheap pattern holds no candidate.
     needs: str = "[0-9]"
     # A checksum or range test. Candidates of a certain detector that pass it are always reported.
-    valid: Callable[[Column], Column] | None = None
+    valid: Test | None = None
     certain: bool = False
-    # Patterns on the candidate: its usual layout, gazetteer entries for it, and those against it.
-    usual: str | None = None
-    listed: str | None = None
-    harmless: str | None = None
+    # Patterns or tests on the candidate: its usual layout, and gazetteer entries for and against it.
+    usual: str | Test | None = None
+    listed: str | Test | None = None
+    harmless: str | Test | None = None
     # Words that announce the kind shortly before a candidate.
     cues: str = ""
+    # A pattern that, directly before a candidate, introduces it as of this kind.
+    introduction: str | None = None
+
+
+def name_detector(
+    given_names: Collection[str] = tuple(_GIVEN_NAMES.split()),
+    family_names: Collection[str] = tuple(_FAMILY_NAMES.split()),
+    not_names: Collection[str] = tuple(_NOT_NAMES.split()),
+) -> Detector:
+    """Finds a given and a family name. The gazetteers are looked up by hash, so they can be long."""
+
+    def among(names: Collection[str], side: int) -> Test:
+        return lambda value: F.substring_index(value, " ", side).isin(*names)
+
+    return Detector(
+        "name",
+        rf"\p{{Lu}}(?<![\p{{L}}\p{{N}}].)\p{{Ll}}++(?= \p{{Lu}})(?<!{_any_of(_TITLES)}|Contact|Call)"
+        r" \p{Lu}\p{Ll}++",
+        needs=" ",
+        usual=among(family_names, -1),
+        listed=among(given_names, 1),
+        harmless=lambda value: among(not_names, 1)(value) | among(not_names, -1)(value),
+        cues=f"{_TITLES} name signed regards sincerely heiße appelle llamo",
+        introduction=rf"(?:{_any_of(_TITLES)}\.?|(?iu:{'|'.join(_INTRODUCTIONS)}))\s+",
+    )
 
 
 _MAIL_CUES = "e-?mail mail contact write reach courriel correo"
@@ -167,33 +200,33 @@ DETECTORS = {
         listed=r"^(?:AKIA|AIza|gh[pos]_|sk[_-]|xox[bp]-)",
         cues="token key secret password passwd bearer apikey",
     ),
-    "name": Detector(
-        "name",
-        r"\p{Lu}(?<![\p{L}\p{N}].)\p{Ll}++(?<!Dear|Mr|Mrs|Ms|Dr|Herr|Frau|Contact|Call)"
-        r" \p{Lu}\p{Ll}++",
-        needs=" ",
-        usual=rf" {_any_of(_FAMILY_NAMES)}\z",
-        listed=rf"^{_any_of(_GIVEN_NAMES)} ",
-        harmless=rf"^{_any_of(_NOT_NAMES)} | {_any_of(_NOT_NAMES)}\z",
-        cues="mr mrs ms dr prof name dear signed regards herr frau madame monsieur señor señora",
-    ),
+    "name": name_detector(),
 }
 
 # Words that announce a number or code that identifies a thing, not a person.
 _COUNTER_CUES = "version release build order invoice isbn serial sku commit checksum sha md5"
 
-LABELERS = ("layout", "check", "filler", "gazetteer", "cue", "boundary")
+LABELERS = ("layout", "check", "filler", "gazetteer", "cue", "boundary", "introduction")
 
 
-def votes(detector: Column, value: Column, before: Column, after: Column) -> Column:
+def votes(
+    detectors: Sequence[Detector], detector: Column, value: Column, before: Column, after: Column
+) -> Column:
     """The vote of each of the ``LABELERS``: 1 in favour, -1 against, and 0 to abstain.
 
-    ``detector`` is the place in ``DETECTORS`` of the one that found the candidate.
+    ``detector`` is the place in ``detectors`` of the one that found the candidate.
     """
 
     def by_detector(field: str, test: Callable[..., Column]) -> Column:
-        known = [getattr(each, field) for each in DETECTORS.values()]
-        return F.coalesce(*(F.when(own, test(it)) for own, it in zip(is_detector, known) if it))
+        known = [getattr(each, field) for each in detectors]
+        tests = (F.when(own, test(it)) for own, it in zip(is_detector, known) if it)
+        return F.coalesce(*tests, F.lit(None))
+
+    def fits(test: str | Test) -> Column:
+        return value.rlike(test) if isinstance(test, str) else test(value)
+
+    def introduced(pattern: str) -> Column:
+        return before.rlike(rf"(?<!\p{{L}}){pattern}\z")
 
     def announced(cues: str) -> Column:
         return before.rlike(rf"(?iu)(?<!\p{{L}}){_any_of(cues)}(?!\p{{L}})")
@@ -201,15 +234,17 @@ def votes(detector: Column, value: Column, before: Column, after: Column) -> Col
     def vote(in_favour: Column, against: Column) -> Column:
         return F.when(against, -1).when(in_favour, 1).otherwise(0)
 
-    is_detector, never = [detector == number for number in range(len(DETECTORS))], F.lit(False)
+    is_detector, never = [detector == number for number in range(len(detectors))], F.lit(False)
     glued = before.rlike(r"(?:[\p{L}\p{N}]|[0-9][ .-])\z") | after.rlike(r"^[.-]?[0-9]|^\p{L}")
+    harmless = by_detector("harmless", fits)
     return F.array(
-        vote(by_detector("usual", value.rlike), never),
-        F.coalesce(2 * by_detector("valid", lambda valid: valid(value)).cast("int") - 1, F.lit(0)),
+        vote(by_detector("usual", fits), never),
+        F.coalesce(2 * by_detector("valid", fits).cast("int") - 1, F.lit(0)),
         vote(never, value.rlike(r"^\W?(\w)(?:\W*+\1)++\z|^(\S++) \2\z")),
-        vote(by_detector("listed", value.rlike), by_detector("harmless", value.rlike)),
+        vote(by_detector("listed", fits), harmless),
         vote(by_detector("cues", announced), announced(_COUNTER_CUES)),
         vote(never, glued),
+        vote(by_detector("introduction", introduced) & ~harmless.eqNullSafe(True), never),
     )
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from shiftledger.llm.label_model import estimate_reliabilities
 from shiftledger.llm.pii import find_pii, fit_span_models, mask_pii
+from shiftledger.llm.pii_labelers import name_detector
 from tests.llm.brute_force import certain_spans
 from tests.llm.corpus import bag, documents, odd_rows, prose, runs_python
 
@@ -21,11 +22,13 @@ MASKED = {
     "IBAN DE89 3704 0044 0532 0130 00 it is": "IBAN [IBAN] it is",
     'token = "0123456789abcdef0123456789abcdef"': 'token = "[CREDENTIAL]"',
     "Dear Maria Schmidt, hello": "Dear [NAME], hello",
+    "My name is Tobias Lindqvist.": "My name is [NAME].",
 }
 HARMLESS = [
     "commit 0123456789abcdef0123456789abcdef01234567 is in",
     "version 300.1.2.999 of New York Times",
     "order 1234567890123456 for The Company",
+    "Dear Valued Customer, hello",
     "Kabo Lemi said 12 or 3.5",
 ]
 
@@ -71,8 +74,23 @@ def test_very_long_runs_and_very_many_spans(spark, corpus):
     assert spans[4][-1].end == len(texts[4]) - 1
 
 
-def test_an_empty_table_has_no_models(spark):
+def test_one_introduced_name_is_found_among_thousands_of_capitalised_words(spark):
+    rng = random.Random(2)
+    texts = ["Dear Yusuf Okafor, hello", "Regards,\nWanjiru Achterberg", "ask Prof. Ilse Varnhagen"]
+    docs = documents(spark, enumerate(texts + [prose(rng, 100).title() for _ in range(200)]))
+    found = find_pii(docs).selectExpr("doc_id", "inline(spans)")
+    assert set(bag(found, "doc_id", "start", "end")) == {(0, 5, 17), (1, 9, 27), (2, 10, 24)}
+
+
+def test_gazetteers_of_ones_own(spark):
+    docs = documents(spark, [(1, "so Kabo Lemi said"), (2, "so Maria Schmidt said")] * 20)
+    masked = mask_pii(docs, detectors={"name": name_detector(["Kabo"], ["Lemi"])})
+    assert set(bag(masked, "text")) == {("so [NAME] said",), ("so Maria Schmidt said",)}
+
+
+def test_an_empty_table_has_no_models_and_no_spans(spark):
     assert fit_span_models(documents(spark, [])) == {}
+    assert find_pii(documents(spark, [])).count() == 0
 
 
 def test_reliabilities_are_recovered_without_any_truth():
