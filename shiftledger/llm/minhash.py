@@ -13,7 +13,7 @@ import xxhash
 
 from shiftledger.llm.batches import bounds_of, ranges, small_batches
 
-_PARITY_BITS = 1024
+PARITY_BITS = 1024
 _SHINGLES_AT_ONCE = 2048
 
 
@@ -84,16 +84,18 @@ class Resemblance:
         """Replace ``text`` by its set's ``size``, ``digest``, ``signature`` and ``sketch``.
 
         The sketch is one byte of each coordinate, then the parity of the number of shingles in each
-        of 1,024 buckets. Two sets differ in at least as many shingles as their parities do.
+        of 1,024 buckets. Two sets differ in at least as many shingles as their parities do. Those
+        buckets say little about a larger set, so it has finer ones too, two to four per shingle.
         """
         for batch in small_batches(batches):
             sets = list(self.shingle_sets(batch["text"]))
             signatures = list(self.signatures(sets))
             sketches = []
             for shingles, signature in zip(sets, signatures):
-                buckets = shingles.view(np.int64) & (_PARITY_BITS - 1)
-                parities = np.packbits(np.bincount(buckets, minlength=_PARITY_BITS) & 1)
-                sketches.append((signature >> 8).astype(np.uint8).tobytes() + parities.tobytes())
+                sketch = (signature >> 8).astype(np.uint8).tobytes() + _parities(shingles, PARITY_BITS)
+                if len(shingles) > PARITY_BITS:
+                    sketch += _parities(shingles, 2 << (len(shingles) - 1).bit_length())
+                sketches.append(sketch)
             yield pa.record_batch(
                 {
                     **{name: batch[name] for name in batch.schema.names if name != "text"},
@@ -105,18 +107,26 @@ class Resemblance:
             )
 
     def confirm(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The pairs ``(a, b)`` whose ``text`` and ``other_text`` are linked, word for word."""
-        threshold = Fraction(str(self.threshold))
-
-        def shingles(text: bytes) -> set[tuple[bytes, ...]]:
-            words = text.lower().split()
-            return set(zip(*(words[i:] for i in range(min(self.shingle_words, len(words))))))
-
-        def is_linked(text: bytes, other_text: bytes) -> bool:
-            ours, theirs = shingles(text), shingles(other_text)
-            shared = len(ours & theirs)
-            return shared >= threshold * (len(ours) + len(theirs) - shared)
+        """The linked pairs ``(a, b)``, judged on their full sets.
 
+        Takes each ``node`` of a ``tile`` in order, with its ``text`` and its ``partners`` before it.
+        A set is built once for its tile, however many pairs it is in.
+        """
+        threshold, current, sets = Fraction(str(self.threshold)), None, {}
         for batch in small_batches(batches):
-            linked = map(is_linked, batch["text"].to_pylist(), batch["other_text"].to_pylist())
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            links = []
+            rows = (batch[name].to_pylist() for name in ("tile", "node", "partners"))
+            for tile, node, partners, ours in zip(*rows, self.shingle_sets(batch["text"])):
+                if tile != current:
+                    current, sets = tile, {}
+                sets[node] = ours
+                for partner in partners:
+                    shared = len(np.intersect1d(ours, sets[partner], assume_unique=True))
+                    if shared >= threshold * (len(ours) + len(sets[partner]) - shared):
+                        links.append((partner, node))
+            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+
+
+def _parities(shingles: np.ndarray, buckets: int) -> bytes:
+    counts = np.bincount(shingles.view(np.int64) & (buckets - 1), minlength=buckets)
+    return np.packbits(counts & 1).tobytes()

@@ -4,7 +4,7 @@ Equal shingle sets become one node, which is posted under each of its (coordinat
 nodes are candidates if they collide in at least T posting lists. With every node's lists sorted
 from short to long, such a pair meets before the last T - 1 of them. So only that prefix is merged;
 the long lists are skipped, and their collisions read off the signatures (Li, Lu and Lu, 2008).
-Candidates are confirmed on their full sets.
+Candidates are confirmed on their full sets, each pair once and a tile of them at a time.
 
 A large group of near copies needs only enough links to be connected. Lists are therefore merged in
 rounds, in blocks of bounded size. A round confirms a few candidates of each component; the next
@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from shiftledger.llm.minhash import Resemblance
 from shiftledger.llm.posting_lists import CANDIDATE, merge_tiles
-from shiftledger.llm.tables import KEY, document_key, packed, release_shuffles, whole_text
+from shiftledger.llm.tables import (
+    KEY,
+    document_key,
+    one_row_each,
+    packed,
+    release_shuffles,
+    whole_text,
+)
 from shiftledger.operators.components import connected_components
 from shiftledger.operators.skew import broadcast_if_small, lookup_table
 from shiftledger.sources.workspace import work_table
@@ -36,8 +43,9 @@ def group_near_duplicates(
     """Each ``doc_id`` with ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     The component id is the smallest id that links lead to, and the document with that id is kept.
-    A text without words is linked to nothing. Repeated rows each get the same result, and rows that
-    only share an id are judged apart. A null id sorts last, so it is kept only among null ids.
+    A text without words is linked to nothing, and a long one counts with all its shingles. Repeated
+    rows each get the same result, and rows that only share an id are judged apart. A null id sorts
+    last, so it is kept only among null ids.
     """
     leader_id = F.when(F.col("size") > 0, F.col("leader.doc_id")).otherwise(F.col("doc_id"))
     return _with_leaders(docs, resemblance, block).select(
@@ -51,7 +59,10 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, resemblance: Resemblance = Resemblance(), block: int = BLOCK_POSTINGS
 ) -> DataFrame:
-    """Exactly one row of each group, also if rows repeat, and all rows without words."""
+    """Exactly one row of each group, with all its columns, and all rows without words.
+
+    Of rows that agree in id and text, the one whose other columns come first as JSON stays.
+    """
     leads = (F.col("key_id") == F.col("leader.key_id")) & (
         F.col("key_hash") == F.col("leader.key_hash")
     )
@@ -66,7 +77,7 @@ def drop_near_duplicates(
     rows = packed(docs)
     single = rows.join(broadcast_if_small(affected), KEY, "left_anti")
     repeats = rows.join(broadcast_if_small(affected.where("leads")), KEY, "left_semi")
-    return single.unionByName(repeats.dropDuplicates(KEY)).select("row.*")
+    return single.unionByName(one_row_each(repeats, KEY)).select("row.*")
 
 
 def _with_leaders(docs: DataFrame, resemblance: Resemblance, block: int) -> DataFrame:
@@ -108,13 +119,13 @@ def _components(
     )
     per_node = partial(broadcast_if_small, count=posted.count())
     texts = work_table(
-        docs.select(*document_key(), whole_text().cast("binary").alias("text"))
+        docs.select(*document_key(), whole_text().alias("text"))
         .join(per_node(posted.select("node", *KEY)), KEY)
         .groupBy("node")
         .agg(F.first("text").alias("text")),
         "posted-texts",
     )
-    links = posted.selectExpr("node AS a", "node AS b").limit(0)
+    links = tested = posted.selectExpr("node AS a", "node AS b").limit(0)
     groups = posted.selectExpr("node", "node AS component", f"{_MIXED_POOL}L AS pool")
     quota, all_tiles = _FIRST_QUOTA, False
     while True:
@@ -127,9 +138,12 @@ def _components(
         tiles = _tiles(sketched, broadcast_if_small(pools, count), all_tiles)
         candidates = _nearest_candidates(tiles, resemblance, quota)
         (most_candidates,) = candidates.agg(F.max("place")).first()
-        if most_candidates and not (found := _confirmed(candidates, texts, resemblance)).isEmpty():
-            links = links.unionByName(found)
-            groups = _groups(posted, links, block)
+        if most_candidates:
+            pairs = _untested_pairs(candidates, tested)
+            tested = tested.union(pairs.drop("tile"))
+            if not (found := _confirmed(pairs, texts, resemblance)).isEmpty():
+                links = links.unionByName(found)
+                groups = _groups(posted, links, block)
         release_shuffles(docs.sparkSession)
         if most_candidates != quota and (all_tiles or most_blocks <= 2):
             break
@@ -211,9 +225,9 @@ def _tiles(postings: DataFrame, pools: DataFrame, all_tiles: bool) -> DataFrame:
         .join(pools.toDF("list", "other_pool", "other_blocks"), "list")
         .where((pool != F.col("other_pool")) | (pool == _MIXED_POOL))
         .withColumn("other_block", F.explode(partners))
-        .groupBy("list", F.sort_array(corners))
-        .agg(F.collect_list("postings").alias("tile"))
-        .select("tile")
+        .groupBy("list", F.sort_array(corners).alias("corners"))
+        .agg(F.collect_list("postings").alias("blocks"))
+        .select(F.xxhash64("list", "corners").alias("tile"), "blocks")
     )
 
 
@@ -225,9 +239,15 @@ def _nearest_candidates(tiles: DataFrame, resemblance: Resemblance, quota: int)
     return work_table(placed.where(F.col("place") <= quota), "candidates")
 
 
-def _confirmed(candidates: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    pairs = candidates.select(
-        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
-    ).distinct()
-    with_texts = pairs.join(texts.toDF("a", "text"), "a").join(texts.toDF("b", "other_text"), "b")
-    return work_table(with_texts.mapInArrow(resemblance.confirm, "a long, b long"), "links")
+def _untested_pairs(candidates: DataFrame, tested: DataFrame) -> DataFrame:
+    ends = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
+    pairs = candidates.groupBy(*ends).agg(F.min("tile").alias("tile"))
+    return work_table(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The pairs that are links. A text travels once for each tile, not once for each pair."""
+    nodes = pairs.selectExpr("tile", "stack(2, a, NULL, b, a) AS (node, partner)")
+    listed = nodes.groupBy("tile", "node").agg(F.collect_list("partner").alias("partners"))
+    tiles = listed.join(texts, "node").repartition("tile").sortWithinPartitions("tile", "node")
+    return work_table(tiles.mapInArrow(resemblance.confirm, "a long, b long"), "links")

@@ -5,30 +5,35 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from shiftledger.llm.batches import bounds_of, joined_bytes
-from shiftledger.llm.minhash import Resemblance
+from shiftledger.llm.minhash import PARITY_BITS, Resemblance
 
-CANDIDATE = "component long, upward boolean, distance double, node long, other long"
+CANDIDATE = "component long, upward boolean, distance double, node long, other long, tile long"
+
+# Fine parities are compared for about this many words of 64 bits at a time.
+_WORDS_AT_ONCE = 1 << 18
 
 
 def merge_tiles(
     resemblance: Resemblance, quota: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Count collisions in each ``tile``: within one block of a list, or between two.
+    """Count collisions in the ``blocks`` of each ``tile``: within one block of a list, or between two.
 
     Gives each component's ``quota`` nearest candidates among lower components, and as many among
     higher ones. A large component leaves its pairs with small ones to them.
     """
     for batch in batches:
-        blocks = batch["tile"].flatten()
+        blocks, tile_edges = batch["blocks"].flatten(), bounds_of(batch["blocks"].value_lengths())
         postings = _Postings(blocks.flatten(), resemblance)
         edges = bounds_of(blocks.value_lengths().to_numpy()).tolist()
         found = []
-        for first, end in pairwise(bounds_of(batch["tile"].value_lengths().to_numpy())):
+        for first, end in pairwise(tile_edges):
             left, right = slice(edges[first], edges[first + 1]), slice(edges[end - 1], edges[end])
             found.append(postings.nearest(*postings.candidates(left, right), quota))
         ours, theirs, distance = postings.nearest(*map(np.concatenate, zip(*found)), quota)
+        tile = np.searchsorted(np.take(edges, tile_edges), ours, "right") - 1
         yield pa.record_batch(
             {
                 "component": postings.component[ours],
@@ -36,6 +41,7 @@ def merge_tiles(
                 "distance": distance,
                 "node": postings.node[ours],
                 "other": postings.node[theirs],
+                "tile": batch["tile"].take(tile),
             }
         )
 
@@ -48,8 +54,12 @@ class _Postings:
             postings.field(name).to_numpy(zero_copy_only=False)
             for name in ("node", "component", "size", "is_large")
         )
-        sketches = joined_bytes(postings.field("sketch"))[0].reshape(len(postings), -1)
-        values, parities = np.split(sketches, [resemblance.coordinates], axis=1)
+        sketches, fixed = postings.field("sketch"), resemblance.coordinates + PARITY_BITS // 8
+        heads = joined_bytes(pc.binary_slice(sketches, 0, fixed))[0].reshape(len(postings), -1)
+        values, parities = np.split(heads, [resemblance.coordinates], axis=1)
+        fine, bounds = joined_bytes(pc.binary_replace_slice(sketches, 0, fixed, b""))
+        self._fine, self._fine_bounds = fine.view(np.uint64), bounds // 8
+        self._fine_words = np.diff(self._fine_bounds)
         self._values = np.ascontiguousarray(values.T)
         self._parities = np.ascontiguousarray(parities).view(np.uint64)
         self._earlier = postings.field("earlier")
@@ -68,6 +78,10 @@ class _Postings:
         a, b = a + left.start, b + right.start
 
         flipped = np.bitwise_count(self._parities[a] ^ self._parities[b]).sum(1, dtype=np.int64)
+        if (words := np.minimum(self._fine_words[a], self._fine_words[b])).any():
+            for width in np.unique(words[words > 0]):
+                pairs = np.flatnonzero(words == width)
+                flipped[pairs] = self._finely_flipped(a[pairs], b[pairs], width)
         differing = np.maximum(flipped, np.abs(self._size[a] - self._size[b]))
         distance = differing / (self._size[a] + self._size[b])
         near = distance <= self._greatest_distance
@@ -86,6 +100,14 @@ class _Postings:
         kept = order[np.arange(len(order)) - np.searchsorted(side[order], side[order]) < quota]
         return ours[kept], theirs[kept], distance[kept]
 
+    def _finely_flipped(self, a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
+        """In how many fine parities each pair differs, with both folded to ``width`` words."""
+        rows, sides = np.unique_inverse(np.stack([a, b]))
+        owned = (self._fine[slice(*self._fine_bounds[row : row + 2])] for row in rows)
+        folded = np.stack([np.bitwise_xor.reduce(own.reshape(-1, width)) for own in owned])
+        portions = np.array_split(sides, len(a) * width // _WORDS_AT_ONCE + 1, axis=1)
+        return np.concatenate([np.bitwise_count(folded[x] ^ folded[y]).sum(1) for x, y in portions])
+
     def _met_earlier(self, left: slice, right: slice) -> np.ndarray:
         """Which pairs share a list that comes before this one, and are dealt with there."""
         lists = self._earlier[left.start : right.stop]

@@ -1,9 +1,11 @@
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 
+from shiftledger.llm import near_duplicates
 from shiftledger.llm.minhash import Resemblance
 from shiftledger.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.llm.brute_force import least_id, near_copy_groups
@@ -52,6 +54,25 @@ def test_dropping_keeps_one_row_of_each_group(spark):
     assert bag(kept, "doc_id") == Counter((least_id(rows, group),) for group in groups)
 
 
+def test_long_texts_that_nearly_link_are_seldom_confirmed_and_never_twice(spark, monkeypatch):
+    rng = random.Random(3)
+    original = prose(rng, 5000)
+    texts = [edited(rng, original, 110) for _ in range(200)]
+    # Three true links, of which the last joins sketches of different widths.
+    texts += [edited(rng, texts[0], 100), edited(rng, texts[1], 120)]
+    texts += [numbered(range(4000)), numbered(range(4400))]
+    # And short texts that fall just short of each other, which no sketch can tell.
+    texts += [numbered([*range(-102, 0), *range(9 * n, 9 * n + 9)]) for n in range(12)]
+
+    confirm = Mock(wraps=near_duplicates._confirmed)
+    monkeypatch.setattr(near_duplicates, "_confirmed", confirm)
+    found = group_near_duplicates(documents(spark, enumerate(texts)), Resemblance(3, 0.85), block=64)
+    assert set(bag(found.where("NOT kept"), "doc_id", "component_id")) == {(200, 0), (201, 1), (203, 202)}
+    pairs = sum((bag(call.args[0], "a", "b") for call in confirm.call_args_list), Counter())
+    assert confirm.call_count > 1
+    assert len(pairs) == pairs.total() < 100
+
+
 def test_an_empty_table(spark):
     assert group_near_duplicates(documents(spark, [])).count() == 0
 
