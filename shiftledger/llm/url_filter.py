@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.llm.expressions import ascii_lower
+from shiftledger.llm.labels import one_label_each
 from shiftledger.llm.tables import whole_text
 from shiftledger.operators.skew import lookup_table
 from shiftledger.sources.workspace import work_table
@@ -83,24 +84,58 @@ def judge_urls(
     )
 
 
+def learn_bad_terms(
+    docs: DataFrame,
+    labels: DataFrame,
+    min_precision: float = 0.7,
+    max_documents: int = 10_000,
+    max_terms: int = 1_000,
+) -> list[str]:
+    """The words that mark the documents ``(doc_id, text)`` whose ``(doc_id, label)`` is 1.
+
+    A word qualifies if, with 99% confidence, at least ``min_precision`` of the texts that hold it are
+    bad. Copies of a text count once. It learns from at most ``max_documents`` labelled documents,
+    drawn by a hash of their ids, and returns the ``max_terms`` surest words. Null ids and labels are
+    passed over; without labels there are no words.
+    """
+    sample = one_label_each(labels).orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    texts = (
+        docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        .join(F.broadcast(sample), "doc_id")
+        .groupBy("text")
+        .agg(F.avg("label").alias("label"))
+    )
+    surest = (
+        texts.select("label", F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
+        .groupBy("word")
+        .agg(_lower_bound(F.avg("label"), F.count("*"), 0.99).alias("precision"))
+        .where((F.col("precision") >= min_precision) & (F.col("word") != ""))
+        .orderBy(F.desc("precision"), "word")
+    )
+    return [row.word for row in surest.take(max_terms)]
+
+
 def content_outcomes(
     pages: DataFrame, spam_terms: Sequence[str] = SPAM_TERMS, max_symbol_share: float = 0.08
 ) -> DataFrame:
     """Label pages ``(url, html)`` by their visible text, for want of labels given by people.
 
-    A page is ``bad`` if it shows a spam term or too many symbols, and null if it shows nothing.
+    A page is ``bad`` if it shows a spam term or too many symbols, and null if it shows nothing. The
+    terms can come from :func:`learn_bad_terms`.
     """
     markup = r"(?is)<(?:(script|style)\b.*?(?:</\1\s*>|\z)|[^<>]*+>)|&#?\w++;"
     shown = F.col("shown")
     symbols = F.regexp_count(shown, F.lit(r"[!#$%&*|~^]"))
-    spam = F.arrays_overlap(
-        F.split(F.lower(shown), r"\P{L}+"), F.lit(list(spam_terms)).cast("array<string>")
-    )
+    spam = F.arrays_overlap(_words(shown), F.lit(list(spam_terms)).cast("array<string>"))
     bad = F.when(shown.rlike(r"\S"), (symbols > max_symbol_share * F.length(shown)) | spam)
     visible = F.regexp_replace(whole_text("html"), markup, " ").alias("shown")
     return pages.select("url", visible).select("url", bad.alias("bad"))
 
 
+def _words(text: Column) -> Column:
+    return F.split(F.lower(text), r"\P{L}+")
+
+
 def _with_names(rows: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     """Add ``host`` and ``path``, and the ``site``, ``domain`` and ``suffix`` that answer for it.
 

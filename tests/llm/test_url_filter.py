@@ -1,11 +1,13 @@
+import math
 import random
+from collections import defaultdict
 
 import pyarrow as pa
 import pytest
 
 from shiftledger.llm.queries import URL_RULES
-from shiftledger.llm.url_filter import content_outcomes, judge_urls
-from tests.llm.corpus import bag, runs_python, table
+from shiftledger.llm.url_filter import UrlRule, content_outcomes, judge_urls, learn_bad_terms
+from tests.llm.corpus import bag, documents, labels, odd_rows, prose, runs_python, table
 
 # All addresses in this file are made up.
 RULED = {
@@ -91,3 +93,58 @@ def test_pages_are_labelled_by_what_they_show(spark):
     assert [row.bad for row in sorted(content_outcomes(pages(spark, rows)).collect())] == [
         *shown.values()
     ]
+
+
+def test_posteriors_equal_the_hierarchy_worked_out_in_plain_python(spark):
+    rng, seen = random.Random(3), []
+    for suffix, domain in ((s, d) for s in range(5) for d in range(6)):
+        share = rng.betavariate(1 + suffix, 4)
+        for host in range(rng.randint(1, 6)):
+            own = rng.betavariate(0.1 + 8 * share, 0.1 + 8 * (1 - share))
+            name = (f"h{host}", f"d{domain}", f"s{suffix}")
+            seen += [(name, rng.random() < own) for _ in range(rng.randint(1, 40))]
+
+    shares = {(): (sum(bad for _, bad in seen) + 1) / (len(seen) + 2)}
+    for depth in (1, 2, 3):
+        groups = defaultdict(list)
+        for name, bad in seen:
+            groups[name[-depth:]].append(bad)
+        tallies = {name: (sum(own), len(own), shares[name[1:]]) for name, own in groups.items()}
+        excess = sum((k - n * p) ** 2 / (n * p * (1 - p)) - 1 for k, n, p in tallies.values())
+        strength = (len(seen) - len(groups)) / excess - 1
+        shares |= {name: (k + strength * p) / (n + strength) for name, (k, n, p) in tallies.items()}
+
+    urls = [(f"http://{'.'.join(name)}/", bad) for name, bad in seen]
+    judged = judge_urls(pages(spark, enumerate(dict(urls))), outcomes(spark, urls)).collect()
+    for row in judged:
+        name, z = tuple(row.host.split(".")), 1.6448536269514722
+        mean, n = shares[name], len(groups[name]) + strength
+        bound = (2 * n * mean + z * z - z * math.sqrt(4 * n * mean * (1 - mean) + z * z)) / (2 * (n + z * z))
+        assert (row.bad_share, row.bad_share_bound) == pytest.approx((mean, bound))
+        assert row.verdict == ("block" if bound > 0.5 else "allow")
+    assert {row.verdict for row in judged} == {"allow", "block"}
+
+
+def test_a_host_is_blocked_for_words_that_no_list_holds(spark):
+    rng = random.Random(4)
+
+    def text(is_bad):
+        return prose(rng, 40) + is_bad * rng.choice([" Grumbix", " snarflo"])
+
+    docs = documents(spark, [(n, text(n % 5 == 0)) for n in range(400)] + odd_rows(rng))
+    known = [(n, int(n % 5 == 0)) for n in range(400)] + [(None, 1), (9001, 1), (9002, None)]
+    terms = learn_bad_terms(docs, labels(spark, known))
+    assert sorted(terms) == ["grumbix", "snarflo"]
+    assert learn_bad_terms(docs, labels(spark, [])) == []
+
+    site = [(n, f"http://h{n % 8}.com/", f"<p>{text(n % 8 == 3 or n < 8)}</p>") for n in range(240)]
+    judged = judge_urls(pages(spark, site), content_outcomes(pages(spark, site), terms))
+    assert set(bag(judged.where("verdict = 'block'"), "host")) == {("h3.com",)}
+
+
+def test_no_pages_and_equally_long_rules(spark):
+    rules = [UrlRule("allow", "a.com", "/"), UrlRule("block", "com", "/x/")]
+    one, none = pages(spark, [(1, "http://a.com/x/")]), outcomes(spark, [])
+    assert judge_urls(one, none, rules).first().verdict == "allow"
+    assert judge_urls(one, none, rules[::-1]).first().verdict == "block"
+    assert judge_urls(pages(spark, []), none, rules).count() == 0
