@@ -20,18 +20,24 @@ from shiftledger.llm.tables import KEY
 
 @dataclass(frozen=True)
 class Parsing:
-    """A parsing for repeats of ``length`` bytes.
+    """A parsing for repeats of ``length`` bytes, and of any ``longer`` lengths.
 
     A window is a trigger if, of the rolling hashes of all its grams, the first or the last is less
     than all others. Then any ``length`` bytes hold a whole trigger, unless their least gram recurs.
     """
 
     length: int
+    longer: tuple[int, ...] = ()
 
     def __post_init__(self):
         if self.length < 4:
             raise ValueError("repeats must be at least 4 bytes long")
 
+    @property
+    def lengths(self) -> tuple[int, ...]:
+        """All lengths of repeats that are looked for."""
+        return self.length, *self.longer
+
     @property
     def gram(self) -> int:
         """The bytes under the rolling hash: a power of two, up to a quarter of ``length``."""
@@ -47,6 +53,11 @@ class Parsing:
         """The length of a trigger."""
         return self.reach + self.gram
 
+    @property
+    def longest_lead(self) -> int:
+        """How far before its first trigger a repeat can start."""
+        return self.length - self.window
+
     def triggers(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where triggers start in texts that lie end to end, and in which text."""
         if len(data) < self.window:
@@ -71,10 +82,10 @@ class Parsing:
     def parse(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Divide the suffixes of at least ``length`` bytes into runs, one for each phrase.
 
-        A run has ``count`` suffixes from ``start``, whose next trigger lies ``lead`` bytes after
-        the start. ``trigger`` is the hash of that trigger, and ``context`` the hash of the bytes
-        that the suffixes cover to a depth of ``length``. A suffix with no trigger that near is its
-        own run and trigger. Runs whose trigger is null are already known to repeat.
+        A run's suffixes begin from ``start`` up to its trigger, which lies ``lead`` bytes on. To the
+        greatest of the lengths they reach until ``end``, and ``context`` is the hash of those bytes.
+        ``shard`` is the hash of the trigger. A suffix with no trigger near enough is its own run and
+        shard. Runs that have a ``length`` instead are already known to repeat for that long.
         """
         for batch in small_batches(batches):
             data, bounds = joined_bytes(batch["text"])
@@ -82,58 +93,38 @@ class Parsing:
 
             places, owners = self.triggers(data, bounds)
             after_previous = np.maximum(np.concatenate([[0], places + 1])[:-1], bounds[owners])
-            starts = np.maximum(after_previous, places - (self.length - self.window))
+            starts = np.maximum(after_previous, places - self.longest_lead)
             counts = np.minimum(places, bounds[owners + 1] - self.length) - starts + 1
             used = counts > 0
             places, owners, starts, counts = places[used], owners[used], starts[used], counts[used]
+            ends = np.minimum(places + max(self.lengths), bounds[owners + 1])
             yield _runs(
                 keys.take(owners),
                 start=starts - bounds[owners],
-                count=counts,
+                end=ends - bounds[owners],
+                length=pa.nulls(len(starts), pa.int64()),
                 lead=places - starts,
-                trigger=_hashes(text, places, places + self.window),
-                context=_hashes(text, starts, starts + counts - 1 + self.length),
+                shard=_hashes(text, places, places + self.window),
+                context=_hashes(text, starts, ends),
             )
-
-            bare = self._bare_suffixes(bounds, starts, counts)
-            owners = np.searchsorted(bounds, bare, "right") - 1
-            hashes, first, inverse, uses = np.unique(
-                _hashes(text, bare, bare + self.length),
-                return_index=True,
-                return_inverse=True,
-                return_counts=True,
-            )
-            bare = bare - bounds[owners]
-            yield _runs(
-                keys.take(owners[first]),
-                start=bare[first],
-                count=np.ones_like(first),
-                lead=np.zeros_like(first),
-                trigger=hashes,
-                context=hashes,
-            )
-
-            # Periodic text repeats within the batch, and need not be shuffled byte by byte.
-            bare, owners = bare[uses[inverse] > 1], owners[uses[inverse] > 1]
-            first, last = runs_of(bare, owners)
-            unset = dict.fromkeys(("lead", "trigger", "context"), pa.nulls(len(first), pa.int64()))
-            repeating = keys.take(owners[first])
-            yield _runs(repeating, start=bare[first], count=last - first + 1, **unset)
+            if len(bare := self._bare_suffixes(bounds, starts, counts)):
+                for length in self.lengths:
+                    yield from _bare_runs(text, bounds, keys, bare, length)
 
     def repeats(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The suffixes that equal another for ``length`` bytes, as runs ``(start, count)``.
+        """Spans ``(start, end)`` covered by suffixes that equal another for a ``length``.
 
-        Takes runs with their context as ``text``, sorted by trigger.
+        Takes runs with their context as ``text``, sorted by shard.
         """
         waiting = None
         for batch in batches:
             waiting = batch if waiting is None else pa.concat_batches([waiting, batch])
-            triggers = waiting["trigger"].to_numpy()
-            if complete := int(np.searchsorted(triggers, triggers[-1])):
-                yield self._repeats_among(waiting[:complete])
+            shards = waiting["shard"].to_numpy()
+            if complete := int(np.searchsorted(shards, shards[-1])):
+                yield from self._repeats_among(waiting[:complete])
                 waiting = waiting[complete:]
         if waiting is not None:
-            yield self._repeats_among(waiting)
+            yield from self._repeats_among(waiting)
 
     def _bare_suffixes(
         self, bounds: np.ndarray, starts: np.ndarray, counts: np.ndarray
@@ -145,9 +136,9 @@ class Parsing:
         return ranges(gap_starts, gap_ends - gap_starts)
 
     def _parse_suffix_array(
-        self, data: np.ndarray, bounds: np.ndarray
+        self, data: np.ndarray, bounds: np.ndarray, shards: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Contexts in the order of their parses, and the bytes each shares with the one before.
+        """Each shard's contexts in the order of their parses, and what each shares with the last.
 
         Both count from a context's first trigger. Phrases are ranked in the sorted dictionary,
         parses are sorted as rows of ranks, and only the first unequal phrases are compared.
@@ -163,7 +154,7 @@ class Parsing:
         depth = np.arange(len(places)) - first_phrase[owners]
         parses = np.zeros((len(first_phrase), depth.max() + 1), np.int32)
         parses[owners, depth] = ranks
-        order = np.lexsort(parses.T[::-1])
+        order = np.lexsort((*parses.T[::-1], shards))
 
         equal = np.cumprod(parses[order[1:]] == parses[order[:-1]], axis=1).sum(axis=1)
         last_depth = depth[is_last]
@@ -171,26 +162,26 @@ class Parsing:
         ours, theirs = first_phrase[order[1:]] + equal, first_phrase[order[:-1]] + equal
         within = [_shared(phrases[i], phrases[j]) for i, j in zip(ours.tolist(), theirs.tolist())]
         shared = places[ours] - places[first_phrase[order[1:]]] + np.array(within, np.int64)
-        return order, np.concatenate([[0], shared])
+        return order, np.concatenate([[0], shared * (np.diff(shards[order]) == 0)])
 
-    def _repeats_among(self, runs: pa.RecordBatch) -> pa.RecordBatch:
+    def _repeats_among(self, runs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Combine both orders, for one length of phrase suffix after another.
 
         Prepending a byte to ranked phrase suffixes ranks the next longer ones. In the order of
-        (phrase suffix, parse suffix), suffixes that agree for ``length`` bytes are neighbours.
+        (phrase suffix, parse suffix), suffixes that agree for any length are neighbours.
         """
         data, bounds = joined_bytes(runs["text"])
-        lead, count = runs["lead"].to_numpy(), runs["count"].to_numpy()
-        rows, shared = self._parse_suffix_array(data, bounds)
+        lead = runs["lead"].to_numpy()
+        rows, shared = self._parse_suffix_array(data, bounds, runs["shard"].to_numpy())
         parse_rank, phrase_rank = np.arange(len(rows)), np.cumsum(shared < self.window)
 
-        repeats = np.zeros((len(rows), lead.max() + 1), bool)
+        repeats = {length: np.zeros((len(rows), lead.max() + 1), bool) for length in self.lengths}
         for distance in range(lead.max() + 1):
             offset = lead[rows] - distance
-            tail = np.cumsum(shared < self.length - distance)[parse_rank]
-            tied = (np.diff(phrase_rank) == 0) & (np.diff(tail) == 0)
-            found = _either_neighbour(tied) & (offset < count[rows])
-            repeats[rows[found], offset[found]] = True
+            for length, marks in repeats.items():
+                tail = np.cumsum(shared < length - distance)[parse_rank]
+                found = _either_neighbour((np.diff(phrase_rank) == 0) & (np.diff(tail) == 0))
+                marks[rows[found], offset[found]] = True
 
             # A phrase suffix that is unique stays so as it grows.
             going_on = (offset > 0) & _either_neighbour(np.diff(phrase_rank) == 0)
@@ -203,10 +194,46 @@ class Parsing:
             differs = (np.diff(byte[order]) != 0) | (np.diff(phrase_rank[going_on][order]) != 0)
             phrase_rank = np.concatenate([[0], np.cumsum(differs)])
 
-        rows, offsets = np.nonzero(repeats)
-        first, last = runs_of(offsets, rows)
-        start = runs["start"].to_numpy()[rows[first]] + offsets[first]
-        return _runs(runs.select(KEY).take(rows[first]), start=start, count=last - first + 1)
+        starts = runs["start"].to_numpy()
+        for length, marks in repeats.items():
+            rows, offsets = np.nonzero(marks)
+            yield _covered(runs.select(KEY), rows, starts[rows] + offsets, length)
+
+
+def _covered(
+    keys: pa.RecordBatch, owners: np.ndarray, starts: np.ndarray, length: int
+) -> pa.RecordBatch:
+    """The spans that repeats of a ``length`` cover, one for each series of consecutive starts."""
+    first, last = runs_of(starts, owners)
+    lengths = np.full(len(first), length)
+    return _runs(keys.take(owners[first]), start=starts[first], end=starts[last] + length, length=lengths)
+
+
+def _bare_runs(
+    text: bytes, bounds: np.ndarray, keys: pa.RecordBatch, starts: np.ndarray, length: int
+) -> Iterator[pa.RecordBatch]:
+    """Runs for the suffixes that reach no trigger, as in periodic text."""
+    owners = np.searchsorted(bounds, starts, "right") - 1
+    fits = starts + length <= bounds[owners + 1]
+    starts, owners = starts[fits], owners[fits]
+    hashes, first, inverse, uses = np.unique_all(_hashes(text, starts, starts + length))
+    starts = starts - bounds[owners]
+    yield _runs(
+        keys.take(owners[first]),
+        start=starts[first],
+        end=starts[first] + length,
+        length=pa.nulls(len(first), pa.int64()),
+        lead=np.zeros_like(first),
+        shard=hashes,
+        context=hashes,
+    )
+
+    # Such text repeats within the batch, and need not be shuffled byte by byte.
+    recurs = uses[inverse] > 1
+    known = _covered(keys, owners[recurs], starts[recurs], length)
+    for name in ("lead", "shard", "context"):
+        known = known.append_column(name, pa.nulls(len(known), pa.int64()))
+    yield known
 
 
 def _runs(keys: pa.RecordBatch, **columns) -> pa.RecordBatch:

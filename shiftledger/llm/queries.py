@@ -20,7 +20,13 @@ from shiftledger.llm.quality import score_quality
 from shiftledger.llm.repeated_spans import remove_repeats
 from shiftledger.llm.token_counts import count_tokens
 from shiftledger.llm.toxicity import fit_toxicity_model, score_toxicity
-from shiftledger.llm.url_filter import UrlRule, content_outcomes, judge_urls
+from shiftledger.llm.url_filter import (
+    SPAM_TERMS,
+    UrlRule,
+    content_outcomes,
+    judge_urls,
+    learn_bad_terms,
+)
 from shiftledger.sources.files import Folder
 
 URL_RULES = (
@@ -72,9 +78,15 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block each page, by rule or else by what its host's pages contain."""
-    pages = read_table(spark, folder, "pages")
-    return judge_urls(pages, content_outcomes(pages), URL_RULES)
+    """Allow or block each page, by rule or else by what its host's pages contain.
+
+    Besides the usual spam terms, a page is marked by words learnt from the documents that are
+    labelled toxic or of poor quality.
+    """
+    pages, docs, labels = (read_table(spark, folder, t) for t in ("pages", "documents", "labels"))
+    is_bad = labels.selectExpr("doc_id", "toxic = 1 OR quality = 0 AS label")
+    terms = [*SPAM_TERMS, *learn_bad_terms(docs, is_bad)]
+    return judge_urls(pages, content_outcomes(pages, terms), URL_RULES)
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,13 +123,17 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_file: str | None =
 
 
 def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document without the strings of 400 bytes that occur twice."""
-    return remove_repeats(read_documents(spark, folder), length=400).select(
+    """What is left of each document without the strings of 400 bytes that occur twice.
+
+    ``n_repeated`` counts the bytes in repeats from 250 bytes on, some fifty words, removed or not.
+    """
+    return remove_repeats(read_documents(spark, folder), length=400, report_from=250).select(
         "doc_id",
         "n_bytes",
         covered_length(F.col("spans")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        covered_length(F.col("repeated")).alias("n_repeated"),
     )
 
 

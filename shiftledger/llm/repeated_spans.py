@@ -8,85 +8,138 @@ first. So the order is built in shards, one for each trigger, and no task ever h
    of them stands for all, which is what makes highly repetitive text cheap.
 3. Where a trigger still has different contexts, their bytes are fetched, and the suffix arrays of
    their dictionary and their parse are combined to find the ties, to the byte.
+
+Boilerplate gives one trigger very many contexts. Such a shard is split before it is sorted. Suffixes
+that start at about the same distance from the trigger all cover some bytes on either side of it, and
+can only tie if those agree. Each piece goes through steps 2 and 3 again, with narrower bands of
+distance while it is still too large.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.llm.expressions import merged_spans
 from shiftledger.llm.prefix_free import Parsing
-from shiftledger.llm.tables import KEY, document_key, release_shuffles, whole_text
+from shiftledger.llm.tables import KEY, document_key, stored_step, whole_text
 from shiftledger.operators.skew import lookup_table
-from shiftledger.sources.workspace import work_table
 
-# The most different contexts of one trigger that a task sorts.
-SHARD_CONTEXTS = 20_000
+# The most different contexts in a shard that is sorted.
+SHARD_CONTEXTS = 500
+
+# Each split divides a band of distances into this many.
+_BANDS = 5
 
-_RUN = "key_id long, key_hash long, start long, count long"
+_SPAN = [*KEY, "start", "end", "length"]
+_SPAN_SCHEMA = ", ".join(f"{name} long" for name in _SPAN)
+_CONTEXT = ["shard", "context"]
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 400, shard_contexts: int = SHARD_CONTEXTS
+    docs: DataFrame,
+    length: int = 400,
+    shard_contexts: int = SHARD_CONTEXTS,
+    report_from: int | None = None,
 ) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes that starts in two places.
 
     Texts are UTF-8. Occurrences may overlap and may lie in one document, but none crosses into
     another; all of them go. The result has ``doc_id``, ``n_bytes``, the removed ``spans`` (maximal,
-    half-open, in bytes) and the ``kept`` bytes, which may begin or end inside a character.
+    half-open, in bytes) and the ``kept`` bytes, which may begin or end inside a character. Given a
+    shorter length to ``report_from``, it also has the spans that are ``repeated`` for that long,
+    read from the same suffix order. They show what a stricter setting would remove.
 
-    Null, empty and short texts lose nothing. Repeated rows are occurrences of each other, and each
-    gets a row. ``shard_contexts`` changes only the cost.
+    Null, empty and short texts lose nothing, and long ones are parsed whole. Repeated rows are
+    occurrences of each other, and each gets a row. ``shard_contexts`` changes only the cost.
     """
-    parsing = Parsing(length)
+    wanted = {"spans": length} | ({"repeated": report_from} if report_from else {})
+    shortest, *longer = sorted(set(wanted.values()))
+    parsing = Parsing(shortest, tuple(longer))
     texts = docs.select("doc_id", *document_key(), whole_text().cast("binary").alias("text"))
-    parse = work_table(
-        texts.drop("doc_id").mapInArrow(
-            parsing.parse, f"{_RUN}, lead long, trigger long, context long"
-        ),
-        "parse",
-    )
-    recurring = _recurring(parse, ["trigger"])
-    contexts = _step(
-        recurring.groupBy("trigger", "context")
-        .agg(
-            F.count("*").alias("copies"),
-            F.min(F.struct(*KEY, "start", "count", "lead")).alias("first"),
-        )
-        .select("trigger", "context", "copies", "first.*"),
-        "contexts",
+    parse = texts.drop("doc_id").mapInArrow(
+        parsing.parse, f"{_SPAN_SCHEMA}, lead long, shard long, context long"
     )
-    shards = lookup_table(
-        contexts, ["trigger"], F.count("*").alias("size"), F.min("copies").alias("fewest")
-    ).where((F.col("size") > 1) & (F.col("fewest") == 1))
-    unsettled = _step(contexts.join(shards, "trigger"), "unsettled-contexts")
+    parse = stored_step(parse, "parse")
+    copies, unsettled = _settle(_recurring(parse.drop("length")))
+    found = [parse.where(F.isnotnull("length")).select(*_SPAN), copies]
+    if not unsettled.isEmpty():
+        runs = stored_step(_with_contexts(texts, unsettled), "fetched-contexts")
+        found += _sort_shards(runs, parsing, shard_contexts)
+    return _without_spans(texts, reduce(DataFrame.union, found), wanted)
 
-    is_crowded = F.col("size") > shard_contexts
-    ordinary, crowded = unsettled.agg(F.count_if(~is_crowded), F.count_if(is_crowded)).first()
-    found = [
-        parse.where(F.col("trigger").isNull()),
-        recurring.join(contexts.where(F.col("copies") > 1), ["trigger", "context"], "left_semi"),
-    ]
-    if ordinary:
-        runs = _with_contexts(texts, unsettled.where(~is_crowded), length)
-        # Repeated rows fetch the same context again.
-        shard_order = runs.repartition("trigger").distinct().sortWithinPartitions("trigger")
-        found.append(_step(shard_order.mapInArrow(parsing.repeats, _RUN), "tied-suffixes"))
-    if crowded:
-        runs = _with_contexts(texts, unsettled.where(is_crowded), length)
-        found.append(_recurring(_single_suffixes(runs, length), ["trigger", "context"]))
-    return _without_spans(texts, found, length)
 
+def _recurring(runs: DataFrame) -> DataFrame:
+    """The runs that share their shard with another."""
+    shared = runs.groupBy("shard").count().where(F.col("count") > 1).select("shard")
+    return stored_step(runs.join(stored_step(shared, "shared"), "shard", "left_semi"), "recurring")
 
-def _step(rows: DataFrame, purpose: str) -> DataFrame:
-    table = work_table(rows, purpose)
-    release_shuffles(rows.sparkSession)
-    return table
 
+def _settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The spans of the runs whose whole context recurs, and the runs that are left to sort.
 
-def _recurring(runs: DataFrame, key: list[str]) -> DataFrame:
-    """The runs that share their ``key`` with another."""
-    shared = _step(runs.groupBy(*key).count().where(F.col("count") > 1).select(*key), "shared")
-    return _step(runs.join(shared, key, "left_semi"), "recurring")
+    Those are one for each context of the shards in which any is unique, with the shard's ``size``.
+    """
+    contexts = runs.groupBy(*_CONTEXT).agg(
+        F.count("*").alias("copies"), F.min(F.struct(*runs.drop(*_CONTEXT).columns)).alias("first")
+    )
+    contexts = stored_step(contexts, "contexts")
+    shards = lookup_table(
+        contexts, ["shard"], F.count("*").alias("size"), F.min("copies").alias("fewest")
+    ).where((F.col("size") > 1) & (F.col("fewest") == 1))
+    unsettled = contexts.join(shards, "shard").select("first.*", "shard", "size")
+    copies = runs.join(contexts.where(F.col("copies") > 1), _CONTEXT, "left_semi")
+    spans = copies.withColumn("length", F.col("end") - F.col("start")).select(*_SPAN)
+    return spans, stored_step(unsettled, "unsettled-contexts")
+
+
+def _sort_shards(runs: DataFrame, parsing: Parsing, shard_contexts: int) -> list[DataFrame]:
+    """The spans that repeat among runs with their ``text``, once all shards are small enough."""
+    is_crowded, found, small = F.col("size") > shard_contexts, [], []
+    band = next(_BANDS**n for n in range(parsing.length) if _BANDS**n > parsing.longest_lead)
+    lengths = F.explode(F.lit(list(parsing.lengths)))
+    crowded = runs.where(is_crowded).select("*", lengths.alias("length"), F.lit(0).alias("nearest"))
+    while True:
+        small.append(runs.where(~is_crowded).select(*KEY, "start", "lead", "shard", "text"))
+        if crowded.isEmpty():
+            break
+        band //= _BANDS
+        copies, runs = _settle(stored_step(_split(crowded, band, parsing), "split-shards"))
+        found.append(copies)
+        crowded = runs.where(is_crowded)
+
+    # Repeated rows have fetched the same context again.
+    shards = reduce(DataFrame.union, small).repartition("shard").distinct()
+    tied = shards.sortWithinPartitions("shard").mapInArrow(parsing.repeats, _SPAN_SCHEMA)
+    return [*found, stored_step(tied, "tied-suffixes")]
+
+
+def _split(runs: DataFrame, band: int, parsing: Parsing) -> DataFrame:
+    """Each run as runs for a narrower ``band`` of distances from ``nearest`` on, in new shards.
+
+    At a band of one, a shard's bytes are its whole context, so nothing is left to sort.
+    """
+    lead, length, nearest, text = map(F.col, ("lead", "length", "nearest", "text"))
+    bands = F.sequence(nearest, F.least(nearest + band * _BANDS - 1, lead), F.lit(band))
+    farthest = F.least(nearest + band - 1, F.lit(parsing.longest_lead))
+    skipped = F.greatest(lead - farthest, F.lit(0))
+    covered_by_all = _cut(text, lead - nearest, length + nearest - farthest)
+    context = _cut(text, skipped, lead - nearest + length - skipped)
+    return (
+        runs.withColumn("nearest", F.explode(bands))
+        .where(skipped + length <= F.length(text))
+        .select(
+            *KEY,
+            (F.col("start") + skipped).alias("start"),
+            (F.col("start") + skipped + F.length(context)).alias("end"),
+            (lead - skipped).alias("lead"),
+            "length",
+            "nearest",
+            context.alias("text"),
+            F.xxhash64(length, nearest, covered_by_all).alias("shard"),
+            F.xxhash64(lead - skipped, context).alias("context"),
+        )
+    )
 
 
 def _join_texts(texts: DataFrame, per_document: DataFrame, how: str) -> DataFrame:
@@ -98,44 +151,25 @@ def _cut(text: Column, start: Column, length: Column) -> Column:
     return F.substring(text, (start + 1).cast("int"), length.cast("int"))
 
 
-def _with_contexts(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+def _with_contexts(texts: DataFrame, runs: DataFrame) -> DataFrame:
     """Each run with the bytes that its suffixes cover, as ``text``."""
-    wanted = lookup_table(
-        runs, KEY, F.collect_list(F.struct("trigger", "start", "count", "lead")).alias("runs")
-    )
+    wanted = lookup_table(runs, KEY, F.collect_list(F.struct(*runs.drop(*KEY).columns)).alias("runs"))
 
     def with_context(run: Column) -> Column:
-        return run.withField("text", _cut(F.col("text"), run.start, run["count"] - 1 + length))
+        return run.withField("text", _cut(F.col("text"), run.start, run.end - run.start))
 
     return _join_texts(texts, wanted, "inner").select(
         *KEY, F.inline(F.transform("runs", with_context))
     )
 
 
-def _single_suffixes(runs: DataFrame, length: int) -> DataFrame:
-    """Split the shards that are too large for a task: every suffix becomes a run of its own."""
-    offset = F.col("offset")
-    suffixes = runs.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
-    return _step(
-        suffixes.select(
-            *KEY,
-            (F.col("start") + offset).alias("start"),
-            F.lit(1).cast("long").alias("count"),
-            "trigger",
-            F.unhex(F.md5(_cut(F.col("text"), offset, F.lit(length)))).alias("context"),
-        ),
-        "single-suffixes",
-    )
+def _without_spans(texts: DataFrame, found: DataFrame, wanted: dict[str, int]) -> DataFrame:
+    """Merge the spans of each ``wanted`` length under its name, and cut those named ``spans`` out."""
 
+    def merged(length: int) -> Column:
+        return merged_spans(F.collect_set(F.when(F.col("length") >= length, F.struct("start", "end"))))
 
-def _without_spans(texts: DataFrame, found: list[DataFrame], length: int) -> DataFrame:
-    span = F.struct("start", (F.col("start") + F.col("count") - 1 + length).alias("end"))
-    covered, *others = (runs.select(*KEY, span.alias("span")) for runs in found)
-    for other in others:
-        covered = covered.unionByName(other)
-    removed = _step(
-        covered.groupBy(*KEY).agg(merged_spans(F.collect_set("span")).alias("spans")), "repeats"
-    )
+    per_document = found.groupBy(*KEY).agg(*(merged(wanted[name]).alias(name) for name in wanted))
 
     text, spans = F.col("text"), F.col("spans")
     gaps = F.zip_with(
@@ -145,9 +179,11 @@ def _without_spans(texts: DataFrame, found: list[DataFrame], length: int) -> Dat
     )
     # Only strings can be joined, and Latin-1 maps any bytes to a string and back.
     kept = F.encode(F.array_join(gaps, ""), "ISO-8859-1")
-    return _join_texts(texts, removed, "left").select(
+    removed, *reported = (F.coalesce(name, F.array()).alias(name) for name in wanted)
+    return _join_texts(texts, stored_step(per_document, "repeats"), "left").select(
         "doc_id",
         F.length(text).cast("long").alias("n_bytes"),
-        F.coalesce(spans, F.array()).alias("spans"),
-        F.when(spans.isNull(), text).otherwise(kept).alias("kept"),
+        removed,
+        F.when(F.size(spans) > 0, kept).otherwise(text).alias("kept"),
+        *reported,
     )

@@ -1,4 +1,5 @@
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -44,6 +45,26 @@ def test_removed_bytes_equal_a_brute_force_count(spark, settings, length, shard_
     assert bag(found) == Counter(without_repeats(rows, length))
 
 
+@pytest.mark.parametrize("shard_contexts", [SHARD_CONTEXTS, 1])
+def test_shorter_repeats_are_reported_from_the_same_order(spark, shard_contexts):
+    rows = repetitive_rows(400) + repetitive_rows(250)[:150]
+    found = remove_repeats(documents(spark, rows), 400, shard_contexts, report_from=250)
+    removed, reported = (without_repeats(rows, length) for length in (400, 250))
+    assert bag(found) == Counter((*row, shorter[2]) for row, shorter in zip(removed, reported))
+
+
+def test_fifty_thousand_contexts_of_one_trigger(spark):
+    rng, passage = random.Random(1), "A short notice that every page carries."[:37]
+
+    def noise():
+        return "".join(rng.choices(string.ascii_letters, k=5))
+
+    rows = [(n, noise() + passage + noise()) for n in range(50_000)]
+    expected = Counter(without_repeats(rows, 40))
+    assert 10_000 < sum(bool(row[2]) for row in expected) < 45_000
+    assert bag(remove_repeats(documents(spark, rows), 40)) == expected
+
+
 def test_tables_with_nothing_to_parse(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
     assert bag(remove_repeats(documents(spark, [(1, None)]))) == {(1, 0, (), b""): 1}
