@@ -1,9 +1,9 @@
 """Operators that prepare a text corpus for training language models.
 
 Unless an operator says otherwise, it reads ``doc_id`` and ``text`` and ignores every other column,
-whatever its name. Ids are whole numbers; hash other ones first, for example with ``xxhash64``. A null
-text counts as empty, and a text of any length is read whole. Each input row gives one result row,
-also when rows repeat or ids are null or shared, and an empty table gives an empty result.
+whatever its name. Ids are whole numbers; hash other ones first, for example with ``xxhash64``. A
+null text counts as empty, and a text of any length is read whole. Each input row gives one result
+row, also when rows repeat or ids are null or shared, and an empty table gives an empty result.
 """
 
 import sys

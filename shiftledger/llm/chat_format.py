@@ -1,9 +1,9 @@
 """Conversations as token ids with a loss mask, assembled on the level of tokens.
 
-No template is ever filled in as a string and tokenised afterwards. Each text is escaped and encoded by
-itself, and the reserved ids are spliced in between. So no token straddles the edge of a turn, and the
-mask follows from the lengths of the segments alone: their prefix sums give the edges, and a prefix sum
-over steps at those edges gives the mask.
+No template is ever filled in as a string and tokenised afterwards. Each text is escaped and encoded
+by itself, and the reserved ids are spliced in between. So no token straddles the edge of a turn,
+and the mask follows from the lengths of the segments alone: their prefix sums give the edges, and a
+prefix sum over steps at those edges gives the mask.
 """
 
 from collections.abc import Iterable, Iterator
@@ -31,16 +31,18 @@ _PLACE_COLUMNS = ("conv_id", "first_turn", "is_whole")
 _TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 
 
-def format_chats(turns: DataFrame, vocabulary: ChatVocabulary, row_bytes: int = ROW_BYTES) -> DataFrame:
+def format_chats(
+    turns: DataFrame, vocabulary: ChatVocabulary, row_bytes: int = ROW_BYTES
+) -> DataFrame:
     """``input_ids`` and ``loss_mask`` for the conversations in ``conv_id, turn, role, text``.
 
-    A conversation within ``row_bytes`` is one row that ``is_whole``. A longer one is cut between turns
-    into rows that are encoded side by side, and that join in the order of their ``first_turn``. No
-    text is ever cut or shortened.
+    A conversation within ``row_bytes`` is one row that ``is_whole``. A longer one is cut between
+    turns into rows that are encoded side by side, and that join in the order of their
+    ``first_turn``. No text is ever cut or shortened.
 
-    Turns are ordered by ``turn``, null first, and ties by role and text. A repeated row is a further
-    turn. A null role or text is empty, and an empty text keeps its markers. Rows without an id make
-    one conversation. Other columns are ignored, and an empty table gives no rows.
+    Turns are ordered by ``turn``, null first, and ties by role and text. A repeated row is a
+    further turn. A null role or text is empty, and an empty text keeps its markers. Rows without an
+    id make one conversation. Other columns are ignored, and an empty table gives no rows.
     """
     role, text = whole_text("role").alias("role"), whole_text().alias("text")
     size = F.octet_length("role").cast("long") + F.octet_length("text") + 1
@@ -64,11 +66,12 @@ def format_chats(turns: DataFrame, vocabulary: ChatVocabulary, row_bytes: int =
 def read_chats(chats: DataFrame, vocabulary: ChatVocabulary) -> DataFrame:
     """What each row of :func:`format_chats` says, from its ids and its mask alone.
 
-    ``turns`` are the roles and texts, ``loss_text`` is all content under the mask, both unescaped, and
-    ``formatted`` is the row spelled out with its control strings.
+    ``turns`` are the roles and texts, ``loss_text`` is all content under the mask, both unescaped,
+    and ``formatted`` is the row spelled out with its control strings.
     """
     shared = chats.sparkSession.sparkContext.broadcast(vocabulary)
-    schema = f"{_PLACE}, turns array<struct<role: string, text: string>>, loss_text string, formatted string"
+    turns = "turns array<struct<role: string, text: string>>"
+    schema = f"{_PLACE}, {turns}, loss_text string, formatted string"
     encoded = chats.select(*_PLACE_COLUMNS, "input_ids", "loss_mask")
     return encoded.mapInArrow(partial(_read_back, shared), schema)
 
@@ -78,20 +81,21 @@ def _assemble(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[
         for rows in sized_slices(whole_batch["bytes"].to_numpy()):
             batch = whole_batch[rows]
             listed = [
-                list(_segments(shared.value, turns, first_turn == 1))
-                for turns, first_turn in zip(batch["turns"].to_pylist(), batch["first_turn"].to_pylist())
+                list(_segments(shared.value, row["turns"], begins=row["first_turn"] == 1))
+                for row in batch.to_pylist()
             ]
             ids, carries_loss = zip(*(segment for segments in listed for segment in segments))
             edges = bounds_of(np.fromiter(map(len, ids), np.int64))
             steps = np.zeros(edges[-1] + 1, np.int8)
-            np.add.at(steps, edges[:-1], np.diff(np.array(carries_loss, np.int8), prepend=np.int8(0)))
+            np.add.at(steps, edges[:-1], np.diff(np.array([0, *carries_loss], np.int8)))
             mask = np.cumsum(steps[:-1], dtype=np.int8) > 0
+            spliced = np.concatenate(ids, dtype=np.int32)
 
             offsets = edges[bounds_of(np.fromiter(map(len, listed), np.int64))]
             yield pa.record_batch(
                 {
                     **{name: batch[name] for name in _PLACE_COLUMNS},
-                    "input_ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids, dtype=np.int32)),
+                    "input_ids": pa.ListArray.from_arrays(offsets, spliced),
                     "loss_mask": pa.ListArray.from_arrays(offsets, mask),
                 }
             )
@@ -143,7 +147,8 @@ def _decoded(vocabulary: ChatVocabulary, batch: pa.RecordBatch) -> Iterator[tupl
 
     for start, end in pairwise(bounds_of(batch["input_ids"].value_lengths().to_numpy())):
         turns, name = [], None
-        for control, following in pairwise(controls[slice(*np.searchsorted(controls, [start, end]))]):
+        first, after = np.searchsorted(controls, [start, end])
+        for control, following in pairwise(controls[first:after]):
             text = template.unescape(spelled[at[control + 1] : at[following]].decode())
             if ids[control] == names_role:
                 name = text

@@ -32,10 +32,10 @@ _LONGEST_RUN = 10_000
 class ChatTemplate:
     """How turns are marked.
 
-    A conversation starts with ``begin``, and a turn lies between the two ``markers`` of its role. Any
-    other role is spelled out: between the first two of ``other`` stands its name, and before the third
-    its text. The texts of the ``trained`` roles carry the loss and, with ``learn_to_stop``, so do the
-    markers that close them.
+    A conversation starts with ``begin``, and a turn lies between the two ``markers`` of its role.
+    Any other role is spelled out: between the first two of ``other`` stands its name, and before
+    the third its text. The texts of the ``trained`` roles carry the loss and, with
+    ``learn_to_stop``, so do the markers that close them.
     """
 
     begin: str = "<s>"
@@ -79,14 +79,18 @@ class ChatVocabulary:
     Encoding a text gives ordinary ids only, so no content can ever pass for a control string.
     """
 
-    def __init__(self, ranks_file: str | Path, template: ChatTemplate, pattern: str = BYTE_BPE_PATTERN):
+    def __init__(
+        self, ranks_file: str | Path, template: ChatTemplate, pattern: str = BYTE_BPE_PATTERN
+    ):
         """``ranks_file`` lists tokens and their ids in the format of ``tiktoken``."""
         lines = map(bytes.split, Path(ranks_file).read_bytes().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.template = template
         self.first_reserved = max(ranks.values()) + 1
         self.reserved = {text: n for n, text in enumerate(template.controls, self.first_reserved)}
-        self._encoding = tiktoken.Encoding("chat", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding(
+            "chat", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+        )
 
         by_id = {rank: token for token, rank in ranks.items()}
         ordinary = (by_id.get(rank, b"") for rank in range(self.first_reserved))

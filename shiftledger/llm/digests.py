@@ -18,14 +18,14 @@ def digest_pieces(
     separator: str = "",
     is_whole: Column | None = None,
 ) -> DataFrame:
-    """One row per ``key``: the hex digest of each column of ``texts``, joined in order, and ``sums``.
+    """Per ``key``, its ``sums`` and the hex digest of each of its ``texts``, joined in order.
 
     A hash has to see its input from start to end, so a key's pieces stream through one task, which
     holds one batch of them at a time. A piece known to be its key's only one is hashed where it is.
     """
     is_whole = F.lit(False) if is_whole is None else is_whole
-    shipped = (F.when(is_whole, F.sha2(text, 256)).otherwise(F.col(text)) for text in texts)
-    rows = pieces.select(key, *sums, *shipped, is_whole, order).toDF(key, *sums, *texts, "_is_whole", order)
+    shipped = {text: F.when(is_whole, F.sha2(text, 256)).otherwise(F.col(text)) for text in texts}
+    rows = pieces.withColumns(shipped).select(key, *sums, *texts, is_whole.alias("_whole"), order)
     schema = rows.select(key, *sums, *texts).schema.toNullable()
     in_order = rows.repartition(key).sortWithinPartitions(key, order).drop(order)
     return in_order.mapInArrow(partial(_digest_sorted, len(sums), separator.encode()), schema)

@@ -91,7 +91,9 @@ def search(
     terms = F.explode(F.regexp_extract_all(ascii_lower(whole_text()), F.lit(_TERM), 0))
     items = queries.select("item_id", terms.alias("term")).groupBy("item_id")
     items = items.agg(F.collect_set("term").alias("terms"), F.lit(0).alias("all"))
-    items = ranged_sums(work_table(items, "queries"), ["all"], ["item_id"], {"query": F.size("terms")})
+    items = ranged_sums(
+        work_table(items, "queries"), ["all"], ["item_id"], {"query": F.size("terms")}
+    )
     items = work_table(items, "numbered-queries")
 
     # A query is named by the running count of terms up to it, which also tells its block.
@@ -107,7 +109,8 @@ def search(
 
 
 def _ranked(hits: DataFrame, top: int, *within: Column) -> DataFrame:
-    order = Window.partitionBy("query", *within).orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
+    best_first = F.desc("score"), F.asc_nulls_last("doc_id")
+    order = Window.partitionBy("query", *within).orderBy(*best_first)
     return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
 
 
@@ -138,7 +141,9 @@ def _search_block(texts: DataFrame, block: DataFrame, top: int, scoring: Bm25) -
     )
 
 
-def _count_terms(vocabulary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_terms(
+    vocabulary: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each text's ``length`` in terms, and which ``terms`` of the vocabulary it has how often."""
     width = max(len(vocabulary.value), 1)
     for batch in small_batches(batches):

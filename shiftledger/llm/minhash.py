@@ -92,7 +92,8 @@ class Resemblance:
             signatures = list(self.signatures(sets))
             sketches = []
             for shingles, signature in zip(sets, signatures):
-                sketch = (signature >> 8).astype(np.uint8).tobytes() + _parities(shingles, PARITY_BITS)
+                sketch = (signature >> 8).astype(np.uint8).tobytes()
+                sketch += _parities(shingles, PARITY_BITS)
                 if len(shingles) > PARITY_BITS:
                     sketch += _parities(shingles, 2 << (len(shingles) - 1).bit_length())
                 sketches.append(sketch)
@@ -109,8 +110,8 @@ class Resemblance:
     def confirm(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The linked pairs ``(a, b)``, judged on their full sets.
 
-        Takes each ``node`` of a ``tile`` in order, with its ``text`` and its ``partners`` before it.
-        A set is built once for its tile, however many pairs it is in.
+        Takes each ``node`` of a ``tile`` in order, with its ``text`` and its ``partners`` before
+        it. A set is built once for its tile, however many pairs it is in.
         """
         threshold, current, sets = Fraction(str(self.threshold)), None, {}
         for batch in small_batches(batches):

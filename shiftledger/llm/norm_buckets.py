@@ -1,13 +1,14 @@
 """The largest inner products of some queries with the sparse vectors that one task reads.
 
-Vectors are ordered by length and cut into buckets of similar length. A query's k-th best score so far
-is its threshold, and three tests, each dearer than the last, hold vectors against it:
+Vectors are ordered by length and cut into buckets of similar length. A query's k-th best score so
+far is its threshold, and three tests, each dearer than the last, hold vectors against it:
 
 * **Buckets.** By Cauchy-Schwarz no product exceeds the query's length times the bucket's longest. A
   query that fails this is done with all shorter buckets too.
-* **Coordinates.** A bucket knows the greatest value of each coordinate. A query's lesser coordinates,
-  which together cannot give much of the threshold, are not read but bounded: by those maxima, or by
-  Cauchy-Schwarz on what is left of both lengths. They are the common terms with the long lists.
+* **Coordinates.** A bucket knows the greatest value of each coordinate. A query's lesser
+  coordinates, which together cannot give much of the threshold, are not read but bounded: by those
+  maxima, or by Cauchy-Schwarz on what is left of both lengths. They are the common terms with the
+  long lists.
 * **Survivors** have the unread coordinates looked up, which completes their score in integers.
 
 Floating point serves only to prune, with a margin, and a vector that might tie always survives.
@@ -50,14 +51,16 @@ class Vectors(NamedTuple):
         """The numbered vectors, in that order."""
         sizes = self.bounds[rows + 1] - self.bounds[rows]
         entries = ranges(self.bounds[rows], sizes)
-        return Vectors(self.ids[rows], bounds_of(sizes), self.coordinates[entries], self.values[entries])
+        return Vectors(
+            self.ids[rows], bounds_of(sizes), self.coordinates[entries], self.values[entries]
+        )
 
 
 class TopK:
     """Each query's ``top`` vectors among all that were offered, by score and then by least id.
 
-    ``searched`` counts the pairs of query and vector whose bucket was opened, and ``rescored`` those
-    that survived.
+    ``searched`` counts the pairs of query and vector whose bucket was opened, and ``rescored``
+    those that survived.
     """
 
     def __init__(self, queries: Vectors, top: int):
@@ -88,7 +91,8 @@ class TopK:
 
     def _keep(self, query: int, scored: np.ndarray) -> None:
         self.rescored += scored.shape[1]
-        ids, scores = best = np.hstack([self._best[query], scored[:, scored[1] >= self._thresholds[query]]])
+        good_enough = scored[:, scored[1] >= self._thresholds[query]]
+        ids, scores = best = np.hstack([self._best[query], good_enough])
         self._best[query] = best = best[:, np.lexsort((ids, -scores))[: self._top]]
         if best.shape[1] == self._top:
             self._thresholds[query] = best[1, -1]
@@ -120,7 +124,7 @@ class _Bucket:
         np.maximum.at(self._greatest, vectors.coordinates, vectors.values)
 
     def survivors(self, coordinates: np.ndarray, weights: np.ndarray, threshold: int) -> np.ndarray:
-        """Ids and exact scores, as two rows, of the vectors that no bound keeps from a threshold."""
+        """Two rows, ids and exact scores, of the vectors that no bound keeps from a threshold."""
         reach = weights * self._greatest[coordinates]
         order = np.argsort(reach)
         skipped = np.searchsorted(np.cumsum(reach[order]), _UNREAD_SHARE * threshold)
@@ -139,5 +143,5 @@ class _Bucket:
 
         wanted = coordinates[unread, None].astype(np.int64) * self._size + alive
         found = np.minimum(np.searchsorted(self._cells, wanted), len(self._cells) - 1)
-        completion = weights[unread] @ np.where(self._cells[found] == wanted, self._values[found], 0)
-        return np.stack([self._ids[alive], scores[alive] + completion])
+        looked_up = np.where(self._cells[found] == wanted, self._values[found], 0)
+        return np.stack([self._ids[alive], scores[alive] + weights[unread] @ looked_up])

@@ -64,19 +64,21 @@ def find_pii(
 ) -> DataFrame:
     """Each ``doc_id`` with its ``spans`` of personal data: start, end, kind, and whether certain.
 
-    Offsets count code points, the end excluded. Spans are sorted by start, then by kind in the order
-    of the detectors, and may overlap. Mail addresses, and IP addresses, card numbers and
+    Offsets count code points, the end excluded. Spans are sorted by start, then by kind in the
+    order of the detectors, and may overlap. Mail addresses, and IP addresses, card numbers and
     international phone numbers that pass their checks, are certain and always reported. The
-    classifier adds the other candidates that it scores above ``threshold``. Without ``models``, they
-    are fitted on ``docs``, whose texts are still searched only once. A null or empty text has no
-    spans, a long one is searched whole, and repeated rows each get a row.
+    classifier adds the other candidates that it scores above ``threshold``. Without ``models``,
+    they are fitted on ``docs``, whose texts are still searched only once. A null or empty text has
+    no spans, a long one is searched whole, and repeated rows each get a row.
     """
     found = docs.select("doc_id", _candidates(detectors, F.length).alias("candidates"))
     if models is None:
         found = work_table(found, "pii-candidates")
         models = _fit_all(found, F.col("candidates"), detectors)
     spans = _spans(F.col("candidates"), models, threshold, detectors)
-    return found.select("doc_id", F.transform(spans, lambda s: s.dropFields("order")).alias("spans"))
+    return found.select(
+        "doc_id", F.transform(spans, lambda s: s.dropFields("order")).alias("spans")
+    )
 
 
 def mask_pii(
@@ -135,7 +137,9 @@ def _candidates(detectors: Detectors, measure: Callable[[Column], Column]) -> Co
         def candidate(end: Column, i: Column) -> Column:
             def signs(around: Column) -> Column:
                 before, after = around[0], around[1]
-                votes = pii_labelers.votes([*detectors.values()], detector, values[i], before, after)
+                votes = pii_labelers.votes(
+                    [*detectors.values()], detector, values[i], before, after
+                )
                 return F.concat(votes, pii_labelers.traits(before, after))
 
             around = F.array(F.right(gaps[i], context), F.left(gaps[i + 1], context))

@@ -88,7 +88,8 @@ class Detector:
     # A checksum or range test. Candidates of a certain detector that pass it are always reported.
     valid: Test | None = None
     certain: bool = False
-    # Patterns or tests on the candidate: its usual layout, and gazetteer entries for and against it.
+    # Patterns or tests on the candidate: its usual layout, and gazetteer entries for and against
+    # it.
     usual: str | Test | None = None
     listed: str | Test | None = None
     harmless: str | Test | None = None
@@ -103,15 +104,15 @@ def name_detector(
     family_names: Collection[str] = tuple(_FAMILY_NAMES.split()),
     not_names: Collection[str] = tuple(_NOT_NAMES.split()),
 ) -> Detector:
-    """Finds a given and a family name. The gazetteers are looked up by hash, so they can be long."""
+    """Finds a given and a family name. Gazetteers are looked up by hash, so they can be long."""
 
     def among(names: Collection[str], side: int) -> Test:
         return lambda value: F.substring_index(value, " ", side).isin(*names)
 
     return Detector(
         "name",
-        rf"\p{{Lu}}(?<![\p{{L}}\p{{N}}].)\p{{Ll}}++(?= \p{{Lu}})(?<!{_any_of(_TITLES)}|Contact|Call)"
-        r" \p{Lu}\p{Ll}++",
+        r"\p{Lu}(?<![\p{L}\p{N}].)\p{Ll}++(?= \p{Lu})"
+        rf"(?<!{_any_of(_TITLES)}|Contact|Call) \p{{Lu}}\p{{Ll}}++",
         needs=" ",
         usual=among(family_names, -1),
         listed=among(given_names, 1),

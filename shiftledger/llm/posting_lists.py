@@ -19,7 +19,7 @@ _WORDS_AT_ONCE = 1 << 18
 def merge_tiles(
     resemblance: Resemblance, quota: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Count collisions in the ``blocks`` of each ``tile``: within one block of a list, or between two.
+    """Count collisions in the ``blocks`` of each ``tile``: within one, or between two.
 
     Gives each component's ``quota`` nearest candidates among lower components, and as many among
     higher ones. A large component leaves its pairs with small ones to them.

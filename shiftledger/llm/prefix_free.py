@@ -82,10 +82,11 @@ class Parsing:
     def parse(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Divide the suffixes of at least ``length`` bytes into runs, one for each phrase.
 
-        A run's suffixes begin from ``start`` up to its trigger, which lies ``lead`` bytes on. To the
-        greatest of the lengths they reach until ``end``, and ``context`` is the hash of those bytes.
-        ``shard`` is the hash of the trigger. A suffix with no trigger near enough is its own run and
-        shard. Runs that have a ``length`` instead are already known to repeat for that long.
+        A run's suffixes begin from ``start`` up to its trigger, which lies ``lead`` bytes on. To
+        the greatest of the lengths they reach until ``end``, and ``context`` is the hash of those
+        bytes. ``shard`` is the hash of the trigger. A suffix with no trigger near enough is its own
+        run and shard. Runs that have a ``length`` instead are already known to repeat for that
+        long.
         """
         for batch in small_batches(batches):
             data, bounds = joined_bytes(batch["text"])
@@ -206,7 +207,9 @@ def _covered(
     """The spans that repeats of a ``length`` cover, one for each series of consecutive starts."""
     first, last = runs_of(starts, owners)
     lengths = np.full(len(first), length)
-    return _runs(keys.take(owners[first]), start=starts[first], end=starts[last] + length, length=lengths)
+    return _runs(
+        keys.take(owners[first]), start=starts[first], end=starts[last] + length, length=lengths
+    )
 
 
 def _bare_runs(

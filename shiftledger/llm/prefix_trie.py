@@ -1,16 +1,17 @@
 """The prefix trie of conversations, built by van Emde Boas recursion.
 
 Sequences of height *h* are cut at depth *h* / 2. The upper halves make one trie. Each cut prefix is
-given a name, and the lower halves that hang from one name make its forest. Both are problems of half
-the height, so they are cut again together, until single edges are left: a trie of any depth takes a
-logarithmic number of cuts, and nothing ever walks from parent to child.
+given a name, and the lower halves that hang from one name make its forest. Both are problems of
+half the height, so they are cut again together, until single edges are left: a trie of any depth
+takes a logarithmic number of cuts, and nothing ever walks from parent to child.
 
 Totals are then grafted upward. Each forest is added up under the name of its cut, and every node on
-the path through the upper trie to that cut takes the sum on. The forests that a node's paths lead to
-tile its subtree exactly, and the grafts of all levels share one aggregation and one join.
+the path through the upper trie to that cut takes the sum on. The forests that a node's paths lead
+to tile its subtree exactly, and the grafts of all levels share one aggregation and one join.
 
-A prefix is named by the exclusive or of a 128-bit hash of each turn with its depth. Equal prefixes thus
-get one name wherever they are cut, with no dictionary to agree on. Texts are dropped at the first step.
+A prefix is named by the exclusive or of a 128-bit hash of each turn with its depth. Equal prefixes
+thus get one name wherever they are cut, with no dictionary to agree on. Texts are dropped at the
+first step.
 """
 
 from collections.abc import Sequence
@@ -30,7 +31,7 @@ ROW_TURNS = 1024
 # The ids of the conversations that end in one node are listed in pieces of up to this many.
 _ID_RANGE = 1 << 16
 
-_HALVES = ("high", "low")
+_NAME = ("high", "low")
 
 
 def build_prefix_trie(
@@ -41,16 +42,17 @@ def build_prefix_trie(
 ) -> DataFrame:
     """One row for each distinct beginning of the conversations in ``conv_id, turn, role, text``.
 
-    A node is known by its ``depth`` and its smallest member, ``conv_id``. It has ``parent_conv_id``,
-    ``n_convs``, ``n_children``, and for its subtree ``n_leaves`` and ``saved_tokens``: the ``size`` of
-    all turns that need not be processed again if members share them. That is an expression over
-    ``turns``, by default the text's bytes. ``ends_sha256`` digests the ids, ascending and joined by
-    commas, of the conversations that end in the node. The root has depth 0 and no parent.
-
-    Turns are ordered by ``turn``, null first, and ties by role and a hash of the text. A repeated row
-    is a further turn. A null role or text is empty, a text of any length counts whole, and a row
-    without an id is in no conversation. ``members`` can list a ``conv_id`` that has no turns. Other
-    columns are ignored. Without any conversation there is no node, not even the root.
+    A node is known by its ``depth`` and its smallest member, ``conv_id``. It has
+    ``parent_conv_id``, ``n_convs``, ``n_children``, and for its subtree ``n_leaves`` and
+    ``saved_tokens``: the ``size`` of all turns that need not be processed again if members share
+    them. That is an expression over ``turns``, by default the text's bytes. ``ends_sha256`` digests
+    the ids, ascending and joined by commas, of the conversations that end in the node. The root has
+    depth 0 and no parent.
+
+    Turns are ordered by ``turn``, null first, and ties by role and a hash of the text. A repeated
+    row is a further turn. A null role or text is empty, a text of any length counts whole, and a
+    row without an id is in no conversation. ``members`` can list a ``conv_id`` that has no turns.
+    Other columns are ignored. Without any conversation there is no node, not even the root.
     """
     if row_turns.bit_count() != 1:
         raise ValueError("row_turns must be a power of two")
@@ -77,8 +79,8 @@ def build_prefix_trie(
     )
 
 
-def _name(*halves: Column) -> Column:
-    return F.struct(*(value.alias(half) for half, value in zip(_HALVES, halves)))
+def _name(high: Column, low: Column) -> Column:
+    return F.struct(high.alias("high"), low.alias("low"))
 
 
 def _root_name() -> Column:
@@ -87,7 +89,7 @@ def _root_name() -> Column:
 
 def _extended(name: Column, other: Column) -> Column:
     """The name of a prefix that goes on with a turn, or with a stretch of turns."""
-    return _name(*(name[half].bitwiseXOR(other[half]) for half in _HALVES))
+    return _name(*(name[bits].bitwiseXOR(other[bits]) for bits in _NAME))
 
 
 def _sequences(turns: DataFrame, size: Column | None, row_turns: int) -> DataFrame:
@@ -105,7 +107,7 @@ def _sequences(turns: DataFrame, size: Column | None, row_turns: int) -> DataFra
     placed = _name(F.xxhash64(depth, "high", "low"), F.xxhash64("low", "high", depth))
     turn = F.struct(depth, placed.withField("size", F.col("size")).alias("turn"))
     return (
-        with_row_numbers(hashed, ["conv_id"], ["turn", "role", *_HALVES], "depth")
+        with_row_numbers(hashed, ["conv_id"], ["turn", "role", *_NAME], "depth")
         .groupBy("conv_id", (whole_div(depth - 1, row_turns) * row_turns).alias("offset"))
         .agg(F.sort_array(F.collect_list(turn))["turn"].alias("turns"))
     )
@@ -114,8 +116,8 @@ def _sequences(turns: DataFrame, size: Column | None, row_turns: int) -> DataFra
 def _whole(rows: DataFrame, lengths: DataFrame) -> DataFrame:
     """The uncut problem.
 
-    A piece lists the cuts whose forests hold it in ``under``, the nearest last, and the depths of the
-    cuts through whose upper tries it leads in ``above``.
+    A piece lists the cuts whose forests hold it in ``under``, the nearest last, and the depths of
+    the cuts through whose upper tries it leads in ``above``.
     """
     return lengths.join(rows, "conv_id", "left").withColumns(
         {
@@ -131,7 +133,10 @@ def _cut_down(pieces: DataFrame, rows: DataFrame, height: int, row_turns: int) -
     if height == 1:
         return pieces
     half = height // 2
-    halves = _cut_within_rows(pieces, half) if half < row_turns else _cut_between_rows(pieces, rows, half)
+    if half < row_turns:
+        halves = _cut_within_rows(pieces, half)
+    else:
+        halves = _cut_between_rows(pieces, rows, half)
     return _cut_down(halves, rows, half, row_turns)
 
 
@@ -149,7 +154,9 @@ def _cut_within_rows(pieces: DataFrame, half: int) -> DataFrame:
         piece(offset + half, lower, F.array_append(under, cut), above),
     )
     uncut = F.array(piece(offset, F.col("turns"), under, above))
-    return pieces.select("conv_id", "length", F.inline(F.when(F.size("turns") > half, both).otherwise(uncut)))
+    return pieces.select(
+        "conv_id", "length", F.inline(F.when(F.size("turns") > half, both).otherwise(uncut))
+    )
 
 
 def _cut_between_rows(pieces: DataFrame, rows: DataFrame, half: int) -> DataFrame:
@@ -161,7 +168,7 @@ def _cut_between_rows(pieces: DataFrame, rows: DataFrame, half: int) -> DataFram
     uppers = lookup_table(
         rows.where(is_upper).withColumn("cut_depth", depth),
         ["conv_id", "cut_depth"],
-        _name(*(F.bit_xor(stretch[half]) for half in _HALVES)).alias("upper"),
+        _name(*(F.bit_xor(stretch[bits]) for bits in _NAME)).alias("upper"),
     )
     cut = _extended(F.element_at(under, -1), F.col("upper"))
     leads_on = is_upper & (depth < F.col("length"))
@@ -184,15 +191,14 @@ def _edges(pieces: DataFrame) -> DataFrame:
 
     zero = F.lit(0).cast("long")
     name = _extended(F.element_at(under, -1), turn)
-    edges = F.array(
-        F.when(F.col("offset") == 0, edge(zero, _root_name(), zero, F.slice(under, 1, 0), F.array(zero))),
-        F.when(turn.isNotNull(), edge(F.col("offset") + 1, name, turn["size"], under, F.col("above"))),
-    )
+    to_root = edge(zero, _root_name(), zero, F.slice(under, 1, 0), F.array(zero))
+    to_node = edge(F.col("offset") + 1, name, turn["size"], under, F.col("above"))
+    edges = F.array(F.when(F.col("offset") == 0, to_root), F.when(turn.isNotNull(), to_node))
     return pieces.select("conv_id", "length", F.inline(edges)).where(F.isnotnull("depth"))
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
-    """Each node with what it adds to a subtree itself. Tasks count a common prefix before shuffling."""
+    """Each node with its own share of the totals. Tasks count a common prefix before shuffling."""
     members, ends = F.count("*"), F.count_if(F.col("depth") == F.col("length"))
     return edges.groupBy("name", "depth", "under").agg(
         F.min("conv_id").alias("conv_id"),
@@ -254,9 +260,11 @@ def _with_totals(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _with_parents(nodes: DataFrame) -> DataFrame:
-    """Add ``parent_conv_id``. The root can have a child for every conversation, so keys are salted."""
+    """Add ``parent_conv_id``. The root can have a child per conversation, so keys are salted."""
     salts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = nodes.withColumn("salt", F.pmod(F.col("name.low"), F.lit(salts)))
-    parents = nodes.where("n_children > 0").selectExpr("name AS parent", "conv_id AS parent_conv_id")
+    parents = nodes.where("n_children > 0").selectExpr(
+        "name AS parent", "conv_id AS parent_conv_id"
+    )
     answers = salted.select("parent", "salt").distinct().join(parents, "parent")
     return salted.join(answers, ["parent", "salt"], "left")

@@ -175,12 +175,16 @@ def chat_round_trip(turns: DataFrame, ranks_file: str | None = None) -> DataFram
     )
     texts, sums = ["turns_sha256", "loss_sha256"], ["n_turns", "loss_chars", "formatted_chars"]
     digests = digest_pieces(rows, "conv_id", "first_turn", texts, sums, is_whole=F.col("is_whole"))
-    return digests.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+    return digests.select(
+        "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
+    )
 
 
 def _tokenizer(name: str) -> str:
     if "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"give a tokenizer file, or set TOKENIZER_DIR to a folder that holds {name}")
+        raise ValueError(
+            f"give a tokenizer file, or set TOKENIZER_DIR to a folder that holds {name}"
+        )
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 

@@ -9,10 +9,10 @@ first. So the order is built in shards, one for each trigger, and no task ever h
 3. Where a trigger still has different contexts, their bytes are fetched, and the suffix arrays of
    their dictionary and their parse are combined to find the ties, to the byte.
 
-Boilerplate gives one trigger very many contexts. Such a shard is split before it is sorted. Suffixes
-that start at about the same distance from the trigger all cover some bytes on either side of it, and
-can only tie if those agree. Each piece goes through steps 2 and 3 again, with narrower bands of
-distance while it is still too large.
+Boilerplate gives one trigger very many contexts. Such a shard is split before it is sorted.
+Suffixes that start at about the same distance from the trigger all cover some bytes on either side
+of it, and can only tie if those agree. Each piece goes through steps 2 and 3 again, with narrower
+bands of distance while it is still too large.
 """
 
 from functools import reduce
@@ -153,7 +153,9 @@ def _cut(text: Column, start: Column, length: Column) -> Column:
 
 def _with_contexts(texts: DataFrame, runs: DataFrame) -> DataFrame:
     """Each run with the bytes that its suffixes cover, as ``text``."""
-    wanted = lookup_table(runs, KEY, F.collect_list(F.struct(*runs.drop(*KEY).columns)).alias("runs"))
+    wanted = lookup_table(
+        runs, KEY, F.collect_list(F.struct(*runs.drop(*KEY).columns)).alias("runs")
+    )
 
     def with_context(run: Column) -> Column:
         return run.withField("text", _cut(F.col("text"), run.start, run.end - run.start))
@@ -164,10 +166,12 @@ def _with_contexts(texts: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _without_spans(texts: DataFrame, found: DataFrame, wanted: dict[str, int]) -> DataFrame:
-    """Merge the spans of each ``wanted`` length under its name, and cut those named ``spans`` out."""
+    """Merge the spans of each ``wanted`` length under its name, and cut out the ``spans``."""
 
     def merged(length: int) -> Column:
-        return merged_spans(F.collect_set(F.when(F.col("length") >= length, F.struct("start", "end"))))
+        return merged_spans(
+            F.collect_set(F.when(F.col("length") >= length, F.struct("start", "end")))
+        )
 
     per_document = found.groupBy(*KEY).agg(*(merged(wanted[name]).alias(name) for name in wanted))
 

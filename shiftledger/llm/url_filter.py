@@ -93,10 +93,10 @@ def learn_bad_terms(
 ) -> list[str]:
     """The words that mark the documents ``(doc_id, text)`` whose ``(doc_id, label)`` is 1.
 
-    A word qualifies if, with 99% confidence, at least ``min_precision`` of the texts that hold it are
-    bad. Copies of a text count once. It learns from at most ``max_documents`` labelled documents,
-    drawn by a hash of their ids, and returns the ``max_terms`` surest words. Null ids and labels are
-    passed over; without labels there are no words.
+    A word qualifies if, with 99% confidence, at least ``min_precision`` of the texts that hold it
+    are bad. Copies of a text count once. It learns from at most ``max_documents`` labelled
+    documents, drawn by a hash of their ids, and returns the ``max_terms`` surest words. Null ids
+    and labels are passed over; without labels there are no words.
     """
     sample = one_label_each(labels).orderBy(F.xxhash64("doc_id")).limit(max_documents)
     texts = (

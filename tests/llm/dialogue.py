@@ -1,4 +1,4 @@
-"""Conversations that are made up for the tests, and plain versions of what is computed from them."""
+"""Conversations made up for the tests, and plain versions of what is computed from them."""
 
 import hashlib
 import random
@@ -14,8 +14,12 @@ Dialogues = dict[int | None, list[tuple[str, str]]]
 
 
 def conversations(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    turns = table(spark, rows, conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string())
-    return turns.selectExpr("*", *(f"0 AS {name}" for name in ("depth", "place", "turns", "name", "high")))
+    turns = table(
+        spark, rows, conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string()
+    )
+    return turns.selectExpr(
+        "*", *(f"0 AS {name}" for name in ("depth", "place", "turns", "name", "high"))
+    )
 
 
 def odd_turns(rng: random.Random) -> list[tuple]:
@@ -62,7 +66,9 @@ def trie_nodes(dialogues: Dialogues) -> list[tuple]:
         saved += (len(own) - 1) * len(prefix[-1][1].encode()) if prefix else 0
         ends = ",".join(str(member) for member in own if len(dialogues[member]) == len(prefix))
         parent = members[prefix[:-1]][0] if prefix else None
-        nodes.append((own[0], len(prefix), parent, len(own), len(children), leaves, saved, sha256(ends)))
+        nodes.append(
+            (own[0], len(prefix), parent, len(own), len(children), leaves, saved, sha256(ends))
+        )
         below[prefix[:-1]].append(nodes[-1])
     return nodes
 

@@ -16,7 +16,9 @@ from tests.llm.corpus import bag, prose, tokenizer_file
 from tests.llm.dialogue import chat_digests, conversations, in_order, odd_turns
 
 TEMPLATE = ChatTemplate()
-FRAGMENTS = [*TEMPLATE.controls, "\\", "<", "[", "s>", "/", "INST]", "\n", " ", "é", "<|endoftext|>"]
+FRAGMENTS = [
+    *TEMPLATE.controls, "\\", "<", "[", "s>", "/", "INST]", "\n", " ", "é", "<|endoftext|>"
+]
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +31,9 @@ def hostile_rows(rng):
         return "".join(rng.choices([*FRAGMENTS, prose(rng, 5)], k=rng.randrange(8)))
 
     roles = ["user", "assistant", "assistant", "system", "tool", "[INST]\\"]
-    return [(c, n, rng.choice(roles), text()) for c in range(40) for n in range(rng.choice([1, 4, 30]))]
+    return [
+        (c, n, rng.choice(roles), text()) for c in range(40) for n in range(rng.choice([1, 4, 30]))
+    ]
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join))
@@ -82,7 +86,8 @@ def test_a_forged_marker_stays_text(spark, vocabulary):
 def test_everything_is_read_back_also_from_a_conversation_of_many_rows(spark):
     rng = random.Random(2)
     long_texts = [" " * 1_200_000, "x" * 300_000, prose(rng, 200_000), "", "the end"]
-    rows = hostile_rows(rng) + odd_turns(rng) + [(77, n, "assistant", t) for n, t in enumerate(long_texts)]
+    rows = hostile_rows(rng) + odd_turns(rng)
+    rows += [(77, n, "assistant", text) for n, text in enumerate(long_texts)]
     found = queries.chat_round_trip(conversations(spark, rows)).drop("formatted_chars")
     assert bag(found) == Counter(chat_digests(in_order(rows)))
 
@@ -91,7 +96,9 @@ def test_an_empty_table(spark):
     assert queries.chat_round_trip(conversations(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize("options", [{"begin": "<"}, {"begin": "<\\s>"}, {"begin": "[INST]"}, {"begin": "</s>"}])
+@pytest.mark.parametrize(
+    "options", [{"begin": "<"}, {"begin": "<\\s>"}, {"begin": "[INST]"}, {"begin": "</s>"}]
+)
 def test_a_template_that_cannot_be_read_back_is_refused(options):
     with pytest.raises(ValueError):
         ChatTemplate(**options)

@@ -24,14 +24,20 @@ def scored_one_by_one(rows, items, top, k1_tenths, b_percent):
     for item_id, text in items:
         asked[item_id].update(terms(text))
     for item_id, words in asked.items():
-        weights = {t: math.floor(1000 * math.log((2 * n + 2) / (2 * holders[t] + 1))) for t in words}
+        weights = {
+            t: math.floor(1000 * math.log((2 * n + 2) / (2 * holders[t] + 1))) for t in words
+        }
         scores = []
         for (doc_id, counts), length in zip(counted, lengths):
             damping = k1_tenths * (100 - b_percent + b_percent * length * n // all_terms)
             shared = words & counts.keys()
-            score = sum(weights[t] * (10**9 * counts[t] // (1000 * counts[t] + damping)) for t in shared)
+            score = sum(
+                weights[t] * (10**9 * counts[t] // (1000 * counts[t] + damping)) for t in shared
+            )
             scores += [(-score, doc_id is None, doc_id or 0, doc_id)] if score else []
-        hits += [(item_id, rank, hit[3], -hit[0]) for rank, hit in enumerate(sorted(scores)[:top], 1)]
+        hits += [
+            (item_id, rank, hit[3], -hit[0]) for rank, hit in enumerate(sorted(scores)[:top], 1)
+        ]
     return hits
 
 
@@ -39,18 +45,24 @@ def items_of(spark, items):
     return table(spark, items, item_id=pa.string(), text=pa.string()).selectExpr("*", "0 AS query")
 
 
-@pytest.mark.parametrize("top, scoring, block_terms", [(50, (20, 50), BLOCK_TERMS), (3, (0, 100), 150)])
+@pytest.mark.parametrize(
+    "top, scoring, block_terms", [(50, (20, 50), BLOCK_TERMS), (3, (0, 100), 150)]
+)
 def test_hits_equal_all_documents_scored(spark, top, scoring, block_terms):
     rng = random.Random(1)
     texts = [prose(rng, rng.choice([1, 5, 40, 300])) for _ in range(300)]
     rows = [*enumerate(texts + texts[:40] + ["A-b_C9"] * 5), *odd_rows(rng), (None, "a b c9")]
     items = [(f"q{n}", prose(rng, rng.randint(1, 30))) for n in range(25)]
-    items += [("q0", "more"), (None, "C9"), ("null", None), ("none", "unheard-of ?"), ("wide", "ÜnÏ İ 😀")]
+    items += [
+        ("q0", "more"), (None, "C9"), ("null", None), ("none", "unheard-of ?"), ("wide", "ÜnÏ İ 😀")
+    ]
     found = search(documents(spark, rows), items_of(spark, items), top, Bm25(*scoring), block_terms)
     assert bag(found) == Counter(scored_one_by_one(rows, items, top, *scoring))
 
 
-@pytest.mark.parametrize("rows, items", [([], [("q", "a")]), ([(1, "a")], []), ([(1, "?")], [("q", "a")])])
+@pytest.mark.parametrize(
+    "rows, items", [([], [("q", "a")]), ([(1, "a")], []), ([(1, "?")], [("q", "a")])]
+)
 def test_tables_with_nothing_to_match(spark, rows, items):
     assert search(documents(spark, rows), items_of(spark, items)).count() == 0
 

@@ -66,8 +66,11 @@ def test_long_texts_that_nearly_link_are_seldom_confirmed_and_never_twice(spark,
 
     confirm = Mock(wraps=near_duplicates._confirmed)
     monkeypatch.setattr(near_duplicates, "_confirmed", confirm)
-    found = group_near_duplicates(documents(spark, enumerate(texts)), Resemblance(3, 0.85), block=64)
-    assert set(bag(found.where("NOT kept"), "doc_id", "component_id")) == {(200, 0), (201, 1), (203, 202)}
+    found = group_near_duplicates(
+        documents(spark, enumerate(texts)), Resemblance(3, 0.85), block=64
+    )
+    dropped = bag(found.where("NOT kept"), "doc_id", "component_id")
+    assert set(dropped) == {(200, 0), (201, 1), (203, 202)}
     pairs = sum((bag(call.args[0], "a", "b") for call in confirm.call_args_list), Counter())
     assert confirm.call_count > 1
     assert len(pairs) == pairs.total() < 100

@@ -15,7 +15,10 @@ def branching_rows(rng):
     dialogues = [[("user", "aé")] * 70]
     for _ in range(150):
         followed = rng.choice(dialogues)
-        own = [(rng.choice("ab"), rng.choice(["", "aé", "xyz"])) for _ in range(rng.choice([0, 1, 3, 9]))]
+        own = [
+            (rng.choice("ab"), rng.choice(["", "aé", "xyz"]))
+            for _ in range(rng.choice([0, 1, 3, 9]))
+        ]
         dialogues.append(followed[: rng.choice([0, 1, 2, 4, 7, 8, 9, 32, 64, 99])] + own)
     ids = rng.sample(range(-200_000, 200_000, 1000), len(dialogues))
     return [(c, 3 * n, *turn) for c, turns in zip(ids, dialogues) for n, turn in enumerate(turns)]
@@ -23,7 +26,9 @@ def branching_rows(rng):
 
 @pytest.mark.parametrize("row_turns, rows_per_task", [(ROW_TURNS, 1_000_000), (8, 40)])
 def test_nodes_equal_a_listing_of_all_prefixes(spark, settings, row_turns, rows_per_task):
-    settings({TASK_ROWS_SETTING: str(rows_per_task), "spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    settings(
+        {TASK_ROWS_SETTING: str(rows_per_task), "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    )
     rng = random.Random(1)
     rows = branching_rows(rng) + odd_turns(rng)
     found = build_prefix_trie(conversations(spark, rows), row_turns=row_turns)
@@ -37,7 +42,9 @@ def test_members_without_turns_and_a_size_of_ones_own(spark):
         (1, 0, None, 3, 1, 1, 7, sha256("1")): 1,
         (2, 1, 1, 2, 0, 1, 7, sha256("2,10")): 1,
     }
-    assert bag(build_prefix_trie(turns.limit(0), members)) == {(1, 0, None, 2, 0, 1, 0, sha256("1,2")): 1}
+    assert bag(build_prefix_trie(turns.limit(0), members)) == {
+        (1, 0, None, 2, 0, 1, 0, sha256("1,2")): 1
+    }
 
 
 def test_an_empty_table(spark):

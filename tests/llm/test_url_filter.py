@@ -119,7 +119,8 @@ def test_posteriors_equal_the_hierarchy_worked_out_in_plain_python(spark):
     for row in judged:
         name, z = tuple(row.host.split(".")), 1.6448536269514722
         mean, n = shares[name], len(groups[name]) + strength
-        bound = (2 * n * mean + z * z - z * math.sqrt(4 * n * mean * (1 - mean) + z * z)) / (2 * (n + z * z))
+        spread = z * math.sqrt(4 * n * mean * (1 - mean) + z * z)
+        bound = (2 * n * mean + z * z - spread) / (2 * (n + z * z))
         assert (row.bad_share, row.bad_share_bound) == pytest.approx((mean, bound))
         assert row.verdict == ("block" if bound > 0.5 else "allow")
     assert {row.verdict for row in judged} == {"allow", "block"}
