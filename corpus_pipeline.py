@@ -61,7 +61,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to three times, to meet the sources' weights.
 
-    Null and empty texts go. A null source is a source of its own, and repeated rows draw one by one.
+    Null and empty texts go. A null source is a source of its own, and repeated rows draw one by
+    one.
     """
     return mix_sources(docs, SOURCE_WEIGHTS, share=1.0, max_copies=3)
 
