@@ -1,10 +1,10 @@
 """Pairing each reversal in the label log with the label that it cancels.
 
 A reversal cancels the latest label of its line and quantity that is still standing, so labels and
-reversals nest like brackets. That needs no stack: count labels up and reversals down, and a reversal
-steps down from the very level to which its label stepped up. Steps over one level alternate, so the
-label is simply the step before. A reversal with nothing to cancel reaches a new low, over which
-there is no earlier step.
+reversals nest like brackets. That needs no stack: count labels up and reversals down, and a
+reversal steps down from the very level to which its label stepped up. Steps over one level
+alternate, so the label is simply the step before. A reversal with nothing to cancel reaches a new
+low, over which there is no earlier step.
 """
 
 from pyspark.sql import DataFrame
@@ -27,7 +27,8 @@ def _signed_prints(print_log: DataFrame) -> DataFrame:
 def match_reversals(print_log: DataFrame) -> DataFrame:
     """Each distinct reversal with the stamp and shift of its label, which are null if it has none.
 
-    Only quantities that a line has ever reversed are sorted, and crowded lines in blocks of an hour.
+    Only quantities that a line has ever reversed are sorted, and crowded lines in blocks of an
+    hour.
     """
     prints = _signed_prints(print_log).withColumn("bottles", F.abs("erp_quantity"))
     is_reversal = F.col("erp_quantity") < 0
@@ -56,8 +57,8 @@ def match_reversals(print_log: DataFrame) -> DataFrame:
 def reversal_transfers(matches: DataFrame) -> DataFrame:
     """What each shift's warehouse figure gains if reversals are booked on their labels' shifts.
 
-    ``given_back`` are bottles that a shift lost for another's labels, and ``taken`` those of its own
-    labels that another has reversed. Over a line, the adjustments add up to nothing.
+    ``given_back`` are bottles that a shift lost for another's labels, and ``taken`` those of its
+    own labels that another has reversed. Over a line, the adjustments add up to nothing.
     """
     bottles = -F.col("erp_quantity")
     sides = F.stack(

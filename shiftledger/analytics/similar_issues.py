@@ -1,7 +1,7 @@
 """For every log entry, the most alike entries from earlier shifts of the same plant.
 
-Likeness is the Jaccard similarity of the comments' words, and the search is exact. Entries are never
-paired with each other, because crews write the same few things over and over:
+Likeness is the Jaccard similarity of the comments' words, and the search is exact. Entries are
+never paired with each other, because crews write the same few things over and over:
 
 * Entries with the same words share a *wording*, and ask once per shift.
 * A word that only one wording of the plant has can match nothing. Wordings that differ in no other
@@ -46,12 +46,14 @@ def similar_past_issues(
 ) -> DataFrame:
     """Up to ``matches`` earlier entries for each entry of a listed line, with their comments.
 
-    They are ranked by similarity, then latest shift, then line and row. Event addresses are no words,
-    and an entry without words matches nothing.
+    They are ranked by similarity, then latest shift, then line and row. Event addresses are no
+    words, and an entry without words matches nothing.
     """
     if matches < 1 or not 0 < min_similarity <= 1:
         raise ValueError("ask for at least one match, and a similarity above 0 and up to 1")
-    comment_words = F.sort_array(words(F.lower(without_event_links("combined_comments", event_url))))
+    comment_words = F.sort_array(
+        words(F.lower(without_event_links("combined_comments", event_url)))
+    )
     entries = work_table(
         number_entries(log_entries(time_log))
         .join(plant_lines, "line")
@@ -105,13 +107,13 @@ def _ranking() -> list[Column]:
 def _best(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
-    """Each group's first rows and their ties, with their ``position``. Tasks prune before shuffling."""
+    """Each group's first rows and their ties, by ``position``. Tasks prune before they shuffle."""
     position = F.rank().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
 def _profiles(entries: DataFrame) -> DataFrame:
-    """Each ``wording`` with its ``size``, its ``shared`` words from rare to common, and ``profile``."""
+    """Each ``wording`` with its ``size``, its ``shared`` words, rarest first, and ``profile``."""
     uses = entries.select("plant_id", "wording", F.explode("words").alias("word")).distinct()
     frequencies = lookup_table(uses, ["plant_id", "word"], F.count("*").alias("wordings"))
     shared = F.collect_list(F.when(F.col("wordings") > 1, F.struct("wordings", "word")))
@@ -160,7 +162,9 @@ def _by_profile(
     partners = (
         _alike_profiles(searched, min_similarity)
         .withColumn("shift_no", F.explode("shifts"))
-        .select("profile", "shift_no", "similarity", "partner", partner_shift.alias("partner_shift"))
+        .select(
+            "profile", "shift_no", "similarity", "partner", partner_shift.alias("partner_shift")
+        )
         .where(F.isnotnull("partner_shift"))
     )
     asker = ["profile", "shift_no"]
@@ -178,7 +182,7 @@ def _by_profile(
 
 
 def _alike_profiles(profiles: DataFrame, min_similarity: float) -> DataFrame:
-    """Each profile with every ``partner``, itself included, that is alike and was used before it."""
+    """Each profile with every ``partner``, itself included, that is alike and was used earlier."""
     size, shared = F.col("size"), F.col("shared")
     least_overlap = F.ceil(size * min_similarity - _SLACK).cast("int")
     prefix = F.slice(shared, 1, F.greatest(F.size(shared) - least_overlap + 1, F.lit(0)))
@@ -197,7 +201,9 @@ def _alike_profiles(profiles: DataFrame, min_similarity: float) -> DataFrame:
         "word-postings",
     )
     key = ["plant_id", "word"]
-    theirs = postings.toDF(*(name if name in key else f"partner_{name}" for name in postings.columns))
+    theirs = postings.toDF(
+        *(name if name in key else f"partner_{name}" for name in postings.columns)
+    )
 
     def jaccard(overlap: Column) -> Column:
         return overlap / (size + F.col("partner_size") - overlap)
@@ -210,5 +216,7 @@ def _alike_profiles(profiles: DataFrame, min_similarity: float) -> DataFrame:
         .withColumn("common", F.explode(F.array(F.array_intersect(shared, "partner_shared"))))
         .withColumn("similarity", jaccard(F.size(common)))
         .where((common[0] == F.col("word")) & (F.col("similarity") >= min_similarity))
-        .selectExpr("profile", "shifts", "similarity", "partner_profile AS partner", "partner_shifts")
+        .selectExpr(
+            "profile", "shifts", "similarity", "partner_profile AS partner", "partner_shifts"
+        )
     )

@@ -181,7 +181,7 @@ def first_break_delay(
 def listed_break_delay(
     start: Column, has_fraction: Column, setup_seconds: Column, breaks: Column
 ) -> Column:
-    """:func:`first_break_delay` for an array of breaks, each with clock seconds ``begins, ends``."""
+    """:func:`first_break_delay` for an array of breaks, as clock seconds ``begins, ends``."""
     first, last = start + has_fraction.cast("int"), start + setup_seconds
 
     def first_with(edge: str) -> Column:

@@ -1,9 +1,10 @@
 """Publishing the source tables to the session's catalog, laid out for the hourly report.
 
-Snapshots and labels are nearly all of the data, and every report reduces them to line and hour. Here
-they are stored with that hour, and bucketed by it and the line, so that their one shuffle is paid
-once. After that a task reads one bucket of each, adds both up and joins them where they lie. The
-hour is part of the bucket key so that a line with a third of all rows still fills all buckets evenly.
+Snapshots and labels are nearly all of the data, and every report reduces them to line and hour.
+Here they are stored with that hour, and bucketed by it and the line, so that their one shuffle is
+paid once. After that a task reads one bucket of each, adds both up and joins them where they lie.
+The hour is part of the bucket key so that a line with a third of all rows still fills all buckets
+evenly.
 """
 
 import uuid

@@ -99,7 +99,9 @@ class Outbox:
 class PartedOutbox:
     """Each plant's shift report as numbered parts of bounded size, divided by date and shift."""
 
-    def __init__(self, spark: SparkSession, folder: str, max_bytes: int, event_url: str = EVENT_URL):
+    def __init__(
+        self, spark: SparkSession, folder: str, max_bytes: int, event_url: str = EVENT_URL
+    ):
         by_shift = {"shift_date": F.col("shift_date"), "shift": F.col("shift")}
         self.parts = StoredTable(spark, f"{folder}/parts", by_shift)
         self._max_bytes = max_bytes

@@ -40,15 +40,17 @@ from shiftledger.sources.workspace import work_table
 LINE_GROUPS = 2
 
 _REQUEST = list(SCHEMAS["report_requests"])
-_SUMMED = ("scheduled_bottles", "warehouse_bottles", "filler_bottles", "scheduled_setup", "off_time")
+_SUMMED = (
+    "scheduled_bottles", "warehouse_bottles", "filler_bottles", "scheduled_setup", "off_time"
+)
 
 
 class ReportHistory:
     """The facts behind the report that depend neither on the time now nor on the breaks.
 
     ``hours`` holds the counters and labelled bottles of each line and hour, and ``runs`` each run
-    with its plan. Choose ``line_groups`` so that a day of one group fills a file or more. It applies
-    to a new history; a stored one keeps its own.
+    with its plan. Choose ``line_groups`` so that a day of one group fills a file or more. It
+    applies to a new history; a stored one keeps its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, line_groups: int = LINE_GROUPS):
@@ -91,7 +93,9 @@ class ReportHistory:
         cells = self.cells(work_table(_line_days(asked), "needed-days"), *period, as_of, breaks)
 
         first, last = F.col("first_day"), F.col("last_day")
-        days = asked.withColumn("day", F.explode_outer(F.when(first <= last, F.sequence(first, last))))
+        days = asked.withColumn(
+            "day", F.explode_outer(F.when(first <= last, F.sequence(first, last)))
+        )
         covers = (
             (F.col("line") == F.col("cell_line"))
             & (F.col("day") == F.col("shift_date"))
@@ -135,7 +139,7 @@ class ReportHistory:
 
 
 def _with_days(requests: DataFrame, first: date, last: date) -> DataFrame:
-    """Add the ``first_day`` and ``last_day`` of a request's hours, as far as they lie in a period."""
+    """Add the ``first_day`` and ``last_day`` of a request's hours, within a period."""
 
     def day_of(hour: Column) -> Column:
         return date_of_day(whole_div(hour, DAY // HOUR))
@@ -143,14 +147,16 @@ def _with_days(requests: DataFrame, first: date, last: date) -> DataFrame:
     first_hour, last_hour = hour_number("range_start"), hour_number("range_end") - 1
     return requests.withColumns(
         {
-            "first_day": F.when(first_hour <= last_hour, F.greatest(day_of(first_hour), F.lit(first))),
+            "first_day": F.when(
+                first_hour <= last_hour, F.greatest(day_of(first_hour), F.lit(first))
+            ),
             "last_day": F.least(day_of(last_hour), F.lit(last)),
         }
     )
 
 
 def _line_days(requests: DataFrame) -> DataFrame:
-    """Each ``line`` and ``day`` that any request covers, once. Overlaps are cut before expanding."""
+    """Each ``line`` and ``day`` that any request covers. Overlaps are cut before expanding."""
     covered = F.max("last_day").over(before(Window.partitionBy("line").orderBy("first_day")))
     return (
         requests.where("first_day <= last_day")

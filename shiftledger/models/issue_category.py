@@ -1,8 +1,8 @@
 """Suggesting a log entry's activity from its comments.
 
-The model is naive Bayes, held as two tables: one row per activity, and one per word and activity that
-were seen together. Comments are scored by a join with them. Activities are typed freely, so there can
-be any number, and none is left out for being rare.
+The model is naive Bayes, held as two tables: one row per activity, and one per word and activity
+that were seen together. Comments are scored by a join with them. Activities are typed freely, so
+there can be any number, and none is left out for being rare.
 """
 
 from datetime import date

@@ -12,8 +12,8 @@ A calendar table has a row for each break of each shift of each pattern:
 ``break_minutes``      its length, possibly 0; null, like the other two, if there is no break
 =====================  ==========================================================================
 
-A pattern holds until the plant's next one, which ends the running shift early. Plants that the table
-does not name, and times before a plant's first pattern, keep the standard three shifts.
+A pattern holds until the plant's next one, which ends the running shift early. Plants that the
+table does not name, and times before a plant's first pattern, keep the standard three shifts.
 
 The calendar is never expanded into days. A pattern is one row with its period of validity, runs and
 hours are joined to the periods that they overlap, and the shift follows by arithmetic. So the cost
@@ -77,7 +77,7 @@ class ShiftCalendar:
         return cls(tables.shift_calendar, tables.plant_lines, tables.breaks)
 
     def due_shifts(self, as_of: datetime) -> DataFrame:
-        """Each line's shifts that start on or after its ``report_from`` and have ended by ``as_of``.
+        """Each line's shifts that start from its ``report_from`` on and have ended by ``as_of``.
 
         They come with their window and their ``breaks`` as listed.
         """
@@ -95,7 +95,9 @@ class ShiftCalendar:
             .select(*WINDOW_COLUMNS, F.transform(_breaks(), shown).alias("breaks"))
         )
 
-    def run_hours(self, job_runs: DataFrame, as_of: datetime, rule: Rule = REPORT_RULE) -> DataFrame:
+    def run_hours(
+        self, job_runs: DataFrame, as_of: datetime, rule: Rule = REPORT_RULE
+    ) -> DataFrame:
         """Like :func:`runs.run_hours` for listed lines, with setups held up by their own breaks."""
         delay = listed_break_delay(
             F.col("_start"), F.col("_has_fraction"), runs.setup_seconds(), _breaks()
@@ -184,7 +186,9 @@ def _periods(patterns: DataFrame, plant_lines: DataFrame, breaks: Sequence[Break
     """
     standard = _standard_shifts(breaks).cast(patterns.schema["_shifts"].dataType.simpleString())
     first = plant_lines.select("plant_id").distinct()
-    first = first.select("plant_id", F.lit(_EVER - 1).alias("_from_hour"), standard.alias("_shifts"))
+    first = first.select(
+        "plant_id", F.lit(_EVER - 1).alias("_from_hour"), standard.alias("_shifts")
+    )
     replaced_at = F.lead("_from_hour").over(Window.partitionBy("plant_id").orderBy("_from_hour"))
 
     def begun_by(hour: Column) -> Column:

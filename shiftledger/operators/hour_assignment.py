@@ -11,9 +11,9 @@ line's history. Of all such assignments a line takes the one with, in this order
 
 The readings within one clock hour form a *slot*. Since order is kept, all that is open in a slot is
 the reading from which on they go up instead of down, and all that its neighbours notice is which of
-its two ends it uses. So running sums reduce a slot of any size to three *options*: all down, all up,
-and the best way of using both. The first rule settles nearly every slot by itself. Only those still
-in doubt, with their neighbours, go through dynamic programming.
+its two ends it uses. So running sums reduce a slot of any size to three *options*: all down, all
+up, and the best way of using both. The first rule settles nearly every slot by itself. Only those
+still in doubt, with their neighbours, go through dynamic programming.
 """
 
 import sys

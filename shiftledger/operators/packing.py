@@ -63,9 +63,8 @@ def pack_texts(
         )
     ).where(size > 0)
 
-    sizes = ranged.select(
-        "stream", "range", size.alias("bytes"), F.when(size > max_bytes, F.col("text")).alias("text")
-    )
+    long_text = F.when(size > max_bytes, F.col("text"))
+    sizes = ranged.select("stream", "range", size.alias("bytes"), long_text.alias("text"))
     handovers = (
         sizes.mapInArrow(partial(_summarise_range, max_bytes), _SUMMARY)
         .repartition("stream")

@@ -167,7 +167,7 @@ def _in_pieces(job_runs: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> Da
 
 
 def runs_on_days(runs: DataFrame, days: DataFrame, first: date, last: date) -> DataFrame:
-    """Runs for :func:`run_hours`, cut down to given days: ``line`` and a ``day`` in a date range."""
+    """Runs for :func:`run_hours`, cut down to each ``line`` and ``day`` within a date range."""
     first_day = F.greatest(day_number("start_time"), day_number(midnight(F.lit(first))))
     last_day = F.least(day_number(match_until()), day_number(midnight(F.lit(last))))
     wanted = days.select("line", day_number(midnight("day")).alias("_first_day"))
@@ -179,7 +179,7 @@ def runs_on_days(runs: DataFrame, days: DataFrame, first: date, last: date) -> D
 
 
 def with_hour_span(runs: DataFrame) -> DataFrame:
-    """Add a run's ``_start`` and ``_finish``, and the ``_first_hour`` and ``_last_hour`` it touches.
+    """Add a run's ``_start`` and ``_finish``, and its ``_first_hour`` and ``_last_hour``.
 
     Timestamps become clock seconds once per run, so all further work is integer arithmetic.
     ``_has_fraction`` tells whether that has cut anything off the start.
@@ -207,7 +207,7 @@ def with_setup_end(runs: DataFrame, delay_minutes: Column) -> DataFrame:
 
 
 def _per_shift(runs: DataFrame, breaks: Sequence[Break]) -> DataFrame:
-    """Repeat each run for every ``_shift_no`` it touches, with the ``setup_end`` that holds there."""
+    """Each run once per ``_shift_no`` it touches, with the ``setup_end`` that holds there."""
     first_hour, last_hour = F.col("_first_hour"), F.col("_last_hour")
     delay = shifts.first_break_delay(
         F.col("_start"), F.col("_has_fraction"), setup_seconds(), F.col("_shift_no"), breaks

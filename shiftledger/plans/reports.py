@@ -168,7 +168,7 @@ def shift_handover_runs(
     output: str | None = None,
     lookback_hours: int = scope.LOOKBACK_HOURS,
 ) -> DataFrame:
-    """The runs that each shift asked for by the scheduler left to the next, from the stored runs."""
+    """The runs that each shift the scheduler asks for left to the next, from the stored runs."""
     tables = open_tables(spark, source)
     runs = PlantStore(spark, output or new_folder(spark, "store")).working_copy("job_runs", tables)
     asked = scope.shift_requests(tables.report_runs, lookback_hours)

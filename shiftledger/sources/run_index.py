@@ -1,10 +1,10 @@
 """An interval index over runs, made of nothing but two partition columns.
 
 Filed by start day alone, a run from any earlier day might still be going on, so a report on one
-shift would have to open the whole past. Each run is therefore also filed under a *length class*: the
-most days that it can reach beyond the one on which it starts. Within a class, only the days that
-lie that far back can matter. Nearly all runs, the open ones included, fall into the first class, so
-a report opens four days of them, and of the rare long ones as many days as they need.
+shift would have to open the whole past. Each run is therefore also filed under a *length class*:
+the most days that it can reach beyond the one on which it starts. Within a class, only the days
+that lie that far back can matter. Nearly all runs, the open ones included, fall into the first
+class, so a report opens four days of them, and of the rare long ones as many days as they need.
 """
 
 from datetime import date

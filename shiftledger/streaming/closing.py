@@ -1,12 +1,13 @@
 """Declaring each line's shift final, and revising it when a late snapshot changes it.
 
-A shift is final once it has all its hours, or once the clock is more than a timeout past its end. The
-clock is the latest stamp from any line, so a silent line's shifts close too.
-
-Each listed line has an event-time timer in Spark's state store, set for its oldest shift that has not
-timed out. That state is three numbers per line. Snapshots drive its watermark but do not pass through
-it, so none is dropped for being late, and a line that sends a third of them never meets in one task.
-The sink folds both snapshots and timeouts into the stored shifts, and logs the notices that follow.
+A shift is final once it has all its hours, or once the clock is more than a timeout past its end.
+The clock is the latest stamp from any line, so a silent line's shifts close too.
+
+Each listed line has an event-time timer in Spark's state store, set for its oldest shift that has
+not timed out. That state is three numbers per line. Snapshots drive its watermark but do not pass
+through it, so none is dropped for being late, and a line that sends a third of them never meets in
+one task. The sink folds both snapshots and timeouts into the stored shifts, and logs the notices
+that follow.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -198,14 +199,18 @@ def _with_news(
 ) -> DataFrame:
     """Shifts after a batch, each with the notices ``issued`` for it.
 
-    A timer fires in the batch after the one that moved the clock. So a timeout is announced with the
-    figures from before the batch, and the batch's own snapshots can already revise it.
+    A timer fires in the batch after the one that moved the clock. So a timeout is announced with
+    the figures from before the batch, and the batch's own snapshots can already revise it.
     """
-    old = stored.select(*SHIFT_KEY, F.struct("present", "counts", "timed_out").alias("old"), "notices")
+    old = stored.select(
+        *SHIFT_KEY, F.struct("present", "counts", "timed_out").alias("old"), "notices"
+    )
     merged = old.join(news, SHIFT_KEY, "full").withColumns(
         {
             "present": or_zero("old.present").bitwiseOR(or_zero("present")),
-            "counts": F.coalesce(F.zip_with("old.counts", "counts", _least), "old.counts", "counts"),
+            "counts": F.coalesce(
+                F.zip_with("old.counts", "counts", _least), "old.counts", "counts"
+            ),
             "timed_out": F.greatest("old.timed_out", "timed_out"),
         }
     )
@@ -223,7 +228,9 @@ def _with_news(
     sent = or_zero("notices") + times_out.cast("long")
     has_changed = (hours != before[0]) | (filled != before[1])
     is_news = is_watched & F.when(sent > 0, has_changed).otherwise(hours == SHIFT_HOURS)
-    issued = F.array(F.when(times_out, notice(sent, *before)), F.when(is_news, notice(sent + 1, *after)))
+    issued = F.array(
+        F.when(times_out, notice(sent, *before)), F.when(is_news, notice(sent + 1, *after))
+    )
     return merged.join(plant_lines, "line", "left").select(
         "plant_id",
         *news.columns,

@@ -1,12 +1,12 @@
 """A warehouse ledger in which a posted figure never changes.
 
-The clock is the latest stamp on any label so far, and advances between batches. Once it is ``delay``
-past the end of an hour, that hour closes and each line's total is posted. Labels that arrive for it
-afterwards are kept as corrections.
+The clock is the latest stamp on any label so far, and advances between batches. Once it is
+``delay`` past the end of an hour, that hour closes and each line's total is posted. Labels that
+arrive for it afterwards are kept as corrections.
 
-Open hours are a windowed aggregate under a watermark, so the state store holds one row for each line
-and open hour, however long the stream runs. Spark drops late rows from such an aggregate without a
-trace. The labels therefore also pass it by, and the late ones are picked out at the sink.
+Open hours are a windowed aggregate under a watermark, so the state store holds one row for each
+line and open hour, however long the stream runs. Spark drops late rows from such an aggregate
+without a trace. The labels therefore also pass it by, and the late ones are picked out at the sink.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ _CHAINED_STATE = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 class WarehouseLedger(LiveTable):
-    """Two tables that only grow, ``postings`` and ``corrections``, each row with its ``batch_id``."""
+    """Two tables that only grow, ``postings`` and ``corrections``; rows name their batch."""
 
     def __init__(self, spark: SparkSession, folder: str, delay: int = POSTING_DELAY):
         """``delay`` is in seconds. It may change between runs, but no hour is opened again."""

@@ -10,7 +10,9 @@ def pattern(plant_id: int, valid_from: datetime | None, *shifts: str) -> list[di
     rows = []
     for shift, text in enumerate(shifts, 1):
         start_hour, *breaks = text.split()
-        row = dict(plant_id=plant_id, valid_from=valid_from, shift=shift, start_hour=int(start_hour))
+        row = dict(
+            plant_id=plant_id, valid_from=valid_from, shift=shift, start_hour=int(start_hour)
+        )
         rows += [] if breaks else [row]
         for number, pause in enumerate(breaks, 1):
             hour, minute, minutes = map(int, pause.replace("+", ":").split(":"))
@@ -40,7 +42,9 @@ def settings_rows(rows: dict[str, list[dict]]) -> dict[str, list[dict]]:
     ever = datetime.min, datetime.max
     return {
         "shift_calendar": calendar,
-        "report_requests": [*requests, request("8", *ever), request(None, *ever), request("8", None, None)],
+        "report_requests": [
+            *requests, request("8", *ever), request(None, *ever), request("8", None, None)
+        ],
         "plant_zones": [{"plant_id": plant, "zone": ZONES[plant % 4]} for plant in 2 * plants],
         "clock_readings": [{**row, "now_utc": row["run_time"]} for row in rows["report_runs"]],
     }

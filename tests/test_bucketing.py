@@ -13,7 +13,8 @@ from tests.compare import assert_same_rows, run_sql
 @pytest.fixture(scope="module")
 def published(spark, messy_dir, tmp_path_factory):
     """The messy tables, of which the facts and runs of line 8 came later than the others."""
-    tables, growing = PlantTables.from_parquet(spark, messy_dir), ("line_hours", "print_log", "job_runs")
+    tables = PlantTables.from_parquet(spark, messy_dir)
+    growing = ("line_hours", "print_log", "job_runs")
     bucketed = BucketedTables(spark, "messy_plants", str(tmp_path_factory.mktemp("catalog")))
     early = {name: tables.table(name).where("line IS DISTINCT FROM '8'") for name in growing}
     bucketed.publish(tables.replaced(**early))
@@ -32,7 +33,7 @@ def test_only_runs_and_plans_are_shuffled(spark, published, plan_of):
     plan = plan_of(hours.hourly_performance(spark, published))
     assert plan.count("Bucketed: true") == 2
     assert len(re.findall(r"Exchange hashpartitioning\(job#", plan)) == 2
-    assert len(re.findall(r"Exchange hashpartitioning\(line#.*\n.*partial_min\(duration", plan)) == 1
+    assert re.search(r"Exchange hashpartitioning\(line#.*\n.*partial_min\(duration", plan)
     assert plan.count("Exchange") == 3
 
 

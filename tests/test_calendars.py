@@ -23,7 +23,8 @@ def test_two_plants_with_different_patterns_in_one_report(spark, make_tables):
         line_hours=[row for line in "789" for row in hourly_snapshots(at("00:00", 1), 9, line)],
     )
     report = reports.plant_calendar_report(spark, folder)
-    assert records(report, "line", "shift", "shift_start", "shift_end", "hours", "scheduled_setup") == [
+    columns = "line", "shift", "shift_start", "shift_end", "hours", "scheduled_setup"
+    assert records(report, *columns) == [
         ("8", 1, at("06:00", 1), at("18:00", 1), 2, 0),
         ("8", 2, at("18:00"), at("06:00", 1), 7, 70),
         ("9", 1, at("00:00", 1), at("08:00", 1), 8, 10),

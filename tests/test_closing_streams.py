@@ -28,7 +28,8 @@ def test_a_posting_never_changes_and_later_labels_are_corrections(spark, site):
     first = [label(at("08:10"), 5), label(ancient, 1), label(at("10:59:59.999"), 1, "9")]
     assert records(site.catch_up(post, print_log=first), "posted_prints") == [(1,)]
 
-    # Line 9 closes the hour. Line 8's label in the same batch is on time, those in the next are not.
+    # Line 9 closes the hour. Line 8's label in the same batch is on time, those in the next are
+    # not.
     site.deliver(print_log=[label(at("11:00"), 1, "9"), label(at("08:20"), None)])
     with stopped_before_commit("clock", 3):
         site.catch_up(post)
@@ -45,7 +46,9 @@ def test_a_posting_never_changes_and_later_labels_are_corrections(spark, site):
     assert stored(spark, site.output, "corrections", "erp_quantity") == [(-2,), (3,), (7,), (7,)]
 
 
-@pytest.mark.parametrize("folder, table", [("sample_dir", "postings"), ("messy_dir", "corrections")])
+@pytest.mark.parametrize(
+    "folder, table", [("sample_dir", "postings"), ("messy_dir", "corrections")]
+)
 def test_the_ledger_balances_after_a_stop_and_keeps_only_open_hours(
     spark, request, tmp_path, folder, table
 ):
@@ -73,7 +76,9 @@ def test_shifts_close_once_and_are_revised_by_late_snapshots(spark, site):
         columns = "line", "shift", "notice_no", "status", "hours", "filled"
         return stored(spark, site.output, "notices", *columns)
 
-    first = [*hourly_snapshots(at("01:00"), 8, cnt=10), *hourly_snapshots(at("01:00"), 7, "9", cnt=1)]
+    first = [
+        *hourly_snapshots(at("01:00"), 8, cnt=10), *hourly_snapshots(at("01:00"), 7, "9", cnt=1)
+    ]
     first.append(snapshot(at("10:00"), "unlisted"))
     shifts = site.catch_up(close, plant_lines=listed("8", "9", "silent"), line_hours=first)
     assert ("9", 1, 7, "open", 0) in records(shifts, "line", "shift", "filled", "status", "notices")
@@ -82,7 +87,9 @@ def test_shifts_close_once_and_are_revised_by_late_snapshots(spark, site):
     # The clock passes the timeout, and the very next batch completes line 9 and repeats an hour.
     with stopped_before_commit("shifts", 3):
         site.catch_up(close, line_hours=[snapshot(at("10:00:00.000001"), "unlisted")])
-    site.catch_up(close, line_hours=[snapshot(at("08:00"), "9", cnt=None), snapshot(at("01:00"), cnt=99)])
+    site.catch_up(
+        close, line_hours=[snapshot(at("08:00"), "9", cnt=None), snapshot(at("01:00"), cnt=99)]
+    )
     site.catch_up(close, line_hours=[snapshot(at("01:29"), cnt=4)])
     assert notices() == [
         ("8", 1, 1, "complete", 8, 80),

@@ -45,7 +45,9 @@ def test_random_lines_equal_an_exhaustive_search(ask, settings, rows_per_task):
             minutes = dice.choice([0, 1e-6, 10, 20, 30, 30, 30, 40, 50])
             stamp = at("21:00") + timedelta(hours=dice.randrange(hours), minutes=minutes)
             plausible = (stamp.hour + dice.randrange(2)) % 24
-            readings.add((stamp, dice.choice([-1, 12, 24]) if dice.random() < wrong_share else plausible))
+            readings.add(
+                (stamp, dice.choice([-1, 12, 24]) if dice.random() < wrong_share else plausible)
+            )
         lines[line] = sorted(readings)
     rows = [snapshot(stamp, line, hour=hour) for line in lines for stamp, hour in lines[line]]
     found = ask("snapshot_hour_assignment", line_hours=rows[::-1] + rows[::3])

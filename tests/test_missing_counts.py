@@ -2,7 +2,6 @@
 
 from datetime import timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from shiftledger import PlantTables

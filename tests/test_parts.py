@@ -33,7 +33,9 @@ def packed_one_by_one(rows: list[tuple], max_bytes: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("max_bytes, ranges", [(4, 5), (30, 1), (30, 40), (700, 40), (10**6, 7)])
-def test_packing_does_not_depend_on_where_ranges_and_batches_end(spark, settings, max_bytes, ranges):
+def test_packing_does_not_depend_on_where_ranges_and_batches_end(
+    spark, settings, max_bytes, ranges
+):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "11"})
     dice = random.Random(max_bytes)
 
@@ -46,7 +48,8 @@ def test_packing_does_not_depend_on_where_ranges_and_batches_end(spark, settings
     rows = [dict(g=group, row=row, text=text) for group in groups for row, text in groups[group]]
     frame = spark.createDataFrame(pa.Table.from_pylist(dice.sample(rows, len(rows))))
     packed = pack_texts(frame, ["g"], ["row"], max_bytes, ranges)
-    assert records(packed.selectExpr("g", "part_no", "first.row AS a", "last.row AS b", "text")) == [
+    found = packed.selectExpr("g", "part_no", "first.row AS a", "last.row AS b", "text")
+    assert records(found) == [
         (group, number, *part)
         for group in groups
         for number, part in enumerate(packed_one_by_one(groups[group], max_bytes), 1)
@@ -78,13 +81,16 @@ def test_parts_equal_the_sections_packed_by_hand(spark, request, folder, max_byt
     plant_of = dict(records(run_sql("report_scope", data_dir), "line", "plant_id"))
     heads = {row[:3]: row[3:5] for row in records(run_sql("message_headers", data_dir))}
     sections = sorted(
-        ((plant_of[line], day, shift), line, section, row, cells)
-        for line, day, shift, section, row, cells in records(run_sql("shift_report_sections", data_dir))
+        ((plant_of[line], day, shift), line, *rest)
+        for line, day, shift, *rest in records(run_sql("shift_report_sections", data_dir))
     )
     expected = []
     for key, rows in groupby((row for row in sections if row[0] in heads), lambda row: row[0]):
         texts = [
-            (line, "<tr>" + "".join(f"<td>{as_html(cell)}</td>" for cell in [line, *cells]) + "</tr>")
+            (
+                line,
+                "<tr>" + "".join(f"<td>{as_html(cell)}</td>" for cell in [line, *cells]) + "</tr>",
+            )
             for _, line, _, _, cells in rows
         ]
         parts, (recipients, subject) = packed_one_by_one(texts, max_bytes), heads[key]
@@ -94,7 +100,9 @@ def test_parts_equal_the_sections_packed_by_hand(spark, request, folder, max_byt
     assert records(reports.shift_report_parts(spark, data_dir, max_bytes=max_bytes)) == expected
 
 
-def test_publishing_again_replaces_all_parts_of_that_report_and_no_others(spark, messy_dir, tmp_path):
+def test_publishing_again_replaces_all_parts_of_that_report_and_no_others(
+    spark, messy_dir, tmp_path
+):
     def publish(**options):
         return records(reports.shift_report_parts(spark, messy_dir, str(tmp_path), **options))
 

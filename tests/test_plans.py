@@ -161,7 +161,9 @@ def test_one_plants_firing_reads_only_its_own_lines(
 
 
 def test_a_block_join_spreads_one_key_over_all_partitions(spark):
-    left, right = (spark.range(300).selectExpr("id % 300 div 290 AS key", f"id AS {name}") for name in "ab")
+    left, right = (
+        spark.range(300).selectExpr("id % 300 div 290 AS key", f"id AS {name}") for name in "ab"
+    )
     joined = block_join(left, right, ["key"], block_rows=4)
     assert records(joined, "key", "a", "b") == records(left.join(right, "key"))
     per_task = joined.groupBy(F.spark_partition_id()).count()

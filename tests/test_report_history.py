@@ -52,14 +52,18 @@ def test_later_batches_use_the_history_until_it_is_refreshed(spark, make_tables,
         return {
             "job_plan": [plan(1), plan(2)],
             "job_runs": [run(1, at("08:00", -400), at("09:30")), run(2, at("08:00", 1), None)],
-            "line_hours": [row for day in range(days) for row in hourly_snapshots(at("09:00", day), 2)],
+            "line_hours": [
+                row for day in range(days) for row in hourly_snapshots(at("09:00", day), 2)
+            ],
             "print_log": [label(at("08:10", day), 900) for day in range(days)],
         }
 
     def answer(rows: dict, **options) -> list[tuple]:
         folder = make_tables(**rows, report_requests=[request("8", at("08:30"), at("09:59", 1))])
         answers = reports.report_request_batch(spark, folder, str(tmp_path), **options)
-        return records(answers, "expected_hours", "hours", "scheduled_bottles", "attainment", "jobs")
+        return records(
+            answers, "expected_hours", "hours", "scheduled_bottles", "attainment", "jobs"
+        )
 
     assert answer(tables(1), line_groups=5) == [(25, 2, 9000, 0.1, [1])]
     assert answer({}) == [(25, 2, 9000, 0.1, [1])]

@@ -28,7 +28,9 @@ def matched_with_stacks(print_log: list[dict]) -> list[tuple]:
 
 @pytest.mark.parametrize("rows_per_task", [1_000_000, 300])
 @pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
-def test_matches_equal_a_stack_also_on_crowded_lines(spark, request, settings, folder, rows_per_task):
+def test_matches_equal_a_stack_also_on_crowded_lines(
+    spark, request, settings, folder, rows_per_task
+):
     settings({TASK_ROWS_SETTING: str(rows_per_task)})
     data_dir = request.getfixturevalue(folder)
     expected = matched_with_stacks(read_rows(data_dir, "print_log"))

@@ -30,10 +30,12 @@ def rows():
 
 
 def test_a_days_report_has_a_lower_bound_on_the_runs(spark, make_tables, rows, tmp_path, plan_of):
-    source, store = PlantTables.from_parquet(spark, make_tables(**rows)), PlantStore(spark, tmp_path)
+    source = PlantTables.from_parquet(spark, make_tables(**rows))
+    store = PlantStore(spark, tmp_path)
     store.working_copy("job_runs", source)
     stored, plain = (
-        reports.shift_report(spark, tables, MONDAY, MONDAY) for tables in (store.over(source), source)
+        reports.shift_report(spark, tables, MONDAY, MONDAY)
+        for tables in (store.over(source), source)
     )
     assert re.search(r"PartitionFilters: [^]]*>= date_sub\(2024-01-08, span_days", plan_of(stored))
     assert partitions_read(stored, "job_runs") == {4 + 1 + 1}
@@ -58,4 +60,6 @@ def test_a_corrected_finish_moves_a_run_between_classes(spark, make_tables, tmp_
         folder = make_tables(job_runs=[short], job_run_changes=[change])
         merged = upkeep.merge_job_run_changes(spark, folder, str(tmp_path))
         assert records(merged, "finish_time") == [(version["finish_time"],)]
-        assert PlantStore(spark, tmp_path).table("job_runs").partitions() == {(str(MONDAY), span_days)}
+        assert PlantStore(spark, tmp_path).table("job_runs").partitions() == {
+            (str(MONDAY), span_days)
+        }

@@ -1,4 +1,4 @@
-"""The search for alike earlier entries is exact. All comments here are made up of random letters."""
+"""The search for alike earlier entries is exact. All comments here are made up for the tests."""
 
 import random
 from datetime import timedelta
@@ -48,14 +48,18 @@ def test_matches_equal_all_pairs_compared(spark, make_tables, matches, min_simil
 
 def test_a_stock_phrase_with_ever_new_serials_is_not_paired_with_itself(spark, make_tables):
     """All pairs of these 30,000 entries are alike, and there would be 450 million."""
-    tables = PlantTables.from_parquet(spark, make_tables(time_log=[entry()], plant_lines=listed("8")))
+    tables = PlantTables.from_parquet(
+        spark, make_tables(time_log=[entry()], plant_lines=listed("8"))
+    )
     serial = F.translate(F.col("n").cast("string"), "0123456789", "klmnopqrst")
-    log = tables.time_log.withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(29_999)))).withColumns(
+    log = tables.time_log.selectExpr("*", "explode(sequence(0, 29999)) AS n").withColumns(
         {
             "transdate": F.date_add("transdate", F.col("n") % 100),
             "problemdetails": F.concat(F.lit("jam at packer ref x"), serial),
         }
     )
     found = logbook.similar_past_issues(spark, tables.replaced(time_log=log))
-    kinds = found.groupBy(F.datediff("shift_date", "match_shift_date"), "match_row_no", "similarity")
+    kinds = found.groupBy(
+        F.datediff("shift_date", "match_shift_date"), "match_row_no", "similarity"
+    )
     assert records(kinds.count()) == [(1, row_no, 4 / 6, 29_700) for row_no in (1, 2, 3)]

@@ -35,7 +35,9 @@ def zoned(zones: list[str], *instants: str) -> dict[str, list[dict]]:
         ("America/Havana", "2024-11-03 05:10", "2024-11-03 00:10", 9, 70),
     ],
 )
-def test_shifts_across_clock_changes(spark, make_tables, zone, now_utc, local, shift_hours, elapsed):
+def test_shifts_across_clock_changes(
+    spark, make_tables, zone, now_utc, local, shift_hours, elapsed
+):
     (row,) = reports.shift_progress_by_zone(spark, make_tables(**zoned([zone], now_utc))).collect()
     assert (row.as_of, row.shift, row.hours) == (datetime.fromisoformat(local), 1, 0)
     assert (row.shift_end_utc - row.shift_start_utc).total_seconds() == shift_hours * 3600
@@ -46,7 +48,9 @@ def test_each_plant_is_reported_as_of_its_own_now(spark, make_tables):
     folder = make_tables(
         **zoned(["Asia/Kathmandu", "America/Chicago", "Pacific/Auckland"], "2024-01-08 12:40"),
         job_plan=[plan(0, 0), plan(1)],
-        job_runs=[run(job, at("00:20"), None, line) for line in "012" for job in (1, int(line) % 2)],
+        job_runs=[
+            run(job, at("00:20"), None, line) for line in "012" for job in (1, int(line) % 2)
+        ],
         line_hours=[row for line in "012" for row in hourly_snapshots(at("01:00"), 40, line)],
     )
     progress = reports.shift_progress_by_zone(spark, folder).orderBy("line").collect()
