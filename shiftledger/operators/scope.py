@@ -35,12 +35,12 @@ def for_lines(tables: PlantTables, plant_lines: DataFrame) -> PlantTables:
     if lines.count() > BROADCAST_ROWS:
         return tables
 
-    def of_lines(name: str) -> DataFrame:
+    def of_lines(name: str, rows: DataFrame) -> DataFrame:
         as_logged = F.concat(F.lit(LOG_LINE_PREFIX), "line").alias("lineid")
         keys = lines.select(as_logged) if name == "time_log" else lines
-        return tables.table(name).join(F.broadcast(keys), keys.columns, "left_semi")
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi") if name in DATED_BY else rows
 
-    return tables.replaced(**{name: of_lines(name) for name in DATED_BY})
+    return tables.transformed(of_lines)
 
 
 def explode_shifts(rows: DataFrame, start: Column, end: Column) -> DataFrame:

@@ -107,12 +107,15 @@ class PlantTables:
     def narrowed(self, *selections: Selection) -> "PlantTables":
         """The same tables, holding only the rows that any of the selections depends on."""
 
-        def read(name: str) -> DataFrame:
-            rows = self._checked(name)
+        def needed(name: str, rows: DataFrame) -> DataFrame:
             needs = [selection.needs(name, rows.columns) for selection in selections]
             return rows.where(reduce(or_, needs, F.lit(False)))
 
-        return PlantTables(read, self.own_breaks)
+        return self.transformed(needed)
+
+    def transformed(self, change: Callable[[str, DataFrame], DataFrame]) -> "PlantTables":
+        """The same tables, each passed through ``change`` with its name when it is first opened."""
+        return PlantTables(lambda name: change(name, self._checked(name)), self.own_breaks)
 
     def replaced(self, **tables: DataFrame) -> "PlantTables":
         """The same tables, with the given ones standing in under their names."""
