@@ -18,6 +18,10 @@ from shiftledger.sources.workspace import work_table
 
 _SMOOTHING = 0.01
 
+# The first time that a word is seen with an activity says almost nothing. Otherwise an activity
+# that was mistyped once would fit its own comment better than the true one does.
+_DISCOUNT = 0.99
+
 # Logarithms are added as whole multiples of one part in this many, so that row order cannot matter.
 _SCALE = 2**30
 
@@ -66,15 +70,15 @@ def _likeliest(comments: DataFrame, counts: DataFrame) -> DataFrame:
     """``predicted`` and its ``confidence`` for each distinct ``comment`` that has a known word."""
     count, is_word = F.col("count"), F.isnotnull("word")
     pairs, vocabulary = counts.agg(F.count("*"), F.count_distinct("word")).first()
-    word_total = F.sum(F.when(is_word, count)) + _SMOOTHING * vocabulary
+    word_total = F.sum(F.when(is_word, count)) - _DISCOUNT * F.count("word")
     activities = lookup_table(
         counts,
         ["activity"],
         _scaled_log(F.sum(F.when(~is_word, count))).alias("prior"),
-        _scaled_log(_SMOOTHING / word_total).alias("if_unseen"),
+        _scaled_log(_SMOOTHING / (word_total + _SMOOTHING * vocabulary)).alias("if_unseen"),
     )
     evidence = counts.where(is_word).select(
-        "word", "activity", _scaled_log(1 + count / _SMOOTHING).alias("if_seen")
+        "word", "activity", _scaled_log(1 + (count - _DISCOUNT) / _SMOOTHING).alias("if_seen")
     )
     used = spread(comments, "comment").select("comment", F.explode("words").alias("word"))
     evidence = broadcast_if_small(evidence, pairs)
