@@ -1,8 +1,9 @@
 """What the operators should give, worked out in the plainest way."""
 
+import math
 import re
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -98,3 +99,32 @@ def reshared_targets(sizes):
         if not over:
             return targets | capped
         capped |= over
+
+
+def _terms(text):
+    return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+
+
+def best_documents(rows, items, top, k1_tenths, b_percent):
+    counted = [(doc_id, Counter(_terms(text))) for doc_id, text in rows if _terms(text)]
+    holders = Counter(term for _, counts in counted for term in counts)
+    lengths = [counts.total() for _, counts in counted]
+    n, all_terms, asked, hits = len(counted), sum(lengths), defaultdict(set), []
+    for item_id, text in items:
+        asked[item_id].update(_terms(text))
+    for item_id, words in asked.items():
+        weights = {
+            t: math.floor(1000 * math.log((2 * n + 2) / (2 * holders[t] + 1))) for t in words
+        }
+        scores = []
+        for (doc_id, counts), length in zip(counted, lengths):
+            damping = k1_tenths * (100 - b_percent + b_percent * length * n // all_terms)
+            shared = words & counts.keys()
+            score = sum(
+                weights[t] * (10**9 * counts[t] // (1000 * counts[t] + damping)) for t in shared
+            )
+            scores += [(-score, doc_id is None, doc_id or 0, doc_id)] if score else []
+        hits += [
+            (item_id, rank, hit[3], -hit[0]) for rank, hit in enumerate(sorted(scores)[:top], 1)
+        ]
+    return hits

@@ -1,7 +1,5 @@
-import math
 import random
-import re
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,38 +7,10 @@ import pytest
 
 from shiftledger.llm.lexical_search import BLOCK_TERMS, Bm25, search
 from shiftledger.llm.norm_buckets import TopK, Vectors
+from tests.llm.brute_force import best_documents
 from tests.llm.corpus import bag, documents, odd_rows, prose, table
 
 
-def terms(text):
-    return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
-
-
-def scored_one_by_one(rows, items, top, k1_tenths, b_percent):
-    counted = [(doc_id, Counter(terms(text))) for doc_id, text in rows if terms(text)]
-    holders = Counter(term for _, counts in counted for term in counts)
-    lengths = [counts.total() for _, counts in counted]
-    n, all_terms, asked, hits = len(counted), sum(lengths), defaultdict(set), []
-    for item_id, text in items:
-        asked[item_id].update(terms(text))
-    for item_id, words in asked.items():
-        weights = {
-            t: math.floor(1000 * math.log((2 * n + 2) / (2 * holders[t] + 1))) for t in words
-        }
-        scores = []
-        for (doc_id, counts), length in zip(counted, lengths):
-            damping = k1_tenths * (100 - b_percent + b_percent * length * n // all_terms)
-            shared = words & counts.keys()
-            score = sum(
-                weights[t] * (10**9 * counts[t] // (1000 * counts[t] + damping)) for t in shared
-            )
-            scores += [(-score, doc_id is None, doc_id or 0, doc_id)] if score else []
-        hits += [
-            (item_id, rank, hit[3], -hit[0]) for rank, hit in enumerate(sorted(scores)[:top], 1)
-        ]
-    return hits
-
-
 def items_of(spark, items):
     return table(spark, items, item_id=pa.string(), text=pa.string()).selectExpr("*", "0 AS query")
 
@@ -57,7 +27,7 @@ def test_hits_equal_all_documents_scored(spark, top, scoring, block_terms):
         ("q0", "more"), (None, "C9"), ("null", None), ("none", "unheard-of ?"), ("wide", "ÜnÏ İ 😀")
     ]
     found = search(documents(spark, rows), items_of(spark, items), top, Bm25(*scoring), block_terms)
-    assert bag(found) == Counter(scored_one_by_one(rows, items, top, *scoring))
+    assert bag(found) == Counter(best_documents(rows, items, top, *scoring))
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,7 @@
 """On sample data, the ready-made queries give what brute force gives."""
 
 import hashlib
+import os
 from collections import Counter
 from pathlib import Path
 
@@ -14,8 +15,8 @@ from tests.llm.corpus import bag, tokenizer_file
 
 
 @pytest.fixture(scope="module")
-def folder(sample_dir):
-    return str(Path(sample_dir).with_name("sf0.001"))
+def folder():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
 def rows_of(folder, table, *columns):
@@ -71,10 +72,11 @@ def test_token_counts(spark, folder):
 
 
 def test_repeated_spans(spark, folder):
-    cut = brute_force.without_repeats(rows_of(folder, "documents", "doc_id", "text"), 400)
+    rows = rows_of(folder, "documents", "doc_id", "text")
+    cut, cut_more = (brute_force.without_repeats(rows, length) for length in (400, 250))
     assert bag(queries.repeated_spans(spark, folder)) == Counter(
-        (doc_id, size, size - len(kept), len(spans), sha256(kept))
-        for doc_id, size, spans, kept in cut
+        (doc_id, size, size - len(kept), len(spans), sha256(kept), size - len(unrepeated))
+        for (doc_id, size, spans, kept), (*_, unrepeated) in zip(cut, cut_more)
     )
 
 
@@ -84,3 +86,10 @@ def test_source_mix(spark, folder):
         sizes[source] += len(text.encode().split())
     targets = dict(queries.source_mix(spark, folder).select("source", "target").collect())
     assert targets == pytest.approx(brute_force.reshared_targets(sizes))
+
+
+def test_benchmark_search(spark, sample_dir):
+    rows = rows_of(sample_dir, "documents", "doc_id", "text")
+    items = rows_of(sample_dir, "benchmark", "item_id", "text")
+    expected = brute_force.best_documents(rows, items, top=50, k1_tenths=20, b_percent=50)
+    assert bag(queries.benchmark_search(spark, sample_dir)) == Counter(expected)
