@@ -6,7 +6,7 @@ works on *clock seconds*: whole seconds since 0001-01-01 00:00. They are never n
 integer division a floor, and the difference of two of them is the second boundaries crossed.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,11 @@ def moment(value: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(' ')}'")
 
 
+def calendar_day(value: date) -> Column:
+    """A date literal. ``lit`` would refuse a year before 1000."""
+    return F.expr(f"DATE '{value.isoformat()}'")
+
+
 def clock_seconds(stamp: Column | str) -> Column:
     """A timestamp as clock seconds, without its fraction of a second."""
     return (as_column(stamp) - F.expr(_ORIGIN)).cast("long")

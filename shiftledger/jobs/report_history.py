@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.allocation import REPORT_RULE
-from shiftledger.functions.clock import DAY, HOUR, date_of_day, hour_number
+from shiftledger.functions.clock import DAY, HOUR, calendar_day, date_of_day, hour_number
 from shiftledger.functions.numeric import at_least_zero, total, whole_div
 from shiftledger.functions.shifts import BREAKS, Break
 from shiftledger.jobs.parallel import side_by_side
@@ -88,7 +88,7 @@ class ReportHistory:
         nothing, is reversed or has a null is answered with zeros.
         """
         stored_days = days_of(self.hours.partitions())
-        period = min(stored_days, default=date.max), max(stored_days, default=date.min)
+        period = [calendar_day(edge(stored_days, default=date.min)) for edge in (min, max)]
         asked = work_table(_with_days(requests.select(*_REQUEST).distinct(), *period), "requests")
         cells = self.cells(work_table(_line_days(asked), "needed-days"), *period, as_of, breaks)
 
@@ -119,7 +119,7 @@ class ReportHistory:
         )
 
     def cells(
-        self, days: DataFrame, first: date, last: date, as_of: datetime, breaks: Sequence[Break]
+        self, days: DataFrame, first: Column, last: Column, as_of: datetime, breaks: Sequence[Break]
     ) -> DataFrame:
         """The report's hourly cells, with their ``jobs``, for each ``line`` and ``day`` given.
 
@@ -138,7 +138,7 @@ class ReportHistory:
         return F.pmod(F.xxhash64("line"), F.lit(self._groups)).cast("int")
 
 
-def _with_days(requests: DataFrame, first: date, last: date) -> DataFrame:
+def _with_days(requests: DataFrame, first: Column, last: Column) -> DataFrame:
     """Add the ``first_day`` and ``last_day`` of a request's hours, within a period."""
 
     def day_of(hour: Column) -> Column:
@@ -147,10 +147,8 @@ def _with_days(requests: DataFrame, first: date, last: date) -> DataFrame:
     first_hour, last_hour = hour_number("range_start"), hour_number("range_end") - 1
     return requests.withColumns(
         {
-            "first_day": F.when(
-                first_hour <= last_hour, F.greatest(day_of(first_hour), F.lit(first))
-            ),
-            "last_day": F.least(day_of(last_hour), F.lit(last)),
+            "first_day": F.when(first_hour <= last_hour, F.greatest(day_of(first_hour), first)),
+            "last_day": F.least(day_of(last_hour), last),
         }
     )
 

@@ -1,7 +1,7 @@
 """Runs of jobs: their plans, their ends, and the hours and shifts they touch."""
 
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -166,10 +166,10 @@ def _in_pieces(job_runs: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> Da
     return job_runs.where(~is_long).unionByName(pieces.drop("_epoch"), allowMissingColumns=True)
 
 
-def runs_on_days(runs: DataFrame, days: DataFrame, first: date, last: date) -> DataFrame:
+def runs_on_days(runs: DataFrame, days: DataFrame, first: Column, last: Column) -> DataFrame:
     """Runs for :func:`run_hours`, cut down to each ``line`` and ``day`` within a date range."""
-    first_day = F.greatest(day_number("start_time"), day_number(midnight(F.lit(first))))
-    last_day = F.least(day_number(match_until()), day_number(midnight(F.lit(last))))
+    first_day = F.greatest(day_number("start_time"), day_number(midnight(first)))
+    last_day = F.least(day_number(match_until()), day_number(midnight(last)))
     wanted = days.select("line", day_number(midnight("day")).alias("_first_day"))
     return (
         runs.withColumn("_first_day", explode_range(first_day, last_day))

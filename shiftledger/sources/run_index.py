@@ -35,9 +35,9 @@ def run_partitions() -> dict[str, Column]:
     return {DATA_DATE: F.to_date("start_time"), SPAN_DAYS: length_class}
 
 
-def may_reach(day: Column | date) -> Column:
+def may_reach(day: Column) -> Column:
     """Whether a partition can hold a run that lasts into ``day``. No file is opened to tell."""
-    return F.col(DATA_DATE) >= F.date_sub(F.lit(day), F.col(SPAN_DAYS))
+    return F.col(DATA_DATE) >= F.date_sub(day, F.col(SPAN_DAYS))
 
 
 def runs_reaching(runs: StoredTable, days: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shiftledger.functions.clock import moment
+from shiftledger.functions.clock import calendar_day, moment
 from shiftledger.functions.shifts import SHIFT_HOURS, SHIFTS
 from shiftledger.sources.run_index import SPAN_DAYS, may_reach
 from shiftledger.sources.schemas import (
@@ -109,7 +109,7 @@ class Selection:
             recent = stamp >= moment(start - timedelta(hours=OPEN_RUN_HOURS))
             yield (F.col("finish_time") >= moment(start)) | (F.isnull("finish_time") & recent)
             if partitioned and SPAN_DAYS in columns:
-                yield may_reach(start.date())
+                yield may_reach(calendar_day(start.date()))
             start = None
 
         if start:

@@ -6,7 +6,6 @@ import pytest
 
 from shiftledger.plans.catalog import QUERIES
 from shiftledger.session import build_session
-from shiftledger.sources.schemas import SCHEMAS
 from tests.compare import records
 from tests.messy import messy_rows
 from tests.plant_settings import settings_rows
@@ -57,8 +56,8 @@ def sample_dir(tmp_path_factory) -> str:
     bases = ("plant_lines", "repair_requests", "report_runs")
     made_up = settings_rows({table: read_rows(sample, table) for table in bases})
     write_tables(folder, **made_up)
-    for table in SCHEMAS.keys() - made_up.keys():
-        shutil.copyfile(sample / f"{table}.parquet", folder / f"{table}.parquet")
+    for file in sample.glob("*.parquet"):
+        shutil.copyfile(file, folder / file.name)
     return str(folder)
 
 
