@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shiftledger.functions.numeric import whole_div
 from shiftledger.llm.batches import bounds_of, joined_bytes, sized_slices
 from shiftledger.llm.chat_template import ChatVocabulary
-from shiftledger.llm.tables import whole_text
+from shiftledger.llm.tables import broadcast_with_code, whole_text
 from shiftledger.operators.ordered import ranged_sums
 
 # A conversation goes on in a new row with the first turn that starts after this many more bytes.
@@ -58,7 +58,7 @@ def format_chats(
         F.sum(size).alias("bytes"),
         F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"),
     )
-    shared = turns.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast_with_code(turns.sparkSession, vocabulary)
     schema = f"{_PLACE}, input_ids array<int>, loss_mask array<boolean>"
     return rows.mapInArrow(partial(_assemble, shared), schema)
 
@@ -69,7 +69,7 @@ def read_chats(chats: DataFrame, vocabulary: ChatVocabulary) -> DataFrame:
     ``turns`` are the roles and texts, ``loss_text`` is all content under the mask, both unescaped,
     and ``formatted`` is the row spelled out with its control strings.
     """
-    shared = chats.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast_with_code(chats.sparkSession, vocabulary)
     turns = "turns array<struct<role: string, text: string>>"
     schema = f"{_PLACE}, {turns}, loss_text string, formatted string"
     encoded = chats.select(*_PLACE_COLUMNS, "input_ids", "loss_mask")

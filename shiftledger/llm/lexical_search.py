@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from shiftledger.llm.batches import bounds_of, byte_runs, joined_bytes, owners_of, small_batches
 from shiftledger.llm.expressions import ascii_lower
 from shiftledger.llm.norm_buckets import TopK, Vectors
-from shiftledger.llm.tables import whole_text
+from shiftledger.llm.tables import broadcast_with_code, whole_text
 from shiftledger.operators.ordered import ranged_sums
 from shiftledger.sources.workspace import work_table
 
@@ -116,13 +116,13 @@ def _ranked(hits: DataFrame, top: int, *within: Column) -> DataFrame:
 
 def _search_block(texts: DataFrame, block: DataFrame, top: int, scoring: Bm25) -> DataFrame:
     """Each task's best ``(query, doc_id, score)`` for one block of queries."""
-    context = texts.sparkSession.sparkContext
+    shared = partial(broadcast_with_code, texts.sparkSession)
     asked = block.select("query", "terms").toArrow()
     term_lists = asked["terms"].combine_chunks()
     encoded = term_lists.flatten().cast(pa.large_string()).dictionary_encode()
     vectors = work_table(
         texts.mapInArrow(
-            partial(_count_terms, context.broadcast(encoded.dictionary)),
+            partial(_count_terms, shared(encoded.dictionary)),
             "doc_id long, length long, terms array<int>, counts array<int>",
         ),
         "term-counts",
@@ -136,7 +136,7 @@ def _search_block(texts: DataFrame, block: DataFrame, top: int, scoring: Bm25) -
     weights = np.where(holders > 0, scoring.weights(holders, corpus[0]), 0)[terms]
     queries = Vectors(asked["query"].to_numpy(), term_lists.offsets.to_numpy(), terms, weights)
     return vectors.where(F.size("terms") > 0).mapInArrow(
-        partial(_best_of_task, context.broadcast(queries), top, scoring, tuple(corpus)),
+        partial(_best_of_task, shared(queries), top, scoring, tuple(corpus)),
         "query long, doc_id long, score long",
     )
 

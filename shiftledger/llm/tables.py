@@ -1,5 +1,8 @@
 """Keys and table steps that the corpus operators share."""
 
+import pickle
+
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +56,16 @@ def stored_step(rows: DataFrame, purpose: str) -> DataFrame:
     return table
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with its class, so that executors need not have this package."""
+
+    class ByValue:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(ByValue())
+
+
 def repeated(rows: DataFrame, times: str, number: str) -> DataFrame:
     """Each row as many times as its column ``times`` says, numbered from 1 in ``number``."""
     first, count = F.col("_first"), F.col(times).cast("long")
