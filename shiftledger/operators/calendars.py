@@ -21,7 +21,7 @@ does not depend on how many years a calendar covers.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ from shiftledger.functions.clock import (
     DAY,
     HOUR,
     MINUTE,
+    add_seconds,
     from_clock_seconds,
     hour_number,
     midnight,
@@ -39,9 +40,10 @@ from shiftledger.functions.clock import (
 )
 from shiftledger.functions.numeric import total, whole_div
 from shiftledger.functions.shifts import SHIFT_HOURS, SHIFTS, Break, listed_break_delay
-from shiftledger.operators import runs
+from shiftledger.operators import runs, timelog
 from shiftledger.operators.hourly import planned_hours, schedule_of
 from shiftledger.operators.intervals import explode_range
+from shiftledger.operators.ordered import with_row_numbers
 from shiftledger.operators.report import TOTALLED_CELLS, hour_cells
 from shiftledger.operators.skew import spread
 from shiftledger.operators.snapshots import hourly_counters
@@ -49,7 +51,11 @@ from shiftledger.operators.warehouse import with_warehouse
 from shiftledger.sources.plant_tables import PlantTables
 from shiftledger.sources.workspace import work_table
 
-WINDOW_COLUMNS = ["plant_id", "line", "shift_date", "shift", "shift_start", "shift_end"]
+# A change of pattern can give a date two shifts of one number, so a shift is known by its window.
+_SHIFT_COLUMNS = ["shift_date", "shift", "shift_start", "shift_end"]
+LINE_SHIFT = ["line", *_SHIFT_COLUMNS]
+PLANT_SHIFT = ["plant_id", *_SHIFT_COLUMNS]
+WINDOW_COLUMNS = ["plant_id", *LINE_SHIFT]
 
 _DAY_HOURS = DAY // HOUR
 
@@ -76,12 +82,13 @@ class ShiftCalendar:
         """The calendar in the table ``shift_calendar``."""
         return cls(tables.shift_calendar, tables.plant_lines, tables.breaks)
 
-    def due_shifts(self, as_of: datetime) -> DataFrame:
+    def due_shifts(self, as_of: datetime, first_date: date | None = None) -> DataFrame:
         """Each line's shifts that start from its ``report_from`` on and have ended by ``as_of``.
 
-        They come with their window and their ``breaks`` as listed.
+        They come with their window and their ``breaks`` as listed. None is before ``first_date``.
         """
-        since, now = hour_number(midnight("report_from")), hour_number(moment(as_of))
+        first_day = F.greatest("report_from", F.lit(first_date).cast("date"))
+        since, now = hour_number(midnight(first_day)), hour_number(moment(as_of))
 
         def shown(pause: Column) -> Column:
             minutes = minutes_crossed(pause["begins"], pause["ends"]).cast("int")
@@ -112,9 +119,8 @@ class ShiftCalendar:
     def place_hours(self, hours: DataFrame) -> DataFrame:
         """The ``hours`` of listed lines, each with the plant and the shift that holds its start."""
         hour = hour_number("hour_end") - 1
-        in_force = hours.join(self._periods, "line").where(
-            hour.between(F.col("_from_hour"), F.col("_to_hour") - 1)
-        )
+        periods = hours.drop(*PLANT_SHIFT).join(self._periods, "line")
+        in_force = periods.where(hour.between(F.col("_from_hour"), F.col("_to_hour") - 1))
         placed = _with_edges(in_force.withColumn("_shift_no", _shift_number(hour)))
         others = [name for name in hours.columns if name not in WINDOW_COLUMNS]
         return placed.withColumns(_window()).select(*WINDOW_COLUMNS, *others)
@@ -137,6 +143,38 @@ def calendar_totals(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*WINDOW_COLUMNS).agg(F.count("*").alias("hours"), *sums)
 
 
+def calendar_log(time_log: DataFrame, calendar: ShiftCalendar) -> DataFrame:
+    """The formatted, ordered log of the listed lines, in the shifts of their own plants.
+
+    Crews may name their plant's own shifts or the standard ones. An entry that began within the own
+    shift that it names stays there. Any other is read as naming a standard shift: it counts from
+    the moment of that shift nearest to its start, the first if it has none, and goes to the own
+    shift that holds this moment. So no entry is lost, and under standard shifts none moves.
+    """
+    day, named = F.col("logged_date"), F.col("logged_shift")
+
+    def start_hour_end(first_hour: Column, hours: int) -> Column:
+        hour = F.least(F.greatest(whole_div("starttime", HOUR), first_hour), first_hour + hours - 1)
+        return from_clock_seconds((hour_number(midnight(day)) + hour + 1) * HOUR)
+
+    entries = timelog.log_entries(time_log).withColumnsRenamed(
+        {"shift_date": "logged_date", "shift": "logged_shift"}
+    )
+    as_begun = calendar.place_hours(
+        entries.withColumn("hour_end", start_hour_end(F.lit(0), 2 * _DAY_HOURS))
+    )
+    names_own = (F.col("starttime") >= 0) & (F.col("shift_date") == day) & (F.col("shift") == named)
+    in_standard = start_hour_end((named - 1) * SHIFT_HOURS, SHIFT_HOURS)
+    placed = calendar.place_hours(
+        as_begun.withColumn("hour_end", F.when(names_own, F.col("hour_end")).otherwise(in_standard))
+    )
+    timed = placed.withColumn("began", add_seconds(midnight(day), F.col("starttime")))
+    order = ["began", "logged_date", *timelog.LOG_ORDER]
+    numbered = with_row_numbers(timed, LINE_SHIFT, order, "row_no")
+    printed = timelog.with_printed_columns(numbered, "logged_date")
+    return printed.select(*LINE_SHIFT, "row_no", *timelog.PRINTED_COLUMNS)
+
+
 def _patterns(calendar: DataFrame) -> DataFrame:
     """One row per plant and pattern: its ``_shifts`` in order of the day, and any ``fault``."""
     valid_from, from_hour = F.col("valid_from"), hour_number("valid_from")

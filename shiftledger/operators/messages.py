@@ -1,5 +1,7 @@
 """Laying the report out for readers: as rows of text cells, and as HTML messages or their parts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,24 +48,27 @@ def _grid_rows() -> Column:
     return F.array_insert(F.array_prepend(metrics, header), _SPACER_ROW, spacer)
 
 
-def report_sections(scope: DataFrame, cells: DataFrame, log: DataFrame) -> DataFrame:
+def report_sections(
+    scope: DataFrame, cells: DataFrame, log: DataFrame, key: Sequence[str] = SHIFT_KEY
+) -> DataFrame:
     """Each line and shift of ``scope`` as ordered rows of text: its grid, then its log.
 
     A shift without any reported hour keeps its grid, with nothing between labels and totals.
+    ``key`` are the columns that name a line and shift in all three tables.
     """
-    return _sections(scope.select(*SHIFT_KEY), cells, log)
+    return _sections(scope.select(*key), cells, log, key)
 
 
-def _sections(scope: DataFrame, cells: DataFrame, log: DataFrame) -> DataFrame:
+def _sections(scope: DataFrame, cells: DataFrame, log: DataFrame, key: Sequence[str]) -> DataFrame:
     keys = scope.columns
     grids = (
-        scope.join(shift_columns(cells), SHIFT_KEY, "left")
+        scope.join(shift_columns(cells, key), list(key), "left")
         .select(*keys, F.posexplode(_grid_rows()).alias("index", "cells"))
         .selectExpr(*keys, f"{GRID_SECTION} AS section_no", "index + 1 AS row_no", "cells")
     )
 
     # Spark sizes the scope by the short list of lines it was expanded from, and would broadcast it.
-    logs = log.join(scope.hint("merge"), SHIFT_KEY).select(
+    logs = log.join(scope.hint("merge"), list(key)).select(
         *keys,
         F.lit(LOG_SECTION).alias("section_no"),
         "row_no",
@@ -168,7 +173,13 @@ def report_messages(pages: DataFrame, scope: DataFrame, plants: DataFrame) -> Da
     )
 
 
-def report_rows(scope: DataFrame, cells: DataFrame, log: DataFrame, event_url: str) -> DataFrame:
+def report_rows(
+    scope: DataFrame,
+    cells: DataFrame,
+    log: DataFrame,
+    event_url: str,
+    key: Sequence[str] = SHIFT_KEY,
+) -> DataFrame:
     """:func:`report_sections` with their plant, each as the ``text`` of a table row.
 
     Every row names its line, so it can be read in whichever part it ends up.
@@ -177,21 +188,24 @@ def report_rows(scope: DataFrame, cells: DataFrame, log: DataFrame, event_url: s
     typed = F.transform("cells", lambda cell: link_events(cell, event_url))
     safe = F.when(F.col("section_no") == LOG_SECTION, typed).otherwise(F.col("cells"))
     joined = F.concat_ws("</td><td>", link_events("line", event_url), safe)
-    rows = _sections(scope.select("plant_id", *SHIFT_KEY), cells, log)
+    rows = _sections(scope.select("plant_id", *key), cells, log, key)
     return rows.withColumn("text", _text("<tr><td>", joined, "</td></tr>")).drop("cells")
 
 
-def report_parts(rows: DataFrame, plants: DataFrame, max_bytes: int) -> DataFrame:
+def report_parts(
+    rows: DataFrame, plants: DataFrame, max_bytes: int, key: Sequence[str] = MESSAGE_KEY
+) -> DataFrame:
     """Each plant's :func:`report_rows` of a shift as addressed parts of at most ``max_bytes``.
 
     The bodies, in the order of ``part_no``, join to the full text. No task ever holds that text.
+    ``key`` names a plant and shift; without a ``shift_start`` in it, that is a standard shift.
     """
-    packed = pack_texts(rows, MESSAGE_KEY, ["line", "section_no", "row_no"], max_bytes)
-    heads = lookup_table(packed, MESSAGE_KEY, F.max("part_no").alias("parts"))
-    start = shift_start("shift_date", "shift").cast("string")
-    subject = F.format_string(f"{_SUBJECT}%s (%d/%d)", start, "part_no", "parts")
-    return packed.join(heads.join(plants, "plant_id"), MESSAGE_KEY).select(
-        *MESSAGE_KEY,
+    packed = pack_texts(rows, key, ["line", "section_no", "row_no"], max_bytes)
+    heads = lookup_table(packed, key, F.max("part_no").alias("parts"))
+    start = F.col("shift_start") if "shift_start" in key else shift_start("shift_date", "shift")
+    subject = F.format_string(f"{_SUBJECT}%s (%d/%d)", start.cast("string"), "part_no", "parts")
+    return packed.join(heads.join(plants, "plant_id"), list(key)).select(
+        *key,
         "part_no",
         "parts",
         "recipients",

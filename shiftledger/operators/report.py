@@ -1,5 +1,6 @@
 """The shift report: rounded hourly cells with their bottle target, totals, and the grid."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -106,8 +107,8 @@ def shift_totals(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*SHIFT_KEY).agg(F.count("*").alias("hours"), *sums)
 
 
-def shift_columns(cells: DataFrame) -> DataFrame:
-    """The columns of each line and shift's grid: up to eight ``hours``, and the ``totals``.
+def shift_columns(cells: DataFrame, key: Sequence[str] = SHIFT_KEY) -> DataFrame:
+    """The columns of each line and shift's grid: its ``hours``, a day's at most, and ``totals``.
 
     An hour holds its ``label`` and its ``figures``. Figures and totals are in the order of
     ``GRID_METRICS``; the totals stop short of the last, the rate. A shift's hours lie in different
@@ -117,8 +118,8 @@ def shift_columns(cells: DataFrame) -> DataFrame:
     hour = F.struct("hour_end", "label", F.array(*shown).alias("figures"))
     totals = F.array(*(total(cell) for cell in shown if cell in TOTALLED_CELLS))
     return (
-        cells.repartition(*SHIFT_KEY)
-        .groupBy(*SHIFT_KEY)
+        cells.repartition(*key)
+        .groupBy(*key)
         .agg(F.sort_array(F.collect_list(hour)).alias("hours"), totals.alias("totals"))
     )
 

@@ -80,13 +80,13 @@ def number_entries(entries: DataFrame) -> DataFrame:
     return with_row_numbers(entries, SHIFT_KEY, LOG_ORDER, "row_no")
 
 
-def with_printed_columns(entries: DataFrame) -> DataFrame:
-    """Add an entry's duration, start and end as the report prints them."""
+def with_printed_columns(entries: DataFrame, day: str = "shift_date") -> DataFrame:
+    """Add an entry's duration, and its start and end from ``day`` on, as the report prints them."""
     return entries.withColumns(
         {
             "duration": F.col("minutes").cast("string"),
-            "start_time": time_label("shift_date", F.col("starttime")),
-            "end_time": time_label("shift_date", F.col("endtime")),
+            "start_time": time_label(day, F.col("starttime")),
+            "end_time": time_label(day, F.col("endtime")),
         }
     )
 

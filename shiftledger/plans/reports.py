@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.functions.allocation import RULES
 from shiftledger.functions.text import EVENT_URL
+from shiftledger.jobs.calendar_outbox import CalendarOutbox
 from shiftledger.jobs.handover import handover_runs
 from shiftledger.jobs.publish import Outbox, PartedOutbox
 from shiftledger.jobs.report_history import LINE_GROUPS, ReportHistory
@@ -139,6 +140,41 @@ def plant_calendar_report(
     return calendars.calendar_totals(calendars.calendar_cells(tables, calendar, as_of, RULES[rule]))
 
 
+def plant_calendar_log(spark: SparkSession, source: Source) -> DataFrame:
+    """The formatted, ordered issue log of each line in the shifts of its plant's own calendar."""
+    tables = open_tables(spark, source)
+    return calendars.calendar_log(tables.time_log, calendars.ShiftCalendar.of(tables))
+
+
+def plant_calendar_sections(
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Each line's grid, as wide as its plant's own shift is long, and its log as rows of text."""
+    tables = open_tables(spark, source)
+    calendar = calendars.ShiftCalendar.of(tables)
+    return messages.report_sections(
+        calendar.due_shifts(as_of),
+        calendars.calendar_cells(tables, calendar, as_of),
+        calendars.calendar_log(tables.time_log, calendar),
+        calendars.LINE_SHIFT,
+    )
+
+
+def plant_calendar_outbox(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    max_bytes: int = PART_BYTES,
+    first_date: date | None = None,
+    wait_hours: int = 0,
+    as_of: datetime = AS_OF,
+    event_url: str = EVENT_URL,
+) -> DataFrame:
+    """Fired at any time: store the reports on each plant's own shifts that are new or corrected."""
+    outbox = CalendarOutbox(spark, output or new_folder(spark, "outbox"), max_bytes, event_url)
+    return outbox.catch_up(open_tables(spark, source), as_of, first_date, wait_hours)
+
+
 def report_request_batch(
     spark: SparkSession,
     source: Source,

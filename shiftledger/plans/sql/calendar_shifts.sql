@@ -15,6 +15,7 @@ WITH listed AS (
     FROM (
         SELECT t_stamp::DATE AS day FROM line_hours
         UNION SELECT report_from FROM plant_lines
+        UNION SELECT transdate FROM time_log
         UNION SELECT DATE '2024-01-31'
     )
 ), daily AS (

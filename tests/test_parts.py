@@ -1,8 +1,6 @@
 """Reports in numbered parts of bounded size."""
 
-import html
 import random
-import re
 from datetime import date
 from itertools import groupby
 
@@ -10,26 +8,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shiftledger.functions.text import EVENT_URL
 from shiftledger.operators.packing import pack_texts
 from shiftledger.plans import reports
 from shiftledger.sources.stored_table import StoredTable
 from tests.compare import records, run_sql
 from tests.interrupt import stopped_before_commit
-
-
-def packed_one_by_one(rows: list[tuple], max_bytes: int) -> list[tuple]:
-    """``(first, last, text)`` of each part, from rows of ``(name, text)`` in order."""
-    parts = []
-    for name, text in rows:
-        while text:
-            piece = text.encode()[:max_bytes].decode(errors="ignore")
-            text = text[len(piece) :]
-            if parts and len((parts[-1][2] + piece).encode()) <= max_bytes:
-                parts[-1] = (parts[-1][0], name, parts[-1][2] + piece)
-            else:
-                parts.append((name, name, piece))
-    return parts
+from tests.plain_parts import packed_one_by_one, row_text
 
 
 @pytest.mark.parametrize("max_bytes, ranges", [(4, 5), (30, 1), (30, 40), (700, 40), (10**6, 7)])
@@ -69,12 +53,6 @@ def test_a_part_must_hold_any_character(spark):
         pack_texts(spark.range(1), [], ["id"], 3)
 
 
-def as_html(value: str) -> str:
-    escaped = html.escape(value, quote=False).replace('"', "&quot;")
-    link = re.escape(EVENT_URL) + "([0-9]{1,18})(?![0-9])"
-    return re.sub(link, r'<a href="\g<0>" target="_blank">Event = \1</a>', escaped)
-
-
 @pytest.mark.parametrize("folder, max_bytes", [("messy_dir", 300), ("sample_dir", 8192)])
 def test_parts_equal_the_sections_packed_by_hand(spark, request, folder, max_bytes):
     data_dir = request.getfixturevalue(folder)
@@ -86,13 +64,7 @@ def test_parts_equal_the_sections_packed_by_hand(spark, request, folder, max_byt
     )
     expected = []
     for key, rows in groupby((row for row in sections if row[0] in heads), lambda row: row[0]):
-        texts = [
-            (
-                line,
-                "<tr>" + "".join(f"<td>{as_html(cell)}</td>" for cell in [line, *cells]) + "</tr>",
-            )
-            for _, line, _, _, cells in rows
-        ]
+        texts = [(line, row_text(line, cells)) for _, line, _, _, cells in rows]
         parts, (recipients, subject) = packed_one_by_one(texts, max_bytes), heads[key]
         for number, (first, last, body) in enumerate(parts, 1):
             head = number, len(parts), recipients, f"{subject} ({number}/{len(parts)})"
