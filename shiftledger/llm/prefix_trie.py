@@ -57,16 +57,13 @@ def build_prefix_trie(
     if row_turns.bit_count() != 1:
         raise ValueError("row_turns must be a power of two")
     rows = stored_step(_sequences(turns, size, row_turns), "turn-sequences")
-    sizes = rows.select("conv_id", F.size("turns").alias("turns"))
-    if members is not None:
-        sizes = sizes.union(members.select(F.col("conv_id").cast("long"), F.lit(0)).dropna())
-    lengths = lookup_table(sizes, ["conv_id"], F.sum("turns").alias("length"))
+    last_nodes = _last_nodes(rows, members)
     (longest,) = rows.agg(F.max(F.col("offset") + F.size("turns"))).first()
 
     height = 1 << ((longest or 1) - 1).bit_length()
-    edges = _edges(_cut_down(_whole(rows, lengths), rows, height, row_turns))
+    edges = _edges(_cut_down(_whole(rows, last_nodes.drop("name")), rows, height, row_turns))
     nodes = stored_step(_nodes(edges), "trie-nodes")
-    finished = stored_step(_with_totals(nodes, edges), "trie-totals")
+    finished = stored_step(_with_totals(nodes, edges, _ends(last_nodes)), "trie-totals")
     return _with_parents(finished).select(
         "conv_id",
         "depth",
@@ -92,6 +89,12 @@ def _extended(name: Column, other: Column) -> Column:
     return _name(*(name[bits].bitwiseXOR(other[bits]) for bits in _NAME))
 
 
+def _name_of_all_turns() -> Column:
+    """Aggregate: the name of the stretch that a group's rows of ``turns`` make together."""
+    stretch = F.aggregate("turns", _root_name(), _extended)
+    return _name(*(F.bit_xor(stretch[bits]) for bits in _NAME))
+
+
 def _sequences(turns: DataFrame, size: Column | None, row_turns: int) -> DataFrame:
     """Each conversation as rows of hashed ``turns`` that follow ``offset`` earlier ones."""
     role, text, depth = whole_text("role"), whole_text(), F.col("depth")
@@ -113,6 +116,15 @@ def _sequences(turns: DataFrame, size: Column | None, row_turns: int) -> DataFra
     )
 
 
+def _last_nodes(rows: DataFrame, members: DataFrame | None) -> DataFrame:
+    """Each conversation's ``length`` and the ``name`` of the node it ends in, without any cut."""
+    held = rows.select("conv_id", "turns")
+    if members is not None:
+        held = held.union(members.select(F.col("conv_id").cast("long"), F.array()).dropna())
+    length = F.sum(F.size("turns")).alias("length")
+    return lookup_table(held, ["conv_id"], length, _name_of_all_turns().alias("name"))
+
+
 def _whole(rows: DataFrame, lengths: DataFrame) -> DataFrame:
     """The uncut problem.
 
@@ -164,11 +176,10 @@ def _cut_between_rows(pieces: DataFrame, rows: DataFrame, half: int) -> DataFram
     offset, under, above = F.col("offset"), F.col("under"), F.col("above")
     depth = (whole_div(offset, 2 * half) * 2 + 1) * half
     is_upper = offset < depth
-    stretch = F.aggregate("turns", _root_name(), _extended)
     uppers = lookup_table(
         rows.where(is_upper).withColumn("cut_depth", depth),
         ["conv_id", "cut_depth"],
-        _name(*(F.bit_xor(stretch[bits]) for bits in _NAME)).alias("upper"),
+        _name_of_all_turns().alias("upper"),
     )
     cut = _extended(F.element_at(under, -1), F.col("upper"))
     leads_on = is_upper & (depth < F.col("length"))
@@ -235,22 +246,19 @@ def _sums(names: Sequence[str]) -> list[Column]:
     return [total(name).alias(name) for name in names]
 
 
-def _ends(edges: DataFrame) -> DataFrame:
+def _ends(last_nodes: DataFrame) -> DataFrame:
     ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
-    listed = (
-        edges.where(F.col("depth") == F.col("length"))
-        .groupBy("name", whole_div("conv_id", _ID_RANGE).alias("range"))
-        .agg(ids.alias("ends_sha256"))
-    )
+    ranges = last_nodes.groupBy("name", whole_div("conv_id", _ID_RANGE).alias("range"))
+    listed = ranges.agg(ids.alias("ends_sha256"))
     return digest_pieces(listed, "name", "range", ["ends_sha256"], separator=",")
 
 
-def _with_totals(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def _with_totals(nodes: DataFrame, edges: DataFrame, ends: DataFrame) -> DataFrame:
     own = nodes.withColumn("parent", F.try_element_at("under", F.lit(-1))).drop("under")
     known_once = ("conv_id", "depth", "parent", "n_convs", "ends_sha256")
     return (
         own.unionByName(_grafts(nodes, edges), allowMissingColumns=True)
-        .unionByName(_ends(edges), allowMissingColumns=True)
+        .unionByName(ends, allowMissingColumns=True)
         .groupBy("name")
         .agg(
             *(F.max(name).alias(name) for name in known_once),
