@@ -75,7 +75,8 @@ class ShiftCalendar:
         patterns = work_table(_patterns(calendar), "shift-patterns")
         if faulty := patterns.where(F.isnotnull("fault")).first():
             raise CalendarError(f"plant {faulty.plant_id}: {faulty.fault}")
-        self._periods = plant_lines.join(_periods(patterns, plant_lines, breaks), "plant_id")
+        self._plant_periods = _periods(patterns, plant_lines, breaks)
+        self._periods = plant_lines.join(self._plant_periods, "plant_id")
 
     @classmethod
     def of(cls, tables: PlantTables) -> "ShiftCalendar":
@@ -118,12 +119,14 @@ class ShiftCalendar:
 
     def place_hours(self, hours: DataFrame) -> DataFrame:
         """The ``hours`` of listed lines, each with the plant and the shift that holds its start."""
-        hour = hour_number("hour_end") - 1
         periods = hours.drop(*PLANT_SHIFT).join(self._periods, "line")
-        in_force = periods.where(hour.between(F.col("_from_hour"), F.col("_to_hour") - 1))
-        placed = _with_edges(in_force.withColumn("_shift_no", _shift_number(hour)))
         others = [name for name in hours.columns if name not in WINDOW_COLUMNS]
-        return placed.withColumns(_window()).select(*WINDOW_COLUMNS, *others)
+        return _in_shift(periods, hour_number("hour_end") - 1).select(*WINDOW_COLUMNS, *others)
+
+    def running_shifts(self, rows: DataFrame, at: str) -> DataFrame:
+        """The rows of plants with listed lines, each with the shift that is running ``at`` then."""
+        periods = rows.join(self._plant_periods, "plant_id")
+        return _in_shift(periods, hour_number(at)).select(*rows.columns, *_SHIFT_COLUMNS)
 
 
 def calendar_cells(
@@ -264,6 +267,12 @@ def _explode_shifts(rows: DataFrame, first_hour: Column, last_hour: Column) -> D
     return _with_edges(rows.where(first <= last).withColumn("_shift_no", shift_no))
 
 
+def _in_shift(rows: DataFrame, hour: Column) -> DataFrame:
+    """The rows whose period holds a numbered hour, with the window of that hour's shift."""
+    in_force = rows.where(hour.between(F.col("_from_hour"), F.col("_to_hour") - 1))
+    return _with_edges(in_force.withColumn("_shift_no", _shift_number(hour))).withColumns(_window())
+
+
 def _with_edges(rows: DataFrame) -> DataFrame:
     """Add the hours at which shift ``_shift_no`` ``_opens`` and ``_closes``, within its period."""
 

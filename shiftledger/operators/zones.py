@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shiftledger.functions import shifts
 from shiftledger.functions.clock import MINUTE, seconds_between
 from shiftledger.functions.numeric import total, whole_div
+from shiftledger.operators.calendars import LINE_SHIFT, ShiftCalendar, calendar_cells
 from shiftledger.operators.report import report_cells
 from shiftledger.operators.scope import for_lines
 from shiftledger.operators.skew import block_join
@@ -40,50 +41,57 @@ def utc_instant(wall_time: Column | str, zone: Column) -> Column:
     return F.convert_timezone(zone, F.lit("UTC"), wall_time)
 
 
-def plant_clocks(clock_readings: DataFrame, plant_zones: DataFrame) -> DataFrame:
+def plant_clocks(
+    clock_readings: DataFrame, plant_zones: DataFrame, calendar: ShiftCalendar | None = None
+) -> DataFrame:
     """Each distinct ``now_utc`` of a plant with its ``zone``, local ``as_of`` and running shift.
 
     The shift's ends are given in UTC, so it lasts seven or nine hours when the clocks change, and
     ``elapsed_minutes`` tells the two passes of a doubled hour apart. A plant without a zone has no
-    rows. Two different zones for one plant, or an unknown one, stop the query.
+    rows. Two different zones for one plant, or an unknown one, stop the query. Given a ``calendar``
+    the shifts are the plants' own, and also have their local ``shift_start`` and ``shift_end``.
     """
     zone, least = F.col("zone"), F.min("zone")
     clash = F.raise_error(F.format_string("plant %d has more than one zone", "plant_id"))
     zones = plant_zones.dropna().groupBy("plant_id")
     zones = zones.agg(F.when(least == F.max(zone), least).otherwise(clash).alias("zone"))
-    ends = {
-        "shift_start_utc": utc_instant(shifts.shift_start("shift_date", "shift"), zone),
-        "shift_end_utc": utc_instant(shifts.shift_end("shift_date", "shift"), zone),
-    }
+    readings = clock_readings.dropna().distinct().join(zones, "plant_id")
+    local = readings.withColumn("as_of", wall_clock("now_utc", zone))
+    if calendar is None:
+        running = local.withColumns(shifts.shift_holding("as_of"))
+        start = shifts.shift_start("shift_date", "shift")
+        end = shifts.shift_end("shift_date", "shift")
+    else:
+        running, start, end = calendar.running_shifts(local, "as_of"), "shift_start", "shift_end"
+    ends = {"shift_start_utc": utc_instant(start, zone), "shift_end_utc": utc_instant(end, zone)}
     elapsed = whole_div(seconds_between("shift_start_utc", "now_utc"), MINUTE)
-    return (
-        clock_readings.dropna()
-        .distinct()
-        .join(zones, "plant_id")
-        .withColumn("as_of", wall_clock("now_utc", zone))
-        .withColumns(shifts.shift_holding("as_of"))
-        .withColumns(ends)
-        .withColumn("elapsed_minutes", elapsed)
-    )
+    return running.withColumns(ends).withColumn("elapsed_minutes", elapsed)
 
 
-def shift_progress(tables: PlantTables, clocks: DataFrame) -> DataFrame:
+def shift_progress(
+    tables: PlantTables, clocks: DataFrame, calendar: ShiftCalendar | None = None
+) -> DataFrame:
     """For each of :func:`plant_clocks` and each line of the plant, the shift's finished hours.
 
     An open run earns all of an hour that is over, whenever after its end one asks. So the finished
     hours are the same under every plant's own "now", and are worked out once for all of them.
+    The ``calendar`` must be the one that the clocks were read with.
     """
     clocks = work_table(clocks, "plant-clocks")
     lines = tables.plant_lines.select("plant_id", "line")
-    days = [row.shift_date for row in clocks.select("shift_date").distinct().collect()]
+    days = clocks.select(F.explode(F.array("shift_date", F.to_date("as_of")))).distinct().collect()
     asked = for_lines(tables, lines.join(clocks, "plant_id", "left_semi"))
-    cells = report_cells(asked.narrowed(*Selection.covering_days(days)), as_of=datetime.max)
+    asked = asked.narrowed(*Selection.covering_days(day for (day,) in days))
+    if calendar is None:
+        key, cells = SHIFT_KEY, report_cells(asked, as_of=datetime.max)
+    else:
+        key, cells = LINE_SHIFT, calendar_cells(asked, calendar, as_of=datetime.max)
 
     is_over = F.col("hour_end") <= F.col("as_of")
     columns = ["plant_id", "line", *clocks.drop("plant_id").columns]
     return (
         block_join(lines, clocks, ["plant_id"], _LINES_PER_BLOCK)
-        .join(cells.select(*SHIFT_KEY, "hour_end", *_PROGRESS), SHIFT_KEY, "left")
+        .join(cells.select(*key, "hour_end", *_PROGRESS), key, "left")
         .groupBy(*columns)
         .agg(
             F.count_if(is_over).alias("hours"),

@@ -198,6 +198,14 @@ def shift_progress_by_zone(spark: SparkSession, source: Source) -> DataFrame:
     return zones.shift_progress(tables, clocks)
 
 
+def plant_calendar_progress(spark: SparkSession, source: Source) -> DataFrame:
+    """Each line's progress at a UTC instant in the running shift of its plant's own calendar."""
+    tables = open_tables(spark, source)
+    calendar = calendars.ShiftCalendar.of(tables)
+    clocks = zones.plant_clocks(tables.clock_readings, tables.plant_zones, calendar)
+    return zones.shift_progress(tables, clocks, calendar)
+
+
 def shift_handover_runs(
     spark: SparkSession,
     source: Source,

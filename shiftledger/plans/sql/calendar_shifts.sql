@@ -16,6 +16,7 @@ WITH listed AS (
         SELECT t_stamp::DATE AS day FROM line_hours
         UNION SELECT report_from FROM plant_lines
         UNION SELECT transdate FROM time_log
+        UNION SELECT now_utc::DATE + unnest([-1, 1]) FROM clock_readings
         UNION SELECT DATE '2024-01-31'
     )
 ), daily AS (

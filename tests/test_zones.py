@@ -6,6 +6,7 @@ import pytest
 
 from shiftledger.plans import reports
 from tests.compare import records
+from tests.plant_settings import pattern
 from tests.tables import MONDAY, at, hourly_snapshots, listed, plan, run
 
 
@@ -69,6 +70,25 @@ def test_each_plant_is_reported_as_of_its_own_now(spark, make_tables):
             assert row[name] == sum(cell[name] for cell in cells)
 
 
+def test_a_plants_own_night_shift_across_both_clock_changes(spark, make_tables):
+    spring, autumn = datetime(2024, 3, 30, 18), datetime(2024, 10, 26, 18)
+    folder = make_tables(
+        **zoned(["Europe/Athens"], "2024-03-31 00:30", "2024-10-27 00:30", "2024-10-27 01:30"),
+        shift_calendar=pattern(0, None, "6", "18"),
+        job_plan=[plan(1)],
+        job_runs=[run(1, spring, None, "0")],
+        line_hours=hourly_snapshots(spring, 13, "0"),
+    )
+    progress = reports.plant_calendar_progress(spark, folder).orderBy("now_utc").collect()
+    assert [(row.shift_start, row.elapsed_minutes, row.scheduled_bottles) for row in progress] == [
+        (spring, 510, 8 * 6000),
+        (autumn, 570, 0),
+        (autumn, 630, 0),
+    ]
+    lengths = [row.shift_end_utc - row.shift_start_utc for row in progress]
+    assert [length.total_seconds() / 3600 for length in lengths] == [11, 13, 13]
+
+
 def test_a_plant_needs_exactly_one_zone(spark, make_tables):
     rows = {"plant_lines": listed("8"), "clock_readings": [{"plant_id": 1, "now_utc": at("09:00")}]}
     assert records(reports.shift_progress_by_zone(spark, make_tables(**rows))) == []
