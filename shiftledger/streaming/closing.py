@@ -3,43 +3,27 @@
 A shift is final once it has all its hours, or once the clock is more than a timeout past its end.
 The clock is the latest stamp from any line, so a silent line's shifts close too.
 
-Each listed line has an event-time timer in Spark's state store, set for its oldest shift that has
-not timed out. That state is three numbers per line. Snapshots drive its watermark but do not pass
-through it, so none is dropped for being late, and a line that sends a third of them never meets in
-one task. The sink folds both snapshots and timeouts into the stored shifts, and logs the notices
-that follow.
+Timeouts come from a timer per line, see ``timers``. The sink folds both snapshots and timeouts into
+the stored shifts, and logs the notices that follow.
 """
 
-from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from shiftledger.functions.clock import (
-    HOUR,
-    clock_seconds,
-    from_clock_seconds,
-    midnight,
-    moment,
-    snapshot_hour_number,
-)
+
+from shiftledger.functions.clock import HOUR, moment, snapshot_hour_number
 from shiftledger.functions.numeric import or_zero, whole_div
 from shiftledger.functions.shifts import SHIFT_HOURS, SHIFT_SECONDS, numbered_shift, shift_end
-from shiftledger.operators.intervals import explode_range
 from shiftledger.operators.scope import due_shifts
 from shiftledger.sources.schemas import SHIFT_KEY
 from shiftledger.sources.workspace import cut_lineage
-from shiftledger.streaming.live_table import LiveTable, event_time
+from shiftledger.streaming.live_table import LiveTable
+from shiftledger.streaming.timers import LineTimers
 
 CLOSING_TIMEOUT = 2 * HOUR
 
-_SHIFT_RANGE = "line string, first_shift long, last_shift long"
-_MILLISECONDS = 1000
-
 
 class ShiftClosing(LiveTable):
     """The ``shifts`` as they stand, and a log of ``notices`` that only grows."""
@@ -57,48 +41,20 @@ class ShiftClosing(LiveTable):
         That horizon keeps a stamp with a mistyped year from timing out the future. A later run can
         move it on and list more lines.
         """
-        if timeout < 0:
-            raise ValueError("a shift cannot time out before it is over")
         super().__init__(spark, folder)
         self.notices = self._table("notices", shift_date=F.col("shift_date"))
         self.shifts = self._table("shifts", shift_date=F.col("shift_date"))
         self._plant_lines = plant_lines
         self._until = until
-        self._timeout = timeout
-        self._watch_folder = f"{folder}/watch"
+        self._timers = LineTimers(spark, f"{folder}/watch", SHIFT_SECONDS, timeout)
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Each start tells the timers, through a feed of their own, which shifts to watch."""
-        first, after = (
-            whole_div(clock_seconds(edge), SHIFT_SECONDS)
-            for edge in (midnight("report_from"), moment(self._until))
-        )
-        watched = self._plant_lines.select(
-            "line", first.alias("first_shift"), (after - 1).alias("last_shift")
-        )
-        watched.write.parquet(self._watch_folder, mode="append")
+        """Each start tells the timers which shifts to watch."""
+        self._timers.watch(self._plant_lines, self._until)
         return super().start(feed, interval)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        # Rounded up, a stamp is past a whole second exactly if it was before.
-        seconds = clock_seconds("t_stamp")
-        rounded_up = seconds + (F.col("t_stamp") > from_clock_seconds(seconds)).cast("int")
-        clock = feed.select(event_time(rounded_up).alias("now")).withWatermark("now", "0 seconds")
-        watched = self._spark.readStream.schema(_SHIFT_RANGE).parquet(self._watch_folder)
-        timeouts = (
-            clock.where(F.isnull("now"))
-            .unionByName(watched, allowMissingColumns=True)
-            .groupBy("line")
-            .applyInPandasWithState(
-                _line_timer(self._timeout),
-                f"{_SHIFT_RANGE}, timed_out boolean",
-                "first_shift long, next_shift long, last_shift long",
-                "append",
-                GroupStateTimeout.EventTimeTimeout,
-            )
-            .withColumn("shift_no", explode_range(F.col("first_shift"), F.col("last_shift")))
-            .select("line", "shift_no", "timed_out")
-        )
+        timeouts = self._timers.ticks(feed).withColumnRenamed("period_no", "shift_no")
         hour = snapshot_hour_number("t_stamp")
         snapshots = feed.select(
             "line",
@@ -139,35 +95,6 @@ class ShiftClosing(LiveTable):
         )
 
 
-def _line_timer(timeout: int) -> Callable[..., Iterator[pd.DataFrame]]:
-    """The state function. It is a closure, so that executors need not have this package."""
-
-    def on_line(
-        key: tuple[str], watches: Iterable[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        first, waiting, last = state.getOption or (None, None, -1)
-        for watch in () if state.hasTimedOut else watches:
-            earliest = int(watch["first_shift"].min())
-            if first is None or earliest < first:
-                first = waiting = earliest
-            last = max(last, int(watch["last_shift"].max()))
-
-        now = state.getCurrentWatermarkMs() // _MILLISECONDS
-        overdue = min(last, (now - timeout - 1) // SHIFT_SECONDS - 1)
-        ranges = [(*key, waiting, overdue, True)]
-        waiting = max(waiting, overdue + 1)
-        if not state.hasTimedOut:
-            # Shifts that are only now being watched may be complete already.
-            ranges.append((*key, waiting, min(last, now // SHIFT_SECONDS), False))
-
-        state.update((first, waiting, last))
-        if waiting <= last:
-            state.setTimeoutTimestamp(((waiting + 1) * SHIFT_SECONDS + timeout) * _MILLISECONDS)
-        yield pd.DataFrame(ranges, columns=["line", "first_shift", "last_shift", "timed_out"])
-
-    return on_line
-
-
 def _by_shift(batch: DataFrame) -> DataFrame:
     """Per line and shift: a bit for each hour ``present``, their least ``counts``, any timeout."""
     slot = F.col("slot")
