@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shiftledger.functions.clock import HOUR, MINUTE, starting_hour, week_start
 from shiftledger.functions.numeric import at_least_zero, ratio_if_positive, total
 from shiftledger.functions.shifts import Break, break_allowance, shift_of_hour
+from shiftledger.operators.calendars import WINDOW_COLUMNS, ShiftCalendar
 from shiftledger.operators.ordered import so_far, with_streaks
 from shiftledger.operators.snapshots import hourly_counters, snapshot_hours
 from shiftledger.sources.schemas import SHIFT_KEY, STOP_CAUSES
@@ -15,6 +16,11 @@ from shiftledger.sources.schemas import SHIFT_KEY, STOP_CAUSES
 # A quantile sketch of this accuracy is off by at most one rank in as many values.
 QUANTILE_ACCURACY = 1000
 
+# A calendar is judged at an hour of the day only if that hour was worked so many times.
+AUDIT_HOURS = 5
+
+_OEE_COUNTERS = ["time_ava", "time_run", "sch_rate", "cnt", "cnt_rej"]
+
 
 def _shift_hours(line_hours: DataFrame, *columns: str) -> DataFrame:
     return snapshot_hours(line_hours, *columns).withColumns(shift_of_hour("hour_end"))
@@ -22,12 +28,20 @@ def _shift_hours(line_hours: DataFrame, *columns: str) -> DataFrame:
 
 def shift_oee(line_hours: DataFrame) -> DataFrame:
     """Overall equipment effectiveness per line and shift: availability, performance and quality."""
-    counters = ["time_ava", "time_run", "sch_rate", "cnt", "cnt_rej"]
+    return _effectiveness(_shift_hours(line_hours, *_OEE_COUNTERS), SHIFT_KEY)
+
+
+def calendar_oee(line_hours: DataFrame, calendar: ShiftCalendar) -> DataFrame:
+    """:func:`shift_oee` of the listed lines, in the shifts of their own plants."""
+    hours = calendar.place_hours(snapshot_hours(line_hours, *_OEE_COUNTERS))
+    return _effectiveness(hours, WINDOW_COLUMNS)
+
+
+def _effectiveness(hours: DataFrame, key: Sequence[str]) -> DataFrame:
     filled, at_set_rate = F.sum("cnt"), F.sum(F.col("sch_rate") * F.col("time_run")) / MINUTE
     return (
-        _shift_hours(line_hours, *counters)
-        .dropna(subset=counters)
-        .groupBy(*SHIFT_KEY)
+        hours.dropna(subset=_OEE_COUNTERS)
+        .groupBy(*key)
         .agg(
             F.count("*").alias("hours"),
             ratio_if_positive(F.sum("time_run"), F.sum("time_ava")).alias("availability"),
@@ -91,13 +105,22 @@ def line_reliability(line_hours: DataFrame) -> DataFrame:
 
 def break_compliance(line_hours: DataFrame, breaks: Sequence[Break]) -> DataFrame:
     """Recorded break time against the break calendar, per line and shift."""
+    hours = _shift_hours(line_hours, "time_break", "is_24_7")
+    allowed = break_allowance(starting_hour("hour_end"), breaks)
+    return _compliance(hours.withColumn("allowed", allowed), SHIFT_KEY)
+
+
+def calendar_break_compliance(line_hours: DataFrame, calendar: ShiftCalendar) -> DataFrame:
+    """:func:`break_compliance` of the listed lines, by their own plants' shifts and breaks."""
+    hours = calendar.break_hours(snapshot_hours(line_hours, "time_break", "is_24_7"))
+    return _compliance(hours, WINDOW_COLUMNS)
+
+
+def _compliance(hours: DataFrame, key: Sequence[str]) -> DataFrame:
     allowed, recorded = F.col("allowed"), F.col("time_break")
     return (
-        _shift_hours(line_hours, "time_break", "is_24_7")
-        .where(recorded.isNotNull())
-        .withColumn("hour", starting_hour("hour_end"))
-        .withColumn("allowed", break_allowance(F.col("hour"), breaks))
-        .groupBy(*SHIFT_KEY)
+        hours.where(recorded.isNotNull())
+        .groupBy(*key)
         .agg(
             F.sum(allowed).alias("allowed_seconds"),
             F.sum(recorded).alias("recorded_seconds"),
@@ -108,6 +131,41 @@ def break_compliance(line_hours: DataFrame, breaks: Sequence[Break]) -> DataFram
     )
 
 
+def calendar_audit(
+    line_hours: DataFrame, calendar: ShiftCalendar, min_hours: int = AUDIT_HOURS
+) -> DataFrame:
+    """Per plant, pattern and hour of the day, whether the machines bear the calendar's breaks out.
+
+    A calendar is typed by hand, and a wrong break shifts every setup and target that it meets. The
+    ``finding`` is ``unlisted_break`` where most hours record a break that the pattern lacks, and
+    ``unused_break`` where most lack one that it has. Only hours in which bottles were filled count,
+    and not those worked round the clock, whose crews are relieved without stopping the line.
+    """
+    hours = calendar.break_hours(snapshot_hours(line_hours, "time_break", "cnt", "is_24_7"))
+    taken = F.when(F.col("time_break") > 0, F.col("time_break"))
+    finding = (
+        F.when(F.col("hours") < min_hours, "too_few_hours")
+        .when(F.expr("allowed_seconds = 0 AND 2 * hours_with_break > hours"), "unlisted_break")
+        .when(F.expr("allowed_seconds > 0 AND 2 * hours_with_break < hours"), "unused_break")
+        .otherwise("agrees")
+    )
+    return (
+        hours.where("time_break IS NOT NULL AND cnt > 0 AND is_24_7 IS NOT TRUE")
+        .groupBy(
+            "plant_id",
+            "valid_from",
+            starting_hour("hour_end").alias("hour"),
+            F.col("allowed").alias("allowed_seconds"),
+        )
+        .agg(
+            F.count("*").alias("hours"),
+            F.count(taken).alias("hours_with_break"),
+            F.avg(taken).alias("usual_seconds"),
+        )
+        .withColumn("finding", finding)
+    )
+
+
 def rate_quantiles(line_hours: DataFrame, plant_lines: DataFrame) -> DataFrame:
     """Slow, typical and fast filler rates per plant and shift number, from mergeable sketches."""
     quantiles = F.percentile_approx("actual_rate", [0.1, 0.5, 0.9], QUANTILE_ACCURACY)

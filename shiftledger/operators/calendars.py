@@ -32,11 +32,13 @@ from shiftledger.functions.clock import (
     HOUR,
     MINUTE,
     add_seconds,
+    date_of_day,
     from_clock_seconds,
     hour_number,
     midnight,
     minutes_crossed,
     moment,
+    starting_hour,
 )
 from shiftledger.functions.numeric import total, whole_div
 from shiftledger.functions.shifts import SHIFT_HOURS, SHIFTS, Break, listed_break_delay
@@ -119,9 +121,32 @@ class ShiftCalendar:
 
     def place_hours(self, hours: DataFrame) -> DataFrame:
         """The ``hours`` of listed lines, each with the plant and the shift that holds its start."""
-        periods = hours.drop(*PLANT_SHIFT).join(self._periods, "line")
-        others = [name for name in hours.columns if name not in WINDOW_COLUMNS]
-        return _in_shift(periods, hour_number("hour_end") - 1).select(*WINDOW_COLUMNS, *others)
+        return _placed(hours, self._periods)
+
+    def break_hours(self, hours: DataFrame) -> DataFrame:
+        """Like :meth:`place_hours`, with the seconds of break that each hour is ``allowed``.
+
+        Those are the seconds that any break of the pattern in force covers at that time of day,
+        whichever shift lists it. The pattern is named by its ``valid_from``.
+        """
+        since = F.when(F.col("_from_hour") >= 0, from_clock_seconds(F.col("_from_hour") * HOUR))
+        allowed = F.get("_allowed", starting_hour("hour_end"))
+        periods = self._periods.withColumn("_allowed", _allowance_by_hour())
+        return _placed(hours, periods, since.alias("valid_from"), allowed.alias("allowed"))
+
+    def line_patterns(self) -> DataFrame:
+        """A row per line and pattern, by which two versions of a calendar can be compared.
+
+        ``edition`` is a hash of all that decides the line's shifts and their windows, breaks aside.
+        No shift before ``first_date`` depends on the row.
+        """
+        starts = "_shifts.start_hour", "_shifts.shift"
+        day_before = date_of_day(whole_div("_from_hour", _DAY_HOURS) - 1)
+        return self._periods.select(
+            "line",
+            F.greatest("report_from", day_before).alias("first_date"),
+            F.xxhash64("plant_id", "report_from", "_from_hour", *starts).alias("edition"),
+        )
 
     def running_shifts(self, rows: DataFrame, at: str) -> DataFrame:
         """The rows of plants with listed lines, each with the shift that is running ``at`` then."""
@@ -243,6 +268,28 @@ def _periods(patterns: DataFrame, plant_lines: DataFrame, breaks: Sequence[Break
     )
 
 
+def _allowance_by_hour() -> Column:
+    """For each hour of the day, the seconds that lie in at least one break of a row's pattern."""
+    pauses = F.flatten("_shifts.breaks")
+
+    def is_break(second: Column) -> Column:
+        return F.exists(pauses, lambda pause: F.pmod(second - pause.offset, DAY) < pause.seconds)
+
+    def allowed(start: Column) -> Column:
+        minutes = F.sequence(start, start + HOUR - MINUTE, F.lit(MINUTE))
+        return F.size(F.filter(minutes, is_break)).cast("long") * MINUTE
+
+    return F.transform(F.sequence(F.lit(0), F.lit(DAY - HOUR), F.lit(HOUR)), allowed)
+
+
+def _placed(hours: DataFrame, periods: DataFrame, *added: Column) -> DataFrame:
+    """Hours with the windows of their shifts, and columns ``added`` from the period in force."""
+    with_periods = hours.drop(*PLANT_SHIFT).join(periods, "line")
+    in_force = _in_shift(with_periods, hour_number("hour_end") - 1)
+    others = [name for name in hours.columns if name not in WINDOW_COLUMNS]
+    return in_force.select(*WINDOW_COLUMNS, *others, *added)
+
+
 def _shift_number(hour: Column) -> Column:
     """The running number, under a row's pattern, of the shift that holds a numbered hour.
 

@@ -14,6 +14,7 @@ from shiftledger.functions.shifts import BREAKS, Break
 from shiftledger.plans.defaults import AS_OF
 from shiftledger.sources.plant_tables import PlantTables
 from shiftledger.sources.workspace import new_folder
+from shiftledger.streaming.calendar_closing import CalendarClosing
 from shiftledger.streaming.closing import CLOSING_TIMEOUT, ShiftClosing
 from shiftledger.streaming.feeds import table_feed
 from shiftledger.streaming.labels import PrintSessions, WarehouseHours
@@ -168,3 +169,19 @@ def stream_shift_closing(
     live = ShiftClosing(spark, folder, plant_lines, as_of, timeout)
     feed = table_feed(spark, data_dir, "line_hours", live.folder, files_per_batch, max_file_days)
     return live.catch_up(feed)
+
+
+def plant_calendar_closing(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    timeout_minutes: int = CLOSING_TIMEOUT // MINUTE,
+    as_of: datetime = AS_OF,
+    files_per_batch: int | None = None,
+    max_file_days: int | None = None,
+) -> DataFrame:
+    """Declare the shifts of each plant's own calendar final, and follow corrections of it."""
+    folder, timeout = output or new_folder(spark, "calendar-closing"), timeout_minutes * MINUTE
+    live = CalendarClosing(spark, folder, PlantTables.from_parquet(spark, data_dir), as_of, timeout)
+    feed = table_feed(spark, data_dir, "line_hours", live.folder, files_per_batch, max_file_days)
+    return live.catch_up(feed)

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.analytics import attainment, machines, output
+from shiftledger.operators.calendars import ShiftCalendar
 from shiftledger.plans.defaults import AS_OF
 from shiftledger.plans.reports import shift_report_cells, shift_totals
 from shiftledger.sources.plant_tables import Source, open_tables
@@ -74,6 +75,26 @@ def break_compliance(spark: SparkSession, source: Source) -> DataFrame:
     return machines.break_compliance(tables.line_hours, tables.breaks)
 
 
+def plant_calendar_oee(spark: SparkSession, source: Source) -> DataFrame:
+    """Overall equipment effectiveness of each line in the shifts of its plant's own calendar."""
+    tables = open_tables(spark, source)
+    return machines.calendar_oee(tables.line_hours, ShiftCalendar.of(tables))
+
+
+def plant_calendar_breaks(spark: SparkSession, source: Source) -> DataFrame:
+    """Recorded break time against the breaks of each plant's own calendar, per line and shift."""
+    tables = open_tables(spark, source)
+    return machines.calendar_break_compliance(tables.line_hours, ShiftCalendar.of(tables))
+
+
+def plant_calendar_audit(
+    spark: SparkSession, source: Source, min_hours: int = machines.AUDIT_HOURS
+) -> DataFrame:
+    """Where a plant's calendar lists breaks that its machines do not record, or lacks some."""
+    tables = open_tables(spark, source)
+    return machines.calendar_audit(tables.line_hours, ShiftCalendar.of(tables), min_hours)
+
+
 def fault_drift_alarms(spark: SparkSession, source: Source) -> DataFrame:
     """Alarms for lines whose fault time stays above its allowance until it adds up to an hour."""
     return machines.fault_drift_alarms(open_tables(spark, source).line_hours)
