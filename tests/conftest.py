@@ -12,6 +12,11 @@ from tests.plant_settings import settings_rows
 from tests.site import Site
 from tests.tables import read_rows, write_tables
 
+# On a local disk, Spark's default writer of stream checkpoints starts processes for every file.
+CHECKPOINT_WRITER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,6 +27,7 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.streaming.checkpointFileManagerClass": CHECKPOINT_WRITER,
             "spark.ui.showConsoleProgress": "false",
         },
     )
