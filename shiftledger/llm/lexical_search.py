@@ -7,8 +7,12 @@ Documents never move. Queries travel to them in blocks of bounded size, and for
 
 1. One pass reduces every text to its length and its counts of the block's terms.
 2. Sums over those vectors give the corpus's size and each term's document frequency.
-3. Each task searches its own vectors, see ``norm_buckets``, and yields its best few per query.
-4. Those short lists are merged in two steps.
+3. A sample of the vectors is searched first. A query's k-th best score there is its *floor*: the
+   k-th best of all vectors cannot be lower.
+4. Each task searches its own vectors from those floors up, see ``norm_buckets``. So it prunes from
+   its first bucket on, and all tasks together yield a small multiple of k per query, however many
+   they are.
+5. Those short lists are merged in two steps.
 """
 
 from collections.abc import Iterable, Iterator
@@ -39,6 +43,9 @@ _TERM_BYTES = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)
 # A task orders about this many counts at a time.
 _SHARD_COUNTS = 2_000_000
 
+# Floors come from one vector in this many, if that leaves so many vectors for each hit asked for.
+_THINNING, _SAMPLED_PER_HIT = 16, 20
+
 _MERGERS_PER_QUERY = 64
 _NO_ID = np.iinfo(np.int64).max
 
@@ -103,11 +110,16 @@ def search(
         _search_block(texts, items.where(block == number), top, scoring)
         for (number,) in items.select(block).distinct().collect() or [(0,)]
     ]
-    merger = F.pmod(F.xxhash64("doc_id"), F.lit(_MERGERS_PER_QUERY))
-    best = _ranked(_ranked(reduce(DataFrame.union, hits), top, merger), top)
+    best = _merged(reduce(DataFrame.union, hits), top)
     return best.join(items, "query").select("item_id", "rank", "doc_id", "score")
 
 
+def _merged(hits: DataFrame, top: int) -> DataFrame:
+    """The best of all tasks' hits. Copies can tie in every task, so no query has one merger."""
+    merger = F.pmod(F.xxhash64("doc_id"), F.lit(_MERGERS_PER_QUERY))
+    return _ranked(_ranked(hits, top, merger), top)
+
+
 def _ranked(hits: DataFrame, top: int, *within: Column) -> DataFrame:
     best_first = F.desc("score"), F.asc_nulls_last("doc_id")
     order = Window.partitionBy("query", *within).orderBy(*best_first)
@@ -135,10 +147,20 @@ def _search_block(texts: DataFrame, block: DataFrame, top: int, scoring: Bm25) -
     terms = encoded.indices.to_numpy()
     weights = np.where(holders > 0, scoring.weights(holders, corpus[0]), 0)[terms]
     queries = Vectors(asked["query"].to_numpy(), term_lists.offsets.to_numpy(), terms, weights)
-    return vectors.where(F.size("terms") > 0).mapInArrow(
-        partial(_best_of_task, shared(queries), top, scoring, tuple(corpus)),
-        "query long, doc_id long, score long",
-    )
+    best_of_task = partial(_best_of_task, shared(queries), top, scoring, tuple(corpus))
+
+    def hits_among(rows: DataFrame, count: float) -> DataFrame:
+        reached = {}
+        if count / _THINNING >= top * _SAMPLED_PER_HIT:
+            sample = work_table(rows.sample(1 / _THINNING, seed=int(count)), "sampled-counts")
+            best = _merged(hits_among(sample, count / _THINNING), top)
+            reached = dict(best.where(F.col("rank") == top).select("query", "score").collect())
+        floors = np.array([reached.get(query, 1) for query in queries.ids.tolist()], np.int64)
+        return rows.mapInArrow(
+            partial(best_of_task, shared(floors)), "query long, doc_id long, score long"
+        )
+
+    return hits_among(vectors.where(F.size("terms") > 0), corpus[0])
 
 
 def _count_terms(
@@ -168,10 +190,11 @@ def _best_of_task(
     top: int,
     scoring: Bm25,
     corpus: tuple[int, int],
+    floors: Broadcast,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Documents without an id have lists of their own, since no number can stand in for null."""
-    searches = {has_id: TopK(queries.value, top) for has_id in (True, False)}
+    searches = {has_id: TopK(queries.value, top, floors.value) for has_id in (True, False)}
     for shard in _shards(batches):
         for has_id, best in searches.items():
             if len(rows := shard.filter(pc.equal(shard["doc_id"].is_valid(), has_id))):

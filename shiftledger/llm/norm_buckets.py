@@ -60,13 +60,13 @@ class TopK:
     """Each query's ``top`` vectors among all that were offered, by score and then by least id.
 
     ``searched`` counts the pairs of query and vector whose bucket was opened, and ``rescored``
-    those that survived.
+    those that survived. Scores below a query's entry in ``floors``, by default 1, are not listed.
     """
 
-    def __init__(self, queries: Vectors, top: int):
+    def __init__(self, queries: Vectors, top: int, floors: np.ndarray | int = 1):
         self._queries, self._top = queries, top
         self._lengths = queries.lengths()
-        self._thresholds = np.ones(len(queries.ids), np.int64)
+        self._thresholds = np.full(len(queries.ids), floors, np.int64)
         self._best = [np.zeros((2, 0), np.int64)] * len(queries.ids)
         self.searched = self.rescored = 0
 

@@ -30,6 +30,17 @@ def test_hits_equal_all_documents_scored(spark, top, scoring, block_terms):
     assert bag(found) == Counter(best_documents(rows, items, top, *scoring))
 
 
+def test_floors_from_two_levels_of_samples_lose_no_hit_and_no_tie(spark):
+    rng = random.Random(2)
+    texts = [prose(rng, rng.choice([2, 6, 20])) for _ in range(8000)] + ["often copied"] * 4000
+    rng.shuffle(texts)
+    rows = [*enumerate(texts), (None, "often copied"), (None, "unique"), (5, None)]
+    items = [(f"q{n}", prose(rng, rng.randint(1, 12))) for n in range(10)]
+    items += [("tied", "copied"), ("rare", "unique")]
+    found = search(documents(spark, rows), items_of(spark, items), 2, Bm25(20, 50))
+    assert bag(found) == Counter(best_documents(rows, items, 2, 20, 50))
+
+
 @pytest.mark.parametrize(
     "rows, items", [([], [("q", "a")]), ([(1, "a")], []), ([(1, "?")], [("q", "a")])]
 )
@@ -59,3 +70,23 @@ def test_both_bounds_prune_and_neither_loses_a_hit_or_a_tie():
     assert found.tolist() == np.take_along_axis(scores, expected, 1).ravel().tolist()
     assert best.searched < scores.size * 0.6
     assert best.rescored < best.searched * 0.3
+
+
+def test_tasks_that_start_from_floors_yield_little_and_rescore_less():
+    rng = np.random.default_rng(2)
+    vectors = (rng.random((20_000, 60)) < 0.2) * rng.integers(1, 1000, (20_000, 60))
+    queries = (rng.random((10, 60)) < 0.3) * np.arange(1, 61)
+    scores = queries @ vectors.T
+    floors = np.sort(scores[:, ::16])[:, -10]
+
+    def tasks(floors):
+        for first in range(0, len(vectors), 200):
+            best = TopK(sparse(queries), 10, floors)
+            best.offer(sparse(vectors[first : first + 200], first))
+            yield best
+
+    plain, floored = list(tasks(1)), list(tasks(floors))
+    found = {hit for best in floored for hit in zip(*best.results()[:2])}
+    assert found == set(zip(*np.nonzero(scores >= floors[:, None])))
+    assert len(found) < sum(len(best.results()[0]) for best in plain) / 4
+    assert sum(best.rescored for best in floored) < sum(best.rescored for best in plain) / 4
