@@ -139,7 +139,7 @@ def _decoded(vocabulary: ChatVocabulary, batch: pa.RecordBatch) -> Iterator[tupl
     names_role, follows_name = (reserved[control] for control in template.other[:2])
 
     ids = batch["input_ids"].flatten().to_numpy()
-    is_reserved = ids >= vocabulary.first_reserved
+    is_reserved = vocabulary.is_reserved[ids]
     carries_loss = batch["loss_mask"].flatten().to_numpy(zero_copy_only=False) & ~is_reserved
     data, at = joined_bytes(vocabulary.spellings.take(ids))
     spelled, trained = data.tobytes(), data[np.repeat(carries_loss, np.diff(at))].tobytes()

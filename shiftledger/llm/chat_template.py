@@ -1,19 +1,16 @@
 """Chat templates, and the vocabulary that spells their control strings with reserved ids."""
 
-import base64
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import pairwise
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 
-# How the byte-level vocabularies of the GPT-2 family split a text before merging.
-BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from shiftledger.llm.lossless_encoders import BYTE_BPE_PATTERN, open_encoder
 
 # The control strings that open and close the turns of the usual roles.
 ROLE_MARKERS = {
@@ -24,7 +21,7 @@ ROLE_MARKERS = {
 
 _ESCAPE = "\\"
 
-# The pattern above would exhaust its stack on a far longer run of blanks, or of anything else.
+# A split pattern would exhaust its stack on a far longer run of blanks, or of anything else.
 _LONGEST_RUN = 10_000
 
 
@@ -74,27 +71,37 @@ class ChatTemplate:
 
 
 class ChatVocabulary:
-    """A byte-level vocabulary, followed by one reserved id for each control string of a template.
+    """A tokenizer's ordinary ids, and one ``reserved`` id for each control string of a template.
 
     Encoding a text gives ordinary ids only, so no content can ever pass for a control string.
     """
 
     def __init__(
-        self, ranks_file: str | Path, template: ChatTemplate, pattern: str = BYTE_BPE_PATTERN
+        self,
+        tokenizer_file: str | Path,
+        template: ChatTemplate,
+        pattern: str = BYTE_BPE_PATTERN,
+        control_ids: Mapping[str, int] | None = None,
     ):
-        """``ranks_file`` lists tokens and their ids in the format of ``tiktoken``."""
-        lines = map(bytes.split, Path(ranks_file).read_bytes().splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.template = template
-        self.first_reserved = max(ranks.values()) + 1
-        self.reserved = {text: n for n, text in enumerate(template.controls, self.first_reserved)}
-        self._encoding = tiktoken.Encoding(
-            "chat", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
-        )
+        """``tokenizer_file`` is a SentencePiece ``.model``, or ``tiktoken`` ranks for ``pattern``.
 
-        by_id = {rank: token for token, rank in ranks.items()}
-        ordinary = (by_id.get(rank, b"") for rank in range(self.first_reserved))
-        self.spellings = pa.array([*ordinary, *map(str.encode, self.reserved)], pa.large_binary())
+        A control string takes its id from ``control_ids``, or else from the tokenizer. Those that
+        neither knows get new ids after all others.
+        """
+        self.template = template
+        self._encoder = encoder = open_encoder(tokenizer_file, pattern)
+        known = {**encoder.controls, **(control_ids or {})}
+        unused = count(max([encoder.size - 1, *known.values()]) + 1)
+        self.reserved = {
+            text: known[text] if text in known else next(unused) for text in template.controls
+        }
+        controls = {number: text.encode() for text, number in self.reserved.items()}
+        if len(set(controls) - set(encoder.spellings)) < len(self.reserved) or min(controls) < 0:
+            raise ValueError("each control string needs an id of its own, which no text can give")
+
+        spellings, ids = encoder.spellings | controls, range(next(unused))
+        self.spellings = pa.array([spellings.get(number, b"") for number in ids], pa.large_binary())
+        self.is_reserved = np.isin(ids, list(controls))
 
     def encode(self, text: str) -> Iterator[np.ndarray]:
         """The ids of a text, escaped, in one or more stretches."""
@@ -103,4 +110,4 @@ class ChatVocabulary:
             runs = re.finditer(rf"\s{{1,{_LONGEST_RUN}}}|\S{{1,{_LONGEST_RUN}}}", text)
             cuts = [run.end() for run in runs if run.end() - run.start() == _LONGEST_RUN]
         for start, end in pairwise([0, *cuts, len(text)]):
-            yield np.array(self._encoding.encode_ordinary(text[start:end]), np.int32)
+            yield np.array(self._encoder.encode(text[start:end]), np.int32)

@@ -156,13 +156,13 @@ def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     return search(read_documents(spark, folder), items, top=50, scoring=scoring)
 
 
-def chat_round_trip(turns: DataFrame, ranks_file: str | None = None) -> DataFrame:
+def chat_round_trip(turns: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Format conversations, and give counts and digests of what is read back from ids and mask.
 
     They can be held against the source, to show that nothing was lost, added or wrongly masked.
     """
     template = ChatTemplate(learn_to_stop=False)
-    vocabulary = ChatVocabulary(ranks_file or _tokenizer(CHAT_TOKENIZER), template)
+    vocabulary = ChatVocabulary(tokenizer_file or _tokenizer(CHAT_TOKENIZER), template)
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     rows = read_chats(format_chats(turns, vocabulary), vocabulary).withColumns(
         {

@@ -1,11 +1,13 @@
 """All chat turns here, the hostile ones included, are made up for the tests."""
 
+import pickle
 import random
 from collections import Counter
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from shiftledger.llm import queries
@@ -17,7 +19,7 @@ from tests.llm.dialogue import chat_digests, conversations, in_order, odd_turns
 
 TEMPLATE = ChatTemplate()
 FRAGMENTS = [
-    *TEMPLATE.controls, "\\", "<", "[", "s>", "/", "INST]", "\n", " ", "é", "<|endoftext|>"
+    *TEMPLATE.controls, "\\", "<", "[", "s>", "/", "INST]", "\n", " ", "é", "▁", "<|endoftext|>"
 ]
 
 
@@ -26,6 +28,13 @@ def vocabulary():
     return ChatVocabulary(tokenizer_file("byte_bpe_50k.tiktoken"), TEMPLATE)
 
 
+@pytest.fixture(scope="module")
+def pieces():
+    """A SentencePiece vocabulary as an executor receives it."""
+    made = ChatVocabulary(tokenizer_file("piece_bpe_32k.model"), TEMPLATE)
+    return pickle.loads(pickle.dumps(made))
+
+
 def hostile_rows(rng):
     def text():
         return "".join(rng.choices([*FRAGMENTS, prose(rng, 5)], k=rng.randrange(8)))
@@ -83,13 +92,38 @@ def test_a_forged_marker_stays_text(spark, vocabulary):
     assert row.loss_text == "no</s>"
 
 
-def test_everything_is_read_back_also_from_a_conversation_of_many_rows(spark):
+@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join))
+def test_sentence_pieces_spell_any_text_with_ordinary_ids(pieces, text):
+    (ids,) = pieces.encode(text)
+    assert not pieces.is_reserved[ids].any()
+    assert b"".join(pieces.spellings[n].as_py() for n in ids).decode() == TEMPLATE.escape(text)
+
+
+def test_a_models_own_pieces_and_control_ids_are_used(pieces):
+    model = SentencePieceProcessor(model_file=str(tokenizer_file("piece_bpe_32k.model")))
+    text = prose(random.Random(3), 200)
+    assert next(pieces.encode(f" {text}")).tolist() == model.encode(text)
+    assert (pieces.reserved["<s>"], pieces.reserved["</s>"]) == (model.bos_id(), model.eos_id())
+    assert sorted(pieces.reserved.values())[2:] == list(range(len(model), len(model) + 8))
+
+
+def test_control_ids_can_be_given_unless_they_are_taken():
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    reserved = ChatVocabulary(ranks, TEMPLATE, control_ids={"</s>": 50_300}).reserved
+    assert (reserved["</s>"], reserved["<s>"]) == (50_300, 50_301)
+    for taken in ({"</s>": 7}, {"</s>": -1}, {"<s>": 50_256, "</s>": 50_256}):
+        with pytest.raises(ValueError, match="id of its own"):
+            ChatVocabulary(ranks, TEMPLATE, control_ids=taken)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "piece_bpe_32k.model"])
+def test_everything_is_read_back_also_from_a_conversation_of_many_rows(spark, name):
     rng = random.Random(2)
     long_texts = [" " * 1_200_000, "x" * 300_000, prose(rng, 200_000), "", "the end"]
     rows = hostile_rows(rng) + odd_turns(rng)
     rows += [(77, n, "assistant", text) for n, text in enumerate(long_texts)]
-    found = queries.chat_round_trip(conversations(spark, rows)).drop("formatted_chars")
-    assert bag(found) == Counter(chat_digests(in_order(rows)))
+    found = queries.chat_round_trip(conversations(spark, rows), str(tokenizer_file(name)))
+    assert bag(found.drop("formatted_chars")) == Counter(chat_digests(in_order(rows)))
 
 
 def test_an_empty_table(spark):
