@@ -13,13 +13,18 @@ from shiftledger.sources.stored_table import StoredTable
 
 
 def handover_runs(runs: StoredTable, shifts: DataFrame, plant_lines: DataFrame) -> DataFrame:
-    """For some plants' shifts, each run that had begun before the shift's end and went on after it.
+    """The runs that were going on at the ends of some plants' standard shifts."""
+    ends = shifts.select(*MESSAGE_KEY).distinct()
+    ends = ends.withColumn("handed_over_at", shift_end("shift_date", "shift"))
+    return runs_going_on(runs, ends, plant_lines).drop("handed_over_at")
+
+
+def runs_going_on(runs: StoredTable, ends: DataFrame, plant_lines: DataFrame) -> DataFrame:
+    """Each row of ``ends`` with its plant's runs that began before ``handed_over_at`` and went on.
 
     ``runs`` is filed by start day and length class, and only the partitions that can reach those
     ends are opened. Exact repeats count once, and an open run for as long as open runs may last.
     """
-    ends = shifts.select(*MESSAGE_KEY).distinct()
-    ends = ends.withColumn("handed_over_at", shift_end("shift_date", "shift"))
     spans = (
         live_runs(runs_reaching(runs, ends.select(F.to_date("handed_over_at").alias("day"))))
         .select(*RUN_KEY, "finish_time", match_until().alias("until"))
@@ -30,5 +35,5 @@ def handover_runs(runs: StoredTable, shifts: DataFrame, plant_lines: DataFrame)
     return (
         points_in_spans(spans, ends, ["plant_id"], "start_time", "until", "handed_over_at")
         .where("start_time < handed_over_at")
-        .select(*MESSAGE_KEY, *RUN_KEY, "finish_time", so_far.alias("minutes_so_far"))
+        .select(*ends.columns, *RUN_KEY, "finish_time", so_far.alias("minutes_so_far"))
     )

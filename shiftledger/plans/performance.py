@@ -4,8 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftledger.analytics import attainment, machines, output
-from shiftledger.operators.calendars import ShiftCalendar
+from shiftledger.analytics import attainment, crews, machines, output
+from shiftledger.operators.calendars import ShiftCalendar, calendar_cells, calendar_totals
+from shiftledger.operators.rotas import CrewRota
 from shiftledger.plans.defaults import AS_OF
 from shiftledger.plans.reports import shift_report_cells, shift_totals
 from shiftledger.sources.plant_tables import Source, open_tables
@@ -95,6 +96,14 @@ def plant_calendar_audit(
     return machines.calendar_audit(tables.line_hours, ShiftCalendar.of(tables), min_hours)
 
 
+def crew_performance(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+    """Each crew's output against target, and against other crews on the same lines and shifts."""
+    tables = open_tables(spark, source)
+    rota = CrewRota.of(tables)
+    totals = calendar_totals(calendar_cells(tables, rota.calendar, as_of))
+    return crews.crew_performance(totals, rota.due_shifts(as_of))
+
+
 def fault_drift_alarms(spark: SparkSession, source: Source) -> DataFrame:
     """Alarms for lines whose fault time stays above its allowance until it adds up to an hour."""
     return machines.fault_drift_alarms(open_tables(spark, source).line_hours)

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftledger.functions.allocation import RULES
 from shiftledger.functions.text import EVENT_URL
 from shiftledger.jobs.calendar_outbox import CalendarOutbox
-from shiftledger.jobs.handover import handover_runs
+from shiftledger.jobs.handover import handover_runs, runs_going_on
 from shiftledger.jobs.publish import Outbox, PartedOutbox
 from shiftledger.jobs.report_history import LINE_GROUPS, ReportHistory
-from shiftledger.operators import calendars, messages, report, scope, timelog, zones
+from shiftledger.operators import calendars, messages, report, rotas, scope, timelog, zones
 from shiftledger.plans.defaults import AS_OF, PART_BYTES
 from shiftledger.sources.plant_store import PlantStore
 from shiftledger.sources.plant_tables import Source, open_tables
 from shiftledger.sources.selection import Selection
-from shiftledger.sources.workspace import new_folder
+from shiftledger.sources.workspace import new_folder, work_table
 
 
 def scheduled_shift_reports(
@@ -219,6 +219,25 @@ def shift_handover_runs(
     return handover_runs(runs, asked, tables.plant_lines)
 
 
+def crew_shifts(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+    """Who worked each plant's shifts, after how much rest and with how many hours in the week."""
+    return rotas.with_workload(rotas.CrewRota.of(open_tables(spark, source)).due_shifts(as_of))
+
+
+def crew_handover_runs(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    first_date: date | None = None,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """The runs that passed from one crew to another, or to none, from the stored runs."""
+    tables = open_tables(spark, source)
+    changes = work_table(rotas.CrewRota.of(tables).handovers(as_of, first_date), "handovers")
+    runs = PlantStore(spark, output or new_folder(spark, "store")).working_copy("job_runs", tables)
+    return runs_going_on(runs, changes, tables.plant_lines)
+
+
 def shift_time_log(
     spark: SparkSession,
     source: Source,

@@ -49,6 +49,7 @@ class PlantTables:
     plants = _table_property("plants")
     plant_lines = _table_property("plant_lines")
     shift_calendar = _table_property("shift_calendar")
+    crew_rota = _table_property("crew_rota")
     report_requests = _table_property("report_requests")
     plant_zones = _table_property("plant_zones")
     clock_readings = _table_property("clock_readings")

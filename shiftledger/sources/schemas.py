@@ -111,6 +111,14 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "break_start_minute": "int",
         "break_minutes": "int",
     },
+    "crew_rota": {
+        "plant_id": "bigint",
+        "valid_from": "date",
+        "cycle_days": "int",
+        "cycle_day": "int",
+        "shift": "int",
+        "crew": "string",
+    },
     "report_requests": {
         "line": "string",
         "range_start": "timestamp_ntz",

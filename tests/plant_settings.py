@@ -1,6 +1,6 @@
-"""Calendars, requests, zones and clock readings, all made up for tests to suit other tables."""
+"""Calendars, rotas, requests, zones and clock readings, made up for tests to suit other tables."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 ZONES = ["America/New_York", "Asia/Kathmandu", "Australia/Lord_Howe", "America/Santiago"]
 
@@ -21,12 +21,22 @@ def pattern(plant_id: int, valid_from: datetime | None, *shifts: str) -> list[di
     return rows
 
 
+def rota(plant_id: int, valid_from: date, *days: str) -> list[dict]:
+    """Rota rows from the days of a cycle, such as ``"AB-"``: each shift's crew, or a dash."""
+    cycle = dict(plant_id=plant_id, valid_from=valid_from, cycle_days=len(days))
+    return [
+        dict(cycle, cycle_day=number, shift=shift, crew=None if crew == "-" else crew)
+        for number, crews in enumerate(days, 1)
+        for shift, crew in enumerate(crews, 1)
+    ]
+
+
 def request(line: str | None, start: datetime | None, end: datetime | None) -> dict:
     return {"line": line, "range_start": start, "range_end": end}
 
 
 def settings_rows(rows: dict[str, list[dict]]) -> dict[str, list[dict]]:
-    """The four tables for a set of ``plant_lines``, ``repair_requests`` and ``report_runs``."""
+    """The five tables for a set of ``plant_lines``, ``repair_requests`` and ``report_runs``."""
     first, *others = plants = sorted({row["plant_id"] for row in rows["plant_lines"]})
     nights = "6 9:00+15 12:00+30 12:20+20", "18 23:45+30 29:50+20 24:00+0"
     calendar = [
@@ -42,6 +52,12 @@ def settings_rows(rows: dict[str, list[dict]]) -> dict[str, list[dict]]:
     ever = datetime.min, datetime.max
     return {
         "shift_calendar": calendar,
+        "crew_rota": [
+            *rota(first, date(2024, 1, 3), "ABC", "ABC", "CAB", "BBA", "-A-"),
+            *rota(first, date(2024, 1, 26), "-"),
+            *rota(first, date(2024, 1, 27), "ABC", "BA"),
+            *(row for plant in others[:2] for row in 2 * rota(plant, date(2023, 1, 1), "AB", "BA")),
+        ],
         "report_requests": [
             *requests, request("8", *ever), request(None, *ever), request("8", None, None)
         ],
