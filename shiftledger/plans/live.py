@@ -16,7 +16,7 @@ from shiftledger.sources.plant_tables import PlantTables
 from shiftledger.sources.workspace import new_folder
 from shiftledger.streaming.calendar_closing import CalendarClosing
 from shiftledger.streaming.closing import CLOSING_TIMEOUT, ShiftClosing
-from shiftledger.streaming.feeds import table_feed
+from shiftledger.streaming.feeds import mark_future_stamps, table_feed
 from shiftledger.streaming.labels import PrintSessions, WarehouseHours
 from shiftledger.streaming.line_status import LineStatus
 from shiftledger.streaming.postings import POSTING_DELAY, WarehouseLedger
@@ -147,11 +147,12 @@ def stream_warehouse_postings(
     delay_minutes: int = POSTING_DELAY // MINUTE,
     files_per_batch: int | None = None,
     max_file_days: int | None = None,
+    max_lead_hours: int | None = None,
 ) -> DataFrame:
     """Each hour's warehouse total, posted once as it closes; later labels are corrections."""
     live = WarehouseLedger(spark, output or new_folder(spark, "ledger"), delay_minutes * MINUTE)
     feed = table_feed(spark, data_dir, "print_log", live.folder, files_per_batch, max_file_days)
-    return live.catch_up(feed)
+    return live.catch_up(mark_future_stamps(feed, "man_t_stamp", max_lead_hours))
 
 
 def stream_shift_closing(
@@ -162,13 +163,14 @@ def stream_shift_closing(
     as_of: datetime = AS_OF,
     files_per_batch: int | None = None,
     max_file_days: int | None = None,
+    max_lead_hours: int | None = None,
 ) -> DataFrame:
     """Declare each shift final once it is complete or has timed out, and log every revision."""
     folder, timeout = output or new_folder(spark, "shift-closing"), timeout_minutes * MINUTE
     plant_lines = PlantTables.from_parquet(spark, data_dir).plant_lines
     live = ShiftClosing(spark, folder, plant_lines, as_of, timeout)
     feed = table_feed(spark, data_dir, "line_hours", live.folder, files_per_batch, max_file_days)
-    return live.catch_up(feed)
+    return live.catch_up(mark_future_stamps(feed, "t_stamp", max_lead_hours))
 
 
 def plant_calendar_closing(
@@ -179,9 +181,10 @@ def plant_calendar_closing(
     as_of: datetime = AS_OF,
     files_per_batch: int | None = None,
     max_file_days: int | None = None,
+    max_lead_hours: int | None = None,
 ) -> DataFrame:
     """Declare the shifts of each plant's own calendar final, and follow corrections of it."""
     folder, timeout = output or new_folder(spark, "calendar-closing"), timeout_minutes * MINUTE
     live = CalendarClosing(spark, folder, PlantTables.from_parquet(spark, data_dir), as_of, timeout)
     feed = table_feed(spark, data_dir, "line_hours", live.folder, files_per_batch, max_file_days)
-    return live.catch_up(feed)
+    return live.catch_up(mark_future_stamps(feed, "t_stamp", max_lead_hours))

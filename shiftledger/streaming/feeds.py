@@ -2,9 +2,12 @@
 
 import math
 import uuid
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shiftledger.functions.clock import HOUR, add_seconds, moment
 from shiftledger.sources.files import Folder
 from shiftledger.sources.plant_tables import PlantTables, parquet_path
 from shiftledger.sources.schemas import ddl
@@ -16,6 +19,8 @@ _LEAST_PIECE_ROWS = 50_000
 
 _ANY_AGE_DAYS = 36_500
 
+FROM_FUTURE = "from_future"
+
 
 def file_feed(
     spark: SparkSession,
@@ -67,6 +72,25 @@ def table_feed(
     return file_feed(spark, folder, table, files_per_batch, max_file_days)
 
 
+def mark_future_stamps(feed: DataFrame, stamp: str, max_lead_hours: int | None) -> DataFrame:
+    """Mark the rows whose ``stamp`` is more than some hours ahead of their file's time, in UTC.
+
+    A watermark never goes back, so one mistyped year would close all that is yet to come. No row
+    can be younger than its file, though, and a file's time is the same when a batch is replayed.
+    Allow for zones east of UTC; 24 hours suit every plant. Without a limit, nothing is marked.
+    """
+    if max_lead_hours is None:
+        return feed
+    written = F.unix_seconds("_metadata.file_modification_time")
+    latest = add_seconds(moment(datetime(1970, 1, 1)), written + max_lead_hours * HOUR)
+    return feed.withColumn(FROM_FUTURE, (F.col(stamp) > latest).eqNullSafe(True))
+
+
+def is_from_future(rows: DataFrame) -> Column:
+    """Whether :func:`mark_future_stamps` has marked a row. Such a row must not move a clock."""
+    return F.col(FROM_FUTURE) if FROM_FUTURE in rows.columns else F.lit(False)
+
+
 def _cut_into_pieces(rows: DataFrame, version: str, folder: Folder) -> str:
     """Write the rows not cut before as files enough for several batches that each use all cores.
 

@@ -7,9 +7,12 @@ arrive for it afterwards are kept as corrections.
 Open hours are a windowed aggregate under a watermark, so the state store holds one row for each
 line and open hour, however long the stream runs. Spark drops late rows from such an aggregate
 without a trace. The labels therefore also pass it by, and the late ones are picked out at the sink.
+
+A label that the feed marks as stamped in the future moves no clock and takes no state. It is held
+in a table of its own, and counts as a correction if its hour ever closes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import (
@@ -24,6 +27,7 @@ from shiftledger.operators.intervals import explode_range
 from shiftledger.operators.warehouse import placed_prints, warehouse_hourly
 from shiftledger.sources.schemas import HOUR_KEY
 from shiftledger.sources.workspace import cut_lineage
+from shiftledger.streaming.feeds import FROM_FUTURE, is_from_future
 from shiftledger.streaming.live_table import LiveTable, event_time
 
 POSTING_DELAY = 2 * HOUR
@@ -33,7 +37,7 @@ _CHAINED_STATE = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 class WarehouseLedger(LiveTable):
-    """Two tables that only grow, ``postings`` and ``corrections``; rows name their batch."""
+    """Tables that only grow, ``postings``, ``corrections`` and ``held``; rows name their batch."""
 
     def __init__(self, spark: SparkSession, folder: str, delay: int = POSTING_DELAY):
         """``delay`` is in seconds. It may change between runs, but no hour is opened again."""
@@ -44,13 +48,15 @@ class WarehouseLedger(LiveTable):
         super().__init__(spark, folder)
         self.postings = self._table("postings", day=F.to_date("hour_end"))
         self.corrections = self._table("corrections", day=F.to_date("hour_end"))
+        self.held = self._table("held", day=F.to_date("man_t_stamp"))
         self._clock = self._table("clock")
         self._delay = delay
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         prints = placed_prints(feed)
         closing = (
-            prints.withColumn("moment", event_time(clock_seconds("man_t_stamp")))
+            prints.where(~is_from_future(prints))
+            .withColumn("moment", event_time(clock_seconds("man_t_stamp")))
             .withWatermark("moment", f"{self._delay} seconds")
             .groupBy("line", F.window("moment", "1 hour"))
             .agg(F.count("*").alias("prints"), total("erp_quantity").alias("warehouse"))
@@ -61,27 +67,34 @@ class WarehouseLedger(LiveTable):
         return closing.unionByName(arriving, allowMissingColumns=True)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        closed_until = F.lit(self._clock.read().first()[0] if self._clock.exists() else None)
-        is_posting, row = F.isnull("man_t_stamp"), F.col("row")
-        is_kept = is_posting | (clock_seconds("hour_end") <= closed_until)
+        closed_until = self._closed_until()
+        is_posting, is_held, row = F.isnull("man_t_stamp"), is_from_future(batch), F.col("row")
+        is_kept = is_posting | is_held | (clock_seconds("hour_end") <= closed_until)
 
         # The batch is run exactly once, even if it is a replay, since that is what commits its
         # state. All labels that are on time fold into one row, which only tells their latest stamp.
         reduced = cut_lineage(
             batch.groupBy(F.when(is_kept, F.struct(*batch.columns)).alias("row")).agg(
-                F.count("*").alias("copies"), F.max("man_t_stamp").alias("latest")
+                F.count("*").alias("copies"),
+                F.max(F.when(~is_held, F.col("man_t_stamp"))).alias("latest"),
             )
         )
-        late = (
+        late, held = (
             reduced.where(row["man_t_stamp"].isNotNull())
             .select("row.*", explode_range(F.lit(1), F.col("copies")))
+            .where(chosen)
             .select(*HOUR_KEY, "man_t_stamp", "erp_quantity")
+            for chosen in (~is_held, is_held)
         )
         released = reduced.where(row["prints"].isNotNull()).select("row.*")
         advanced = F.greatest(closed_until, clock_seconds(F.max("latest")) - self._delay)
 
+        writes = [(self.corrections, late), (self.postings, _less(released, late))]
+        if FROM_FUTURE in batch.columns:
+            writes.append((self.held, held))
+
         # The clock goes last, so a replay judges lateness as the first attempt did.
-        for table, rows in ((self.corrections, late), (self.postings, _less(released, late))):
+        for table, rows in writes:
             if not table.has_batch(batch_id):
                 table.replace((), rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
         if not self._clock.has_batch(batch_id):
@@ -92,9 +105,11 @@ class WarehouseLedger(LiveTable):
         posted = self.postings.read().selectExpr(
             *HOUR_KEY, "prints AS posted_prints", "warehouse AS posted_bottles"
         )
-        late = self.corrections.read().selectExpr(
-            *HOUR_KEY, "1L AS late_prints", "erp_quantity AS late_bottles"
-        )
+        labels = self.corrections.read()
+        if self.held.exists():
+            is_closed = clock_seconds("hour_end") <= self._closed_until()
+            labels = labels.union(self.held.read().where(is_closed))
+        late = labels.selectExpr(*HOUR_KEY, "1L AS late_prints", "erp_quantity AS late_bottles")
         figures = [*posted.columns[2:], *late.columns[2:]]
         return (
             posted.unionByName(late, allowMissingColumns=True)
@@ -108,6 +123,10 @@ class WarehouseLedger(LiveTable):
             )
         )
 
+    def _closed_until(self) -> Column:
+        """The clock second up to which hours are closed; null before the first label."""
+        return F.lit(self._clock.read().first()[0] if self._clock.exists() else None)
+
 
 def _less(released: DataFrame, late: DataFrame) -> DataFrame:
     """Hourly totals as they stood when they closed.

@@ -17,6 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from shiftledger.functions.clock import clock_seconds, from_clock_seconds, midnight, moment
 from shiftledger.functions.numeric import whole_div
 from shiftledger.operators.intervals import explode_range
+from shiftledger.streaming.feeds import is_from_future
 from shiftledger.streaming.live_table import event_time
 
 _PERIOD_RANGE = "line string, first_period long, last_period long"
@@ -59,7 +60,8 @@ class LineTimers:
         # Rounded up, a stamp is past a whole second exactly if it was before.
         seconds = clock_seconds("t_stamp")
         rounded_up = seconds + (F.col("t_stamp") > from_clock_seconds(seconds)).cast("int")
-        clock = snapshots.select(event_time(rounded_up).alias("now"))
+        credible = snapshots.where(~is_from_future(snapshots))
+        clock = credible.select(event_time(rounded_up).alias("now"))
         watched = self._spark.readStream.schema(_PERIOD_RANGE).parquet(self._folder)
         return (
             clock.withWatermark("now", "0 seconds")

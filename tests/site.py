@@ -1,6 +1,8 @@
 """A place where input arrives while a stream follows it."""
 
+import os
 import uuid
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,11 +19,14 @@ class Site:
         self.input, self.output = str(folder / "input"), str(folder / "output")
         self.deliver(**dict.fromkeys(SCHEMAS, []))
 
-    def deliver(self, **rows: list[dict]) -> None:
+    def deliver(self, written_utc: datetime | None = None, **rows: list[dict]) -> None:
         for table, new_rows in rows.items():
             folder = Path(self.input, f"{table}.parquet")
             folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(table, new_rows), folder / f"{uuid.uuid4().hex}.parquet")
+            file = folder / f"{uuid.uuid4().hex}.parquet"
+            pq.write_table(arrow_table(table, new_rows), file)
+            if written_utc:
+                os.utime(file, (written_utc.replace(tzinfo=timezone.utc).timestamp(),) * 2)
 
     def catch_up(self, query, **rows: list[dict]):
         self.deliver(**rows)
