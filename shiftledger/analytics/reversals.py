@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shiftledger.functions.numeric import total
 from shiftledger.functions.shifts import shift_holding
 from shiftledger.operators.ordered import running_sums, with_hour_blocks, with_previous
-from shiftledger.operators.skew import crowded_keys, lookup_table
+from shiftledger.operators.skew import BROADCAST_ROWS, key_load, lookup_table, tasks_for
 from shiftledger.operators.warehouse import placed_prints
 from shiftledger.sources.schemas import SHIFT_KEY
 
@@ -24,16 +24,31 @@ def _signed_prints(print_log: DataFrame) -> DataFrame:
     return placed_prints(print_log).where(F.col("erp_quantity") != 0)
 
 
+def _without_idle_piles(prints: DataFrame, reversals: DataFrame) -> DataFrame:
+    """Drop the quantities that a line has never reversed, if that can be done while reading.
+
+    They match nothing either way, and a shuffle by pile would bring a crowded line to one task.
+    """
+    piles = lookup_table(reversals, _PILE)
+    if piles.count() > BROADCAST_ROWS:
+        return prints
+    return prints.join(F.broadcast(piles), _PILE, "left_semi")
+
+
 def match_reversals(print_log: DataFrame) -> DataFrame:
     """Each distinct reversal with the stamp and shift of its label, which are null if it has none.
 
-    Only quantities that a line has ever reversed are sorted, and crowded lines in blocks of an
-    hour.
+    Crowded lines are cut into blocks of an hour before they are first shuffled, and the number of
+    tasks follows the number of prints.
     """
     prints = _signed_prints(print_log).withColumn("bottles", F.abs("erp_quantity"))
     is_reversal = F.col("erp_quantity") < 0
-    events = prints.join(lookup_table(prints.where(is_reversal), _PILE), _PILE, "left_semi")
-    events = with_hour_blocks(events.distinct(), "man_t_stamp", crowded_keys(prints, "line"))
+    load = key_load(prints, "line")
+    events = _without_idle_piles(prints, prints.where(is_reversal))
+    events = with_hour_blocks(events, "man_t_stamp", load.crowded)
+    # A block that is null throughout becomes a constant, and Spark would then shuffle again.
+    keys = [*_PILE, "block"] if load.crowded_rows else _PILE
+    events = events.repartition(tasks_for(prints.sparkSession, load.rows), *keys).distinct()
 
     # At one stamp, the label comes before its reversal.
     order = ["man_t_stamp", "is_reversal"]

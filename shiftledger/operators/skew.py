@@ -1,6 +1,7 @@
 """Finding keys that hold a large part of all rows, and keeping them out of a single task."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,14 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of tasks that keeps all cores busy and gives none more rows than it should sort.
+
+    Adaptive execution goes by compressed bytes, so it would give one task millions of narrow rows.
+    """
+    return max(rows // task_rows(spark) + 1, spark.sparkContext.defaultParallelism)
+
+
 def largest_groups(
     rows: DataFrame, key: Column | str, count: int, more_than: int = 0
 ) -> tuple[int, list[tuple]]:
@@ -46,8 +55,16 @@ def largest_groups(
     return found[0].rows if found else 0, [(row.key, row.rows) for row in found[1:]]
 
 
-def crowded_keys(rows: DataFrame, key: Column | str) -> Column:
-    """Count rows per key, and return a condition that holds for the keys that need splitting.
+class KeyLoad(NamedTuple):
+    """Which keys of a table are ``crowded``, how many ``rows`` it has, and how many are theirs."""
+
+    crowded: Column
+    rows: int
+    crowded_rows: int
+
+
+def key_load(rows: DataFrame, key: Column | str) -> KeyLoad:
+    """Count rows per key, and find a condition that holds for the keys that need splitting.
 
     Those are the keys with more rows than a task should sort, or than one core's share of the
     table. If there are too many to list, the condition holds for every key. If there are none it is
@@ -60,8 +77,14 @@ def crowded_keys(rows: DataFrame, key: Column | str) -> Column:
 
     crowded = [value for value, count in largest if count > limit]
     if not crowded or len(crowded) > _LISTED_KEYS:
-        return F.lit(bool(crowded))
-    return key.isNotNull() & key.isin(crowded)
+        return KeyLoad(F.lit(bool(crowded)), total, total if crowded else 0)
+    crowded_rows = sum(count for _, count in largest if count > limit)
+    return KeyLoad(key.isNotNull() & key.isin(crowded), total, crowded_rows)
+
+
+def crowded_keys(rows: DataFrame, key: Column | str) -> Column:
+    """The condition of :func:`key_load` alone."""
+    return key_load(rows, key).crowded
 
 
 def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:

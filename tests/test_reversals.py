@@ -1,13 +1,14 @@
 """Reversals cancel the labels that a stack per line and quantity would give them."""
 
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from shiftledger.operators.skew import TASK_ROWS_SETTING
 from shiftledger.plans import quality
 from tests.compare import records
+from tests.shuffles import shuffled_rows
 from tests.tables import MONDAY, at, label, read_rows
 
 
@@ -53,3 +54,17 @@ def test_nested_reversals_move_bottles_between_shifts(ask):
         ("8", MONDAY, 1, 0, 900, -900),
         ("8", date(2024, 1, 9), 1, 900, 0, 900),
     ]
+
+
+@pytest.fixture
+def one_pile(make_tables, settings) -> str:
+    """40,000 equal labels of one line, far more than a task may sort, and a late reversal."""
+    settings({TASK_ROWS_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    labels = [label(at("07:00") - timedelta(minutes=nth), 12) for nth in range(40_000)]
+    return make_tables(print_log=[*labels, label(at("09:00"), -12)])
+
+
+def test_no_task_gets_all_labels_of_a_crowded_line(spark, one_pile):
+    matches = quality.label_reversal_matching(spark, one_pile)
+    assert max(map(max, shuffled_rows(matches))) < 10_000
+    assert records(matches, "label_at", "crosses_shift") == [(at("07:00"), True)]
