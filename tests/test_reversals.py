@@ -68,3 +68,9 @@ def test_no_task_gets_all_labels_of_a_crowded_line(spark, one_pile):
     matches = quality.label_reversal_matching(spark, one_pile)
     assert max(map(max, shuffled_rows(matches))) < 10_000
     assert records(matches, "label_at", "crosses_shift") == [(at("07:00"), True)]
+
+
+def test_transfers_of_a_crowded_line_are_found_by_many_tasks(spark, one_pile):
+    transfers = quality.reversal_shift_transfers(spark, one_pile)
+    assert max(map(max, shuffled_rows(transfers))) < 10_000
+    assert records(transfers) == [("8", MONDAY, 1, 0, 12, -12), ("8", MONDAY, 2, 12, 0, 12)]
