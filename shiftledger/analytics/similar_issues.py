@@ -10,6 +10,8 @@ never paired with each other, because crews write the same few things over and o
 * With its words sorted from rare to common, a profile can reach the threshold only with those that
   share one of its first few. Only these are posted, and a pair is taken up once, under its rarest
   common word (prefix and positional filtering; Xiao and others, 2008).
+* A plant's rarer words lie on *shelves*, more of them the larger it is. A profile travels once to
+  each shelf that it needs, and is posted there. Only common words are shuffled posting by posting.
 * A wording or profile keeps, for each shift, its latest few entries so far. Only those of the best
   partners are looked up.
 """
@@ -33,6 +35,9 @@ _ENTRY = [*SHIFT_KEY, "row_no"]
 # A task holds about this many of the profiles that are posted under one word.
 _POSTINGS_PER_BLOCK = 256
 
+# A plant gets one shelf of words for this many wordings.
+_WORDINGS_PER_SHELF = 5_000
+
 # Keeps a bound from being missed through the rounding of a product.
 _SLACK = 1e-9
 
@@ -67,15 +72,17 @@ def similar_past_issues(
     leading = work_table(
         _best(entries, ["wording", "shift_no"], ["line", "row_no"], matches)
         .join(profiles.select("wording", "profile"), "wording")
-        .select("wording", "profile", "shift_no", *_ENTRY),
+        .select("wording", "profile", "shift_no", *_ENTRY, "position"),
         "leading-entries",
     )
     candidates = _same_wording(leading, matches).unionByName(
         _by_profile(leading, profiles, matches, min_similarity)
     )
     # An entry of the same wording is also found by its profile, where it seems less alike.
-    distinct = candidates.groupBy("wording", "shift_no", "match").agg(
-        F.max("similarity").alias("similarity")
+    distinct = (
+        candidates.repartition("wording", "shift_no")
+        .groupBy("wording", "shift_no", "match")
+        .agg(F.max("similarity").alias("similarity"))
     )
     found = _best(distinct, ["wording", "shift_no"], _ranking(), matches)
 
@@ -113,15 +120,43 @@ def _best(
 
 
 def _profiles(entries: DataFrame) -> DataFrame:
-    """Each ``wording`` with its ``size``, its ``shared`` words, rarest first, and ``profile``."""
-    uses = entries.select("plant_id", "wording", F.explode("words").alias("word")).distinct()
-    frequencies = lookup_table(uses, ["plant_id", "word"], F.count("*").alias("wordings"))
-    shared = F.collect_list(F.when(F.col("wordings") > 1, F.struct("wordings", "word")))
+    """Each ``wording`` with its ``size``, its ``shared`` words, rarest first, and ``profile``.
+
+    Words are given by number. The first ``rare`` ones have a block of postings at most, and lie on
+    the plant's ``shelves``.
+    """
+    # A number is far shorter than a digest, but is only the same twice once it has been saved.
+    number = F.monotonically_increasing_id()
+    spelled = entries.select("plant_id", F.array_join("words", " ").alias("words")).distinct()
+    wordings = work_table(spelled.withColumn("number", number), "wordings")
+    wordings = wordings.withColumn("words", F.split("words", " "))
+    uses = wordings.select("plant_id", "number", F.explode("words").alias("word"))
+    frequencies = uses.groupBy("plant_id", "word").agg(F.count("*").alias("wordings"))
+    vocabulary = work_table(
+        frequencies.where("wordings > 1").withColumn("word_no", number), "shared-words"
+    )
+    rarest_first = F.sort_array(F.collect_list(F.struct("wordings", "word_no")))
+    shared = (
+        uses.join(vocabulary, ["plant_id", "word"])
+        .repartition("number")
+        .groupBy("number")
+        .agg(
+            rarest_first["word_no"].alias("shared"),
+            F.count_if(F.col("wordings") <= _POSTINGS_PER_BLOCK).cast("int").alias("rare"),
+        )
+    )
+    shelves = F.ceil(F.count("*") / _WORDINGS_PER_SHELF).alias("shelves")
     return (
-        uses.join(frequencies, ["plant_id", "word"])
-        .groupBy("plant_id", "wording")
-        .agg(F.count("*").cast("int").alias("size"), F.sort_array(shared)["word"].alias("shared"))
+        wordings.select(
+            "plant_id",
+            "number",
+            _digest("plant_id", "words").alias("wording"),
+            F.size("words").alias("size"),
+        )
+        .join(lookup_table(wordings, ["plant_id"], shelves), "plant_id")
+        .join(shared, "number", "left")
         .withColumn("profile", _digest("plant_id", "size", "shared"))
+        .drop("number")
     )
 
 
@@ -144,7 +179,7 @@ def _same_wording(leading: DataFrame, matches: int) -> DataFrame:
     """Each wording's own latest entries before each shift in which it is used."""
     earlier = F.lag("latest").over(Window.partitionBy("wording").orderBy("shift_no"))
     return (
-        _latest_so_far(leading, "wording", matches)
+        _latest_so_far(leading.repartition("wording"), "wording", matches)
         .withColumn("latest", earlier)
         .selectExpr("wording", "shift_no", "explode(latest) AS match", "1D AS similarity")
     )
@@ -156,7 +191,8 @@ def _by_profile(
     """Each wording's best entries before each shift in which it is used, going by profiles."""
     history = work_table(_latest_so_far(leading, "profile", matches), "profile-history")
     used_in = history.groupBy("profile").agg(F.collect_list("shift_no").alias("shifts"))
-    searched = profiles.drop("wording").dropDuplicates(["profile"]).join(used_in, "profile")
+    sharing = profiles.where(F.isnotnull("shared")).drop("wording").dropDuplicates(["profile"])
+    searched = work_table(sharing.join(used_in, "profile"), "searched-profiles")
 
     partner_shift = F.array_max(F.filter("partner_shifts", lambda used: used < F.col("shift_no")))
     partners = (
@@ -174,8 +210,8 @@ def _by_profile(
         .select(*asker, "similarity", F.explode("latest").alias("match"))
     )
     return (
-        leading.select("wording", *asker)
-        .distinct()
+        leading.where("position = 1")
+        .select("wording", *asker)
         .join(_best(candidates, asker, _ranking(), matches), asker)
         .select("wording", "shift_no", "match", "similarity")
     )
@@ -183,40 +219,62 @@ def _by_profile(
 
 def _alike_profiles(profiles: DataFrame, min_similarity: float) -> DataFrame:
     """Each profile with every ``partner``, itself included, that is alike and was used earlier."""
-    size, shared = F.col("size"), F.col("shared")
+    size, shared, common = F.col("size"), F.col("shared"), F.col("common")
     least_overlap = F.ceil(size * min_similarity - _SLACK).cast("int")
     prefix = F.slice(shared, 1, F.greatest(F.size(shared) - least_overlap + 1, F.lit(0)))
-    postings = work_table(
-        profiles.select("*", F.posexplode(prefix).alias("place", "word")).select(
-            "plant_id",
-            "word",
-            "profile",
-            "size",
-            "shared",
-            "shifts",
-            (F.size(shared) - F.col("place")).alias("words_left"),
-            F.array_min("shifts").alias("first_shift"),
-            F.array_max("shifts").alias("last_shift"),
-        ),
-        "word-postings",
-    )
-    key = ["plant_id", "word"]
-    theirs = postings.toDF(
-        *(name if name in key else f"partner_{name}" for name in postings.columns)
-    )
 
     def jaccard(overlap: Column) -> Column:
         return overlap / (size + F.col("partner_size") - overlap)
 
-    at_best = jaccard(F.least("words_left", "partner_words_left"))
-    common = F.col("common")
-    return (
-        block_join(theirs, postings, key, _POSTINGS_PER_BLOCK)
-        .where((F.col("partner_first_shift") < F.col("last_shift")) & (at_best >= min_similarity))
-        .withColumn("common", F.explode(F.array(F.array_intersect(shared, "partner_shared"))))
-        .withColumn("similarity", jaccard(F.size(common)))
-        .where((common[0] == F.col("word")) & (F.col("similarity") >= min_similarity))
-        .selectExpr(
-            "profile", "shifts", "similarity", "partner_profile AS partner", "partner_shifts"
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        at_best = jaccard(F.least("words_left", "partner_words_left"))
+        return (
+            pairs.where(F.expr("partner_first_shift < last_shift") & (at_best >= min_similarity))
+            .withColumn("common", F.explode(F.array(F.array_intersect(shared, "partner_shared"))))
+            .withColumn("similarity", jaccard(F.size(common)))
+            .where((common[0] == F.col("word")) & (F.col("similarity") >= min_similarity))
+            .selectExpr(
+                "profile", "shifts", "similarity", "partner_profile AS partner", "partner_shifts"
+            )
         )
+
+    by_rare_words = confirmed(_pairs_on_shelves(profiles, prefix))
+    return by_rare_words.union(confirmed(_pairs_in_blocks(profiles, prefix)))
+
+
+def _posting(side: str = "") -> list[Column]:
+    """What is known of a profile under the word at one ``place``, named for one side of a pair."""
+    values = {name: F.col(name) for name in ("profile", "size", "shared", "shifts")} | {
+        "words_left": F.size("shared") - F.col("place"),
+        "first_shift": F.array_min("shifts"),
+        "last_shift": F.array_max("shifts"),
+    }
+    return [value.alias(side + name) for name, value in values.items()]
+
+
+def _pairs_on_shelves(profiles: DataFrame, prefix: Column) -> DataFrame:
+    """All pairs of postings under each rare ``word``, made within the task that has its shelf."""
+
+    def shelf(word: Column) -> Column:
+        return F.pmod(F.xxhash64(word), "shelves")
+
+    needed = F.array_distinct(F.transform(F.slice(prefix, 1, F.col("rare")), shelf))
+    partitions = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = (
+        profiles.withColumn("shelf", F.explode(needed))
+        .repartition(partitions, "plant_id", "shelf")
+        .select("*", F.posexplode(prefix).alias("place", "word"))
+        .where((F.col("place") < F.col("rare")) & (shelf(F.col("word")) == F.col("shelf")))
+        .groupBy("plant_id", "shelf", "word")
+        .agg(F.collect_list(F.struct(*_posting())).alias("postings"))
     )
+    theirs = [f"partner_{name}" for name in listed.schema["postings"].dataType.elementType.names]
+    return listed.select("*", F.inline("postings")).select("*", F.inline("postings").alias(*theirs))
+
+
+def _pairs_in_blocks(profiles: DataFrame, prefix: Column) -> DataFrame:
+    """All pairs of postings under each common ``word``, which many tasks share."""
+    posted = profiles.select("*", F.posexplode(prefix).alias("place", "word"))
+    posted = posted.where("place >= rare")
+    theirs, ours = (posted.select("word", *_posting(side)) for side in ("partner_", ""))
+    return block_join(theirs, ours, ["word"], _POSTINGS_PER_BLOCK)

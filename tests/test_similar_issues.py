@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftledger import PlantTables
+from shiftledger.analytics import similar_issues
 from shiftledger.plans import logbook, reports
-from tests.compare import records
+from tests.compare import assert_same_rows, records, run_sql
+from tests.shuffles import shuffled_rows
 from tests.tables import MONDAY, entry, listed
 
 
@@ -63,3 +65,21 @@ def test_a_stock_phrase_with_ever_new_serials_is_not_paired_with_itself(spark, m
         F.datediff("shift_date", "match_shift_date"), "match_row_no", "similarity"
     )
     assert records(kinds.count()) == [(1, row_no, 4 / 6, 29_700) for row_no in (1, 2, 3)]
+
+
+def test_a_comment_is_not_shuffled_once_for_each_of_its_rare_words(spark, make_tables):
+    dice = random.Random(0)
+    texts = [
+        " ".join("".join(dice.choices("abcdefgh", k=12)) for _ in range(40)) for _ in range(100)
+    ]
+    rows = [entry(shiftid=f"SHIFT-{n}", problemdetails=text) for text in texts for n in (1, 2)]
+    found = logbook.similar_past_issues(spark, make_tables(time_log=rows, plant_lines=listed("8")))
+    assert max(map(sum, shuffled_rows(found))) < 2 * len(rows)
+    assert records(found, "match_comments", "similarity") == [(text, 1) for text in sorted(texts)]
+
+
+def test_many_shelves_and_common_words_change_nothing(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(similar_issues, "_WORDINGS_PER_SHELF", 100)
+    monkeypatch.setattr(similar_issues, "_POSTINGS_PER_BLOCK", 20)
+    found = logbook.similar_past_issues(spark, sample_dir)
+    assert_same_rows(found, run_sql("similar_past_issues", sample_dir))
