@@ -1,8 +1,9 @@
 """Reporting shifts again after their data was repaired or changed, and showing what moved."""
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.numeric import total
@@ -13,7 +14,7 @@ from shiftledger.operators.hour_assignment import restamped
 from shiftledger.operators.hourly import reported_hours
 from shiftledger.operators.report import hour_cells, report_cells, shift_totals, with_targets
 from shiftledger.operators.runs import clip_runs, run_shifts
-from shiftledger.operators.skew import broadcast_if_small, lookup_table
+from shiftledger.operators.skew import BROADCAST_ROWS, lookup_table
 from shiftledger.operators.snapshots import (
     hourly_counters,
     place_readings,
@@ -26,22 +27,37 @@ from shiftledger.sources.schemas import RUN_KEY, SHIFT_KEY
 from shiftledger.sources.workspace import cut_lineage
 
 
-def needed_for_shifts(tables: PlantTables, shifts: DataFrame) -> PlantTables:
-    """The tables with only the labels of the given lines and shifts, and the runs around them."""
-    count = shifts.count()
+def near_shifts(shifts: DataFrame) -> Callable[[DataFrame, Column, Column], DataFrame]:
+    """A sieve for rows that last from one time to another, which keeps all that ``shifts`` need.
+
+    It drops the rows of other lines, and those outside a line's first to last shift, while they are
+    read. With too many lines for that it keeps all: shuffling raw rows costs more than it saves.
+    """
     windows = lookup_table(
         shifts,
         ["line"],
         F.min(shift_start("shift_date", "shift")).alias("opens"),
         F.max(shift_end("shift_date", "shift")).alias("closes"),
     ).withColumnRenamed("line", "shift_line")
-    touches = F.expr("line = shift_line AND start_time < closes AND reaches >= opens")
-    runs = tables.job_runs.withColumn("reaches", match_until())
-    labels = tables.print_log.withColumns(shift_holding("man_t_stamp"))
-    return tables.replaced(
-        job_runs=runs.join(broadcast_if_small(windows, count), touches, "left_semi"),
-        print_log=labels.join(broadcast_if_small(shifts, count), SHIFT_KEY, "left_semi"),
-    )
+    are_few = windows.count() <= BROADCAST_ROWS
+
+    def sieve(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+        touches = F.expr("line = shift_line") & (first < F.col("closes")) & (last >= F.col("opens"))
+        return rows.join(F.broadcast(windows), touches, "left_semi") if are_few else rows
+
+    return sieve
+
+
+def needed_for_shifts(tables: PlantTables, shifts: DataFrame) -> PlantTables:
+    """Tables that are complete for the given lines and shifts, with few other labels and runs."""
+    near, stamp = near_shifts(shifts), F.col("man_t_stamp")
+    if shifts.count() <= BROADCAST_ROWS:
+        labels = tables.print_log.withColumns(shift_holding("man_t_stamp"))
+        labels = labels.join(F.broadcast(shifts), SHIFT_KEY, "left_semi")
+    else:
+        labels = near(tables.print_log, stamp, stamp)
+    runs = near(tables.job_runs, F.col("start_time"), match_until())
+    return tables.replaced(job_runs=runs, print_log=labels)
 
 
 def cells_of_shifts(

@@ -132,8 +132,7 @@ class StoredTable:
         if self.exists() and set(rows.columns) <= set(self.read(()).columns) and rows.isEmpty():
             return self.read(())
         added = self._read_folders(self._commit(rows, keep=lambda partition: True))
-        folders = Counter(map(_partition_of, self._known.folders))
-        if scattered := {part for part, count in folders.items() if count > _FOLDERS_PER_PARTITION}:
+        if scattered := self._scattered():
             self.replace(scattered, self.read(scattered))
         return added
 
@@ -178,6 +177,19 @@ class StoredTable:
             rows = rows.unionByName(self.read(partitions).select(rows.columns))
         self.replace(partitions, combine(rows), batch_id)
 
+    def accumulate(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
+    ) -> None:
+        """Like :meth:`merge`, for a table whose readers apply ``combine`` themselves.
+
+        Stored rows stay where they are, until their partition has spread over many folders.
+        """
+        if self.has_batch(batch_id):
+            return
+        if scattered := self._scattered():
+            rows = rows.unionByName(combine(self.read(scattered).select(rows.columns)))
+        self.replace(scattered, rows, batch_id)
+
     def exchange(self, old: DataFrame | None, new: DataFrame, batch_id: int | None = None) -> None:
         """Put distinct ``new`` rows in the place of the stored rows ``old``, None at the start.
 
@@ -206,6 +218,10 @@ class StoredTable:
         written = {folder for name in past for folder in self._innermost_folders(name)}
         return [f"{self._folder.path}/{name}" for name in sorted(written - set(latest.folders))]
 
+    def _scattered(self) -> set[Partition]:
+        folders = Counter(map(_partition_of, self._latest().folders))
+        return {partition for partition, count in folders.items() if count > _FOLDERS_PER_PARTITION}
+
     def _innermost_folders(self, name: str) -> list[str]:
         inner = [f"{name}/{child}" for child in self._folder.names(name) if "=" in child]
         return [folder for child in inner for folder in self._innermost_folders(child)] or [name]

@@ -6,15 +6,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftledger.functions.clock import HOUR, add_seconds
 from shiftledger.functions.shifts import shift_of_hour
 from shiftledger.operators.report import shift_grid
-from shiftledger.operators.restatement import cells_of_shifts, needed_for_shifts
+from shiftledger.operators.restatement import cells_of_shifts, near_shifts, needed_for_shifts
 from shiftledger.operators.snapshots import combine_readings, place_readings, snapshot_readings
 from shiftledger.sources.plant_tables import PlantTables
 from shiftledger.sources.schemas import SHIFT_KEY
 from shiftledger.sources.selection import Selection
 from shiftledger.sources.stored_table import days_of
-from shiftledger.sources.workspace import cut_lineage
+from shiftledger.sources.workspace import work_table
 from shiftledger.streaming.live_table import LiveTable
 
 
@@ -45,14 +46,16 @@ class ShiftGrids(LiveTable):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         if self.grids.has_batch(batch_id):
             return
-        batch = cut_lineage(combine_readings(batch))
-        days = self.readings.partitions_of(batch)
-        self.readings.merge(batch, combine_readings, days, batch_id)
+        self.readings.accumulate(batch, combine_readings, batch_id)
 
         touched = batch.withColumns(shift_of_hour("hour_end")).select(*SHIFT_KEY).distinct()
+        touched = work_table(touched, "touched-shifts")
+        days = self.grids.partitions_of(touched)
         tables = self._open_tables().narrowed(*Selection.covering_days(days_of(days)))
         tables = needed_for_shifts(tables, touched)
-        counters = place_readings(self.readings.read(days))
+        hour_start = add_seconds("hour_end", -HOUR)
+        readings = near_shifts(touched)(self.readings.read(days), hour_start, hour_start)
+        counters = place_readings(combine_readings(readings))
         cells = cells_of_shifts(tables, counters, touched, self._plant_time())
         self.grids.upsert(shift_grid(cells), touched, days, batch_id)
 

@@ -107,3 +107,13 @@ def test_many_appends_are_gathered_into_few_folders(table, rows):
         assert records(table.append(rows((2, "n", amount)))) == [(2, "n", amount)]
     assert table.read().count() == 13
     assert len({Path(name).parent for name in table.read({("2",)}).inputFiles()}) == 3
+
+
+def test_accumulated_batches_count_once_and_are_folded_now_and_then(table, rows):
+    def added_up(found):
+        return found.groupBy("part", "key").agg(F.sum("amount").cast("int").alias("amount"))
+
+    for batch_id in sorted(2 * list(range(10))):
+        table.accumulate(rows((1, "a", 1)), added_up, batch_id)
+    assert records(added_up(table.read())) == [(1, "a", 20), (1, "b", 20), (2, "c", 30)]
+    assert len(table.read().inputFiles()) == 3

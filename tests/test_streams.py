@@ -8,7 +8,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from shiftledger import PlantTables
+from shiftledger.operators.restatement import needed_for_shifts
+from shiftledger.operators.skew import BROADCAST_ROWS
 from shiftledger.plans import live
+from shiftledger.sources.stored_table import StoredTable
 from shiftledger.streaming.feeds import file_feed
 from shiftledger.streaming.labels import WarehouseHours
 from tests.compare import assert_same_rows, records, run_sql
@@ -196,3 +200,34 @@ def test_a_month_late_row_rewrites_only_its_own_day(site, name, result_table):
     before = catch_up([at(clock, day) for day in range(30) for clock in clocks], "ab")
     after = catch_up([at("11:00", day=1)], "a")
     assert [folder.split("/")[1] for folder in after - before] == ["day=2024-01-09"]
+
+
+def test_a_late_snapshot_does_not_rewrite_the_readings_of_its_day(spark, site):
+    query = live.stream_refresh_shift_reports
+    site.catch_up(
+        query,
+        job_plan=[plan(1)],
+        job_runs=[run(1, at("08:00"), at("12:00"))],
+        line_hours=[snapshot(at("09:00"), time_stp=600, time_break=60)],
+    )
+    readings = StoredTable(spark, f"{site.output}/readings")
+    files = set(readings.read().inputFiles())
+    grids = site.catch_up(query, line_hours=[snapshot(at("09:01"), time_stp=300, time_break=120)])
+    assert files < set(readings.read().inputFiles())
+    shown = dict(records(grids, "metric", "total"))
+    assert (shown["Stopped Recorded"], shown["Break Recorded"], shown["Total Time"]) == (5, 1, 60)
+
+
+@pytest.mark.parametrize("lines", [1000, BROADCAST_ROWS + 1])
+def test_raw_labels_are_not_shuffled_however_many_shifts_are_touched(
+    spark, make_tables, plan_of, lines
+):
+    shifts = spark.range(BROADCAST_ROWS + 1).selectExpr(
+        f"string(id % {lines}) AS line",
+        f"date_add(DATE '2024-01-08', int(id div {lines})) AS shift_date",
+        "2 AS shift",
+    )
+    tables = PlantTables.from_parquet(spark, make_tables(print_log=[label(at("08:00"), 5)]))
+    labels = needed_for_shifts(tables, shifts).print_log
+    assert "SortMergeJoin" not in plan_of(labels)
+    assert records(labels) == [("8", at("08:00"), 5)]
