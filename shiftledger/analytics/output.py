@@ -24,7 +24,7 @@ from shiftledger.operators.runs import (
     run_hours,
     with_plan,
 )
-from shiftledger.operators.skew import crowded_keys
+from shiftledger.operators.skew import crowded_keys, key_load, tasks_for
 from shiftledger.operators.snapshots import snapshot_hours
 from shiftledger.operators.warehouse import label_stamps, placed_prints, with_warehouse
 from shiftledger.sources.schemas import HOUR_KEY, OFF_JOB
@@ -65,23 +65,27 @@ def job_warehouse_output(
     )
 
     # Crowded lines need further shuffles, which the others are spared by going their own way.
-    crowded = crowded_keys(print_log.select("line").union(job_runs.select("line")), "line")
-    ordinary = _credit_by_line(labels.where(~crowded), starts.where(~crowded))
+    load = key_load(print_log.select("line").union(job_runs.select("line")), "line")
+    crowded, spark = load.crowded, print_log.sparkSession
+    tasks = tasks_for(spark, load.rows - load.crowded_rows)
+    ordinary = _credit_by_line(labels.where(~crowded), starts.where(~crowded), tasks)
     folded = labels.where(crowded).groupBy("line", "at").agg(*_label_totals())
-    return _per_job(ordinary).union(_per_job(_credit_in_blocks(folded, starts.where(crowded))))
+    split = _credit_in_blocks(folded, starts.where(crowded), tasks_for(spark, load.crowded_rows))
+    return _per_job(ordinary).union(_per_job(split))
 
 
 def _label_totals() -> list[Column]:
     return [total(name).alias(name) for name in ("prints", "bottles")]
 
 
-def _credit_by_line(labels: DataFrame, starts: DataFrame) -> DataFrame:
+def _credit_by_line(labels: DataFrame, starts: DataFrame, tasks: int) -> DataFrame:
     """Each label with its job and what that has ``made`` so far, from one shuffle on the line."""
     is_label = F.isnull("value")
     along_line = so_far(Window.partitionBy("line").orderBy("at", is_label))
     made = F.sum("bottles").over(Window.partitionBy("line", "job").orderBy("at"))
     return (
         labels.unionByName(starts.select("line", "at", "value"), allowMissingColumns=True)
+        .repartition(tasks, "line")
         .withColumn("started", F.last("value", ignorenulls=True).over(along_line))
         .where(is_label)
         .select(*labels.columns, "started.*")
@@ -90,9 +94,9 @@ def _credit_by_line(labels: DataFrame, starts: DataFrame) -> DataFrame:
     )
 
 
-def _credit_in_blocks(labels: DataFrame, starts: DataFrame) -> DataFrame:
+def _credit_in_blocks(labels: DataFrame, starts: DataFrame, tasks: int) -> DataFrame:
     credited = (
-        as_of_join(labels, starts, ["line"], crowded=F.lit(True))
+        as_of_join(labels, starts, ["line"], crowded=F.lit(True), tasks=tasks)
         .select(*labels.columns, "block", "value_before.*")
         .fillna({"job": OFF_JOB})
     )

@@ -112,13 +112,18 @@ def with_previous(
 
 
 def as_of_join(
-    events: DataFrame, marks: DataFrame, group: Sequence[str], crowded: Column
+    events: DataFrame,
+    marks: DataFrame,
+    group: Sequence[str],
+    crowded: Column,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Give each event the ``value`` of its group's nearest marks, however far away they are.
 
     Both sides have a timestamp ``at``. Adds ``value_before``, from the latest mark at or before the
     event, ``value_after``, from the earliest one after it, and the hour blocks that were used. A
-    mark's value is never null, and marks of the same moment agree on it.
+    mark's value is never null, and marks of the same moment agree on it. The number of ``tasks``
+    that sort the blocks changes only the plan.
     """
     rows = events.unionByName(marks.select(*group, "at", "value"), allowMissingColumns=True)
     rows = with_hour_blocks(rows, "at", crowded)
@@ -139,6 +144,8 @@ def as_of_join(
         "value_before": F.expr("lag(value) IGNORE NULLS").over(within),
         "value_after": F.expr("lead(value) IGNORE NULLS").over(within),
     }
+    if tasks:
+        rows = rows.repartition(tasks, *keys)
     return (
         rows.withColumns(nearest)
         .where(is_event)

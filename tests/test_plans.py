@@ -1,7 +1,7 @@
 """Properties of the physical plans that decide whether a query holds up on a large cluster."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 from itertools import pairwise
 from unittest.mock import Mock
 
@@ -16,7 +16,8 @@ from shiftledger.plans import hours, performance, production, reports, upkeep
 from shiftledger.plans.catalog import QUERIES
 from shiftledger.sources.plant_store import PlantStore
 from tests.compare import records
-from tests.tables import MONDAY, at, listed, run, snapshot
+from tests.shuffles import shuffled_rows
+from tests.tables import MONDAY, at, label, listed, run, snapshot
 from tests.tables import plan as planned
 
 
@@ -168,3 +169,11 @@ def test_a_block_join_spreads_one_key_over_all_partitions(spark):
     assert records(joined, "key", "a", "b") == records(left.join(right, "key"))
     per_task = joined.groupBy(F.spark_partition_id()).count()
     assert max(records(per_task, "count")) < (290 * 290 / 3,)
+
+
+def test_more_labels_are_credited_by_more_tasks(spark, make_tables, settings):
+    settings({TASK_ROWS_SETTING: "1000"})
+    labels = [label(at("08:00") + timedelta(seconds=n), 1, str(n % 800)) for n in range(40_000)]
+    credited = production.job_warehouse_output(spark, make_tables(print_log=labels))
+    assert max(map(max, shuffled_rows(credited))) < 2000
+    assert records(credited, "job", "bottles") == 800 * [(0, 50)]
