@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.numeric import total
 from shiftledger.functions.shifts import shift_end, shift_holding, shift_start
+from shiftledger.operators import skew
 from shiftledger.operators.changes import RUN_COLUMNS
 from shiftledger.operators.gaps import absent_hours, zero_snapshots
 from shiftledger.operators.hour_assignment import restamped
 from shiftledger.operators.hourly import reported_hours
 from shiftledger.operators.report import hour_cells, report_cells, shift_totals, with_targets
 from shiftledger.operators.runs import clip_runs, run_shifts
-from shiftledger.operators.skew import BROADCAST_ROWS, lookup_table
+from shiftledger.operators.skew import lookup_table
 from shiftledger.operators.snapshots import (
     hourly_counters,
     place_readings,
@@ -39,7 +40,7 @@ def near_shifts(shifts: DataFrame) -> Callable[[DataFrame, Column, Column], Data
         F.min(shift_start("shift_date", "shift")).alias("opens"),
         F.max(shift_end("shift_date", "shift")).alias("closes"),
     ).withColumnRenamed("line", "shift_line")
-    are_few = windows.count() <= BROADCAST_ROWS
+    are_few = windows.count() <= skew.BROADCAST_ROWS
 
     def sieve(rows: DataFrame, first: Column, last: Column) -> DataFrame:
         touches = F.expr("line = shift_line") & (first < F.col("closes")) & (last >= F.col("opens"))
@@ -51,7 +52,7 @@ def near_shifts(shifts: DataFrame) -> Callable[[DataFrame, Column, Column], Data
 def needed_for_shifts(tables: PlantTables, shifts: DataFrame) -> PlantTables:
     """Tables that are complete for the given lines and shifts, with few other labels and runs."""
     near, stamp = near_shifts(shifts), F.col("man_t_stamp")
-    if shifts.count() <= BROADCAST_ROWS:
+    if shifts.count() <= skew.BROADCAST_ROWS:
         labels = tables.print_log.withColumns(shift_holding("man_t_stamp"))
         labels = labels.join(F.broadcast(shifts), SHIFT_KEY, "left_semi")
     else:
