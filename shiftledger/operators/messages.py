@@ -56,15 +56,18 @@ def report_sections(
     A shift without any reported hour keeps its grid, with nothing between labels and totals.
     ``key`` are the columns that name a line and shift in all three tables.
     """
-    return _sections(scope.select(*key), cells, log, key)
+    grids, logs = _sections(scope.select(*key), cells, log, key)
+    rows = grids.select("*", F.posexplode("grid").alias("index", "cells"))
+    return rows.selectExpr(*key, "section_no", "index + 1 AS row_no", "cells").unionByName(logs)
 
 
-def _sections(scope: DataFrame, cells: DataFrame, log: DataFrame, key: Sequence[str]) -> DataFrame:
+def _sections(
+    scope: DataFrame, cells: DataFrame, log: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The whole ``grid`` of each line and shift, and the ``cells`` of each of its log entries."""
     keys = scope.columns
-    grids = (
-        scope.join(shift_columns(cells, key), list(key), "left")
-        .select(*keys, F.posexplode(_grid_rows()).alias("index", "cells"))
-        .selectExpr(*keys, f"{GRID_SECTION} AS section_no", "index + 1 AS row_no", "cells")
+    grids = scope.join(shift_columns(cells, key), list(key), "left").select(
+        *keys, F.lit(GRID_SECTION).alias("section_no"), _grid_rows().alias("grid")
     )
 
     # Spark sizes the scope by the short list of lines it was expanded from, and would broadcast it.
@@ -74,7 +77,7 @@ def _sections(scope: DataFrame, cells: DataFrame, log: DataFrame, key: Sequence[
         "row_no",
         F.array(*map(_as_text, PRINTED_COLUMNS)).alias("cells"),
     )
-    return grids.unionByName(logs)
+    return grids, logs
 
 
 def _text(*parts: Column | str) -> Column:
@@ -180,16 +183,22 @@ def report_rows(
     event_url: str,
     key: Sequence[str] = SHIFT_KEY,
 ) -> DataFrame:
-    """:func:`report_sections` with their plant, each as the ``text`` of a table row.
+    """:func:`report_sections` with their plant, and as ``text`` a list of table rows.
 
-    Every row names its line, so it can be read in whichever part it ends up.
+    A log entry has one. A grid has a fixed number, which stay together from ``row_no`` 1 on. Every
+    table row names its line, so it can be read in whichever part it ends up.
     """
+
+    def table_row(safe: Column) -> Column:
+        return _text("<tr><td>", F.concat_ws("</td><td>", "line_cell", safe), "</td></tr>")
+
+    named = scope.select("plant_id", *key, link_events("line", event_url).alias("line_cell"))
+    grids, logs = _sections(named, cells, log, key)
     # Only what crews have typed needs escaping. The grid holds numbers and fixed labels.
     typed = F.transform("cells", lambda cell: link_events(cell, event_url))
-    safe = F.when(F.col("section_no") == LOG_SECTION, typed).otherwise(F.col("cells"))
-    joined = F.concat_ws("</td><td>", link_events("line", event_url), safe)
-    rows = _sections(scope.select("plant_id", *key), cells, log, key)
-    return rows.withColumn("text", _text("<tr><td>", joined, "</td></tr>")).drop("cells")
+    grids = grids.withColumns({"row_no": F.lit(1), "text": F.transform("grid", table_row)})
+    logs = logs.withColumn("text", F.array(table_row(typed)))
+    return grids.drop("grid").unionByName(logs.drop("cells")).drop("line_cell")
 
 
 def report_parts(

@@ -11,16 +11,18 @@ it. That chain is broken as in a parallel prefix sum:
 """
 
 import sys
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from shiftledger.sources.workspace import cut_lineage, work_table
 
@@ -47,24 +49,34 @@ def pack_texts(
     longest pieces of whole characters that fit, and a null or empty one has no piece. The result
     has the group, ``part_no`` from 1, the ``order`` columns of the part's ``first`` and ``last``
     piece as structs, and its ``text``. The number of ``ranges`` changes only the plan.
+
+    A row's ``text`` may be a list. Its texts are packed one by one, but sorted and moved as one.
     """
     if max_bytes < _LONGEST_CHARACTER:
         raise ValueError(f"a part needs {_LONGEST_CHARACTER} bytes to hold any one character")
-    keys, size = [*group, *order], F.octet_length("text")
-    ranged = rows.select(*keys, "text").repartitionByRange(*([ranges] if ranges else []), *keys)
+    is_list = isinstance(rows.schema["text"].dataType, ArrayType)
+    texts = F.filter("text" if is_list else F.array("text"), lambda text: F.octet_length(text) > 0)
+    keys = [*group, *order]
+    # Finding the ranges takes a pass of its own, for which the texts should not be made again.
+    saved = work_table(rows.select(*keys, texts.alias("texts")), "texts")
+    ranged = saved.repartitionByRange(*([ranges] if ranges else []), *keys)
     # The sampled bounds of the ranges would not come out the same twice, so the result is saved.
     ranged = cut_lineage(
         ranged.sortWithinPartitions(*keys).select(
             F.struct(*group).alias("group"),
             F.struct(*order).alias("place"),
-            "text",
+            "texts",
             F.xxhash64(F.to_json(F.struct(*group))).alias("stream"),
             F.spark_partition_id().alias("range"),
         )
-    ).where(size > 0)
+    ).where(F.size("texts") > 0)
 
-    long_text = F.when(size > max_bytes, F.col("text"))
-    sizes = ranged.select("stream", "range", size.alias("bytes"), long_text.alias("text"))
+    sizes = ranged.select(
+        "stream",
+        "range",
+        F.transform("texts", F.octet_length).alias("sizes"),
+        F.filter("texts", lambda text: F.octet_length(text) > max_bytes).alias("long_texts"),
+    )
     handovers = (
         sizes.mapInArrow(partial(_summarise_range, max_bytes), _SUMMARY)
         .repartition("stream")
@@ -103,12 +115,19 @@ def cut_text(text: bytes, max_bytes: int) -> Iterator[bytes]:
 def _summarise_range(max_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Summaries of a range's first and last group. No other can go on in a neighbouring range."""
     outer = []
-    for stretch, rows in groupby(_tuples(batches), lambda row: row[:2]):
+    for batch in batches:
+        spans = _spans(batch["stream"].to_numpy())
+        for start, stop in sorted({spans[0], spans[-1]}):
+            stream, number = (batch[name][start].as_py() for name in ("stream", "range"))
+            if not outer or outer[-1][0] != stream:
+                outer[1:] = [(stream, number, [])]
+            outer[-1][2].append(batch[start:stop])
+    for stream, number, slices in outer:
         sizes = []
-        for *_, size, long_text in rows:
-            sizes.extend(map(len, cut_text(long_text.encode(), max_bytes)) if long_text else [size])
-        outer[1:] = [(*stretch, sizes)]
-    for stream, number, sizes in outer:
+        for *_, text_sizes, long_texts in _tuples(slices):
+            cuts = (cut_text(text.encode(), max_bytes) for text in long_texts)
+            for size in text_sizes:
+                sizes.extend(map(len, next(cuts)) if size > max_bytes else [size])
         stretch = {"stream": [stream], "range": pa.array([number], pa.int32())}
         outcomes = {name: [value] for name, value in _outcomes(sizes, max_bytes).items()}
         yield pa.record_batch(stretch | outcomes)
@@ -155,33 +174,53 @@ def _pack_range(max_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
     """The parts of each batch. Its first and its last may go on in another, so are not whole."""
     current, part_no, room = None, 0, 0
     for batch in batches:
-        numbers, pieces, firsts, lasts = [], [], [], []
-        rows = _tuples([batch.select(["stream", "part_no", "room", "text"])])
-        for row, (stream, handed_part_no, handed_room, text) in enumerate(rows):
-            if is_new_group := stream != current:
+        pieces, rows = _pieces(batch["texts"], max_bytes)
+        offsets = [0, *np.cumsum(pc.binary_length(pieces).to_numpy(), dtype=np.int64).tolist()]
+        spans = _spans(batch["stream"].to_numpy()[rows])
+        heads = batch.select(["stream", "part_no", "room"]).take(rows[[at for at, _ in spans]])
+        numbers, edges = [], [0]
+        for (at, stop), (stream, handed_part_no, handed_room) in zip(spans, _tuples([heads])):
+            if stream != current:
                 current, part_no, room = stream, handed_part_no or 0, handed_room or 0
-            for nth, piece in enumerate(cut_text(text.encode(), max_bytes)):
-                if overflows := len(piece) > room:
+            while at < stop:
+                if offsets[at + 1] - offsets[at] > room:
                     part_no, room = part_no + 1, max_bytes
-                if overflows or not numbers or (is_new_group and nth == 0):
-                    numbers.append(part_no)
-                    pieces.append([])
-                    firsts.append(row)
-                    lasts.append(row)
-                pieces[-1].append(piece)
-                lasts[-1], room = row, room - len(piece)
+                full = offsets[at] + room
+                at = bisect_right(offsets, full, at, stop + 1) - 1
+                room = full - offsets[at]
+                numbers.append(part_no)
+                edges.append(at)
+        edges = np.array(edges, np.int32)
         yield pa.record_batch(
             {
                 "part_no": pa.array(numbers, pa.int32()),
-                "text": pa.array(map(b"".join, pieces), pa.string()),
+                "text": pc.binary_join(pa.ListArray.from_arrays(edges, pieces), ""),
                 "is_whole": [0 < nth < len(numbers) - 1 for nth in range(len(numbers))],
-                "group": batch["group"].take(firsts),
-                "first": batch["place"].take(firsts),
-                "last": batch["place"].take(lasts),
+                "group": batch["group"].take(rows[edges[:-1]]),
+                "first": batch["place"].take(rows[edges[:-1]]),
+                "last": batch["place"].take(rows[edges[1:] - 1]),
             }
         )
 
 
+def _pieces(lists: pa.ListArray, max_bytes: int) -> tuple[pa.StringArray, np.ndarray]:
+    """The pieces of some rows' texts in order, and the row that each comes from."""
+    texts = lists.flatten().cast(pa.string())
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    chunks, counts, done = [], np.ones(len(texts), np.int64), 0
+    for nth in np.flatnonzero(pc.binary_length(texts).to_numpy() > max_bytes).tolist():
+        cut = pa.array(cut_text(texts[nth].as_py().encode(), max_bytes), pa.string())
+        chunks += [texts[done:nth], cut]
+        counts[nth], done = len(cut), nth + 1
+    return pa.concat_arrays([*chunks, texts[done:]]), np.repeat(rows, counts)
+
+
+def _spans(values: np.ndarray) -> list[tuple[int, int]]:
+    """Where each run of equal values starts and stops."""
+    changes = np.flatnonzero(values[1:] != values[:-1]) + 1
+    return list(pairwise([0, *changes.tolist(), len(values)]))
+
+
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))

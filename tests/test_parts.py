@@ -89,3 +89,31 @@ def test_publishing_again_replaces_all_parts_of_that_report_and_no_others(
     assert whole[-1] == "".join(part[-1] for part in before if part[:3] == (1, day, 2))
     others = [part for part in before if part[:3] != (1, day, 2)]
     assert [part for part in records(stored.read()) if part != whole] == others
+
+
+@pytest.mark.parametrize("max_bytes", [12, 200])
+def test_lists_are_packed_like_their_texts_one_by_one(spark, settings, max_bytes):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    dice = random.Random(max_bytes)
+    lists = [dice.choices([None, "", "a", "bé第", "😀x" * 9], k=dice.randrange(5)) for _ in range(99)]
+    rows = [dict(g=1, row=row, text=texts) for row, texts in enumerate(lists)]
+    frame = spark.createDataFrame(pa.Table.from_pylist(rows))
+    packed = pack_texts(frame, ["g"], ["row"], max_bytes, ranges=5)
+    single = [(row, text) for row, texts in enumerate(lists) for text in texts]
+    assert records(packed.selectExpr("part_no", "first.row AS a", "last.row AS b", "text")) == [
+        (number, *part) for number, part in enumerate(packed_one_by_one(single, max_bytes), 1)
+    ]
+
+
+def test_texts_are_made_only_once(spark):
+    rows = spark.range(500).selectExpr("1 AS g", "id", "'x' AS text")
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    packed = pack_texts(rows.mapInArrow(counted, rows.schema), ["g"], ["id"], 100, ranges=4)
+    assert records(packed, "text") == 5 * [("x" * 100,)]
+    assert made.value == 500
