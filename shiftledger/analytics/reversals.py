@@ -5,14 +5,23 @@ reversals nest like brackets. That needs no stack: count labels up and reversals
 reversal steps down from the very level to which its label stepped up. Steps over one level
 alternate, so the label is simply the step before. A reversal with nothing to cancel reaches a new
 low, over which there is no earlier step.
+
+A label that is never cancelled changes no match, because every later reversal finds a later label.
+Nearly all labels are of that kind, and they are dropped before the levels are counted.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.functions.numeric import total
+from shiftledger.functions.numeric import or_zero, total
 from shiftledger.functions.shifts import shift_holding
-from shiftledger.operators.ordered import running_sums, with_hour_blocks, with_previous
+from shiftledger.operators.ordered import (
+    before,
+    running_sums,
+    so_far,
+    with_hour_blocks,
+    with_previous,
+)
 from shiftledger.operators.skew import BROADCAST_ROWS, key_load, lookup_table, tasks_for
 from shiftledger.operators.warehouse import placed_prints
 from shiftledger.sources.schemas import SHIFT_KEY
@@ -24,31 +33,70 @@ def _signed_prints(print_log: DataFrame) -> DataFrame:
     return placed_prints(print_log).where(F.col("erp_quantity") != 0)
 
 
-def _without_idle_piles(prints: DataFrame, reversals: DataFrame) -> DataFrame:
+def _without_idle_piles(prints: DataFrame, piles: DataFrame, pile_count: int) -> DataFrame:
     """Drop the quantities that a line has never reversed, if that can be done while reading.
 
     They match nothing either way, and a shuffle by pile would bring a crowded line to one task.
     """
-    piles = lookup_table(reversals, _PILE)
-    if piles.count() > BROADCAST_ROWS:
+    if pile_count > BROADCAST_ROWS:
         return prints
     return prints.join(F.broadcast(piles), _PILE, "left_semi")
 
 
+def _later_claims(events: DataFrame) -> DataFrame:
+    """For each block, at most how many of its labels are ``claimed`` by later blocks' reversals.
+
+    The bound needs only counts, as it takes a block's reversals to come before all of its labels.
+    """
+    quantity = F.col("erp_quantity")
+    later = before(Window.partitionBy(*_PILE).orderBy(F.desc("block")))
+    lowest = F.least(F.min(F.col("owed") - F.col("labels")).over(later), F.lit(0))
+    return (
+        events.where(F.isnotnull("block"))
+        .groupBy(*_PILE, "block")
+        .agg(F.count_if(quantity > 0).alias("labels"), F.count_if(quantity < 0).alias("reversals"))
+        .withColumn("owed", or_zero(F.sum(F.col("reversals") - F.col("labels")).over(later)))
+        .select(*_PILE, "block", (F.col("owed") - lowest).alias("claimed"))
+    )
+
+
+def _within_reach(events: DataFrame) -> DataFrame:
+    """Of distinct prints, the reversals and the labels that they may cancel: at most two for each.
+
+    Going back in time, a reversal is owed a label and a label pays one off. A label that takes this
+    count to a new low is owed to no reversal of its block, so only later blocks can claim it.
+    """
+    keys = [*_PILE, "block"]
+    backwards = Window.partitionBy(*keys).orderBy(F.desc("man_t_stamp"), "erp_quantity")
+    step = F.when(F.col("erp_quantity") < 0, 1).otherwise(-1)
+    return (
+        events.withColumn("owed", F.sum(step).over(so_far(backwards)))
+        .withColumn("lowest", F.min("owed").over(before(backwards)))
+        .join(_later_claims(events), keys, "left")
+        .where(F.col("owed") >= F.least("lowest", -or_zero("claimed")))
+        .select(events.columns)
+    )
+
+
 def match_reversals(print_log: DataFrame) -> DataFrame:
     """Each distinct reversal with the stamp and shift of its label, which are null if it has none.
 
-    Crowded lines are cut into blocks of an hour before they are first shuffled, and the number of
-    tasks follows the number of prints.
+    Crowded lines are cut into blocks of an hour before they are first shuffled. The number of tasks
+    follows the number of prints at first, and that of reversals once most labels are dropped.
     """
+    spark = print_log.sparkSession
     prints = _signed_prints(print_log).withColumn("bottles", F.abs("erp_quantity"))
     is_reversal = F.col("erp_quantity") < 0
     load = key_load(prints, "line")
-    events = _without_idle_piles(prints, prints.where(is_reversal))
+    piles = lookup_table(prints.where(is_reversal), _PILE, F.count("*").alias("reversals"))
+    pile_count, reversal_count = piles.agg(F.count("*"), total("reversals")).first()
+
+    events = _without_idle_piles(prints, piles, pile_count)
     events = with_hour_blocks(events, "man_t_stamp", load.crowded)
     # A block that is null throughout becomes a constant, and Spark would then shuffle again.
     keys = [*_PILE, "block"] if load.crowded_rows else _PILE
-    events = events.repartition(tasks_for(prints.sparkSession, load.rows), *keys).distinct()
+    events = events.repartition(tasks_for(spark, load.rows), *keys).distinct()
+    events = _within_reach(events).repartition(tasks_for(spark, 3 * reversal_count), *keys)
 
     # At one stamp, the label comes before its reversal.
     order = ["man_t_stamp", "is_reversal"]

@@ -1,5 +1,6 @@
 """Reversals cancel the labels that a stack per line and quantity would give them."""
 
+import random
 from collections import defaultdict
 from datetime import date, timedelta
 
@@ -74,3 +75,26 @@ def test_transfers_of_a_crowded_line_are_found_by_many_tasks(spark, one_pile):
     transfers = quality.reversal_shift_transfers(spark, one_pile)
     assert max(map(max, shuffled_rows(transfers))) < 10_000
     assert records(transfers) == [("8", MONDAY, 1, 0, 12, -12), ("8", MONDAY, 2, 12, 0, 12)]
+
+
+def test_a_longer_history_gives_no_task_more_labels(spark, one_pile, settings):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    transfers = quality.reversal_shift_transfers(spark, one_pile)
+    assert max(map(max, shuffled_rows(transfers))) < 10_000
+    assert records(transfers) == [("8", MONDAY, 1, 0, 12, -12), ("8", MONDAY, 2, 12, 0, 12)]
+
+
+@pytest.mark.parametrize("rows_per_task", [1_000_000, 300])
+def test_bursts_of_reversals_reach_labels_many_hours_back(ask, settings, rows_per_task):
+    settings({TASK_ROWS_SETTING: str(rows_per_task)})
+    chance, print_log = random.Random(1), []
+    for line in range(20):
+        for spell in range(12):
+            reversed_share = chance.choice([0, 0.1, 0.5, 1])
+            for _ in range(chance.randrange(60)):
+                stamp = at("00:00") + timedelta(hours=3 * spell, minutes=5 * chance.randrange(36))
+                sign = -1 if chance.random() < reversed_share else 1
+                print_log.append(label(stamp, sign * chance.choice([6, 12]), line=str(line)))
+    expected = matched_with_stacks(print_log)
+    assert {row[-1] for row in expected} == {True, False, None}
+    assert ask("label_reversal_matching", print_log=print_log) == expected
