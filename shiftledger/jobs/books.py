@@ -23,7 +23,7 @@ from shiftledger.operators.changes import apply_versions, change_versions, live_
 from shiftledger.operators.report import report_cells
 from shiftledger.operators.scope import due_shifts
 from shiftledger.operators.snapshots import with_hour_end
-from shiftledger.operators.warehouse import placed_prints, warehouse_hourly
+from shiftledger.operators.warehouse import placed_prints, with_warehouse
 from shiftledger.sources.plant_store import PlantStore
 from shiftledger.sources.plant_tables import PlantTables
 from shiftledger.sources.schemas import HOUR_KEY, SHIFT_KEY
@@ -80,23 +80,34 @@ def _gap_free_snapshots(source: PlantTables, as_of: datetime) -> cleaning.Cleane
     return cleaning.Cleaned(whole, dropped)
 
 
+def _closing_hours(cleaned: PlantTables, as_of: datetime) -> DataFrame:
+    """The figures of each hour that is reported or has labels.
+
+    One join places the labels of both kinds of hour. The report's own warehouse cell is left out,
+    so the labels are not read and added up a second time for it.
+    """
+    reported = report_cells(cleaned, as_of).selectExpr(*HOUR_KEY, *_REPORTED, "1 AS hours")
+    hours = with_warehouse(reported.drop("warehouse_bottles"), cleaned.print_log, "full")
+    is_reported, labelled = F.isnotnull("hours"), F.col("warehouse")
+    bottles = {
+        "warehouse_bottles": F.when(is_reported, labelled),
+        "unreported_bottles": F.when(~is_reported, labelled),
+    }
+    return hours.withColumns(bottles).drop("warehouse")
+
+
 def _closing_totals(source: PlantTables, books: PlantStore, as_of: datetime) -> DataFrame:
     """The figures of each due shift.
 
     Raw bottles come from the source and all others from what was stored, so that their balance
     also shows whether a write lost or doubled labels.
     """
-    cleaned = books.over(source)
-    reported = work_table(report_cells(cleaned, as_of).select(*HOUR_KEY, *_REPORTED), "hours")
+    # The hours are saved, so that their joins and the sums below do not share a task's memory.
+    hours = work_table(_closing_hours(books.over(source), as_of), "hours")
     backfilled = with_hour_end(books.table("line_hours").read().where("is_backfilled"))
-    unreported = warehouse_hourly(cleaned.print_log).join(reported, HOUR_KEY, "left_anti")
     repeated = books.quarantine("print_log").read().where("reason = 'repeated'").drop("reason")
 
-    hourly = [
-        reported.withColumn("hours", F.lit(1)),
-        backfilled.selectExpr(*HOUR_KEY, "1 AS backfilled_hours"),
-        unreported.selectExpr(*HOUR_KEY, "warehouse AS unreported_bottles"),
-    ]
+    hourly = [hours, backfilled.selectExpr(*HOUR_KEY, "1 AS backfilled_hours")]
     labels = [
         placed_prints(source.print_log).withColumnRenamed("erp_quantity", "raw_bottles"),
         repeated.withColumnRenamed("erp_quantity", "repeated_bottles"),

@@ -1,7 +1,8 @@
 """Cleaning runs, labels and snapshots for final figures, without losing sight of any row.
 
 Each step divides its input into the rows it keeps and those it drops. Exact copies are counted
-before the shuffle, so a row that was recorded millions of times does not swamp a task.
+before the shuffle, so a row that was recorded millions of times does not swamp a task. The two
+parts are written by separate queries, so whatever decides between them is saved first.
 """
 
 from typing import NamedTuple
@@ -40,7 +41,8 @@ def clean_runs(job_runs: DataFrame) -> Cleaned:
     best = lookup_table(counted.where(~is_reversed), RUN_KEY, F.max(values).alias("best"))
     is_beaten = values != F.col("best")
     reason = F.when(is_reversed, "finishes_before_start").when(is_beaten, "superseded")
-    return _keep_one_copy(counted.join(best, RUN_KEY, "left"), reason, job_runs.columns)
+    judged = counted.join(best, RUN_KEY, "left").withColumn("reason", reason).drop("best")
+    return _keep_one_copy(work_table(judged, "runs"), F.col("reason"), job_runs.columns)
 
 
 def clean_prints(print_log: DataFrame) -> Cleaned:
@@ -52,14 +54,15 @@ def clean_snapshots(line_hours: DataFrame) -> Cleaned:
     """Drop the hand-made rows of zeros of hours for which a real snapshot came after all."""
     real = line_hours.where(~is_placeholder())
     real_hours = lookup_table(with_hour_end(real), HOUR_KEY)
-
-    def placeholders(how: str) -> DataFrame:
-        stamped = with_hour_end(line_hours.where(is_placeholder()))
-        return stamped.join(real_hours, HOUR_KEY, how).select(line_hours.columns)
-
+    judged = (
+        with_hour_end(line_hours.where(is_placeholder()))
+        .join(real_hours.withColumn("reason", F.lit("needless_placeholder")), HOUR_KEY, "left")
+        .select(*line_hours.columns, "reason")
+    )
+    placeholders = work_table(judged, "placeholders")
     return Cleaned(
-        kept=real.union(placeholders("left_anti")),
-        dropped=placeholders("left_semi").withColumn("reason", F.lit("needless_placeholder")),
+        kept=real.union(placeholders.where(F.isnull("reason")).drop("reason")),
+        dropped=placeholders.where(F.isnotnull("reason")),
     )
 
 

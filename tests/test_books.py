@@ -1,11 +1,13 @@
 """Closing the books cleans the tables, explains every dropped row and balances the bottles."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shiftledger.jobs.books import UnbalancedBooks
 from shiftledger.operators import cleaning
 from shiftledger.plans.upkeep import close_shift_books
 from shiftledger.sources.plant_store import PlantStore
+from shiftledger.sources.plant_tables import open_tables
 from shiftledger.sources.stored_table import StoredTable
 from tests.compare import records
 from tests.interrupt import stopped_before_commit
@@ -75,6 +77,37 @@ def test_no_totals_are_stored_if_a_label_goes_astray(spark, folder, tmp_path, mo
     assert not StoredTable(spark, f"{tmp_path}/books/shift_totals").exists()
 
 
+def test_no_step_is_worked_out_for_two_writes(spark, folder, tmp_path, monkeypatch, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    steps, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, *arguments, **options):
+        steps.extend(writer._df._jdf.queryExecution().sparkPlan().toString().splitlines())
+        write(writer, *arguments, **options)
+
+    def times(*words: str) -> int:
+        return sum(all(word in step for word in words) for step in steps)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    close_shift_books(spark, folder, str(tmp_path), NOW)
+    assert times("FileScan", "books/tables/print_log") == 1
+    assert times("FileScan", "line_hours.parquet") == 4
+    assert times("partial_max(struct(finish_time") == 1
+
+
+def test_odd_snapshots_are_kept_and_each_needless_copy_is_dropped(spark, make_tables):
+    rows = [
+        *2 * [snapshot(at("01:00"), cnt=None), snapshot(at("01:10")), snapshot(at("02:00"))],
+        snapshot(at("01:00"), None, cnt=5),
+        snapshot(at("01:00"), None),
+    ]
+    snapshots = open_tables(spark, make_tables(line_hours=rows)).line_hours
+    kept, dropped = cleaning.clean_snapshots(snapshots)
+    assert records(dropped, "line", "t_stamp") == 2 * [("8", at("01:10"))]
+    assert (kept.count(), kept.where("line IS NULL").count()) == (6, 2)
+    assert [part.count() for part in cleaning.clean_snapshots(snapshots.limit(0))] == [0, 0]
+
+
 @pytest.mark.parametrize("copies", [10_001, 10_002])
 def test_every_copy_of_a_mass_of_labels_is_set_aside(spark, copies):
     labels = spark.createDataFrame(arrow_table("print_log", copies * [label(at("09:00"), 6)]))
