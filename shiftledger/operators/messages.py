@@ -10,7 +10,6 @@ from shiftledger.functions.shifts import shift_start
 from shiftledger.functions.text import escape_html, html_row, link_events
 from shiftledger.operators.packing import pack_texts
 from shiftledger.operators.report import GRID_METRICS, grid_total, shift_columns
-from shiftledger.operators.skew import lookup_table
 from shiftledger.operators.timelog import PRINTED_COLUMNS
 from shiftledger.sources.schemas import MESSAGE_KEY, SHIFT_KEY
 
@@ -210,10 +209,9 @@ def report_parts(
     ``key`` names a plant and shift; without a ``shift_start`` in it, that is a standard shift.
     """
     packed = pack_texts(rows, key, ["line", "section_no", "row_no"], max_bytes)
-    heads = lookup_table(packed, key, F.max("part_no").alias("parts"))
     start = F.col("shift_start") if "shift_start" in key else shift_start("shift_date", "shift")
     subject = F.format_string(f"{_SUBJECT}%s (%d/%d)", start.cast("string"), "part_no", "parts")
-    return packed.join(heads.join(plants, "plant_id"), list(key)).select(
+    return packed.dropna(subset=list(key)).join(plants, "plant_id").select(
         *key,
         "part_no",
         "parts",

@@ -20,10 +20,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from shiftledger.operators.skew import broadcast_if_small, lookup_table
 from shiftledger.sources.workspace import cut_lineage, work_table
 
 # The task code below travels with its tasks, so executors need not have this package installed.
@@ -47,8 +48,8 @@ def pack_texts(
 
     A text within ``max_bytes`` of UTF-8 is one piece. A longer one is cut from the left into the
     longest pieces of whole characters that fit, and a null or empty one has no piece. The result
-    has the group, ``part_no`` from 1, the ``order`` columns of the part's ``first`` and ``last``
-    piece as structs, and its ``text``. The number of ``ranges`` changes only the plan.
+    has the group, ``part_no`` from 1 to ``parts``, the ``order`` columns of the part's ``first``
+    and ``last`` piece as structs, and its ``text``. The number of ``ranges`` changes only the plan.
 
     A row's ``text`` may be a list. Its texts are packed one by one, but sorted and moved as one.
     """
@@ -84,21 +85,37 @@ def pack_texts(
         .mapInArrow(_chain_summaries, _HANDOVER)
     )
     group_type, place_type = (ranged.schema[name].dataType for name in ("group", "place"))
-    fragment = StructType.fromDDL("part_no int, text string, is_whole boolean")
+    fragment = StructType.fromDDL("part_no int, parts int, text string, is_whole boolean")
     fragment = fragment.add("group", group_type).add("first", place_type).add("last", place_type)
     # There are at most two handovers for each range. Broadcasting them keeps the rows in order.
     started = ranged.join(F.broadcast(handovers), ["stream", "range"], "left")
-    fragments = work_table(started.mapInArrow(partial(_pack_range, max_bytes), fragment), "parts")
+    return _whole_parts(started.mapInArrow(partial(_pack_range, max_bytes), fragment))
+
+
+def _whole_parts(fragments: DataFrame) -> DataFrame:
+    """Put straddling parts together, and count the parts of the groups at the ends of batches.
+
+    A batch has only two such groups, so as a rule their counts go to the texts without a shuffle.
+    """
+    ends = Observation()
+    fragments = work_table(fragments.observe(ends, F.expr("count_if(NOT is_whole) AS n")), "parts")
 
     in_order = F.sort_array(F.collect_list(F.struct("first", "text")))["text"]
     straddling = (
         fragments.where("NOT is_whole")
         .groupBy("group", "part_no")
-        .agg(F.min("first"), F.max("last"), F.array_join(in_order, ""))
+        .agg(F.max("parts"), F.min("first"), F.max("last"), F.array_join(in_order, ""))
     )
-    columns = ["part_no", "first", "last", "text"]
+    columns = ["part_no", "parts", "first", "last", "text"]
     whole = fragments.where("is_whole").select("group", *columns)
-    return whole.union(straddling).select("group.*", *columns)
+    uncounted = fragments.where(F.isnull("parts"))
+    counts = lookup_table(uncounted, ["group"], F.max("part_no").alias("counted"))
+    return (
+        whole.union(straddling)
+        .join(broadcast_if_small(counts, ends.get["n"]), "group", "left")
+        .withColumn("parts", F.coalesce("parts", "counted"))
+        .select("group.*", *columns)
+    )
 
 
 def cut_text(text: bytes, max_bytes: int) -> Iterator[bytes]:
@@ -171,17 +188,21 @@ def _chain_summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _pack_range(max_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The parts of each batch. Its first and its last may go on in another, so are not whole."""
+    """The parts of each batch. Its first and its last may go on in another, so are not whole.
+
+    For the same reason, the number of ``parts`` is null for its first and its last group.
+    """
     current, part_no, room = None, 0, 0
     for batch in batches:
         pieces, rows = _pieces(batch["texts"], max_bytes)
         offsets = [0, *np.cumsum(pc.binary_length(pieces).to_numpy(), dtype=np.int64).tolist()]
         spans = _spans(batch["stream"].to_numpy()[rows])
         heads = batch.select(["stream", "part_no", "room"]).take(rows[[at for at, _ in spans]])
-        numbers, edges = [], [0]
+        numbers, counts, edges = [], [], [0]
         for (at, stop), (stream, handed_part_no, handed_room) in zip(spans, _tuples([heads])):
             if stream != current:
                 current, part_no, room = stream, handed_part_no or 0, handed_room or 0
+            is_inside = 0 < at and stop < len(pieces)
             while at < stop:
                 if offsets[at + 1] - offsets[at] > room:
                     part_no, room = part_no + 1, max_bytes
@@ -190,10 +211,12 @@ def _pack_range(max_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
                 room = full - offsets[at]
                 numbers.append(part_no)
                 edges.append(at)
+            counts += [part_no if is_inside else None] * (len(numbers) - len(counts))
         edges = np.array(edges, np.int32)
         yield pa.record_batch(
             {
                 "part_no": pa.array(numbers, pa.int32()),
+                "parts": pa.array(counts, pa.int32()),
                 "text": pc.binary_join(pa.ListArray.from_arrays(edges, pieces), ""),
                 "is_whole": [0 < nth < len(numbers) - 1 for nth in range(len(numbers))],
                 "group": batch["group"].take(rows[edges[:-1]]),

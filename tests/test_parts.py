@@ -8,12 +8,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shiftledger.operators.messages import report_parts
 from shiftledger.operators.packing import pack_texts
 from shiftledger.plans import reports
 from shiftledger.sources.stored_table import StoredTable
 from tests.compare import records, run_sql
 from tests.interrupt import stopped_before_commit
 from tests.plain_parts import packed_one_by_one, row_text
+from tests.shuffles import shuffled_rows
 
 
 @pytest.mark.parametrize("max_bytes, ranges", [(4, 5), (30, 1), (30, 40), (700, 40), (10**6, 7)])
@@ -117,3 +119,42 @@ def test_texts_are_made_only_once(spark):
     packed = pack_texts(rows.mapInArrow(counted, rows.schema), ["g"], ["id"], 100, ranges=4)
     assert records(packed, "text") == 5 * [("x" * 100,)]
     assert made.value == 500
+
+
+def three_part_reports(spark, count: int, plant_ids: list[int | None], shift: str = "id div 3"):
+    rows = spark.range(3 * count).selectExpr(
+        "1L AS plant_id",
+        "DATE'2024-01-08' AS shift_date",
+        f"int({shift}) AS shift",
+        "'8' AS line",
+        "1 AS section_no",
+        "id AS row_no",
+        "'text' AS text",
+    )
+    listed = [(plant_id, []) for plant_id in plant_ids]
+    plants = spark.createDataFrame(listed, "plant_id long, recipients array<string>")
+    return report_parts(rows, F.broadcast(plants), max_bytes=4)
+
+
+def test_parts_are_counted_without_being_made_again_or_shuffled(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    parts = three_part_reports(spark, 1000, [1])
+    assert parts._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 3
+    assert sum(map(sum, shuffled_rows(parts))) < 100
+    assert records(parts.groupBy("parts").count()) == [(3, 3000)]
+
+
+@pytest.mark.parametrize("batch_rows, broadcast_rows", [(2, 0), (7, 1000)])
+def test_counts_hold_across_batches_with_null_keys_and_repeated_plants(
+    spark, settings, monkeypatch, batch_rows, broadcast_rows
+):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+    monkeypatch.setattr("shiftledger.operators.skew.BROADCAST_ROWS", broadcast_rows)
+    parts = three_part_reports(spark, 40, [1, 1, None], "nullif(id div 3, 0)")
+    assert records(parts, "shift", "part_no", "parts") == [
+        (shift, part_no, 3) for shift in range(1, 40) for part_no in (1, 1, 2, 2, 3, 3)
+    ]
+
+
+def test_no_rows_make_no_parts(spark):
+    assert three_part_reports(spark, 0, [1]).isEmpty()
