stream_shift_closing: move many lines' timers in one Python call

Symptom: Over half of the stream's CPU went to Python, which only moves three numbers on for each line.
Evidence: The state function ran once per line in each batch, for 1,600 lines and four batches on 0.03 GB. Most of a call is Spark's conversion to and from pandas, and those four stages took the most task time.
Fix: Hash the lines into 16 groups per state partition, and keep a group's timers under one key. Each line still has its own timer. A stream that already has a checkpoint keeps one key per line, so it restarts as before and does not get faster.
Effect: at 1 GB of input CPU 1294 -> 1210 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 2334 -> 1801 s, shuffle 3.00 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 315 -> 315 MB; with hot keys, at 1 GB of input CPU 1317 -> 1271 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -4,6 +4,9 @@ The clock is the latest stamp from any line. Each watched line has a timer in Sp
 set for its oldest period that has not timed out. That state is three numbers per line. Snapshots
 drive the watermark but do not pass through the state, so none is dropped for being late, and a line
 that sends a third of them never meets in one task.
+
+Handing a key's state to Python costs far more than moving a timer on, and all lines' timers are due
+at the same moments. So lines are hashed into groups, and the timers of a group share one key.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -17,12 +20,18 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from shiftledger.functions.clock import clock_seconds, from_clock_seconds, midnight, moment
 from shiftledger.functions.numeric import whole_div
 from shiftledger.operators.intervals import explode_range
+from shiftledger.sources.files import Folder
 from shiftledger.streaming.feeds import is_from_future
 from shiftledger.streaming.live_table import event_time
 
 _PERIOD_RANGE = "line string, first_period long, last_period long"
+_TIMER = "first_period long, next_period long, last_period long"
 _MILLISECONDS = 1000
 
+# Enough groups for each partition of the state to get a fair share of them.
+_GROUPS_PER_PARTITION = 16
+_GROUPS_FILE = "_groups"
+
 
 class LineTimers:
     """Timers for periods of equal length, such as hours or standard shifts, numbered from 0."""
@@ -33,6 +42,7 @@ class LineTimers:
             raise ValueError("a shift cannot time out before it is over")
         self._spark = spark
         self._folder = folder
+        self._files = Folder(spark, folder)
         self._period = period
         self._timeout = timeout
 
@@ -42,6 +52,7 @@ class LineTimers:
         They learn of it through a feed of their own. That horizon keeps a stamp with a mistyped
         year from timing out the future. A later call can move it on and list more lines.
         """
+        self._choose_groups()
         first, after = (
             whole_div(clock_seconds(edge), self._period)
             for edge in (midnight("report_from"), moment(until))
@@ -63,15 +74,17 @@ class LineTimers:
         credible = snapshots.where(~is_from_future(snapshots))
         clock = credible.select(event_time(rounded_up).alias("now"))
         watched = self._spark.readStream.schema(_PERIOD_RANGE).parquet(self._folder)
+        groups = self._groups()
         return (
             clock.withWatermark("now", "0 seconds")
             .where(F.isnull("now"))
             .unionByName(watched, allowMissingColumns=True)
-            .groupBy("line")
+            .withColumns({"group": F.pmod(F.xxhash64("line"), groups)} if groups else {})
+            .groupBy("group" if groups else "line")
             .applyInPandasWithState(
-                _line_timer(self._period, self._timeout),
+                _line_timer(self._period, self._timeout, is_grouped=bool(groups)),
                 f"{_PERIOD_RANGE}, timed_out boolean",
-                "first_period long, next_period long, last_period long",
+                f"timers array<struct<line string, {_TIMER}>>" if groups else _TIMER,
                 "append",
                 GroupStateTimeout.EventTimeTimeout,
             )
@@ -79,30 +92,59 @@ class LineTimers:
             .select("line", "period_no", "timed_out")
         )
 
+    def _choose_groups(self) -> None:
+        """Like the partitions of the state, the groups are fixed when a stream first starts."""
+        has_watched = any(name.endswith(".parquet") for name in self._files.names("."))
+        if not has_watched and not self._groups():
+            partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+            self._files.create_text(_GROUPS_FILE, str(partitions * _GROUPS_PER_PARTITION))
+
+    def _groups(self) -> int | None:
+        """The number of groups. A stream that began without any keeps a key for each line."""
+        if not self._files.exists(_GROUPS_FILE):
+            return None
+        return int(self._files.read_text(_GROUPS_FILE))
 
-def _line_timer(period: int, timeout: int) -> Callable[..., Iterator[pd.DataFrame]]:
+
+def _line_timer(
+    period: int, timeout: int, is_grouped: bool
+) -> Callable[..., Iterator[pd.DataFrame]]:
     """The state function. It is a closure, so that executors need not have this package."""
 
-    def on_line(
-        key: tuple[str], watches: Iterable[pd.DataFrame], state: GroupState
+    def watched_periods(watches: Iterable[pd.DataFrame]) -> Iterator[tuple[str | None, int, int]]:
+        for watch in watches:
+            lines = watch.groupby("line", dropna=False)
+            firsts, lasts = lines["first_period"].min(), lines["last_period"].max()
+            for line, first, last in zip(firsts.index, firsts, lasts):
+                yield None if pd.isna(line) else line, int(first), int(last)
+
+    def on_lines(
+        key: tuple, watches: Iterable[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        first, waiting, last = state.getOption or (None, None, -1)
-        for watch in () if state.hasTimedOut else watches:
-            earliest = int(watch["first_period"].min())
+        timers, just_watched = {}, set()
+        if state.exists:
+            saved = state.get[0] if is_grouped else [(*key, *state.get)]
+            timers = {line: periods for line, *periods in saved}
+        for line, earliest, latest in () if state.hasTimedOut else watched_periods(watches):
+            first, waiting, last = timers.get(line, (None, None, -1))
             if first is None or earliest < first:
                 first = waiting = earliest
-            last = max(last, int(watch["last_period"].max()))
+            timers[line] = first, waiting, max(last, latest)
+            just_watched.add(line)
 
         now = state.getCurrentWatermarkMs() // _MILLISECONDS
-        overdue = min(last, (now - timeout - 1) // period - 1)
-        ranges = [(*key, waiting, overdue, True)]
-        waiting = max(waiting, overdue + 1)
-        if not state.hasTimedOut:
-            ranges.append((*key, waiting, min(last, now // period), False))
-
-        state.update((first, waiting, last))
-        if waiting <= last:
-            state.setTimeoutTimestamp(((waiting + 1) * period + timeout) * _MILLISECONDS)
+        ranges, moved = [], []
+        for line, (first, waiting, last) in timers.items():
+            overdue = min(last, (now - timeout - 1) // period - 1)
+            ranges.append((line, waiting, overdue, True))
+            waiting = max(waiting, overdue + 1)
+            if line in just_watched:
+                ranges.append((line, waiting, min(last, now // period), False))
+            moved.append((line, first, waiting, last))
+
+        state.update((moved,) if is_grouped else moved[0][1:])
+        if pending := [waiting for *_, waiting, last in moved if waiting <= last]:
+            state.setTimeoutTimestamp(((min(pending) + 1) * period + timeout) * _MILLISECONDS)
         yield pd.DataFrame(ranges, columns=["line", "first_period", "last_period", "timed_out"])
 
-    return on_line
+    return on_lines

@@ -110,6 +110,38 @@ def test_a_mistyped_year_closes_only_what_is_watched(spark, site):
     assert stored(spark, site.output, "notices", "shift_date")[6:] == [(date(2024, 1, 9),)] * 2
 
 
+def test_many_lines_time_out_through_few_state_keys(spark, site, settings):
+    lines = listed(*map(str, range(1000)))
+    site.catch_up(close, plant_lines=lines, line_hours=[snapshot(at("11:00"))])
+    keys = state_rows(spark, site.output)
+    assert keys <= 128
+
+    settings({"spark.sql.shuffle.partitions": "20"})
+    shifts = site.catch_up(close, line_hours=[snapshot(at("19:00"))])
+    assert state_rows(spark, site.output) == keys
+    assert records(shifts.groupBy("shift", "status", "notices").count()) == [
+        (1, "timed_out", 1, 1000), (2, "timed_out", 1, 1000), (3, "open", 0, 1000)
+    ]
+
+
+@pytest.mark.parametrize("groups", [1, None])
+def test_odd_lines_keep_their_own_timers_in_one_group_or_in_none(spark, site, monkeypatch, groups):
+    monkeypatch.setattr("shiftledger.streaming.timers.LineTimers._groups", lambda timers: groups)
+    later = [{**row, "report_from": date(2024, 1, 9)} for row in listed("later")]
+    site.deliver(plant_lines=listed("8", "8", "", None) + later)
+    site.catch_up(partial(close, as_of=at("08:00", 1)), line_hours=[snapshot(at("11:00"), "9")])
+    timed_out = StoredTable(spark, f"{site.output}/shifts").read().where("timed_out")
+    assert set(records(timed_out, "line", "shift")) == {("8", 1), ("", 1), (None, 1)}
+
+
+def test_a_stream_that_began_with_a_key_for_each_line_goes_on(site, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr("shiftledger.streaming.timers.LineTimers._choose_groups", lambda timers: None)
+        site.catch_up(close, plant_lines=listed("8"), line_hours=[snapshot(at("11:00"))])
+    shifts = site.catch_up(close, line_hours=[snapshot(at("19:00"))])
+    assert records(shifts, "shift", "notices") == [(1, 1), (2, 1), (3, 0)]
+
+
 @pytest.mark.parametrize("folder, table", [("sample_dir", "shifts"), ("messy_dir", "notices")])
 def test_no_notice_is_lost_or_doubled_by_a_stop(spark, request, tmp_path, folder, table):
     data_dir = request.getfixturevalue(folder)
